@@ -30,15 +30,15 @@ def trades_with_quotes(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 def basis_premium(quotes: DataFrame, mark_prices: DataFrame, tolerance_ms: int = FRESH_MS) -> DataFrame:
     """Per swap quote, its ``basis`` to the spot mid (0 without one) and its premium over a fresh mark price."""
     feeds = [
-        Feed("spot", market(quotes, SPOT), ["mid_price"]),
+        Feed("mid_price_spot", market(quotes, SPOT), "mid_price"),
         Feed("mark", mark_prices, ["mark_price"], tolerance_ms=tolerance_ms),
     ]
     return asof_join(market(quotes, SWAP), feeds, BY_INSTRUMENT).selectExpr(
         *INSTRUMENT_ROW,
         "mid_price AS mid_price_swap",
-        "spot.mid_price AS mid_price_spot",
+        "mid_price_spot",
         "mark.mark_price",
-        "coalesce(mid_price - spot.mid_price, 0D) AS basis",
+        "coalesce(mid_price - mid_price_spot, 0D) AS basis",
         "mid_price - mark.mark_price AS premium_discount",
     )
 

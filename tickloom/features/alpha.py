@@ -50,13 +50,13 @@ def alpha_scores(tables: Tables, *book_metrics: str, holdings: DataFrame | None
     own = ["mid_price", *IMBALANCE_WEIGHTS, *book_metrics]
     bars = trade_flow(tables.table("trades"), 1)
     feeds = [
-        Feed("swap", quote_table(market(books, SWAP), "mid_price"), ["mid_price"]),
-        Feed("flow", bars, ["signed_amount"], time="bar_end", tie=None, split_by="mkt_type", variants=(SWAP, SPOT)),
+        Feed("swap_mid", quote_table(market(books, SWAP), "mid_price"), "mid_price"),
+        Feed("flow", bars, "signed_amount", time="bar_end", tie=None, split_by="mkt_type", variants=(SWAP, SPOT)),
     ]
     inventory = []
     if holdings is not None:
-        feeds.append(Feed("held", holdings, ["inventory"], tie=None))
-        inventory.append("coalesce(held.inventory, 0D) AS inventory")
+        feeds.append(Feed("held", holdings, "inventory", tie=None))
+        inventory.append("coalesce(held, 0D) AS inventory")
     return (
         asof_join(quote_table(market(books, SPOT), *own), feeds, BY_INSTRUMENT, numbered=True)
         .selectExpr(
@@ -64,9 +64,9 @@ def alpha_scores(tables: Tables, *book_metrics: str, holdings: DataFrame | None
             ROW_NO,
             *own,
             *inventory,
-            "swap.mid_price - mid_price AS basis",
-            "flow_swap.signed_amount AS momentum",
-            "flow_spot.signed_amount AS spot_flow",
+            "swap_mid - mid_price AS basis",
+            "flow_swap AS momentum",
+            "flow_spot AS spot_flow",
         )
         .withColumn("weighted_obi", blend(IMBALANCE_WEIGHTS))
         .withColumns(

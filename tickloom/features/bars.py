@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.features.quotes import valid_trades
@@ -17,9 +17,9 @@ BAR_WIDTHS_S = (1, 2, 10, 30, 60, 120)
 FLOW_COLUMNS = ("signed_turnover", "signed_amount", "turnover", "trade_count")
 
 
-def _at_widths(rows: DataFrame, time: str, widths_s: Sequence[int]) -> DataFrame:
-    widths = rows.selectExpr("*", f"explode(array({', '.join(map(str, widths_s))})) AS width_s")
-    return widths.withColumn("bar_end", bar_end(time, f"width_s * {SECOND_MS}L"))
+def _at_widths(bars: DataFrame, widths_s: Sequence[int]) -> DataFrame:
+    widths = bars.selectExpr("*", f"explode(array({', '.join(map(str, widths_s))})) AS width_s")
+    return widths.withColumn("bar_end", bar_end("bar_end", f"width_s * {SECOND_MS}L"))
 
 
 def trade_flow(trades: DataFrame, width_s: int) -> DataFrame:
@@ -40,7 +40,7 @@ def trade_flow_bars(trades: DataFrame, widths_s: Sequence[int] = BAR_WIDTHS_S) -
     """``trade_flow`` at several widths. The trades are aggregated once, and wider bars are rolled up from that."""
     finest = trade_flow(trades, math.gcd(*widths_s))
     return (
-        _at_widths(finest, "bar_end", widths_s)
+        _at_widths(finest, widths_s)
         .groupBy(*SERIES, "width_s", "bar_end")
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in FLOW_COLUMNS))
     )
@@ -55,17 +55,21 @@ def order_flow_bars(quotes: DataFrame, widths_s: Sequence[int] = BAR_WIDTHS_S) -
     in_period = Window.partitionBy("period", *SERIES).orderBy("timestamp", "seq")
     steps = (
         quotes.withColumn("period", bar_end("timestamp", math.lcm(*widths_s) * SECOND_MS))
-        .selectExpr("period", *SERIES, "timestamp", "seq", f"struct(timestamp, {', '.join(TOP_COLUMNS)}) AS top")
-        .withColumn("previous", F.lag("top").over(in_period))
-        .withColumn("step", order_flow_step("previous", "top"))
+        .withColumns({f"previous_{name}": F.lag(name).over(in_period) for name in ("timestamp", *TOP_COLUMNS)})
+        .withColumn("step", order_flow_step(old="previous_"))
     )
+
+    def steps_within(width_s: int) -> Column:
+        same_bar = bar_end("previous_timestamp", width_s * SECOND_MS) == bar_end("timestamp", width_s * SECOND_MS)
+        return F.sum(F.when(same_bar, F.col("step")).otherwise(0.0)).alias(f"ofi_{width_s}")
+
+    finest_end = bar_end("timestamp", math.gcd(*widths_s) * SECOND_MS).alias("bar_end")
+    finest = steps.groupBy("period", *SERIES, finest_end).agg(F.expr("count(*) AS quotes"), *map(steps_within, widths_s))
+    own_sum = " ".join(f"WHEN {width} THEN ofi_{width}" for width in widths_s)
     return (
-        _at_widths(steps, "timestamp", widths_s)
+        _at_widths(finest, widths_s)
         .groupBy("period", *SERIES, "width_s", "bar_end")
-        .agg(
-            F.expr(f"sum(IF(previous.timestamp > bar_end - width_s * {SECOND_MS}L, step, 0D)) AS ofi"),
-            F.expr("count(*) AS quote_count"),
-        )
+        .agg(F.expr(f"sum(CASE width_s {own_sum} END) AS ofi"), F.expr("sum(quotes) AS quote_count"))
         .drop("period")
     )
 
@@ -79,6 +83,6 @@ def last_price_bars(quotes: DataFrame, width_s: int = 1) -> DataFrame:
     )
 
 
-def bar_feed(name: str, bars: DataFrame, columns: Sequence[str], widths_s: Sequence[int]) -> Feed:
+def bar_feed(name: str, bars: DataFrame, columns: str | Sequence[str], widths_s: Sequence[int]) -> Feed:
     """Bars as an as-of feed that gives the last ended bar of each width as ``{name}_{width}``."""
     return Feed(name, bars, columns, time="bar_end", tie=None, split_by="width_s", variants=widths_s)

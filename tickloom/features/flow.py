@@ -16,6 +16,7 @@ from tickloom.operators.asof import Feed, asof_join
 from tickloom.operators.rolling import trailing_sum, with_overlap, without_overlap
 from tickloom.operators.timeline import BY_INSTRUMENT, BY_SERIES, ROW_NO, Timeline
 from tickloom.schemas import SPOT, SWAP
+from tickloom.session import materialize
 from tickloom.sources.store import Tables
 
 TRAILING_WIDTHS_S = (1, 2)
@@ -29,11 +30,11 @@ def trailing_order_flow(
     # A step is booked on its older quote, so that it leaves the window together with that quote.
     steps = (
         with_overlap(quotes, timeline, before=max(widths_s) * SECOND_MS)
-        .withColumns({"_top": F.struct(*TOP_COLUMNS), "_next": F.lead(F.struct(*TOP_COLUMNS)).over(in_order)})
-        .withColumn("_step", order_flow_step("_top", "_next"))
+        .withColumns({f"_next_{name}": F.lead(name).over(in_order) for name in TOP_COLUMNS})
+        .withColumn("_step", order_flow_step(new="_next_"))
     )
     sums = {f"ofi_{w}s": trailing_sum("_step", timeline, w * SECOND_MS, include_current=False) for w in widths_s}
-    return without_overlap(steps.withColumns(sums), timeline).drop("_top", "_next", "_step")
+    return without_overlap(steps.withColumns(sums), timeline).select(*quotes.columns, *sums)
 
 
 def trailing_trade_flow(
@@ -49,9 +50,10 @@ def trailing_trade_flow(
 def pressure_features(tables: Tables) -> DataFrame:
     """Per swap quote, numbered, what the live strategy looks at: both books' imbalance and one second of swap flow."""
     quotes = quote_table(tables.table("orderbook"), *TOP_COLUMNS, "obi_l1")
+    trades = market(tables.table("trades"), SWAP)
     feeds = [
-        Feed("spot", market(quotes, SPOT), ["obi_l1"]),
-        Feed("trade", trailing_trade_flow(market(tables.table("trades"), SWAP), [1]), ["flow_1s"]),
+        Feed("spot_obi_l1", market(quotes, SPOT), "obi_l1"),
+        Feed("swap_trade_flow_1s", materialize(trailing_trade_flow(trades, [1])), "flow_1s"),
     ]
     return asof_join(trailing_order_flow(market(quotes, SWAP), [1]), feeds, BY_INSTRUMENT, numbered=True).selectExpr(
         *INSTRUMENT_ROW,
@@ -59,7 +61,7 @@ def pressure_features(tables: Tables) -> DataFrame:
         "best_bid",
         "best_ask",
         "obi_l1 AS swap_obi_l1",
-        "spot.obi_l1 AS spot_obi_l1",
+        "spot_obi_l1",
         "ofi_1s AS swap_ob_ofi_1s",
-        "trade.flow_1s AS swap_trade_flow_1s",
+        "swap_trade_flow_1s",
     )

@@ -20,6 +20,7 @@ from tickloom.functions import book
 from tickloom.functions.book import TOP_COLUMNS
 from tickloom.functions.time import MINUTE_MS, SECOND_MS
 from tickloom.functions.trades import signed
+from tickloom.operators.ranks import CHUNK_ROWS, POSITION, in_sorted_order
 from tickloom.operators.relational import lookup, union_all
 from tickloom.operators.rolling import with_overlap, without_overlap
 from tickloom.operators.running import highest, latest, running
@@ -56,8 +57,6 @@ FEATURES = {
     **{f"{side}_trade_flow_{w}s": f"trades_{side}.flow_{w}s" for side in (SWAP, SPOT) for w in TRAILING_WIDTHS_S},
 }
 
-BY_MESSAGE = Timeline(INSTRUMENT, "msg_id", None, 20_000)
-
 _FEED = (*INSTRUMENT, "feed")
 
 Step = Callable[[np.ndarray | int, np.ndarray | int], np.ndarray]
@@ -130,8 +129,9 @@ def _measure_list(entries: pa.Table) -> pa.Table:
     return entries
 
 
-def measure_lists(events: DataFrame, timeline: Timeline = BY_MESSAGE, chunk_ms: int = MINUTE_MS) -> DataFrame:
-    """Add the state of each book or trade message's own list. The distinct ``events`` are read several times."""
+def measure_lists(events: DataFrame, chunk_rows: int = CHUNK_ROWS, chunk_ms: int = MINUTE_MS) -> DataFrame:
+    """The distinct ``events``, each book or trade with the state in which it leaves its own list."""
+    events, timeline = in_sorted_order(events.distinct(), INSTRUMENT, ["msg_id"], chunk_rows)
     listed = events.where(F.col("feed").isin(*LISTS))
     by_clock = Timeline(_FEED, "clock", "msg_id", chunk_ms)
     clocked = running(listed, replace(timeline, keys=_FEED), clock=highest("timestamp"))
@@ -147,7 +147,7 @@ def still_held(measured: DataFrame) -> DataFrame:
     return lookup(measured, ends, _FEED).where(f"clock >= last_clock - {RETENTION_MS} OR msg_id = last_id")
 
 
-def live_features(measured: DataFrame, timeline: Timeline = BY_MESSAGE) -> DataFrame:
+def live_features(measured: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """The ``FEATURES`` after each message, as long as all four lists span at least two seconds."""
     flows = [f"flow_{width}s" for width in TRAILING_WIDTHS_S]
     quote = ["timestamp", "span_ms", "best_bid", "best_ask", "micro_price", "obi_l1", "value", *flows]
@@ -160,7 +160,7 @@ def live_features(measured: DataFrame, timeline: Timeline = BY_MESSAGE) -> DataF
     )
     state = {feed: latest(f"IF(feed = '{feed}', struct({', '.join(kept)}), NULL)") for feed, kept in carried.items()}
     return (
-        running(measured, timeline, **state)
+        running(measured, Timeline(INSTRUMENT, POSITION, None, chunk_rows), **state)
         .where(" AND ".join(f"{feed}.span_ms >= {MIN_SPAN_MS}" for feed in LISTS))
         .selectExpr(
             "msg_id",

@@ -45,7 +45,7 @@ def maker_features(tables: Tables, rule: MomentumRule = MomentumRule()) -> DataF
     feeds = [
         Feed("spot", market(quotes, SPOT), ["mid_price", "obi_l5"]),
         Feed("interest", tables.table("open_interest"), ["open_interest_amount"]),
-        Feed("spot_trade", market(trades, SPOT), ["size"]),
+        Feed("spot_size", market(trades, SPOT), "size"),
         Feed("swap_trade", market(trades, SWAP), ["size"], tolerance_ms=FRESH_MS),
         Feed("mark", tables.table("mark_price"), ["mark_price"], tolerance_ms=FRESH_MS),
     ]
@@ -55,7 +55,7 @@ def maker_features(tables: Tables, rule: MomentumRule = MomentumRule()) -> DataF
         "obi_l5 AS swap_obi_l5",
         "spot.obi_l5 AS spot_obi_l5",
         "coalesce(swap_trade.size, 0D) AS swap_size",
-        "coalesce(spot_trade.size, 0D) AS spot_size",
+        "coalesce(spot_size, 0D) AS spot_size",
         "interest.open_interest_amount AS open_interest",
         "coalesce(mid_price - spot.mid_price, 0D) AS basis",
         "mid_price - mark.mark_price AS premium_discount",

@@ -22,8 +22,8 @@ def short_horizon_features(tables: Tables) -> DataFrame:
     flow_bars = trade_flow_bars(tables.table("trades"), _WIDTHS_S)
     feeds = [
         Feed("spot", market(quotes, SPOT), _IMBALANCES),
-        bar_feed("orders", order_flow_bars(swap, _WIDTHS_S), ["ofi"], _WIDTHS_S),
-        *(bar_feed(f"{side}_trades", market(flow_bars, side), ["signed_turnover"], _WIDTHS_S) for side in (SWAP, SPOT)),
+        bar_feed("ofi", order_flow_bars(swap, _WIDTHS_S), "ofi", _WIDTHS_S),
+        *(bar_feed(f"{side}_flow", market(flow_bars, side), "signed_turnover", _WIDTHS_S) for side in (SWAP, SPOT)),
     ]
     return asof_join(swap, feeds, BY_INSTRUMENT, numbered=True).selectExpr(
         *INSTRUMENT_ROW,
@@ -31,12 +31,8 @@ def short_horizon_features(tables: Tables) -> DataFrame:
         "mid_price",
         *(f"{name} AS swap_{name}" for name in _IMBALANCES),
         *(f"spot.{name} AS spot_{name}" for name in _IMBALANCES),
-        *(f"orders_{width}.ofi AS swap_ob_ofi_{width}s" for width in _WIDTHS_S),
-        *(
-            f"{side}_trades_{width}.signed_turnover AS {side}_trade_flow_{width}s"
-            for side in (SWAP, SPOT)
-            for width in _WIDTHS_S
-        ),
+        *(f"ofi_{width} AS swap_ob_ofi_{width}s" for width in _WIDTHS_S),
+        *(f"{side}_flow_{width} AS {side}_trade_flow_{width}s" for side in (SWAP, SPOT) for width in _WIDTHS_S),
     )
 
 

@@ -31,7 +31,7 @@ def taker_features(
         Feed("mark", tables.table("mark_price"), ["mark_price"]),
         Feed("interest", tables.table("open_interest"), ["open_interest_amount"]),
         bar_feed("trades", flow_bars, ["signed_turnover", "turnover", "trade_count"], widths_s),
-        bar_feed("orders", order_flow_bars(swap, widths_s), ["ofi"], widths_s),
+        bar_feed("ofi", order_flow_bars(swap, widths_s), "ofi", widths_s),
         past_price_feed(swap, minutes),
         volatility_feed(swap, minutes),
     ]
@@ -45,7 +45,7 @@ def taker_features(
         *(f"trades_{width}.trade_count AS swap_trade_count_{width}s" for width in widths_s),
         f"""(trades_{short}.trade_count / {short}) / (trades_{long}.trade_count / {long} + {EPSILON}D)
             AS trade_count_acceleration""",
-        *(f"orders_{width}.ofi AS swap_ob_ofi_{width}s" for width in widths_s),
+        *(f"ofi_{width} AS swap_ob_ofi_{width}s" for width in widths_s),
         "obi_l1 AS swap_obi_l1",
         "obi_l5 AS swap_obi_l5",
         "spot.obi_l1 AS spot_obi_l1",

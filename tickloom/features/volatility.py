@@ -29,12 +29,12 @@ def past_price_feed(quotes: DataFrame, minutes: Sequence[int] = HORIZONS_MIN) ->
     delayed = quotes.selectExpr("*", f"explode(array({', '.join(map(str, minutes))})) AS minutes").withColumn(
         "timestamp", F.expr(f"timestamp + minutes * {MINUTE_MS}L")
     )
-    return Feed("past", delayed, ["mid_price"], split_by="minutes", variants=minutes)
+    return Feed("past", delayed, "mid_price", split_by="minutes", variants=minutes)
 
 
 def return_columns(minutes: Sequence[int] = HORIZONS_MIN) -> list[str]:
     """SQL for the signed and absolute returns, once ``past_price_feed`` has been joined."""
-    returns = {f"return_bps_{m}m": f"(mid_price / past_{m}.mid_price - 1) * 10000" for m in minutes}
+    returns = {f"return_bps_{m}m": f"(mid_price / past_{m} - 1) * 10000" for m in minutes}
     return [f"{value} AS {name}" for name, value in returns.items()] + [
         f"abs({value}) AS abs_{name}" for name, value in returns.items()
     ]

@@ -62,15 +62,15 @@ def ladder_buy_price(depth: int = BOOK_DEPTH) -> Column:
     return F.expr(f"try_divide({cost}, {volume} + {EPSILON}D)")
 
 
-def order_flow_step(old: str, new: str) -> Column:
-    """Net buying pressure implied by the change between two structs of ``TOP_COLUMNS``.
+def order_flow_step(old: str = "", new: str = "") -> Column:
+    """Net buying pressure implied by the change between two sets of ``TOP_COLUMNS``, named with these prefixes.
 
     This is the order flow imbalance of Cont, Kukanov and Stoikov, "The Price Impact of Order Book Events" (2014).
     """
     return F.expr(f"""
-        CASE WHEN {new}.best_bid > {old}.best_bid THEN {new}.bid_volume
-             WHEN {new}.best_bid = {old}.best_bid THEN {new}.bid_volume - {old}.bid_volume
-             WHEN {new}.best_bid < {old}.best_bid THEN -{old}.bid_volume END
-      + CASE WHEN {new}.best_ask < {old}.best_ask THEN -{new}.ask_volume
-             WHEN {new}.best_ask = {old}.best_ask THEN {old}.ask_volume - {new}.ask_volume
-             WHEN {new}.best_ask > {old}.best_ask THEN {old}.ask_volume END""")
+        CASE WHEN {new}best_bid > {old}best_bid THEN {new}bid_volume
+             WHEN {new}best_bid = {old}best_bid THEN {new}bid_volume - {old}bid_volume
+             WHEN {new}best_bid < {old}best_bid THEN -{old}bid_volume END
+      + CASE WHEN {new}best_ask < {old}best_ask THEN -{new}ask_volume
+             WHEN {new}best_ask = {old}best_ask THEN {old}ask_volume - {new}ask_volume
+             WHEN {new}best_ask > {old}best_ask THEN {old}ask_volume END""")

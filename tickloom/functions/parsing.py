@@ -38,19 +38,24 @@ def json_string(document: str, path: str) -> str:
 
 
 def json_numbers(document: str, path: str) -> str:
-    """The array at ``path`` if every element is a number, quoted or not."""
-    values = json_field(document, path, "ARRAY<DOUBLE>")
-    # The cast alone would let through booleans, "NaN" and suffixed text such as "1d".
-    only_numerals = f"""{json_field(document, path)} RLIKE '^.[-+.,"0-9eE]*.$'"""
-    # An element that failed the cast is null, which makes this test null as well.
-    all_finite = f"NOT arrays_overlap({values}, array(double('inf'), double('-inf')))"
-    return f"IF({only_numerals} AND {all_finite}, {values}, NULL)"
+    """The array at ``path`` if every element is a finite number, quoted or not.
+
+    Splitting its text is several times faster than casting the VARIANT, and does not take booleans or suffixed text
+    such as "1d" for numbers.
+    """
+    source = f"to_json({json_field(document, path, 'VARIANT')})"
+    elements = r"""regexp_replace(regexp_extract(source, r'^\[([-+.,"0-9eE]+)\]$'), '"([^",]+)"', '$1')"""
+    values = f"IF(source = '[]', array(), try_cast(split({elements}, ',') AS ARRAY<DOUBLE>))"
+    # An element that failed the cast is null, which makes the overlap null as well.
+    all_finite = "arrays_overlap(values, array(double('inf'), double('-inf'))) IS FALSE"
+    return f"get(filter(transform(array({source}), source -> {values}), values -> {all_finite}), 0)"
 
 
 def number(text: str) -> str:
     """``text`` as a finite DOUBLE if it is a decimal numeral."""
-    value = f"try_cast({text} AS DOUBLE)"
-    return f"IF({text} RLIKE '{_DECIMAL}' AND abs({value}) < double('inf'), {value}, NULL)"
+    value = f"try_cast(regexp_extract({text}, '{_DECIMAL}', 0) AS DOUBLE)"
+    # Unlike a test for infinity, this evaluates the text only once.
+    return f"get(array_remove(array_remove(array({value}), double('inf')), double('-inf')), 0)"
 
 
 def integer(text: str) -> str:

@@ -1,6 +1,6 @@
 """The message bus format: the key ``md:{venue}:{market}:{BASE-QUOTE}:{feed}`` and one JSON record."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,12 @@ from tickloom.ingest import payloads as raw
 from tickloom.operators.relational import union_all
 from tickloom.schemas import INTEGER, LADDER, NUMBER, OPTIONAL_RECORD_FIELDS, RECORD_FIELDS, SERIES, SPOT, SWAP, TEXT
 
+# Every record field in alphabetical order, with its type in each table that has it.
+_FIELD_TYPES = {
+    name: {table: fields[name] for table, fields in RECORD_FIELDS.items() if name in fields}
+    for name in sorted(set().union(*RECORD_FIELDS.values()))
+}
+
 _READERS = {
     TEXT: json_string,
     LADDER: json_numbers,
@@ -72,6 +78,21 @@ def encode_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
+def _is_for(tables: Iterable[str]) -> str:
+    return f"target_table IN ({', '.join(map(repr, tables))})"
+
+
+def _read_field(name: str) -> str:
+    """SQL for a field by its type in the row's table, or as text where tables differ; null if it does not fit."""
+    types = _FIELD_TYPES[name]
+    kinds, branches = sorted(set(types.values())), []
+    for kind in kinds:
+        value = _READERS[kind]("document", f".{name}")
+        tables = _is_for(table for table in types if types[table] == kind)
+        branches.append(f"WHEN {tables} THEN {value if len(kinds) == 1 else f'string({value})'}")
+    return f"CASE {' '.join(branches)} END AS {name}"
+
+
 def decode_messages(messages: DataFrame, tables: Collection[str] | None = None) -> DataFrame:
     """Add each message's ``target_table``, its record's typed fields, and the verdict ``status`` and ``bad_field``.
 
@@ -82,43 +103,35 @@ def decode_messages(messages: DataFrame, tables: Collection[str] | None = None)
     """
     parts = "split(stream_key, ':')"
     target = f"IF(size({parts}) >= 5, concat(substring_index(stream_key, ':', -1), '_', get({parts}, 2)), NULL)"
-    routed = messages.selectExpr("*", f"{target} AS target_table")
+    documents = messages.selectExpr("*", f"{target} AS target_table", f"{json_document('data')} AS document")
     if tables is not None:
-        routed = routed.where(F.col("target_table").isin(*tables))
-    records = {table: RECORD_FIELDS[table] for table in (RECORD_FIELDS if tables is None else tables)}
-
-    def is_for(chosen: Collection[str]) -> str:
-        return f"target_table IN ({', '.join(map(repr, chosen))})"
-
-    values, missing, mistyped = {}, [], []
-    for name in sorted({name for fields in records.values() for name in fields}):
-        types = {table: fields[name] for table, fields in records.items() if name in fields}
-        readings = {kind: _READERS[kind]("document", f".{name}") for kind in types.values()}
-        branches = (
-            f"WHEN {is_for([table for table in types if types[table] == kind])} "
-            f"THEN {f'string({reading})' if len(readings) > 1 else reading}"
-            for kind, reading in readings.items()
+        documents = documents.where(_is_for(tables))
+
+    def first_unread(names: Iterable[str], sent: str) -> str:
+        cases = (
+            f"WHEN {name} IS NULL AND {_is_for(_FIELD_TYPES[name])} AND {json_field('document', f'.{name}')} {sent} "
+            f"THEN '{name}'"
+            for name in names
         )
-        values[name] = f"CASE {' '.join(branches)} END"
-        unread = f"{name} IS NULL AND {is_for(types)}"
-        mistyped.append(f"WHEN {unread} AND {json_field('document', f'.{name}')} IS NOT NULL THEN '{name}'")
-        if name not in OPTIONAL_RECORD_FIELDS:
-            missing.append(f"WHEN {unread} AND {json_field('document', f'.{name}')} IS NULL THEN '{name}'")
-
-    checked = (
-        routed.selectExpr("*", f"{json_document('data')} AS document")
-        .selectExpr("*", *(f"{value} AS {name}" for name, value in values.items()))
-        .selectExpr("*", f"CASE {' '.join(missing)} END AS missing", f"CASE {' '.join(mistyped)} END AS mistyped")
+        return f"IF(is_object, CASE {' '.join(cases)} END, NULL)"
+
+    required = [name for name in _FIELD_TYPES if name not in OPTIONAL_RECORD_FIELDS]
+    read = documents.selectExpr("*", f"{is_json_object('document')} AS is_object", *map(_read_field, _FIELD_TYPES))
+    checked = read.selectExpr(
+        "* EXCEPT (document)",
+        f"{first_unread(required, 'IS NULL')} AS missing",
+        f"{first_unread(_FIELD_TYPES, 'IS NOT NULL')} AS mistyped",
     )
     status = f"""CASE WHEN target_table IS NULL THEN 'bad_key'
-                      WHEN NOT {is_for(records)} THEN 'unknown_feed'
-                      WHEN NOT {is_json_object("document")} THEN 'bad_json'
+                      WHEN NOT {_is_for(RECORD_FIELDS)} THEN 'unknown_feed'
+                      WHEN NOT is_object THEN 'bad_json'
                       WHEN missing IS NOT NULL THEN 'missing_field'
                       WHEN mistyped IS NOT NULL THEN 'bad_type'
                       ELSE 'ok' END"""
-    fields = {name: name for name in values} | {"local_timestamp": "coalesce(local_timestamp, unix_millis(published_at))"}
-    bad_field = f"IF({is_json_object('document')}, coalesce(missing, mistyped), NULL)"
-    return with_parsed(checked, status=status, bad_field=bad_field, **fields).drop("document", "missing", "mistyped")
+    fields = {name: name for name in _FIELD_TYPES}
+    fields["local_timestamp"] = "coalesce(local_timestamp, unix_millis(published_at))"
+    decoded = with_parsed(checked, status=status, bad_field="coalesce(missing, mistyped)", **fields)
+    return decoded.drop("is_object", "missing", "mistyped")
 
 
 def valid_records(messages: DataFrame, tables: Collection[str] | None = None) -> DataFrame:

@@ -97,7 +97,8 @@ def judge_books(payloads: DataFrame, depth: int = BOOK_DEPTH) -> DataFrame:
         return whole_number(sent) if dialect.always_sends_nonce else _unless_absent(sent, whole_number(sent), "0L")
 
     record = {"timestamp": _event_time(json_field("document", ".timestamp")), "nonce": per_dialect(nonce)}
-    faults = _required(*ladders, *record)
+    faults = {name: f"forall(record.{name}, value -> value IS NOT NULL) IS NOT TRUE" for name in ladders}
+    faults |= _required(*record)
     faults["top_of_book"] = f"mkt_type = '{SPOT}' AND (record.bid_price IS NULL OR record.ask_price IS NULL)"
     records = f"IF({is_json_object('document')}, array({_struct({**record, **ladders, **tops})}), NULL)"
     return _judge(documents, records, faults)

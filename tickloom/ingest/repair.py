@@ -16,6 +16,7 @@ from tickloom.operators.relational import first_per_key, lookup
 from tickloom.schemas import INSTRUMENT, SERIES, TABLES
 from tickloom.session import materialize
 from tickloom.sources import files
+from tickloom.sources.lake import with_empty_names
 from tickloom.sources.store import Store, empty_table, table_or_empty
 
 _PATCH_PARTITION = ("archive_date", "symbol")
@@ -58,7 +59,7 @@ class Repair:
     def _staged(self, table: str, folder: str) -> DataFrame:
         spark, schema = self.store.spark, f"{TABLES[table]}, archive_date DATE, run STRING"
         rows = spark.read.schema(schema).parquet(folder) if files.exists(spark, folder) else empty_table(spark, schema)
-        return rows.drop("run")
+        return with_empty_names(rows).drop("run")
 
     def _repair(
         self, table: str, official: DataFrame, keys: tuple[str, ...], identity: str, scope: Column | None

@@ -1,6 +1,6 @@
 """The as-of join: give each row the state that other feeds had reached at its time."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -9,20 +9,22 @@ from pyspark.sql import functions as F
 from tickloom.operators.relational import union_all
 from tickloom.operators.timeline import CHUNK, ROW_NO, Timeline
 
-_LEFT_SLOT = -1
-
 
 @dataclass(frozen=True)
 class Feed:
-    """The right side of an as-of join, whose ``columns`` are attached as one struct called ``name``.
+    """The right side of an as-of join, whose ``columns`` are attached under ``name``.
+
+    A list of columns gives a struct of one whole row, whose nulls are never filled from older rows. A single name gives
+    that column's last non-null value, which is cheaper.
 
-    A match older than ``tolerance_ms`` counts as none. With ``split_by``, the table holds several independent feeds,
-    such as bars of several widths, and each of ``variants`` gives its own struct ``{name}_{variant}``.
+    A match older than ``tolerance_ms`` counts as none; this needs the list form. With ``split_by``, the table holds
+    several independent feeds, such as bars of several widths, and each of ``variants`` gives its own column
+    ``{name}_{variant}``.
     """
 
     name: str
     rows: DataFrame
-    columns: Sequence[str]
+    columns: str | Sequence[str]
     time: str = "timestamp"
     tie: str | None = "seq"
     tolerance_ms: int | None = None
@@ -31,83 +33,82 @@ class Feed:
 
     @property
     def outputs(self) -> list[str]:
-        """Names of the structs that the join adds."""
+        """Names of the columns that the join adds."""
         return [f"{self.name}_{variant}" for variant in self.variants] if self.split_by else [self.name]
 
+    @property
+    def value(self) -> str:
+        """SQL for what a row passes on to the left rows."""
+        if isinstance(self.columns, str):
+            return self.columns
+        fields = self.columns if self.tolerance_ms is None else dict.fromkeys([*self.columns, self.time])
+        return f"struct({', '.join(fields)})"
+
 
-def _as_updates(feed: Feed, timeline: Timeline, slots: dict[str, int]) -> DataFrame:
-    """The feed's rows, each with its values packed into a struct and the slot of the output that it updates."""
+def _as_updates(feed: Feed, timeline: Timeline, slots: Mapping[str, int]) -> DataFrame:
+    """The feed's rows, each with its value and the ``_slot`` of the output that it updates."""
     rows, slot = feed.rows, slots[feed.outputs[0]]
+    if isinstance(feed.columns, str):
+        rows = rows.where(f"{feed.columns} IS NOT NULL")
     if feed.split_by:
         cases = " ".join(f"WHEN {value!r} THEN {slots[name]}" for value, name in zip(feed.variants, feed.outputs))
         rows, slot = rows.where(F.col(feed.split_by).isin(*feed.variants)), f"CASE {feed.split_by} {cases} END"
-    fields = list(feed.columns)
-    if feed.tolerance_ms is not None and feed.time not in fields:
-        fields.append(feed.time)
-    return rows.selectExpr(
-        *timeline.keys,
-        f"{feed.time} AS {timeline.time}",
-        f"{feed.tie or '0L'} AS _tie",
-        f"{slot} AS _slot",
-        f"struct({', '.join(fields)}) AS _{feed.name}",
+    position = [f"{feed.time} AS {timeline.time}", f"{feed.tie or '0L'} AS _tie"]
+    return rows.selectExpr(*timeline.keys, f"{slot} AS _slot", *position, f"{feed.value} AS _{feed.name}")
+
+
+def _seeds(left: DataFrame, updates: DataFrame, timeline: Timeline, slot_count: int) -> DataFrame:
+    """For each chunk with left rows, every slot's last update before it, and on one of them the ``_rows`` before it."""
+    group = [CHUNK, *timeline.keys, "_slot"]
+    closing = updates.groupBy(*group).agg(F.expr(f"max(struct({', '.join(updates.drop(*group).columns)})) AS _update"))
+    occupied = (
+        left.groupBy(CHUNK, *timeline.keys)
+        .agg(F.expr("count(*) AS _count"))
+        .withColumn("_slot", F.expr(f"explode(sequence(0, {slot_count - 1}))"))
     )
-
-
-def _seeds(
-    left: DataFrame, updates: DataFrame, feeds: Sequence[Feed], timeline: Timeline, slots: dict[str, int]
-) -> DataFrame:
-    """For each chunk with left rows, a struct of every output's value and the left row count before that chunk."""
-    payload = ", ".join(f"_{feed.name}" for feed in feeds)
-    closing = updates.groupBy(CHUNK, *timeline.keys, "_slot").agg(
-        F.expr(f"max_by(struct({payload}), struct({timeline.time}, _tie)) AS _closing")
-    )
-    occupied = left.groupBy(CHUNK, *timeline.keys, "_slot").agg(F.expr("count(*) AS _rows"))
-    earlier = f"""OVER (PARTITION BY {", ".join(timeline.keys)} ORDER BY {CHUNK}
-                        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    carried = [
-        f"last(IF(_slot = {slots[name]}, _closing._{feed.name}, NULL), true) {earlier} AS {name}"
-        for feed in feeds
-        for name in feed.outputs
-    ]
+    earlier = Window.partitionBy(*timeline.keys, "_slot").orderBy(CHUNK).rangeBetween(Window.unboundedPreceding, -1)
+    carried = {"_update": "last(_update, true)", "_rows": "sum(IF(_slot = 0, _count, 0))"}
     return (
         union_all([occupied, closing])
-        .selectExpr(CHUNK, *timeline.keys, "_slot", f"sum(_rows) {earlier} AS _rows", *carried)
-        .where(f"_slot = {_LEFT_SLOT}")
-        .selectExpr(CHUNK, *timeline.keys, f"struct(_rows, {', '.join(slots)}) AS _seed")
+        .withColumns({name: F.expr(fold).over(earlier) for name, fold in carried.items()})
+        .where("_count IS NOT NULL")
+        .selectExpr(*group, "_rows", "_update.*")
     )
 
 
 def asof_join(left: DataFrame, feeds: Sequence[Feed], timeline: Timeline, *, numbered: bool = False) -> DataFrame:
-    """Attach to each ``left`` row the last row of every feed at or before its time, or a null struct without one.
+    """Attach to each ``left`` row the last row of every feed at or before its time, or null without one.
 
-    A match is one whole row, so its nulls are never filled from older rows. ``numbered`` also numbers the left rows
-    of each series from 0 in ``row_no``, at no extra cost.
+    ``numbered`` also numbers the left rows of each series from 0 in ``row_no``, at no extra cost.
 
     However many feeds there are, they are merged with the left rows in a single shuffle and sort per chunk. Seeds
     carry matches across chunks, so they may be of any age. Every input is read twice.
     """
+    keys, time = timeline.keys, timeline.time
     slots = {name: slot for slot, name in enumerate(name for feed in feeds for name in feed.outputs)}
     updates = timeline.chunked(union_all(_as_updates(feed, timeline, slots) for feed in feeds))
-    spine = timeline.chunked(left.selectExpr("*", f"{timeline.tie or '0L'} AS _tie", f"{_LEFT_SLOT} AS _slot"))
-    merged = union_all([spine, updates, _seeds(spine, updates, feeds, timeline, slots)])
+    # Packed into one column, the left rows' values cost the far more numerous updates a single null.
+    payload = [name for name in left.columns if name not in (*keys, time)]
+    spine = timeline.chunked(
+        left.selectExpr(
+            *keys, time, f"{timeline.tie or '0L'} AS _tie", "1L AS _rows", f"struct({', '.join(payload)}) AS _left"
+        )
+    )
+    merged = union_all([spine, updates, _seeds(spine, updates, timeline, len(slots))])
 
     so_far = (
         timeline.chunk_window()
-        .orderBy(timeline.time, F.expr(f"_slot = {_LEFT_SLOT}"), "_tie")
+        .orderBy(time, F.expr("_slot IS NULL"), "_tie")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    state = {
-        name: F.expr(f"last(IF(_slot = {slots[name]}, _{feed.name}, _seed.{name}), true)").over(so_far)
-        for feed in feeds
-        for name in feed.outputs
-    }
+    state, matches = {}, []
+    for feed in feeds:
+        for name in feed.outputs:
+            state[name] = F.expr(f"last(IF(_slot = {slots[name]}, _{feed.name}, NULL), true)").over(so_far)
+            fresh_only = f"IF({time} - {name}.{feed.time} <= {feed.tolerance_ms}, {name}, NULL) AS {name}"
+            matches.append(name if feed.tolerance_ms is None else fresh_only)
     if numbered:
-        state[ROW_NO] = F.expr(f"sum(IF(_slot = {_LEFT_SLOT}, 1, _seed._rows))").over(so_far) - 1
-    fresh_only = {
-        name: F.expr(f"IF({timeline.time} - {name}.{feed.time} <= {feed.tolerance_ms}, {name}, NULL)")
-        for feed in feeds
-        if feed.tolerance_ms is not None
-        for name in feed.outputs
-    }
-    joined = merged.withColumns(state).where(f"_slot = {_LEFT_SLOT}")
-    return joined.selectExpr(*dict.fromkeys([*left.columns, *state])).withColumns(fresh_only)
+        state[ROW_NO] = F.sum("_rows").over(so_far) - 1
+        matches.append(ROW_NO)
+    own = (f"_left.{name}" if name in payload else name for name in left.columns)
+    return merged.withColumns(state).where("_slot IS NULL").selectExpr(*own, *matches)

@@ -11,6 +11,7 @@ from tickloom.operators.timeline import Timeline
 from tickloom.session import materialize
 
 POSITION = "_position"
+CHUNK_ROWS = 8_192
 MAX_JOIN_TIES = 100_000
 
 _SKETCH_BITS = 8
@@ -19,7 +20,7 @@ _SKETCH_ACCURACY = 2_000
 
 
 def in_sorted_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk_rows: int = 32_768
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk_rows: int = CHUNK_ROWS
 ) -> tuple[DataFrame, Timeline]:
     """Sort across the cluster and return the rows with a timeline that follows ``order`` within each key.
 

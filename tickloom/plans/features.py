@@ -17,7 +17,7 @@ from tickloom.functions.book import TOP_COLUMNS
 from tickloom.ingest.messages import valid_records
 from tickloom.operators.timeline import ROW_NO
 from tickloom.schemas import SWAP
-from tickloom.session import materialize
+from tickloom.session import spread
 from tickloom.sources.feeds import open_feeds
 from tickloom.sources.store import Store
 from tickloom.trading.orders import executions
@@ -137,6 +137,5 @@ def skewed_quotes(spark: SparkSession, data_dir: str, days: int = 0) -> DataFram
 
 def replay_live_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live features after every captured bus message, as one batch job, for backfills and post-mortems."""
-    records = valid_records(Store(spark, data_dir).table("stream_messages"), live.LIVE_TABLES)
-    events = materialize(live.live_events(records).distinct())
-    return live.live_features(live.measure_lists(events)).drop("published_ms")
+    records = valid_records(spread(Store(spark, data_dir).table("stream_messages")), live.LIVE_TABLES)
+    return live.live_features(live.measure_lists(live.live_events(records))).drop("published_ms")

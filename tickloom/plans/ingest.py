@@ -13,7 +13,7 @@ from tickloom.ingest.messages import decode_messages, encode_payloads
 from tickloom.ingest.repair import Repair
 from tickloom.operators.relational import first_per_key, top_k
 from tickloom.schemas import FEEDS, SERIES
-from tickloom.session import materialize, workspace
+from tickloom.session import materialize, spread, workspace
 from tickloom.sources.feeds import open_feeds
 from tickloom.sources.lake import Lake
 from tickloom.sources.store import Store
@@ -22,7 +22,7 @@ from tickloom.sources.store import Store
 def _normalize(
     spark: SparkSession, data_dir: str, output: str | None, judge: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    judged = materialize(judge(Store(spark, data_dir).table("venue_payloads")))
+    judged = materialize(judge(spread(Store(spark, data_dir).table("venue_payloads"))))
     Store(spark, workspace(spark, output)).append_new("rejected_payloads", payloads.rejected(judged), "payload_id")
     return payloads.accepted(judged)
 
@@ -54,7 +54,7 @@ def rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every bus message, the table it is meant for and whether, or why not, its record fits."""
-    decoded = decode_messages(Store(spark, data_dir).table("stream_messages"))
+    decoded = decode_messages(spread(Store(spark, data_dir).table("stream_messages")))
     return decoded.select("msg_id", "target_table", "status", "bad_field").distinct()
 
 

@@ -69,6 +69,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of ``rows`` ahead of costly parsing. Input that is split finely enough is left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores // 2 else rows
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:

@@ -28,9 +28,9 @@ class AppendTable:
     def _folder(self, batch_id: int) -> str:
         return f"{self.root}/batch={batch_id}"
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the batch unless it has been stored before."""
-        files.publish(self.spark, self._folder(batch_id), conform(rows, self.schema).write.parquet)
+    def write(self, rows: DataFrame, batch_id: int) -> bool:
+        """Store the batch. If it has been stored before, return false without computing ``rows``."""
+        return files.publish(self.spark, self._folder(batch_id), conform(rows, self.schema).write.parquet)
 
     def last_batch(self) -> int | None:
         """The id of the newest batch."""
@@ -90,7 +90,9 @@ class UpsertTable:
         """Upsert ``rows``, which hold each key at most once."""
         if batch_id and batch_id % COMPACT_EVERY == 0:
             self._compacted.write(self.after(batch_id - 1), batch_id - 1)
-        self._changes.write(rows, batch_id)
+        if not self._changes.write(rows, batch_id):
+            # A replayed batch must still be computed, or the stream's own state would not advance past it.
+            rows.write.format("noop").mode("append").save()
 
     def after(self, batch_id: int) -> DataFrame:
         """One row per key, as of the end of a batch."""

@@ -42,15 +42,16 @@ def as_pattern(path: str) -> str:
     return re.sub(r"([^/]+)$", r"{\1}", path)
 
 
-def publish(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
-    """Create ``folder`` whole or not at all, and leave it alone if it exists.
+def publish(spark: SparkSession, folder: str, write: Callable[[str], None]) -> bool:
+    """Create ``folder`` whole or not at all. If it exists already, leave it alone and return false.
 
     ``write`` fills a hidden sibling that is then renamed, so readers never see a part of it and a retry is harmless.
     """
     file_system, target = _resolve(spark, folder)
     if file_system.exists(target):
-        return
+        return False
     draft = f"{folder.rsplit('/', 1)[0]}/_draft-{uuid.uuid4().hex}"
     write(draft)
     if not file_system.rename(_resolve(spark, draft)[1], target):
         raise OSError(f"could not rename {draft} to {folder}")
+    return True

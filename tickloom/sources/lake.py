@@ -33,6 +33,11 @@ def is_lake(spark: SparkSession, root: str) -> bool:
     return any(name.startswith(_FEED_PREFIX) for name in files.children(spark, root))
 
 
+def with_empty_names(rows: DataFrame) -> DataFrame:
+    """Undo Spark's habit of reading an empty partition value as null; the names of a series never are."""
+    return rows.fillna("", list(SERIES))
+
+
 def most_recent(partitions: DataFrame, days: int) -> DataFrame:
     """Each series' last ``days`` days that exist; they need not be adjacent or the same for all series."""
     return top_k(partitions, SERIES, [F.desc("lake_date")], days, "_age").drop("_age")
@@ -46,6 +51,7 @@ class Lake:
     root: str
     days: int = 0
     date: dt.date | None = None
+    rows_per_file: int = 500_000
 
     def path(self, feed: str) -> str:
         """The folder of one feed."""
@@ -60,14 +66,15 @@ class Lake:
         if not self.has(feed):
             return empty_table(self.spark, _PARTITION_SCHEMA)
         listing = self.spark.read.format("binaryFile").schema(f"{files.BINARY_FILE_SCHEMA}, {_PARTITION_SCHEMA}")
-        return listing.load(self.path(feed)).select(*PARTITION).distinct()
+        return with_empty_names(listing.load(self.path(feed))).select(*PARTITION).distinct()
 
     def table(self, name: str) -> DataFrame:
         """The chosen days of a feed, or no rows if there are none. Files of other days are never opened."""
         nothing = empty_table(self.spark, lake_schema(name))
         if not self.has(name):
             return nothing
-        rows = self.spark.read.schema(lake_schema(name)).parquet(self.path(name)).select(*nothing.columns)
+        rows = with_empty_names(self.spark.read.schema(lake_schema(name)).parquet(self.path(name)))
+        rows = rows.select(*nothing.columns)
         if self.date:
             return rows.where(F.col("lake_date") == self.date)
         if self.days:
@@ -91,13 +98,17 @@ class Lake:
         several files, each sorted by time.
         """
         rows = rows.withColumn("lake_date", utc_day("timestamp"))
+        planned = rows.groupBy(*PARTITION).agg(F.expr(f"ceil(count(*) / {self.rows_per_file}) AS _files"))
         if not overwrite and self.has(feed):
             present = self.partitions(feed)
             present = present if dates is None else present.where(F.col("lake_date").isin(*dates))
-            rows = lookup(rows, present, PARTITION, "left_anti")
+            planned = planned.join(present, list(PARTITION), "left_anti")
+        # An explicit task count keeps Spark from merging small days into one task that then creates all their files.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         (
-            rows.select(*empty_table(self.spark, lake_schema(feed)).columns)
-            .hint("rebalance", *PARTITION)
+            lookup(rows, planned, PARTITION)
+            .repartition(tasks, *PARTITION, F.expr("pmod(xxhash64(seq), _files)"))
+            .select(*empty_table(self.spark, lake_schema(feed)).columns)
             .sortWithinPartitions(*PARTITION, "timestamp", "seq")
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.path(feed), mode="overwrite", partitionBy=list(PARTITION), compression="zstd")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.ingest.messages import encode_payloads
 from tickloom.ingest.payloads import rejected
 from tickloom.schemas import TABLES
-from tickloom.session import concurrently, materialize
+from tickloom.session import concurrently, materialize, spread
 from tickloom.sources.batch_tables import AppendTable
 from tickloom.streaming.runner import StreamRun
 
@@ -39,7 +39,7 @@ class Collector:
         return run.start(payloads, self._publish)
 
     def _publish(self, payloads: DataFrame, batch_id: int) -> None:
-        encoded = materialize(encode_payloads(payloads))
+        encoded = materialize(encode_payloads(spread(payloads)))
         # Id and time of publication follow from the payload, so they do not depend on when or how often it is processed.
         messages = encoded.selectExpr("*", "posexplode(messages) AS (message_no, message)").selectExpr(
             f"try_add(try_multiply(payload_id, {IDS_PER_PAYLOAD}), message_no) AS msg_id",

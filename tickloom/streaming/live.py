@@ -17,12 +17,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.features import live
 from tickloom.ingest.messages import valid_records
 from tickloom.operators.chain import min_gap_sample
+from tickloom.operators.ranks import in_sorted_order
 from tickloom.operators.relational import first_per_key, lookup, union_all
 from tickloom.operators.running import highest, running
 from tickloom.operators.timeline import Timeline
 from tickloom.research.signals import EdgeRule, edge_entries
 from tickloom.schemas import INSTRUMENT
-from tickloom.session import concurrently, materialize
+from tickloom.session import concurrently, materialize, spread
 from tickloom.sources.batch_tables import AppendTable, SnapshotTable
 from tickloom.streaming.runner import StreamRun
 
@@ -62,7 +63,7 @@ def _advance(events: DataFrame, batch_id: int, run: StreamRun) -> DataFrame:
             return rows
         return lookup(rows, seen, INSTRUMENT, "left").where("seen_id IS NULL OR msg_id > seen_id").drop("seen_id")
 
-    measured = live.measure_lists(materialize(held.unionByName(unseen(events).distinct())))
+    measured = live.measure_lists(held.unionByName(unseen(events)))
     windows.write(live.still_held(measured), batch_id)
     return unseen(live.live_features(measured))
 
@@ -72,8 +73,12 @@ def journal_features(
 ) -> StreamingQuery:
     """Append the features after every message, for all instruments or those with one of ``symbols``."""
     journal = feature_table(messages.sparkSession, output)
-    events = live.live_events(valid_records(messages, live.LIVE_TABLES), symbols)
-    return run.start(events, lambda batch, batch_id: journal.write(_advance(batch, batch_id, run), batch_id))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        events = live.live_events(valid_records(spread(batch), live.LIVE_TABLES), symbols)
+        journal.write(_advance(events, batch_id, run), batch_id)
+
+    return run.start(messages, write)
 
 
 def track_latest_state(messages: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
@@ -89,7 +94,7 @@ def track_latest_state(messages: DataFrame, output: str, run: StreamRun) -> Stre
         clock.write(times.agg(F.expr("max(published_at) AS published_at")), batch_id)
         now = clock.before(batch_id + 1).selectExpr("unix_millis(published_at)").first()[0]
 
-        records = materialize(valid_records(batch))
+        records = materialize(valid_records(spread(batch)))
         features = _advance(live.live_events(records), batch_id, run)
         candidates = union_all([state.before(batch_id), records.select(*INSTRUMENT).distinct(), features])
         newest = first_per_key(candidates, INSTRUMENT, ["msg_id IS NULL", "-msg_id"])
@@ -104,7 +109,8 @@ def emit_signals(messages: DataFrame, output: str, run: StreamRun, rule: EdgeRul
     signals = signal_table(messages.sparkSession, output)
     last_signals = SnapshotTable(messages.sparkSession, f"{run.progress}/last_signals", signals.schema)
 
-    def write(events: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        events = live.live_events(valid_records(spread(batch), live.LIVE_TABLES))
         fresh = _advance(events, batch_id, run).where(f"published_ms - feature_ts <= {MAX_FEATURE_AGE_MS}")
         candidates = edge_entries(fresh, rule).withColumns(
             {
@@ -115,23 +121,24 @@ def emit_signals(messages: DataFrame, output: str, run: StreamRun, rule: EdgeRul
             }
         )
         earlier = last_signals.before(batch_id)
-        contenders = materialize(union_all([earlier, candidates.selectExpr(*earlier.columns, "true AS is_new")]))
-        emitted = materialize(_throttle(contenders))
+        candidates = materialize(candidates.selectExpr(*earlier.columns, "true AS is_new"))
+        emitted = materialize(throttle(union_all([earlier, candidates])))
         concurrently(
             events.sparkSession,
             lambda: signals.write(emitted.where("is_new"), batch_id),
             lambda: last_signals.write(first_per_key(emitted, INSTRUMENT, ["-msg_id"]), batch_id),
         )
 
-    return run.start(live.live_events(valid_records(messages, live.LIVE_TABLES)), write)
+    return run.start(messages, write)
 
 
-def _throttle(signals: DataFrame) -> DataFrame:
-    """In message order, keep the signals that come at least the pause after the last one kept.
+def throttle(signals: DataFrame, pause_ms: int = SIGNAL_PAUSE_MS) -> DataFrame:
+    """In message order, keep the signals that come at least ``pause_ms`` after their instrument's last kept one.
 
     Times of publication need not rise with the ids. But a signal that ends a pause is later than all before it, so
     sampling on the highest time so far keeps the same ones.
     """
-    clocked = running(signals.select(*INSTRUMENT, "msg_id", "signal_ts"), live.BY_MESSAGE, clock=highest("signal_ts"))
-    kept = min_gap_sample(clocked, Timeline(INSTRUMENT, "clock", "msg_id"), SIGNAL_PAUSE_MS)
+    ordered, timeline = in_sorted_order(signals.select(*INSTRUMENT, "msg_id", "signal_ts"), INSTRUMENT, ["msg_id"])
+    clocked = running(ordered, timeline, clock=highest("signal_ts"))
+    kept = min_gap_sample(clocked, Timeline(INSTRUMENT, "clock", "msg_id"), pause_ms)
     return signals.join(kept.select("msg_id"), "msg_id", "left_semi")

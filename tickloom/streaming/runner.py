@@ -1,9 +1,11 @@
 """Starting a stream: live, or just until it has caught up with its input."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 LIVE_INTERVAL = "3 seconds"
@@ -17,6 +19,21 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_settings_lock = threading.Lock()
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so the caller's session can be left as it was."""
+    with _settings_lock:
+        unset = [name for name in _STREAM_DEFAULTS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, _STREAM_DEFAULTS[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 @dataclass(frozen=True)
@@ -32,14 +49,5 @@ class StreamRun:
         """Pass each micro-batch of ``rows`` to ``write``, which may see the last one again after a stop."""
         trigger = {"processingTime": LIVE_INTERVAL} if self.live else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(write)
-
-        # A query copies the session's settings as it starts, so the caller's session can be left as it was.
-        conf = rows.sparkSession.conf
-        unset = [name for name in _STREAM_DEFAULTS if conf.get(name, None) is None]
-        try:
-            for name in unset:
-                conf.set(name, _STREAM_DEFAULTS[name])
+        with _stream_defaults(rows.sparkSession):
             return writer.start(checkpointLocation=f"{self.progress}/query")
-        finally:
-            for name in unset:
-                conf.unset(name)
