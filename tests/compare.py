@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 # Z-scores divide by a deviation that can be as small as 1e-9, which magnifies rounding errors.
-LOOSER_TOLERANCES = {"cv_zscore": 1e-3, "z_high_threshold": 1e-6}
+LOOSER_TOLERANCES = {"cv_zscore": 1e-3}
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:

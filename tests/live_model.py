@@ -45,7 +45,9 @@ def _describe(held: dict[str, list[dict]]) -> dict:
                 [entry for entry in entries if entry["timestamp"] >= entries[-1]["timestamp"] - seconds * 1_000]
                 for entries in (books, trades)
             )
-            features[f"{market}_ob_ofi_{seconds}s"] = sum(itertools.starmap(_order_flow, itertools.pairwise(recent_books)))
+            features[f"{market}_ob_ofi_{seconds}s"] = sum(
+                itertools.starmap(_order_flow, itertools.pairwise(recent_books))
+            )
             features[f"{market}_trade_flow_{seconds}s"] = sum(
                 float(entry["price"]) * float(entry["amount"]) * (1 if entry["side"] == "buy" else -1)
                 for entry in recent_trades
@@ -94,8 +96,14 @@ def random_messages(seed: int, count: int) -> list[dict]:
         bid = 100.0 + rng.randrange(3)
         feed, record = rng.choices(
             [
-                ("orderbook", book(0, time, bid, rng.choice([0, 1, 20, 30, 40]), bid + rng.randrange(3), 1.0, **series)),
-                ("trades", trade(rng.randrange(count), time, rng.choice(["buy", "buy", "sell", ""]), bid, 0.5, **series)),
+                (
+                    "orderbook",
+                    book(0, time, bid, rng.choice([0, 1, 20, 30, 40]), bid + rng.randrange(3), 1.0, **series),
+                ),
+                (
+                    "trades",
+                    trade(rng.randrange(count), time, rng.choice(["buy", "buy", "sell", ""]), bid, 0.5, **series),
+                ),
                 ("mark_price", feed_row(0, time, mark_price=bid, index_price=0.0, **series)),
             ],
             weights=[10, 10, 1],

@@ -6,7 +6,7 @@ import pytest
 
 from tests.builders import MIDNIGHT, add_file, book, dicts, feed_row, frame, trade
 from tickloom.features.alignment import basis_premium, interval_trades
-from tickloom.features.bars import order_flow_bars, trade_flow_bars
+from tickloom.features.bars import order_flow_bars, trade_flow_bars, with_steps
 from tickloom.features.flow import trailing_order_flow
 from tickloom.features.quotes import quotes, with_book_metrics, with_imbalances
 from tickloom.features.taker import taker_features
@@ -23,7 +23,8 @@ def moving_quotes(spark):
 
 
 def test_order_flow_across_a_bar_edge_counts_nowhere(moving_quotes):
-    bars = {(row["width_s"], row["bar_end"]): row["ofi"] for row in dicts(order_flow_bars(moving_quotes, [1, 2]))}
+    found = dicts(order_flow_bars(with_steps(moving_quotes, [1, 2]), [1, 2]))
+    bars = {(row["width_s"], row["bar_end"]): row["ofi"] for row in found}
     assert bars == {(1, 1_000): 9, (1, 2_000): -6, (1, 3_000): 1, (2, 2_000): 7, (2, 4_000): 1}
 
 
@@ -84,7 +85,12 @@ def test_later_data_and_other_instruments_never_change_a_feature(spark, tmp_path
     def record(start: int, **instrument) -> None:
         def rows(make, **values):
             return [
-                make(next(seq), start + rng.randrange(200) * 500, **instrument, **{k: draw() for k, draw in values.items()})
+                make(
+                    next(seq),
+                    start + rng.randrange(200) * 500,
+                    **instrument,
+                    **{k: draw() for k, draw in values.items()},
+                )
                 for _ in range(400)
             ]
 

@@ -22,7 +22,9 @@ def optimum(train: list[dict], features) -> tuple[np.ndarray, np.ndarray, np.nda
     penalty, weights = np.diag([1.0] * len(features) + [0.0]), np.zeros(len(features) + 1)
     for _ in range(50):
         p = 1 / (1 + np.exp(-design @ weights))
-        weights -= np.linalg.solve(design.T * (p * (1 - p)) @ design + penalty, design.T @ (p - labels) + penalty @ weights)
+        weights -= np.linalg.solve(
+            design.T * (p * (1 - p)) @ design + penalty, design.T @ (p - labels) + penalty @ weights
+        )
     return means, scales, weights
 
 
@@ -54,7 +56,9 @@ def test_the_split_purges_exactly_five_minutes_and_keeps_ties_together(spark):
 
 def test_no_samples_give_an_empty_split_and_no_model(spark):
     samples = purged_split(frame(spark, SAMPLES, []))
-    assert [tuple(row.values()) for row in dicts(label_balance(samples))] == [(s, 0, 0, None) for s in ("all", "train", "test")]
+    assert [
+        tuple(row.values()) for row in dicts(label_balance(samples))
+    ] == [(s, 0, 0, None) for s in ("all", "train", "test")]
     assert VolatilityModel.fit(samples, ["past_range_bps_5m"]).to_table(spark).count() == 0
 
 
@@ -66,7 +70,13 @@ def test_one_class_gives_no_scores(spark):
 def test_the_fit_reaches_the_optimum_and_predicts_held_out_rows(spark):
     rng, features = np.random.default_rng(1), ["signal", "twin", "huge", "constant"]
     rows = [
-        {"signal": x, "twin": 3 * x + 1, "huge": 1e9 * rng.normal(), "constant": 0.1, TARGET: int(x + rng.normal() / 3 > 0.5)}
+        {
+            "signal": x,
+            "twin": 3 * x + 1,
+            "huge": 1e9 * rng.normal(),
+            "constant": 0.1,
+            TARGET: int(x + rng.normal() / 3 > 0.5),
+        }
         for x in rng.normal(size=600)
     ]
     schema = ", ".join([*(f"{name} DOUBLE" for name in features), f"{TARGET} INT"])
@@ -89,7 +99,9 @@ def test_measures_are_exact_with_ties_and_missing_classes(spark):
     }
     rows = ({"key": key, "value": score, TARGET: label} for key, scored in groups.items() for score, label in scored)
     found = dicts(score_metrics(frame(spark, f"key STRING, value DOUBLE, {TARGET} INT", rows), ["key"], "value", 12.0))
-    assert {row.pop("key"): row for row in found} == {key: pytest.approx(measures(each, 12)) for key, each in groups.items()}
+    assert {row.pop("key"): row for row in found} == {
+        key: pytest.approx(measures(each, 12)) for key, each in groups.items()
+    }
 
 
 def test_from_the_sample_feeds_to_scores_and_reports(full_spark, data_dir, tmp_path, monkeypatch):
@@ -101,7 +113,9 @@ def test_from_the_sample_feeds_to_scores_and_reports(full_spark, data_dir, tmp_p
     means, scales, weights = optimum([samples[seq] for seq in samples if splits[seq] == "train"], FEATURES)
     assert {row["seq"]: row["split"] for row in scores} == {k: v for k, v in splits.items() if v in ("train", "test")}
     for row in scores:
-        margin = ((np.array([samples[row["seq"]][name] for name in FEATURES]) - means) / scales) @ weights[:-1] + weights[-1]
+        margin = (
+            (np.array([samples[row["seq"]][name] for name in FEATURES]) - means) / scales
+        ) @ weights[:-1] + weights[-1]
         assert row["probability"] == pytest.approx(1 / (1 + np.exp(-margin)), abs=1e-3)
 
     # Building the training set is the slow part and has been checked by now, so the other two jobs are handed it.
@@ -110,7 +124,9 @@ def test_from_the_sample_feeds_to_scores_and_reports(full_spark, data_dir, tmp_p
         fitted = {row["feature"]: row["weight"] for row in dicts(table)}
         assert fitted == pytest.approx(dict(zip([*FEATURES, "intercept"], weights)), abs=1e-3)
     expected = {
-        split: pytest.approx(measures([(row["probability"], row[TARGET]) for row in scores if row["split"] == split], 0.5))
+        split: pytest.approx(
+            measures([(row["probability"], row[TARGET]) for row in scores if row["split"] == split], 0.5)
+        )
         for split in ("train", "test")
     }
     for table in (full_spark.read.parquet(str(tmp_path / "metrics")), jobs.classifier_metrics(full_spark, data_dir)):

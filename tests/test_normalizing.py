@@ -40,13 +40,24 @@ def judge_all(spark, judge, channel, cases):
 @pytest.mark.parametrize(
     ("read", "cases"),
     [
-        (parsing.number, {"1.5": 1.5, "-2e3": -2000, ".5": 0.5, "": None, "1,5": None, "1d": None, "NaN": None, "1e999": None}),
+        (
+            parsing.number,
+            {"1.5": 1.5, "-2e3": -2000, ".5": 0.5, "": None, "1,5": None, "1d": None, "NaN": None, "1e999": None},
+        ),
         (parsing.integer, {"007": 7, "-3": -3, "3.0": None, " 3": None, "9" * 20: None}),
         (parsing.whole_number, {"5": 5, "5.0": 5, "1.7E12": 17 * 10**11, "5.5": None, "true": None, "9" * 20: None}),
         (
             lambda text: parsing.json_numbers(parsing.json_document(text), ""),
             {"[]": [], '[1, "2.5", 3e1]': [1, 2.5, 30], '["1,5"]': None, "[1, null]": None, "[true]": None}
-            | {'"[1]"': None, "[[1]]": None, '[""]': None, '["1e999"]': None, "[1] x": None, "[1][2]": None, "[1": None},
+            | {
+                '"[1]"': None,
+                "[[1]]": None,
+                '[""]': None,
+                '["1e999"]': None,
+                "[1] x": None,
+                "[1][2]": None,
+                "[1": None,
+            },
         ),
     ],
 )
@@ -134,7 +145,9 @@ def test_rejected_payloads_of_all_channels_are_reported_unchanged(spark, tmp_pat
     bodies = {"orderbook": "pong", "trades": "[]", "ticker": "{}", "liquidations": "[{}]", "heartbeat": "{}"}
     rows = [payload_rows(channel, [("karst swap", body, None)])[0] for channel, body in bodies.items()]
     frame(spark, "venue_payloads", rows).write.parquet(str(tmp_path / "venue_payloads.parquet"))
-    found = {row["channel"]: (row["payload"], row["reject_reason"]) for row in dicts(rejected_payloads(spark, tmp_path))}
+    found = {
+        row["channel"]: (row["payload"], row["reject_reason"]) for row in dicts(rejected_payloads(spark, tmp_path))
+    }
     assert found == {
         "orderbook": ("pong", "bad_json"),
         "ticker": ("{}", "bad_mark_price"),
@@ -167,16 +180,27 @@ def test_messages_get_the_first_status_that_applies(spark):
 
 
 def test_trade_files_of_both_layouts(spark):
-    flagged = ["id,price,qty,cost,time,maker", "1,10,2,20,1704067200123456,False", "2,10,2,20,1704067200123", "", "3,10,0,0,1,true"]
+    flagged = [
+        "id,price,qty,cost,time,maker",
+        "1,10,2,20,1704067200123456,False",
+        "2,10,2,20,1704067200123",
+        "",
+        "3,10,0,0,1,true",
+    ]
     sided = ["BTC-USDT,4,,10,2,7", "BTC-USDT,x,buy,10,2,7", "BTC-USDT,5,buy"]
     lines = frame(spark, "archive_lines", archive(flagged) + archive(sided, 10, exchange_id="opal"))
-    found = [(row["trade_id"], row["timestamp"], row["side"]) for row in dicts(archives.archived_trades(lines), "line_id")]
+    found = [
+        (row["trade_id"], row["timestamp"], row["side"]) for row in dicts(archives.archived_trades(lines), "line_id")
+    ]
     assert found == [("1", 1704067200123, "buy"), ("2", 1704067200123, "sell"), ("4", 7, None)]
 
 
 def test_pages_are_cut_to_their_day_and_freed_of_overlaps(spark):
     def page(*trades):
-        rows = [[price, "1", MIDNIGHT / 1_000 + seconds, side, "l", "", trade_id] for trade_id, seconds, price, side in trades]
+        rows = [
+            [price, "1", MIDNIGHT / 1_000 + seconds, side, "l", "", trade_id]
+            for trade_id, seconds, price, side in trades
+        ]
         return json.dumps({"result": {"last": "1", "ZPAIR": rows, "APAIR": []}})
 
     pages = [
@@ -187,7 +211,9 @@ def test_pages_are_cut_to_their_day_and_freed_of_overlaps(spark):
     ]
     lines = frame(spark, "archive_lines", archive(pages, exchange_id="karst", mkt_type="spot", kind="pages"))
     found = dicts(archives.paged_trades(lines), "trade_id")
-    assert [(row["trade_id"], row["timestamp"] - MIDNIGHT, row["price"]) for row in found] == [("2", 0, 5), ("3", 1_001, 5)]
+    assert [
+        (row["trade_id"], row["timestamp"] - MIDNIGHT, row["price"]) for row in found
+    ] == [("2", 0, 5), ("3", 1_001, 5)]
 
 
 def test_zip_archives_give_back_every_line_in_order(spark, tmp_path):

@@ -35,7 +35,9 @@ def plan_of(rows, capsys) -> str:
     ],
 )
 def test_a_single_series_is_spread_over_all_tasks(spark, operator):
-    ticks = spark.range(100_000).selectExpr("sign(id + 1) AS key", "id * 500 AS timestamp", "id AS seq", "id AS row_no", "id / 7 AS value")
+    ticks = spark.range(100_000).selectExpr(
+        "sign(id + 1) AS key", "id * 500 AS timestamp", "id AS seq", "id AS row_no", "id / 7 AS value"
+    )
     result = operator(ticks)
     tasks = result.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max(F.hash(*result.columns))).collect()
     assert len(tasks) == 3 and max(task["rows"] for task in tasks) < 60_000

@@ -13,7 +13,7 @@ from tests.builders import dicts, frame
 from tickloom.operators.cube import cube_statistics
 from tickloom.operators.quantiles import bucket_edges, medians, order_statistics
 from tickloom.operators.ranks import approx_mean_ranks, mean_ranks
-from tickloom.operators.relational import first_per_key, lookup
+from tickloom.operators.relational import MAX_BROADCAST_BYTES, first_per_key, lookup
 from tickloom.research.thresholds import approx_raw_thresholds
 
 VALUES = "key STRING, id BIGINT, value DOUBLE"
@@ -52,7 +52,9 @@ def test_order_statistics_are_exact(rows, ascending, max_bin_values):
         for pick, position in {"first": 0, "third": len(values) // 3, "last": -1}.items() if values else ():
             value = values[position]
             expected.append((key, pick, value, bisect_left(values, value), values.count(value)))
-    assert sorted((row["key"], row["pick"], row["value"], row["below"], row["tied"]) for row in found) == sorted(expected)
+    assert sorted(
+        (row["key"], row["pick"], row["value"], row["below"], row["tied"]) for row in found
+    ) == sorted(expected)
 
 
 def test_medians_average_the_middle_two(rows, ascending):
@@ -72,7 +74,9 @@ def test_bucket_edges_divide_like_exactly_interpolated_quantiles(rows, ascending
 
 
 def exact_rank(value, ascending, row_count):
-    return None if value is None else (bisect_left(ascending, value) + 1 + bisect_right(ascending, value)) / 2 / row_count
+    return None if value is None else (
+        bisect_left(ascending, value) + 1 + bisect_right(ascending, value)
+    ) / 2 / row_count
 
 
 def test_mean_ranks_share_ties_and_count_nulls_in_the_divisor(rows, samples, ascending):
@@ -110,7 +114,11 @@ def test_approximate_thresholds_are_observed_values_near_the_exact_position(rows
 def test_cube_statistics_cover_every_looser_combination(spark, slab_rows):
     rng, shape = random.Random(2), (3, 2, 4)
     cells = list(itertools.product(*map(range, shape)))
-    draws = {"mixed": lambda: rng.choice([None, 0.0, rng.gauss(0, 5)]), "constant": lambda: 0.1, "unknown": lambda: None}
+    draws = {
+        "mixed": lambda: rng.choice([None, 0.0, rng.gauss(0, 5)]),
+        "constant": lambda: 0.1,
+        "unknown": lambda: None,
+    }
     rows = [{"key": key, "cell": rng.randrange(23), "value": draw()} for key, draw in draws.items() for _ in range(120)]
     table = frame(spark, "key STRING, cell INT, value DOUBLE", rows)
     found = dicts(cube_statistics(table, ["key"], shape, lambda totals: totals, slab_rows=slab_rows), "key", "cell")
@@ -122,16 +130,20 @@ def test_cube_statistics_cover_every_looser_combination(spark, slab_rows):
         if passing:
             mean, median = (statistics.fmean(values), statistics.median(values)) if values else (None, None)
             std = statistics.stdev(values) if len(values) > 1 else None
-            expected.append({"key": key, "cell": cell, "row_count": len(passing), "mean": mean, "std": std, "median": median})
+            expected.append(
+                {"key": key, "cell": cell, "row_count": len(passing), "mean": mean, "std": std, "median": median}
+            )
     assert found == [pytest.approx(row, abs=1e-12) for row in expected]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_salts_instead_of_broadcasting_a_large_table(spark, rows, how):
     table = frame(spark, "key STRING, label INT", [{"key": "narrow", "label": 1}, {"key": "few", "label": 2}])
-    salted = lookup(rows, table, ["key"], how, max_broadcast_rows=1)
+    salted = lookup(rows, table, ["key"], how, row_bytes=MAX_BROADCAST_BYTES)
     assert "Broadcast" not in salted._jdf.queryExecution().executedPlan().toString()
-    assert dicts(salted, "id") == dicts(lookup(rows, table, ["key"], how), "id") == dicts(rows.join(table, "key", how), "id")
+    assert dicts(salted, "id") == dicts(
+        lookup(rows, table, ["key"], how), "id"
+    ) == dicts(rows.join(table, "key", how), "id")
 
 
 def test_first_per_key_keeps_a_whole_row_with_its_nulls(rows):

@@ -36,7 +36,9 @@ def seqs(rows) -> list[int]:
 def three_days(spark):
     """Trades of one series on three days with gaps between them, and of another on the first day only."""
     busy = [trade(seq, MIDNIGHT + day * DAY_MS) for seq, day in [(1, 0), (2, 3), (3, 7)]]
-    return frame(spark, "trades", [*busy, trade(4, MIDNIGHT + DAY_MS - 1, symbol="1E3 %2F:x/y"), trade(5, 0, symbol="")])
+    return frame(
+        spark, "trades", [*busy, trade(4, MIDNIGHT + DAY_MS - 1, symbol="1E3 %2F:x/y"), trade(5, 0, symbol="")]
+    )
 
 
 def test_the_lake_serves_all_days_one_day_or_the_last_that_exist(spark, tmp_path, three_days):
@@ -76,7 +78,9 @@ def test_existing_days_are_skipped_unless_overwritten(spark, tmp_path, three_day
 def test_a_failed_export_leaves_no_day_that_a_rerun_would_skip(spark, tmp_path, three_days):
     lake = Lake(spark, str(tmp_path))
     with pytest.raises(PySparkException, match="stopped"):
-        lake.write("trades", materialize(three_days).withColumn("price", F.expr("IF(seq = 3, raise_error('stopped'), 1D)")))
+        lake.write(
+            "trades", materialize(three_days).withColumn("price", F.expr("IF(seq = 3, raise_error('stopped'), 1D)"))
+        )
     assert lake.partitions("trades").count() == 0
     lake.write("trades", three_days)
     assert seqs(lake.table("trades")) == [1, 2, 3, 4, 5]
@@ -113,10 +117,20 @@ def test_a_repair_stopped_after_staging_adds_each_trade_once(spark, tmp_path, mo
 
 def test_the_audit_fails_a_day_whose_counts_agree_only_through_a_repeat(spark):
     ids = ["1", "2", "2", "4", "5", "6", "x"]
-    stored = [trade(n, 0, mkt_type="spot", trade_id=each, price=None if each == "5" else 100 + 1e-10) for n, each in enumerate(ids)]
+    stored = [
+        trade(n, 0, mkt_type="spot", trade_id=each, price=None if each == "5" else 100 + 1e-10)
+        for n, each in enumerate(ids)
+    ]
     lines = frame(spark, "archive_lines", official(1, 2, 3, 4, 5, mkt_type="spot"))
     [day] = dicts(reconcile_trades(official_trades(lines), frame(spark, "trades", stored)))
-    counts = {"official_rows": 5, "stored_rows": 5, "missing_ids": 1, "extra_ids": 0, "repeated_rows": 1, "mismatched_ids": 1}
+    counts = {
+        "official_rows": 5,
+        "stored_rows": 5,
+        "missing_ids": 1,
+        "extra_ids": 0,
+        "repeated_rows": 1,
+        "mismatched_ids": 1,
+    }
     assert day.items() >= {**counts, "passed": False}.items()
 
 
@@ -130,7 +144,9 @@ def test_a_nightly_close_resumes_between_its_stages_and_then_changes_nothing(spa
     raw, output = tmp_path / "raw", tmp_path / "out"
     add_file(raw, "trades", [trade(1, MIDNIGHT + 1), trade(7, MIDNIGHT - 1), trade(8, MIDNIGHT + DAY_MS)])
     candles = archive([f"0,1,1,1,5,0,{MIDNIGHT + 59_999}"], 100, kind="candles")
-    add_file(raw, "archive_lines", official(1, 2) + candles + official(9, first_id=200, archive_date=dt.date(2025, 1, 1)))
+    add_file(
+        raw, "archive_lines", official(1, 2) + candles + official(9, first_id=200, archive_date=dt.date(2025, 1, 1))
+    )
 
     def close():
         closed = dicts(ingest.nightly_close(spark, str(raw), str(output)), "feed")

@@ -79,16 +79,23 @@ def test_trade_bars_take_in_trades_that_are_days_late(deliver, stated):
 
 
 def test_price_bars_go_by_time_and_not_by_arrival(deliver):
-    deliveries = {"orderbook": [book(5, 900, bid=99.0)]}, {"orderbook": [book(4, 900), book(9, 100), book(7, 950, ask=0.0)]}
+    deliveries = {"orderbook": [book(5, 900, bid=99.0)]}, {
+        "orderbook": [book(4, 900), book(9, 100), book(7, 950, ask=0.0)]
+    }
     [bar] = dicts(deliver(streaming.stream_price_bars, *deliveries))
     assert (bar["bar_end"], bar["last_mid"], bar["quote_count"]) == (1_000, 100.0, 3)
 
 
 def test_a_late_row_joins_two_stretches_of_uptime(deliver, stated):
-    first = {"orderbook": [book(1, 0), book(2, 240_000)], "trades": [trade(1, 360_001), trade(2, 240_001, mkt_type="spot")]}
+    first = {
+        "orderbook": [book(1, 0), book(2, 240_000)],
+        "trades": [trade(1, 360_001), trade(2, 240_001, mkt_type="spot")],
+    }
     stretches = deliver(streaming.stream_collector_health, first, {"trades": [trade(3, 120_000)]})
     assert_same_rows(stretches.toArrow(), stated("stream_collector_health"))
-    assert sorted((row["message_count"], row["went_silent"]) for row in dicts(stretches)) == [(1, False), (1, False), (3, True)]
+    assert sorted(
+        (row["message_count"], row["went_silent"]) for row in dicts(stretches)
+    ) == [(1, False), (1, False), (3, True)]
 
 
 def test_late_snapshots_move_the_floor_in_both_directions(deliver, stated):
@@ -100,7 +107,9 @@ def test_late_snapshots_move_the_floor_in_both_directions(deliver, stated):
             "snapshot_id": snapshot_id,
             "account_id": rng.randrange(40),
             "updated_at": MIDNIGHT + rng.randrange(-6, 9) * HOUR_MS // 4,
-            "balance": rng.choice([None, *({"wallet_balance": w, "margin_balance": equity} for w in range(96_000, 104_000, 1_000))]),
+            "balance": rng.choice(
+                [None, *({"wallet_balance": w, "margin_balance": equity} for w in range(96_000, 104_000, 1_000))]
+            ),
         }
 
     deliveries = [{"account_snapshots": [snapshot(part * 100 + n) for n in range(100)]} for part in range(3)]
@@ -126,7 +135,9 @@ def test_a_stop_in_mid_flush_stores_or_quarantines_every_message_once(spark, tmp
 
 
 def test_live_features_continue_across_batches(deliver, stated):
-    journal = deliver(streaming.stream_live_features, *in_three_deliveries(random_messages(3, 1_500)), stop_at="windows")
+    journal = deliver(
+        streaming.stream_live_features, *in_three_deliveries(random_messages(3, 1_500)), stop_at="windows"
+    )
     expected = without_publication_time(expected_features(stated("valid_messages").to_pylist()))
     assert len(expected) > 300
     assert dicts(journal, "msg_id") == expected
@@ -149,7 +160,9 @@ def test_the_latest_state_keeps_quiet_instruments_and_lets_them_go_stale(deliver
     bus = [row for n, row in enumerate(random_messages(5, 1_200)) if n < 400 or "ETH" not in row["data"]]
     funding = feed_row(0, MIDNIGHT, symbol="SOL/USDT", funding_rate=0.01, next_funding_rate_timestamp=0)
     state = deliver(streaming.stream_latest_state, *in_three_deliveries([message(-1, "funding_rate", funding), *bus]))
-    newest = {row["symbol"]: row for row in without_publication_time(expected_features(stated("valid_messages").to_pylist()))}
+    newest = {
+        row["symbol"]: row for row in without_publication_time(expected_features(stated("valid_messages").to_pylist()))
+    }
     btc, eth, sol = dicts(state, "symbol")
     assert (btc, eth) == ({**newest["BTC/USDT"], "is_fresh": True}, {**newest["ETH/USDT"], "is_fresh": False})
     assert (sol["msg_id"], sol["best_bid"], sol["is_fresh"]) == (None, None, False)
@@ -160,7 +173,9 @@ def test_the_pause_between_signals_outlasts_a_restart(deliver, stated):
     expected = expected_signal_ids(expected_features(stated("valid_messages").to_pylist()))
     assert len(expected) > 10
     assert [row["msg_id"] for row in dicts(signals, "msg_id")] == expected
-    assert {(row["expected_edge_bps"], row["confidence"], row["notional_usd"]) for row in dicts(signals)} == {(23, 0.35, 2_500)}
+    assert {
+        (row["expected_edge_bps"], row["confidence"], row["notional_usd"]) for row in dicts(signals)
+    } == {(23, 0.35, 2_500)}
 
 
 def test_collected_messages_carry_their_records_all_the_way_into_the_store(spark, tmp_path, data_dir, deliver, stated):
@@ -173,7 +188,13 @@ def test_collected_messages_carry_their_records_all_the_way_into_the_store(spark
     records = [{"feed": feed, **row} for kind, feed in feeds.items() for row in stated(f"normalize_{kind}").to_pylist()]
     assert len(messages) == len(records)
     for record in records:
-        parts = ["md", record["exchange_id"], record.get("mkt_type", "swap"), record["symbol"].replace("/", "-"), record["feed"]]
+        parts = [
+            "md",
+            record["exchange_id"],
+            record.get("mkt_type", "swap"),
+            record["symbol"].replace("/", "-"),
+            record["feed"],
+        ]
         row = published[record["payload_id"], record.get("item_no", 0), ":".join(parts)]
         assert row["timestamp"] == record["timestamp"]
         if record["feed"] == "trades" and record["mkt_type"] == "spot":
@@ -208,6 +229,8 @@ def test_an_upsert_table_stays_complete_through_compaction(spark, tmp_path, monk
     table, expected = UpsertTable(spark, str(tmp_path), "key INT, value INT", ("key",)), {}
     assert table.read().count() == 0
     for batch_id, changes in enumerate([{1: 1, 2: 1}, {2: 2}, {3: 3}, {}, {3: None}]):
-        table.write(frame(spark, table.schema, ({"key": key, "value": value} for key, value in changes.items())), batch_id)
+        table.write(
+            frame(spark, table.schema, ({"key": key, "value": value} for key, value in changes.items())), batch_id
+        )
         expected |= changes
         assert [(row["key"], row["value"]) for row in dicts(table.read(), "key")] == sorted(expected.items())

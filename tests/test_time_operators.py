@@ -44,7 +44,9 @@ def greedy(rows, resume_at):
     return kept
 
 
-@pytest.mark.parametrize(("timeline", "include_current"), [(TINY_CHUNKS, True), (TINY_CHUNKS, False), (ONE_CHUNK, True)])
+@pytest.mark.parametrize(
+    ("timeline", "include_current"), [(TINY_CHUNKS, True), (TINY_CHUNKS, False), (ONE_CHUNK, True)]
+)
 def test_running_aggregates_cover_the_whole_history(spark, timeline, include_current):
     ticks = random_ticks(1, nulls=0.3)
     accumulators = {"sum": total("value"), "max": highest("value"), "new": latest("value"), "old": earliest("value")}
@@ -83,7 +85,9 @@ def test_asof_join_finds_the_last_row_however_old(spark, timeline):
 def test_asof_join_of_empty_sides(spark):
     ticks, nothing = frame(spark, TICKS, random_ticks(4)), frame(spark, TICKS, [])
     assert asof_join(nothing, [Feed("match", ticks, "value")], TINY_CHUNKS).count() == 0
-    assert asof_join(ticks, [Feed("match", nothing, "value")], TINY_CHUNKS).where("match IS NULL").count() == ticks.count()
+    assert asof_join(
+        ticks, [Feed("match", nothing, "value")], TINY_CHUNKS
+    ).where("match IS NULL").count() == ticks.count()
 
 
 def test_row_windows_reach_across_several_chunks(spark):
@@ -155,7 +159,9 @@ def test_greedy_chain_is_the_same_at_any_depth_of_blocks(spark, block_size, max_
     for row in by_series(waits)[1][45:]:
         row["value"] = None
     resume_at = F.expr("timestamp + bigint(value)")
-    kept = greedy_chain(frame(spark, TICKS, waits), ONE_CHUNK, resume_at, block_size=block_size, max_walk_rows=max_walk_rows)
+    kept = greedy_chain(
+        frame(spark, TICKS, waits), ONE_CHUNK, resume_at, block_size=block_size, max_walk_rows=max_walk_rows
+    )
     expected = greedy(waits, lambda row: row["value"] and row["timestamp"] + row["value"])
     assert sorted(row["seq"] for row in dicts(kept)) == sorted(row["seq"] for row in expected)
 

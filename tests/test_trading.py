@@ -74,11 +74,19 @@ def test_cash_costs_charge_fees_on_both_legs_and_slippage_on_the_entry(spark):
 
 
 def test_the_first_entry_of_a_symbol_counts_even_if_flat(spark):
-    positions = [None, {"notional": 9.0}, {"symbol": "A/B"}, {"symbol": "A/B", "notional": 9.0}, {"symbol": "eth/B", "notional": -50.0}]
+    positions = [
+        None,
+        {"notional": 9.0},
+        {"symbol": "A/B"},
+        {"symbol": "A/B", "notional": 9.0},
+        {"symbol": "eth/B", "notional": -50.0},
+    ]
     snapshots = frame(spark, "account_snapshots", [snapshot(1, 0, 10.0, positions=positions), snapshot(2, 0, None)])
     assert [row["position_no"] for row in dicts(flatten_snapshots(snapshots), "position_no")] == [-1, 2, 4]
     margins = dicts(with_required_margin(snapshots), "snapshot_id")
-    assert [(row["position_count"], row["required_margin"], row["over_limit"]) for row in margins] == [(2, 10, False), (0, 0, None)]
+    assert [
+        (row["position_count"], row["required_margin"], row["over_limit"]) for row in margins
+    ] == [(2, 10, False), (0, 0, None)]
 
 
 def test_the_risk_day_starts_at_half_past_and_a_breach_is_permanent(spark):
@@ -92,12 +100,18 @@ def test_the_risk_day_starts_at_half_past_and_a_breach_is_permanent(spark):
         (start + 9 * DAY_MS, 110_000.0, 100_000.0, "breached"),
     ]
     snapshots = frame(spark, "account_snapshots", (snapshot(n, *reading) for n, (*reading, _) in enumerate(history)))
-    assert [row["status"] for row in dicts(with_floor_status(snapshots), "snapshot_id")] == [status for *_, status in history]
+    assert [
+        row["status"] for row in dicts(with_floor_status(snapshots), "snapshot_id")
+    ] == [status for *_, status in history]
 
 
 def test_the_drawdown_breaker_trips_strictly_above_its_limit_and_stays_tripped(spark):
     returns = [-100.0, 200.0, -350.0, -0.5, 900.0]
-    closes = frame(spark, CLOSES, ({"line_id": n, "account_id": 1, "ts": n * DAY_MS, "pnl_bps": bps} for n, bps in enumerate(returns)))
+    closes = frame(
+        spark,
+        CLOSES,
+        ({"line_id": n, "account_id": 1, "ts": n * DAY_MS, "pnl_bps": bps} for n, bps in enumerate(returns)),
+    )
     found = [(row["drawdown_bps"], row["halted"]) for row in dicts(drawdown_breaker(closes), "ts")]
     assert found == [(100, False), (0, False), (350, False), (350.5, True), (0, True)]
 
@@ -136,11 +150,23 @@ def test_the_screens_reach_every_reason(spark):
     for n, (changes, *_) in enumerate(SCENARIOS):
         owner = {"account_id": n, "symbol": f"COIN{n}/USDT"}
         signal = {"action": "open", "notional_usd": 2_500.0, "expected_edge_bps": 23.0, "cost_bps": 16.0, **changes}
-        events.append({"event_id": n, **owner, "exchange_id": "basalt", "timestamp": NOON, "kind": "signal", "sig": signal})
-        position = {"symbol": f"COIN{n}/USDT:USDT", "side": changes.get("position"), "notional": changes.get("held_notional")}
+        events.append(
+            {"event_id": n, **owner, "exchange_id": "basalt", "timestamp": NOON, "kind": "signal", "sig": signal}
+        )
+        position = {
+            "symbol": f"COIN{n}/USDT:USDT",
+            "side": changes.get("position"),
+            "notional": changes.get("held_notional"),
+        }
         state = {"account_id": n, "can_trade": changes.get("can_trade"), "positions": [position]}
-        snapshots.append(snapshot(n, NOON - changes.get("snapshot_age", 3_000), changes.get("equity", 100_000.0), **state))
-        market = {"symbol": owner["symbol"], "ask": changes.get("ask", 100.01), "mkt_type": changes.get("mkt_type", "swap")}
+        snapshots.append(
+            snapshot(n, NOON - changes.get("snapshot_age", 3_000), changes.get("equity", 100_000.0), **state)
+        )
+        market = {
+            "symbol": owner["symbol"],
+            "ask": changes.get("ask", 100.01),
+            "mkt_type": changes.get("mkt_type", "swap"),
+        }
         books.append(book(n, NOON - changes.get("quote_age", 3_000), **market))
         for age, reason, pnl in changes.get("closes", []):
             closes.append({"line_id": len(closes), **owner, "ts": NOON - age, "reason": reason, "pnl_usd": pnl})
@@ -151,4 +177,6 @@ def test_the_screens_reach_every_reason(spark):
         daily_risk_ledger(frame(spark, CLOSES, closes)),
     )
     for column, screen in enumerate([screen_signals, screen_signals_by_account], 1):
-        assert [row["reason"] for row in dicts(screen(*state), "event_id")] == [scenario[column] for scenario in SCENARIOS]
+        assert [
+            row["reason"] for row in dicts(screen(*state), "event_id")
+        ] == [scenario[column] for scenario in SCENARIOS]

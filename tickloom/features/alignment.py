@@ -82,7 +82,8 @@ def interval_trades(quotes: DataFrame, trades: DataFrame, through: float = 2.5)
     shares = ordered.selectExpr(
         *SERIES,
         """stack(2, open_quote, print, quote.timestamp,
-                    quote, IF(last_print.timestamp = timestamp, last_print, NULL), NULL) AS (owner, share, closed_at)""",
+                    quote, IF(last_print.timestamp = timestamp, last_print, NULL), NULL)
+           AS (owner, share, closed_at)""",
     )
     return (
         shares.where("owner IS NOT NULL")

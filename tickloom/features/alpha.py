@@ -78,11 +78,15 @@ def alpha_scores(tables: Tables, *book_metrics: str, holdings: DataFrame | None
     )
 
 
-def skewed_quotes(scores: DataFrame, rule: QuotingRule = QuotingRule()) -> DataFrame:
-    """The bid and ask to show at every scored quote: tighter on the side alpha favours, withdrawn at the limit."""
+def skewed_quotes(scores: DataFrame, rule: QuotingRule = QuotingRule(), spread: Column | None = None) -> DataFrame:
+    """The bid and ask to show at every scored quote: tighter on the side alpha favours, withdrawn at the limit.
+
+    A varying ``spread``, such as the ``model_spread`` of ``rolling_sigma``, replaces the rule's constant one.
+    """
+    half_spread = rule.half_spread if spread is None else spread / 2
     alpha, inventory, centre = F.col("maker_alpha"), F.col("inventory"), F.col("reservation_price")
-    tight = F.greatest(rule.half_spread - rule.tighten_per_alpha * F.abs(alpha), F.lit(rule.min_half_spread))
-    wide = F.greatest(rule.half_spread + rule.widen_per_alpha * F.abs(alpha), F.lit(rule.min_half_spread))
+    tight = F.greatest(half_spread - rule.tighten_per_alpha * F.abs(alpha), F.lit(rule.min_half_spread))
+    wide = F.greatest(half_spread + rule.widen_per_alpha * F.abs(alpha), F.lit(rule.min_half_spread))
     bid, ask = centre - F.when(alpha > 0, tight).otherwise(wide), centre + F.when(alpha > 0, wide).otherwise(tight)
     return (
         scores.where(alpha.isNotNull())

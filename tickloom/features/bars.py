@@ -46,25 +46,36 @@ def trade_flow_bars(trades: DataFrame, widths_s: Sequence[int] = BAR_WIDTHS_S) -
     )
 
 
-def order_flow_bars(quotes: DataFrame, widths_s: Sequence[int] = BAR_WIDTHS_S) -> DataFrame:
-    """The order flow imbalance ``ofi`` between consecutive quotes of the same bar, and the ``quote_count``.
+def with_steps(quotes: DataFrame, widths_s: Sequence[int] = BAR_WIDTHS_S) -> DataFrame:
+    """Add the order flow ``step`` from the quote at ``previous_timestamp``, and whether it ``repriced`` the book.
 
-    A step across a bar's edge counts nowhere, so wide bars are not sums of narrow ones. But no bar crosses a common
-    multiple of the widths, so one shuffle by such periods serves them all.
+    No bar of these widths crosses a common multiple of them, so quotes are compared only within such a ``period``.
+    The first quote of one has no step, and counts as repriced.
     """
     in_period = Window.partitionBy("period", *SERIES).orderBy("timestamp", "seq")
-    steps = (
+    repriced = F.expr("NOT (best_bid <=> previous_best_bid AND best_ask <=> previous_best_ask)")
+    return (
         quotes.withColumn("period", bar_end("timestamp", math.lcm(*widths_s) * SECOND_MS))
         .withColumns({f"previous_{name}": F.lag(name).over(in_period) for name in ("timestamp", *TOP_COLUMNS)})
-        .withColumn("step", order_flow_step(old="previous_"))
+        .withColumns({"step": order_flow_step(old="previous_"), "repriced": repriced})
+        .drop(*(f"previous_{name}" for name in TOP_COLUMNS))
     )
 
+
+def order_flow_bars(steps: DataFrame, widths_s: Sequence[int] = BAR_WIDTHS_S) -> DataFrame:
+    """From ``with_steps`` at the same widths, the order flow imbalance ``ofi`` in each bar and its ``quote_count``.
+
+    A step across a bar's edge counts nowhere, so each width needs its own sum before bars can be rolled up.
+    """
+
     def steps_within(width_s: int) -> Column:
         same_bar = bar_end("previous_timestamp", width_s * SECOND_MS) == bar_end("timestamp", width_s * SECOND_MS)
         return F.sum(F.when(same_bar, F.col("step")).otherwise(0.0)).alias(f"ofi_{width_s}")
 
     finest_end = bar_end("timestamp", math.gcd(*widths_s) * SECOND_MS).alias("bar_end")
-    finest = steps.groupBy("period", *SERIES, finest_end).agg(F.expr("count(*) AS quotes"), *map(steps_within, widths_s))
+    finest = steps.groupBy("period", *SERIES, finest_end).agg(
+        F.expr("count(*) AS quotes"), *map(steps_within, widths_s)
+    )
     own_sum = " ".join(f"WHEN {width} THEN ofi_{width}" for width in widths_s)
     return (
         _at_widths(finest, widths_s)

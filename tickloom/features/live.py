@@ -137,7 +137,8 @@ def measure_lists(events: DataFrame, chunk_rows: int = CHUNK_ROWS, chunk_ms: int
     clocked = running(listed, replace(timeline, keys=_FEED), clock=highest("timestamp"))
     chunks = with_overlap(clocked, by_clock, before=RETENTION_MS)
     added = ", ".join(["span_ms BIGINT", *(f"flow_{width}s DOUBLE" for width in TRAILING_WIDTHS_S)])
-    measured = chunks.groupBy(CHUNK, *_FEED).applyInArrow(_measure_list, f"{chunks.schema.toNullable().toDDL()}, {added}")
+    schema = f"{chunks.schema.toNullable().toDDL()}, {added}"
+    measured = chunks.groupBy(CHUNK, *_FEED).applyInArrow(_measure_list, schema)
     return materialize(union_all([without_overlap(measured, by_clock), events.where(F.col("feed").isin(*GAUGES))]))
 
 

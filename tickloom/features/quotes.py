@@ -21,16 +21,13 @@ _IMBALANCE = "obi_l"
 
 def with_book_metrics(books: DataFrame) -> DataFrame:
     """Add the top of the book, spread, micro price, and the price and impact of buying the whole ask ladder."""
-    return (
-        books.withColumns({**book.top_of_book(), "sim_buy_price_avg": book.ladder_buy_price()})
-        .withColumns(
-            {
-                "spread_bps": book.spread_bps(),
-                "micro_price": book.micro_price(),
-                "buy_impact_bps": change_bps("sim_buy_price_avg", "mid_price"),
-            }
-        )
-    )
+    from_ladders = {**book.top_of_book(), "sim_buy_price_avg": book.ladder_buy_price()}
+    derived = {
+        "spread_bps": book.spread_bps(),
+        "micro_price": book.micro_price(),
+        "buy_impact_bps": change_bps("sim_buy_price_avg", "mid_price"),
+    }
+    return books.withColumns(from_ladders).withColumns(derived)
 
 
 def with_imbalances(books: DataFrame, depths: Sequence[int] = IMBALANCE_DEPTHS, epsilon: float = 0.0) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from tickloom.features.bars import bar_feed, order_flow_bars, trade_flow_bars
-from tickloom.features.quotes import INSTRUMENT_ROW, market, quote_table
+from tickloom.features.bars import bar_feed, order_flow_bars, trade_flow_bars, with_steps
+from tickloom.features.quotes import INSTRUMENT_ROW, market, quotes
 from tickloom.functions.book import TOP_COLUMNS
 from tickloom.operators.asof import Feed, asof_join
 from tickloom.operators.relational import without_nulls
 from tickloom.operators.timeline import BY_INSTRUMENT, ROW_NO
 from tickloom.schemas import SPOT, SWAP
+from tickloom.session import materialize
 from tickloom.sources.store import Tables
 
 _WIDTHS_S = (1, 2)
@@ -17,22 +18,25 @@ _IMBALANCES = ("obi_l1", "obi_l3", "obi_l5")
 
 def short_horizon_features(tables: Tables) -> DataFrame:
     """One numbered row per swap quote: both books' imbalances, and the flows of the last ended 1 s and 2 s bars."""
-    quotes = quote_table(tables.table("orderbook"), *TOP_COLUMNS, "mid_price", *_IMBALANCES)
-    swap = market(quotes, SWAP)
-    flow_bars = trade_flow_bars(tables.table("trades"), _WIDTHS_S)
+    books = quotes(tables.table("orderbook"), *TOP_COLUMNS, "mid_price", *_IMBALANCES)
+    steps = materialize(with_steps(books, _WIDTHS_S).drop(*TOP_COLUMNS))
+    swap = market(steps, SWAP)
+    flow_bars = trade_flow_bars(tables.table("trades"), _WIDTHS_S).selectExpr("*", "mkt_type || width_s AS kind")
+    flows = {f"{side}{width}": f"{side}_trade_flow_{width}s" for side in (SWAP, SPOT) for width in _WIDTHS_S}
     feeds = [
-        Feed("spot", market(quotes, SPOT), _IMBALANCES),
+        Feed("spot", market(steps, SPOT), _IMBALANCES),
         bar_feed("ofi", order_flow_bars(swap, _WIDTHS_S), "ofi", _WIDTHS_S),
-        *(bar_feed(f"{side}_flow", market(flow_bars, side), "signed_turnover", _WIDTHS_S) for side in (SWAP, SPOT)),
+        Feed("flow", flow_bars, "signed_turnover", time="bar_end", tie=None, split_by="kind", variants=list(flows)),
     ]
-    return asof_join(swap, feeds, BY_INSTRUMENT, numbered=True).selectExpr(
+    own = swap.select(*INSTRUMENT_ROW, "mid_price", *_IMBALANCES)
+    return asof_join(own, feeds, BY_INSTRUMENT, numbered=True).selectExpr(
         *INSTRUMENT_ROW,
         ROW_NO,
         "mid_price",
         *(f"{name} AS swap_{name}" for name in _IMBALANCES),
         *(f"spot.{name} AS spot_{name}" for name in _IMBALANCES),
         *(f"ofi_{width} AS swap_ob_ofi_{width}s" for width in _WIDTHS_S),
-        *(f"{side}_flow_{width} AS {side}_trade_flow_{width}s" for side in (SWAP, SPOT) for width in _WIDTHS_S),
+        *(f"flow_{kind} AS {name}" for kind, name in flows.items()),
     )
 
 

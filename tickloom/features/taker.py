@@ -4,13 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickloom.features.bars import bar_feed, order_flow_bars, trade_flow_bars
-from tickloom.features.quotes import INSTRUMENT_ROW, market, quote_table
+from tickloom.features.bars import bar_feed, order_flow_bars, trade_flow_bars, with_steps
+from tickloom.features.quotes import INSTRUMENT_ROW, market, quotes
 from tickloom.features.volatility import HORIZONS_MIN, past_price_feed, return_columns, volatility_feed
 from tickloom.functions.book import EPSILON, TOP_COLUMNS
 from tickloom.operators.asof import Feed, asof_join
 from tickloom.operators.timeline import BY_INSTRUMENT
 from tickloom.schemas import SPOT, SWAP
+from tickloom.session import materialize
 from tickloom.sources.store import Tables
 
 FLOW_WIDTHS_S = (10, 30, 60, 120)
@@ -21,22 +22,25 @@ def taker_features(
 ) -> DataFrame:
     """One row per swap quote. Bars count once they have ended, and a feature is null until its history exists.
 
-    All other feeds, bars and delayed prices reach the quotes through one as-of join.
+    All other feeds, bars and delayed prices reach the quotes through one as-of join. Most snapshots change only
+    volumes, and those need not be among the delayed prices.
     """
-    quotes = quote_table(tables.table("orderbook"), *TOP_COLUMNS, "mid_price", "micro_price", "obi_l1", "obi_l5")
-    swap = market(quotes, SWAP)
+    books = quotes(tables.table("orderbook"), *TOP_COLUMNS, "mid_price", "micro_price", "obi_l1", "obi_l5")
+    steps = materialize(with_steps(books, widths_s).drop("bid_volume", "ask_volume"))
+    swap = market(steps, SWAP)
     flow_bars = trade_flow_bars(market(tables.table("trades"), SWAP), widths_s)
     feeds = [
-        Feed("spot", market(quotes, SPOT), ["mid_price", "obi_l1", "obi_l5"]),
+        Feed("spot", market(steps, SPOT), ["mid_price", "obi_l1", "obi_l5"]),
         Feed("mark", tables.table("mark_price"), ["mark_price"]),
         Feed("interest", tables.table("open_interest"), ["open_interest_amount"]),
         bar_feed("trades", flow_bars, ["signed_turnover", "turnover", "trade_count"], widths_s),
         bar_feed("ofi", order_flow_bars(swap, widths_s), "ofi", widths_s),
-        past_price_feed(swap, minutes),
+        past_price_feed(swap.where("repriced"), minutes),
         volatility_feed(swap, minutes),
     ]
     short, long = min(widths_s), max(widths_s)
-    return asof_join(swap, feeds, BY_INSTRUMENT).selectExpr(
+    own = swap.select(*INSTRUMENT_ROW, "best_bid", "best_ask", "mid_price", "micro_price", "obi_l1", "obi_l5")
+    return asof_join(own, feeds, BY_INSTRUMENT).selectExpr(
         *INSTRUMENT_ROW,
         "volatility.*",
         *return_columns(minutes),

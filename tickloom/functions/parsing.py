@@ -58,9 +58,14 @@ def number(text: str) -> str:
     return f"get(array_remove(array_remove(array({value}), double('inf')), double('-inf')), 0)"
 
 
+def integer_text(text: str) -> str:
+    """``text`` if it consists of digits with an optional sign, or else the empty string."""
+    return f"regexp_extract({text}, '^[+-]?[0-9]+$', 0)"
+
+
 def integer(text: str) -> str:
-    """``text`` as a BIGINT if it consists of digits with an optional sign."""
-    return f"try_cast(regexp_extract({text}, '^[+-]?[0-9]+$', 0) AS BIGINT)"
+    """``integer_text`` as a BIGINT."""
+    return f"try_cast({integer_text(text)} AS BIGINT)"
 
 
 def whole_number(text: str) -> str:

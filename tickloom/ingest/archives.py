@@ -5,7 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.parsing import integer, json_document, json_field, json_items, number, whole_number, with_parsed
+from tickloom.functions.parsing import (
+    integer,
+    integer_text,
+    json_document,
+    json_field,
+    json_items,
+    number,
+    whole_number,
+    with_parsed,
+)
 from tickloom.functions.time import utc_day
 from tickloom.functions.trades import is_valid_trade
 from tickloom.operators.relational import first_per_key, without_nulls
@@ -39,10 +48,10 @@ def parse_trade_lines(lines: DataFrame) -> DataFrame:
             return f"nullif({_csv_field(layout, 'side')}, '')"
         return f"IF(lower({_csv_field(layout, 'buyer_is_maker')}) = 'false', 'buy', 'sell')"
 
-    in_microseconds = f"length({field('timestamp')}) = 16"
+    in_microseconds = f"{field('timestamp')} RLIKE '^[0-9]{{16}}$'"
     parsed = with_parsed(
         _csv_lines(lines, "trades"),
-        trade_id=f"IF({integer(field('trade_id'))} IS NULL, NULL, {field('trade_id')})",
+        trade_id=f"nullif({integer_text(field('trade_id'))}, '')",
         timestamp=f"{integer(field('timestamp'))} div IF({in_microseconds}, 1000, 1)",
         side=per_dialect(taker_side),
         price=number(field("price")),
@@ -60,15 +69,16 @@ def archived_trades(lines: DataFrame) -> DataFrame:
 def _spot_page_trades(pages: DataFrame) -> DataFrame:
     """Spot pages list trades as arrays under the venue's own name for the pair, next to the cursor ``last``."""
     pair = "get(array_remove(json_object_keys(get_json_object(line, '$.result')), 'last'), 0)"
-    trades = json_items(f"try_element_at({json_field('document', '.result', 'MAP<STRING, VARIANT>')}, {pair})")
-    return with_parsed(
-        pages.where(f"mkt_type = '{SPOT}'").selectExpr(*ORIGIN, f"posexplode({trades}) AS (item_no, item)"),
+    items = json_items(f"try_element_at({json_field('document', '.result', 'MAP<STRING, VARIANT>')}, {pair})")
+    trades = with_parsed(
+        pages.where(f"mkt_type = '{SPOT}'").selectExpr(*ORIGIN, f"posexplode({items}) AS (item_no, item)"),
         trade_id=json_field("item", "[6]"),
         timestamp=f"try_cast(round({number(json_field('item', '[2]'))} * 1000) AS BIGINT)",
         side=f"CASE {json_field('item', '[3]')} WHEN 'b' THEN 'buy' WHEN 's' THEN 'sell' END",
         price=number(json_field("item", "[0]")),
         amount=number(json_field("item", "[1]")),
-    ).where(is_valid_trade()).where("side IS NOT NULL")
+    )
+    return trades.where(is_valid_trade()).where("side IS NOT NULL")
 
 
 def _swap_page_trades(pages: DataFrame) -> DataFrame:

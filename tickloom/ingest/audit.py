@@ -29,7 +29,9 @@ def _stored_by_archive_day(stored: DataFrame, official: DataFrame) -> DataFrame:
     """Stored trades with the ``archive_date`` they answer to: by id range on spot markets, by time on swaps."""
     numeric_id = integer("trade_id")
     days = materialize(
-        official.groupBy(*SERIES_DAY).agg(F.expr(f"min({numeric_id}) AS first_id"), F.expr(f"max({numeric_id}) AS last_id"))
+        official.groupBy(*SERIES_DAY).agg(
+            F.expr(f"min({numeric_id}) AS first_id"), F.expr(f"max({numeric_id}) AS last_id")
+        )
     )
     swap = stored.where(f"mkt_type = '{SWAP}'").withColumn("archive_date", utc_day("timestamp"))
 
@@ -43,7 +45,7 @@ def _stored_by_archive_day(stored: DataFrame, official: DataFrame) -> DataFrame:
     )
     spot = lookup(stored, widths, SERIES).selectExpr("*", f"{numeric_id} div bin_width AS id_bin")
     spot = lookup(spot, bins, [*SERIES, "id_bin"]).where(f"{numeric_id} BETWEEN first_id AND last_id")
-    return lookup(swap, days, SERIES_DAY, "left_semi").unionByName(spot.select(*swap.columns))
+    return lookup(swap, days, SERIES_DAY, "left_semi", materialized=True).unionByName(spot.select(*swap.columns))
 
 
 def reconcile_trades(official: DataFrame, stored: DataFrame, decimals: int = 8) -> DataFrame:

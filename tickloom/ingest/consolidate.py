@@ -76,7 +76,9 @@ def export_feed(
 def consolidate(tables: Tables, lake: Lake, *, day: ClosingDay | None = None, overwrite: bool = False) -> None:
     """Export every stored feed. Days that the lake has already are skipped unless ``overwrite`` is set."""
     feeds = [feed for feed in FEEDS if tables.has(feed)]
-    concurrently(lake.spark, *(partial(export_feed, tables, lake, feed, day=day, overwrite=overwrite) for feed in feeds))
+    concurrently(
+        lake.spark, *(partial(export_feed, tables, lake, feed, day=day, overwrite=overwrite) for feed in feeds)
+    )
 
 
 def _per_partition(rows: DataFrame, measure: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Turn the venues' raw JSON payloads into validated records.
 
-A payload is accepted or rejected as a whole. Each ``judge_*`` function returns one row per payload of its channels, with
-the array ``records`` and a ``reject_reason`` that is null if all of them are sound. ``accepted`` and ``rejected`` split
-that result. Nothing here shuffles, so it works alike on tables and streams.
+A payload is accepted or rejected as a whole. Each ``judge_*`` function returns one row per payload of its channels,
+with the array ``records`` and a ``reject_reason`` that is null if all of them are sound. ``accepted`` and ``rejected``
+split that result. Nothing here shuffles, so it works alike on tables and streams.
 """
 
 from collections.abc import Mapping
@@ -126,7 +126,9 @@ def judge_trades(payloads: DataFrame) -> DataFrame:
         AND record.price IS NOT NULL AND record.amount IS NOT NULL AND least(record.price, record.amount) <= 0"""
     items = f"transform({json_items('document')}, (item, item_no) -> {_struct(record)})"
     records = f"filter({items}, record -> NOT ({is_padding}))"
-    return _judge(_documents(payloads, "trades"), records, _required("trade_id", "side", "price", "amount", "timestamp"))
+    return _judge(
+        _documents(payloads, "trades"), records, _required("trade_id", "side", "price", "amount", "timestamp")
+    )
 
 
 def judge_liquidations(payloads: DataFrame) -> DataFrame:
@@ -187,7 +189,8 @@ def judge_derivatives(payloads: DataFrame) -> DataFrame:
 
 def accepted(judged: DataFrame) -> DataFrame:
     """One row per record of the accepted payloads."""
-    records = judged.where("reject_reason IS NULL").select("payload_id", *SERIES, "local_timestamp", F.inline("records"))
+    sound = judged.where("reject_reason IS NULL")
+    records = sound.select("payload_id", *SERIES, "local_timestamp", F.inline("records"))
     leading = [name for name in ("payload_id", "item_no", "feed", *SERIES, "timestamp") if name in records.columns]
     return records.select(*leading, *records.drop(*leading).columns)
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.relational import MAX_BROADCAST_ROWS, lookup
+from tickloom.operators.relational import lookup
 from tickloom.operators.running import running, total
 from tickloom.operators.timeline import Timeline
 from tickloom.session import materialize
@@ -83,8 +83,7 @@ def approx_mean_ranks(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str,
         *(F.expr(f"count({name}) AS _count_{name}") for name in ranks),
         *(F.expr(f"percentile_approx({n}, array({midpoints}), {_SKETCH_ACCURACY}) AS _points_{n}") for n in ranks),
     )
-    # A sketch row is as large as a few hundred ordinary lookup rows.
-    joined = lookup(rows, sketches, keys, max_broadcast_rows=MAX_BROADCAST_ROWS * 16 // (len(ranks) * _SKETCH_POINTS))
+    joined = lookup(rows, sketches, keys, row_bytes=8 * 2**_SKETCH_BITS * len(ranks))
 
     searches = [(f"_{end}_{name}", name, test) for name in ranks for end, test in (("below", "<"), ("upto", "<="))]
     joined = joined.withColumns({found: F.lit(0) for found, _, _ in searches})

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tickloom.session import materialize
 
-# Lookup tables have a few short keys and numbers per row, so this is some tens of megabytes.
-MAX_BROADCAST_ROWS = 200_000
-SALTS = 64
+MAX_BROADCAST_BYTES = 64 * 2**20
+SALTS = 32
+
+_ID_BYTES = 32
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -55,16 +56,25 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    row_bytes: int = 256,
+    materialized: bool = False,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` with few rows per key (an inner, left, semi or anti join).
 
-    The table is counted and broadcast if it is small enough. Otherwise the rows are salted and the table repeated
+    The table is computed, unless it is ``materialized`` already, and counted. It is broadcast if that many rows of
+    ``row_bytes`` are small enough. Otherwise the rows are salted by the task that reads them and the table is repeated
     for every salt, so that a hot key still spreads over many tasks.
     """
-    table = materialize(table)
-    if table.count() <= max_broadcast_rows:
+    table = table if materialized else materialize(table)
+    if table.count() * row_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
-    salted = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64(*), {SALTS}))"))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
     repeated = table.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def keep_ids(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose unique integer ``key`` is among the ``chosen``. Few enough ids spare the rows a shuffle."""
+    ids = materialize(chosen.select(key))
+    is_small = ids.count() * _ID_BYTES <= MAX_BROADCAST_BYTES
+    return rows.join(ids.hint("broadcast" if is_small else "merge"), key, "left_semi")

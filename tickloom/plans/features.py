@@ -48,7 +48,7 @@ def trade_flow_bars(spark: SparkSession, data_dir: str, days: int = 0) -> DataFr
 
 def book_ofi_bars(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
     """Order flow imbalance from changes at the top of the book, in right-closed bars of six widths."""
-    return bars.order_flow_bars(quotes(_books(spark, data_dir, days), *TOP_COLUMNS))
+    return bars.order_flow_bars(bars.with_steps(quotes(_books(spark, data_dir, days), *TOP_COLUMNS)))
 
 
 def last_price_bars(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:

@@ -105,7 +105,9 @@ def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.reconcile_trades(official, open_feeds(spark, data_dir).table("trades"))
 
 
-def daily_consolidate(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
+def daily_consolidate(
+    spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Export all stored feeds to the daily lake at ``output``, and list the partitions that it then holds."""
     lake = Lake(spark, workspace(spark, output))
     consolidate(open_feeds(spark, data_dir), lake, overwrite=overwrite)

@@ -10,6 +10,7 @@ from tickloom.features.study import short_horizon_features, warmed_up
 from tickloom.features.volatility import rolling_hour_stats
 from tickloom.operators import chain
 from tickloom.operators.ranks import approx_mean_ranks, mean_ranks
+from tickloom.operators.relational import keep_ids
 from tickloom.operators.running import number_rows
 from tickloom.operators.timeline import BY_INSTRUMENT, BY_SERIES, ROW_NO
 from tickloom.research import buckets, exits, labels, signals, thresholds
@@ -63,8 +64,8 @@ def min_gap_sample(spark: SparkSession, data_dir: str, days: int = 0, gap_ms: in
 def forward_excursion(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
     """For swap quotes a minute apart, the best, worst and final net profit of a long held up to 15 minutes."""
     swap = _swap_quotes(spark, data_dir, days, "best_bid", "best_ask")
-    sampled = chain.min_gap_sample(swap, BY_INSTRUMENT, labels.SAMPLE_GAP_MS).select("seq")
-    entries = materialize(swap.join(sampled, "seq", "left_semi"))
+    sampled = chain.min_gap_sample(swap, BY_INSTRUMENT, labels.SAMPLE_GAP_MS)
+    entries = materialize(keep_ids(swap, sampled, "seq"))
     return labels.with_excursions(entries, swap).drop("mkt_type", "best_bid", "best_ask")
 
 
@@ -208,7 +209,9 @@ def alpha_exits(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
 def non_overlapping_trades(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
     """The threshold entries thinned to a chain of trades that never overlap, with running net profit."""
     trades = exits.non_overlapping_trades(first_touch_exits(spark, data_dir, days))
-    return trades.select(*INSTRUMENT_ROW, "trade_no", "exit_timestamp", "reason", "gross_bps", "net_bps", "total_net_bps")
+    return trades.select(
+        *INSTRUMENT_ROW, "trade_no", "exit_timestamp", "reason", "gross_bps", "net_bps", "total_net_bps"
+    )
 
 
 def backtest_report(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:

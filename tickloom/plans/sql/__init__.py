@@ -12,7 +12,9 @@ _SUFFIX = ".sql"
 
 def names() -> list[str]:
     """All statements: those named after a job, and the building blocks that they share."""
-    return sorted(entry.name.removesuffix(_SUFFIX) for entry in files(__name__).iterdir() if entry.name.endswith(_SUFFIX))
+    return sorted(
+        entry.name.removesuffix(_SUFFIX) for entry in files(__name__).iterdir() if entry.name.endswith(_SUFFIX)
+    )
 
 
 def statement(name: str) -> str:

@@ -18,8 +18,8 @@ SELECT exchange_id, symbol, mkt_type, archive_date,
        count(DISTINCT s.trade_id) FILTER (o.line_id IS NULL) AS extra_ids,
        count(s.seq) - count(DISTINCT s.trade_id) AS repeated_rows,
        count(DISTINCT o.trade_id) FILTER (s.seq IS NOT NULL AND (
-           round(s.price, 8) IS DISTINCT FROM round(o.price, 8) OR round(s.amount, 8) IS DISTINCT FROM round(o.amount, 8)
-       )) AS mismatched_ids,
+           round(s.price, 8) = round(o.price, 8) AND round(s.amount, 8) = round(o.amount, 8)
+       ) IS NOT TRUE) AS mismatched_ids,
        missing_ids = 0 AND official_rows = stored_rows AS passed
 FROM official o FULL JOIN stored s USING (exchange_id, symbol, mkt_type, archive_date, trade_id)
 GROUP BY 1, 2, 3, 4

@@ -4,4 +4,5 @@ SELECT *,
                 THEN 'breached'
             WHEN equity <= equity_floor + 250 THEN 'buffer'
             ELSE 'ok' END AS status
-FROM (SELECT * EXCLUDE (opening), if(opening > 0, greatest(94000, 0.97 * opening), NULL) AS equity_floor FROM equity_readings)
+FROM (SELECT * EXCLUDE (opening), if(opening > 0, greatest(94000, 0.97 * opening), NULL) AS equity_floor
+      FROM equity_readings)

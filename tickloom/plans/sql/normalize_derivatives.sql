@@ -18,7 +18,8 @@ WITH texts AS (
 )
 SELECT payload_id, feed, exchange_id, symbol, mkt_type,
        try_cast(regexp_extract(
-           coalesce(doc ->> if(channel = 'funding_rate', 'fundingTimestamp', 'timestamp'), local_timestamp::TEXT), '^-?\d+$'
+           coalesce(doc ->> if(channel = 'funding_rate', 'fundingTimestamp', 'timestamp'), local_timestamp::TEXT),
+           '^-?\d+$'
        ) AS BIGINT) AS timestamp,
        local_timestamp,
        if(feed = 'mark_price', try_cast(a AS DOUBLE), NULL) AS mark_price,

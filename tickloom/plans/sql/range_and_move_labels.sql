@@ -5,8 +5,10 @@ WITH extremes AS (
            greatest(max(mid_price) OVER later, max(mid_price) OVER tied_after) AS future_high,
            least(min(mid_price) OVER later, min(mid_price) OVER tied_after) AS future_low
     FROM swap_quotes
-    WINDOW earlier AS (PARTITION BY exchange_id, symbol ORDER BY timestamp RANGE BETWEEN 300000 PRECEDING AND 1 PRECEDING),
-           later AS (PARTITION BY exchange_id, symbol ORDER BY timestamp RANGE BETWEEN 1 FOLLOWING AND 300000 FOLLOWING),
+    WINDOW earlier AS (PARTITION BY exchange_id, symbol ORDER BY timestamp
+                    RANGE BETWEEN 300000 PRECEDING AND 1 PRECEDING),
+           later AS (PARTITION BY exchange_id, symbol ORDER BY timestamp
+                           RANGE BETWEEN 1 FOLLOWING AND 300000 FOLLOWING),
            tied_before AS (PARTITION BY exchange_id, symbol, timestamp ORDER BY seq),
            tied_after AS (PARTITION BY exchange_id, symbol, timestamp ORDER BY seq DESC)
 )

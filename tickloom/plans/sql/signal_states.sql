@@ -1,6 +1,7 @@
 -- Each recorded signal with the account, market and ledger state of its time.
 WITH ledger AS (
-    SELECT *, ts AS timestamp FROM daily_risk_ledger QUALIFY line_id = max(line_id) OVER (PARTITION BY account_id, symbol, ts)
+    SELECT *, ts AS timestamp FROM daily_risk_ledger
+    QUALIFY line_id = max(line_id) OVER (PARTITION BY account_id, symbol, ts)
 )
 SELECT a.*, e.sig.action, e.sig.notional_usd, e.sig.cost_bps,
        coalesce(e.sig.expected_edge_bps > e.sig.cost_bps, false) AS has_edge,

@@ -1,9 +1,11 @@
 WITH gaps AS (
     SELECT exchange_id, mkt_type, local_timestamp, max(local_timestamp) OVER () AS latest,
-           local_timestamp - lag(local_timestamp) OVER (PARTITION BY exchange_id, mkt_type ORDER BY local_timestamp) AS gap
+           local_timestamp - lag(local_timestamp) OVER (PARTITION BY exchange_id, mkt_type ORDER BY local_timestamp)
+               AS gap
     FROM (FROM orderbook UNION ALL BY NAME FROM trades)
 ), stretches AS (
-    SELECT *, count(*) FILTER (gap > 120000) OVER (PARTITION BY exchange_id, mkt_type ORDER BY local_timestamp) AS stretch
+    SELECT *,
+           count(*) FILTER (gap > 120000) OVER (PARTITION BY exchange_id, mkt_type ORDER BY local_timestamp) AS stretch
     FROM gaps
 )
 SELECT exchange_id, mkt_type, min(local_timestamp) AS first_received, max(local_timestamp) AS last_received,

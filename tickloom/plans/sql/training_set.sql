@@ -14,7 +14,8 @@ WITH RECURSIVE complete AS (
     FROM complete SEMI JOIN kept USING (exchange_id, symbol, row_no) WHERE last_timestamp - timestamp >= 900000
 ), pairs AS (
     SELECT s.seq, s.mid_price_swap AS own_mid, p.mid_price_swap AS mid, p.seq AS at_seq, p.timestamp AS at_timestamp,
-           p.row_no - s.row_no AS ahead, p.timestamp - s.timestamp AS delay, (p.best_bid / s.best_ask - 1) * 10000 - 8 AS net
+           p.row_no - s.row_no AS ahead, p.timestamp - s.timestamp AS delay,
+           (p.best_bid / s.best_ask - 1) * 10000 - 8 AS net
     FROM samples s JOIN complete p USING (exchange_id, symbol)
     WHERE delay BETWEEN -300000 AND 900000
 ), moves AS (

@@ -1,7 +1,7 @@
 """Streaming jobs. Each catches up with its input and returns the table it has written.
 
-With ``live`` a job instead keeps following its input until it is stopped. Its ``progress`` folder defaults to one inside
-``output``; running it again with the same folders continues where it left off.
+With ``live`` a job instead keeps following its input until it is stopped. Its ``progress`` folder defaults to one
+inside ``output``; running it again with the same folders continues where it left off.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,7 +96,8 @@ def stream_live_features(
 ) -> DataFrame:
     """Twenty features after every bus message, from three seconds of each feed, for all or only some ``symbols``."""
     output, run = _locations(spark, output, progress, live)
-    live_jobs.journal_features(Store(spark, data_dir).stream("stream_messages"), output, run, symbols).awaitTermination()
+    messages = Store(spark, data_dir).stream("stream_messages")
+    live_jobs.journal_features(messages, output, run, symbols).awaitTermination()
     return live_jobs.feature_table(spark, output).read()
 
 

@@ -46,7 +46,9 @@ def order_fill_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.order_fill_match(_events(spark, data_dir))
 
 
-def journal_scan(spark: SparkSession, data_dir: str, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
+def journal_scan(
+    spark: SparkSession, data_dir: str, start_ms: int | None = None, end_ms: int | None = None
+) -> DataFrame:
     """The bots' log lines, from a table or from log files, as typed open, close and feature records."""
     return journal.scan_journal(open_logs(spark, data_dir), start_ms, end_ms)
 
@@ -126,8 +128,9 @@ def required_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_account_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recorded signal with its account's latest balance and its position in that symbol."""
-    signals = accounts.recorded_signals(_events(spark, data_dir)).select("event_id", "account_id", "symbol", "timestamp")
-    return accounts.with_account_state(signals, _snapshots(spark, data_dir))
+    signals = accounts.recorded_signals(_events(spark, data_dir))
+    identities = signals.select("event_id", "account_id", "symbol", "timestamp")
+    return accounts.with_account_state(identities, _snapshots(spark, data_dir))
 
 
 def equity_floor_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,8 @@ class MoveLabels:
 
     def columns(self, mid: str) -> list[str]:
         """SQL for the labels."""
-        up, down = f"(greatest(future_max, {mid}) / {mid} - 1) * 10000", f"({mid} / least(future_min, {mid}) - 1) * 10000"
+        up = f"(greatest(future_max, {mid}) / {mid} - 1) * 10000"
+        down = f"({mid} / least(future_min, {mid}) - 1) * 10000"
         return [
             f"(greatest(past_max, {mid}) - least(past_min, {mid})) / {mid} * 10000 AS past_range_bps_{self.minutes}m",
             f"{up} AS future_up_bps_{self.minutes}m",

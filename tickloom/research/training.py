@@ -7,7 +7,7 @@ from tickloom.functions.scalar import first_match
 from tickloom.functions.time import MINUTE_MS
 from tickloom.operators.chain import min_gap_sample
 from tickloom.operators.quantiles import order_statistics
-from tickloom.operators.relational import lookup, without_nulls
+from tickloom.operators.relational import keep_ids, without_nulls
 from tickloom.operators.spans import extremes_around
 from tickloom.operators.timeline import BY_INSTRUMENT
 from tickloom.research.labels import SAMPLE_GAP_MS, ExcursionLabels, MoveLabels
@@ -33,9 +33,9 @@ def training_set(
     complete = materialize(without_nulls(features))
     ticks = materialize(complete.select("seq", *INSTRUMENT, "timestamp", "mid_price_swap", "best_bid"))
     ends = ticks.groupBy(*INSTRUMENT).agg(F.expr("max(timestamp) AS last_timestamp"))
-    sampled = lookup(min_gap_sample(ticks, BY_INSTRUMENT, gap_ms), ends, INSTRUMENT)
-    in_time = sampled.where(f"last_timestamp - timestamp >= {excursions.max_hold_ms}").select("seq")
-    samples = materialize(complete.join(materialize(in_time), "seq", "left_semi"))
+    sampled = min_gap_sample(ticks, BY_INSTRUMENT, gap_ms).join(ends, list(INSTRUMENT))
+    in_time = sampled.where(f"last_timestamp - timestamp >= {excursions.max_hold_ms}")
+    samples = materialize(keep_ids(complete, in_time, "seq"))
 
     extremes = moves.extremes("mid_price_swap") | excursions.extremes()
     return (
@@ -69,7 +69,7 @@ def purged_split(
 
 
 def label_balance(samples: DataFrame) -> DataFrame:
-    """How many of the split ``samples`` are positive: one row each for ``all``, ``train`` and ``test``, even if empty."""
+    """How many ``samples`` are positive: one row each for ``all``, ``train`` and ``test``, even if empty."""
     scopes = {"all": "true", TRAIN: f"split = '{TRAIN}'", TEST: f"split = '{TEST}'"}
     counts = ", ".join(
         f"struct('{scope}' AS scope, count_if({member}) AS row_count, count_if({member} AND {TARGET} = 1) AS positives)"

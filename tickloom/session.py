@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -47,13 +48,14 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _folder_lock:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get(CHECKPOINT_DIR, None)
-            if not folder:
-                if not context.master.startswith("local"):
-                    raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-                folder = tempfile.mkdtemp(prefix="tickloom-")
-                atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        named, current = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir()
+        if named and (current is None or urlparse(named).path.rstrip("/") not in current):
+            context.setCheckpointDir(named)
+        elif current is None:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="tickloom-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
             context.setCheckpointDir(folder)
         return context.getCheckpointDir()
 
@@ -70,7 +72,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of ``rows`` ahead of costly parsing. Input that is split finely enough is left alone."""
+    """Give every core a share of a scan ahead of costly parsing. One that is split finely enough is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores // 2 else rows
 

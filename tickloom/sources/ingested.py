@@ -21,7 +21,9 @@ class IngestedStore:
 
     def records(self, target_table: str) -> AppendTable:
         """The accepted records of one feed and market."""
-        return AppendTable(self.spark, f"{self.root}/{target_table}", f"msg_id BIGINT, {ddl(RECORD_FIELDS[target_table])}")
+        return AppendTable(
+            self.spark, f"{self.root}/{target_table}", f"msg_id BIGINT, {ddl(RECORD_FIELDS[target_table])}"
+        )
 
     @property
     def quarantine(self) -> AppendTable:

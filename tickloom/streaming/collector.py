@@ -40,7 +40,7 @@ class Collector:
 
     def _publish(self, payloads: DataFrame, batch_id: int) -> None:
         encoded = materialize(encode_payloads(spread(payloads)))
-        # Id and time of publication follow from the payload, so they do not depend on when or how often it is processed.
+        # Id and time of publication follow from the payload, so a replay gives the same ones.
         messages = encoded.selectExpr("*", "posexplode(messages) AS (message_no, message)").selectExpr(
             f"try_add(try_multiply(payload_id, {IDS_PER_PAYLOAD}), message_no) AS msg_id",
             "timestamp_millis(local_timestamp) AS published_at",

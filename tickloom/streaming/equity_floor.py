@@ -66,8 +66,14 @@ def watch_equity_floors(
             days.after(batch_id)
             .join(changed.select("account_id"), "account_id", "left_semi")
             .groupBy("account_id")
-            .agg(F.expr("max(last) AS last"), F.expr("max_by(floor, risk_date) AS floor"), F.min("breached_at").alias("breached_at"))
-            .selectExpr("*", "last.*", "IF(last.valid, floor, NULL) AS equity_floor", "breached_at IS NOT NULL AS breached")
+            .agg(
+                F.expr("max(last) AS last"),
+                F.expr("max_by(floor, risk_date) AS floor"),
+                F.min("breached_at").alias("breached_at"),
+            )
+            .selectExpr(
+                "*", "last.*", "IF(last.valid, floor, NULL) AS equity_floor", "breached_at IS NOT NULL AS breached"
+            )
         )
         accounts.write(verdicts.withColumn("status", rule.status()), batch_id)
 

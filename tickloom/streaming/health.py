@@ -31,9 +31,10 @@ def follow_connections(
     so the whole table is rewritten each time, which also lets a late row join two stretches.
     """
     table = stretch_table(feeds[0].sparkSession, output)
+    stretch = F.session_window(F.timestamp_millis("local_timestamp"), f"{max_silence_ms} milliseconds")
     stretches = (
         union_all(feed.select(*_CONNECTION, "local_timestamp") for feed in feeds)
-        .groupBy(*_CONNECTION, F.session_window(F.timestamp_millis("local_timestamp"), f"{max_silence_ms} milliseconds"))
+        .groupBy(*_CONNECTION, stretch)
         .agg(
             F.expr("min(local_timestamp) AS first_received"),
             F.expr("max(local_timestamp) AS last_received"),

@@ -36,7 +36,8 @@ _SIGNAL_INPUTS = ("swap_obi_l1", "spot_obi_l1", "swap_ob_ofi_1s", "swap_trade_fl
 
 def feature_table(spark: SparkSession, root: str) -> AppendTable:
     """The output of ``journal_features``."""
-    return AppendTable(spark, root, f"msg_id BIGINT, exchange_id STRING, symbol STRING, feature_ts BIGINT, {_FEATURE_SCHEMA}")
+    identity = "msg_id BIGINT, exchange_id STRING, symbol STRING, feature_ts BIGINT"
+    return AppendTable(spark, root, f"{identity}, {_FEATURE_SCHEMA}")
 
 
 def state_table(spark: SparkSession, root: str) -> SnapshotTable:

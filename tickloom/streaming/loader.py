@@ -13,6 +13,8 @@ from tickloom.session import concurrently, materialize
 from tickloom.sources.ingested import IngestedStore
 from tickloom.streaming.runner import StreamRun
 
+_OUTCOME = ("target_table", "exchange_id", "status")
+
 # The one value that best identifies a record of each feed.
 _MAIN_VALUES = {
     "orderbook": "get(bid_prices, 0)",
@@ -29,7 +31,7 @@ def load_store(messages: DataFrame, store: IngestedStore, run: StreamRun) -> Str
 
     def flush(batch: DataFrame, batch_id: int) -> None:
         decoded = materialize(decode_messages(batch))
-        report = materialize(decoded.groupBy("target_table", "exchange_id", "status").agg(F.expr("count(*) AS row_count")))
+        report = materialize(decoded.groupBy(*_OUTCOME).agg(F.expr("count(*) AS row_count")))
         filled = report.where("status = 'ok'").agg(F.collect_set("target_table")).first()[0]
         writes = [(store.records(name), decoded.where(f"status = 'ok' AND target_table = '{name}'")) for name in filled]
         writes.append((store.quarantine, decoded.where("status <> 'ok'")))
@@ -58,4 +60,4 @@ def stored_records(store: IngestedStore) -> DataFrame:
 
 def load_report(store: IngestedStore) -> DataFrame:
     """How many messages have been stored or rejected so far, per table, venue and status."""
-    return store.report.read().groupBy("target_table", "exchange_id", "status").agg(F.expr("sum(row_count) AS row_count"))
+    return store.report.read().groupBy(*_OUTCOME).agg(F.expr("sum(row_count) AS row_count"))

@@ -60,11 +60,12 @@ def with_required_margin(snapshots: DataFrame) -> DataFrame:
 
 def recorded_signals(events: DataFrame) -> DataFrame:
     """The signals among the executor events, flattened."""
-    return events.where("kind = 'signal'").select("event_id", "account_id", "exchange_id", "symbol", "timestamp", "sig.*")
+    signals = events.where("kind = 'signal'")
+    return signals.select("event_id", "account_id", "exchange_id", "symbol", "timestamp", "sig.*")
 
 
 def with_account_state(signals: DataFrame, snapshots: DataFrame, *further_columns: str) -> DataFrame:
-    """Add the balance of the account's latest snapshot and its position in the signal's symbol; nulls without either."""
+    """Add the balance of the account's latest snapshot and its position in the signal's symbol, or else nulls."""
     state = snapshots.selectExpr(
         *("account_id", "updated_at", "snapshot_id", "can_trade", "balance.available_balance"),
         "balance.margin_balance AS equity",

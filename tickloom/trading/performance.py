@@ -26,13 +26,13 @@ def holdings(fills: DataFrame, fee: float = TAKER_FEE) -> DataFrame:
         F.expr(f"sum(price * amount * IF(side = 'buy', {-(1 + fee)}D, {1 - fee}D)) AS cash"),
         F.sum(signed("amount")).alias("inventory"),
     )
-    return materialize(running(changes, Timeline(INSTRUMENT, tie=None), cash=total("cash"), inventory=total("inventory")))
+    return materialize(
+        running(changes, Timeline(INSTRUMENT, tie=None), cash=total("cash"), inventory=total("inventory"))
+    )
 
 
 def equity_curve(quotes: DataFrame, held: DataFrame, capital: float = STARTING_CAPITAL) -> DataFrame:
-    """At each quote of an instrument that was ever ``held``: its equity, the peak so far, the drawdown from it, and the
-    ``period_return`` since the quote before.
-    """
+    """At each quote of an instrument that was ever ``held``: equity, its peak, drawdown and ``period_return``."""
     traded = lookup(quotes, held.select(*INSTRUMENT).distinct(), INSTRUMENT, "left_semi")
     marked = (
         asof_join(materialize(traded), [Feed("held", held, ["cash", "inventory"], tie=None)], BY_INSTRUMENT)

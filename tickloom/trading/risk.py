@@ -49,8 +49,12 @@ class FloorRule:
         return F.greatest(opening_wallet * (1 - self.daily_loss), F.lit(self.initial_balance * (1 - self.total_loss)))
 
     def status(self) -> Column:
-        """The verdict on a reading that has its ``equity_floor`` and knows whether the account was ever ``breached``."""
-        cases = [("invalid", "NOT valid"), ("breached", "breached"), ("buffer", f"equity <= equity_floor + {self.buffer}D")]
+        """The verdict on a reading that has its ``equity_floor`` and knows of any earlier breach."""
+        cases = [
+            ("invalid", "NOT valid"),
+            ("breached", "breached"),
+            ("buffer", f"equity <= equity_floor + {self.buffer}D"),
+        ]
         return first_match(cases, otherwise="ok")
 
 
@@ -60,7 +64,7 @@ SOFT_FLOORS = FloorRule(daily_loss=0.01, total_loss=0.04)
 
 
 def with_floor_status(snapshots: DataFrame, rule: FloorRule = HARD_FLOORS) -> DataFrame:
-    """Add ``risk_date``, ``equity``, ``equity_floor`` and ``status``. A breach is permanent; invalid rows play no part."""
+    """Add ``risk_date``, ``equity``, ``equity_floor`` and ``status``. A breach is permanent."""
     by_day = replace(_SNAPSHOTS, keys=("account_id", "risk_date"))
     floors = running(rule.readings(snapshots), by_day, opening_wallet=earliest("IF(valid, wallet, NULL)")).withColumn(
         "equity_floor", F.when(F.col("valid"), rule.floor(F.col("opening_wallet")))
@@ -85,7 +89,7 @@ def daily_risk_ledger(closes: DataFrame, cooldown_ms: int = COOLDOWN_MS) -> Data
 
 
 def drawdown_breaker(closes: DataFrame, max_drawdown_bps: float = MAX_DRAWDOWN_BPS) -> DataFrame:
-    """After each close, the account's summed returns and their fall from the peak; once too deep, it stays ``halted``."""
+    """After each close, the account's summed returns and their drawdown; once too deep, it stays ``halted``."""
     totals = running(closes.select("line_id", "account_id", "ts", "pnl_bps"), BY_ACCOUNT, total_bps=total("pnl_bps"))
     peaks = running(materialize(totals.drop("pnl_bps")), BY_ACCOUNT, peak_bps=highest("greatest(total_bps, 0D)"))
     drawdowns = materialize(peaks.withColumn("drawdown_bps", F.expr("peak_bps - total_bps")))

@@ -30,8 +30,9 @@ class Limits:
 
     def checks(self, *reasons: str) -> list[tuple[str, str]]:
         """The named reasons to refuse a signal, each with its SQL condition. Missing state blocks nothing."""
+        quote_age = "timestamp - greatest(quote_spot.timestamp, quote_swap.timestamp)"
         conditions = {
-            "stale": f"(timestamp - greatest(quote_spot.timestamp, quote_swap.timestamp) <= {self.max_age_ms}) IS NOT TRUE",
+            "stale": f"({quote_age} <= {self.max_age_ms}) IS NOT TRUE",
             "trading_off": "NOT can_trade",
             "cooldown": "timestamp < cooldown_until",
             "daily_loss": f"today.daily_pnl <= {-self.max_daily_loss_usd}D",
@@ -47,6 +48,7 @@ class Limits:
 
 def _with_state(signals: DataFrame, accounts: DataFrame, quotes: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add market and ledger state to ``accounts``. Each has its own key, so they are looked up side by side."""
+    signals = signals.select("event_id", "account_id", *INSTRUMENT, "timestamp")
     latest_quotes = Feed("quote", quotes, ["timestamp", "spread_bps"], split_by="mkt_type", variants=(SPOT, SWAP))
     markets = asof_join(signals, [latest_quotes], Timeline(INSTRUMENT, tie="event_id"))
 
