@@ -16,7 +16,7 @@ from tickloom.plans import features, ingest, research, trading
 from tickloom.session import shared_folder
 from tickloom.sources.store import Store
 
-BY_KEY = Timeline(("key",))
+BY_KEY = Timeline(("key",), max_chunk_rows=20_000)
 
 
 def plan_of(rows, capsys) -> str:
@@ -34,12 +34,18 @@ def plan_of(rows, capsys) -> str:
         lambda ticks: rolling_rows(ticks, ["key"], lambda rows: {"previous": F.lag("value").over(rows)}, before=1),
     ],
 )
-def test_a_single_series_is_spread_over_all_tasks(spark, operator):
+@pytest.mark.parametrize("ms_per_tick", [500, 0.00001])
+def test_a_single_series_is_spread_over_all_tasks_even_within_one_millisecond(spark, operator, ms_per_tick):
     ticks = spark.range(100_000).selectExpr(
-        "sign(id + 1) AS key", "id * 500 AS timestamp", "id AS seq", "id AS row_no", "id / 7 AS value"
+        "sign(id + 1) AS key",
+        f"bigint(id * {ms_per_tick}) AS timestamp",
+        "id AS seq",
+        "id AS row_no",
+        "id / 7 AS value",
     )
     result = operator(ticks)
-    tasks = result.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max(F.hash(*result.columns))).collect()
+    needs_every_column = F.max(F.hash(*result.columns))
+    tasks = result.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), needs_every_column).collect()
     assert len(tasks) == 3 and max(task["rows"] for task in tasks) < 60_000
 
 

@@ -32,7 +32,7 @@ def source(tmp_path):
 
 @pytest.fixture
 def deliver(spark, tmp_path, source, monkeypatch):
-    """Restart a job after each delivery. The last one is interrupted just after a table under ``stop_at`` is written."""
+    """Restart a job after each delivery. The last is stopped once a table under ``stop_at`` is written."""
 
     def run(job, *deliveries: dict[str, list[dict]], stop_at: str = ""):
         write = AppendTable.write

@@ -8,22 +8,17 @@ from pyspark.sql import functions as F
 
 from tests.builders import TICKS, by_series, dicts, frame, random_ticks
 from tickloom.operators.asof import Feed, asof_join
+from tickloom.operators.blocks import BLOCK, Blocks
 from tickloom.operators.chain import greedy_chain, min_gap_sample
 from tickloom.operators.first_touch import first_touch
-from tickloom.operators.rolling import (
-    rolling_rows,
-    trailing_sum,
-    window_extremes,
-    window_moments,
-    with_overlap,
-    without_overlap,
-)
+from tickloom.operators.rolling import rolling_rows, trailing_sums, window_extremes, window_moments, with_overlap
 from tickloom.operators.running import earliest, highest, latest, number_rows, running, total
 from tickloom.operators.spans import Extreme, extremes_around
 from tickloom.operators.timeline import Timeline
 
 TINY_CHUNKS = Timeline(("key",), chunk_size=10)
 ONE_CHUNK = Timeline(("key",), chunk_size=10**9)
+BURSTS = Timeline(("key",), chunk_size=200, max_chunk_rows=40)
 
 
 def with_history(rows):
@@ -45,7 +40,7 @@ def greedy(rows, resume_at):
 
 
 @pytest.mark.parametrize(
-    ("timeline", "include_current"), [(TINY_CHUNKS, True), (TINY_CHUNKS, False), (ONE_CHUNK, True)]
+    ("timeline", "include_current"), [(TINY_CHUNKS, True), (TINY_CHUNKS, False), (ONE_CHUNK, True), (BURSTS, False)]
 )
 def test_running_aggregates_cover_the_whole_history(spark, timeline, include_current):
     ticks = random_ticks(1, nulls=0.3)
@@ -58,7 +53,7 @@ def test_running_aggregates_cover_the_whole_history(spark, timeline, include_cur
         assert [row[name] for name in accumulators] == expected
 
 
-@pytest.mark.parametrize("timeline", [TINY_CHUNKS, ONE_CHUNK])
+@pytest.mark.parametrize("timeline", [TINY_CHUNKS, ONE_CHUNK, BURSTS])
 def test_asof_join_finds_the_last_row_however_old(spark, timeline):
     left, right = random_ticks(2), [row for row in random_ticks(3, nulls=0.2)[::3] if row["key"] != 2]
     updates = frame(spark, TICKS, right)
@@ -102,16 +97,36 @@ def test_row_windows_reach_across_several_chunks(spark):
         assert row["recent"] == sum(each["value"] for each in [*before[-9:], row])
 
 
-def test_trailing_sum_includes_its_left_edge_but_not_later_ties(spark):
-    spread = with_overlap(frame(spark, TICKS, random_ticks(6)), TINY_CHUNKS, before=25)
-    found = dicts(without_overlap(spread.withColumn("sum", trailing_sum("value", TINY_CHUNKS, 25)), TINY_CHUNKS))
+def test_bursts_are_recognised(spark):
+    ticks = frame(spark, TICKS, random_ticks(1))
+    assert (BURSTS.checked(ticks).has_bursts, TINY_CHUNKS.checked(ticks).has_bursts) == (True, False)
+
+
+@pytest.mark.parametrize("timeline", [TINY_CHUNKS, BURSTS])
+def test_neighbours_in_both_directions(spark, timeline):
+    ticks = frame(spark, TICKS, random_ticks(6)).withColumn(BLOCK, F.col("key"))
+    blocks = Blocks(timeline.checked(ticks))
+    found = dicts(blocks.neighbours(blocks.neighbours(ticks, ["seq"], "previous_"), ["seq"], "next_", ahead=True))
+    for before, row, after in with_history(found):
+        assert row["previous_seq"] == (before[-1]["seq"] if before else None)
+        assert row["next_seq"] == (after[0]["seq"] if after else None)
+
+
+@pytest.mark.parametrize("timeline", [TINY_CHUNKS, BURSTS])
+def test_trailing_sums_include_their_left_edge_but_not_later_ties(spark, timeline):
+    ticks = frame(spark, TICKS, random_ticks(6))
+    overlapping = with_overlap(ticks, timeline, before=25)
+    found = dicts(trailing_sums(overlapping, Blocks(timeline.checked(ticks)), ["value"], {"sum": 25}))
     assert len(found) == len(random_ticks(6))
     for before, row, _ in with_history(found):
-        assert row["sum"] == sum(each["value"] for each in [*before, row] if each["timestamp"] >= row["timestamp"] - 25)
+        assert row["value_sum"] == sum(
+            each["value"] for each in [*before, row] if each["timestamp"] >= row["timestamp"] - 25
+        )
 
 
-def test_window_extremes_in_both_directions(spark):
-    found = dicts(window_extremes(frame(spark, TICKS, random_ticks(7)), TINY_CHUNKS, "value", 20))
+@pytest.mark.parametrize("timeline", [TINY_CHUNKS, BURSTS])
+def test_window_extremes_in_both_directions(spark, timeline):
+    found = dicts(window_extremes(frame(spark, TICKS, random_ticks(7)), timeline, "value", 20))
     assert len(found) == len(random_ticks(7))
     for before, row, after in with_history(found):
         for side, others in (("past", before), ("future", after)):
@@ -119,10 +134,10 @@ def test_window_extremes_in_both_directions(spark):
             assert (row[f"{side}_min"], row[f"{side}_max"]) == (min(values), max(values))
 
 
-@pytest.mark.parametrize("width", [10, 50])
-def test_window_moments_stay_accurate_far_from_zero(spark, width):
+@pytest.mark.parametrize(("timeline", "width"), [(TINY_CHUNKS, 10), (TINY_CHUNKS, 50), (BURSTS, 150)])
+def test_window_moments_stay_accurate_far_from_zero(spark, timeline, width):
     ticks = [{**row, "value": 1e7 + row["value"] * 0.1} for row in random_ticks(8)]
-    found = dicts(window_moments(frame(spark, TICKS, ticks), TINY_CHUNKS, "value", width))
+    found = dicts(window_moments(frame(spark, TICKS, ticks), timeline, "value", width))
     assert len(found) == len(ticks)
     for before, row, after in with_history(found):
         values = [each["value"] for each in [*before, row, *after] if 0 <= row["timestamp"] - each["timestamp"] < width]

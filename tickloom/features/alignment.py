@@ -9,6 +9,7 @@ from tickloom.operators.relational import union_all
 from tickloom.operators.running import latest, running
 from tickloom.operators.timeline import BY_INSTRUMENT, BY_SERIES
 from tickloom.schemas import SERIES, SPOT, SWAP
+from tickloom.session import materialize
 from tickloom.sources.store import Tables
 
 # A mark price or a swap trade older than this no longer describes a quote.
@@ -72,7 +73,7 @@ def interval_trades(quotes: DataFrame, trades: DataFrame, through: float = 2.5)
     There is no range join. Trades are merged per millisecond and sorted in just before the quotes of that time, so each
     falls to the quote before it; a quote also counts the trades of its own millisecond.
     """
-    prints = (
+    prints = materialize(
         valid_trades(trades)
         .groupBy("timestamp", *SERIES)
         .agg(F.expr("struct(timestamp, count(*) AS trades, min(price) AS low, max(price) AS high) AS print"))

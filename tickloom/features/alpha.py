@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.features.bars import trade_flow
-from tickloom.features.quotes import INSTRUMENT_ROW, market, quote_table
+from tickloom.features.quotes import INSTRUMENT_ROW, market, quotes
 from tickloom.functions.scalar import clip
 from tickloom.operators.asof import Feed, asof_join
 from tickloom.operators.timeline import BY_INSTRUMENT, ROW_NO
-from tickloom.schemas import SPOT, SWAP
+from tickloom.schemas import SERIES, SPOT, SWAP
+from tickloom.session import materialize_each
 from tickloom.sources.store import Tables
 
 # The weight of each input in the blended imbalance and in the two scores.
@@ -46,11 +47,14 @@ def alpha_scores(tables: Tables, *book_metrics: str, holdings: DataFrame | None
     ``momentum`` and ``spot_flow`` are the signed amounts traded in the last ended second with any trade, on the swap
     and the spot market. Given the ``holdings`` that fills have built up, each row also gets its ``inventory``.
     """
-    books = tables.table("orderbook")
     own = ["mid_price", *IMBALANCE_WEIGHTS, *book_metrics]
-    bars = trade_flow(tables.table("trades"), 1)
+    books, bars = materialize_each(
+        tables.spark,
+        lambda: quotes(tables.table("orderbook"), *own),
+        lambda: trade_flow(tables.table("trades"), 1).select(*SERIES, "bar_end", "signed_amount"),
+    )
     feeds = [
-        Feed("swap_mid", quote_table(market(books, SWAP), "mid_price"), "mid_price"),
+        Feed("swap_mid", market(books, SWAP), "mid_price"),
         Feed("flow", bars, "signed_amount", time="bar_end", tie=None, split_by="mkt_type", variants=(SWAP, SPOT)),
     ]
     inventory = []
@@ -58,7 +62,7 @@ def alpha_scores(tables: Tables, *book_metrics: str, holdings: DataFrame | None
         feeds.append(Feed("held", holdings, "inventory", tie=None))
         inventory.append("coalesce(held, 0D) AS inventory")
     return (
-        asof_join(quote_table(market(books, SPOT), *own), feeds, BY_INSTRUMENT, numbered=True)
+        asof_join(market(books, SPOT), feeds, BY_INSTRUMENT, numbered=True)
         .selectExpr(
             *INSTRUMENT_ROW,
             ROW_NO,

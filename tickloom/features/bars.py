@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.features.quotes import valid_trades
@@ -11,6 +11,8 @@ from tickloom.functions.book import TOP_COLUMNS, order_flow_step
 from tickloom.functions.time import SECOND_MS, bar_end
 from tickloom.functions.trades import signed
 from tickloom.operators.asof import Feed
+from tickloom.operators.blocks import BLOCK, Blocks
+from tickloom.operators.timeline import BY_SERIES, Timeline
 from tickloom.schemas import SERIES
 
 BAR_WIDTHS_S = (1, 2, 10, 30, 60, 120)
@@ -46,17 +48,17 @@ def trade_flow_bars(trades: DataFrame, widths_s: Sequence[int] = BAR_WIDTHS_S) -
     )
 
 
-def with_steps(quotes: DataFrame, widths_s: Sequence[int] = BAR_WIDTHS_S) -> DataFrame:
+def with_steps(quotes: DataFrame, widths_s: Sequence[int] = BAR_WIDTHS_S, timeline: Timeline = BY_SERIES) -> DataFrame:
     """Add the order flow ``step`` from the quote at ``previous_timestamp``, and whether it ``repriced`` the book.
 
-    No bar of these widths crosses a common multiple of them, so quotes are compared only within such a ``period``.
-    The first quote of one has no step, and counts as repriced.
+    No bar of these widths crosses a common multiple of them, so quotes are compared only within blocks that long.
+    The first quote of a block has no step, and counts as repriced.
     """
-    in_period = Window.partitionBy("period", *SERIES).orderBy("timestamp", "seq")
+    blocked = quotes.withColumn(BLOCK, bar_end("timestamp", math.lcm(*widths_s) * SECOND_MS))
     repriced = F.expr("NOT (best_bid <=> previous_best_bid AND best_ask <=> previous_best_ask)")
     return (
-        quotes.withColumn("period", bar_end("timestamp", math.lcm(*widths_s) * SECOND_MS))
-        .withColumns({f"previous_{name}": F.lag(name).over(in_period) for name in ("timestamp", *TOP_COLUMNS)})
+        Blocks(timeline.checked(quotes))
+        .neighbours(blocked, ["timestamp", *TOP_COLUMNS], "previous_")
         .withColumns({"step": order_flow_step(old="previous_"), "repriced": repriced})
         .drop(*(f"previous_{name}" for name in TOP_COLUMNS))
     )
@@ -73,15 +75,15 @@ def order_flow_bars(steps: DataFrame, widths_s: Sequence[int] = BAR_WIDTHS_S) ->
         return F.sum(F.when(same_bar, F.col("step")).otherwise(0.0)).alias(f"ofi_{width_s}")
 
     finest_end = bar_end("timestamp", math.gcd(*widths_s) * SECOND_MS).alias("bar_end")
-    finest = steps.groupBy("period", *SERIES, finest_end).agg(
+    finest = steps.groupBy(BLOCK, *SERIES, finest_end).agg(
         F.expr("count(*) AS quotes"), *map(steps_within, widths_s)
     )
     own_sum = " ".join(f"WHEN {width} THEN ofi_{width}" for width in widths_s)
     return (
         _at_widths(finest, widths_s)
-        .groupBy("period", *SERIES, "width_s", "bar_end")
+        .groupBy(BLOCK, *SERIES, "width_s", "bar_end")
         .agg(F.expr(f"sum(CASE width_s {own_sum} END) AS ofi"), F.expr("sum(quotes) AS quote_count"))
-        .drop("period")
+        .drop(BLOCK)
     )
 
 

@@ -6,56 +6,59 @@ A window includes its left edge, and of several rows at one time only those up t
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickloom.features.quotes import INSTRUMENT_ROW, SERIES_ROW, market, quote_table, valid_trades
+from tickloom.features.quotes import INSTRUMENT_ROW, SERIES_ROW, market, quotes, valid_trades
 from tickloom.functions.book import TOP_COLUMNS, order_flow_step
 from tickloom.functions.time import SECOND_MS
 from tickloom.functions.trades import signed
 from tickloom.operators.asof import Feed, asof_join
-from tickloom.operators.rolling import trailing_sum, with_overlap, without_overlap
+from tickloom.operators.blocks import Blocks
+from tickloom.operators.rolling import trailing_sums, with_overlap
 from tickloom.operators.timeline import BY_INSTRUMENT, BY_SERIES, ROW_NO, Timeline
 from tickloom.schemas import SPOT, SWAP
-from tickloom.session import materialize
+from tickloom.session import materialize_each
 from tickloom.sources.store import Tables
 
 TRAILING_WIDTHS_S = (1, 2)
 
 
+def _in_ms(widths_s: Sequence[int]) -> dict[str, int]:
+    return {f"{width}s": width * SECOND_MS for width in widths_s}
+
+
 def trailing_order_flow(
-    quotes: DataFrame, widths_s: Sequence[int] = TRAILING_WIDTHS_S, timeline: Timeline = BY_SERIES
+    tops: DataFrame, widths_s: Sequence[int] = TRAILING_WIDTHS_S, timeline: Timeline = BY_SERIES
 ) -> DataFrame:
-    """Add ``ofi_{width}s``: the order flow between consecutive quotes that both lie in the window."""
-    in_order = timeline.chunk_window().orderBy(*timeline.order)
+    """Add ``ofi_{width}s`` to quotes with ``TOP_COLUMNS``: the order flow between neighbours in the window."""
+    blocks = Blocks(timeline.checked(tops))
+    overlapping = with_overlap(tops, timeline, before=max(widths_s) * SECOND_MS)
     # A step is booked on its older quote, so that it leaves the window together with that quote.
-    steps = (
-        with_overlap(quotes, timeline, before=max(widths_s) * SECOND_MS)
-        .withColumns({f"_next_{name}": F.lead(name).over(in_order) for name in TOP_COLUMNS})
-        .withColumn("_step", order_flow_step(new="_next_"))
-    )
-    sums = {f"ofi_{w}s": trailing_sum("_step", timeline, w * SECOND_MS, include_current=False) for w in widths_s}
-    return without_overlap(steps.withColumns(sums), timeline).select(*quotes.columns, *sums)
+    pairs = blocks.neighbours(overlapping, TOP_COLUMNS, "next_", ahead=True)
+    steps = pairs.select(*overlapping.columns, order_flow_step(new="next_").alias("ofi"))
+    return trailing_sums(steps, blocks, ["ofi"], _in_ms(widths_s), include_current=False).drop("ofi")
 
 
 def trailing_trade_flow(
     trades: DataFrame, widths_s: Sequence[int] = TRAILING_WIDTHS_S, timeline: Timeline = BY_SERIES
 ) -> DataFrame:
     """Per valid trade, ``flow_{width}s``: the signed turnover in the window."""
-    turnover = valid_trades(trades).select(*SERIES_ROW, signed("price * amount").alias("_turnover"))
-    sums = {f"flow_{width}s": trailing_sum("_turnover", timeline, width * SECOND_MS) for width in widths_s}
-    spread = with_overlap(turnover, timeline, before=max(widths_s) * SECOND_MS)
-    return without_overlap(spread.withColumns(sums), timeline).drop("_turnover")
+    turnover = valid_trades(trades).select(*SERIES_ROW, signed("price * amount").alias("flow"))
+    overlapping = with_overlap(turnover, timeline, before=max(widths_s) * SECOND_MS)
+    return trailing_sums(overlapping, Blocks(timeline.checked(trades)), ["flow"], _in_ms(widths_s)).drop("flow")
 
 
 def pressure_features(tables: Tables) -> DataFrame:
     """Per swap quote, numbered, what the live strategy looks at: both books' imbalance and one second of swap flow."""
-    quotes = quote_table(tables.table("orderbook"), *TOP_COLUMNS, "obi_l1")
-    trades = market(tables.table("trades"), SWAP)
-    feeds = [
-        Feed("spot_obi_l1", market(quotes, SPOT), "obi_l1"),
-        Feed("swap_trade_flow_1s", materialize(trailing_trade_flow(trades, [1])), "flow_1s"),
-    ]
-    return asof_join(trailing_order_flow(market(quotes, SWAP), [1]), feeds, BY_INSTRUMENT, numbered=True).selectExpr(
+    snapshots = tables.table("orderbook")
+    tops = quotes(snapshots, *TOP_COLUMNS, "obi_l1")
+    books, trades = materialize_each(
+        tables.spark,
+        lambda: trailing_order_flow(tops, [1], BY_SERIES.checked(snapshots)),
+        lambda: trailing_trade_flow(market(tables.table("trades"), SWAP), [1]),
+    )
+    feeds = [Feed("spot_obi_l1", market(books, SPOT), "obi_l1"), Feed("swap_trade_flow_1s", trades, "flow_1s")]
+    own = market(books, SWAP).select(*INSTRUMENT_ROW, "best_bid", "best_ask", "obi_l1", "ofi_1s")
+    return asof_join(own, feeds, BY_INSTRUMENT, numbered=True).selectExpr(
         *INSTRUMENT_ROW,
         ROW_NO,
         "best_bid",

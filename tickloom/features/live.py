@@ -20,11 +20,11 @@ from tickloom.functions import book
 from tickloom.functions.book import TOP_COLUMNS
 from tickloom.functions.time import MINUTE_MS, SECOND_MS
 from tickloom.functions.trades import signed
-from tickloom.operators.ranks import CHUNK_ROWS, POSITION, in_sorted_order
+from tickloom.operators.blocks import BLOCK
 from tickloom.operators.relational import lookup, union_all
 from tickloom.operators.rolling import with_overlap, without_overlap
 from tickloom.operators.running import highest, latest, running
-from tickloom.operators.timeline import CHUNK, Timeline
+from tickloom.operators.timeline import CHUNK_ROWS, POSITION, Timeline, in_sorted_order
 from tickloom.schemas import INSTRUMENT, SPOT, SWAP
 from tickloom.session import materialize, ship_with_tasks
 
@@ -138,7 +138,7 @@ def measure_lists(events: DataFrame, chunk_rows: int = CHUNK_ROWS, chunk_ms: int
     chunks = with_overlap(clocked, by_clock, before=RETENTION_MS)
     added = ", ".join(["span_ms BIGINT", *(f"flow_{width}s DOUBLE" for width in TRAILING_WIDTHS_S)])
     schema = f"{chunks.schema.toNullable().toDDL()}, {added}"
-    measured = chunks.groupBy(CHUNK, *_FEED).applyInArrow(_measure_list, schema)
+    measured = chunks.groupBy(BLOCK, *_FEED).applyInArrow(_measure_list, schema)
     return materialize(union_all([without_overlap(measured, by_clock), events.where(F.col("feed").isin(*GAUGES))]))
 
 
@@ -161,7 +161,7 @@ def live_features(measured: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFram
     )
     state = {feed: latest(f"IF(feed = '{feed}', struct({', '.join(kept)}), NULL)") for feed, kept in carried.items()}
     return (
-        running(measured, Timeline(INSTRUMENT, POSITION, None, chunk_rows), **state)
+        running(measured, Timeline(INSTRUMENT, POSITION, None, chunk_rows, has_bursts=False), **state)
         .where(" AND ".join(f"{feed}.span_ms >= {MIN_SPAN_MS}" for feed in LISTS))
         .selectExpr(
             "msg_id",

@@ -7,9 +7,9 @@ from tickloom.features.quotes import INSTRUMENT_ROW, market, quotes
 from tickloom.functions.book import TOP_COLUMNS
 from tickloom.operators.asof import Feed, asof_join
 from tickloom.operators.relational import without_nulls
-from tickloom.operators.timeline import BY_INSTRUMENT, ROW_NO
-from tickloom.schemas import SPOT, SWAP
-from tickloom.session import materialize
+from tickloom.operators.timeline import BY_INSTRUMENT, BY_SERIES, ROW_NO
+from tickloom.schemas import INSTRUMENT, SPOT, SWAP
+from tickloom.session import materialize, materialize_each
 from tickloom.sources.store import Tables
 
 _WIDTHS_S = (1, 2)
@@ -18,14 +18,19 @@ _IMBALANCES = ("obi_l1", "obi_l3", "obi_l5")
 
 def short_horizon_features(tables: Tables) -> DataFrame:
     """One numbered row per swap quote: both books' imbalances, and the flows of the last ended 1 s and 2 s bars."""
-    books = quotes(tables.table("orderbook"), *TOP_COLUMNS, "mid_price", *_IMBALANCES)
-    steps = materialize(with_steps(books, _WIDTHS_S).drop(*TOP_COLUMNS))
+    books = tables.table("orderbook")
+    tops = quotes(books, *TOP_COLUMNS, "mid_price", *_IMBALANCES)
+    flow_columns = [*INSTRUMENT, "bar_end", "signed_turnover", "mkt_type || width_s AS kind"]
+    steps, flow_bars = materialize_each(
+        tables.spark,
+        lambda: with_steps(tops, _WIDTHS_S, BY_SERIES.checked(books)).drop(*TOP_COLUMNS),
+        lambda: trade_flow_bars(tables.table("trades"), _WIDTHS_S).selectExpr(*flow_columns),
+    )
     swap = market(steps, SWAP)
-    flow_bars = trade_flow_bars(tables.table("trades"), _WIDTHS_S).selectExpr("*", "mkt_type || width_s AS kind")
     flows = {f"{side}{width}": f"{side}_trade_flow_{width}s" for side in (SWAP, SPOT) for width in _WIDTHS_S}
     feeds = [
         Feed("spot", market(steps, SPOT), _IMBALANCES),
-        bar_feed("ofi", order_flow_bars(swap, _WIDTHS_S), "ofi", _WIDTHS_S),
+        bar_feed("ofi", materialize(order_flow_bars(swap, _WIDTHS_S)), "ofi", _WIDTHS_S),
         Feed("flow", flow_bars, "signed_turnover", time="bar_end", tie=None, split_by="kind", variants=list(flows)),
     ]
     own = swap.select(*INSTRUMENT_ROW, "mid_price", *_IMBALANCES)

@@ -10,7 +10,8 @@ from tickloom.features.bars import last_price_bars
 from tickloom.features.quotes import INSTRUMENT_ROW, SERIES_ROW
 from tickloom.functions.time import HOUR_MS, MINUTE_MS, SECOND_MS
 from tickloom.operators.asof import Feed, asof_join
-from tickloom.operators.rolling import rolling_rows, trailing_sum, window_moments, with_overlap, without_overlap
+from tickloom.operators.blocks import Blocks
+from tickloom.operators.rolling import rolling_rows, trailing_sums, window_moments, with_overlap
 from tickloom.operators.running import latest, number_rows, running
 from tickloom.operators.timeline import BY_INSTRUMENT, BY_SERIES, ROW_NO, Timeline
 from tickloom.schemas import INSTRUMENT, SERIES
@@ -52,18 +53,19 @@ def volatility_feed(quotes: DataFrame, minutes: Sequence[int] = HORIZONS_MIN, co
     A window in which fewer than ``coverage`` of the seconds have a return gives null, as it would understate the risk.
     """
     longest = max(minutes) * MINUTE_MS
-    timeline = Timeline(INSTRUMENT, "bar_end", None, 4 * longest)
+    timeline = Timeline(INSTRUMENT, "bar_end", None, 4 * longest, has_bursts=False)
     bars = last_price_bars(quotes).select(*INSTRUMENT, "bar_end", "last_mid")
-    returns = running(bars, timeline, include_current=False, previous_mid=latest("last_mid")).selectExpr(
-        *INSTRUMENT, "bar_end", "pow(ln(last_mid / previous_mid), 2) AS squared", "int(previous_mid IS NOT NULL) AS known"
+    returns = running(bars, timeline, include_current=False, previous=latest("last_mid")).selectExpr(
+        *INSTRUMENT, "bar_end", "pow(ln(last_mid / previous), 2) AS squared", "int(previous IS NOT NULL) AS known"
     )
-    columns = {}
-    for window in minutes:
-        reach = window * MINUTE_MS - 1
-        covered = trailing_sum("known", timeline, reach) >= math.ceil(window * MINUTE_MS // SECOND_MS * coverage)
-        columns[f"realized_vol_bps_{window}m"] = F.when(covered, F.sqrt(trailing_sum("squared", timeline, reach)) * 1e4)
-    measured = without_overlap(with_overlap(returns, timeline, before=longest).withColumns(columns), timeline)
-    rows = materialize(measured.select(*INSTRUMENT, "bar_end", *columns))
+    reaches = {f"{m}m": m * MINUTE_MS - 1 for m in minutes}
+    sums = trailing_sums(with_overlap(returns, timeline, longest), Blocks(timeline), ["squared", "known"], reaches)
+    needed = {m: math.ceil(m * MINUTE_MS // SECOND_MS * coverage) for m in minutes}
+    columns = {
+        f"realized_vol_bps_{m}m": F.expr(f"IF(known_{m}m >= {needed[m]}, sqrt(squared_{m}m) * 10000, NULL)")
+        for m in minutes
+    }
+    rows = materialize(sums.withColumns(columns).select(*INSTRUMENT, "bar_end", *columns))
     return Feed("volatility", rows, list(columns), time="bar_end", tie=None)
 
 

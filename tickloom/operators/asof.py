@@ -52,27 +52,27 @@ def _as_updates(feed: Feed, timeline: Timeline, slots: Mapping[str, int]) -> Dat
         rows = rows.where(f"{feed.columns} IS NOT NULL")
     if feed.split_by:
         cases = " ".join(f"WHEN {value!r} THEN {slots[name]}" for value, name in zip(feed.variants, feed.outputs))
-        rows, slot = rows.where(F.col(feed.split_by).isin(*feed.variants)), f"CASE {feed.split_by} {cases} END"
+        rows = rows.where(F.col(feed.split_by).isin(*feed.variants))
+        # The ELSE is never reached, but it tells Catalyst that a filter for left rows can skip this feed.
+        slot = f"CASE {feed.split_by} {cases} ELSE -1 END"
     position = [f"{feed.time} AS {timeline.time}", f"{feed.tie or '0L'} AS _tie"]
     return rows.selectExpr(*timeline.keys, f"{slot} AS _slot", *position, f"{feed.value} AS _{feed.name}")
 
 
-def _seeds(left: DataFrame, updates: DataFrame, timeline: Timeline, slot_count: int) -> DataFrame:
-    """For each chunk with left rows, every slot's last update before it, and on one of them the ``_rows`` before it."""
+def _seeds(merged: DataFrame, timeline: Timeline, feeds: Sequence[Feed]) -> DataFrame:
+    """For each chunk and slot, the last update before it, and on one of them the number of left ``_rows`` before it."""
     group = [CHUNK, *timeline.keys, "_slot"]
-    closing = updates.groupBy(*group).agg(F.expr(f"max(struct({', '.join(updates.drop(*group).columns)})) AS _update"))
-    occupied = (
-        left.groupBy(CHUNK, *timeline.keys)
-        .agg(F.expr("count(*) AS _count"))
-        .withColumn("_slot", F.expr(f"explode(sequence(0, {slot_count - 1}))"))
-    )
+    update = ", ".join([timeline.time, "_tie", *(f"_{feed.name}" for feed in feeds)])
+    size = F.expr("count(*) AS _size")
+    closing = merged.where("_slot IS NOT NULL").groupBy(*group).agg(size, F.expr(f"max(struct({update})) AS _update"))
+    slots = f"explode(sequence(0, {sum(len(feed.outputs) for feed in feeds) - 1})) AS _slot"
+    occupied = merged.where("_slot IS NULL").groupBy(CHUNK, *timeline.keys).agg(size)
     earlier = Window.partitionBy(*timeline.keys, "_slot").orderBy(CHUNK).rangeBetween(Window.unboundedPreceding, -1)
-    carried = {"_update": "last(_update, true)", "_rows": "sum(IF(_slot = 0, _count, 0))"}
+    carried = {"_update": "last(_update, true)", "_rows": "sum(IF(_needed AND _slot = 0, _size, 0))"}
     return (
-        union_all([occupied, closing])
+        union_all([occupied.selectExpr("*", slots, "true AS _needed"), closing])
         .withColumns({name: F.expr(fold).over(earlier) for name, fold in carried.items()})
-        .where("_count IS NOT NULL")
-        .selectExpr(*group, "_rows", "_update.*")
+        .selectExpr(*group, "_size", "_needed", "_rows", "_update.*")
     )
 
 
@@ -86,21 +86,17 @@ def asof_join(left: DataFrame, feeds: Sequence[Feed], timeline: Timeline, *, num
     """
     keys, time = timeline.keys, timeline.time
     slots = {name: slot for slot, name in enumerate(name for feed in feeds for name in feed.outputs)}
-    updates = timeline.chunked(union_all(_as_updates(feed, timeline, slots) for feed in feeds))
     # Packed into one column, the left rows' values cost the far more numerous updates a single null.
     payload = [name for name in left.columns if name not in (*keys, time)]
-    spine = timeline.chunked(
-        left.selectExpr(
-            *keys, time, f"{timeline.tie or '0L'} AS _tie", "1L AS _rows", f"struct({', '.join(payload)}) AS _left"
-        )
+    spine = left.selectExpr(
+        *keys, time, f"{timeline.tie or '0L'} AS _tie", "1L AS _rows", f"struct({', '.join(payload)}) AS _left"
     )
-    merged = union_all([spine, updates, _seeds(spine, updates, timeline, len(slots))])
+    merged = union_all([spine, *(_as_updates(feed, timeline, slots) for feed in feeds)])
+    updates_first = [time, F.expr("_slot IS NULL"), "_tie"]
+    merged, seeds = timeline.seeded(merged, lambda chunked: _seeds(chunked, timeline, feeds), updates_first)
+    merged = union_all([merged, seeds.where("_needed")])
 
-    so_far = (
-        timeline.chunk_window()
-        .orderBy(time, F.expr("_slot IS NULL"), "_tie")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    so_far = timeline.chunk_window().orderBy(*updates_first).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     state, matches = {}, []
     for feed in feeds:
         for name in feed.outputs:

@@ -2,16 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.relational import lookup
 from tickloom.operators.running import running, total
-from tickloom.operators.timeline import Timeline
+from tickloom.operators.timeline import in_sorted_order
 from tickloom.session import materialize
 
-POSITION = "_position"
-CHUNK_ROWS = 8_192
 MAX_JOIN_TIES = 100_000
 
 _SKETCH_BITS = 8
@@ -19,18 +17,6 @@ _SKETCH_POINTS = 2**_SKETCH_BITS - 1
 _SKETCH_ACCURACY = 2_000
 
 
-def in_sorted_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk_rows: int = CHUNK_ROWS
-) -> tuple[DataFrame, Timeline]:
-    """Sort across the cluster and return the rows with a timeline that follows ``order`` within each key.
-
-    Range partitioning adapts to the distribution of the values, and no chunk exceeds ``chunk_rows``. The positions are
-    materialized so that every reader, and every retried task, sees the same ones.
-    """
-    positioned = rows.orderBy(*keys, *order).withColumn(POSITION, F.monotonically_increasing_id())
-    return materialize(positioned), Timeline(tuple(keys), POSITION, None, chunk_rows)
-
-
 def mean_ranks(
     rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, str], *, max_join_ties: int = MAX_JOIN_TIES
 ) -> DataFrame:

@@ -6,27 +6,27 @@ windows here are put together from growing frames only, so their cost per row do
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.time import floor_to
-from tickloom.operators.timeline import CHUNK, ROW_NO, Timeline
-
-ROWS_PER_CHUNK = 4_096
+from tickloom.operators.blocks import BLOCK, Blocks
+from tickloom.operators.relational import union_all
+from tickloom.operators.running import earliest, highest, lowest, total
+from tickloom.operators.timeline import CHUNK_ROWS, ROW_NO, Timeline
 
 
 def with_overlap(rows: DataFrame, timeline: Timeline, before: int = 0, after: int = 0) -> DataFrame:
-    """Put each row in its own chunk and in every chunk whose rows look ``before`` back or ``after`` ahead to it."""
+    """Put each row in its own ``BLOCK`` and in every one whose rows look ``before`` back or ``after`` ahead to it."""
     size = timeline.chunk_size
     first, last = floor_to(f"{timeline.time} - {after}", size), floor_to(f"{timeline.time} + {before}", size)
-    return rows.withColumn(CHUNK, F.explode(F.sequence(first, last, F.lit(size))))
+    return rows.withColumn(BLOCK, F.explode(F.sequence(first, last, F.lit(size))))
 
 
 def without_overlap(rows: DataFrame, timeline: Timeline) -> DataFrame:
     """Drop the copies that ``with_overlap`` made."""
-    return rows.where(F.col(CHUNK) == floor_to(timeline.time, timeline.chunk_size)).drop(CHUNK)
+    return rows.where(F.col(BLOCK) == floor_to(timeline.time, timeline.chunk_size)).drop(BLOCK)
 
 
 def rolling_rows(
@@ -36,108 +36,116 @@ def rolling_rows(
     *,
     before: int = 0,
     after: int = 0,
-    chunk_rows: int = ROWS_PER_CHUNK,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Add window ``columns`` that look at most ``before`` rows back and ``after`` rows ahead.
 
-    ``rows`` is numbered per key in ``row_no``, which makes all chunks equally large. ``columns`` is given the ordered
+    ``rows`` is numbered per key in ``row_no``, which makes all blocks equally large. ``columns`` is given the ordered
     window to apply ``lag``, ``lead`` or a row frame to.
     """
     timeline = Timeline(tuple(keys), ROW_NO, None, chunk_rows)
-    in_order = timeline.chunk_window().orderBy(ROW_NO)
+    in_order = Window.partitionBy(BLOCK, *keys).orderBy(ROW_NO)
     return without_overlap(with_overlap(rows, timeline, before, after).withColumns(dict(columns(in_order))), timeline)
 
 
-def trailing_sum(value: str, timeline: Timeline, width: int, *, include_current: bool = True) -> Column:
-    """The sum of ``value`` over this row and the earlier ones at most ``width`` before it; 0 if there are none.
+def trailing_sums(
+    overlapping: DataFrame,
+    blocks: Blocks,
+    values: Sequence[str],
+    widths: Mapping[str, int],
+    *,
+    include_current: bool = True,
+) -> DataFrame:
+    """Add ``{value}_{label}``: the sum over this row and the earlier ones at most that width before it, or else 0.
 
-    For use between ``with_overlap`` and ``without_overlap``. It is the difference of two running sums, which restart
-    in every chunk, so rounding errors do not build up over history.
+    The rows come from ``with_overlap``, and its copies are dropped. Each sum is the difference of two running sums,
+    which restart in every block, so rounding errors do not build up over history.
     """
-    chunk, start = timeline.chunk_window(), Window.unboundedPreceding
-    up_to_here = chunk.orderBy(*timeline.order).rowsBetween(start, Window.currentRow if include_current else -1)
-    too_old = chunk.orderBy(timeline.time).rangeBetween(start, -width - 1)
-    amount, zero = F.expr(f"sum({value})"), F.lit(0)
-    return F.coalesce(amount.over(up_to_here), zero) - F.coalesce(amount.over(too_old), zero)
+    timeline = blocks.timeline
+    so_far = {f"_sum_{value}": total(value) for value in values}
+    rows = blocks.running(overlapping, timeline.order, so_far, include_current=include_current)
+    for label, width in widths.items():
+        rows = blocks.sums_until(rows, timeline.time, -width - 1, {f"_old_{value}_{label}": value for value in values})
+    differences = (
+        f"coalesce(_sum_{value}, 0) - coalesce(_old_{value}_{label}, 0) AS {value}_{label}"
+        for value in values
+        for label in widths
+    )
+    return without_overlap(rows.selectExpr(*overlapping.columns, *differences), timeline)
+
+
+def _in_layers(rows: DataFrame, time: str, width: int, layers: Sequence[int], block_size: int) -> DataFrame:
+    """A copy of the rows per ``_layer``, ``_shifted`` by that many widths and put in the block where it lands."""
+    return (
+        rows.selectExpr("*", f"explode(array({', '.join(map(str, layers))})) AS _layer")
+        .selectExpr("*", f"{time} + _layer * {width}L AS _shifted")
+        .withColumn(BLOCK, floor_to("_shifted", block_size))
+    )
 
 
 def window_extremes(rows: DataFrame, timeline: Timeline, value: str, width: int) -> DataFrame:
     """Add ``past_min``, ``past_max``, ``future_min`` and ``future_max`` of ``value`` within ``width`` of each row.
 
-    Both windows include the row itself and their far edge. With chunks exactly ``width`` long, a window is the rest of
-    the row's own chunk plus part of a neighbouring one. Laying the neighbours over the chunk, shifted by ``width``,
+    Both windows include the row itself and their far edge. With blocks exactly ``width`` long, a window is the rest of
+    the row's own block plus part of a neighbouring one. Laying the neighbours over the block, shifted by ``width``,
     turns those parts into running extremes too: one sweep in each direction finds them all.
     """
-    overlay = replace(timeline, time="_shifted", chunk_size=width)
-    layers = overlay.chunked(
-        rows.selectExpr("*", "explode(array(-1, 0, 1)) AS _layer").selectExpr(
-            "*", f"{timeline.time} + _layer * {width}L AS _shifted"
-        )
-    )
+    blocks, swept = Blocks(timeline.checked(rows)), _in_layers(rows, timeline.time, width, (-1, 0, 1), width)
+    extremes = {"min": (lowest, "least"), "max": (highest, "greatest")}
     order = ["_shifted", "_layer", *timeline.order[1:]]
-    frame = overlay.chunk_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    forwards, backwards = frame.orderBy(*order), frame.orderBy(*map(F.desc, order))
-
-    extremes = {}
-    for extreme, combine in (("min", F.least), ("max", F.greatest)):
-        following, own, preceding = (F.expr(f"{extreme}(IF(_layer = {n}, {value}, NULL))") for n in (-1, 0, 1))
-        extremes[f"past_{extreme}"] = combine(own.over(forwards), preceding.over(backwards))
-        extremes[f"future_{extreme}"] = combine(own.over(backwards), following.over(forwards))
-    return layers.withColumns(extremes).where("_layer = 0").drop(CHUNK, "_layer", "_shifted")
+    sweeps = [
+        (order, {"_past_own": 0, "_future_other": -1}),
+        (map(F.desc, order), {"_future_own": 0, "_past_other": 1}),
+    ]
+    for direction, parts in sweeps:
+        columns = {
+            f"{part}_{kind}": accumulate(f"IF(_layer = {layer}, {value}, NULL)")
+            for part, layer in parts.items()
+            for kind, (accumulate, _) in extremes.items()
+        }
+        swept = blocks.running(swept, list(direction), columns)
+    combined = (
+        f"{combine}(_{side}_own_{kind}, _{side}_other_{kind}) AS {side}_{kind}"
+        for side in ("past", "future")
+        for kind, (_, combine) in extremes.items()
+    )
+    return swept.where("_layer = 0").selectExpr(*rows.columns, *combined)
 
 
 def window_moments(rows: DataFrame, timeline: Timeline, value: str, width: int) -> DataFrame:
     """Add the ``mean`` and population ``variance`` of the non-null ``value`` over the times in (t - width, t].
 
-    A window is the tail of an old chunk, some whole chunks and the head of the row's own. The whole ones are replaced
-    by their summaries. Sums are centred on the own chunk's first value, which lies in all of its windows, so the
-    variance suffers no cancellation and is exactly 0 for constant values. ``rows`` is read twice.
+    A window is the head of the row's own block (layer 0), the tail of the block one width earlier (layer 1), and
+    summaries of the whole blocks between (layer -1). Sums are centred on the own block's first value, which lies in all
+    of its windows, so the variance suffers no cancellation and is exactly 0 for constant values.
     """
-    size = math.gcd(width, timeline.chunk_size)
-    timeline = replace(timeline, chunk_size=size)
-    overlay = replace(timeline, time="_shifted")
-    points = overlay.chunked(
-        rows.selectExpr("*", "explode(array(false, true)) AS _expiring").selectExpr(
-            "*",
-            f"{timeline.time} + IF(_expiring, {width}, 0) AS _shifted",
-            "1L AS _weight",
-            f"{value} AS _value",
-            "0D AS _squares",
-        )
+    size, blocks = math.gcd(width, timeline.chunk_size), Blocks(timeline.checked(rows))
+    ticks = _in_layers(rows, timeline.time, width, (0, 1), size)
+    summaries = rows.groupBy(floor_to(timeline.time, size).alias("_start"), *timeline.keys).agg(
+        F.expr(f"min_by({value}, {timeline.time}) AS _opening"),
+        F.expr("count(*) AS _weight"),
+        F.expr(f"least(greatest(avg({value}), min({value})), max({value})) AS _value"),
+        F.expr(f"var_pop({value}) * count(*) AS _squares"),
     )
-    if size < width:
-        summaries = (
-            timeline.chunked(rows)
-            .groupBy(CHUNK, *timeline.keys)
-            .agg(
-                F.expr("count(*) AS _weight"),
-                F.expr(f"least(greatest(avg({value}), min({value})), max({value})) AS _value"),
-                F.expr(f"var_pop({value}) * count(*) AS _squares"),
-            )
-            .withColumn("_expiring", F.lit(False))
-            .withColumn(CHUNK, F.expr(f"explode(sequence({CHUNK} + {size}, {CHUNK} + {width - size}, {size}))"))
-        )
-        points = points.unionByName(summaries, allowMissingColumns=True)
-
-    chunk, start = overlay.chunk_window(), Window.unboundedPreceding
-    whole_chunk = chunk.orderBy("_shifted").rowsBetween(start, Window.unboundedFollowing)
-    arrived = chunk.orderBy("_shifted").rangeBetween(start, Window.currentRow)
-    not_expired = chunk.orderBy(F.desc("_shifted")).rangeBetween(start, -1)
-
-    def window_sum(term: str) -> Column:
-        recent = F.expr(f"sum(IF(_expiring, 0, {term}))").over(arrived)
-        return recent + F.coalesce(F.expr(f"sum(IF(_expiring, {term}, 0))").over(not_expired), F.lit(0))
-
-    centre = F.expr("first(IF(_expiring OR _shifted IS NULL, NULL, _value), true)").over(whole_chunk)
-    sums = points.withColumn("_centre", centre).withColumns(
-        {
-            "_count": window_sum("_weight"),
-            "_first": window_sum("_weight * (_value - _centre)"),
-            "_second": window_sum("_squares + _weight * (_value - _centre) * (_value - _centre)"),
-        }
+    # A summary also goes ahead of its own block, as layer -2, only to tell it the centre.
+    summaries = summaries.selectExpr("*", f"explode(sequence(_start, _start + {width - size}, {size})) AS {BLOCK}")
+    points = union_all(
+        [
+            ticks.selectExpr("*", "1L AS _weight", f"{value} AS _value", "0D AS _squares"),
+            summaries.selectExpr("*", f"{BLOCK} AS _shifted", f"IF({BLOCK} = _start, -2, -1) AS _layer"),
+        ]
     )
-    return sums.where("NOT _expiring AND _shifted IS NOT NULL").selectExpr(
+    order = ["_shifted", "_layer", "_start", *timeline.order[1:]]
+    points = blocks.running(points, order, {"_centre": earliest("_opening")}).selectExpr("*", "-_shifted AS _reversed")
+
+    deviation = "(_value - _centre)"
+    terms = ["_weight", f"_weight * {deviation}", f"_squares + _weight * {deviation} * {deviation}"]
+    recent = {f"_recent{power}": f"IF(_layer IN (-1, 0), {term}, 0)" for power, term in enumerate(terms)}
+    oldest = {f"_oldest{power}": f"IF(_layer = 1, {term}, 0)" for power, term in enumerate(terms)}
+    sums = blocks.sums_until(blocks.sums_until(points, "_shifted", 0, recent), "_reversed", -1, oldest)
+    count, first, second = (f"(_recent{power} + coalesce(_oldest{power}, 0))" for power in range(len(terms)))
+    return sums.where("_layer = 0").selectExpr(
         *rows.columns,
-        "_centre + _first / _count AS mean",
-        "greatest((_second - _first * _first / _count) / _count, 0D) AS variance",
+        f"_centre + {first} / {count} AS mean",
+        f"greatest(({second} - {first} * {first} / {count}) / {count}, 0D) AS variance",
     )

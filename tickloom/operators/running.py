@@ -1,5 +1,6 @@
 """Running aggregates over the whole history of a series."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,32 +11,42 @@ from tickloom.operators.timeline import CHUNK, ROW_NO, Timeline
 
 @dataclass(frozen=True)
 class Accumulator:
-    """An aggregate of ``value`` that can continue from its own earlier result. All of them skip nulls.
+    """An aggregate of the SQL ``value`` that can continue from its own earlier result. All of them skip nulls."""
 
-    ``ordered`` is its SQL over rows in time order and ``unordered`` over rows in any order.
-    """
+    value: str
+    over_ordered_rows: str
+    over_any_rows: str
+
+    def fold(self, values: str) -> Column:
+        """The aggregate of ``values``, for a window that supplies them in order."""
+        return F.expr(self.over_ordered_rows.format(value=values))
 
-    value: Column | str
-    ordered: str
-    unordered: str
+    def summarise(self, values: str, order: Sequence[str]) -> Column:
+        """The same aggregate for rows in any order."""
+        return F.expr(self.over_any_rows.format(value=values, position=f"struct({', '.join(order)})"))
 
 
-def total(value: Column | str) -> Accumulator:
+def total(value: str) -> Accumulator:
     """The sum so far."""
     return Accumulator(value, "sum({value})", "sum({value})")
 
 
-def highest(value: Column | str) -> Accumulator:
+def lowest(value: str) -> Accumulator:
+    """The least value so far."""
+    return Accumulator(value, "min({value})", "min({value})")
+
+
+def highest(value: str) -> Accumulator:
     """The greatest value so far; for booleans, whether any was true."""
     return Accumulator(value, "max({value})", "max({value})")
 
 
-def latest(value: Column | str) -> Accumulator:
+def latest(value: str) -> Accumulator:
     """The last non-null value so far, also known as a forward fill."""
     return Accumulator(value, "last({value}, true)", "max_by({value}, IF({value} IS NULL, NULL, {position}))")
 
 
-def earliest(value: Column | str) -> Accumulator:
+def earliest(value: str) -> Accumulator:
     """The first non-null value so far."""
     return Accumulator(value, "first({value}, true)", "min_by({value}, IF({value} IS NULL, NULL, {position}))")
 
@@ -46,22 +57,22 @@ def running(rows: DataFrame, timeline: Timeline, *, include_current: bool = True
     Each chunk is first reduced to one row. Accumulating those gives every chunk a seed that stands for all history
     before it, after which the chunks are independent. ``rows`` is read twice and shuffled once.
     """
-    inputs = {name: F.expr(acc.value) if isinstance(acc.value, str) else acc.value for name, acc in columns.items()}
-    rows = timeline.chunked(rows.withColumns(inputs))
-    position = f"struct({', '.join(timeline.order)})"
-    folds = {name: F.expr(acc.ordered.format(value=name)) for name, acc in columns.items()}
-
-    summaries = rows.groupBy(CHUNK, *timeline.keys).agg(
-        *(F.expr(f"{acc.unordered.format(value=name, position=position)} AS {name}") for name, acc in columns.items())
-    )
+    folds = {name: each.fold(name) for name, each in columns.items()}
+    summary = [each.summarise(name, timeline.order).alias(name) for name, each in columns.items()]
     earlier_chunks = Window.partitionBy(*timeline.keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    seeds = summaries.withColumns({name: fold.over(earlier_chunks) for name, fold in folds.items()})
+
+    def seeds_of(chunked: DataFrame) -> DataFrame:
+        summaries = chunked.groupBy(CHUNK, *timeline.keys).agg(F.expr("count(*) AS _size"), *summary)
+        return summaries.withColumns({name: fold.over(earlier_chunks) for name, fold in folds.items()})
+
+    values = rows.withColumns({name: F.expr(each.value) for name, each in columns.items()})
+    chunked, seeds = timeline.seeded(values, seeds_of)
 
     # Seeds have no time, which sorts them to the front of their chunk and tells them apart afterwards.
     frame_end = Window.currentRow if include_current else -1
     so_far = timeline.chunk_window().orderBy(*timeline.order).rowsBetween(Window.unboundedPreceding, frame_end)
     return (
-        rows.unionByName(seeds, allowMissingColumns=True)
+        chunked.unionByName(seeds, allowMissingColumns=True)
         .withColumns({name: fold.over(so_far) for name, fold in folds.items()})
         .where(f"{timeline.time} IS NOT NULL")
         .drop(CHUNK)

@@ -1,15 +1,23 @@
 """How a table is ordered in time, and how it is cut up so that one series never has to fit in one task."""
 
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
 from tickloom.functions.time import MINUTE_MS, floor_to
 from tickloom.schemas import INSTRUMENT, SERIES
+from tickloom.session import materialize
 
 CHUNK = "_chunk"
+POSITION = "_position"
 ROW_NO = "row_no"
 
+CHUNK_ROWS = 4_096
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -17,23 +25,61 @@ class Timeline:
 
     ``time`` is never null, and ``tie`` may be left out where times are unique. Operators shuffle by key and by chunks
     of ``chunk_size`` time units. They pass state between chunks through a summary of one row per chunk, whose size
-    follows the calendar and not the number of rows. The chunk size affects speed only.
+    follows the calendar and not the number of rows.
+
+    More than ``max_chunk_rows`` in one chunk is a burst. Operators count rows to find out, unless ``has_bursts`` is
+    known, and given one they pay for a sort and cut by row count instead. None of this affects results.
     """
 
     keys: tuple[str, ...]
     time: str = "timestamp"
     tie: str | None = "seq"
     chunk_size: int = 5 * MINUTE_MS
+    max_chunk_rows: int = 500_000
+    has_bursts: bool | None = None
 
     @property
     def order(self) -> tuple[str, ...]:
         """The columns that order a series."""
         return (self.time, self.tie) if self.tie else (self.time,)
 
+    @property
+    def even_chunk_rows(self) -> int:
+        """The size of the chunks that are cut by row count."""
+        return math.ceil(self.max_chunk_rows / 16)
+
     def chunked(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the start of their chunk in column ``CHUNK``."""
         return rows.withColumn(CHUNK, floor_to(self.time, self.chunk_size))
 
+    def checked(self, rows: DataFrame) -> Self:
+        """This timeline, knowing whether it ``has_bursts``. A superset of the rows will do if it is cheaper to read."""
+        if self.has_bursts is not None:
+            return self
+        sizes = self.chunked(rows).groupBy(CHUNK, *self.keys).agg(F.expr("count(*) AS _size"))
+        return replace(self, has_bursts=self._shows_burst(sizes))
+
+    def seeded(
+        self, rows: DataFrame, seeds_of: Callable[[DataFrame], DataFrame], order: Sequence[Column | str] | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """``rows`` in chunks of a safe size, and the summary that ``seeds_of`` makes of those chunks.
+
+        The summary must report each chunk's ``_size``, and so doubles as the check for bursts. ``order`` replaces the
+        timeline's own.
+        """
+        chunked = self.chunked(rows)
+        if self.has_bursts is None:
+            seeds = materialize(seeds_of(chunked))
+            if not self._shows_burst(seeds):
+                return chunked, seeds.drop("_size")
+        if self.has_bursts is not False:
+            ordered, by_position = in_sorted_order(rows, self.keys, order or self.order, self.even_chunk_rows)
+            chunked = by_position.chunked(ordered).drop(POSITION)
+        return chunked, seeds_of(chunked).drop("_size")
+
+    def _shows_burst(self, sizes: DataFrame) -> bool:
+        return not sizes.where(f"_size > {self.max_chunk_rows}").isEmpty()
+
     def chunk_window(self) -> WindowSpec:
         """One chunk of one series. The chunk leads because it is the more selective sort prefix."""
         return Window.partitionBy(CHUNK, *self.keys)
@@ -41,3 +87,15 @@ class Timeline:
 
 BY_INSTRUMENT = Timeline(INSTRUMENT)
 BY_SERIES = Timeline(SERIES)
+
+
+def in_sorted_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk_rows: int = CHUNK_ROWS
+) -> tuple[DataFrame, Timeline]:
+    """Sort across the cluster and return the rows with a timeline that follows ``order`` within each key.
+
+    Range partitioning adapts to the distribution of the values, and no chunk exceeds ``chunk_rows``. The positions are
+    materialized so that every reader, and every retried task, sees the same ones.
+    """
+    positioned = rows.orderBy(*keys, *order).withColumn(POSITION, F.monotonically_increasing_id())
+    return materialize(positioned), Timeline(tuple(keys), POSITION, None, chunk_rows, has_bursts=False)

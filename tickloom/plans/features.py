@@ -15,7 +15,7 @@ from tickloom.features.quotes import (
 )
 from tickloom.functions.book import TOP_COLUMNS
 from tickloom.ingest.messages import valid_records
-from tickloom.operators.timeline import ROW_NO
+from tickloom.operators.timeline import BY_SERIES, ROW_NO
 from tickloom.schemas import SWAP
 from tickloom.session import spread
 from tickloom.sources.feeds import open_feeds
@@ -48,7 +48,8 @@ def trade_flow_bars(spark: SparkSession, data_dir: str, days: int = 0) -> DataFr
 
 def book_ofi_bars(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
     """Order flow imbalance from changes at the top of the book, in right-closed bars of six widths."""
-    return bars.order_flow_bars(bars.with_steps(quotes(_books(spark, data_dir, days), *TOP_COLUMNS)))
+    books = _books(spark, data_dir, days)
+    return bars.order_flow_bars(bars.with_steps(quotes(books, *TOP_COLUMNS), timeline=BY_SERIES.checked(books)))
 
 
 def last_price_bars(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
@@ -104,7 +105,8 @@ def rolling_hour_stats(spark: SparkSession, data_dir: str, days: int = 0) -> Dat
 
 def trailing_ofi(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
     """Order flow imbalance in the one and two seconds trailing each quote."""
-    return flow.trailing_order_flow(quotes(_books(spark, data_dir, days), *TOP_COLUMNS)).drop(*TOP_COLUMNS)
+    books = _books(spark, data_dir, days)
+    return flow.trailing_order_flow(quotes(books, *TOP_COLUMNS), timeline=BY_SERIES.checked(books)).drop(*TOP_COLUMNS)
 
 
 def trailing_trade_flow(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:

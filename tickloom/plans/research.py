@@ -52,7 +52,8 @@ def forward_returns(spark: SparkSession, data_dir: str, days: int = 0) -> DataFr
 def range_and_move_labels(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
     """Every swap quote's past five-minute range and its largest move in the next five minutes."""
     books = market(open_feeds(spark, data_dir, days).table("orderbook"), SWAP)
-    return labels.with_move_labels(quotes(books, "mid_price")).drop("mkt_type", "mid_price")
+    mids = quotes(books, "mid_price").drop("mkt_type")
+    return labels.with_move_labels(mids, timeline=BY_INSTRUMENT.checked(books)).drop("mid_price")
 
 
 def min_gap_sample(spark: SparkSession, data_dir: str, days: int = 0, gap_ms: int = labels.SAMPLE_GAP_MS) -> DataFrame:

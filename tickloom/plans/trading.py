@@ -62,7 +62,11 @@ def journal_write(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def journal_trade_report(
-    spark: SparkSession, data_dir: str, start_ms: int | None = None, end_ms: int | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start_ms: int | None = None,
+    end_ms: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Each bot's trading results. Its exit reason counts and last ten closes go to the new folder ``output``."""
     output = workspace(spark, output)

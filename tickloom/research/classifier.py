@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.features.taker import FLOW_WIDTHS_S
-from tickloom.operators.ranks import in_sorted_order
 from tickloom.operators.running import running, total
+from tickloom.operators.timeline import in_sorted_order
 from tickloom.research.training import TARGET
 
 FEATURES = (

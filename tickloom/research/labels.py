@@ -10,7 +10,7 @@ from tickloom.functions.scalar import change_bps
 from tickloom.functions.time import MINUTE_MS
 from tickloom.operators.rolling import rolling_rows, window_extremes
 from tickloom.operators.spans import Extreme, extremes_around
-from tickloom.operators.timeline import BY_INSTRUMENT
+from tickloom.operators.timeline import BY_INSTRUMENT, Timeline
 from tickloom.schemas import INSTRUMENT
 
 # Return horizons are given in time but counted in quotes, at this nominal rate.
@@ -92,9 +92,11 @@ def with_forward_returns(numbered: DataFrame, horizons_ms: Mapping[str, int]) ->
     )
 
 
-def with_move_labels(quotes: DataFrame, labels: MoveLabels = MoveLabels()) -> DataFrame:
+def with_move_labels(
+    quotes: DataFrame, labels: MoveLabels = MoveLabels(), timeline: Timeline = BY_INSTRUMENT
+) -> DataFrame:
     """Add the range and move labels to every quote of one market."""
-    extremes = window_extremes(quotes, BY_INSTRUMENT, "mid_price", labels.minutes * MINUTE_MS)
+    extremes = window_extremes(quotes, timeline, "mid_price", labels.minutes * MINUTE_MS)
     return extremes.selectExpr(*quotes.columns, *labels.columns("mid_price"))
 
 

@@ -84,6 +84,11 @@ def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
         return [future.result() for future in futures]
 
 
+def materialize_each(spark: SparkSession, *builders: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Build and ``materialize`` independent results side by side."""
+    return concurrently(spark, *(lambda build=build: materialize(build()) for build in builders))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need not install the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators.ranks import POSITION, in_sorted_order
+from tickloom.operators.timeline import POSITION, in_sorted_order
 from tickloom.sources.store import Store
 
 

@@ -8,8 +8,10 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.schemas import TABLES
 from tickloom.session import ship_with_tasks
 from tickloom.sources.files import BINARY_FILE_SCHEMA
+from tickloom.sources.store import empty_table
 
 ship_with_tasks(__name__)
 
@@ -49,8 +51,10 @@ def read_zip_archives(spark: SparkSession, root: str) -> DataFrame:
     A zip cannot be split, so each is unpacked by one task, which holds only the compressed bytes (at most 2 GB) and one
     batch of lines. A damaged zip fails the job rather than passing for a day with fewer trades.
     """
-    zips = spark.read.load(root, "binaryFile", f"{BINARY_FILE_SCHEMA}, {FOLDER_SCHEMA}", pathGlobFilter="*.zip")
-    zips = zips.drop("path", "modificationTime", "length")
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
+    if reader.load(root).isEmpty():
+        return empty_table(spark, TABLES["archive_lines"])
+    zips = reader.schema(f"{BINARY_FILE_SCHEMA}, {FOLDER_SCHEMA}").load(root).drop("path", "modificationTime", "length")
     lines = zips.mapInArrow(_unpack, f"{FOLDER_SCHEMA}, file_name STRING, line_no BIGINT, line STRING")
     return lines.selectExpr(
         "monotonically_increasing_id() AS line_id",

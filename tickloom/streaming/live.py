@@ -17,10 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.features import live
 from tickloom.ingest.messages import valid_records
 from tickloom.operators.chain import min_gap_sample
-from tickloom.operators.ranks import in_sorted_order
 from tickloom.operators.relational import first_per_key, lookup, union_all
 from tickloom.operators.running import highest, running
-from tickloom.operators.timeline import Timeline
+from tickloom.operators.timeline import Timeline, in_sorted_order
 from tickloom.research.signals import EdgeRule, edge_entries
 from tickloom.schemas import INSTRUMENT
 from tickloom.session import concurrently, materialize, spread

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.time import HOUR_MS
 from tickloom.functions.trades import base_asset, perpetual_symbol
 from tickloom.operators.asof import Feed, asof_join
 from tickloom.operators.timeline import Timeline
@@ -75,7 +74,7 @@ def with_account_state(signals: DataFrame, snapshots: DataFrame, *further_column
     latest = Feed("account", state, state.drop("account_id").columns, time="updated_at", tie="snapshot_id")
     position = F.get(F.filter("account.positions", lambda held: held["symbol"] == perpetual_symbol()), 0)
     return (
-        asof_join(signals, [latest], Timeline(("account_id",), tie="event_id", chunk_size=HOUR_MS))
+        asof_join(signals, [latest], Timeline(("account_id",), tie="event_id"))
         .withColumn("held", position)
         .selectExpr(
             *signals.columns,

@@ -26,9 +26,8 @@ def holdings(fills: DataFrame, fee: float = TAKER_FEE) -> DataFrame:
         F.expr(f"sum(price * amount * IF(side = 'buy', {-(1 + fee)}D, {1 - fee}D)) AS cash"),
         F.sum(signed("amount")).alias("inventory"),
     )
-    return materialize(
-        running(changes, Timeline(INSTRUMENT, tie=None), cash=total("cash"), inventory=total("inventory"))
-    )
+    totals = {name: total(name) for name in ("cash", "inventory")}
+    return materialize(running(changes, Timeline(INSTRUMENT, tie=None, has_bursts=False), **totals))
 
 
 def equity_curve(quotes: DataFrame, held: DataFrame, capital: float = STARTING_CAPITAL) -> DataFrame:

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.costs import CashCosts, FlatCosts, PriceCosts
 from tickloom.functions.scalar import BPS, change_bps
-from tickloom.functions.time import HOUR_MS
 from tickloom.operators.relational import top_k
 from tickloom.operators.running import latest, running
 from tickloom.operators.timeline import Timeline
 from tickloom.session import materialize
 from tickloom.trading.journal import CLOSE, OPEN, closed_trades, trade_records
 
-BY_ACCOUNT = Timeline(("account_id",), "ts", "line_id", HOUR_MS)
-BY_POSITION = Timeline(("account_id", "symbol"), "ts", "line_id", HOUR_MS)
+BY_ACCOUNT = Timeline(("account_id",), "ts", "line_id")
+BY_POSITION = Timeline(("account_id", "symbol"), "ts", "line_id")
 
 
 def trade_report(records: DataFrame) -> DataFrame:

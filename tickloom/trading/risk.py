@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.scalar import first_match
-from tickloom.functions.time import HOUR_MS, MINUTE_MS, utc_day
+from tickloom.functions.time import MINUTE_MS, utc_day
 from tickloom.operators.running import earliest, highest, running, total
 from tickloom.operators.timeline import Timeline
 from tickloom.session import materialize
@@ -15,7 +15,7 @@ from tickloom.trading.reports import BY_ACCOUNT, BY_POSITION
 COOLDOWN_MS = 3_000
 MAX_DRAWDOWN_BPS = 350.0
 
-_SNAPSHOTS = Timeline(("account_id",), "updated_at", "snapshot_id", HOUR_MS)
+_SNAPSHOTS = Timeline(("account_id",), "updated_at", "snapshot_id")
 
 
 @dataclass(frozen=True)

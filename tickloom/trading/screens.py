@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.scalar import first_match
-from tickloom.functions.time import HOUR_MS, utc_day
+from tickloom.functions.time import utc_day
 from tickloom.operators.asof import Feed, asof_join
 from tickloom.operators.timeline import Timeline
 from tickloom.schemas import INSTRUMENT, SPOT, SWAP
@@ -54,7 +54,7 @@ def _with_state(signals: DataFrame, accounts: DataFrame, quotes: DataFrame, ledg
 
     figures = ["risk_date", "daily_pnl", "stop_loss_count", "cooldown_until"]
     last_close = Feed("ledger", ledger, figures, time="ts", tie="line_id")
-    ledgers = asof_join(signals, [last_close], Timeline(("account_id", "symbol"), tie="event_id", chunk_size=HOUR_MS))
+    ledgers = asof_join(signals, [last_close], Timeline(("account_id", "symbol"), tie="event_id"))
     today = F.when(F.col("ledger.risk_date") == utc_day("timestamp"), F.col("ledger"))
     return accounts.join(markets.select("event_id", *latest_quotes.outputs), "event_id").join(
         ledgers.select("event_id", "ledger.cooldown_until", today.alias("today")), "event_id"
