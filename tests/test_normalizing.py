@@ -9,8 +9,8 @@ from tests.builders import BTC, DAY, MIDNIGHT, archive, book, dicts, feed_row, f
 from tickloom.functions import parsing
 from tickloom.ingest import archives, payloads
 from tickloom.ingest.messages import decode_messages
-from tickloom.plans.ingest import rejected_payloads
-from tickloom.sources.zip_archives import read_zip_archives
+from tickloom.plans.ingest import rejected_payloads, trade_gap_repair
+from tickloom.sources.zip_archives import open_archives
 
 RECEIVED = 999
 
@@ -218,10 +218,11 @@ def test_pages_are_cut_to_their_day_and_freed_of_overlaps(spark):
 
 def test_zip_archives_give_back_every_line_in_order(spark, tmp_path):
     lines = ["id,price,qty,cost,time,maker", "", *(f"{n},10,2,20,{n},true" for n in range(25_000))]
-    folder = tmp_path / f"exchange_id=basalt/mkt_type=swap/symbol=BTC%2FUSDT/kind=trades/archive_date={DAY}"
+    folder = tmp_path / f"archives/exchange_id=basalt/mkt_type=swap/symbol=BTC%2FUSDT/kind=trades/archive_date={DAY}"
     folder.mkdir(parents=True)
     with zipfile.ZipFile(folder / "day.zip", "w", zipfile.ZIP_DEFLATED) as packed:
         packed.writestr("day.csv", "\r\n".join(lines))
-    found = dicts(read_zip_archives(spark, str(tmp_path)), "line_id")
+    found = dicts(open_archives(spark, str(tmp_path)), "line_id")
     assert [(row["line_no"], row["line"]) for row in found] == list(enumerate(lines, 1))
     assert found[0].items() >= {**BTC, "archive_date": DAY, "file_name": "day.csv"}.items()
+    assert trade_gap_repair(spark, str(tmp_path)).count() == 25_000

@@ -73,6 +73,8 @@ def test_existing_days_are_skipped_unless_overwritten(spark, tmp_path, three_day
     assert seqs(lake.table("trades")) == [1, 2, 3, 4, 5, 11]
     lake.write("trades", later, overwrite=True)
     assert seqs(lake.table("trades")) == [2, 3, 4, 5, 10, 11]
+    set_aside = [pq.ParquetFile(path).read()["seq"].to_pylist() for path in tmp_path.glob("_replaced-*/**/*.parquet")]
+    assert sorted(set_aside) == [[1], [11]]
 
 
 def test_a_failed_export_leaves_no_day_that_a_rerun_would_skip(spark, tmp_path, three_days):

@@ -6,7 +6,7 @@ import time
 from operator import itemgetter
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tests.builders import MIDNIGHT, add_file, book, dicts, feed_row, frame, message, trade
 from tests.compare import assert_same_rows, run_sql
@@ -16,7 +16,7 @@ from tickloom.functions.time import DAY_MS, HOUR_MS
 from tickloom.ingest.messages import valid_records
 from tickloom.plans import features, sql, streaming
 from tickloom.sources import batch_tables
-from tickloom.sources.batch_tables import AppendTable, UpsertTable
+from tickloom.sources.batch_tables import AppendTable, SnapshotTable, UpsertTable
 from tickloom.sources.ingested import IngestedStore
 from tickloom.sources.store import Store
 from tickloom.streaming.bars import maintain_trade_bars, trade_bar_table
@@ -234,3 +234,20 @@ def test_an_upsert_table_stays_complete_through_compaction(spark, tmp_path, monk
         )
         expected |= changes
         assert [(row["key"], row["value"]) for row in dicts(table.read(), "key")] == sorted(expected.items())
+
+
+def test_lost_state_is_an_error_rather_than_a_fresh_start(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path), "value INT")
+    assert table.before(0).count() == table.read().count() == 0
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        table.before(1)
+
+
+def test_a_backlog_can_be_worked_off_one_file_at_a_time(spark, tmp_path, source):
+    for seq in range(3):
+        add_file(source, "trades", [trade(seq, 1)])
+    trades, output = Store(spark, str(source)).stream("trades", max_files_per_batch=1), str(tmp_path / "out")
+    query = maintain_trade_bars(trades, output, StreamRun(str(tmp_path / "progress")))
+    query.awaitTermination()
+    assert [progress["numInputRows"] for progress in query.recentProgress] == [1, 1, 1]
+    assert [row["trade_count"] for row in dicts(trade_bar_table(spark, output).read())] == [3]

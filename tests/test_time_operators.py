@@ -18,7 +18,7 @@ from tickloom.operators.timeline import Timeline
 
 TINY_CHUNKS = Timeline(("key",), chunk_size=10)
 ONE_CHUNK = Timeline(("key",), chunk_size=10**9)
-BURSTS = Timeline(("key",), chunk_size=200, max_chunk_rows=40)
+BURSTS = Timeline(("key",), chunk_size=200, max_chunk_rows=300, has_bursts=True)
 
 
 def with_history(rows):
@@ -97,9 +97,11 @@ def test_row_windows_reach_across_several_chunks(spark):
         assert row["recent"] == sum(each["value"] for each in [*before[-9:], row])
 
 
-def test_bursts_are_recognised(spark):
-    ticks = frame(spark, TICKS, random_ticks(1))
-    assert (BURSTS.checked(ticks).has_bursts, TINY_CHUNKS.checked(ticks).has_bursts) == (True, False)
+@pytest.mark.parametrize(("chunk_sizes", "is_burst"), [([50, 1], False), ([51, 51, 51], False), ([51, 1], True)])
+def test_a_burst_is_both_large_and_far_above_the_average_task(spark, chunk_sizes, is_burst):
+    ticks = [{"key": 0, "timestamp": chunk * 10} for chunk, size in enumerate(chunk_sizes) for _ in range(size)]
+    timeline = Timeline(("key",), chunk_size=10, max_chunk_rows=50)
+    assert timeline.checked(frame(spark, TICKS, ticks)).has_bursts == is_burst
 
 
 @pytest.mark.parametrize("timeline", [TINY_CHUNKS, BURSTS])

@@ -7,7 +7,7 @@ type, which unlike ``from_json`` keeps names case-sensitive, tells types apart a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL = r"^[+-]?([0-9]++[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def json_document(text: str) -> str:

@@ -66,11 +66,12 @@ def _seeds(merged: DataFrame, timeline: Timeline, feeds: Sequence[Feed]) -> Data
     size = F.expr("count(*) AS _size")
     closing = merged.where("_slot IS NOT NULL").groupBy(*group).agg(size, F.expr(f"max(struct({update})) AS _update"))
     slots = f"explode(sequence(0, {sum(len(feed.outputs) for feed in feeds) - 1})) AS _slot"
-    occupied = merged.where("_slot IS NULL").groupBy(CHUNK, *timeline.keys).agg(size)
+    occupied = merged.where("_slot IS NULL").groupBy(CHUNK, *timeline.keys).agg(size).selectExpr("*", slots)
+    needed = occupied.selectExpr(*group, "IF(_slot = 0, _size, 0) AS _size", "true AS _needed")
     earlier = Window.partitionBy(*timeline.keys, "_slot").orderBy(CHUNK).rangeBetween(Window.unboundedPreceding, -1)
-    carried = {"_update": "last(_update, true)", "_rows": "sum(IF(_needed AND _slot = 0, _size, 0))"}
+    carried = {"_update": "last(_update, true)", "_rows": "sum(IF(_needed, _size, 0))"}
     return (
-        union_all([occupied.selectExpr("*", slots, "true AS _needed"), closing])
+        union_all([needed, closing])
         .withColumns({name: F.expr(fold).over(earlier) for name, fold in carried.items()})
         .selectExpr(*group, "_size", "_needed", "_rows", "_update.*")
     )

@@ -56,6 +56,13 @@ def mean_ranks(
     )
 
 
+def _count_points(column: str, comparison: str) -> str:
+    """SQL that bisects a column's sketch for the number of points that compare so with the row's value."""
+    steps = ", ".join(str(2**bit) for bit in reversed(range(_SKETCH_BITS)))
+    passes = f"get(_points_{column}, found | (step - 1)) {comparison} {column}"
+    return f"aggregate(array({steps}), 0, (found, step) -> IF({passes}, found | step, found))"
+
+
 def approx_mean_ranks(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
     """``mean_ranks`` to within 0.003, without shuffling the rows.
 
@@ -71,18 +78,10 @@ def approx_mean_ranks(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str,
     )
     joined = lookup(rows, sketches, keys, row_bytes=8 * 2**_SKETCH_BITS * len(ranks))
 
-    searches = [(f"_{end}_{name}", name, test) for name in ranks for end, test in (("below", "<"), ("upto", "<="))]
-    joined = joined.withColumns({found: F.lit(0) for found, _, _ in searches})
-    for step in (2**bit for bit in reversed(range(_SKETCH_BITS))):
-        joined = joined.withColumns(
-            {
-                found: F.expr(f"IF(get(_points_{name}, {found} | {step - 1}) {test} {name}, {found} | {step}, {found})")
-                for found, name, test in searches
-            }
-        )
-    estimates = (
-        f"IF({name} IS NULL, NULL, "
-        f"least((_below_{name} + _upto_{name}) / {2 * _SKETCH_POINTS} * _count_{name} + 0.5D, _rows) / _rows) AS {rank}"
-        for name, rank in ranks.items()
-    )
-    return joined.selectExpr(*others, *estimates)
+    below = {f"_below_{name}": F.expr(_count_points(name, "<")) for name in ranks}
+    estimates = []
+    for name, rank in ranks.items():
+        up_to = f"IF(get(_points_{name}, _below_{name}) = {name}, {_count_points(name, '<=')}, _below_{name})"
+        mean_rank = f"(_below_{name} + {up_to}) / {2 * _SKETCH_POINTS} * _count_{name} + 0.5D"
+        estimates.append(f"IF({name} IS NULL, NULL, least({mean_rank}, _rows) / _rows) AS {rank}")
+    return joined.withColumns(below).selectExpr(*others, *estimates)

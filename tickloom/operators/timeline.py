@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.time import MINUTE_MS, floor_to
 from tickloom.schemas import INSTRUMENT, SERIES
-from tickloom.session import materialize
+from tickloom.session import materialize, shuffle_tasks
 
 CHUNK = "_chunk"
 POSITION = "_position"
@@ -27,15 +27,16 @@ class Timeline:
     of ``chunk_size`` time units. They pass state between chunks through a summary of one row per chunk, whose size
     follows the calendar and not the number of rows.
 
-    More than ``max_chunk_rows`` in one chunk is a burst. Operators count rows to find out, unless ``has_bursts`` is
-    known, and given one they pay for a sort and cut by row count instead. None of this affects results.
+    A chunk is a burst if it has more than ``max_chunk_rows`` and would hold up its stage, being over twice the average
+    task. Operators count rows to find out, unless ``has_bursts`` is known. Given a burst they cut by row count instead,
+    which takes extra sorts and several times the work. None of this affects results.
     """
 
     keys: tuple[str, ...]
     time: str = "timestamp"
     tie: str | None = "seq"
     chunk_size: int = 5 * MINUTE_MS
-    max_chunk_rows: int = 500_000
+    max_chunk_rows: int = 5_000_000
     has_bursts: bool | None = None
 
     @property
@@ -46,7 +47,7 @@ class Timeline:
     @property
     def even_chunk_rows(self) -> int:
         """The size of the chunks that are cut by row count."""
-        return math.ceil(self.max_chunk_rows / 16)
+        return math.ceil(self.max_chunk_rows / 100)
 
     def chunked(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the start of their chunk in column ``CHUNK``."""
@@ -78,7 +79,11 @@ class Timeline:
         return chunked, seeds_of(chunked).drop("_size")
 
     def _shows_burst(self, sizes: DataFrame) -> bool:
-        return not sizes.where(f"_size > {self.max_chunk_rows}").isEmpty()
+        if sizes.where(f"_size > {self.max_chunk_rows}").isEmpty():
+            return False
+        chunks = sizes.groupBy(CHUNK, *self.keys).agg(F.expr("sum(_size) AS _size"))
+        largest, total = chunks.selectExpr("max(_size)", "sum(_size)").first()
+        return largest > 2 * total / shuffle_tasks(sizes.sparkSession)
 
     def chunk_window(self) -> WindowSpec:
         """One chunk of one series. The chunk leads because it is the more selective sort prefix."""

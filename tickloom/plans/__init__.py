@@ -2,5 +2,6 @@
 
 ``data_dir`` holds the input tables. For market data it may also be a daily lake or the store loader's output, and
 ``days`` limits a job to each series' most recent days. Jobs that write do so under ``output``, by default a new folder
-inside ``spark.checkpoint.dir``; given the same ``output`` again, they resume. No job changes ``data_dir``.
+inside ``spark.checkpoint.dir``. Those that maintain tables resume when given the same ``output`` again. No job changes
+``data_dir``.
 """

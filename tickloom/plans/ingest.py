@@ -17,6 +17,7 @@ from tickloom.session import materialize, spread, workspace
 from tickloom.sources.feeds import open_feeds
 from tickloom.sources.lake import Lake
 from tickloom.sources.store import Store
+from tickloom.sources.zip_archives import open_archives
 
 
 def _normalize(
@@ -67,12 +68,12 @@ def retained_messages(spark: SparkSession, data_dir: str, max_length: int = 1_00
 
 def normalize_trade_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable lines of the venues' daily trade files, in one schema."""
-    return archives.archived_trades(Store(spark, data_dir).table("archive_lines"))
+    return archives.archived_trades(open_archives(spark, data_dir))
 
 
 def normalize_trade_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paged JSON trade history in the same schema, cut to its day and free of page overlaps."""
-    return archives.paged_trades(Store(spark, data_dir).table("archive_lines"))
+    return archives.paged_trades(open_archives(spark, data_dir))
 
 
 def dedup_trades(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
@@ -84,7 +85,7 @@ def dedup_trades(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame
 
 def _repair_of_working_copy(spark: SparkSession, data_dir: str, output: str) -> Repair:
     store = Store(spark, f"{output}/store", base=open_feeds(spark, data_dir))
-    return Repair(store, Store(spark, data_dir).table("archive_lines"), f"{output}/patches")
+    return Repair(store, open_archives(spark, data_dir), f"{output}/patches")
 
 
 def trade_gap_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -101,7 +102,7 @@ def mark_price_gap_repair(spark: SparkSession, data_dir: str, output: str | None
 
 def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series and archived day, how the stored trades differ from the official ones."""
-    official = archives.official_trades(Store(spark, data_dir).table("archive_lines"))
+    official = archives.official_trades(open_archives(spark, data_dir))
     return audit.reconcile_trades(official, open_feeds(spark, data_dir).table("trades"))
 
 

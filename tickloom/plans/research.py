@@ -92,7 +92,7 @@ def quantile_thresholds(spark: SparkSession, data_dir: str, days: int = 0) -> Da
 
 
 def approx_quantile_thresholds(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
-    """The same thresholds from a single pass, to within a rank error of 0.0001."""
+    """The same thresholds from a single pass, to within a rank error of 0.001."""
     return thresholds.approx_raw_thresholds(_ranked_features(spark, data_dir, days, *INSTRUMENT))
 
 

@@ -28,6 +28,9 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Ladders compress about fifty-fold, so even a file of a few megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # The JVM does not compile methods above this size, and a wide job generates more classes than the default keeps.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -71,6 +74,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session uses after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan ahead of costly parsing. One that is split finely enough is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

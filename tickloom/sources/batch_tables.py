@@ -32,14 +32,16 @@ class AppendTable:
         """Store the batch. If it has been stored before, return false without computing ``rows``."""
         return files.publish(self.spark, self._folder(batch_id), conform(rows, self.schema).write.parquet)
 
-    def last_batch(self) -> int | None:
-        """The id of the newest batch."""
-        return max((int(name.removeprefix("batch=")) for name in files.children(self.spark, self.root)), default=None)
+    def last_batch(self) -> int:
+        """The id of the newest batch, or -1 before the first."""
+        return max((int(name.removeprefix("batch=")) for name in files.children(self.spark, self.root)), default=-1)
 
     def batches(self, batch_ids: Iterable[int]) -> DataFrame:
-        """The rows of those batches that exist, with their id in column ``batch``."""
-        folders = [folder for folder in map(self._folder, batch_ids) if files.exists(self.spark, folder)]
-        return self._load(folders)
+        """The rows of some batches, with their id in column ``batch``.
+
+        Nothing comes before batch 0. Any other batch that is missing is an error, so lost state cannot pass for none.
+        """
+        return self._load([self._folder(batch_id) for batch_id in batch_ids if batch_id >= 0])
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -61,8 +63,7 @@ class SnapshotTable(AppendTable):
 
     def read(self) -> DataFrame:
         """The newest version."""
-        last = self.last_batch()
-        return self.batches([] if last is None else [last]).drop("batch")
+        return self.batches([self.last_batch()]).drop("batch")
 
 
 @dataclass(frozen=True)
@@ -98,11 +99,11 @@ class UpsertTable:
         """One row per key, as of the end of a batch."""
         first_change = batch_id - batch_id % COMPACT_EVERY
         versions = self._changes.batches(range(first_change, batch_id + 1))
-        if batch_id:
+        if batch_id > 0:
             versions = versions.unionByName(self._compacted.batches([first_change - 1]))
             versions = first_per_key(versions, self.keys, ["-batch"])
         return versions.drop("batch")
 
     def read(self) -> DataFrame:
         """One current row per key."""
-        return self.after(self._changes.last_batch() or 0)
+        return self.after(self._changes.last_batch())

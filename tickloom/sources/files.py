@@ -42,16 +42,51 @@ def as_pattern(path: str) -> str:
     return re.sub(r"([^/]+)$", r"{\1}", path)
 
 
+def _move(spark: SparkSession, source: str, destination: str) -> None:
+    file_system, target = _resolve(spark, destination)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], target):
+        raise OSError(f"could not rename {source} to {destination}")
+
+
+def _hidden_sibling(folder: str, purpose: str) -> str:
+    return f"{folder.rsplit('/', 1)[0]}/_{purpose}-{uuid.uuid4().hex}"
+
+
 def publish(spark: SparkSession, folder: str, write: Callable[[str], None]) -> bool:
     """Create ``folder`` whole or not at all. If it exists already, leave it alone and return false.
 
     ``write`` fills a hidden sibling that is then renamed, so readers never see a part of it and a retry is harmless.
     """
-    file_system, target = _resolve(spark, folder)
-    if file_system.exists(target):
+    if exists(spark, folder):
         return False
-    draft = f"{folder.rsplit('/', 1)[0]}/_draft-{uuid.uuid4().hex}"
+    draft = _hidden_sibling(folder, "draft")
     write(draft)
-    if not file_system.rename(_resolve(spark, draft)[1], target):
-        raise OSError(f"could not rename {draft} to {folder}")
+    _move(spark, draft, folder)
     return True
+
+
+def publish_partitions(
+    spark: SparkSession, table: str, depth: int, write: Callable[[str], None], *, replace: bool = False
+) -> None:
+    """Like ``publish``, for each of the partitions that ``write`` puts ``depth`` folders deep.
+
+    With ``replace``, a partition that exists gives way, and is kept in a hidden ``_replaced-…`` sibling of the table.
+    """
+    draft, replaced = _hidden_sibling(table, "draft"), _hidden_sibling(table, "replaced")
+
+    def merge(branch: str, levels_left: int) -> None:
+        if not exists(spark, table + branch):
+            _move(spark, draft + branch, table + branch)
+        elif levels_left:
+            for name in children(spark, draft + branch):
+                merge(f"{branch}/{name}", levels_left - 1)
+        elif replace:
+            _move(spark, table + branch, replaced + branch)
+            _move(spark, draft + branch, table + branch)
+
+    write(draft)
+    for name in children(spark, draft):
+        merge(f"/{name}", depth - 1)
+    file_system, own_draft = _resolve(spark, draft)
+    file_system.delete(own_draft, True)

@@ -12,6 +12,7 @@ from tickloom.operators.relational import lookup, top_k
 from tickloom.operators.running import number_rows
 from tickloom.operators.timeline import BY_SERIES
 from tickloom.schemas import SERIES, TABLES
+from tickloom.session import shuffle_tasks
 from tickloom.sources import files
 from tickloom.sources.store import empty_table
 
@@ -93,9 +94,9 @@ class Lake:
     ) -> None:
         """Add the series-days in ``rows``. Those that exist already are skipped, or replaced with ``overwrite``.
 
-        Naming the ``dates`` that ``rows`` covers spares looking at the rest of the lake. Spark stages the files and
-        moves each finished day into place as a whole, so a day that exists is complete. A large day is spread over
-        several files, each sorted by time.
+        Naming the ``dates`` that ``rows`` covers spares looking at the rest of the lake. Each day is moved into place
+        as a whole, so one that exists is complete, and a replaced one is set aside rather than deleted. A large day is
+        spread over several files, each sorted by time.
         """
         rows = rows.withColumn("lake_date", utc_day("timestamp"))
         planned = rows.groupBy(*PARTITION).agg(F.expr(f"ceil(count(*) / {self.rows_per_file}) AS _files"))
@@ -104,12 +105,12 @@ class Lake:
             present = present if dates is None else present.where(F.col("lake_date").isin(*dates))
             planned = planned.join(present, list(PARTITION), "left_anti")
         # An explicit task count keeps Spark from merging small days into one task that then creates all their files.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        (
+        writer = (
             lookup(rows, planned, PARTITION)
-            .repartition(tasks, *PARTITION, F.expr("pmod(xxhash64(seq), _files)"))
+            .repartition(shuffle_tasks(self.spark), *PARTITION, F.expr("pmod(xxhash64(seq), _files)"))
             .select(*empty_table(self.spark, lake_schema(feed)).columns)
             .sortWithinPartitions(*PARTITION, "timestamp", "seq")
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path(feed), mode="overwrite", partitionBy=list(PARTITION), compression="zstd")
+            .write.partitionBy(*PARTITION)
+            .option("compression", "zstd")
         )
+        files.publish_partitions(self.spark, self.path(feed), len(PARTITION), writer.parquet, replace=overwrite)

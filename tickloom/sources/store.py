@@ -46,7 +46,7 @@ class Store:
     """Raw tables under ``root``.
 
     With a ``base``, the store is a working copy of it: it shows the base's rows plus its own, and appends only to its
-    own. Repairs can so be run against read-only data of any size without duplicating it.
+    own. That lets repairs run against read-only data of any size without duplicating it.
     """
 
     spark: SparkSession

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.schemas import TABLES
 from tickloom.session import ship_with_tasks
 from tickloom.sources.files import BINARY_FILE_SCHEMA
-from tickloom.sources.store import empty_table
+from tickloom.sources.store import Store, empty_table
 
 ship_with_tasks(__name__)
 
@@ -60,3 +60,11 @@ def read_zip_archives(spark: SparkSession, root: str) -> DataFrame:
         "monotonically_increasing_id() AS line_id",
         *("exchange_id", "symbol", "mkt_type", "kind", "archive_date", "file_name", "line_no", "line"),
     )
+
+
+def open_archives(spark: SparkSession, location: str) -> DataFrame:
+    """The ``archive_lines`` table at ``location`` if there is one, or else the zips in its folder ``archives``."""
+    store = Store(spark, location)
+    if store.has("archive_lines"):
+        return store.table("archive_lines")
+    return read_zip_archives(spark, f"{location}/archives")

@@ -2,7 +2,7 @@
 
 Keyed stream state would send a busy instrument's whole micro-batch through one task. These jobs instead keep the few
 seconds that the features need in a small table, put them in front of each micro-batch, and run the chunked batch
-operators on the two together. A backlog of any size is so caught up on by the whole cluster.
+operators on the two together. That way the whole cluster can work off a backlog of any size.
 
 The bus must deliver each instrument's messages in ``msg_id`` order from one micro-batch to the next. An id at or below
 the highest one seen is taken for a redelivery.
