@@ -4,14 +4,16 @@ import random
 
 import pytest
 
-from tests.builders import MIDNIGHT, add_file, book, dicts, feed_row, frame, trade
+from tests.builders import MIDNIGHT, add_file, book, dicts, feed_row, frame, message, trade
+from tickloom.features import live
 from tickloom.features.alignment import basis_premium, interval_trades
 from tickloom.features.bars import order_flow_bars, trade_flow_bars, with_steps
-from tickloom.features.flow import trailing_order_flow
+from tickloom.features.flow import trailing_order_flow, trailing_trade_flow
 from tickloom.features.quotes import quotes, with_book_metrics, with_imbalances
 from tickloom.features.taker import taker_features
 from tickloom.features.volatility import realized_volatility, rolling_sigma
 from tickloom.functions.book import TOP_COLUMNS
+from tickloom.ingest.messages import valid_records
 from tickloom.sources.store import Store
 
 
@@ -32,6 +34,24 @@ def test_trailing_order_flow_needs_both_quotes_in_the_window(moving_quotes):
     assert [row["ofi_1s"] for row in dicts(trailing_order_flow(moving_quotes), "seq")] == [0, 9, 13, -2, -17, -10]
 
 
+def test_flows_that_cancel_are_exactly_zero_with_decimal_amounts(spark):
+    rng, trades = random.Random(2), []
+    for start in range(0, 50_000, 5_000):
+        amount = round(rng.uniform(0.001, 5), 3)
+        bought, sold = (start + 2_500, "buy", 61_234.56, amount), (start + 2_600, "sell", 61_234.56, amount)
+        for fields in [(start, "buy", 0.37, rng.random()), bought, sold]:
+            trades.append(trade(len(trades), *fields))
+    messages = frame(spark, "stream_messages", (message(row["seq"], "trades", row) for row in trades))
+    stored = dicts(trailing_trade_flow(frame(spark, "trades", trades)), "seq")
+    replayed = dicts(live.measure_lists(live.live_events(valid_records(messages))), "msg_id")
+    assert [row["flow_1s"] for row in stored[2::3] + replayed[2::3]] == [0] * 20
+
+
+def test_an_enormous_trade_does_not_blur_later_flows(spark):
+    trades = frame(spark, "trades", [trade(1, 0, amount=1.23456789e12), trade(2, 5_000, price=0.1, amount=0.3)])
+    assert dicts(trailing_trade_flow(trades), "seq")[1]["flow_2s"] == pytest.approx(0.03, abs=1e-15)
+
+
 def test_a_trade_on_the_edge_closes_its_bar_and_unknown_sides_sell(spark):
     trades = [
         trade(1, 1_000, "buy", 10.0, 2.0),

@@ -18,43 +18,45 @@ from tickloom.schemas import SERIES
 BAR_WIDTHS_S = (1, 2, 10, 30, 60, 120)
 FLOW_COLUMNS = ("signed_turnover", "signed_amount", "turnover", "trade_count")
 
+_WIDTH_MS = f"width_s * {SECOND_MS}L"
 
-def _at_widths(bars: DataFrame, widths_s: Sequence[int]) -> DataFrame:
-    widths = bars.selectExpr("*", f"explode(array({', '.join(map(str, widths_s))})) AS width_s")
-    return widths.withColumn("bar_end", bar_end("bar_end", f"width_s * {SECOND_MS}L"))
+
+def _summed(rows: DataFrame, end: Column, columns: Sequence[str], *keys: str) -> DataFrame:
+    sums = (F.expr(f"sum({name}) AS {name}") for name in columns)
+    return rows.groupBy(*keys, end.alias("bar_end")).agg(*sums)
+
+
+def _at_widths(rows: DataFrame, widths_s: Sequence[int], columns: Sequence[str], *keys: str) -> DataFrame:
+    """The rows once per ``width_s``. Beyond two, it pays to sum ``columns`` into the finest common bars first."""
+    if len(widths_s) > 2:
+        finest = _summed(rows, bar_end("timestamp", math.gcd(*widths_s) * SECOND_MS), columns, *keys)
+        rows = finest.withColumnRenamed("bar_end", "timestamp")
+    return rows.selectExpr("*", f"explode(array({', '.join(map(str, widths_s))})) AS width_s")
+
+
+def _trade_terms(trades: DataFrame) -> DataFrame:
+    terms = [signed("price * amount"), signed("amount"), F.expr("price * amount"), F.lit(1)]
+    return valid_trades(trades).withColumns(dict(zip(FLOW_COLUMNS, terms)))
 
 
 def trade_flow(trades: DataFrame, width_s: int) -> DataFrame:
     """``FLOW_COLUMNS`` of the valid trades in bars of one width. Works on streams too."""
-    return (
-        valid_trades(trades)
-        .groupBy(*SERIES, bar_end("timestamp", width_s * SECOND_MS).alias("bar_end"))
-        .agg(
-            F.sum(signed("price * amount")).alias("signed_turnover"),
-            F.sum(signed("amount")).alias("signed_amount"),
-            F.expr("sum(price * amount) AS turnover"),
-            F.expr("count(*) AS trade_count"),
-        )
-    )
+    return _summed(_trade_terms(trades), bar_end("timestamp", width_s * SECOND_MS), FLOW_COLUMNS, *SERIES)
 
 
 def trade_flow_bars(trades: DataFrame, widths_s: Sequence[int] = BAR_WIDTHS_S) -> DataFrame:
-    """``trade_flow`` at several widths. The trades are aggregated once, and wider bars are rolled up from that."""
-    finest = trade_flow(trades, math.gcd(*widths_s))
-    return (
-        _at_widths(finest, widths_s)
-        .groupBy(*SERIES, "width_s", "bar_end")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in FLOW_COLUMNS))
-    )
+    """``trade_flow`` at several widths, from one pass over the trades."""
+    terms = _at_widths(_trade_terms(trades), widths_s, FLOW_COLUMNS, *SERIES)
+    return _summed(terms, bar_end("timestamp", _WIDTH_MS), FLOW_COLUMNS, *SERIES, "width_s")
 
 
 def with_steps(quotes: DataFrame, widths_s: Sequence[int] = BAR_WIDTHS_S, timeline: Timeline = BY_SERIES) -> DataFrame:
     """Add the order flow ``step`` from the quote at ``previous_timestamp``, and whether it ``repriced`` the book.
 
-    No bar of these widths crosses a common multiple of them, so quotes are compared only within blocks that long.
-    The first quote of a block has no step, and counts as repriced.
+    No bar of these widths crosses a common multiple of them, so quotes are compared only within blocks that long,
+    rounded up to whole minutes. The first quote of a block has no step, and counts as repriced.
     """
-    blocked = quotes.withColumn(BLOCK, bar_end("timestamp", math.lcm(*widths_s) * SECOND_MS))
+    blocked = quotes.withColumn(BLOCK, bar_end("timestamp", math.lcm(*widths_s, 60) * SECOND_MS))
     repriced = F.expr("NOT (best_bid <=> previous_best_bid AND best_ask <=> previous_best_ask)")
     return (
         Blocks(timeline.checked(quotes))
@@ -69,22 +71,14 @@ def order_flow_bars(steps: DataFrame, widths_s: Sequence[int] = BAR_WIDTHS_S) ->
 
     A step across a bar's edge counts nowhere, so each width needs its own sum before bars can be rolled up.
     """
-
-    def steps_within(width_s: int) -> Column:
-        same_bar = bar_end("previous_timestamp", width_s * SECOND_MS) == bar_end("timestamp", width_s * SECOND_MS)
-        return F.sum(F.when(same_bar, F.col("step")).otherwise(0.0)).alias(f"ofi_{width_s}")
-
-    finest_end = bar_end("timestamp", math.gcd(*widths_s) * SECOND_MS).alias("bar_end")
-    finest = steps.groupBy(BLOCK, *SERIES, finest_end).agg(
-        F.expr("count(*) AS quotes"), *map(steps_within, widths_s)
-    )
-    own_sum = " ".join(f"WHEN {width} THEN ofi_{width}" for width in widths_s)
-    return (
-        _at_widths(finest, widths_s)
-        .groupBy(BLOCK, *SERIES, "width_s", "bar_end")
-        .agg(F.expr(f"sum(CASE width_s {own_sum} END) AS ofi"), F.expr("sum(quotes) AS quote_count"))
-        .drop(BLOCK)
-    )
+    terms = {"quote_count": F.lit(1)}
+    for width in widths_s:
+        same_bar = bar_end("previous_timestamp", width * SECOND_MS) == bar_end("timestamp", width * SECOND_MS)
+        terms[f"ofi_{width}"] = F.when(same_bar, F.col("step")).otherwise(0.0)
+    own_term = F.expr(f"CASE width_s {' '.join(f'WHEN {width} THEN ofi_{width}' for width in widths_s)} END")
+    # Grouping by block as well lets Spark reuse the shuffle that ordered the quotes.
+    rows = _at_widths(steps.withColumns(terms), widths_s, list(terms), BLOCK, *SERIES).withColumn("ofi", own_term)
+    return _summed(rows, bar_end("timestamp", _WIDTH_MS), ["ofi", "quote_count"], BLOCK, *SERIES, "width_s").drop(BLOCK)
 
 
 def last_price_bars(quotes: DataFrame, width_s: int = 1) -> DataFrame:

@@ -22,7 +22,7 @@ from tickloom.functions.time import MINUTE_MS, SECOND_MS
 from tickloom.functions.trades import signed
 from tickloom.operators.blocks import BLOCK
 from tickloom.operators.relational import lookup, union_all
-from tickloom.operators.rolling import with_overlap, without_overlap
+from tickloom.operators.rolling import ROUNDING_NOISE, with_overlap, without_overlap
 from tickloom.operators.running import highest, latest, running
 from tickloom.operators.timeline import CHUNK_ROWS, POSITION, Timeline, in_sorted_order
 from tickloom.schemas import INSTRUMENT, SPOT, SWAP
@@ -82,16 +82,16 @@ def live_events(records: DataFrame, symbols: Collection[str] | None = None) -> D
     )
 
 
-def _window_steps(time: np.ndarray, clock: np.ndarray, width: int, step: Step) -> tuple[np.ndarray, np.ndarray]:
-    """For each message, the first entry of its window and the sum of ``step`` between consecutive entries of it.
+def _window_sums(time: np.ndarray, clock: np.ndarray, width: int, opening: np.ndarray, step: Step) -> np.ndarray:
+    """For each message's window, the ``opening`` of its first entry plus every ``step`` from one entry to the next.
 
-    A window is a contiguous run of the list, less the late entries that are too old for it. Runs are summed from prefix
-    sums, and each late entry is then spliced out of the windows it does not belong to.
+    A window is a contiguous run of the list, less the late entries that are too old for it. Runs are summed as in
+    ``trailing_sums``, and each late entry is then spliced out of the windows it does not belong to.
     """
     index, oldest = np.arange(len(time)), time - width
     first = np.searchsorted(clock, np.maximum(oldest, clock - RETENTION_MS))
-    reached = np.append(0.0, np.cumsum(step(index[:-1], index[1:])))
-    sums, last_kept = reached - reached[first], index.copy()
+    fractions, wholes = np.cumsum(np.modf(np.append(0.0, step(index[:-1], index[1:]))), axis=1)
+    sums, last_kept = opening[first] + (wholes - wholes[first]) + (fractions - fractions[first]), index.copy()
     for late in np.flatnonzero(time < clock):
         held_by = index[late + 1 : np.searchsorted(clock, clock[late] + RETENTION_MS, side="right")]
         windows = held_by[(first[held_by] < late) & (oldest[held_by] > time[late])]
@@ -99,7 +99,7 @@ def _window_steps(time: np.ndarray, clock: np.ndarray, width: int, step: Step) -
             before = np.where(oldest[windows] > time[late - 1], last_kept[windows], late - 1)
             sums[windows] += step(before, late + 1) - step(before, late) - step(late, late + 1)
             last_kept[windows] = before
-    return first, sums
+    return np.where(np.abs(sums) < ROUNDING_NOISE * np.maximum.accumulate(np.abs(fractions)), 0.0, sums)
 
 
 def _order_flow_step(books: pa.Table) -> Step:
@@ -119,12 +119,10 @@ def _measure_list(entries: pa.Table) -> pa.Table:
     entries = entries.sort_by("msg_id")
     time, clock, value = (entries[name].to_numpy() for name in ("timestamp", "clock", "value"))
     entries = entries.append_column("span_ms", pa.array(time - time[np.searchsorted(clock, clock - RETENTION_MS)]))
+    is_book = entries["best_bid"][0].is_valid
+    opening, step = (np.zeros(len(time)), _order_flow_step(entries)) if is_book else (value, lambda _, new: value[new])
     for width in TRAILING_WIDTHS_S:
-        if entries["best_bid"][0].is_valid:
-            _, flow = _window_steps(time, clock, width * SECOND_MS, _order_flow_step(entries))
-        else:
-            first, after_first = _window_steps(time, clock, width * SECOND_MS, lambda _, new: value[new])
-            flow = value[first] + after_first
+        flow = _window_sums(time, clock, width * SECOND_MS, opening, step)
         entries = entries.append_column(f"flow_{width}s", pa.array(flow))
     return entries
 

@@ -16,6 +16,9 @@ from tickloom.operators.relational import union_all
 from tickloom.operators.running import earliest, highest, lowest, total
 from tickloom.operators.timeline import CHUNK_ROWS, ROW_NO, Timeline
 
+# Running sums that differ by less than this share of the numbers involved differ only by rounding.
+ROUNDING_NOISE = 1e-14
+
 
 def with_overlap(rows: DataFrame, timeline: Timeline, before: int = 0, after: int = 0) -> DataFrame:
     """Put each row in its own ``BLOCK`` and in every one whose rows look ``before`` back or ``after`` ahead to it."""
@@ -58,20 +61,29 @@ def trailing_sums(
 ) -> DataFrame:
     """Add ``{value}_{label}``: the sum over this row and the earlier ones at most that width before it, or else 0.
 
-    The rows come from ``with_overlap``, and its copies are dropped. Each sum is the difference of two running sums,
-    which restart in every block, so rounding errors do not build up over history.
+    The rows come from ``with_overlap``, and its copies are dropped. Each sum is the difference of two running sums.
+    Whole parts add up exactly, so they are summed apart from fractions, and a large value does not blur the windows
+    after it. Values that cancel give exactly 0, as rules test the sign of these sums.
     """
-    timeline = blocks.timeline
-    so_far = {f"_sum_{value}": total(value) for value in values}
-    rows = blocks.running(overlapping, timeline.order, so_far, include_current=include_current)
+    timeline, types = blocks.timeline, dict(overlapping.dtypes)
+    fractional = [value for value in values if types[value] == "double"]
+    parts = {f"_whole_{value}": f"rint({value})" if value in fractional else value for value in values}
+    parts |= {f"_fraction_{value}": f"{value} - rint({value})" for value in fractional}
+    so_far = {part: total(term) for part, term in parts.items()}
+    so_far |= {f"_scale_{value}": highest(f"abs({value} - rint({value}))") for value in fractional}
+
+    rows, sums = blocks.running(overlapping, timeline.order, so_far, include_current=include_current), []
     for label, width in widths.items():
-        rows = blocks.sums_until(rows, timeline.time, -width - 1, {f"_old_{value}_{label}": value for value in values})
-    differences = (
-        f"coalesce(_sum_{value}, 0) - coalesce(_old_{value}_{label}, 0) AS {value}_{label}"
-        for value in values
-        for label in widths
-    )
-    return without_overlap(rows.selectExpr(*overlapping.columns, *differences), timeline)
+        rows = blocks.sums_until(rows, timeline.time, -width - 1, {f"{part}_{label}": parts[part] for part in parts})
+        in_window = {part: f"(coalesce({part}, 0) - coalesce({part}_{label}, 0))" for part in parts}
+        for value in values:
+            amount = in_window[f"_whole_{value}"]
+            if value in fractional:
+                amount = f"{amount} + {in_window[f'_fraction_{value}']}"
+                noise = f"{ROUNDING_NOISE}D * (abs(_fraction_{value}) + _scale_{value})"
+                amount = f"IF(abs({amount}) < {noise}, 0D, {amount})"
+            sums.append(f"{amount} AS {value}_{label}")
+    return without_overlap(rows.selectExpr(*overlapping.columns, *sums), timeline)
 
 
 def _in_layers(rows: DataFrame, time: str, width: int, layers: Sequence[int], block_size: int) -> DataFrame:
