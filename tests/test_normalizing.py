@@ -8,7 +8,7 @@ import pytest
 from tests.builders import BTC, DAY, MIDNIGHT, archive, book, dicts, feed_row, frame, message, trade
 from tickloom.functions import parsing
 from tickloom.ingest import archives, payloads
-from tickloom.ingest.messages import decode_messages
+from tickloom.ingest.messages import decode_messages, encode_payloads
 from tickloom.plans.ingest import rejected_payloads, trade_gap_repair
 from tickloom.sources.zip_archives import open_archives
 
@@ -156,6 +156,19 @@ def test_rejected_payloads_of_all_channels_are_reported_unchanged(spark, tmp_pat
     }
 
 
+def test_published_messages_decode_to_the_very_same_values(spark):
+    awkward = {"id": "007", "side": '买"\\', "price": 0.1 + 0.2, "amount": 1e-300, "timestamp": 2**53 + 1}
+    cases = [("opal spot", [awkward], None), ("opal swap", [awkward], None), ("opal swap", "pong", "bad_json")]
+    encoded = encode_payloads(frame(spark, "venue_payloads", payload_rows("trades", cases)))
+    published = encoded.selectExpr("payload_id", "timestamp(NULL) AS published_at", "inline(messages)")
+    found = dicts(decode_messages(published.drop("timestamp")), "payload_id")
+    assert [(row["stream_key"], row["status"], row["trade_id"]) for row in found] == [
+        ("md:opal:spot:BTC-USDT:trades", "ok", "7"),
+        ("md:opal:swap:BTC-USDT:trades", "ok", "007"),
+    ]
+    assert all(row[name] == awkward[name] for row in found for name in ("side", "price", "amount", "timestamp"))
+
+
 def test_messages_get_the_first_status_that_applies(spark):
     sound = message(0, "trades", trade(1, 5))
     cases = [

@@ -31,7 +31,7 @@ def missing_rows(official: DataFrame, stored: DataFrame, keys: tuple[str, ...],
     ranges = official.groupBy(*keys).agg(F.min(identity).alias("_first"), F.max(identity).alias("_last"))
     candidates = lookup(stored.select(*keys, identity), ranges, keys).where(f"{identity} BETWEEN _first AND _last")
     present = candidates.select(identity, *keys).distinct()
-    return official.join(present, [identity, *keys], "left_anti")
+    return official.join(present.hint("merge"), [identity, *keys], "left_anti")
 
 
 @dataclass(frozen=True)

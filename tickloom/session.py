@@ -25,6 +25,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Estimates from compressed files are far too low, so Spark may broadcast only what it has measured.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     "spark.sql.parquet.compression.codec": "zstd",
     # Ladders compress about fifty-fold, so even a file of a few megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
