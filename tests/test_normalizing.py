@@ -233,6 +233,7 @@ def test_zip_archives_give_back_every_line_in_order(spark, tmp_path):
     lines = ["id,price,qty,cost,time,maker", "", *(f"{n},10,2,20,{n},true" for n in range(25_000))]
     folder = tmp_path / f"archives/exchange_id=basalt/mkt_type=swap/symbol=BTC%2FUSDT/kind=trades/archive_date={DAY}"
     folder.mkdir(parents=True)
+    assert open_archives(spark, str(tmp_path)).count() == 0
     with zipfile.ZipFile(folder / "day.zip", "w", zipfile.ZIP_DEFLATED) as packed:
         packed.writestr("day.csv", "\r\n".join(lines))
     found = dicts(open_archives(spark, str(tmp_path)), "line_id")

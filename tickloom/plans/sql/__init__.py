@@ -1,7 +1,7 @@
 """What the jobs compute, stated as plain DuckDB SQL over the input tables.
 
-These statements favour the obvious over the scalable, which makes them an independent check on the Spark plans. Each
-file may select from any other by its name.
+These statements favour the obvious over the scalable, which makes them an independent check on the Spark plans. Run
+them on small samples only: several list all pairs of rows. Each file may select from any other by its name.
 """
 
 import re
