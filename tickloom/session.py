@@ -77,6 +77,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: smaller, counted from its footers, and read a few columns at a time."""
+    spark = rows.sparkSession
+    folder = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many tasks the session uses after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
