@@ -1,0 +1,41 @@
+"""Joins that stay balanced when one key holds much of a table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.session import shuffle_tasks
+
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+_MIN_ROWS_PER_SALT = 100
+
+
+def broadcast_if_small(table: DataFrame, row_bytes: int | str = 48) -> DataFrame:
+    """Mark a stored table for broadcast if its measured size allows, and for a sort-merge join otherwise.
+
+    ``row_bytes`` is the size of a row, as a number or an SQL expression.
+    """
+    size = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return table.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
+
+
+def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``table`` with one row per key. ``rows`` is read more than once, so it should be stored.
+
+    A key with more than half a task's share of the rows is salted in proportion, and only its row of the table is
+    repeated. At most two keys per task can be that frequent, which bounds the broadcast of their list.
+    """
+    per_salt = max(rows.count() // (2 * shuffle_tasks(rows.sparkSession)), _MIN_ROWS_PER_SALT)
+    hashed_rows, hashed_table = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, table))
+    salts = hashed_rows.groupBy("_key_hash").agg(F.ceil(F.count("*") / per_salt).alias("_salts"))
+    hot = F.broadcast(salts.where("_salts > 1"))
+
+    count = F.coalesce("_salts", F.lit(1))
+    salted = hashed_rows.join(hot, "_key_hash", "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), count))
+    repeated = hashed_table.join(hot, "_key_hash", "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), count - 1))
+    )
+    left, right = (side.drop("_key_hash", "_salts") for side in (salted, repeated))
+    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
