@@ -5,11 +5,8 @@ from dataclasses import dataclass
 # From the least to the most restrictive. A document falls in the last one that applies to it.
 CATEGORIES = ("none", "public_domain", "permissive", "copyleft", "unknown", "restricted", "proprietary")
 
-# A text or a sentence without any of these says nothing about its terms.
-LEGAL_WORDS = (
-    r"licen[sc]|copyright|©|rights\W+reserved|permission|redistribut|warrant(y|ies)|public\W+domain"
-    r"|creative\W*commons|cc[- ]by|cc0|gpl|(released|distributed|available|published|provided)\W+under"
-)
+# Every known sentence has one of these in it, so a text without any need not be split.
+LEGAL_WORDS = ("licen", "copyright", "©", "reserved", "permi", "warrant", "software", "domain", "under", "terms", "gpl")
 
 # Spellings that mean the same, rewritten in this order once a sentence is in lower case and free of punctuation.
 SYNONYMS = (

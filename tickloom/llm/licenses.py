@@ -18,9 +18,9 @@ from tickloom.session import store
 # Notices wrap over lines and sit inside comments, so a lone line break ends no sentence.
 _LAYOUT = (
     (r"(?m)^[ \t]*+[#*/;%!<>-]++", " "),
-    (r"(?i)(SPDX-License-Identifier|(?m:^) *+Licen[sc]e):([^\n]*)", "\n\nlicense $2\n\n"),
-    (r"(?im)^[ \t]*+(?:copyright (?:\(c\) |© )?|© ?)(\d{4}[^\n]*)", "\n\ncopyright $1\n\n"),
-    (r"(?i)(?<=foundation)[;:]", ","),
+    (r"(spdx-license-identifier|(?m:^) *+licen[sc]e):([^\n]*)", "\n\nlicense $2\n\n"),
+    (r"(?m)^[ \t]*+(?:copyright (?:\(c\) |© )?|© ?)(\d{4}[^\n]*)", "\n\ncopyright $1\n\n"),
+    (r"(?<=foundation)[;:]", ","),
 )
 _SENTENCE_END = r"[.!?;:][\"')]?\s|\n[ \t\r]*+\n"
 # Everything but letters, digits and the point of a version number.
@@ -32,9 +32,9 @@ def _rewrite(text: Column, replacements: Sequence[tuple[str, str]]) -> Column:
 
 
 def normalised_sentences(text: Column) -> Column:
-    """The text's sentences in lower case, without punctuation or comment marks, and with one spelling of each term."""
+    """The sentences of a lower-case text, without punctuation or comment marks, in one spelling of each term."""
     sentences = F.split(_rewrite(text, _LAYOUT), _SENTENCE_END)
-    return F.transform(sentences, lambda sentence: F.trim(_rewrite(F.lower(sentence), _PUNCTUATION + SYNONYMS)))
+    return F.transform(sentences, lambda sentence: F.trim(_rewrite(sentence, _PUNCTUATION + SYNONYMS)))
 
 
 def _identifier(sentence: Column, known: Mapping[str, str]) -> Column:
@@ -51,7 +51,7 @@ def scan_licenses(
     docs: DataFrame,
     sentences: Mapping[str, str] = SENTENCES,
     rules: Sequence[Rule] = RULES,
-    legal_words: str = LEGAL_WORDS,
+    legal_words: Sequence[str] = LEGAL_WORDS,
 ) -> DataFrame:
     """Name the licences that each document states, wherever in its text.
 
@@ -61,7 +61,8 @@ def scan_licenses(
     once. Licence sentences that complete no rule make the category at least ``unknown``. A null or empty text, like
     one without any of the ``legal_words``, has empty lists and the category ``none``.
     """
-    legal = F.when(F.col("text").rlike(f"(?i){legal_words}"), normalised_sentences(F.col("text")))
+    speaks_of_terms = F.exists(F.lit(list(legal_words)), lambda word: F.col("lowered").contains(word))
+    legal = F.when(speaks_of_terms, normalised_sentences(F.col("lowered")))
     named = F.transform(F.coalesce(legal, F.array()), lambda sentence: _identifier(sentence, sentences))
     ranked = {rule.license: CATEGORIES.index(rule.category) for rule in rules}
     ranks = F.map_from_arrays(F.lit(list(ranked)), F.lit(list(ranked.values())))
@@ -73,6 +74,7 @@ def scan_licenses(
     sequence = F.expr("array_join(transform(sentence_ids, id -> concat('<', id, '>')), '')")
     return (
         text_rows(docs)
+        .withColumn("lowered", F.lower("text"))
         .withColumn("found", F.array_compact(named))
         .withColumn("sentence_ids", F.expr("filter(found, (id, i) -> NOT id <=> get(found, i - 1))"))
         .withColumn("matched", _rewrite(sequence, [_as_replacement(rule) for rule in rules]))
