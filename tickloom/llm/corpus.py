@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.joins import broadcast_if_small, skew_join
+from tickloom.llm.words import ROW_BYTES
 from tickloom.operators.relational import lookup
 from tickloom.session import materialize, store
 
@@ -98,7 +99,8 @@ def distinct_texts(docs: DataFrame) -> DistinctTexts:
     digests = store(documents.selectExpr("key", "doc_id", "copies", *summaries))
     firsts = digests.groupBy("digest").agg(F.min("key").alias("representative"))
     members = store(skew_join(digests, firsts, ["digest"]).drop("digest"))
-    count, total_bytes = members.where("key = representative").selectExpr("count(*)", "sum(bytes)").first()
+    representatives = members.where("key = representative")
+    count, total_bytes = representatives.selectExpr("count(*)", f"sum(bytes + {ROW_BYTES})").first()
     repeats = broadcast_if_small(members.where("key != representative").select("key"))
     texts = documents.select("key", "text").join(repeats, "key", "left_anti")
     return DistinctTexts(documents, members.drop("bytes"), texts, count, total_bytes or 0)

@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import exact_dedup, licenses, quality, secret_scan, sharding
+from tickloom.llm import (
+    exact_dedup,
+    language_model,
+    licenses,
+    near_dedup,
+    packing,
+    passages,
+    pieces,
+    quality,
+    secret_scan,
+    sharding,
+)
 from tickloom.llm.corpus import read_documents
 from tickloom.session import workspace
 
@@ -16,6 +27,18 @@ WINDOW same_text AS (PARTITION BY coalesce(text, ''))
 """
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one that stays."""
+    return near_dedup.near_duplicates(read_documents(spark, data_dir)).drop("text_hash")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the 1,024-token sequences, with a checksum of its ids."""
+    pieces = packing.pack_documents(read_documents(spark, data_dir))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "seed_score")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether the base rules and the outlier test let it stay."""
     return quality.judge_quality(read_documents(spark, data_dir)).drop("text_hash")
@@ -32,11 +55,21 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(read_documents(spark, data_dir)).drop("text_hash")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model of nine tenths of the corpus."""
+    return language_model.score_documents(read_documents(spark, data_dir))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, and the one that stays."""
     return exact_dedup.exact_duplicates(read_documents(spark, data_dir)).drop("text_hash")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages of 50 words or more that a document repeats, perhaps with edits, from an earlier one."""
+    return passages.repeated_passages(read_documents(spark, data_dir)).drop("text_hash")
+
+
 def _findings_of(*kinds: str) -> Column:
     return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
@@ -63,3 +96,10 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         _span_list(reported).alias("spans"),
         *(F.size(_findings_judged(name)).cast("long").alias(f"n_{name}") for name in ("live", "shared", "example")),
     )
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and the SHA-256 of the text that they decode to."""
+    model = pieces.load_model()
+    decoded = pieces.decode_documents(pieces.encode_documents(read_documents(spark, data_dir), model), model)
+    return decoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(text, 256) AS decoded_sha256")

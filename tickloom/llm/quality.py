@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import text_rows, without_rows
 from tickloom.llm.robust import chi2_quantile, fit_mcd, with_distances
-from tickloom.llm.words import Words, segment_sums, small_batches, utf8_bytes
+from tickloom.llm.words import Words, distinct, segment_sums, small_batches, utf8_bytes
 from tickloom.operators.relational import lookup
 from tickloom.session import store
 
@@ -65,9 +65,9 @@ def _line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lines = split.flatten()
     has_word = Words.of(lines).counts > 0
     owners = pc.list_parent_indices(split).to_numpy()[has_word]
-    distinct = np.unique(owners << 32 | lines.dictionary_encode().indices.to_numpy()[has_word])
+    different = distinct(owners << 32 | lines.dictionary_encode().indices.to_numpy()[has_word])
     total = np.bincount(owners, minlength=len(texts))
-    return total, total - np.bincount(distinct >> 32, minlength=len(texts))
+    return total, total - np.bincount(different >> 32, minlength=len(texts))
 
 
 def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

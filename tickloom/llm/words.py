@@ -45,6 +45,11 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return indices
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values. Asking for counts makes NumPy sort, which is far quicker than its hash table."""
+    return np.unique(values, return_counts=True)[0]
+
+
 def segment_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of the integers or flags between each two neighbouring bounds."""
     return np.diff(bounds_of(values)[bounds])
