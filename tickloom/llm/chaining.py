@@ -1,5 +1,6 @@
 """Collinear chaining of exact matches between two texts, and the alignment of a chain. Positions count words."""
 
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -15,6 +16,16 @@ class Anchor(NamedTuple):
     source_at: int
     length: int
 
+    @property
+    def end(self) -> int:
+        """Where it ends in the text."""
+        return self.at + self.length
+
+    @property
+    def source_end(self) -> int:
+        """Where it ends in the source."""
+        return self.source_at + self.length
+
 
 class Alignment(NamedTuple):
     """Two ranges of words, and how many insertions, deletions and replacements turn one into the other."""
@@ -59,6 +70,22 @@ def merge_anchors(matches: np.ndarray) -> list[Anchor]:
     return sorted(map(Anchor, at[order[heads]].tolist(), source_at[order[heads]].tolist(), lengths.tolist()))
 
 
+def essential_anchors(anchors: Sequence[Anchor], passage_words: int) -> list[Anchor]:
+    """Leave out anchors whose words are covered by others that are each long enough to be a passage.
+
+    A monotonous text matches its source at every shift, and each shift would otherwise become a chain.
+    """
+    cover: list[Anchor] = []
+    for anchor in sorted(anchors, key=lambda anchor: (anchor.at, -anchor.length)):
+        if anchor.length >= passage_words and not (cover and anchor.end <= cover[-1].end):
+            while len(cover) > 1 and anchor.at <= cover[-2].end:
+                cover.pop()
+            cover.append(anchor)
+    starts, ends = [anchor.at for anchor in cover], [0, *(anchor.end for anchor in cover)]
+    short = [anchor for anchor in anchors if anchor.length < passage_words]
+    return sorted([*cover, *(anchor for anchor in short if anchor.end > ends[bisect_right(starts, anchor.at)])])
+
+
 def collinear_chains(anchors: Sequence[Anchor], gap_cost: float, overlap: int = 0) -> Iterator[list[Anchor]]:
     """Split anchors, sorted by position, into chains that advance in both texts, the best chain first.
 
@@ -68,7 +95,7 @@ def collinear_chains(anchors: Sequence[Anchor], gap_cost: float, overlap: int =
     """
     cores = [anchor.length - overlap for anchor in anchors]
     ending = sorted(range(len(anchors)), key=lambda number: anchors[number].at + cores[number], reverse=True)
-    ended = PrefixMaxima(max((anchor.source_at + anchor.length + 1 for anchor in anchors), default=0))
+    ended = PrefixMaxima(max((anchor.source_end + 1 for anchor in anchors), default=0))
     scores, previous = [], []
     for anchor in anchors:
         while ending and anchors[ending[-1]].at + cores[ending[-1]] <= anchor.at:
@@ -129,7 +156,7 @@ class Aligner:
 
     def _bridge(self, at: int, source_at: int, anchor: Anchor) -> int | None:
         """The edits from a point to the end of a later anchor, or None if the texts part ways in between."""
-        goal = (anchor.at + anchor.length - at, anchor.source_at + anchor.length - source_at)
+        goal = (anchor.end - at, anchor.source_end - source_at)
         return next((point[2] for point in self._wavefronts(at, source_at, 1, *goal) if point[:2] == goal), None)
 
     def align(self, chain: Sequence[Anchor]) -> Iterator[Alignment]:
@@ -138,15 +165,15 @@ class Aligner:
         while pending:
             first = pending.pop()
             back, source_back, edits = self._extend(first.at, first.source_at, -1)
-            start, end, source_end = first.at - back, first.at + first.length, first.source_at + first.length
+            start, end, source_end = first.at - back, first.end, first.source_end
             while pending:
                 anchor = pending[-1]
                 more = self._bridge(end, source_end, anchor)
-                if more is None or anchor.at + anchor.length - start < self._edit_cost * (edits + more):
+                if more is None or anchor.end - start < self._edit_cost * (edits + more):
                     break
-                end, source_end, edits = anchor.at + anchor.length, anchor.source_at + anchor.length, edits + more
+                end, source_end, edits = anchor.end, anchor.source_end, edits + more
                 pending.pop()
             on, source_on, more = self._extend(end, source_end, 1)
             yield Alignment(start, end + on, first.source_at - source_back, source_end + source_on, edits + more)
-            while pending and pending[-1].at + pending[-1].length <= end + on:
+            while pending and pending[-1].end <= end + on:
                 pending.pop()

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 CATEGORIES = ("none", "public_domain", "permissive", "copyleft", "unknown", "restricted", "proprietary")
 
 # Every known sentence has one of these in it, so a text without any need not be split.
-LEGAL_WORDS = ("licen", "copyright", "©", "reserved", "permi", "warrant", "software", "domain", "under", "terms", "gpl")
+LEGAL_WORDS = tuple("licen copyright © reserved permi distribut warrant software domain under terms gpl".split())
 
 # Spellings that mean the same, rewritten in this order once a sentence is in lower case and free of punctuation.
 SYNONYMS = (

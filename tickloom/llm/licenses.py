@@ -56,9 +56,9 @@ def scan_licenses(
     """Name the licences that each document states, wherever in its text.
 
     Returns one row per input row: ``doc_id``; ``licenses``, as SPDX names in order of appearance; the most
-    restrictive ``category`` among them; the ``sentence_ids`` found; the ``unmatched_ids`` that no rule used; and
-    ``text_hash``. Other prose between a licence's sentences is skipped, and a sentence said twice running counts
-    once. Licence sentences that complete no rule make the category at least ``unknown``. A null or empty text, like
+    restrictive ``category`` among them; the ``sentence_ids`` found; the ``unmatched_ids`` of licence sentences that
+    complete no rule; and ``text_hash``. Other prose between a licence's sentences is skipped, and one said twice
+    running counts once. Unmatched sentences make the category at least ``unknown``. A null or empty text, like
     one without any of the ``legal_words``, has empty lists and the category ``none``.
     """
     speaks_of_terms = F.exists(F.lit(list(legal_words)), lambda word: F.col("lowered").contains(word))
@@ -66,10 +66,10 @@ def scan_licenses(
     named = F.transform(F.coalesce(legal, F.array()), lambda sentence: _identifier(sentence, sentences))
     ranked = {rule.license: CATEGORIES.index(rule.category) for rule in rules}
     ranks = F.map_from_arrays(F.lit(list(ranked)), F.lit(list(ranked.values())))
-    in_doubt = F.size(F.array_except("unmatched_ids", F.lit(list(HARMLESS)))) > 0
+    left_over = F.regexp_extract_all("matched", F.lit("<(.+?)>"))
     rank = F.greatest(
         F.array_max(F.transform("licenses", lambda license: ranks[license])),
-        F.when(in_doubt, CATEGORIES.index("unknown")).otherwise(0),
+        F.when(F.size("unmatched_ids") > 0, CATEGORIES.index("unknown")).otherwise(0),
     )
     sequence = F.expr("array_join(transform(sentence_ids, id -> concat('<', id, '>')), '')")
     return (
@@ -79,7 +79,7 @@ def scan_licenses(
         .withColumn("sentence_ids", F.expr("filter(found, (id, i) -> NOT id <=> get(found, i - 1))"))
         .withColumn("matched", _rewrite(sequence, [_as_replacement(rule) for rule in rules]))
         .withColumn("licenses", F.array_distinct(F.regexp_extract_all("matched", F.lit(r"\[(.+?)\]"))))
-        .withColumn("unmatched_ids", F.regexp_extract_all("matched", F.lit("<(.+?)>")))
+        .withColumn("unmatched_ids", F.array_except(left_over, F.lit(list(HARMLESS))))
         .withColumn("category", F.lit(list(CATEGORIES))[rank])
         .select("doc_id", "licenses", "category", "sentence_ids", "unmatched_ids", "text_hash")
     )

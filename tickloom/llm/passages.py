@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.chaining import Aligner, Anchor, collinear_chains, merge_anchors
+from tickloom.llm.chaining import Aligner, Anchor, collinear_chains, essential_anchors, merge_anchors
 from tickloom.llm.corpus import ROW_KEY, WORD, DistinctTexts, distinct_texts
 from tickloom.llm.joins import broadcast_if_small, skew_join
 from tickloom.llm.splice import replace_spans
@@ -119,9 +119,10 @@ def _chains(seeds: DataFrame, matching: Matching) -> DataFrame:
         for batch in batches:
             rows, numbers, chains = [], [], []
             for row, matches in enumerate(batch["anchors"]):
-                anchors = merge_anchors(matches.values.flatten().to_numpy().reshape(-1, 3))
+                merged = merge_anchors(matches.values.flatten().to_numpy().reshape(-1, 3))
+                anchors = essential_anchors(merged, matching.min_words)
                 for number, found in enumerate(collinear_chains(anchors, matching.gap_cost, matching.seed_words - 1)):
-                    if found[-1].at + found[-1].length - found[0].at >= matching.min_chain_words:
+                    if found[-1].end - found[0].at >= matching.min_chain_words:
                         rows.append(row)
                         numbers.append(number)
                         chains.append(found)
@@ -213,8 +214,8 @@ def repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataF
 
     Returns ``doc_id`` and ``source_doc_id``; ``start``, ``end``, ``source_start`` and ``source_end`` in code points,
     the end excluded; ``n_words``; the ``edits`` of its alignment; ``identity``, which is one less the edits per word;
-    and the document's ``text_hash``. Words are compared in lower case. Every exact repeat of ``min_words`` lies
-    within a passage; edited ones are found where seeds survive. A passage inside another one of the same document is
+    and the document's ``text_hash``. Words are compared in lower case. Every exact repeat of ``min_words`` is
+    covered by passages; edited ones are found where seeds survive. A passage inside another one of the same document is
     left out, and a first occurrence appears only as a source. Repeats within one document, or within a repeated row,
     do not count, and null, empty and short texts have no passages.
     """
