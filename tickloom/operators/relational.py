@@ -6,12 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.session import materialize
+from tickloom.session import materialize_counted, shuffle_tasks
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 SALTS = 32
 
 _ID_BYTES = 32
+_MIN_ROWS_PER_SALT = 100
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -58,23 +59,46 @@ def lookup(
     *,
     row_bytes: int = 256,
     materialized: bool = False,
+    table_rows: int | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` with few rows per key (an inner, left, semi or anti join).
 
-    The table is computed, unless it is ``materialized`` already, and counted. It is broadcast if that many rows of
-    ``row_bytes`` are small enough. Otherwise the rows are salted by the task that reads them and the table is repeated
-    for every salt, so that a hot key still spreads over many tasks.
+    The table is computed, unless it is ``materialized`` already, and counted, unless ``table_rows`` gives its count
+    as well. It is broadcast if that many rows of ``row_bytes`` are small enough. Otherwise the rows are salted by the
+    task that reads them and the table is repeated for every salt, so that a hot key still spreads over many tasks.
     """
-    table = table if materialized else materialize(table)
-    if table.count() * row_bytes <= MAX_BROADCAST_BYTES:
+    if table_rows is None:
+        table, counts = (table, {"rows": table.count()}) if materialized else materialize_counted(table, rows="true")
+        table_rows = counts["rows"]
+    if table_rows * row_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
     salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
     repeated = table.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``table`` with one row per key. ``rows`` is read more than once, so it should be stored.
+
+    A key with more than half a task's share of the rows is salted in proportion, and only its row of the table is
+    repeated. At most two keys per task can be that frequent, which bounds the broadcast of their list.
+    """
+    per_salt = max(rows.count() // (2 * shuffle_tasks(rows.sparkSession)), _MIN_ROWS_PER_SALT)
+    hashed_rows, hashed_table = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, table))
+    salts = hashed_rows.groupBy("_key_hash").agg(F.ceil(F.count("*") / per_salt).alias("_salts"))
+    hot = F.broadcast(salts.where("_salts > 1"))
+
+    count = F.coalesce("_salts", F.lit(1))
+    salted = hashed_rows.join(hot, "_key_hash", "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), count))
+    repeated = hashed_table.join(hot, "_key_hash", "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), count - 1))
+    )
+    left, right = (side.drop("_key_hash", "_salts") for side in (salted, repeated))
+    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def keep_ids(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose unique integer ``key`` is among the ``chosen``. Few enough ids spare the rows a shuffle."""
-    ids = materialize(chosen.select(key))
-    is_small = ids.count() * _ID_BYTES <= MAX_BROADCAST_BYTES
+    ids, counts = materialize_counted(chosen.select(key), rows="true")
+    is_small = counts["rows"] * _ID_BYTES <= MAX_BROADCAST_BYTES
     return rows.join(ids.hint("broadcast" if is_small else "merge"), key, "left_semi")

@@ -6,13 +6,15 @@ import sys
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 from urllib.parse import urlparse
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -47,6 +49,19 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def defaulting_to(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For a while, apply those ``settings`` for which the session has no value of its own."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -77,11 +92,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_counted(rows: DataFrame, /, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
+    """``materialize``, and on the way count the rows that meet each of the named SQL ``conditions``."""
+    counts = Observation()
+    observed = rows.observe(counts, *(F.count_if(F.expr(test)).alias(name) for name, test in conditions.items()))
+    return materialize(observed), {name: counts.get.get(name) or 0 for name in conditions}
+
+
 def store(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet: smaller, counted from its footers, and read a few columns at a time."""
+    """Like ``materialize``, but as Parquet: smaller, counted from its footers, and read a few columns at a time.
+
+    The shuffle files that led to it are of no further use, so Spark is told to free them at once.
+    """
     spark = rows.sparkSession
     folder = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
-    rows.write.parquet(folder, compression="zstd")
+    with defaulting_to(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 

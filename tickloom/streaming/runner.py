@@ -1,13 +1,14 @@
 """Starting a stream: live, or just until it has caught up with its input."""
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.session import defaulting_to
+
 LIVE_INTERVAL = "3 seconds"
 
 # Used for our streams unless the session has its own values. No row is dropped for being late, so state only grows and
@@ -22,20 +23,6 @@ _STREAM_DEFAULTS = {
 _settings_lock = threading.Lock()
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so the caller's session can be left as it was."""
-    with _settings_lock:
-        unset = [name for name in _STREAM_DEFAULTS if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, _STREAM_DEFAULTS[name])
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
-
-
 @dataclass(frozen=True)
 class StreamRun:
     """Where a stream keeps its ``progress`` and state, and whether it stays ``live``."""
@@ -49,5 +36,6 @@ class StreamRun:
         """Pass each micro-batch of ``rows`` to ``write``, which may see the last one again after a stop."""
         trigger = {"processingTime": LIVE_INTERVAL} if self.live else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(write)
-        with _stream_defaults(rows.sparkSession):
+        # A query copies the session's settings as it starts, so the caller's session can be left as it was.
+        with _settings_lock, defaulting_to(rows.sparkSession, _STREAM_DEFAULTS):
             return writer.start(checkpointLocation=f"{self.progress}/query")
