@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 _DECIMAL = r"^[+-]?([0-9]++[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def json_document(text: str) -> str:
-    """``text`` as a VARIANT if it is exactly one complete JSON value."""
-    # The parser ignores whatever follows the first value; inside a wrapper, leftovers become a syntax error.
-    return f"""try_variant_get(try_parse_json(concat('[{{"value":', {text}, '}}]')), '$[0].value')"""
+def with_document(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``document``: the column ``text`` as a VARIANT if it is exactly one complete JSON value.
+
+    Of a repeated name the last value counts. Spark allows that only by a session setting, which this turns on.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser ignores whatever follows the first value. So the text is put in an array before its own hash, which it
+    # cannot contain: the hash is the second element only if the text was one value and nothing more.
+    pair = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+    sealed = f"get(filter(array({pair}), pair -> {json_field('pair', '[1]', 'BIGINT')} = xxhash64({text})), 0)"
+    return rows.withColumn("document", F.expr(json_field(sealed, "[0]", "VARIANT")))
 
 
 def json_field(document: str, path: str, as_type: str = "STRING") -> str:

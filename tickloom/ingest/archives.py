@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from tickloom.functions.parsing import (
     integer,
     integer_text,
-    json_document,
     json_field,
     json_items,
     number,
     whole_number,
+    with_document,
     with_parsed,
 )
 from tickloom.functions.time import utc_day
 from tickloom.functions.trades import is_valid_trade
-from tickloom.operators.relational import first_per_key, without_nulls
+from tickloom.operators.relational import first_per_key, lookup, without_nulls
 from tickloom.schemas import INSTRUMENT, SERIES, SPOT, SWAP
 from tickloom.venues import CANDLE_LAYOUT, Dialect, per_dialect
 
@@ -33,45 +33,57 @@ def _csv_field(layout: Sequence[str], name: str) -> str:
     return f"get(fields, {layout.index(name)})"
 
 
+def _trade_field(name: str) -> str:
+    return per_dialect(lambda dialect: _csv_field(dialect.trade_archive_layout, name))
+
+
+def _among(rows: DataFrame, trade_id: str, wanted: DataFrame | None) -> DataFrame:
+    """The rows whose SQL ``trade_id`` is ``wanted`` in their series, so that the others need not be parsed."""
+    if wanted is None:
+        return rows
+    keys = ["trade_id", *SERIES]
+    identified = rows.withColumn("trade_id", F.expr(trade_id))
+    return lookup(identified, wanted.select(*keys), keys, "left_semi", materialized=True).select(*rows.columns)
+
+
 def parse_trade_lines(lines: DataFrame) -> DataFrame:
     """Every line of the daily trade files, with its ``TRADE_FIELDS`` and whether they make a ``usable`` trade.
 
     Headers, blanks and damaged lines are simply not usable, so no layout needs to say whether it has a header.
     """
 
-    def field(name: str) -> str:
-        return per_dialect(lambda dialect: _csv_field(dialect.trade_archive_layout, name))
-
     def taker_side(dialect: Dialect) -> str:
         layout = dialect.trade_archive_layout
         if "side" in layout:
             return f"nullif({_csv_field(layout, 'side')}, '')"
         return f"IF(lower({_csv_field(layout, 'buyer_is_maker')}) = 'false', 'buy', 'sell')"
 
-    in_microseconds = f"{field('timestamp')} RLIKE '^[0-9]{{16}}$'"
+    in_microseconds = f"{_trade_field('timestamp')} RLIKE '^[0-9]{{16}}$'"
     parsed = with_parsed(
         _csv_lines(lines, "trades"),
-        trade_id=f"nullif({integer_text(field('trade_id'))}, '')",
-        timestamp=f"{integer(field('timestamp'))} div IF({in_microseconds}, 1000, 1)",
+        trade_id=f"nullif({integer_text(_trade_field('trade_id'))}, '')",
+        timestamp=f"{integer(_trade_field('timestamp'))} div IF({in_microseconds}, 1000, 1)",
         side=per_dialect(taker_side),
-        price=number(field("price")),
-        amount=number(field("amount")),
+        price=number(_trade_field("price")),
+        amount=number(_trade_field("amount")),
     ).drop("fields")
     identified = parsed["trade_id"].isNotNull() & parsed["timestamp"].isNotNull()
     return parsed.withColumn("usable", (identified & is_valid_trade()).eqNullSafe(True))
 
 
-def archived_trades(lines: DataFrame) -> DataFrame:
+def archived_trades(lines: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """The usable trades of the daily CSV files; repeats stay."""
+    lines = _among(_csv_lines(lines, "trades"), _trade_field("trade_id"), wanted).drop("fields")
     return parse_trade_lines(lines).where("usable").select(*ORIGIN, *TRADE_FIELDS)
 
 
-def _spot_page_trades(pages: DataFrame) -> DataFrame:
+def _spot_page_trades(pages: DataFrame, wanted: DataFrame | None) -> DataFrame:
     """Spot pages list trades as arrays under the venue's own name for the pair, next to the cursor ``last``."""
     pair = "get(array_remove(json_object_keys(get_json_object(line, '$.result')), 'last'), 0)"
     items = json_items(f"try_element_at({json_field('document', '.result', 'MAP<STRING, VARIANT>')}, {pair})")
+    listed = pages.where(f"mkt_type = '{SPOT}'").selectExpr(*ORIGIN, f"posexplode({items}) AS (item_no, item)")
     trades = with_parsed(
-        pages.where(f"mkt_type = '{SPOT}'").selectExpr(*ORIGIN, f"posexplode({items}) AS (item_no, item)"),
+        _among(listed, json_field("item", "[6]"), wanted),
         trade_id=json_field("item", "[6]"),
         timestamp=f"try_cast(round({number(json_field('item', '[2]'))} * 1000) AS BIGINT)",
         side=f"CASE {json_field('item', '[3]')} WHEN 'b' THEN 'buy' WHEN 's' THEN 'sell' END",
@@ -81,15 +93,16 @@ def _spot_page_trades(pages: DataFrame) -> DataFrame:
     return trades.where(is_valid_trade()).where("side IS NOT NULL")
 
 
-def _swap_page_trades(pages: DataFrame) -> DataFrame:
+def _swap_page_trades(pages: DataFrame, wanted: DataFrame | None) -> DataFrame:
     """Swap pages list account events, of which only executions are trades."""
 
     def field(path: str) -> str:
         return json_field("item", f".event.Execution.execution.{path}")
 
     events = json_items("document", ".elements")
+    listed = pages.where(f"mkt_type = '{SWAP}'").selectExpr(*ORIGIN, f"posexplode({events}) AS (item_no, item)")
     return with_parsed(
-        pages.where(f"mkt_type = '{SWAP}'").selectExpr(*ORIGIN, f"posexplode({events}) AS (item_no, item)"),
+        _among(listed, field("uid"), wanted),
         trade_id=field("uid"),
         timestamp=whole_number(field("timestamp")),
         side=f"lower({field('takerOrder.direction')})",
@@ -98,17 +111,20 @@ def _swap_page_trades(pages: DataFrame) -> DataFrame:
     )
 
 
-def paged_trades(lines: DataFrame) -> DataFrame:
+def paged_trades(lines: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """The trades of paged JSON history, cut to the day that was asked for and free of overlaps between pages."""
-    pages = lines.where("kind = 'pages'").selectExpr("*", f"{json_document('line')} AS document")
-    trades = _spot_page_trades(pages).unionByName(_swap_page_trades(pages)).drop("item")
+    pages = with_document(lines.where("kind = 'pages'"), "line")
+    trades = _spot_page_trades(pages, wanted).unionByName(_swap_page_trades(pages, wanted)).drop("item")
     on_the_day = trades.where(trades["trade_id"].isNotNull() & (utc_day("timestamp") == trades["archive_date"]))
     return first_per_key(on_the_day, ["trade_id", *SERIES], ["line_id", "item_no"]).select(*ORIGIN, *TRADE_FIELDS)
 
 
-def official_trades(lines: DataFrame) -> DataFrame:
-    """All trades on record at the venues, from files and pages alike. An id may still occur on several lines."""
-    return archived_trades(lines).unionByName(paged_trades(lines))
+def official_trades(lines: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """All trades on record at the venues, from files and pages alike. An id may still occur on several lines.
+
+    A materialized table of ``wanted`` series and trade ids keeps only those, and of the rest only the id is read.
+    """
+    return archived_trades(lines, wanted).unionByName(paged_trades(lines, wanted))
 
 
 def official_mark_prices(lines: DataFrame) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.parsing import (
     is_json_object,
-    json_document,
     json_field,
     json_numbers,
     json_string,
     number,
     whole_number,
+    with_document,
     with_parsed,
 )
 from tickloom.ingest import payloads as raw
@@ -103,7 +103,7 @@ def decode_messages(messages: DataFrame, tables: Collection[str] | None = None)
     """
     parts = "split(stream_key, ':')"
     target = f"IF(size({parts}) >= 5, concat(substring_index(stream_key, ':', -1), '_', get({parts}, 2)), NULL)"
-    documents = messages.selectExpr("*", f"{target} AS target_table", f"{json_document('data')} AS document")
+    documents = with_document(messages.selectExpr("*", f"{target} AS target_table"), "data")
     if tables is not None:
         documents = documents.where(_is_for(tables))
 

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.parsing import (
     is_json_object,
-    json_document,
     json_field,
     json_items,
     number,
     whole_number,
+    with_document,
     with_parsed,
 )
 from tickloom.schemas import BOOK_DEPTH, FEED_FIELDS, INTEGER, SERIES, SPOT
@@ -50,7 +50,7 @@ CHANNELS = ("orderbook", "trades", "liquidations", *_DERIVATIVE_PATHS)
 
 
 def _documents(payloads: DataFrame, *channels: str) -> DataFrame:
-    return payloads.where(F.col("channel").isin(*channels)).selectExpr("*", f"{json_document('payload')} AS document")
+    return with_document(payloads.where(F.col("channel").isin(*channels)), "payload")
 
 
 def _struct(fields: Mapping[str, str]) -> str:
