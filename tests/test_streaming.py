@@ -7,6 +7,7 @@ from operator import itemgetter
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.builders import MIDNIGHT, add_file, book, dicts, feed_row, frame, message, trade
 from tests.compare import assert_same_rows, run_sql
@@ -21,7 +22,8 @@ from tickloom.sources.ingested import IngestedStore
 from tickloom.sources.store import Store
 from tickloom.streaming.bars import maintain_trade_bars, trade_bar_table
 from tickloom.streaming.collector import Collector
-from tickloom.streaming.loader import load_report
+from tickloom.streaming.equity_floor import thinned_readings
+from tickloom.streaming.loader import load_report, without_nearby_copies
 from tickloom.streaming.runner import StreamRun
 
 
@@ -67,6 +69,17 @@ def in_three_deliveries(messages: list[dict]) -> list[dict]:
     return [{"stream_messages": rng.sample(part, len(part))} for part in parts]
 
 
+def in_disorder(messages: list[dict]) -> list[dict]:
+    """Deliveries that reach back a little, then to the very start, then into what was redone, with some repeats."""
+    first, second, third = (messages[n * len(messages) // 3 : (n + 1) * len(messages) // 3] for n in range(3))
+    parts = [first[::2], second[::2], second[1::2] + third[::2], first[1::2] + first[:9], third[::-1]]
+    return [{"stream_messages": part} for part in parts]
+
+
+def in_reverse(messages: list[dict]) -> list[dict]:
+    return in_three_deliveries(messages)[::-1]
+
+
 def without_publication_time(rows: list[dict]) -> list[dict]:
     return [{name: value for name, value in row.items() if name != "published_ms"} for row in rows]
 
@@ -134,10 +147,9 @@ def test_a_stop_in_mid_flush_stores_or_quarantines_every_message_once(spark, tmp
     assert sum(row["row_count"] for row in dicts(load_report(store)) if row["status"] == "ok") == stored.count()
 
 
-def test_live_features_continue_across_batches(deliver, stated):
-    journal = deliver(
-        streaming.stream_live_features, *in_three_deliveries(random_messages(3, 1_500)), stop_at="windows"
-    )
+@pytest.mark.parametrize("cut", [in_three_deliveries, in_disorder, in_reverse])
+def test_live_features_continue_across_batches(deliver, stated, cut):
+    journal = deliver(streaming.stream_live_features, *cut(random_messages(3, 1_500)), stop_at="windows")
     expected = without_publication_time(expected_features(stated("valid_messages").to_pylist()))
     assert len(expected) > 300
     assert dicts(journal, "msg_id") == expected
@@ -156,10 +168,11 @@ def test_replaying_the_sample_messages(full_spark, data_dir):
     assert dicts(features.replay_live_features(full_spark, data_dir), "msg_id") == without_publication_time(expected)
 
 
-def test_the_latest_state_keeps_quiet_instruments_and_lets_them_go_stale(deliver, stated):
+@pytest.mark.parametrize("cut", [in_three_deliveries, in_disorder])
+def test_the_latest_state_keeps_quiet_instruments_and_lets_them_go_stale(deliver, stated, cut):
     bus = [row for n, row in enumerate(random_messages(5, 1_200)) if n < 400 or "ETH" not in row["data"]]
     funding = feed_row(0, MIDNIGHT, symbol="SOL/USDT", funding_rate=0.01, next_funding_rate_timestamp=0)
-    state = deliver(streaming.stream_latest_state, *in_three_deliveries([message(-1, "funding_rate", funding), *bus]))
+    state = deliver(streaming.stream_latest_state, *cut([message(-1, "funding_rate", funding), *bus]))
     newest = {
         row["symbol"]: row for row in without_publication_time(expected_features(stated("valid_messages").to_pylist()))
     }
@@ -168,8 +181,37 @@ def test_the_latest_state_keeps_quiet_instruments_and_lets_them_go_stale(deliver
     assert (sol["msg_id"], sol["best_bid"], sol["is_fresh"]) == (None, None, False)
 
 
-def test_the_pause_between_signals_outlasts_a_restart(deliver, stated):
-    signals = deliver(streaming.stream_signals, *in_three_deliveries(random_messages(6, 2_400)), stop_at="last_signals")
+def test_a_late_message_can_take_back_the_latest_state(deliver, stated):
+    bus = random_messages(7, 400)
+    outlier = message(bus[200]["msg_id"] + 1, "trades", trade(0, MIDNIGHT + 400 * DAY_MS))
+    state = deliver(streaming.stream_latest_state, {"stream_messages": bus}, {"stream_messages": [outlier]})
+    newest = {row["symbol"]: row["msg_id"] for row in expected_features(stated("valid_messages").to_pylist())}
+    assert {row["symbol"]: row["msg_id"] for row in dicts(state)} == {"ETH/USDT": None} | newest
+    assert newest["BTC/USDT"] < outlier["msg_id"]
+
+
+def test_features_pause_after_a_timestamp_from_the_future_until_time_catches_up(deliver, stated):
+    bus = random_messages(8, 900)
+    bus.insert(201, message(bus[200]["msg_id"] + 1, "orderbook", book(0, MIDNIGHT + 4_000)))
+    journal = deliver(streaming.stream_live_features, *in_three_deliveries(bus))
+    expected = without_publication_time(expected_features(stated("valid_messages").to_pylist()))
+    quarters = [row["msg_id"] // (250 * 10**9) for row in expected if row["symbol"] == "BTC/USDT"]
+    assert dicts(journal, "msg_id") == expected and set(quarters) == {0, 2, 3}
+
+
+def test_messages_after_a_far_future_one_stay_spread_out_and_are_not_carried(spark):
+    nothing = (f"double(NULL) AS {name}" for name in ("best_bid", "best_ask", "bid_volume", "ask_volume"))
+    series = ("'basalt' AS exchange_id", "'BTC/USDT' AS symbol", "'trades_swap' AS feed")
+    times = (f"IF(id = 0, {2 * MIDNIGHT}, id) AS timestamp", "id AS published_ms")
+    events = spark.range(200_000).selectExpr("id AS msg_id", *series, *times, *nothing, "1D AS value")
+    measured = live.measure_lists(events)
+    assert max(row["count"] for row in measured.groupBy(F.spark_partition_id()).count().collect()) < 120_000
+    assert sorted(row["msg_id"] for row in dicts(live.still_held(measured))) == [0, 199_999]
+
+
+@pytest.mark.parametrize("cut", [in_three_deliveries, in_disorder, in_reverse])
+def test_the_pause_between_signals_outlasts_a_restart(deliver, stated, cut):
+    signals = deliver(streaming.stream_signals, *cut(random_messages(6, 2_400)), stop_at="last_signals")
     expected = expected_signal_ids(expected_features(stated("valid_messages").to_pylist()))
     assert len(expected) > 10
     assert [row["msg_id"] for row in dicts(signals, "msg_id")] == expected
@@ -208,6 +250,30 @@ def test_collected_messages_carry_their_records_all_the_way_into_the_store(spark
     assert books.count() == sum(record["feed"] == "orderbook" for record in records)
 
 
+def test_the_collector_numbers_its_messages_for_the_live_jobs(spark, tmp_path, data_dir, deliver):
+    payloads = run_sql(f"SELECT * REPLACE ({2**62} - payload_id AS payload_id) FROM venue_payloads", data_dir)
+    payloads = sorted(payloads.to_pylist(), key=itemgetter("local_timestamp"))
+    half = len(payloads) // 2
+    deliver(streaming.collect_market_feeds, {"venue_payloads": payloads[:half]}, {"venue_payloads": payloads[half:]})
+    bus = str(tmp_path / "out")
+    published = dicts(Collector(spark, bus).messages.read(), "published_at", "msg_id")
+    assert [row["msg_id"] for row in published] == list(range(len(published)))
+
+    journal = streaming.stream_live_features(spark, bus, str(tmp_path / "features"), batch_files=2)
+    expected = without_publication_time(expected_features(run_sql(sql.statement("valid_messages"), bus).to_pylist()))
+    assert len(expected) > 100 and dicts(journal, "msg_id") == expected
+
+
+def test_a_flood_of_one_message_or_one_account_shrinks_before_the_shuffle(spark):
+    messages = spark.range(90_000).selectExpr("IF(id % 3 = 0, 0, id) AS msg_id", "string(id) AS data")
+    left = without_nearby_copies(messages)
+    assert left.where("msg_id = 0").count() < 20 and left.select("msg_id").distinct().count() == 60_001
+
+    balance = "named_struct('wallet_balance', 1E5, 'margin_balance', 1E5 + hash(id) % 5000) AS balance"
+    snapshots = spark.range(90_000).selectExpr("id AS snapshot_id", "1L AS account_id", "id AS updated_at", balance)
+    assert thinned_readings(snapshots).count() < 300
+
+
 def test_a_live_stream_picks_up_files_that_arrive_later(spark, tmp_path, source):
     add_file(source, "trades", [trade(1, 1)])
     output, run = str(tmp_path / "out"), StreamRun(str(tmp_path / "progress"), live=True)
@@ -224,16 +290,18 @@ def test_a_live_stream_picks_up_files_that_arrive_later(spark, tmp_path, source)
     assert [row["trade_count"] for row in dicts(trade_bar_table(spark, output).read())] == [2]
 
 
-def test_an_upsert_table_stays_complete_through_compaction(spark, tmp_path, monkeypatch):
+def test_compaction_keeps_a_table_complete_and_leaves_unchanged_partitions_alone(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_tables, "COMPACT_EVERY", 2)
-    table, expected = UpsertTable(spark, str(tmp_path), "key INT, value INT", ("key",)), {}
+    table, expected = UpsertTable(spark, str(tmp_path), "key INT, value INT", ("key",), "key DIV 3"), {}
     assert table.read().count() == 0
-    for batch_id, changes in enumerate([{1: 1, 2: 1}, {2: 2}, {3: 3}, {}, {3: None}]):
+    for batch_id, changes in enumerate([{1: 1, 2: 1}, {2: 2}, {3: 3}, {}, {3: None}, {1: 4}, {}]):
         table.write(
             frame(spark, table.schema, ({"key": key, "value": value} for key, value in changes.items())), batch_id
         )
         expected |= changes
         assert [(row["key"], row["value"]) for row in dicts(table.read(), "key")] == sorted(expected.items())
+    compacted = sorted(f"{path.parent.name}/{path.name}" for path in tmp_path.glob("compacted/*/part=*"))
+    assert compacted == ["batch=1/part=0", "batch=3/part=1", "batch=5/part=0", "batch=5/part=1"]
 
 
 def test_lost_state_is_an_error_rather_than_a_fresh_start(spark, tmp_path):

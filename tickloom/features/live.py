@@ -5,6 +5,10 @@ publication, even if late, and entries more than three seconds older than it are
 highest timestamp that a list has seen its clock: the list is then exactly the messages that arrived while the clock was
 within three seconds of its present value. As the clock never falls, history can be cut into chunks by clock that are
 processed in parallel, and no instrument has to pass through a single task.
+
+A message more than three seconds behind the clock is stale: its list is not ready after it, and it lies outside the
+windows of every later message that leaves the list ready. Stale messages bypass the chunks. So one far-future
+timestamp, which pins the clock, does not gather all that follows it in one chunk.
 """
 
 from collections.abc import Callable, Collection
@@ -58,6 +62,7 @@ FEATURES = {
 }
 
 _FEED = (*INSTRUMENT, "feed")
+_IS_STALE = f"timestamp < clock - {RETENTION_MS}"
 
 Step = Callable[[np.ndarray | int, np.ndarray | int], np.ndarray]
 
@@ -82,8 +87,10 @@ def live_events(records: DataFrame, symbols: Collection[str] | None = None) -> D
     )
 
 
-def _window_sums(time: np.ndarray, clock: np.ndarray, width: int, opening: np.ndarray, step: Step) -> np.ndarray:
-    """For each message's window, the ``opening`` of its first entry plus every ``step`` from one entry to the next.
+def _window_sums(
+    time: np.ndarray, clock: np.ndarray, ready: np.ndarray, width: int, opening: np.ndarray, step: Step
+) -> np.ndarray:
+    """For the windows of the ``ready`` messages, the ``opening`` of the first entry plus every ``step`` to the next.
 
     A window is a contiguous run of the list, less the late entries that are too old for it. Runs are summed as in
     ``trailing_sums``, and each late entry is then spliced out of the windows it does not belong to.
@@ -93,7 +100,8 @@ def _window_sums(time: np.ndarray, clock: np.ndarray, width: int, opening: np.nd
     fractions, wholes = np.cumsum(np.modf(np.append(0.0, step(index[:-1], index[1:]))), axis=1)
     sums, last_kept = opening[first] + (wholes - wholes[first]) + (fractions - fractions[first]), index.copy()
     for late in np.flatnonzero(time < clock):
-        held_by = index[late + 1 : np.searchsorted(clock, clock[late] + RETENTION_MS, side="right")]
+        dropped_at = np.searchsorted(clock, clock[late] + RETENTION_MS, side="right")
+        held_by = ready[slice(*np.searchsorted(ready, [late + 1, dropped_at]))]
         windows = held_by[(first[held_by] < late) & (oldest[held_by] > time[late])]
         if len(windows):
             before = np.where(oldest[windows] > time[late - 1], last_kept[windows], late - 1)
@@ -115,14 +123,15 @@ def _order_flow_step(books: pa.Table) -> Step:
 
 
 def _measure_list(entries: pa.Table) -> pa.Table:
-    """Add, to each message of one chunk of one list, the time that the list then spans and its flows."""
+    """Add, to each message of one chunk of one list, the time that the list then spans and, if enough, its flows."""
     entries = entries.sort_by("msg_id")
     time, clock, value = (entries[name].to_numpy() for name in ("timestamp", "clock", "value"))
-    entries = entries.append_column("span_ms", pa.array(time - time[np.searchsorted(clock, clock - RETENTION_MS)]))
+    spans = time - time[np.searchsorted(clock, clock - RETENTION_MS)]
+    entries, ready = entries.append_column("span_ms", pa.array(spans)), np.flatnonzero(spans >= MIN_SPAN_MS)
     is_book = entries["best_bid"][0].is_valid
     opening, step = (np.zeros(len(time)), _order_flow_step(entries)) if is_book else (value, lambda _, new: value[new])
     for width in TRAILING_WIDTHS_S:
-        flow = _window_sums(time, clock, width * SECOND_MS, opening, step)
+        flow = _window_sums(time, clock, ready, width * SECOND_MS, opening, step)
         entries = entries.append_column(f"flow_{width}s", pa.array(flow))
     return entries
 
@@ -133,17 +142,18 @@ def measure_lists(events: DataFrame, chunk_rows: int = CHUNK_ROWS, chunk_ms: int
     listed = events.where(F.col("feed").isin(*LISTS))
     by_clock = Timeline(_FEED, "clock", "msg_id", chunk_ms)
     clocked = running(listed, replace(timeline, keys=_FEED), clock=highest("timestamp"))
-    chunks = with_overlap(clocked, by_clock, before=RETENTION_MS)
+    chunks = with_overlap(clocked.where(f"NOT {_IS_STALE}"), by_clock, before=RETENTION_MS)
     added = ", ".join(["span_ms BIGINT", *(f"flow_{width}s DOUBLE" for width in TRAILING_WIDTHS_S)])
     schema = f"{chunks.schema.toNullable().toDDL()}, {added}"
     measured = chunks.groupBy(BLOCK, *_FEED).applyInArrow(_measure_list, schema)
-    return materialize(union_all([without_overlap(measured, by_clock), events.where(F.col("feed").isin(*GAUGES))]))
+    unmeasured = [clocked.where(_IS_STALE), events.where(F.col("feed").isin(*GAUGES))]
+    return materialize(union_all([without_overlap(measured, by_clock), *unmeasured]))
 
 
 def still_held(measured: DataFrame) -> DataFrame:
-    """The events that the consumer holds at the end. Put in front of later ones, they restore its whole state."""
+    """The events that still matter to the consumer. Put in front of later ones, they restore its whole state."""
     ends = measured.groupBy(*_FEED).agg(F.expr("max(clock) AS last_clock"), F.expr("max(msg_id) AS last_id"))
-    return lookup(measured, ends, _FEED).where(f"clock >= last_clock - {RETENTION_MS} OR msg_id = last_id")
+    return lookup(measured, ends, _FEED).where(f"timestamp >= last_clock - {RETENTION_MS} OR msg_id = last_id")
 
 
 def live_features(measured: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:

@@ -1,7 +1,8 @@
 """Streaming jobs. Each catches up with its input and returns the table it has written.
 
 With ``live`` a job instead keeps following its input until it is stopped. Its ``progress`` folder defaults to one
-inside ``output``; running it again with the same folders continues where it left off.
+inside ``output``; running it again with the same folders continues where it left off. A micro-batch takes at most
+``batch_files`` input files, so a backlog is worked off in steps and a failure repeats only one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from tickloom.streaming import live as live_jobs
 from tickloom.streaming.collector import Collector
 from tickloom.streaming.runner import StreamRun
 
+BATCH_FILES = 1_000
+
 
 def _locations(spark: SparkSession, output: str | None, progress: str | None, live: bool) -> tuple[str, StreamRun]:
     output = workspace(spark, output)
@@ -21,68 +24,109 @@ def _locations(spark: SparkSession, output: str | None, progress: str | None, li
 
 
 def collect_market_feeds(
-    spark: SparkSession, data_dir: str, output: str | None = None, progress: str | None = None, live: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    progress: str | None = None,
+    live: bool = False,
+    batch_files: int = BATCH_FILES,
 ) -> DataFrame:
     """The collector: publish the stream of raw venue payloads as validated, keyed JSON messages."""
     output, run = _locations(spark, output, progress, live)
     collector = Collector(spark, output)
-    collector.start(Store(spark, data_dir).stream("venue_payloads"), run).awaitTermination()
+    payloads = Store(spark, data_dir).stream("venue_payloads", batch_files)
+    collector.start(payloads, run).awaitTermination()
     return collector.messages.read().select("payload_id", "item_no", "stream_key", "timestamp", "data")
 
 
 def stream_ingest(
-    spark: SparkSession, data_dir: str, output: str | None = None, progress: str | None = None, live: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    progress: str | None = None,
+    live: bool = False,
+    batch_files: int = BATCH_FILES,
 ) -> DataFrame:
     """The store loader: append every valid bus message exactly once to the typed table of its feed and market."""
     output, run = _locations(spark, output, progress, live)
     store = IngestedStore(spark, output)
-    loader.load_store(Store(spark, data_dir).stream("stream_messages"), store, run).awaitTermination()
+    messages = Store(spark, data_dir).stream("stream_messages", batch_files)
+    loader.load_store(messages, store, run).awaitTermination()
     return loader.stored_records(store)
 
 
 def stream_dedup_trades(
-    spark: SparkSession, data_dir: str, output: str | None = None, progress: str | None = None, live: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    progress: str | None = None,
+    live: bool = False,
+    batch_files: int = BATCH_FILES,
 ) -> DataFrame:
     """Each trade on the bus once, although messages are redelivered and trades published again."""
     output, run = _locations(spark, output, progress, live)
-    dedup.dedup_trades(Store(spark, data_dir).stream("stream_messages"), output, run).awaitTermination()
-    return dedup.first_copy_table(spark, output).read()
+    messages = Store(spark, data_dir).stream("stream_messages", batch_files)
+    dedup.dedup_trades(messages, output, run).awaitTermination()
+    return dedup.FirstCopies(spark, output).read()
 
 
 def stream_trade_bars(
-    spark: SparkSession, data_dir: str, output: str | None = None, progress: str | None = None, live: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    progress: str | None = None,
+    live: bool = False,
+    batch_files: int = BATCH_FILES,
 ) -> DataFrame:
     """Ten-second trade flow bars from the trade stream, corrected when late trades come."""
     output, run = _locations(spark, output, progress, live)
-    bars.maintain_trade_bars(Store(spark, data_dir).stream("trades"), output, run).awaitTermination()
+    trades = Store(spark, data_dir).stream("trades", batch_files)
+    bars.maintain_trade_bars(trades, output, run).awaitTermination()
     return bars.trade_bar_table(spark, output).read()
 
 
 def stream_price_bars(
-    spark: SparkSession, data_dir: str, output: str | None = None, progress: str | None = None, live: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    progress: str | None = None,
+    live: bool = False,
+    batch_files: int = BATCH_FILES,
 ) -> DataFrame:
     """The last mid price per second from the book stream, whatever order the snapshots arrive in."""
     output, run = _locations(spark, output, progress, live)
-    bars.maintain_price_bars(Store(spark, data_dir).stream("orderbook"), output, run).awaitTermination()
+    books = Store(spark, data_dir).stream("orderbook", batch_files)
+    bars.maintain_price_bars(books, output, run).awaitTermination()
     return bars.price_bar_table(spark, output).read()
 
 
 def stream_collector_health(
-    spark: SparkSession, data_dir: str, output: str | None = None, progress: str | None = None, live: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    progress: str | None = None,
+    live: bool = False,
+    batch_files: int = BATCH_FILES,
 ) -> DataFrame:
     """Each venue connection's healthy stretches; a silence of over two minutes ends one."""
     output, run = _locations(spark, output, progress, live)
-    feeds = [Store(spark, data_dir).stream(feed) for feed in ("orderbook", "trades")]
+    feeds = [Store(spark, data_dir).stream(feed, batch_files) for feed in ("orderbook", "trades")]
     health.follow_connections(feeds, output, run).awaitTermination()
     return health.stretch_table(spark, output).read()
 
 
 def stream_equity_floor(
-    spark: SparkSession, data_dir: str, output: str | None = None, progress: str | None = None, live: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    progress: str | None = None,
+    live: bool = False,
+    batch_files: int = BATCH_FILES,
 ) -> DataFrame:
     """Each account's standing against its equity floor, and when it first breached it."""
     output, run = _locations(spark, output, progress, live)
-    equity_floor.watch_equity_floors(Store(spark, data_dir).stream("account_snapshots"), output, run).awaitTermination()
+    snapshots = Store(spark, data_dir).stream("account_snapshots", batch_files)
+    equity_floor.watch_equity_floors(snapshots, output, run).awaitTermination()
     return equity_floor.account_table(spark, output).read()
 
 
@@ -92,28 +136,41 @@ def stream_live_features(
     output: str | None = None,
     progress: str | None = None,
     live: bool = False,
+    batch_files: int = BATCH_FILES,
     symbols: list[str] | None = None,
 ) -> DataFrame:
     """Twenty features after every bus message, from three seconds of each feed, for all or only some ``symbols``."""
     output, run = _locations(spark, output, progress, live)
-    messages = Store(spark, data_dir).stream("stream_messages")
+    messages = Store(spark, data_dir).stream("stream_messages", batch_files)
     live_jobs.journal_features(messages, output, run, symbols).awaitTermination()
     return live_jobs.feature_table(spark, output).read()
 
 
 def stream_latest_state(
-    spark: SparkSession, data_dir: str, output: str | None = None, progress: str | None = None, live: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    progress: str | None = None,
+    live: bool = False,
+    batch_files: int = BATCH_FILES,
 ) -> DataFrame:
     """The latest live features of each instrument, and whether they are fresh."""
     output, run = _locations(spark, output, progress, live)
-    live_jobs.track_latest_state(Store(spark, data_dir).stream("stream_messages"), output, run).awaitTermination()
+    messages = Store(spark, data_dir).stream("stream_messages", batch_files)
+    live_jobs.track_latest_state(messages, output, run).awaitTermination()
     return live_jobs.state_table(spark, output).read()
 
 
 def stream_signals(
-    spark: SparkSession, data_dir: str, output: str | None = None, progress: str | None = None, live: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    progress: str | None = None,
+    live: bool = False,
+    batch_files: int = BATCH_FILES,
 ) -> DataFrame:
     """Long entry signals on fresh data, at most one per instrument every three seconds."""
     output, run = _locations(spark, output, progress, live)
-    live_jobs.emit_signals(Store(spark, data_dir).stream("stream_messages"), output, run).awaitTermination()
+    messages = Store(spark, data_dir).stream("stream_messages", batch_files)
+    live_jobs.emit_signals(messages, output, run).awaitTermination()
     return live_jobs.signal_table(spark, output).read()

@@ -5,12 +5,13 @@ have that folder keep it and the others catch up, so several tables written by o
 belongs to one stream and its progress folder. Nothing is ever rewritten or removed.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tickloom.operators.relational import first_per_key
+from tickloom.operators.relational import first_per_key, lookup, union_all
 from tickloom.sources import files
 from tickloom.sources.store import conform, empty_table
 
@@ -41,13 +42,18 @@ class AppendTable:
 
         Nothing comes before batch 0. Any other batch that is missing is an error, so lost state cannot pass for none.
         """
-        return self._load([self._folder(batch_id) for batch_id in batch_ids if batch_id >= 0])
+        return self.load([self._folder(batch_id) for batch_id in batch_ids if batch_id >= 0])
+
+    def history(self) -> DataFrame:
+        """The rows of all batches, with their id in column ``batch``."""
+        return self.load([self.root] if files.exists(self.spark, self.root) else [])
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._load([self.root] if files.exists(self.spark, self.root) else []).drop("batch")
+        return self.history().drop("batch")
 
-    def _load(self, folders: list[str]) -> DataFrame:
+    def load(self, folders: list[str]) -> DataFrame:
+        """The rows in some of the table's folders, with column ``batch``."""
         schema = f"{self.schema}, batch BIGINT"
         if not folders:
             return empty_table(self.spark, schema)
@@ -55,7 +61,7 @@ class AppendTable:
 
 
 class SnapshotTable(AppendTable):
-    """Every batch holds the whole table, which must be small. All but the last two batches may be expired."""
+    """Every batch holds the whole table, which must be small."""
 
     def before(self, batch_id: int) -> DataFrame:
         """The table as a batch found it, also when that batch is being replayed."""
@@ -66,18 +72,47 @@ class SnapshotTable(AppendTable):
         return self.batches([self.last_batch()]).drop("batch")
 
 
+@dataclass(frozen=True)
+class RevisedTable(AppendTable):
+    """An append table in which a batch can take back each key's earlier rows from some value of ``order`` on."""
+
+    keys: tuple[str, ...]
+    order: str
+
+    @property
+    def _revisions(self) -> AppendTable:
+        schema = empty_table(self.spark, self.schema).select(*self.keys, self.order).schema.toDDL()
+        return AppendTable(self.spark, f"{self.root}/_revisions/from", schema)
+
+    def revise(self, starts: DataFrame, batch_id: int) -> None:
+        """Void what earlier batches wrote at or after ``starts``, which has the keys and a value of ``order``."""
+        self._revisions.write(starts, batch_id)
+
+    def read(self) -> DataFrame:
+        """The rows that no later batch has taken back."""
+        if self._revisions.last_batch() < 0:
+            return super().read()
+        rows, on = self.history(), [*self.keys, "batch"]
+        later = Window.partitionBy(*self.keys).orderBy(F.desc("batch")).rangeBetween(Window.unboundedPreceding, -1)
+        marks = union_all([rows.select(*on).distinct(), self._revisions.history()])
+        cuts = marks.select(*on, F.min(self.order).over(later).alias("_cut")).where("_cut IS NOT NULL").distinct()
+        return lookup(rows, cuts, on, "left").where(f"_cut IS NULL OR {self.order} < _cut").select(*rows.columns[:-1])
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """Every batch holds the new values of the keys it changed, so a write costs no more than the batch.
 
-    The whole table is saved every ``COMPACT_EVERY`` batches, which bounds what a reader has to merge. Older folders may
-    then be expired.
+    Every ``COMPACT_EVERY`` batches, the changes are merged into the partitions that they touch, which bounds what a
+    reader has to merge; older changes may then be expired. ``partition`` is SQL for a coarse integer function of the
+    keys, such as their hour. The folder ``index`` tells which batch holds each partition's current version.
     """
 
     spark: SparkSession
     root: str
     schema: str
     keys: tuple[str, ...]
+    partition: str = "0"
 
     @property
     def _changes(self) -> AppendTable:
@@ -87,10 +122,30 @@ class UpsertTable:
     def _compacted(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.root}/compacted", self.schema)
 
+    @property
+    def _index(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.root}/index", "part BIGINT, version BIGINT")
+
+    def _versions_before(self, batch_id: int) -> dict[int, int]:
+        return dict(self._index.before(batch_id).collect()) if batch_id > 0 else {}
+
+    def _merge(self, changes: DataFrame, versions: Mapping[int, int]) -> DataFrame:
+        folders = [f"{self._compacted.root}/batch={version}/part={part}" for part, version in versions.items()]
+        rows = changes.unionByName(self._compacted.load(folders).drop("part"))
+        return first_per_key(rows, self.keys, ["-batch"]).drop("batch")
+
+    def _compact(self, batch_ids: range) -> None:
+        changes, versions, last = self._changes.batches(batch_ids), self._versions_before(batch_ids[0]), batch_ids[-1]
+        touched = {part: last for (part,) in changes.selectExpr(self.partition).distinct().collect()}
+        merged = self._merge(changes, {part: versions[part] for part in touched.keys() & versions.keys()})
+        writer = merged.withColumn("part", F.expr(self.partition)).write.partitionBy("part")
+        files.publish(self.spark, f"{self._compacted.root}/batch={last}", writer.parquet)
+        self._index.write(self.spark.createDataFrame(list((versions | touched).items()), self._index.schema), last)
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Upsert ``rows``, which hold each key at most once."""
         if batch_id and batch_id % COMPACT_EVERY == 0:
-            self._compacted.write(self.after(batch_id - 1), batch_id - 1)
+            self._compact(range(batch_id - COMPACT_EVERY, batch_id))
         if not self._changes.write(rows, batch_id):
             # A replayed batch must still be computed, or the stream's own state would not advance past it.
             rows.write.format("noop").mode("append").save()
@@ -98,11 +153,8 @@ class UpsertTable:
     def after(self, batch_id: int) -> DataFrame:
         """One row per key, as of the end of a batch."""
         first_change = batch_id - batch_id % COMPACT_EVERY
-        versions = self._changes.batches(range(first_change, batch_id + 1))
-        if batch_id > 0:
-            versions = versions.unionByName(self._compacted.batches([first_change - 1]))
-            versions = first_per_key(versions, self.keys, ["-batch"])
-        return versions.drop("batch")
+        changes = self._changes.batches(range(first_change, batch_id + 1))
+        return self._merge(changes, self._versions_before(first_change)) if batch_id > 0 else changes.drop("batch")
 
     def read(self) -> DataFrame:
         """One current row per key."""

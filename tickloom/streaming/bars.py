@@ -9,23 +9,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.features.bars import last_price_bars, trade_flow
 from tickloom.features.quotes import quotes
+from tickloom.functions.time import HOUR_MS
 from tickloom.schemas import SERIES
 from tickloom.sources.batch_tables import UpsertTable
 from tickloom.streaming.runner import StreamRun
 
 _BAR = ("bar_end", *SERIES)
+_HOUR = f"bar_end DIV {HOUR_MS}"
 _BAR_SCHEMA = "exchange_id STRING, symbol STRING, mkt_type STRING, bar_end BIGINT"
 
 
 def trade_bar_table(spark: SparkSession, root: str) -> UpsertTable:
     """The output of ``maintain_trade_bars``."""
     schema = f"{_BAR_SCHEMA}, signed_turnover DOUBLE, signed_amount DOUBLE, turnover DOUBLE, trade_count BIGINT"
-    return UpsertTable(spark, root, schema, _BAR)
+    return UpsertTable(spark, root, schema, _BAR, _HOUR)
 
 
 def price_bar_table(spark: SparkSession, root: str) -> UpsertTable:
     """The output of ``maintain_price_bars``."""
-    return UpsertTable(spark, root, f"{_BAR_SCHEMA}, last_mid DOUBLE, quote_count BIGINT", _BAR)
+    return UpsertTable(spark, root, f"{_BAR_SCHEMA}, last_mid DOUBLE, quote_count BIGINT", _BAR, _HOUR)
 
 
 def maintain_trade_bars(trades: DataFrame, output: str, run: StreamRun, width_s: int = 10) -> StreamingQuery:

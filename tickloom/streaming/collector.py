@@ -1,19 +1,22 @@
 """The collector: raw venue payloads in, validated and keyed messages out."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.ingest.messages import encode_payloads
 from tickloom.ingest.payloads import rejected
+from tickloom.operators.running import running, total
+from tickloom.operators.timeline import in_sorted_order
 from tickloom.schemas import TABLES
 from tickloom.session import concurrently, materialize, spread
-from tickloom.sources.batch_tables import AppendTable
+from tickloom.sources.batch_tables import AppendTable, SnapshotTable
 from tickloom.streaming.runner import StreamRun
 
-# Message ids leave this much room for the messages of one payload.
-IDS_PER_PAYLOAD = 2**20
+_NEXT_ID = "next_id BIGINT"
+_ORDER = ("local_timestamp", "payload_id", "messages")
 
 
 @dataclass(frozen=True)
@@ -35,20 +38,29 @@ class Collector:
         return AppendTable(self.spark, f"{self.output}/rejected_payloads.parquet", TABLES["rejected_payloads"])
 
     def start(self, payloads: DataFrame, run: StreamRun) -> StreamingQuery:
-        """Publish every record of every sound payload, repeated and late ones too."""
-        return run.start(payloads, self._publish)
+        """Publish every record of every sound payload, repeated and late ones too.
 
-    def _publish(self, payloads: DataFrame, batch_id: int) -> None:
+        Messages are numbered from 0 without gaps as they are published: batch by batch, and by time of receipt within.
+        """
+        return run.start(payloads, partial(self._publish, SnapshotTable(self.spark, f"{run.progress}/ids", _NEXT_ID)))
+
+    def _publish(self, counter: SnapshotTable, payloads: DataFrame, batch_id: int) -> None:
         encoded = materialize(encode_payloads(spread(payloads)))
-        # Id and time of publication follow from the payload, so a replay gives the same ones.
-        messages = encoded.selectExpr("*", "posexplode(messages) AS (message_no, message)").selectExpr(
-            f"try_add(try_multiply(payload_id, {IDS_PER_PAYLOAD}), message_no) AS msg_id",
+        first_id = counter.before(batch_id).first()[0] if batch_id else 0
+        # The order follows from the payloads alone, so a replay gives the same ids.
+        sound = encoded.where("array_size(messages) > 0").selectExpr("0 AS bus", *_ORDER)
+        ordered, timeline = in_sorted_order(sound, ["bus"], _ORDER)
+        counted = running(ordered, timeline, include_current=False, before=total("bigint(array_size(messages))"))
+        messages = counted.selectExpr("*", "posexplode(messages) AS (message_no, message)").selectExpr(
+            f"{first_id} + coalesce(before, 0) + message_no AS msg_id",
             "timestamp_millis(local_timestamp) AS published_at",
             "payload_id",
             "message.*",
         )
+        next_id = ordered.selectExpr(f"{first_id} + coalesce(sum(array_size(messages)), 0) AS next_id")
         concurrently(
             payloads.sparkSession,
             lambda: self.messages.write(messages, batch_id),
             lambda: self.quarantine.write(rejected(encoded), batch_id),
+            lambda: counter.write(next_id, batch_id),
         )

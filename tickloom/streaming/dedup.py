@@ -5,32 +5,51 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.ingest.messages import valid_records
+from tickloom.operators.relational import first_per_key, lookup
 from tickloom.schemas import SERIES
-from tickloom.sources.batch_tables import UpsertTable
+from tickloom.session import materialize, materialize_counted
+from tickloom.sources.batch_tables import AppendTable
 from tickloom.streaming.runner import StreamRun
 
 _TRADE = ("trade_id", *SERIES)
 
 
-def first_copy_table(spark: SparkSession, root: str) -> UpsertTable:
-    """The output of ``dedup_trades``."""
-    schema = """msg_id BIGINT, exchange_id STRING, symbol STRING, mkt_type STRING, trade_id STRING, timestamp BIGINT,
-        side STRING, price DOUBLE, amount DOUBLE"""
-    return UpsertTable(spark, root, schema, _TRADE)
+class FirstCopies:
+    """The output of ``dedup_trades``: first copies, appended, and corrections for a lower id that came after them."""
 
+    def __init__(self, spark: SparkSession, root: str):
+        schema = """msg_id BIGINT, exchange_id STRING, symbol STRING, mkt_type STRING, trade_id STRING,
+            timestamp BIGINT, side STRING, price DOUBLE, amount DOUBLE"""
+        self._firsts = AppendTable(spark, f"{root}/first_copies", schema)
+        self._corrections = AppendTable(spark, f"{root}/corrections", schema)
 
-def dedup_trades(messages: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
-    """Write the copy with the lowest ``msg_id`` of each trade; ``dropDuplicates`` would keep an arbitrary one.
+    def write(self, copies: DataFrame, batch_id: int) -> None:
+        """Store one batch of ``copies``, each marked whether it ``corrects`` an earlier one."""
+        copies, counts = materialize_counted(copies, corrections="corrects")
+        self._firsts.write(copies.where("NOT corrects"), batch_id)
+        if counts["corrections"]:
+            self._corrections.write(copies.where("corrects"), batch_id)
+
+    def read(self) -> DataFrame:
+        """One row per trade."""
+        if self._corrections.last_batch() < 0:
+            return self._firsts.read()
+        corrected = materialize(first_per_key(self._corrections.read(), _TRADE, ["msg_id"]))
+        return corrected.unionByName(lookup(self._firsts.read(), corrected, _TRADE, "left_anti", materialized=True))
 
-    While messages arrive in order, rows are only ever added. Should a lower id come later, it replaces the row.
-    """
+
+def dedup_trades(messages: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
+    """Write the copy with the lowest ``msg_id`` of each trade; ``dropDuplicates`` would keep an arbitrary one."""
     # A stream fixes current_timestamp() per micro-batch, replays included, so it tells which batch a copy came in.
     first_copies = (
         valid_records(messages, ["trades_spot", "trades_swap"])
         .withColumn("arrived", F.current_timestamp())
         .groupBy(*_TRADE)
-        .agg(F.expr("min(struct(msg_id, arrived, timestamp, side, price, amount)) AS copy"))
+        .agg(
+            F.expr("min(struct(msg_id, arrived, timestamp, side, price, amount)) AS copy"),
+            F.expr("min(arrived) AS first_arrived"),
+        )
         .where("copy.arrived = current_timestamp()")
-        .select(*_TRADE, "copy.*")
+        .selectExpr(*_TRADE, "copy.*", "first_arrived < copy.arrived AS corrects")
     )
-    return run.start(first_copies, first_copy_table(messages.sparkSession, output).write, "update")
+    return run.start(first_copies, FirstCopies(messages.sparkSession, output).write, "update")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tickloom.operators.relational import first_per_key, union_all
 from tickloom.session import materialize, ship_with_tasks
 from tickloom.sources.batch_tables import UpsertTable
 from tickloom.streaming.runner import StreamRun
@@ -32,16 +33,28 @@ def account_table(spark: SparkSession, root: str) -> UpsertTable:
     return UpsertTable(spark, root, schema, ("account_id",))
 
 
+def _lows_and_last(readings: pd.DataFrame) -> pd.DataFrame:
+    """Of each account's day, the record lows and the last reading. What goes from a part goes from the whole too."""
+    ordered = readings.sort_values(["updated_at", "snapshot_id"], ignore_index=True)
+    days = ordered.groupby(list(_ACCOUNT_DAY), dropna=False).ngroup()
+    equity = ordered["equity"].where(ordered["valid"], float("inf"))
+    lowest_before = equity.groupby(days).cummin().groupby(days).shift(fill_value=float("inf"))
+    return ordered[(equity < lowest_before) | ~days.duplicated(keep="last")]
+
+
+def thinned_readings(snapshots: DataFrame, rule: FloorRule = HARD_FLOORS) -> DataFrame:
+    """The readings that can matter, chosen where they are read so that a busy account's day is not shuffled whole."""
+    readings = rule.readings(snapshots).select(*_ACCOUNT_DAY, *_READING)
+    return readings.mapInPandas(lambda parts: map(_lows_and_last, parts), readings.schema)
+
+
 def _keep_record_lows(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Merge new readings into the day's state, a part at a time, and emit what is left of them all."""
-    kept = [pd.DataFrame(dict(zip(_READING, state.get)))] if state.exists else []
+    kept = [pd.DataFrame(dict(zip([*_ACCOUNT_DAY, *_READING], [*key, *state.get])))] if state.exists else []
     for part in arrivals:
-        day = pd.concat([*kept, part[list(_READING)]]).sort_values(["updated_at", "snapshot_id"], ignore_index=True)
-        equity = day["equity"].where(day["valid"], float("inf"))
-        is_record_low = equity < equity.cummin().shift(fill_value=float("inf"))
-        kept = [day[is_record_low | (day.index == len(day) - 1)]]
+        kept = [_lows_and_last(pd.concat([*kept, part]))]
     state.update(tuple(kept[0][name].tolist() for name in _READING))
-    yield kept[0].assign(**dict(zip(_ACCOUNT_DAY, key)))
+    yield kept[0]
 
 
 def watch_equity_floors(
@@ -49,8 +62,11 @@ def watch_equity_floors(
 ) -> StreamingQuery:
     """Keep one row per account: the status of its last snapshot, and when it first breached its floor."""
     spark = snapshots.sparkSession
-    day_schema = f"account_id BIGINT, risk_date DATE, last STRUCT<{_READING_SCHEMA}>, floor DOUBLE, breached_at BIGINT"
-    days = UpsertTable(spark, f"{run.progress}/account_days", day_schema, _ACCOUNT_DAY)
+    day = f"STRUCT<risk_date DATE, last STRUCT<{_READING_SCHEMA}>, floor DOUBLE, breached_at BIGINT>"
+    # Of an account's days only the last and those with a breach are kept, so this does not grow with its history.
+    standings = UpsertTable(
+        spark, f"{run.progress}/account_days", f"account_id BIGINT, days ARRAY<{day}>", ("account_id",)
+    )
     accounts = account_table(spark, output)
 
     def write(readings: DataFrame, batch_id: int) -> None:
@@ -60,26 +76,29 @@ def watch_equity_floors(
             .selectExpr("*", "element_at(readings, -1) AS last", "filter(readings, reading -> reading.valid) AS lows")
             .withColumn("floor", rule.floor(F.expr("get(lows, 0).wallet")))
             .withColumn("breached_at", F.expr("get(filter(lows, low -> low.equity <= floor), 0).updated_at"))
+            .drop("readings", "lows")
         )
-        days.write(changed, batch_id)
-        verdicts = (
-            days.after(batch_id)
-            .join(changed.select("account_id"), "account_id", "left_semi")
+        known = standings.after(batch_id - 1).join(changed.select("account_id"), "account_id", "left_semi")
+        versions = union_all([known.selectExpr("account_id", "inline(days)", "true AS is_old"), changed])
+        current = materialize(
+            first_per_key(versions, _ACCOUNT_DAY, ["is_old IS TRUE"])
             .groupBy("account_id")
-            .agg(
-                F.expr("max(last) AS last"),
-                F.expr("max_by(floor, risk_date) AS floor"),
-                F.min("breached_at").alias("breached_at"),
-            )
-            .selectExpr(
-                "*", "last.*", "IF(last.valid, floor, NULL) AS equity_floor", "breached_at IS NOT NULL AS breached"
-            )
+            .agg(F.expr("sort_array(collect_list(struct(risk_date, last, floor, breached_at))) AS days"))
+            .withColumn("days", F.expr("filter(days, (day, i) -> day.breached_at IS NOT NULL OR i = size(days) - 1)"))
+        )
+        standings.write(current, batch_id)
+        verdicts = current.selectExpr(
+            "account_id", "element_at(days, -1) AS today", "array_min(days.breached_at) AS breached_at"
+        ).selectExpr(
+            "*",
+            "today.last.*",
+            "IF(today.last.valid, today.floor, NULL) AS equity_floor",
+            "breached_at IS NOT NULL AS breached",
         )
         accounts.write(verdicts.withColumn("status", rule.status()), batch_id)
 
     record_lows = (
-        rule.readings(snapshots)
-        .select(*_ACCOUNT_DAY, *_READING)
+        thinned_readings(snapshots, rule)
         .groupBy(*_ACCOUNT_DAY)
         .applyInPandasWithState(
             _keep_record_lows,

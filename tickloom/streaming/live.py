@@ -1,11 +1,7 @@
 """Live features, the latest state per instrument, and entry signals, all from the message bus.
 
-Keyed stream state would send a busy instrument's whole micro-batch through one task. These jobs instead keep the few
-seconds that the features need in a small table, put them in front of each micro-batch, and run the chunked batch
-operators on the two together. That way the whole cluster can work off a backlog of any size.
-
-The bus must deliver each instrument's messages in ``msg_id`` order from one micro-batch to the next. An id at or below
-the highest one seen is taken for a redelivery.
+Messages count once each, in ``msg_id`` order per instrument, however they are delivered. When one arrives late, the
+rows after it are computed again and supersede the old ones, so read the outputs through the tables defined here.
 """
 
 from collections.abc import Collection
@@ -17,14 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.features import live
 from tickloom.ingest.messages import valid_records
 from tickloom.operators.chain import min_gap_sample
-from tickloom.operators.relational import first_per_key, lookup, union_all
+from tickloom.operators.relational import first_per_key, union_all
 from tickloom.operators.running import highest, running
 from tickloom.operators.timeline import Timeline, in_sorted_order
 from tickloom.research.signals import EdgeRule, edge_entries
 from tickloom.schemas import INSTRUMENT
 from tickloom.session import concurrently, materialize, spread
-from tickloom.sources.batch_tables import AppendTable, SnapshotTable
+from tickloom.sources.batch_tables import RevisedTable, SnapshotTable
 from tickloom.streaming.runner import StreamRun
+from tickloom.streaming.windows import LiveWindows
 
 MAX_FEATURE_AGE_MS = 3_000
 SIGNAL_PAUSE_MS = 3_000
@@ -33,10 +30,10 @@ _FEATURE_SCHEMA = ", ".join(f"{name} DOUBLE" for name in live.FEATURES)
 _SIGNAL_INPUTS = ("swap_obi_l1", "spot_obi_l1", "swap_ob_ofi_1s", "swap_trade_flow_1s")
 
 
-def feature_table(spark: SparkSession, root: str) -> AppendTable:
+def feature_table(spark: SparkSession, root: str) -> RevisedTable:
     """The output of ``journal_features``."""
     identity = "msg_id BIGINT, exchange_id STRING, symbol STRING, feature_ts BIGINT"
-    return AppendTable(spark, root, f"{identity}, {_FEATURE_SCHEMA}")
+    return RevisedTable(spark, root, f"{identity}, {_FEATURE_SCHEMA}", INSTRUMENT, "msg_id")
 
 
 def state_table(spark: SparkSession, root: str) -> SnapshotTable:
@@ -45,27 +42,11 @@ def state_table(spark: SparkSession, root: str) -> SnapshotTable:
     return SnapshotTable(spark, root, f"{identity}, {_FEATURE_SCHEMA}")
 
 
-def signal_table(spark: SparkSession, root: str) -> AppendTable:
+def signal_table(spark: SparkSession, root: str) -> RevisedTable:
     """The output of ``emit_signals``."""
     schema = """msg_id BIGINT, exchange_id STRING, symbol STRING, signal_ts BIGINT, side STRING, action STRING,
         expected_edge_bps DOUBLE, cost_bps DOUBLE, confidence DOUBLE, notional_usd DOUBLE, reason STRING"""
-    return AppendTable(spark, root, schema)
-
-
-def _advance(events: DataFrame, batch_id: int, run: StreamRun) -> DataFrame:
-    """Move the windows past one micro-batch of ``events`` and return the features of its new messages."""
-    windows = SnapshotTable(events.sparkSession, f"{run.progress}/windows", live.EVENT_SCHEMA)
-    held = windows.before(batch_id)
-    seen = held.groupBy(*INSTRUMENT).agg(F.expr("max(msg_id) AS seen_id"))
-
-    def unseen(rows: DataFrame) -> DataFrame:
-        if batch_id == 0:
-            return rows
-        return lookup(rows, seen, INSTRUMENT, "left").where("seen_id IS NULL OR msg_id > seen_id").drop("seen_id")
-
-    measured = live.measure_lists(held.unionByName(unseen(events)))
-    windows.write(live.still_held(measured), batch_id)
-    return unseen(live.live_features(measured))
+    return RevisedTable(spark, root, schema, INSTRUMENT, "msg_id")
 
 
 def journal_features(
@@ -76,7 +57,8 @@ def journal_features(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         events = live.live_events(valid_records(spread(batch), live.LIVE_TABLES), symbols)
-        journal.write(_advance(events, batch_id, run), batch_id)
+        features, rewind = LiveWindows(batch.sparkSession, run.progress).advance(events, batch_id)
+        rewind.publish(features, journal)
 
     return run.start(messages, write)
 
@@ -95,8 +77,8 @@ def track_latest_state(messages: DataFrame, output: str, run: StreamRun) -> Stre
         now = clock.before(batch_id + 1).selectExpr("unix_millis(published_at)").first()[0]
 
         records = materialize(valid_records(spread(batch)))
-        features = _advance(live.live_events(records), batch_id, run)
-        candidates = union_all([state.before(batch_id), records.select(*INSTRUMENT).distinct(), features])
+        features, rewind = LiveWindows(batch.sparkSession, run.progress).advance(live.live_events(records), batch_id)
+        candidates = union_all([rewind.carried(state), records.select(*INSTRUMENT).distinct(), features])
         newest = first_per_key(candidates, INSTRUMENT, ["msg_id IS NULL", "-msg_id"])
         is_fresh = (F.lit(now) - F.col("feature_ts") <= MAX_FEATURE_AGE_MS).eqNullSafe(True)
         state.write(newest.withColumn("is_fresh", is_fresh), batch_id)
@@ -111,7 +93,8 @@ def emit_signals(messages: DataFrame, output: str, run: StreamRun, rule: EdgeRul
 
     def write(batch: DataFrame, batch_id: int) -> None:
         events = live.live_events(valid_records(spread(batch), live.LIVE_TABLES))
-        fresh = _advance(events, batch_id, run).where(f"published_ms - feature_ts <= {MAX_FEATURE_AGE_MS}")
+        features, rewind = LiveWindows(batch.sparkSession, run.progress).advance(events, batch_id)
+        fresh = features.where(f"published_ms - feature_ts <= {MAX_FEATURE_AGE_MS}")
         candidates = edge_entries(fresh, rule).withColumns(
             {
                 "signal_ts": F.col("published_ms"),
@@ -120,12 +103,12 @@ def emit_signals(messages: DataFrame, output: str, run: StreamRun, rule: EdgeRul
                 "reason": F.format_string(" ".join(f"{name}=%.4f" for name in _SIGNAL_INPUTS), *_SIGNAL_INPUTS),
             }
         )
-        earlier = last_signals.before(batch_id)
+        earlier = rewind.carried(last_signals)
         candidates = materialize(candidates.selectExpr(*earlier.columns, "true AS is_new"))
         emitted = materialize(throttle(union_all([earlier, candidates])))
         concurrently(
             events.sparkSession,
-            lambda: signals.write(emitted.where("is_new"), batch_id),
+            lambda: rewind.publish(emitted.where("is_new"), signals),
             lambda: last_signals.write(first_per_key(emitted, INSTRUMENT, ["-msg_id"]), batch_id),
         )
 
