@@ -12,26 +12,35 @@ from tickloom.operators.spans import extremes_around
 from tickloom.operators.timeline import BY_INSTRUMENT
 from tickloom.research.labels import SAMPLE_GAP_MS, ExcursionLabels, MoveLabels
 from tickloom.schemas import INSTRUMENT
-from tickloom.session import materialize
+from tickloom.session import materialize, store
 
 TARGET = "volatility_trigger"
 TRAIN = "train"
 TEST = "test"
 
 
-def training_set(
-    features: DataFrame,
+def complete_rows(features: DataFrame) -> DataFrame:
+    """The taker ``features`` without any null. They are stored by column, as most readers want only a few."""
+    return store(without_nulls(features))
+
+
+def training_set(features: DataFrame) -> DataFrame:
+    """The ``labelled_samples`` of the taker ``features``."""
+    return labelled_samples(complete_rows(features))
+
+
+def labelled_samples(
+    complete: DataFrame,
     gap_ms: int = SAMPLE_GAP_MS,
     moves: MoveLabels = MoveLabels(),
     excursions: ExcursionLabels = ExcursionLabels(),
 ) -> DataFrame:
-    """Sample the complete rows of the taker ``features`` at least ``gap_ms`` apart, and label each sample.
+    """Sample the ``complete_rows`` at least ``gap_ms`` apart, and label each sample.
 
     Labels see only complete rows. A sample is dropped if its instrument's data ends before the longest hold does, or
     if no quote follows within that time.
     """
-    complete = materialize(without_nulls(features))
-    ticks = materialize(complete.select("seq", *INSTRUMENT, "timestamp", "mid_price_swap", "best_bid"))
+    ticks = complete.select("seq", *INSTRUMENT, "timestamp", "mid_price_swap", "best_bid")
     ends = ticks.groupBy(*INSTRUMENT).agg(F.expr("max(timestamp) AS last_timestamp"))
     sampled = min_gap_sample(ticks, BY_INSTRUMENT, gap_ms).join(ends, list(INSTRUMENT))
     in_time = sampled.where(f"last_timestamp - timestamp >= {excursions.max_hold_ms}")
