@@ -1,5 +1,8 @@
 """The split, the fitted model and its measures."""
 
+from collections import defaultdict, deque
+from operator import itemgetter
+
 import numpy as np
 import pytest
 
@@ -9,6 +12,7 @@ from tickloom.plans import model as jobs
 from tickloom.plans import sql
 from tickloom.research.classifier import FEATURES, VolatilityModel, score_metrics
 from tickloom.research.training import TARGET, label_balance, purged_split
+from tickloom.sources.scope import Scope
 
 SAMPLES = f"timestamp BIGINT, past_range_bps_5m DOUBLE, {TARGET} INT"
 
@@ -131,3 +135,33 @@ def test_from_the_sample_feeds_to_scores_and_reports(full_spark, data_dir, tmp_p
     }
     for table in (full_spark.read.parquet(str(tmp_path / "metrics")), jobs.classifier_metrics(full_spark, data_dir)):
         assert {row.pop("split"): row for row in dicts(table)} == expected
+
+
+def test_forecasts_cover_every_quiet_row_and_a_saved_model_is_not_fitted_again(
+    full_spark, data_dir, tmp_path, monkeypatch
+):
+    forecasts = dicts(jobs.volatility_forecasts(full_spark, data_dir, model=str(tmp_path)), "seq")
+    splits = {row["seq"]: row["split"] for row in run_sql(sql.statement("purged_split"), data_dir).to_pylist()}
+    samples = run_sql(sql.statement("training_set"), data_dir).to_pylist()
+    means, scales, weights = optimum([row for row in samples if splits[row["seq"]] == "train"], FEATURES)
+
+    expected, recent = {}, defaultdict(deque)
+    complete = run_sql(sql.statement("taker_features"), data_dir).drop_null().to_pylist()
+    for row in sorted(complete, key=itemgetter("timestamp", "seq")):
+        past = recent[row["exchange_id"], row["symbol"]]
+        past.append(row)
+        while past[0]["timestamp"] < row["timestamp"] - 300_000:
+            past.popleft()
+        mids = [earlier["mid_price_swap"] for earlier in past]
+        row["past_range_bps_5m"] = (max(mids) - min(mids)) / mids[-1] * 10_000
+        if row["past_range_bps_5m"] < 12:
+            margin = (np.array([row[name] for name in FEATURES]) - means) / scales @ weights[:-1] + weights[-1]
+            expected[row["seq"]] = row["past_range_bps_5m"], 1 / (1 + np.exp(-margin))
+    assert [row["seq"] for row in forecasts] == sorted(expected) != []
+    found = [(row["past_range_bps_5m"], row["probability"]) for row in forecasts]
+    assert np.allclose(found, [expected[row["seq"]] for row in forecasts], rtol=0, atol=1e-3)
+
+    monkeypatch.delattr(VolatilityModel, "fit")
+    symbol = forecasts[0]["symbol"]
+    again = dicts(jobs.volatility_forecasts(full_spark, data_dir, Scope(symbols=[symbol]), str(tmp_path)), "seq")
+    assert again == [pytest.approx(row) for row in forecasts if row["symbol"] == symbol]

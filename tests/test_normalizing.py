@@ -5,12 +5,13 @@ import zipfile
 
 import pytest
 
-from tests.builders import BTC, DAY, MIDNIGHT, archive, book, dicts, feed_row, frame, message, trade
+from tests.builders import BTC, DAY, MIDNIGHT, add_file, archive, book, dicts, feed_row, frame, message, trade
 from tickloom.functions import parsing
 from tickloom.ingest import archives, payloads
 from tickloom.ingest.messages import decode_messages, encode_payloads
-from tickloom.plans.ingest import rejected_payloads, trade_gap_repair
+from tickloom.plans.ingest import rejected_payloads, retained_messages, trade_gap_repair
 from tickloom.sources.zip_archives import open_archives
+from tickloom.trading.journal import scan_journal
 
 RECEIVED = 999
 
@@ -47,7 +48,7 @@ def judge_all(spark, judge, channel, cases):
         (parsing.integer, {"007": 7, "-3": -3, "3.0": None, " 3": None, "9" * 20: None}),
         (parsing.whole_number, {"5": 5, "5.0": 5, "1.7E12": 17 * 10**11, "5.5": None, "true": None, "9" * 20: None}),
         (
-            lambda text: parsing.json_numbers(parsing.json_document(text), ""),
+            lambda text: parsing.json_numbers("document", ""),
             {"[]": [], '[1, "2.5", 3e1]': [1, 2.5, 30], '["1,5"]': None, "[1, null]": None, "[true]": None}
             | {
                 '"[1]"': None,
@@ -62,10 +63,39 @@ def judge_all(spark, judge, channel, cases):
     ],
 )
 def test_readers_accept_only_what_fits(spark, read, cases):
-    texts = frame(spark, "text STRING", ({"text": text} for text in cases))
+    texts = parsing.with_document(frame(spark, "text STRING", ({"text": text} for text in cases)), "text")
     assert {row["text"]: row["value"] for row in dicts(texts.selectExpr("text", f"{read('text')} AS value"))} == cases
 
 
+def test_every_json_reader_refuses_trailing_text_and_takes_the_last_of_a_repeated_name(spark):
+    plain = spark.newSession()
+
+    def variants(record: object) -> list[str]:
+        """The record with a price of 1 before its own, and then with several things after its end."""
+        text = json.dumps(record).replace('"price"', '"price": 1, "x": 1, "x": 2, "price"')
+        return [text + ending for ending in (" ", ',"x":{}', '},{"x":{}', "]{}", ",{}", ",0]{}", ', "ctx": {"a":1}')]
+
+    def accepted(rows, key: str) -> list[tuple]:
+        return [(row[key], row["price"]) for row in dicts(rows)]
+
+    sent = [{**message(n, "trades", trade(1, 5)), "data": text} for n, text in enumerate(variants(trade(1, 5)))]
+    decoded = decode_messages(frame(plain, "stream_messages", sent))
+    assert accepted(decoded.where("status <> 'bad_json'"), "msg_id") == [(0, 100)]
+
+    raw = variants([{"id": "7", "timestamp": 5, "side": "buy", "price": 100, "amount": 1}])
+    raw = frame(plain, "venue_payloads", payload_rows("trades", [("opal swap", text, None) for text in raw]))
+    assert accepted(payloads.accepted(payloads.judge_trades(raw)), "payload_id") == [(0, 100)]
+
+    execution = {"uid": "UID", "timestamp": MIDNIGHT, "price": 100, "quantity": 1}
+    pages = variants({"elements": [{"event": {"Execution": {"execution": execution}}}]})
+    pages = archive((page.replace("UID", str(n)) for n, page in enumerate(pages)), 0, kind="pages")
+    assert accepted(archives.paged_trades(frame(plain, "archive_lines", pages)), "line_id") == [(0, 100)]
+
+    opens = variants({"ts": 5, "symbol": "BTC/USDT", "price": 100, "qty": 1})
+    lines = ({"line_id": n, "line": f"[TRADE_OPEN] {text}"} for n, text in enumerate(opens))
+    assert accepted(scan_journal(frame(plain, "journal_lines", lines)), "line_id") == [(0, 100)]
+
+
 def test_books(spark):
     sides = {"bids": [[10, "1.5", 7]], "asks": [[11, 2]]}
     deep = [[100 + level, 1] for level in range(20)] + [["n/a", 1]]
@@ -240,3 +270,29 @@ def test_zip_archives_give_back_every_line_in_order(spark, tmp_path):
     assert [(row["line_no"], row["line"]) for row in found] == list(enumerate(lines, 1))
     assert found[0].items() >= {**BTC, "archive_date": DAY, "file_name": "day.csv"}.items()
     assert trade_gap_repair(spark, str(tmp_path)).count() == 25_000
+
+
+def test_the_earlier_zip_wins_a_trade_whatever_the_sizes(spark, tmp_path):
+    series = tmp_path / "archives/exchange_id=basalt/mkt_type=swap/symbol=BTC%2FUSDT/kind=trades"
+    zips = [("2025-03-03", "b", 500, "12"), ("2025-03-03", "a", 0, "1"), ("2025-03-04", "a", 50_000, "123")]
+    for price, (day, name, padding, trade_ids) in enumerate(zips, 1):
+        (series / f"archive_date={day}").mkdir(parents=True, exist_ok=True)
+        with zipfile.ZipFile(series / f"archive_date={day}/{price}.zip", "w") as packed:
+            packed.writestr(f"{name}.csv", "".join(f"{n},{price},1,1,1,true\n" for n in trade_ids) + "x" * padding)
+    assert [row["price"] for row in dicts(trade_gap_repair(spark, str(tmp_path)), "trade_id")] == [2, 1, 3]
+
+
+def test_a_file_summary_counts_all_lines_but_sums_only_usable_trades(spark):
+    lines = archive(["id,price", "1,10,2,20,7,true", "1,10,2,20,7,true", "2,10,0.5,5,3,true", "3,0,9,0,1,true", ""])
+    summary = archives.trade_file_summary(frame(spark, "archive_lines", lines + archive(["cut,"], 100)))
+    assert [tuple(row.values()) for row in dicts(summary, "file_name")] == [
+        ("file-1.csv", 6, 3, 3, 7, 4.5),
+        ("file-100.csv", 1, 0, None, None, None),
+    ]
+
+
+def test_a_capped_bus_retains_the_highest_distinct_ids_of_each_key(spark, tmp_path):
+    sent = [message(n, "trades", trade(0, 0)) for n in (5, 9, 9, 1, 7)] + [message(2, "orderbook", book(0, 0))]
+    add_file(tmp_path, "stream_messages", sent)
+    retained = dicts(retained_messages(spark, str(tmp_path), max_length=2))
+    assert {row["msg_id"]: row["recency"] for row in retained} == {9: 1, 7: 2, 2: 1}

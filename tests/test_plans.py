@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from tests.builders import DAY
 from tickloom.ingest.consolidate import ClosingDay
+from tickloom.operators import relational
 from tickloom.operators.asof import Feed, asof_join
+from tickloom.operators.first_touch import first_touch
 from tickloom.operators.rolling import rolling_rows, window_extremes, window_moments
 from tickloom.operators.running import number_rows
 from tickloom.operators.timeline import Timeline
 from tickloom.plans import features, ingest, research, trading
 from tickloom.session import shared_folder
+from tickloom.sources.scope import Scope
 from tickloom.sources.store import Store
 
 BY_KEY = Timeline(("key",), max_chunk_rows=20_000)
@@ -58,6 +61,27 @@ def test_filters_and_column_choices_reach_the_scan(spark, data_dir, capsys):
     assert "GreaterThanOrEqual(timestamp," in closing
 
 
+def test_scopes_and_slices_reach_the_scan(spark, data_dir, capsys):
+    scoped = plan_of(features.book_metrics(spark, data_dir, Scope(["opal"], ["A/B", "C/D"], DAY)), capsys)
+    assert all(pushed in scoped for pushed in ("EqualTo(exchange_id,opal)", "In(symbol,", "LessThan(timestamp,"))
+    sliced = plan_of(ingest.table_slice(spark, data_dir), capsys)
+    assert all(pushed in sliced for pushed in ("EqualTo(symbol,BTC/USDT)", "EqualTo(mkt_type,spot)", "LessThan(time"))
+
+
+def test_entries_that_all_exit_at_one_quote_stay_spread_over_the_tasks(spark):
+    path = spark.range(30_001).selectExpr("1 AS key", "id AS row_no", "IF(id = 30000, 2D, 1D) AS price")
+    closed = first_touch(path.where("price = 1").drop("price"), path, ["key"], lambda quote: quote["price"] > 1)
+    tasks = closed.groupBy(F.spark_partition_id()).agg(F.expr("count_if(touch.row_no = 30000) AS exits")).collect()
+    assert sum(task["exits"] for task in tasks) == 30_000 and max(task["exits"] for task in tasks) < 21_000
+
+
+def test_lookups_give_the_same_rows_beyond_the_broadcast_limit(spark, monkeypatch, capsys):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", 0)
+    rows, chosen = spark.range(100), spark.range(0, 200, 40)
+    for kept in (relational.keep_ids(rows, chosen, "id"), relational.lookup(rows, chosen, ["id"])):
+        assert "Broadcast" not in plan_of(kept, capsys) and sorted(row["id"] for row in kept.collect()) == [0, 40, 80]
+
+
 @pytest.mark.parametrize(
     ("job", "shuffles"),
     [

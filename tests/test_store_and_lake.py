@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import DAY, MIDNIGHT, add_file, archive, book, dicts, feed_row, frame, trade
+from tickloom import cli
 from tickloom.functions.time import DAY_MS
 from tickloom.ingest.archives import official_trades
 from tickloom.ingest.audit import reconcile_trades
@@ -15,8 +16,9 @@ from tickloom.ingest.consolidate import ClosingDay
 from tickloom.ingest.repair import Repair
 from tickloom.plans import features, ingest, trading
 from tickloom.session import materialize
-from tickloom.sources.feeds import open_feeds, table_slice
+from tickloom.sources.feeds import open_feeds
 from tickloom.sources.lake import Lake
+from tickloom.sources.scope import Scope, Slice
 from tickloom.sources.store import Store
 
 
@@ -58,11 +60,50 @@ def test_days_that_were_not_chosen_are_never_opened(spark, tmp_path, three_days)
     assert seqs(Lake(spark, str(tmp_path), days=2).table("trades")) == [2, 3, 4, 5]
 
 
-def test_raw_tables_serve_the_same_recent_days_and_slices(spark, tmp_path, three_days):
-    Store(spark, str(tmp_path)).append("trades", three_days)
-    assert seqs(open_feeds(spark, str(tmp_path), days=2).table("trades")) == [2, 3, 4, 5]
-    assert seqs(table_slice(three_days, ["seq"], day=DAY)) == [1, 4]
-    assert seqs(table_slice(three_days, start_ms=MIDNIGHT, end_ms=MIDNIGHT + 7 * DAY_MS, symbol="BTC/USDT")) == [1, 2]
+def test_recent_days_are_numbered_in_time_order_across_days(spark, tmp_path, three_days):
+    ties = frame(spark, "trades", [trade(9, MIDNIGHT + 3 * DAY_MS), trade(0, MIDNIGHT + 7 * DAY_MS + 1)])
+    Lake(spark, str(tmp_path)).write("trades", three_days.union(ties))
+    numbered = dicts(Lake(spark, str(tmp_path), days=2).numbered("trades"))
+    assert {row["seq"]: row["row_no"] for row in numbered} == {2: 0, 9: 1, 3: 2, 0: 3, 4: 0, 5: 0}
+
+
+def test_raw_tables_and_the_lake_serve_the_same_scopes(spark, tmp_path, three_days):
+    raw, lake = str(tmp_path / "raw"), str(tmp_path / "lake")
+    Store(spark, raw).append("trades", three_days)
+    Lake(spark, lake).write("trades", three_days)
+    cases = {
+        Scope(days=2): [2, 3, 4, 5],
+        Scope(date=DAY): [1, 4],
+        Scope(("basalt", "opal"), ("BTC/USDT", ""), days=1): [3, 5],
+        Scope(("opal",)): [],
+    }
+    for root in (raw, lake):
+        assert {scope: seqs(open_feeds(spark, root, scope).table("trades")) for scope in cases} == cases
+
+
+def test_slices_end_before_a_time_but_at_an_id_and_compare_ids_as_numbers(spark, tmp_path):
+    ids = ["8", "9", "010", "100", "101", "+50", "5e1", "٥٠", "50\n", "9" * 19]
+    add_file(tmp_path, "trades", [trade(n, n, trade_id=each) for n, each in enumerate(ids)])
+    add_file(tmp_path, "trades", [trade(50, 2, mkt_type="spot")])
+
+    def sliced(*span) -> list[int]:
+        return seqs(ingest.table_slice(spark, str(tmp_path), slices=[Slice("basalt", "BTC/USDT", "swap", *span)]))
+
+    assert (sliced("id", 9, 100), sliced("time", 2, 4), sliced("time", 4, 4)) == ([1, 2, 3], [2, 3], [])
+
+
+def test_commands_take_a_scope_or_slices_and_insist_on_an_output(spark, tmp_path, capsys):
+    add_file(tmp_path, "orderbook", [book(1, MIDNIGHT), book(2, MIDNIGHT - 1), book(3, MIDNIGHT, symbol="ETH/USDT")])
+    chosen = {
+        "book_metrics": ["--symbols", "BTC/USDT", "--date", str(DAY)],
+        "table_slice": ["--table", "orderbook", "--slices", f"basalt,BTC/USDT,swap,time,{DAY},{MIDNIGHT + 1}"],
+    }
+    for job, options in chosen.items():
+        cli.main([job, str(tmp_path), *options, "--save", str(tmp_path / job)])
+        assert seqs(spark.read.parquet(str(tmp_path / job))) == [1]
+    with pytest.raises(SystemExit):
+        cli.main(["daily_consolidate", str(tmp_path)])
+    assert "required: --output" in capsys.readouterr().err
 
 
 def test_existing_days_are_skipped_unless_overwritten(spark, tmp_path, three_days):
@@ -166,7 +207,38 @@ def test_a_nightly_close_resumes_between_its_stages_and_then_changes_nothing(spa
     assert data_files(output) == written
 
 
-def test_feature_jobs_read_the_lake_like_the_raw_tables(spark, tmp_path):
+def test_a_nightly_close_completes_a_day_that_was_exported_unfinished(spark, tmp_path):
+    raw, lake = tmp_path / "raw", tmp_path / "lake"
+    add_file(raw, "trades", [trade(1, MIDNIGHT + 1), trade(6, MIDNIGHT - 1), trade(7, MIDNIGHT, symbol="ETH/USDT")])
+    ingest.daily_consolidate(spark, str(raw), str(lake))
+    before = data_files(lake)
+    add_file(raw, "trades", [trade(2, MIDNIGHT + 2), trade(8, MIDNIGHT + DAY_MS)])
+    elsewhere = {"archive_date": dt.date(2025, 1, 1)}
+    earlier, later = official(4, first_id=1, **elsewhere), official(5, first_id=200, **elsewhere)
+    broken = archive(["3,,1,1,1,false"], 2, **elsewhere)
+    add_file(raw, "archive_lines", earlier + broken + official(1, 2, 3, 4, 5, first_id=100) + later)
+
+    closed = dicts(ingest.nightly_close(spark, str(raw), str(tmp_path / "out"), str(lake)), "symbol")
+    assert [(row["row_count"], row["patched_rows"]) for row in closed] == [(4, 2), (1, 0)]
+    assert sorted(row["trade_id"] for row in dicts(Lake(spark, str(lake)).table("trades"))) == list("123567")
+    assert len(before.items() & data_files(lake).items()) == 2
+
+
+def test_finished_days_are_exported_once_and_the_present_one_never(spark, tmp_path):
+    days = [(venue, day) for venue in ("basalt", "opal") for day in (-2, -1, 0, 1)]
+    add_file(tmp_path, "trades", [trade(n, MIDNIGHT + d * DAY_MS, exchange_id=v) for n, (v, d) in enumerate(days)])
+
+    def export(**options) -> list[tuple]:
+        written = dicts(ingest.finished_day_export(spark, str(tmp_path), str(tmp_path / "lake"), **options))
+        return sorted((row["exchange_id"], (row["lake_date"] - DAY).days, row["run_no"]) for row in written)
+
+    assert export(venues=["opal"], catch_up=False) == [("opal", -1, 1)]
+    assert export() == [("basalt", -2, 2), ("basalt", -1, 2), ("basalt", 0, 1), ("opal", -2, 2)]
+    written = data_files(tmp_path)
+    assert export() == [] and data_files(tmp_path) == written
+
+
+def test_feature_jobs_read_the_lake_like_the_raw_tables_but_spare_its_ladders(spark, tmp_path, capsys):
     raw, lake = tmp_path / "raw", str(tmp_path / "lake")
     add_file(raw, "orderbook", [book(1, MIDNIGHT - 5, mkt_type="spot", bid=99.0), book(2, MIDNIGHT + 5)])
     add_file(raw, "mark_price", [feed_row(1, MIDNIGHT, mark_price=100.25)])
@@ -174,6 +246,8 @@ def test_feature_jobs_read_the_lake_like_the_raw_tables(spark, tmp_path):
     [from_lake] = dicts(features.basis_premium(spark, lake))
     assert [from_lake] == dicts(features.basis_premium(spark, str(raw)))
     assert (from_lake["basis"], from_lake["premium_discount"]) == (0.5, 0.25)
+    features.last_price_bars(spark, lake).explain("formatted")
+    assert "bid_prices" not in capsys.readouterr().out
 
 
 def test_recording_orders_again_adds_only_new_events(spark, tmp_path):

@@ -1,6 +1,6 @@
 """Run any job from the command line: ``python -m tickloom JOB DATA_DIR [options]``.
 
-A job's options are the keyword parameters of its function in ``tickloom.plans``.
+A job's options are the keyword parameters of its function in ``tickloom.plans``, with a ``scope`` given by its fields.
 """
 
 import argparse
@@ -9,7 +9,9 @@ import inspect
 from collections.abc import Sequence
 
 from tickloom.plans.catalog import JOBS
-from tickloom.session import get_session, workspace
+from tickloom.schemas import FEEDS
+from tickloom.session import get_session
+from tickloom.sources.scope import EVERYTHING, Scope, Slice
 
 
 def _epoch_ms(text: str) -> int:
@@ -20,20 +22,33 @@ def _epoch_ms(text: str) -> int:
     return round(moment.replace(tzinfo=moment.tzinfo or dt.UTC).timestamp() * 1_000)
 
 
+def _slice(text: str) -> Slice:
+    *series, kind, start, end = text.split(",")
+    bound = _epoch_ms if kind == "time" else int
+    return Slice(*series, kind, bound(start), bound(end))
+
+
 _OPTIONS = {
     "days": {"type": int, "help": "use only each series' most recent DAYS days; 0 means all"},
-    "output": {"help": "the folder that the job writes to"},
+    "output": {"required": True, "help": "the folder that the job writes to"},
+    "model": {"required": True, "help": "the folder of the saved model, which is fitted first if there is none"},
     "progress": {"help": "the folder in which a stream keeps its progress and state"},
     "live": {"action": "store_true", "help": "keep following the input instead of stopping once caught up"},
+    "batch_files": {"type": int, "help": "the most input files that one micro-batch takes"},
+    "venues": {"nargs": "+", "help": "use only these venues"},
     "symbols": {"nargs": "+", "help": "use only these symbols"},
     "lake": {"help": "the folder of the daily lake"},
     "overwrite": {"action": "store_true", "help": "replace the days that the lake has already"},
-    "date": {"type": dt.date.fromisoformat, "help": "the day to close"},
+    "date": {"type": dt.date.fromisoformat, "help": "the one UTC day to use"},
+    "catch_up": {"action": argparse.BooleanOptionalAction, "help": "also export the earlier days that are missing"},
     "today": {"type": dt.date.fromisoformat, "help": "the present day"},
     "start_ms": {"type": _epoch_ms, "help": "the earliest time, in epoch milliseconds or ISO format"},
     "end_ms": {"type": _epoch_ms, "help": "the latest time, in epoch milliseconds or ISO format"},
     "gap_ms": {"type": int, "help": "the least time between two samples"},
     "max_length": {"type": int, "help": "how many messages each key retains"},
+    "table": {"choices": FEEDS, "help": "the feed to read"},
+    "columns": {"nargs": "+", "help": "the columns to read"},
+    "slices": {"type": _slice, "nargs": "+", "required": True, "help": "VENUE,SYMBOL,MARKET,time|id,START,END"},
 }
 
 # Tables that a job leaves in its output folder, to be shown after its result.
@@ -52,9 +67,12 @@ def build_parser() -> argparse.ArgumentParser:
         summary = job.__doc__.splitlines()[0].replace("``", "")
         command = commands.add_parser(name, help=summary.replace("%", "%%"), description=summary)
         command.add_argument("data_dir", help="the folder that holds the input")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            flag = "--" + parameter.name.replace("_", "-")
-            command.add_argument(flag, default=parameter.default, **_OPTIONS[parameter.name])
+        defaults = {each.name: each.default for each in list(inspect.signature(job).parameters.values())[2:]}
+        if "scope" in defaults:
+            command.set_defaults(scope=defaults.pop("scope"))
+            defaults |= vars(EVERYTHING)
+        for option, default in defaults.items():
+            command.add_argument("--" + option.replace("_", "-"), default=default, **_OPTIONS[option])
         command.add_argument("--save", help="write the whole result as Parquet to this new folder")
         command.add_argument("--show", type=int, default=20, help="how many rows of each table to print")
     return parser
@@ -64,10 +82,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that ``argv`` names, and save or print its result."""
     options = vars(build_parser().parse_args(argv))
     name, save, show = options.pop("job"), options.pop("save"), options.pop("show")
-    spark = get_session()
-    if "output" in options:
-        options["output"] = workspace(spark, options["output"])
+    if "scope" in options:
+        options["scope"] = Scope(**{field: options.pop(field) for field in vars(EVERYTHING)})
 
+    spark = get_session()
     result = JOBS[name](spark, **options)
     if save:
         result.write.parquet(save)

@@ -20,14 +20,19 @@ _IMBALANCE = "obi_l"
 
 
 def with_book_metrics(books: DataFrame) -> DataFrame:
-    """Add the top of the book, spread, micro price, and the price and impact of buying the whole ask ladder."""
+    """Add the top of the book, spread, micro price, and the price and impact of buying the whole ask ladder.
+
+    Those that the books have already, as the lake's do, are left alone, so that the ladders need not be read for them.
+    """
     from_ladders = {**book.top_of_book(), "sim_buy_price_avg": book.ladder_buy_price()}
     derived = {
         "spread_bps": book.spread_bps(),
         "micro_price": book.micro_price(),
         "buy_impact_bps": change_bps("sim_buy_price_avg", "mid_price"),
     }
-    return books.withColumns(from_ladders).withColumns(derived)
+    for metrics in (from_ladders, derived):
+        books = books.withColumns({name: value for name, value in metrics.items() if name not in books.columns})
+    return books
 
 
 def with_imbalances(books: DataFrame, depths: Sequence[int] = IMBALANCE_DEPTHS, epsilon: float = 0.0) -> DataFrame:

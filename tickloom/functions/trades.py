@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# SQL for a trade id as a number; null unless it is 1 to 18 ASCII digits.
+NUMERIC_ID = "IF(trade_id RLIKE r'\\A[0-9]{1,18}\\z', try_cast(trade_id AS BIGINT), NULL)"
+
 
 def is_valid_trade() -> Column:
     """Whether something really changed hands."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.parsing import integer
 from tickloom.functions.time import DAY_MS, MINUTE_MS, floor_to, utc_day
+from tickloom.functions.trades import NUMERIC_ID
 from tickloom.operators.relational import first_per_key, lookup, union_all
 from tickloom.operators.running import highest, running
 from tickloom.operators.timeline import Timeline
@@ -87,14 +88,13 @@ def reconcile_trades(official: DataFrame, stored: DataFrame, decimals: int = 8)
 
 def feed_summary(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, time range and numeric trade id range per feed, market and venue."""
-    numeric_id = "IF(trade_id RLIKE r'\\A[0-9]{1,18}\\z', try_cast(trade_id AS BIGINT), NULL)"
     rows = union_all(
         table.selectExpr(
             f"'{feed}' AS feed",
             "mkt_type",
             "exchange_id",
             "timestamp",
-            f"{numeric_id if 'trade_id' in table.columns else 'bigint(NULL)'} AS numeric_id",
+            f"{NUMERIC_ID if 'trade_id' in table.columns else 'bigint(NULL)'} AS numeric_id",
         )
         for feed, table in feeds.items()
     )

@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.features.quotes import with_book_metrics
-from tickloom.functions.time import utc_day, within_day
+from tickloom.functions.time import DAY_MS, day_start_ms, utc_day, within_day
 from tickloom.functions.trades import is_valid_trade
 from tickloom.ingest.repair import Repair
 from tickloom.operators.relational import union_all
 from tickloom.schemas import FEEDS, SERIES
 from tickloom.session import concurrently
-from tickloom.sources.lake import Lake
-from tickloom.sources.store import Tables
+from tickloom.sources.lake import PARTITION, PARTITION_SCHEMA, Lake
+from tickloom.sources.store import Tables, empty_table
 from tickloom.venues import DEFAULT_DIALECT, DIALECTS, Dialect, per_dialect
 
 # The column whose absolute values add up to a partition's control total.
@@ -54,31 +54,38 @@ class ClosingDay:
         """The days of all venues."""
         return sorted({self.at(dialect) for dialect in (DEFAULT_DIALECT, *DIALECTS.values())})
 
-    def is_date(self, date: Column) -> Column:
-        """Whether ``date`` is the day of the row's venue."""
-        return date == F.expr(per_dialect(lambda dialect: f"DATE '{self.at(dialect)}'"))
+    @property
+    def date(self) -> Column:
+        """The day of each row's venue."""
+        return F.expr(per_dialect(lambda dialect: f"DATE '{self.at(dialect)}'"))
 
-    def select(self, rows: DataFrame) -> DataFrame:
+    def select(self, rows: DataFrame, *, and_earlier: bool = False) -> DataFrame:
         """The rows of a feed on their venue's day. The plain time ranges let the scan skip the other days."""
+        if and_earlier:
+            end = day_start_ms(self.dates[-1]) + DAY_MS
+            return rows.where((F.col("timestamp") < end) & (utc_day("timestamp") <= self.date))
         on_any_day = reduce(or_, (within_day("timestamp", date) for date in self.dates))
-        return rows.where(on_any_day & self.is_date(utc_day("timestamp")))
+        return rows.where(on_any_day & (utc_day("timestamp") == self.date))
 
 
 def export_feed(
-    tables: Tables, lake: Lake, feed: str, *, day: ClosingDay | None = None, overwrite: bool = False
-) -> None:
-    """Write one feed, or one ``day`` of it, to the lake. Books gain their metrics and invalid trades are dropped."""
-    rows = day.select(tables.table(feed)) if day else tables.table(feed)
+    tables: Tables, lake: Lake, feed: str, *, day: ClosingDay | None = None, catch_up: bool = False, **how: bool
+) -> DataFrame:
+    """Write a feed to the lake: all of it, one ``day``, or with ``catch_up`` everything up to that day.
+
+    Books gain their metrics and invalid trades are dropped. ``how`` goes to ``Lake.write``, whose list of the written
+    partitions is returned with their ``feed``.
+    """
+    rows = day.select(tables.table(feed), and_earlier=catch_up) if day else tables.table(feed)
     rows = _REFINEMENTS[feed](rows) if feed in _REFINEMENTS else rows
-    lake.write(feed, rows, overwrite=overwrite, dates=day.dates if day else None)
+    written = lake.write(feed, rows, dates=day.dates if day and not catch_up else None, **how)
+    return written.withColumn("feed", F.lit(feed))
 
 
-def consolidate(tables: Tables, lake: Lake, *, day: ClosingDay | None = None, overwrite: bool = False) -> None:
-    """Export every stored feed. Days that the lake has already are skipped unless ``overwrite`` is set."""
-    feeds = [feed for feed in FEEDS if tables.has(feed)]
-    concurrently(
-        lake.spark, *(partial(export_feed, tables, lake, feed, day=day, overwrite=overwrite) for feed in feeds)
-    )
+def consolidate(tables: Tables, lake: Lake, *, day: ClosingDay | None = None, **how: bool) -> DataFrame:
+    """``export_feed`` for every stored feed. Unless told otherwise, days that the lake has already are skipped."""
+    exports = (partial(export_feed, tables, lake, feed, day=day, **how) for feed in FEEDS if tables.has(feed))
+    return union_all([empty_table(lake.spark, f"feed STRING, {PARTITION_SCHEMA}"), *concurrently(lake.spark, *exports)])
 
 
 def _per_partition(rows: DataFrame, measure: str) -> DataFrame:
@@ -99,18 +106,32 @@ def lake_inventory(lake: Lake) -> DataFrame:
     return _per_partition(rows, "sum(abs(value)) AS value_sum")
 
 
+def export_finished_days(tables: Tables, lake: Lake, day: ClosingDay, catch_up: bool) -> DataFrame:
+    """Export the day, so that it is there first, and then with ``catch_up`` every earlier one that the lake lacks.
+
+    Returns the inventory of the partitions written, with ``run_no`` 1 for the first step and 2 for the second.
+    """
+    runs = [consolidate(tables, lake, day=day).withColumn("run_no", F.lit(1))]
+    if catch_up:
+        runs.append(consolidate(tables, lake, day=day, catch_up=True).withColumn("run_no", F.lit(2)))
+    written = union_all(runs)
+    dates = written.agg(F.collect_set("lake_date")).first()[0]
+    return written.join(lake_inventory(lake).where(F.col("lake_date").isin(dates)), ["feed", *PARTITION])
+
+
 def close_day(repair: Repair, lake: Lake, day: ClosingDay) -> DataFrame:
     """Repair the day, export it, and report its partitions with the number of rows that came from repairs.
 
-    Both stages skip what is done, so after a stop the same call finishes the work.
+    Both stages skip what is done, so after a stop the same call finishes the work. A partition of the day that was
+    exported before, unfinished or unrepaired, is replaced.
     """
-    archived_on_day = day.is_date(F.col("archive_date"))
+    archived_on_day = F.col("archive_date").isin(day.dates) & (F.col("archive_date") == day.date)
     concurrently(lake.spark, partial(repair.trades, archived_on_day), partial(repair.mark_prices, archived_on_day))
-    consolidate(repair.store, lake, day=day)
+    consolidate(repair.store, lake, day=day, refresh=True)
 
     row = ["seq", "timestamp", *SERIES]
     closed = union_all(
-        lake.table(feed).where(day.is_date(F.col("lake_date"))).selectExpr(f"'{feed}' AS feed", *row, "lake_date")
+        lake.table(feed).where(F.col("lake_date") == day.date).selectExpr(f"'{feed}' AS feed", *row, "lake_date")
         for feed in FEEDS
     )
     patched = union_all(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.ingest.archives import official_mark_prices, official_trades
-from tickloom.operators.relational import first_per_key, lookup
+from tickloom.operators.relational import first_per_key, lookup, union_all
 from tickloom.schemas import INSTRUMENT, SERIES, TABLES
 from tickloom.session import materialize
 from tickloom.sources import files
@@ -43,14 +43,28 @@ class Repair:
     patch_root: str
 
     def trades(self, scope: Column | None = None) -> DataFrame:
-        """Add and return the official trades whose id the series lacks; ``scope`` selects among the official ones."""
-        official = first_per_key(official_trades(self.archive_lines), ["trade_id", *SERIES], ["line_id"])
-        official = official.withColumn("trade_sequence", F.expr("bigint(NULL)"))
-        return self._repair("trades", official, SERIES, "trade_id", scope)
+        """Add and return the official trades whose id the series lacks, each as its first line has it.
+
+        ``scope`` keeps those whose first line meets a condition, such as lying in one day's archive. Only those lines
+        are parsed; the others are merely searched for the few missing ids, in case one of them comes earlier.
+        """
+        lines, trade = self.archive_lines, ["trade_id", *SERIES]
+        official = first_per_key(official_trades(lines if scope is None else lines.where(scope)), trade, ["line_id"])
+        missing = missing_rows(materialize(official), table_or_empty(self.store, "trades"), SERIES, "trade_id")
+        if scope is not None:
+            missing = materialize(missing)
+            last_line = missing.agg(F.max("line_id")).first()[0]
+            others = lines.where(~scope.eqNullSafe(True) & (F.col("line_id") < last_line))
+            rivals = official_trades(others, missing).withColumn("elsewhere", F.lit(True))
+            missing = first_per_key(union_all([missing, rivals]), trade, ["line_id"]).where("elsewhere IS NULL")
+        return self._add("trades", missing.selectExpr(*official.columns, "bigint(NULL) AS trade_sequence"), "trade_id")
 
     def mark_prices(self, scope: Column | None = None) -> DataFrame:
         """Add and return the candle closes at whose exact millisecond the instrument has no mark price."""
-        return self._repair("mark_price", official_mark_prices(self.archive_lines), INSTRUMENT, "timestamp", scope)
+        official = official_mark_prices(self.archive_lines)
+        official = materialize(official if scope is None else official.where(scope))
+        missing = missing_rows(official, table_or_empty(self.store, "mark_price"), INSTRUMENT, "timestamp")
+        return self._add("mark_price", missing, "timestamp")
 
     def patches(self, table: str) -> DataFrame:
         """The rows that all repairs so far have staged for a table."""
@@ -61,16 +75,12 @@ class Repair:
         rows = spark.read.schema(schema).parquet(folder) if files.exists(spark, folder) else empty_table(spark, schema)
         return with_empty_names(rows).drop("run")
 
-    def _repair(
-        self, table: str, official: DataFrame, keys: tuple[str, ...], identity: str, scope: Column | None
-    ) -> DataFrame:
-        stored = table_or_empty(self.store, table)
-        official = materialize(official if scope is None else official.where(scope))
+    def _add(self, table: str, missing: DataFrame, identity: str) -> DataFrame:
         # Repaired rows count down from below every seq in use, which a loader that keeps counting up can never reach.
-        lowest_seq = stored.agg(F.expr("least(min(seq), 0)")).first()[0]
+        # Parquet's statistics let the scan skip every file without a negative one.
+        lowest_seq = table_or_empty(self.store, table).where("seq < 0").agg(F.min("seq")).first()[0] or 0
         patch = (
-            missing_rows(official, stored, keys, identity)
-            .hint("rebalance", *_PATCH_PARTITION)
+            missing.hint("rebalance", *_PATCH_PARTITION)
             .sortWithinPartitions(*_PATCH_PARTITION, F.desc("line_id"), F.desc(identity))
             .selectExpr("*", f"{lowest_seq - 1} - monotonically_increasing_id() AS seq", "timestamp AS local_timestamp")
             .drop("line_id")

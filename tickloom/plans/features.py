@@ -19,122 +19,123 @@ from tickloom.operators.timeline import BY_SERIES, ROW_NO
 from tickloom.schemas import SWAP
 from tickloom.session import spread
 from tickloom.sources.feeds import open_feeds
+from tickloom.sources.scope import EVERYTHING, Scope
 from tickloom.sources.store import Store
 from tickloom.trading.orders import executions
 from tickloom.trading.performance import holdings
 
 
-def _books(spark: SparkSession, data_dir: str, days: int) -> DataFrame:
-    return open_feeds(spark, data_dir, days).table("orderbook")
+def _books(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
+    return open_feeds(spark, data_dir, scope).table("orderbook")
 
 
-def book_metrics(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def book_metrics(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """For every snapshot, broken ones too: top of book, micro price and the cost of buying the whole ask ladder."""
     metrics = ["best_bid", "best_ask", "mid_price", "spread", "spread_bps", "micro_price"]
     impact = ["sim_buy_price_avg", "buy_impact_bps"]
-    return with_book_metrics(_books(spark, data_dir, days)).select(*SERIES_ROW, *metrics, *impact)
+    return with_book_metrics(_books(spark, data_dir, scope)).select(*SERIES_ROW, *metrics, *impact)
 
 
-def book_imbalance(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def book_imbalance(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """For every snapshot, the order book imbalance at five depths."""
     imbalances = [f"obi_l{depth}" for depth in IMBALANCE_DEPTHS]
-    return with_imbalances(_books(spark, data_dir, days)).select(*SERIES_ROW, *imbalances)
+    return with_imbalances(_books(spark, data_dir, scope)).select(*SERIES_ROW, *imbalances)
 
 
-def trade_flow_bars(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def trade_flow_bars(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Signed and total trade flow in right-closed bars of six widths."""
-    return bars.trade_flow_bars(open_feeds(spark, data_dir, days).table("trades"))
+    return bars.trade_flow_bars(open_feeds(spark, data_dir, scope).table("trades"))
 
 
-def book_ofi_bars(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def book_ofi_bars(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Order flow imbalance from changes at the top of the book, in right-closed bars of six widths."""
-    books = _books(spark, data_dir, days)
+    books = _books(spark, data_dir, scope)
     return bars.order_flow_bars(bars.with_steps(quotes(books, *TOP_COLUMNS), timeline=BY_SERIES.checked(books)))
 
 
-def last_price_bars(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def last_price_bars(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Every book series resampled to its last mid price per second."""
-    return bars.last_price_bars(quotes(_books(spark, data_dir, days), "mid_price"))
+    return bars.last_price_bars(quotes(_books(spark, data_dir, scope), "mid_price"))
 
 
-def trades_with_quotes(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def trades_with_quotes(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Every stored trade with the quote that was current when it happened."""
-    tables = open_feeds(spark, data_dir, days)
+    tables = open_feeds(spark, data_dir, scope)
     trades = tables.table("trades").select(*SERIES_ROW, "price")
     return alignment.trades_with_quotes(trades, quote_table(tables.table("orderbook"), "best_bid", "best_ask"))
 
 
-def basis_premium(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def basis_premium(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """At every swap quote, the perpetual's basis to spot and its premium over a fresh mark price."""
-    tables = open_feeds(spark, data_dir, days)
+    tables = open_feeds(spark, data_dir, scope)
     return alignment.basis_premium(quote_table(tables.table("orderbook"), "mid_price"), tables.table("mark_price"))
 
 
-def align_feeds(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def align_feeds(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The whole market state at every swap quote: the latest value of seven other feeds, each with its age."""
-    return alignment.market_state(open_feeds(spark, data_dir, days))
+    return alignment.market_state(open_feeds(spark, data_dir, scope))
 
 
-def interval_trades(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def interval_trades(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """For each quote, the trades until the next one, and whether they ran through its bid or ask."""
-    tables = open_feeds(spark, data_dir, days)
+    tables = open_feeds(spark, data_dir, scope)
     return alignment.interval_trades(
         quote_table(tables.table("orderbook"), "best_bid", "best_ask"), tables.table("trades")
     )
 
 
-def lagged_returns(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def lagged_returns(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Returns over the past 1, 5, 15 and 60 minutes at every swap quote."""
-    return volatility.lagged_returns(quote_table(market(_books(spark, data_dir, days), SWAP), "mid_price"))
+    return volatility.lagged_returns(quote_table(market(_books(spark, data_dir, scope), SWAP), "mid_price"))
 
 
-def realized_volatility(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def realized_volatility(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Realized volatility over 1, 5, 15 and 60 minutes at every swap quote, where the window is nearly complete."""
-    return volatility.realized_volatility(quote_table(market(_books(spark, data_dir, days), SWAP), "mid_price"))
+    return volatility.realized_volatility(quote_table(market(_books(spark, data_dir, scope), SWAP), "mid_price"))
 
 
-def rolling_sigma(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def rolling_sigma(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The mid price's deviation over 100 quotes, and the market maker's model spread that follows from it."""
-    return volatility.rolling_sigma(quote_table(_books(spark, data_dir, days), "mid_price"))
+    return volatility.rolling_sigma(quote_table(_books(spark, data_dir, scope), "mid_price"))
 
 
-def rolling_hour_stats(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def rolling_hour_stats(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """One-hour rolling mean, variance and variation of the best swap bid, with the variation's z-score."""
-    return volatility.rolling_hour_stats(quote_table(market(_books(spark, data_dir, days), SWAP), "best_bid"))
+    return volatility.rolling_hour_stats(quote_table(market(_books(spark, data_dir, scope), SWAP), "best_bid"))
 
 
-def trailing_ofi(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def trailing_ofi(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Order flow imbalance in the one and two seconds trailing each quote."""
-    books = _books(spark, data_dir, days)
+    books = _books(spark, data_dir, scope)
     return flow.trailing_order_flow(quotes(books, *TOP_COLUMNS), timeline=BY_SERIES.checked(books)).drop(*TOP_COLUMNS)
 
 
-def trailing_trade_flow(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def trailing_trade_flow(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Signed turnover in the one and two seconds trailing each trade."""
-    return flow.trailing_trade_flow(open_feeds(spark, data_dir, days).table("trades"))
+    return flow.trailing_trade_flow(open_feeds(spark, data_dir, scope).table("trades"))
 
 
-def taker_features(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def taker_features(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The main feature job: returns, volatility, trade flow, order flow and book state for every swap quote."""
-    return taker.taker_features(open_feeds(spark, data_dir, days))
+    return taker.taker_features(open_feeds(spark, data_dir, scope))
 
 
-def maker_features(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def maker_features(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Row-window flows, imbalance, basis, premium and momentum flags for every swap quote."""
-    return maker.maker_features(open_feeds(spark, data_dir, days)).drop(ROW_NO)
+    return maker.maker_features(open_feeds(spark, data_dir, scope)).drop(ROW_NO)
 
 
-def alpha_scores(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def alpha_scores(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The maker's and the taker's clipped alpha at every spot quote, with their inputs."""
     inputs = ["basis", "momentum", "spot_flow", "weighted_obi"]
-    scores = alpha.alpha_scores(open_feeds(spark, data_dir, days))
+    scores = alpha.alpha_scores(open_feeds(spark, data_dir, scope))
     return scores.select(*INSTRUMENT_ROW, *inputs, "maker_alpha", "taker_alpha")
 
 
-def skewed_quotes(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def skewed_quotes(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The market maker's bid and ask at every spot quote, skewed by alpha and by the inventory of recorded fills."""
     held = holdings(executions(Store(spark, data_dir).table("executor_events")))
-    return alpha.skewed_quotes(alpha.alpha_scores(open_feeds(spark, data_dir, days), holdings=held))
+    return alpha.skewed_quotes(alpha.alpha_scores(open_feeds(spark, data_dir, scope), holdings=held))
 
 
 def replay_live_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,33 @@
 """Jobs that normalise, validate, repair, audit and consolidate market data."""
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.time import utc_day
 from tickloom.ingest import archives, audit, payloads
-from tickloom.ingest.consolidate import ClosingDay, close_day, consolidate, lake_inventory
+from tickloom.ingest.consolidate import ClosingDay, close_day, consolidate, export_finished_days, lake_inventory
 from tickloom.ingest.messages import decode_messages, encode_payloads
 from tickloom.ingest.repair import Repair
-from tickloom.operators.relational import first_per_key, top_k
+from tickloom.operators.relational import first_per_key, top_k, union_all
 from tickloom.schemas import FEEDS, SERIES
 from tickloom.session import materialize, spread, workspace
 from tickloom.sources.feeds import open_feeds
 from tickloom.sources.lake import Lake
-from tickloom.sources.store import Store
+from tickloom.sources.scope import EVERYTHING, Scope, Slice
+from tickloom.sources.store import Store, Tables
 from tickloom.sources.zip_archives import open_archives
 
+# What ``table_slice`` reads unless told otherwise: a day of the busiest swap, and a range of its spot market's ids.
+DEFAULT_SLICES = (
+    Slice("basalt", "BTC/USDT", "swap", "time", 1_741_219_200_000, 1_741_305_600_000),
+    Slice("basalt", "BTC/USDT", "spot", "id", 192_500_000_000, 1_660_000_000_000),
+)
+
+Names = Sequence[str] | None
+
 
 def _normalize(
     spark: SparkSession, data_dir: str, output: str | None, judge: Callable[[DataFrame], DataFrame]
@@ -76,45 +85,93 @@ def normalize_trade_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.paged_trades(open_archives(spark, data_dir))
 
 
-def dedup_trades(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def table_slice(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "trades",
+    columns: Names = None,
+    slices: Sequence[Slice] = DEFAULT_SLICES,
+) -> DataFrame:
+    """Stored rows of one series over a time or trade id range, unchanged, for each of the ``slices``.
+
+    By default all columns are read but the receive time and the venue's trade counter.
+    """
+    rows = open_feeds(spark, data_dir).table(table)
+    columns = columns or rows.drop("local_timestamp", "trade_sequence").columns
+    return union_all(each.select(rows).select(F.lit(each.kind).alias("range_kind"), *columns) for each in slices)
+
+
+def dedup_trades(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The first stored row of every trade id, and how many ``copies`` it has."""
     columns = ["seq", *SERIES, "timestamp", "trade_id", "side", "price", "amount"]
-    trades = open_feeds(spark, data_dir, days).table("trades").select(*columns)
+    trades = open_feeds(spark, data_dir, scope).table("trades").select(*columns)
     return first_per_key(trades, ["trade_id", *SERIES], ["timestamp", "seq"], count_as="copies")
 
 
-def _repair_of_working_copy(spark: SparkSession, data_dir: str, output: str) -> Repair:
+def _repair_of_working_copy(spark: SparkSession, data_dir: str, output: str, venues: Names, symbols: Names) -> Repair:
     store = Store(spark, f"{output}/store", base=open_feeds(spark, data_dir))
-    return Repair(store, open_archives(spark, data_dir), f"{output}/patches")
+    return Repair(store, open_archives(spark, data_dir, Scope(venues, symbols)), f"{output}/patches")
 
 
-def trade_gap_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def trade_gap_repair(
+    spark: SparkSession, data_dir: str, output: str | None = None, venues: Names = None, symbols: Names = None
+) -> DataFrame:
     """Stage the official trades that the collectors lost, add them to a working copy of the store, and return them."""
-    added = _repair_of_working_copy(spark, data_dir, workspace(spark, output)).trades()
+    added = _repair_of_working_copy(spark, data_dir, workspace(spark, output), venues, symbols).trades()
     return added.select(*SERIES, "trade_id", "archive_date", "timestamp", "side", "price", "amount")
 
 
-def mark_price_gap_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def mark_price_gap_repair(
+    spark: SparkSession, data_dir: str, output: str | None = None, venues: Names = None, symbols: Names = None
+) -> DataFrame:
     """Stage the candle closes that the store lacks, add them to a working copy of it, and return them."""
-    added = _repair_of_working_copy(spark, data_dir, workspace(spark, output)).mark_prices()
+    added = _repair_of_working_copy(spark, data_dir, workspace(spark, output), venues, symbols).mark_prices()
     return added.select(*SERIES, "archive_date", "timestamp", "mark_price", "index_price")
 
 
-def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_audit(spark: SparkSession, data_dir: str, venues: Names = None, symbols: Names = None) -> DataFrame:
     """Per series and archived day, how the stored trades differ from the official ones."""
-    official = archives.official_trades(open_archives(spark, data_dir))
-    return audit.reconcile_trades(official, open_feeds(spark, data_dir).table("trades"))
+    scope = Scope(venues, symbols)
+    official = archives.official_trades(open_archives(spark, data_dir, scope))
+    return audit.reconcile_trades(official, open_feeds(spark, data_dir, scope).table("trades"))
 
 
 def daily_consolidate(
-    spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
+    spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """Export all stored feeds to the daily lake at ``output``, and list the partitions that it then holds."""
     lake = Lake(spark, workspace(spark, output))
-    consolidate(open_feeds(spark, data_dir), lake, overwrite=overwrite)
+    consolidate(open_feeds(spark, data_dir, scope), lake, overwrite=overwrite)
     return lake_inventory(lake)
 
 
+def _newest_trading_day(tables: Tables) -> dt.date:
+    newest = tables.table("trades").agg(F.max("timestamp").alias("timestamp"))
+    return newest.select(utc_day("timestamp")).first()[0] or dt.datetime.now(dt.UTC).date()
+
+
+def finished_day_export(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    date: dt.date | None = None,
+    today: dt.date | None = None,
+    catch_up: bool = True,
+    venues: Names = None,
+    symbols: Names = None,
+) -> DataFrame:
+    """Export a finished day to the lake at ``output`` without a repair, catch up on earlier ones, and list what is new.
+
+    The day is ``date``, or else the last one whose archives are out. ``today`` defaults to the newest trade's day.
+    Partitions that exist are left alone, and an unfinished day is never written.
+    """
+    day = ClosingDay(today or _newest_trading_day(open_feeds(spark, data_dir)), date)
+    tables, lake = open_feeds(spark, data_dir, Scope(venues, symbols)), Lake(spark, workspace(spark, output))
+    return export_finished_days(tables, lake, day, catch_up).select(
+        "feed", *SERIES, "lake_date", "run_no", "row_count", "first_timestamp", "last_timestamp", "value_sum"
+    )
+
+
 def nightly_close(
     spark: SparkSession,
     data_dir: str,
@@ -122,27 +179,28 @@ def nightly_close(
     lake: str | None = None,
     date: dt.date | None = None,
     today: dt.date | None = None,
+    venues: Names = None,
+    symbols: Names = None,
 ) -> DataFrame:
     """Repair one day in a working copy of the store under ``output``, export it to the ``lake``, and list it.
 
-    The day is ``date``, or else the last one whose archives are out. ``today`` defaults to the newest trade's day.
+    The day is ``date``, or else the last one whose archives are out. ``today`` defaults to the newest trade's day,
+    which takes a scan of all trade times; a scheduler should pass it.
     """
     output = workspace(spark, output)
-    repair = _repair_of_working_copy(spark, data_dir, output)
-    if today is None:
-        newest = repair.store.table("trades").agg(F.max("timestamp").alias("timestamp"))
-        today = newest.select(utc_day("timestamp")).first()[0] or dt.datetime.now(dt.UTC).date()
-    closed = close_day(repair, Lake(spark, lake or f"{output}/lake"), ClosingDay(today, date))
+    repair = _repair_of_working_copy(spark, data_dir, output, venues, symbols)
+    day = ClosingDay(today or _newest_trading_day(repair.store), date)
+    closed = close_day(repair, Lake(spark, lake or f"{output}/lake"), day)
     return closed.select("feed", *SERIES, "lake_date", "row_count", "patched_rows", "first_timestamp", "last_timestamp")
 
 
-def feed_summary(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def feed_summary(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """An inventory of the store: rows, time range and trade id range per feed, market and venue."""
-    tables = open_feeds(spark, data_dir, days)
+    tables = open_feeds(spark, data_dir, scope)
     return audit.feed_summary({feed: tables.table(feed) for feed in FEEDS})
 
 
-def feed_silence(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def feed_silence(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Every stretch in which a feed delivered nothing for longer than its timeout."""
-    tables = open_feeds(spark, data_dir, days)
+    tables = open_feeds(spark, data_dir, scope)
     return audit.feed_silences({feed: tables.table(feed) for feed in audit.FEED_TIMEOUTS_MS})

@@ -13,15 +13,16 @@ from tickloom.research.training import TARGET, TEST, TRAIN
 from tickloom.schemas import INSTRUMENT
 from tickloom.session import concurrently, workspace
 from tickloom.sources.feeds import open_feeds
+from tickloom.sources.scope import EVERYTHING, Scope
 
 
-def training_set(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def training_set(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Complete taker feature rows a minute apart, each with its range, move and excursion labels."""
-    return training.training_set(taker_features(open_feeds(spark, data_dir, days)))
+    return training.training_set(taker_features(open_feeds(spark, data_dir, scope)))
 
 
-def _split_samples(spark: SparkSession, data_dir: str, days: int) -> DataFrame:
-    return training.purged_split(training_set(spark, data_dir, days))
+def _split_samples(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
+    return training.purged_split(training_set(spark, data_dir, scope))
 
 
 def _fit_and_score(samples: DataFrame) -> tuple[VolatilityModel, DataFrame]:
@@ -33,43 +34,60 @@ def _metrics(scored: DataFrame) -> DataFrame:
     return score_metrics(scored, ["split"], "probability", DECISION_THRESHOLD)
 
 
-def purged_split(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def purged_split(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The training set split in time, with a gap that keeps labels from leaking into the test period."""
-    return _split_samples(spark, data_dir, days).select(*INSTRUMENT_ROW, "cut_timestamp", "split", TARGET)
+    return _split_samples(spark, data_dir, scope).select(*INSTRUMENT_ROW, "cut_timestamp", "split", TARGET)
 
 
-def label_balance(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def label_balance(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """How rare the volatility label is, overall and in each split."""
-    return training.label_balance(_split_samples(spark, data_dir, days))
+    return training.label_balance(_split_samples(spark, data_dir, scope))
 
 
-def volatility_classifier(spark: SparkSession, data_dir: str, days: int = 0, output: str | None = None) -> DataFrame:
+def volatility_classifier(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, output: str | None = None
+) -> DataFrame:
     """Train the model and score both splits. Its weights, label balance and metrics go to the new folder ``output``."""
     output = workspace(spark, output)
-    samples = _split_samples(spark, data_dir, days)
+    samples = _split_samples(spark, data_dir, scope)
     model, scored = _fit_and_score(samples)
     concurrently(
         spark,
-        lambda: model.to_table(spark).coalesce(1).write.parquet(f"{output}/weights"),
+        lambda: model.save(spark, output),
         lambda: training.label_balance(samples).write.parquet(f"{output}/label_balance"),
         lambda: _metrics(scored).write.parquet(f"{output}/metrics"),
     )
     return scored.select(*INSTRUMENT_ROW, "split", TARGET, "probability", "prediction")
 
 
-def classifier_weights(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def volatility_forecasts(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, model: str | None = None
+) -> DataFrame:
+    """Forecast a large move at every quiet quote, with the model saved in the folder ``model``.
+
+    That is the ``output`` of ``volatility_classifier``. If it holds no model yet, one is fitted and saved there first.
+    """
+    folder = workspace(spark, model)
+    complete = training.complete_rows(taker_features(open_feeds(spark, data_dir, scope)))
+    if not VolatilityModel.is_saved(spark, folder):
+        fitted, _ = _fit_and_score(training.purged_split(training.labelled_samples(complete)))
+        fitted.save(spark, folder)
+    return VolatilityModel.load(spark, folder).forecast(complete)
+
+
+def classifier_weights(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The fitted model's scaling and weights."""
-    model, _ = _fit_and_score(_split_samples(spark, data_dir, days))
+    model, _ = _fit_and_score(_split_samples(spark, data_dir, scope))
     return model.to_table(spark)
 
 
-def classifier_metrics(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def classifier_metrics(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The fitted model measured on the train and on the held-out test period."""
-    _, scored = _fit_and_score(_split_samples(spark, data_dir, days))
+    _, scored = _fit_and_score(_split_samples(spark, data_dir, scope))
     return _metrics(scored)
 
 
-def baseline_score_metrics(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def baseline_score_metrics(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The model's measures for a score that needs no training, the past range, over every swap quote."""
-    labelled = range_and_move_labels(spark, data_dir, days)
+    labelled = range_and_move_labels(spark, data_dir, scope)
     return score_metrics(labelled, INSTRUMENT, "past_range_bps_5m", MoveLabels().trigger_bps)

@@ -13,11 +13,12 @@ from tickloom.operators.ranks import approx_mean_ranks, mean_ranks
 from tickloom.operators.relational import keep_ids
 from tickloom.operators.running import number_rows
 from tickloom.operators.timeline import BY_INSTRUMENT, BY_SERIES, ROW_NO
-from tickloom.research import buckets, exits, labels, signals, thresholds
+from tickloom.research import buckets, exits, labels, signals, thresholds, tuning
 from tickloom.research.buckets import LABEL
 from tickloom.schemas import INSTRUMENT, SWAP
 from tickloom.session import concurrently, materialize
 from tickloom.sources.feeds import open_feeds
+from tickloom.sources.scope import EVERYTHING, Scope
 from tickloom.sources.store import Store
 from tickloom.trading.orders import executions
 from tickloom.trading.performance import holdings
@@ -26,151 +27,153 @@ _ONE_SECOND_AHEAD = {LABEL: 1_000}
 _RANK_COLUMNS = {feature: f"{feature}_q" for feature in thresholds.FEATURES}
 
 
-def _swap_quotes(spark: SparkSession, data_dir: str, days: int, *metrics: str) -> DataFrame:
-    return quote_table(market(open_feeds(spark, data_dir, days).table("orderbook"), SWAP), *metrics)
+def _swap_quotes(spark: SparkSession, data_dir: str, scope: Scope, *metrics: str) -> DataFrame:
+    return quote_table(market(open_feeds(spark, data_dir, scope).table("orderbook"), SWAP), *metrics)
 
 
-def _unlabelled_study(spark: SparkSession, data_dir: str, days: int) -> DataFrame:
-    return warmed_up(short_horizon_features(open_feeds(spark, data_dir, days)))
+def _unlabelled_study(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
+    return warmed_up(short_horizon_features(open_feeds(spark, data_dir, scope)))
 
 
-def _ranked_features(spark: SparkSession, data_dir: str, days: int, *identity: str) -> DataFrame:
-    return _unlabelled_study(spark, data_dir, days).select(*identity, *thresholds.FEATURES)
+def _ranked_features(spark: SparkSession, data_dir: str, scope: Scope, *identity: str) -> DataFrame:
+    return _unlabelled_study(spark, data_dir, scope).select(*identity, *thresholds.FEATURES)
 
 
-def _labelled_study(spark: SparkSession, data_dir: str, days: int, *features: str) -> DataFrame:
-    return materialize(study_features(spark, data_dir, days).select(*INSTRUMENT, *features, LABEL))
+def _labelled_study(spark: SparkSession, data_dir: str, scope: Scope, *features: str) -> DataFrame:
+    return materialize(study_features(spark, data_dir, scope).select(*INSTRUMENT, *features, LABEL))
 
 
-def forward_returns(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def forward_returns(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Every swap quote's mid return 10 to 50 quotes ahead."""
-    numbered = number_rows(_swap_quotes(spark, data_dir, days, "mid_price"), BY_INSTRUMENT)
+    numbered = number_rows(_swap_quotes(spark, data_dir, scope, "mid_price"), BY_INSTRUMENT)
     horizons = {f"forward_bps_{horizon // 1_000}s": horizon for horizon in labels.HORIZONS_MS}
     return labels.with_forward_returns(numbered, horizons).select(*INSTRUMENT_ROW, *horizons)
 
 
-def range_and_move_labels(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def range_and_move_labels(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Every swap quote's past five-minute range and its largest move in the next five minutes."""
-    books = market(open_feeds(spark, data_dir, days).table("orderbook"), SWAP)
+    books = market(open_feeds(spark, data_dir, scope).table("orderbook"), SWAP)
     mids = quotes(books, "mid_price").drop("mkt_type")
     return labels.with_move_labels(mids, timeline=BY_INSTRUMENT.checked(books)).drop("mid_price")
 
 
-def min_gap_sample(spark: SparkSession, data_dir: str, days: int = 0, gap_ms: int = labels.SAMPLE_GAP_MS) -> DataFrame:
+def min_gap_sample(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, gap_ms: int = labels.SAMPLE_GAP_MS
+) -> DataFrame:
     """Each book series thinned so that the kept quotes are at least ``gap_ms`` apart."""
-    sampled = chain.min_gap_sample(quotes(open_feeds(spark, data_dir, days).table("orderbook")), BY_SERIES, gap_ms)
+    sampled = chain.min_gap_sample(quotes(open_feeds(spark, data_dir, scope).table("orderbook")), BY_SERIES, gap_ms)
     return number_rows(materialize(sampled), BY_SERIES, "sample_no")
 
 
-def forward_excursion(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def forward_excursion(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """For swap quotes a minute apart, the best, worst and final net profit of a long held up to 15 minutes."""
-    swap = _swap_quotes(spark, data_dir, days, "best_bid", "best_ask")
+    swap = _swap_quotes(spark, data_dir, scope, "best_bid", "best_ask")
     sampled = chain.min_gap_sample(swap, BY_INSTRUMENT, labels.SAMPLE_GAP_MS)
     entries = materialize(keep_ids(swap, sampled, "seq"))
     return labels.with_excursions(entries, swap).drop("mkt_type", "best_bid", "best_ask")
 
 
-def study_features(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def study_features(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The table behind the signal studies: imbalances, one- and two-second flows and a forward return."""
-    return labels.with_forward_returns(_unlabelled_study(spark, data_dir, days), _ONE_SECOND_AHEAD).drop(ROW_NO)
+    return labels.with_forward_returns(_unlabelled_study(spark, data_dir, scope), _ONE_SECOND_AHEAD).drop(ROW_NO)
 
 
-def quantile_ranks(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def quantile_ranks(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Eight study features as exact ranks between 0 and 1 within each instrument."""
-    return mean_ranks(materialize(_ranked_features(spark, data_dir, days, *INSTRUMENT_ROW)), INSTRUMENT, _RANK_COLUMNS)
+    return mean_ranks(materialize(_ranked_features(spark, data_dir, scope, *INSTRUMENT_ROW)), INSTRUMENT, _RANK_COLUMNS)
 
 
-def approx_quantile_ranks(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def approx_quantile_ranks(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The same ranks to within 0.003, at a fraction of the cost."""
-    features = materialize(_ranked_features(spark, data_dir, days, *INSTRUMENT_ROW))
+    features = materialize(_ranked_features(spark, data_dir, scope, *INSTRUMENT_ROW))
     return approx_mean_ranks(features, INSTRUMENT, _RANK_COLUMNS)
 
 
-def quantile_thresholds(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def quantile_thresholds(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Rank thresholds translated into exact raw feature values that a live strategy can use."""
-    return thresholds.raw_thresholds(materialize(_ranked_features(spark, data_dir, days, *INSTRUMENT)))
+    return thresholds.raw_thresholds(materialize(_ranked_features(spark, data_dir, scope, *INSTRUMENT)))
 
 
-def approx_quantile_thresholds(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def approx_quantile_thresholds(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The same thresholds from a single pass, to within a rank error of 0.001."""
-    return thresholds.approx_raw_thresholds(_ranked_features(spark, data_dir, days, *INSTRUMENT))
+    return thresholds.approx_raw_thresholds(_ranked_features(spark, data_dir, scope, *INSTRUMENT))
 
 
-def threshold_grid_search(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def threshold_grid_search(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """All 15,552 combinations of eight rank thresholds, scored by the forward returns of the rows that pass them."""
-    return thresholds.grid_search(_labelled_study(spark, data_dir, days, *thresholds.FEATURES))
+    return thresholds.grid_search(_labelled_study(spark, data_dir, scope, *thresholds.FEATURES))
 
 
-def horizon_sweep(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def horizon_sweep(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """For five horizons, the five best combinations of rank thresholds, also as raw feature values."""
-    return thresholds.horizon_sweep(_unlabelled_study(spark, data_dir, days))
+    return thresholds.horizon_sweep(_unlabelled_study(spark, data_dir, scope))
 
 
-def imbalance_bucket_returns(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def imbalance_bucket_returns(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Mean forward return by fixed-width bucket of top-of-book imbalance."""
-    numbered = number_rows(_swap_quotes(spark, data_dir, days, "mid_price", "obi_l1"), BY_INSTRUMENT)
+    numbered = number_rows(_swap_quotes(spark, data_dir, scope, "mid_price", "obi_l1"), BY_INSTRUMENT)
     return buckets.imbalance_bucket_returns(labels.with_forward_returns(numbered, _ONE_SECOND_AHEAD))
 
 
-def decile_return_study(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def decile_return_study(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Mean forward return per decile of eight flow and imbalance features."""
-    return buckets.quantile_bucket_returns(_labelled_study(spark, data_dir, days, *buckets.DECILE_FEATURES))
+    return buckets.quantile_bucket_returns(_labelled_study(spark, data_dir, scope, *buckets.DECILE_FEATURES))
 
 
-def two_factor_expectancy(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def two_factor_expectancy(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The expectancy of every cell of swap flow and imbalance quintiles, ranked."""
     study = buckets.TWO_FACTORS
-    cells = buckets.factor_expectancy(_labelled_study(spark, data_dir, days, *study.factors), study)
+    cells = buckets.factor_expectancy(_labelled_study(spark, data_dir, scope, *study.factors), study)
     return cells.select(*INSTRUMENT, *study.factors.values(), "place", *buckets.CELL_STATISTICS)
 
 
-def four_factor_expectancy(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def four_factor_expectancy(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The ten most promising cells of swap and spot flow and imbalance quintiles, after trading friction."""
     study = buckets.FOUR_FACTORS
-    cells = buckets.factor_expectancy(_labelled_study(spark, data_dir, days, *study.factors), study)
+    cells = buckets.factor_expectancy(_labelled_study(spark, data_dir, scope, *study.factors), study)
     return cells.select(*INSTRUMENT, "place", *study.factors.values(), *buckets.CELL_STATISTICS)
 
 
-def volatility_regime_study(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def volatility_regime_study(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each instrument's cut-offs for calm and agitated markets, from one-hour rolling price variation."""
-    return buckets.volatility_regimes(rolling_hour_stats(_swap_quotes(spark, data_dir, days, "best_bid")))
+    return buckets.volatility_regimes(rolling_hour_stats(_swap_quotes(spark, data_dir, scope, "best_bid")))
 
 
-def threshold_signals(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def threshold_signals(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The quotes at which eight imbalance and flow features all pass their fixed long thresholds."""
-    entries = signals.threshold_entries(_unlabelled_study(spark, data_dir, days))
+    entries = signals.threshold_entries(_unlabelled_study(spark, data_dir, scope))
     return entries.select(*INSTRUMENT_ROW, "side", "mid_price", *thresholds.FEATURES)
 
 
-def edge_signals(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def edge_signals(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The live strategy's edge rule applied to stored history."""
-    features = pressure_features(open_feeds(spark, data_dir, days))
+    features = pressure_features(open_feeds(spark, data_dir, scope))
     return signals.edge_entries(features).drop(ROW_NO, "best_bid", "best_ask")
 
 
-def momentum_entries(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def momentum_entries(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Momentum flags as priced entries, skipping wide spreads."""
-    return signals.momentum_entries(maker_features(open_feeds(spark, data_dir, days))).drop(ROW_NO)
+    return signals.momentum_entries(maker_features(open_feeds(spark, data_dir, scope))).drop(ROW_NO)
 
 
-def _tradable_alpha_scores(spark: SparkSession, data_dir: str, days: int) -> DataFrame:
+def _tradable_alpha_scores(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
     held = holdings(executions(Store(spark, data_dir).table("executor_events")))
-    return alpha_scores(open_feeds(spark, data_dir, days), *signals.ALPHA_ENTRY_METRICS, holdings=held)
+    return alpha_scores(open_feeds(spark, data_dir, scope), *signals.ALPHA_ENTRY_METRICS, holdings=held)
 
 
-def alpha_entry_signals(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def alpha_entry_signals(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The spot quotes at which the taker's or the maker's alpha calls for a long or a short."""
-    return signals.alpha_entries(_tradable_alpha_scores(spark, data_dir, days)).drop(ROW_NO)
+    return signals.alpha_entries(_tradable_alpha_scores(spark, data_dir, scope)).drop(ROW_NO)
 
 
-def signal_stats(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def signal_stats(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The threshold, edge and momentum rules compared by the forward returns that follow them."""
-    tables = open_feeds(spark, data_dir, days)
+    tables = open_feeds(spark, data_dir, scope)
     flags = ["signal_long", "signal_short"]
     threshold, edge, flagged = concurrently(
         spark,
-        lambda: materialize(threshold_signals(spark, data_dir, days).select(*INSTRUMENT_ROW)),
-        lambda: materialize(edge_signals(spark, data_dir, days).select(*INSTRUMENT_ROW)),
+        lambda: materialize(threshold_signals(spark, data_dir, scope).select(*INSTRUMENT_ROW)),
+        lambda: materialize(edge_signals(spark, data_dir, scope).select(*INSTRUMENT_ROW)),
         lambda: materialize(maker_features(tables).select(*INSTRUMENT_ROW, ROW_NO, "mid_price", *flags)),
     )
     rules = {
@@ -182,39 +185,49 @@ def signal_stats(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame
     return signals.signal_stats(rules, labels.with_forward_returns(flagged, _ONE_SECOND_AHEAD), LABEL)
 
 
-def first_touch_exits(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def _threshold_path(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
+    features = short_horizon_features(open_feeds(spark, data_dir, scope))
+    return materialize(features.select(*INSTRUMENT_ROW, ROW_NO, "mid_price", *thresholds.FEATURES))
+
+
+def first_touch_exits(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each threshold entry with the first of take-profit, stop-loss or timeout that it reaches."""
-    features = short_horizon_features(open_feeds(spark, data_dir, days))
-    path = materialize(features.select(*INSTRUMENT_ROW, ROW_NO, "mid_price", *thresholds.FEATURES))
+    path = _threshold_path(spark, data_dir, scope)
     return exits.mid_price_exits(signals.threshold_entries(path), path)
 
 
-def cash_barrier_exits(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def cash_barrier_exits(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each edge signal with the live bot's exit, judged on profit net of fees and slippage."""
-    path = materialize(pressure_features(open_feeds(spark, data_dir, days)))
+    path = materialize(pressure_features(open_feeds(spark, data_dir, scope)))
     return exits.cash_exits(signals.edge_entries(path), path)
 
 
-def momentum_exits(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def momentum_exits(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each momentum entry with its first barrier or flow reversal, however far on."""
-    path = materialize(maker_features(open_feeds(spark, data_dir, days)))
+    path = materialize(maker_features(open_feeds(spark, data_dir, scope)))
     return exits.momentum_exits(signals.momentum_entries(path), path)
 
 
-def alpha_exits(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def alpha_exits(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each alpha entry with its first cash barrier or, for taker longs, the quote at which alpha has faded."""
-    path = materialize(_tradable_alpha_scores(spark, data_dir, days))
+    path = materialize(_tradable_alpha_scores(spark, data_dir, scope))
     return exits.alpha_exits(signals.alpha_entries(path), path)
 
 
-def non_overlapping_trades(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def non_overlapping_trades(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The threshold entries thinned to a chain of trades that never overlap, with running net profit."""
-    trades = exits.non_overlapping_trades(first_touch_exits(spark, data_dir, days))
+    trades = exits.non_overlapping_trades(first_touch_exits(spark, data_dir, scope))
     return trades.select(
         *INSTRUMENT_ROW, "trade_no", "exit_timestamp", "reason", "gross_bps", "net_bps", "total_net_bps"
     )
 
 
-def backtest_report(spark: SparkSession, data_dir: str, days: int = 0) -> DataFrame:
+def backtest_report(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Per instrument, the win rate, gross and net returns and exit reasons of that chain of trades."""
-    return exits.backtest_report(non_overlapping_trades(spark, data_dir, days))
+    return exits.backtest_report(non_overlapping_trades(spark, data_dir, scope))
+
+
+def tuned_backtest(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+    """Every threshold set that the sweep finds, traded on its own instrument after costs."""
+    path = _threshold_path(spark, data_dir, scope)
+    return tuning.backtest_candidates(path, thresholds.horizon_sweep(warmed_up(path)))

@@ -16,5 +16,6 @@ WITH entries AS (
     WHERE reason IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY e.seq, e.rule_name ORDER BY p.row_no) = 1
 )
-SELECT e.* EXCLUDE (row_no), exit_seq, exit_timestamp, hold_ms, exit_price, reason, gross_pnl_usd
+SELECT e.* EXCLUDE (row_no), exit_seq, exit_timestamp, hold_ms, exit_price, reason, gross_pnl_usd,
+       gross_pnl_usd - (entry_price + exit_price) * qty * 0.0005 AS net_pnl_usd
 FROM entries e LEFT JOIN touches USING (seq, rule_name)

@@ -7,6 +7,7 @@ from tickloom.schemas import SWAP
 from tickloom.session import concurrently, materialize, workspace
 from tickloom.sources.feeds import open_feeds
 from tickloom.sources.logs import open_logs
+from tickloom.sources.scope import EVERYTHING, Scope
 from tickloom.sources.store import Store
 from tickloom.trading import accounts, journal, orders, performance, reports, risk, screens
 
@@ -53,11 +54,14 @@ def journal_scan(
     return journal.scan_journal(open_logs(spark, data_dir), start_ms, end_ms)
 
 
-def journal_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def journal_write(
+    spark: SparkSession, data_dir: str, output: str | None = None, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Write swap quotes and fills as a tagged text journal in the new folder ``output``, and read it back."""
     output = workspace(spark, output)
-    swap = quote_table(market(open_feeds(spark, data_dir).table("orderbook"), SWAP), "mid_price", "spread", "obi_l1")
-    journal.write_journal(swap, materialize(orders.executions(_events(spark, data_dir))), output)
+    books = market(open_feeds(spark, data_dir, scope).table("orderbook"), SWAP)
+    fills = scope.select(orders.executions(_events(spark, data_dir)).selectExpr("*", f"'{SWAP}' AS mkt_type"))
+    journal.write_journal(quote_table(books, "mid_price", "spread", "obi_l1"), materialize(fills), output)
     return journal.read_written_journal(spark, output)
 
 
@@ -104,19 +108,19 @@ def drawdown_breaker(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.drawdown_breaker(_closes(spark, data_dir))
 
 
-def _equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    swap = quotes(market(open_feeds(spark, data_dir).table("orderbook"), SWAP), "mid_price")
+def _equity_curve(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
+    swap = quotes(market(open_feeds(spark, data_dir, scope).table("orderbook"), SWAP), "mid_price")
     return performance.equity_curve(swap, performance.holdings(orders.executions(_events(spark, data_dir))))
 
 
-def equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def equity_curve(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Recorded fills marked to market at every swap quote, with running peak and drawdown."""
-    return _equity_curve(spark, data_dir).drop("period_return")
+    return _equity_curve(spark, data_dir, scope).drop("period_return")
 
 
-def performance_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+def performance_ratios(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Sharpe ratio, Sortino ratio and maximum drawdown of each instrument's equity curve."""
-    return performance.performance_ratios(_equity_curve(spark, data_dir))
+    return performance.performance_ratios(_equity_curve(spark, data_dir, scope))
 
 
 def normalize_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

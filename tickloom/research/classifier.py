@@ -10,10 +10,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.features.quotes import INSTRUMENT_ROW
 from tickloom.features.taker import FLOW_WIDTHS_S
 from tickloom.operators.running import running, total
 from tickloom.operators.timeline import in_sorted_order
+from tickloom.research.labels import MoveLabels, with_move_labels
 from tickloom.research.training import TARGET
+from tickloom.sources import files
 
 FEATURES = (
     "past_range_bps_5m",
@@ -83,6 +86,21 @@ class VolatilityModel:
         schema = "feature STRING, train_mean DOUBLE, train_scale DOUBLE, weight DOUBLE"
         return spark.createDataFrame([astuple(term) for term in self.terms], schema)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write ``to_table`` to the new table ``weights`` in a folder, whole or not at all."""
+        if not files.publish(spark, f"{folder}/weights", self.to_table(spark).coalesce(1).write.parquet):
+            raise FileExistsError(f"{folder} holds a model already")
+
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        """Whether a folder holds a model."""
+        return files.exists(spark, f"{folder}/weights")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that ``save`` wrote."""
+        return cls.from_table(spark.read.parquet(f"{folder}/weights"))
+
     def score(self, samples: DataFrame) -> DataFrame:
         """Add the ``probability`` of a large move and the ``prediction``. A model without terms gives no rows."""
         margin = " + ".join(["0D", *(f"{term.weight}D * ({term.standardised})" for term in self.terms)])
@@ -91,6 +109,14 @@ class VolatilityModel:
             F.lit(bool(self.terms))
         )
 
+    def forecast(self, complete: DataFrame, moves: MoveLabels = MoveLabels()) -> DataFrame:
+        """Score every one of the ``complete_rows`` at which the market has been quiet. No later row plays a part."""
+        past_range = f"past_range_bps_{moves.minutes}m"
+        inputs = [term.feature for term in self.terms if term.feature in complete.columns]
+        quotes = complete.selectExpr(*INSTRUMENT_ROW, *inputs, "mid_price_swap AS mid_price")
+        quiet = with_move_labels(quotes, moves).where(f"{past_range} < {moves.trigger_bps}D")
+        return self.score(quiet).select(*INSTRUMENT_ROW, past_range, "probability", "prediction")
+
 
 def score_metrics(rows: DataFrame, keys: Sequence[str], score: str, threshold: float, label: str = TARGET) -> DataFrame:
     """Per key, how well the non-null ``score`` ranks the 0/1 ``label`` and predicts it from ``threshold`` upwards.

@@ -1,69 +1,37 @@
 """One way to open market data, wherever it is kept."""
 
-import datetime as dt
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickloom.functions.time import utc_day, within_day
-from tickloom.operators.relational import lookup
 from tickloom.schemas import RECORD_FIELDS
 from tickloom.sources import files
 from tickloom.sources.ingested import IngestedStore
-from tickloom.sources.lake import PARTITION, Lake, is_lake, most_recent
+from tickloom.sources.lake import Lake, is_lake
+from tickloom.sources.scope import EVERYTHING, Scope
 from tickloom.sources.store import Store, Tables
 
 
 @dataclass(frozen=True)
-class RecentDays:
-    """Each series' last ``days`` days of tables that are not partitioned by day."""
+class ScopedFeeds:
+    """The part of some ``tables`` that lies in a ``scope``."""
 
     spark: SparkSession
     tables: Tables
-    days: int
+    scope: Scope
 
     def has(self, name: str) -> bool:
         """Whether the underlying table exists."""
         return self.tables.has(name)
 
     def table(self, name: str) -> DataFrame:
-        """The rows of the last days on which each series has any."""
-        rows = self.tables.table(name)
-        dated = rows.withColumn("lake_date", utc_day("timestamp"))
-        chosen = most_recent(dated.select(*PARTITION).distinct(), self.days)
-        return lookup(dated, chosen, PARTITION, "left_semi").select(*rows.columns)
+        """The feed's rows in scope."""
+        return self.scope.select(self.tables.table(name))
 
 
-def open_feeds(spark: SparkSession, root: str, days: int = 0) -> Tables:
-    """The feeds in a daily lake, a loader's store or a folder of raw tables; ``days`` keeps only the most recent."""
+def open_feeds(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> Tables:
+    """The feeds in a daily lake, a loader's store or a folder of raw tables. A lake picks its days by their folders."""
     if is_lake(spark, root):
-        return Lake(spark, root, days)
+        return ScopedFeeds(spark, Lake(spark, root, scope.days, scope.date), Scope(scope.venues, scope.symbols))
     from_loader = not RECORD_FIELDS.keys().isdisjoint(files.children(spark, root))
-    tables = Store(spark, root, base=IngestedStore(spark, root) if from_loader else None)
-    return RecentDays(spark, tables, days) if days else tables
-
-
-def table_slice(
-    rows: DataFrame,
-    columns: Sequence[str] | None = None,
-    *,
-    day: dt.date | None = None,
-    start_ms: int | None = None,
-    end_ms: int | None = None,
-    **equal_to: str,
-) -> DataFrame:
-    """Some columns of a feed for one day or the times in [start_ms, end_ms), and any of ``symbol=...`` and the like.
-
-    All conditions are plain comparisons, so they reach the Parquet or JDBC scan.
-    """
-    for name, value in equal_to.items():
-        rows = rows.where(F.col(name) == value)
-    if day is not None:
-        rows = rows.where(within_day("timestamp", day))
-    if start_ms is not None:
-        rows = rows.where(F.col("timestamp") >= start_ms)
-    if end_ms is not None:
-        rows = rows.where(F.col("timestamp") < end_ms)
-    return rows.select(*columns) if columns else rows
+    return ScopedFeeds(spark, Store(spark, root, base=IngestedStore(spark, root) if from_loader else None), scope)

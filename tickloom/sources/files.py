@@ -1,14 +1,18 @@
 """Folder operations on whichever file system a path names, through Spark's own Hadoop client."""
 
+import itertools
 import re
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
 # The fixed columns of Spark's ``binaryFile`` source, which reads a file's content only if that column is used.
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
+_PARALLEL_RENAMES = 32
+
 
 def _resolve(spark: SparkSession, path: str):
     context = spark.sparkContext
@@ -72,21 +76,26 @@ def publish_partitions(
     """Like ``publish``, for each of the partitions that ``write`` puts ``depth`` folders deep.
 
     With ``replace``, a partition that exists gives way, and is kept in a hidden ``_replaced-…`` sibling of the table.
+    No data is copied, and the folders of each level are renamed side by side.
     """
     draft, replaced = _hidden_sibling(table, "draft"), _hidden_sibling(table, "replaced")
 
-    def merge(branch: str, levels_left: int) -> None:
-        if not exists(spark, table + branch):
+    def merge(branch: str) -> list[str]:
+        """Move a folder into place if it can go as a whole, or else return its subfolders."""
+        levels = branch.count("/")
+        if levels and not exists(spark, table + branch):
             _move(spark, draft + branch, table + branch)
-        elif levels_left:
-            for name in children(spark, draft + branch):
-                merge(f"{branch}/{name}", levels_left - 1)
+        elif levels < depth:
+            return [f"{branch}/{name}" for name in children(spark, draft + branch)]
         elif replace:
             _move(spark, table + branch, replaced + branch)
             _move(spark, draft + branch, table + branch)
+        return []
 
     write(draft)
-    for name in children(spark, draft):
-        merge(f"/{name}", depth - 1)
+    branches = [""]
+    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+        while branches:
+            branches = list(itertools.chain.from_iterable(pool.map(merge, branches)))
     file_system, own_draft = _resolve(spark, draft)
     file_system.delete(own_draft, True)

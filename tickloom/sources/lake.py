@@ -7,20 +7,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.book import TOP_COLUMNS
 from tickloom.functions.time import utc_day
 from tickloom.operators.relational import lookup, top_k
 from tickloom.operators.running import number_rows
 from tickloom.operators.timeline import BY_SERIES
 from tickloom.schemas import SERIES, TABLES
-from tickloom.session import shuffle_tasks
+from tickloom.session import materialize_counted, shuffle_tasks
 from tickloom.sources import files
 from tickloom.sources.store import empty_table
 
 PARTITION = ("exchange_id", "mkt_type", "symbol", "lake_date")
-BOOK_METRICS = ("micro_price", "spread", "mid_price", "sim_buy_price_avg", "buy_impact_bps")
+PARTITION_SCHEMA = "exchange_id STRING, mkt_type STRING, symbol STRING, lake_date DATE"
+BOOK_METRICS = ("micro_price", "spread", "mid_price", "sim_buy_price_avg", "buy_impact_bps", *TOP_COLUMNS)
 
-_PARTITION_SCHEMA = "exchange_id STRING, mkt_type STRING, symbol STRING, lake_date DATE"
 _FEED_PREFIX = "feed="
+_SERIES_BUCKETS = 4_096
 
 
 def lake_schema(feed: str) -> str:
@@ -44,6 +46,11 @@ def most_recent(partitions: DataFrame, days: int) -> DataFrame:
     return top_k(partitions, SERIES, [F.desc("lake_date")], days, "_age").drop("_age")
 
 
+def _contents(rows: DataFrame) -> DataFrame:
+    """Per partition, its number of rows and a checksum of which they are."""
+    return rows.groupBy(*PARTITION).agg(F.expr("count(*) AS _rows"), F.expr("bit_xor(xxhash64(seq)) AS _checksum"))
+
+
 @dataclass(frozen=True)
 class Lake:
     """The lake under ``root``. Reads cover one ``date``, or each series' last ``days`` days, or with neither all."""
@@ -65,12 +72,12 @@ class Lake:
     def partitions(self, feed: str) -> DataFrame:
         """The series and days that exist, found from file names alone."""
         if not self.has(feed):
-            return empty_table(self.spark, _PARTITION_SCHEMA)
-        listing = self.spark.read.format("binaryFile").schema(f"{files.BINARY_FILE_SCHEMA}, {_PARTITION_SCHEMA}")
+            return empty_table(self.spark, PARTITION_SCHEMA)
+        listing = self.spark.read.format("binaryFile").schema(f"{files.BINARY_FILE_SCHEMA}, {PARTITION_SCHEMA}")
         return with_empty_names(listing.load(self.path(feed))).select(*PARTITION).distinct()
 
     def table(self, name: str) -> DataFrame:
-        """The chosen days of a feed, or no rows if there are none. Files of other days are never opened."""
+        """The chosen days of a feed, or no rows if there are none. The folders of other days are pruned."""
         nothing = empty_table(self.spark, lake_schema(name))
         if not self.has(name):
             return nothing
@@ -78,39 +85,56 @@ class Lake:
         rows = rows.select(*nothing.columns)
         if self.date:
             return rows.where(F.col("lake_date") == self.date)
-        if self.days:
-            # Only literal filters prune folders exactly. The list is a subset of the file index Spark holds anyway.
-            label = F.to_json(F.struct(*PARTITION))
-            chosen = most_recent(self.partitions(name), self.days).select(label).collect()
-            return rows.where(label.isin([row[0] for row in chosen]))
-        return rows
+        return self._recent(name, rows) if self.days else rows
+
+    def _recent(self, feed: str, rows: DataFrame) -> DataFrame:
+        """Only literals prune folders, so the first chosen day is listed for a fixed number of buckets of series."""
+        chosen, counts = materialize_counted(most_recent(self.partitions(feed), self.days), rows="true")
+        bucket = F.pmod(F.xxhash64(*SERIES), F.lit(_SERIES_BUCKETS)).cast("int")
+        first_days = dict(chosen.groupBy(bucket).agg(F.unix_date(F.min("lake_date"))).collect())
+        listed = ",".join(str(first_days.get(number, 0)) for number in range(_SERIES_BUCKETS))
+        pruned = rows.where(F.unix_date("lake_date") >= F.split(F.lit(listed), ",").cast("array<int>")[bucket])
+        return lookup(pruned, chosen, PARTITION, "left_semi", table_rows=counts["rows"]).select(*rows.columns)
 
     def numbered(self, feed: str) -> DataFrame:
         """The chosen days of a feed, with each series' rows numbered from 0 in time order in ``row_no``."""
         return number_rows(self.table(feed), BY_SERIES)
 
     def write(
-        self, feed: str, rows: DataFrame, *, overwrite: bool = False, dates: Collection[dt.date] | None = None
-    ) -> None:
-        """Add the series-days in ``rows``. Those that exist already are skipped, or replaced with ``overwrite``.
-
-        Naming the ``dates`` that ``rows`` covers spares looking at the rest of the lake. Each day is moved into place
-        as a whole, so one that exists is complete, and a replaced one is set aside rather than deleted. A large day is
-        spread over several files, each sorted by time.
+        self,
+        feed: str,
+        rows: DataFrame,
+        *,
+        overwrite: bool = False,
+        refresh: bool = False,
+        dates: Collection[dt.date] | None = None,
+    ) -> DataFrame:
+        """Add the series-days in ``rows``, and return the partitions that were written.
+
+        Those that exist already are skipped, or replaced with ``overwrite``, or with ``refresh`` replaced if their
+        rows are not the same. Naming the ``dates`` that ``rows`` covers spares looking at the rest of the lake. Each
+        day is moved into place as a whole, and a replaced one is set aside rather than deleted. A large day is spread
+        over several files, each sorted by time.
         """
         rows = rows.withColumn("lake_date", utc_day("timestamp"))
-        planned = rows.groupBy(*PARTITION).agg(F.expr(f"ceil(count(*) / {self.rows_per_file}) AS _files"))
+        planned = _contents(rows)
         if not overwrite and self.has(feed):
-            present = self.partitions(feed)
+            present = Lake(self.spark, self.root).table(feed) if refresh else self.partitions(feed)
             present = present if dates is None else present.where(F.col("lake_date").isin(*dates))
-            planned = planned.join(present, list(PARTITION), "left_anti")
+            present = _contents(present) if refresh else present
+            planned = planned.join(present, present.columns, "left_anti")
+        planned, counts = materialize_counted(planned, rows="true")
+        file_no = F.expr(f"pmod(xxhash64(seq), ceil(_rows / {self.rows_per_file}))")
         # An explicit task count keeps Spark from merging small days into one task that then creates all their files.
         writer = (
-            lookup(rows, planned, PARTITION)
-            .repartition(shuffle_tasks(self.spark), *PARTITION, F.expr("pmod(xxhash64(seq), _files)"))
+            lookup(rows, planned, PARTITION, table_rows=counts["rows"])
+            .repartition(shuffle_tasks(self.spark), *PARTITION, file_no)
             .select(*empty_table(self.spark, lake_schema(feed)).columns)
             .sortWithinPartitions(*PARTITION, "timestamp", "seq")
             .write.partitionBy(*PARTITION)
             .option("compression", "zstd")
         )
-        files.publish_partitions(self.spark, self.path(feed), len(PARTITION), writer.parquet, replace=overwrite)
+        if counts["rows"]:
+            replace = overwrite or refresh
+            files.publish_partitions(self.spark, self.path(feed), len(PARTITION), writer.parquet, replace=replace)
+        return planned.select(*PARTITION)

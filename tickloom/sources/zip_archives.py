@@ -4,67 +4,84 @@ import io
 import itertools
 import zipfile
 from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickloom.operators.running import number_rows
+from tickloom.operators.timeline import in_sorted_order
 from tickloom.schemas import TABLES
-from tickloom.session import ship_with_tasks
+from tickloom.session import materialize, ship_with_tasks, shuffle_tasks
 from tickloom.sources.files import BINARY_FILE_SCHEMA
-from tickloom.sources.store import Store, empty_table
+from tickloom.sources.scope import EVERYTHING, Scope
+from tickloom.sources.store import Store, conform, empty_table
 
 ship_with_tasks(__name__)
 
 # Archives lie in folders named like "exchange_id=basalt/mkt_type=spot/symbol=BTC%2FUSDT/kind=trades/archive_date=...".
 FOLDER_SCHEMA = "exchange_id STRING, mkt_type STRING, symbol STRING, kind STRING, archive_date DATE"
 
-_LINES_PER_BATCH = 20_000
+_LINES_PER_PART = 20_000
+_MEMBER_SCHEMA = f"{FOLDER_SCHEMA}, path STRING, file_name STRING, member_no BIGINT"
+# Hadoop's names for file systems that Arrow knows by another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def _member_lines(content: pa.Buffer) -> Iterator[tuple[str, int, tuple[str, ...]]]:
-    """Each member's lines in batches, with the member's name and the number of the batch's first line."""
-    with zipfile.ZipFile(pa.BufferReader(content)) as archive:
-        for member in archive.infolist():
-            with io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", errors="replace") as text:
-                lines, line_no = (line.removesuffix("\n") for line in text), 1
-                while batch := tuple(itertools.islice(lines, _LINES_PER_BATCH)):
-                    yield member.filename, line_no, batch
-                    line_no += len(batch)
+@contextmanager
+def _opened(path: str) -> Iterator[zipfile.ZipFile]:
+    scheme, location = path.split(":", 1)
+    file_system, inner = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(location, safe='/:@')}")
+    with file_system.open_input_file(inner) as source, zipfile.ZipFile(source) as archive:
+        yield archive
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        folders = batch.drop_columns("content")
-        for index, content in enumerate(batch["content"]):
-            for file_name, line_no, lines in _member_lines(content.as_buffer()):
-                yield (
-                    folders.take([index] * len(lines))
-                    .append_column("file_name", pa.repeat(file_name, len(lines)))
-                    .append_column("line_no", pa.array(range(line_no, line_no + len(lines)), pa.int64()))
-                    .append_column("line", pa.array(lines, pa.string()))
-                )
-
-
-def read_zip_archives(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of all zip files under ``root``, in the schema of the ``archive_lines`` table.
-
-    A zip cannot be split, so each is unpacked by one task, which holds only the compressed bytes (at most 2 GB) and one
-    batch of lines. A damaged zip fails the job rather than passing for a day with fewer trades.
+        for index, path in enumerate(batch["path"].to_pylist()):
+            with _opened(path) as archive:
+                names = pa.array(archive.namelist(), pa.string())
+            members = batch.take(pa.repeat(index, len(names))).append_column("file_name", names)
+            yield members.append_column("member_no", pa.array(range(len(names)), pa.int64()))
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for member in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
+        with _opened(member["path"][0].as_py()) as archive:
+            packed = archive.open(archive.infolist()[member["member_no"][0].as_py()])
+            lines = (line.removesuffix("\n") for line in io.TextIOWrapper(packed, "utf-8-sig", "replace"))
+            for part_no, part in enumerate(iter(lambda: list(itertools.islice(lines, _LINES_PER_PART)), [])):
+                yield member.append_column("part_no", pa.array([part_no])).append_column("lines", pa.array([part]))
+
+
+def read_zip_archives(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    """The lines of the zip files under ``root`` for the instruments in ``scope``, as the ``archive_lines`` table.
+
+    ``line_id`` follows archive date, file name and line number. A compressed file cannot be split, so one task streams
+    it from its path, through Arrow's file systems, and deals its lines out to all tasks for parsing. A damaged zip
+    fails the job rather than passing for a day with fewer trades.
     """
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
     if reader.load(root).isEmpty():
         return empty_table(spark, TABLES["archive_lines"])
-    zips = reader.schema(f"{BINARY_FILE_SCHEMA}, {FOLDER_SCHEMA}").load(root).drop("path", "modificationTime", "length")
-    lines = zips.mapInArrow(_unpack, f"{FOLDER_SCHEMA}, file_name STRING, line_no BIGINT, line STRING")
-    return lines.selectExpr(
-        "monotonically_increasing_id() AS line_id",
-        *("exchange_id", "symbol", "mkt_type", "kind", "archive_date", "file_name", "line_no", "line"),
-    )
+    zips = scope.instruments(reader.schema(f"{BINARY_FILE_SCHEMA}, {FOLDER_SCHEMA}").load(root))
+    members = zips.select(*empty_table(spark, FOLDER_SCHEMA).columns, "path").mapInArrow(_list_members, _MEMBER_SCHEMA)
+    listed = materialize(members.withColumn("shelf", F.lit(0)))
+    ordered, timeline = in_sorted_order(listed, ["shelf"], ["archive_date", "file_name", "path", "member_no"])
+    numbered = number_rows(ordered, timeline, "file_no").select(*members.columns, "file_no")
+    schema, tasks = f"{_MEMBER_SCHEMA}, file_no BIGINT, part_no BIGINT, lines ARRAY<STRING>", shuffle_tasks(spark)
+    parts = numbered.repartition(tasks, "file_no").mapInArrow(_unpack, schema).repartition(tasks, "file_no", "part_no")
+    lines = parts.selectExpr("*", "posexplode(lines) AS (place, line)")
+    lines = lines.withColumn("line_no", F.expr(f"part_no * {_LINES_PER_PART} + place + 1"))
+    return conform(lines.withColumn("line_id", F.expr("shiftleft(file_no, 32) + line_no")), TABLES["archive_lines"])
 
 
-def open_archives(spark: SparkSession, location: str) -> DataFrame:
-    """The ``archive_lines`` table at ``location`` if there is one, or else the zips in its folder ``archives``."""
+def open_archives(spark: SparkSession, location: str, scope: Scope = EVERYTHING) -> DataFrame:
+    """All days of the instruments in ``scope``: from the table ``archive_lines``, or else the zips in ``archives``."""
     store = Store(spark, location)
     if store.has("archive_lines"):
-        return store.table("archive_lines")
-    return read_zip_archives(spark, f"{location}/archives")
+        return scope.instruments(store.table("archive_lines"))
+    return read_zip_archives(spark, f"{location}/archives", scope)
