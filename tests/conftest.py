@@ -36,4 +36,6 @@ def spark(full_spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The smallest sample tables that are long enough to train on."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

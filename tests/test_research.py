@@ -7,7 +7,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import BTC, dicts, frame
+from tests.builders import dicts, path
 from tickloom.features.alpha import skewed_quotes
 from tickloom.functions.scalar import clip
 from tickloom.functions.time import DAY_MS, MINUTE_MS
@@ -15,18 +15,6 @@ from tickloom.research import exits, signals, thresholds
 from tickloom.research.training import training_set
 
 
-def path(spark, **columns: list):
-    """One instrument's numbered rows, a second apart unless ``timestamp`` is given. Other columns are doubles."""
-    rows = [
-        {**BTC, "seq": n, "row_no": n, "timestamp": n * 1_000, **dict(zip(columns, values))}
-        for n, values in enumerate(zip(*columns.values(), strict=True))
-    ]
-    doubles = "".join(f", {name} DOUBLE" for name in columns if name != "timestamp")
-    return frame(
-        spark, "seq BIGINT, exchange_id STRING, symbol STRING, timestamp BIGINT, row_no BIGINT" + doubles, rows
-    )
-
-
 def test_the_edge_beats_costs_only_above_the_strong_imbalance(spark):
     features = path(
         spark,

@@ -1,11 +1,9 @@
 """Journals, accounts and risk. The log lines and accounts here are made up, some lines broken on purpose."""
 
-import json
-
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import DAY, MIDNIGHT, book, dicts, frame
+from tests.builders import DAY, MIDNIGHT, book, close_line, dicts, frame, snapshot
 from tickloom import cli
 from tickloom.features.quotes import quotes
 from tickloom.functions.costs import CashCosts
@@ -20,16 +18,6 @@ CLOSES = "line_id BIGINT, account_id BIGINT, symbol STRING, ts BIGINT, reason ST
 NOON = MIDNIGHT + 12 * HOUR_MS
 
 
-def close_line(ts: int, **fields) -> str:
-    record = {"ts": ts, "symbol": "BTC/USDT", "exit_price": 1, "pnl_usd": 1, "pnl_bps": 1, **fields}
-    return f"{DAY} 12:00:00 | INFO | bot | desk | [TRADE_CLOSE] {json.dumps(record, ensure_ascii=False)}"
-
-
-def snapshot(snapshot_id: int, updated_at: int, equity: float | None, wallet: float = 100_000.0, **others) -> dict:
-    balance = {"wallet_balance": wallet, "margin_balance": equity}
-    return {"snapshot_id": snapshot_id, "account_id": 1, "updated_at": updated_at, "balance": balance, **others}
-
-
 def test_the_journal_scan_skips_what_it_cannot_read(spark):
     lines = [
         close_line(10, reason="规则 {b} | fired", pnl_usd="2.5"),
