@@ -5,7 +5,7 @@ from dataclasses import dataclass
 # From the least to the most restrictive. A document falls in the last one that applies to it.
 CATEGORIES = ("none", "public_domain", "permissive", "copyleft", "unknown", "restricted", "proprietary")
 
-# Every known sentence has one of these in it, so a text without any need not be split.
+# Every known sentence has one of these in it, so a text or a sentence without any needs no closer look.
 LEGAL_WORDS = tuple("licen copyright © reserved permi distribut warrant software domain under terms gpl".split())
 
 # Spellings that mean the same, rewritten in this order once a sentence is in lower case and free of punctuation.

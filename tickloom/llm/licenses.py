@@ -7,6 +7,7 @@ rules then match runs of identifiers. It is all one projection in the JVM: no sh
 import re
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +32,15 @@ def _rewrite(text: Column, replacements: Sequence[tuple[str, str]]) -> Column:
     return reduce(lambda result, replacement: F.regexp_replace(result, *replacement), replacements, text)
 
 
-def normalised_sentences(text: Column) -> Column:
-    """The sentences of a lower-case text, without punctuation or comment marks, in one spelling of each term."""
-    sentences = F.split(_rewrite(text, _LAYOUT), _SENTENCE_END)
-    return F.transform(sentences, lambda sentence: F.trim(_rewrite(sentence, _PUNCTUATION + SYNONYMS)))
+def _mentions(text: Column, words: Sequence[str]) -> Column:
+    return reduce(or_, map(text.contains, words))
+
+
+def legal_sentences(text: Column, legal_words: Sequence[str]) -> Column:
+    """A lower-case text's sentences that have a legal word: without punctuation, and in one spelling of each term."""
+    sentences = F.when(_mentions(text, legal_words), F.split(_rewrite(text, _LAYOUT), _SENTENCE_END))
+    legal = F.filter(sentences.otherwise(F.array()), lambda sentence: _mentions(sentence, legal_words))
+    return F.transform(legal, lambda sentence: F.trim(_rewrite(sentence, _PUNCTUATION + SYNONYMS)))
 
 
 def _identifier(sentence: Column, known: Mapping[str, str]) -> Column:
@@ -61,9 +67,7 @@ def scan_licenses(
     running counts once. Unmatched sentences make the category at least ``unknown``. A null or empty text, like
     one without any of the ``legal_words``, has empty lists and the category ``none``.
     """
-    speaks_of_terms = F.exists(F.lit(list(legal_words)), lambda word: F.col("lowered").contains(word))
-    legal = F.when(speaks_of_terms, normalised_sentences(F.col("lowered")))
-    named = F.transform(F.coalesce(legal, F.array()), lambda sentence: _identifier(sentence, sentences))
+    named = F.transform(legal_sentences(F.col("lowered"), legal_words), lambda legal: _identifier(legal, sentences))
     ranked = {rule.license: CATEGORIES.index(rule.category) for rule in rules}
     ranks = F.map_from_arrays(F.lit(list(ranked)), F.lit(list(ranked.values())))
     left_over = F.regexp_extract_all("matched", F.lit("<(.+?)>"))
