@@ -21,6 +21,8 @@ from tickloom.llm.byte_bpe import TokenizerFile
 from tickloom.llm.models import tokenizer_file
 from tickloom.llm.packing import assemble_sequences, pack_documents
 
+AWKWARD = [" ", "  ", "\n\n", "'ll", " a", "\u00a0", "\x85", "\x1c", "<|endoftext|>", " 12"]
+
 
 @pytest.fixture(scope="module")
 def ids_of():
@@ -44,9 +46,10 @@ def sequences_of(pieces: list[dict], window: int) -> list[list[dict]]:
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text() | st.sampled_from(["  ", "\n\n", "'ll", "\u00a0", "\x85", "<|endoftext|>", " 12"])))
-def test_the_quick_tokenizer_gives_the_ids_of_the_library(quick_tokenizer, ids_of, parts):
-    assert quick_tokenizer.ranks and quick_tokenizer.encode("".join(parts)).tolist() == ids_of("".join(parts))[:-1]
+@given(st.lists(st.lists(st.text() | st.sampled_from(AWKWARD)).map("".join), min_size=1))
+def test_the_quick_tokenizer_gives_the_ids_of_the_library(quick_tokenizer, ids_of, texts):
+    assert quick_tokenizer.ranks
+    assert quick_tokenizer.encode_all(pa.array(texts)).to_pylist() == [ids_of(text)[:-1] for text in texts]
 
 
 def test_the_job_places_every_id_of_the_sample_once(full_spark, data_dir, ids_of):

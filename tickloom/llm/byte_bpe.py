@@ -6,9 +6,13 @@ from functools import cached_property
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
+from tickloom.llm.words import bounds_of, byte_strings, utf8_bytes
+
 # How byte-level BPE splits a text before it merges.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes that such a vocabulary writes as themselves. The others are written as U+0100 and up, in order.
@@ -17,6 +21,10 @@ _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _LONGEST_QUICK_TEXT = 500_000
 
 
+def _is_printable(data: np.ndarray) -> np.ndarray:
+    return (data > 0x20) & (data < 0x7F)
+
+
 def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
     """Each token's bytes and id, if the ids are in merge order and nothing but the usual split comes before."""
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
@@ -67,3 +75,42 @@ class TokenizerFile:
         if self.ranks and len(text) <= _LONGEST_QUICK_TEXT and not any(token in text for token in self.added_tokens):
             return self._quick.encode_to_numpy(text, disallowed_special=())
         return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        return np.bincount(list(self.ranks.values()), list(map(len, self.ranks))).astype(np.int64)
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self.encode(text.decode()) for text in texts.to_pylist()], pa.list_(pa.uint32()))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode whole words, each with its leading space, in one call, and tell their ids apart by their lengths."""
+        data, bounds = utf8_bytes(words)
+        ids = self._quick.encode_to_numpy(str(data, "utf-8"), disallowed_special=())
+        offsets = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+
+    def encode_all(self, texts: pa.Array | pa.ChunkedArray) -> pa.Array:
+        """``encode`` for every text, with the merges worked out once per distinct word.
+
+        The split always parts a printable character from a space after it, so texts can be cut there beforehand.
+        """
+        if not self.ranks or any(" " in token for token in self.added_tokens):
+            return self._encode_each(texts.cast(pa.large_binary()))
+        data, text_bounds = utf8_bytes(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = (data[1:] == 0x20) & _is_printable(data[:-1])
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = byte_strings(data, cuts).dictionary_encode()
+
+        distinct = words.dictionary
+        data, bounds = utf8_bytes(distinct)
+        plain = (data[bounds[:-1]] == 0x20) & _is_printable(data[bounds[1:] - 1])
+        plain &= np.diff(bounds) <= _LONGEST_QUICK_TEXT
+        for token in self.added_tokens:
+            plain &= ~pc.match_substring(distinct, token).to_numpy(zero_copy_only=False)
+        encoded = [self._encode_words(distinct.filter(plain)), self._encode_each(distinct.filter(~plain))]
+        places = np.where(plain, np.cumsum(plain), np.cumsum(~plain) + plain.sum()) - 1
+        ids = pa.concat_arrays(encoded).take(places[words.indices])
+        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, text_bounds)), ids.values)

@@ -17,7 +17,7 @@ from tickloom.llm.bm25 import CorpusStatistics, InvertedIndex, TermCounts
 from tickloom.llm.byte_bpe import TokenizerFile
 from tickloom.llm.corpus import text_rows
 from tickloom.llm.models import SharedModel, tokenizer_file
-from tickloom.llm.words import BATCH_BYTES, ROW_BYTES, mix, small_batches
+from tickloom.llm.words import BATCH_BYTES, ROW_BYTES, bounds_of, mix, small_batches
 from tickloom.session import shuffle_tasks
 
 _PIECES = (
@@ -83,20 +83,21 @@ def pack_documents(
 
     def pack(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        encoded = map(tokenizer.value.encode, shard["text"].to_pylist())
-        ids = [np.append(own, np.uint32(end_id)).astype("<u4", copy=False) for own in encoded]
-        sizes = [len(own) for own in ids]
+        encoded = tokenizer.value.encode_all(shard["text"])
+        ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id).astype("<u4", copy=False)
+        sizes = np.diff(encoded.offsets).astype(np.int64) + 1
         index = InvertedIndex(TermCounts.of(shard["text"]), statistics.value)
-        texts, starts, lengths, windows, offsets, scores = zip(*fill_windows(index, sizes, window, query_terms))
+        *places, scores = zip(*fill_windows(index, sizes.tolist(), window, query_terms))
+        texts, starts, lengths, windows, offsets = np.array(places)
         columns = {
-            "doc_id": shard["doc_id"].take(np.array(texts)),
+            "doc_id": shard["doc_id"].take(texts),
             "start": starts,
             "length": lengths,
-            "doc_tokens": [sizes[text] for text in texts],
-            "sequence_id": (key[0].as_py() << 32) + np.array(windows),
+            "doc_tokens": sizes[texts],
+            "sequence_id": (key[0].as_py() << 32) + windows,
             "offset": offsets,
             "seed_score": pa.array(scores, pa.float64()),
-            "token_ids": [ids[text][at : at + size].tobytes() for text, at, size in zip(texts, starts, lengths)],
+            "token_ids": [ids[at : at + size].tobytes() for at, size in zip(bounds_of(sizes)[texts] + starts, lengths)],
         }
         return pa.table(columns)
 
