@@ -44,7 +44,7 @@ def test_corpus_counts_do_not_depend_on_blocks_or_levels(spark, block_bytes, fan
     texts = [" ".join(["the", *random_words(rng, rng.randrange(20))]) for _ in range(100)] + [""] * 30
 
     def count(block):
-        return [np.unique(Words.of(block["text"]).hashes(), return_counts=True)]
+        return np.unique(Words.of(block["text"]).hashes(), return_counts=True)
 
     def finish(block, totals):
         numbers = np.unique(Words.of(block["text"]).hashes(), return_inverse=True)[1]
@@ -52,7 +52,7 @@ def test_corpus_counts_do_not_depend_on_blocks_or_levels(spark, block_bytes, fan
         return pa.table({"word": words, "total": totals(0)[numbers]})
 
     rows, schema = corpus(spark, texts).select("text"), "word STRING, total BIGINT"
-    found = with_corpus_counts(rows, 12_000, count, finish, schema, block_bytes=block_bytes, fan_in=fan_in)
+    found = with_corpus_counts(rows, 12_000, [count], finish, schema, block_bytes=block_bytes, fan_in=fan_in)
     expected = Counter(" ".join(texts).split())
     assert Counter(map(tuple, found.collect())) == {item: item[1] for item in expected.items()}
 

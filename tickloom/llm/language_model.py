@@ -6,6 +6,7 @@ automaton, and walks its texts through it.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from tickloom.llm.automaton import BackoffAutomaton, NGrams, Smoothing
 from tickloom.llm.corpus import text_rows
 from tickloom.llm.tally import Tally, Totals, with_corpus_counts
 from tickloom.llm.words import BATCH_BYTES, ROW_BYTES, Words, bounds_of, distinct, ranges, small_batches, window_hashes
+from tickloom.session import store
 
 _BOUNDARY = np.uint64(0)
 # Words are known by a 64-bit hash, and longer n-grams by the leading 56 bits of one.
@@ -73,7 +75,8 @@ def _corpus_size(rows: DataFrame) -> tuple[int, int, int]:
 
     reports = rows.mapInArrow(survey, "words ARRAY<BIGINT>, bytes BIGINT, tokens BIGINT")
     listed = reports.selectExpr("explode_outer(words) AS word", "bytes", "tokens")
-    return tuple(total or 0 for total in listed.selectExpr("sum(bytes)", "sum(tokens)", "count(DISTINCT word)").first())
+    totals = listed.selectExpr("sum(bytes) AS bytes", "sum(tokens) AS tokens", "count(DISTINCT word) AS words")
+    return tuple(total or 0 for total in store(totals).first())
 
 
 def score_documents(
@@ -96,11 +99,10 @@ def score_documents(
     rows = text_rows(docs, held_out=chosen).drop("text_hash")
     total_bytes, train_tokens, vocabulary = _corpus_size(rows)
 
-    def count(block: pa.RecordBatch) -> Iterator[Tally]:
+    def count(length: int, block: pa.RecordBatch) -> Tally:
         sequences = _Sequences(block)
-        for length in range(1, order + 1):
-            keys, ends, numbers = sequences.ngrams(length)
-            yield keys, np.bincount(numbers[sequences.trains[ends]], minlength=len(keys))
+        keys, ends, numbers = sequences.ngrams(length)
+        return keys, np.bincount(numbers[sequences.trains[ends]], minlength=len(keys))
 
     def finish(block: pa.RecordBatch, totals: Totals) -> pa.Table:
         sequences, word_counts, longer = _Sequences(block), totals(0), []
@@ -126,5 +128,6 @@ def score_documents(
         }
         return pa.table(columns)
 
-    scores = with_corpus_counts(rows, total_bytes, count, finish, _SCORES, block_bytes=block_bytes)
+    counters = [partial(count, length) for length in range(1, order + 1)]
+    scores = with_corpus_counts(rows, total_bytes, counters, finish, _SCORES, block_bytes=block_bytes)
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))

@@ -36,8 +36,8 @@ def _vectors(corpus: DistinctTexts, similarity: Similarity) -> DataFrame:
     """
     texts = corpus.count
 
-    def count(block: pa.RecordBatch) -> list[Tally]:
-        return [np.unique(shingle_counts(block["text"], similarity.shingle_words)[0], return_counts=True)]
+    def count(block: pa.RecordBatch) -> Tally:
+        return np.unique(shingle_counts(block["text"], similarity.shingle_words)[0], return_counts=True)
 
     def finish(block: pa.RecordBatch, totals: Totals) -> pa.Table:
         shingles, tf, bounds = shingle_counts(block["text"], similarity.shingle_words)
@@ -60,7 +60,7 @@ def _vectors(corpus: DistinctTexts, similarity: Similarity) -> DataFrame:
         }
         return pa.table(columns)
 
-    return store(with_corpus_counts(corpus.texts, corpus.total_bytes, count, finish, _VECTORS))
+    return store(with_corpus_counts(corpus.texts, corpus.total_bytes, [count], finish, _VECTORS))
 
 
 def _candidate_groups(vectors: DataFrame, tile_shingles: int) -> DataFrame:

@@ -84,9 +84,9 @@ def _shared_seeds(corpus: DistinctTexts, matching: Matching) -> DataFrame:
     """
     windows_inside = matching.min_words - matching.seed_words - matching.seed_window + 2
 
-    def count(block: pa.RecordBatch) -> list[Tally]:
+    def count(block: pa.RecordBatch) -> Tally:
         seeds = _Seeds(block, matching)
-        return [(seeds.hashes, seeds.holders())]
+        return seeds.hashes, seeds.holders()
 
     def finish(block: pa.RecordBatch, totals: Totals) -> pa.Table:
         seeds = _Seeds(block, matching)
@@ -109,7 +109,7 @@ def _shared_seeds(corpus: DistinctTexts, matching: Matching) -> DataFrame:
         return pa.table(columns)
 
     schema = "seed BIGINT, key BIGINT, at INT, length INT"
-    return store(with_corpus_counts(corpus.texts, corpus.total_bytes, count, finish, schema))
+    return store(with_corpus_counts(corpus.texts, corpus.total_bytes, [count], finish, schema))
 
 
 def _chains(seeds: DataFrame, matching: Matching) -> DataFrame:

@@ -2,10 +2,10 @@
 
 Shingle frequencies, n-gram counts and shared seeds are all this one problem, and it has about a key per word. As one
 row each, the keys would outweigh the corpus many times over. So a block sums its own keys first, and sends them as a
-few rows of sorted, compressed ranges. Only counts come back, in the same order, and the texts move once, compressed.
+few rows of sorted, compressed ranges. Only counts come back, in the same order, and the texts stay compressed.
 
-No task hears from more than ``fan_in`` others. With more blocks than that, ranges are summed and split further over
-several levels, which keeps the rows long and spreads even a key that every block has.
+A task hears from about ``fan_in`` others at most. With more blocks than that, ranges are summed and split further
+over several levels, which keeps the rows long and spreads even a key that every block has.
 """
 
 import math
@@ -13,25 +13,23 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.words import BATCH_BYTES, bounds_of, small_batches
-from tickloom.session import shuffle_tasks
+from tickloom.operators.relational import union_all
+from tickloom.session import shuffle_tasks, store
 
 # Distinct, evenly spread unsigned 64-bit keys in ascending order, and a count for each.
 Tally = tuple[np.ndarray, np.ndarray]
 # From the number of one of a block's tallies to the corpus-wide count of each of its keys.
 Totals = Callable[[int], np.ndarray]
 
-_ASKED = pa.schema(
-    {"sender": pa.int64(), "tally": pa.int64(), "prefix": pa.int64(), "keys": pa.binary(), "counts": pa.binary()}
-)
-_ASKED_DDL = "sender BIGINT, tally BIGINT, prefix BIGINT, keys BINARY, counts BINARY"
-_ANSWERED_DDL = "sender BIGINT, tally BIGINT, prefix BIGINT, counts BINARY"
+_ASKED = pa.schema({"sender": pa.int64(), "prefix": pa.int64(), "keys": pa.binary(), "counts": pa.binary()})
+_ASKED_DDL = "sender BIGINT, prefix BIGINT, keys BINARY, counts BINARY"
+_ANSWERED_DDL = "sender BIGINT, prefix BIGINT, counts BINARY"
 
 
 def _pack(values: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
@@ -48,14 +46,14 @@ def _unpack(column: pa.ChunkedArray) -> list[np.ndarray]:
     return [np.ascontiguousarray(plane.reshape(8, -1).T).view("<u8").ravel() for plane in planes]
 
 
-def _requests(sender: int, number: int, tally: Tally, prefix_bits: int) -> pa.RecordBatch:
+def _requests(sender: int, tally: Tally, prefix_bits: int) -> pa.RecordBatch:
     """One row for each value of the keys' leading bits."""
     keys, counts = tally
     compressor = zstandard.ZstdCompressor(level=1)
     prefixes, heads = np.unique(keys >> np.uint64(64 - prefix_bits), return_index=True)
     parts = list(map(slice, heads, [*heads[1:], None]))
     gaps = [_pack(np.diff(keys[part], prepend=np.uint64(0)), compressor) for part in parts]
-    columns = [[sender] * len(parts), [number] * len(parts), prefixes.tolist(), gaps]
+    columns = [[sender] * len(parts), prefixes.tolist(), gaps]
     return pa.record_batch([*columns, [_pack(counts[part], compressor) for part in parts]], _ASKED)
 
 
@@ -77,42 +75,38 @@ def _answers(asked: pa.Table, relayed: pa.Table | None) -> pa.Table:
     (_, counts), places = _merge(asked)
     totals, compressor = counts if relayed is None else _joined(relayed), zstandard.ZstdCompressor(level=1)
     packed = pa.array([_pack(totals[own], compressor) for own in places], pa.binary())
-    return asked.select(["sender", "tally", "prefix"]).append_column("counts", packed)
+    return asked.select(["sender", "prefix"]).append_column("counts", packed)
 
 
 def _totals(asked: DataFrame, levels: Sequence[int], tasks: int) -> DataFrame:
     """Answer requests for ranges of ``levels[0]`` leading bits, relaying them through the finer levels after it."""
     if len(levels) == 1:
-        ranges = asked.repartition(tasks, "tally", "prefix").groupBy("tally", "prefix")
+        ranges = asked.repartition(tasks, "prefix").groupBy("prefix")
         return ranges.applyInArrow(lambda requests: _answers(requests, None), _ANSWERED_DDL)
 
     def relay(key: tuple[pa.Scalar, ...], requests: pa.Table) -> pa.Table:
-        return pa.table(_requests(key[0].as_py(), key[1].as_py(), _merge(requests)[0], levels[1]))
+        return pa.table(_requests(key[0].as_py(), _merge(requests)[0], levels[1]))
 
-    keys = ("relay", "tally", "prefix")
-    routed = asked.withColumn("relay", F.pmod("sender", F.lit(2 ** (levels[-1] - levels[0]))))
-    groups = routed.repartition(tasks, *keys).groupBy(*keys)
+    routed = asked.withColumn("relay", F.pmod(F.xxhash64("sender"), F.lit(2 ** (levels[-1] - levels[0]))))
+    groups = routed.repartition(tasks, "relay", "prefix").groupBy("relay", "prefix")
     relayed = _totals(groups.applyInArrow(relay, _ASKED_DDL), levels[1:], tasks)
     returning = relayed.withColumn("parent", F.shiftright("prefix", levels[1] - levels[0]))
-    return_keys = ("sender", "tally", "parent")
-    paired = groups.cogroup(returning.repartition(tasks, *return_keys).groupBy(*return_keys))
+    paired = groups.cogroup(returning.repartition(tasks, "sender", "parent").groupBy("sender", "parent"))
     return paired.applyInArrow(_answers, _ANSWERED_DDL)
 
 
 def _blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
-    """The rows as compressed blocks. They are sorted first, so a task that is run again makes the same ones."""
+    """The rows as compressed blocks. They are stored, so that every visit and every retried task sees the same ones."""
 
     def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
-        for number, batch in enumerate(small_batches(batches, block_bytes)):
+        for name, batch in enumerate(small_batches(batches, block_bytes), TaskContext.get().partitionId() << 32):
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
                 writer.write_batch(batch)
-            content = sink.getvalue().to_pybytes()
-            name = xxhash.xxh3_64_intdigest(content, seed=TaskContext.get().partitionId() << 32 | number) >> 1
-            yield pa.record_batch({"block": [name], "content": [content]})
+            yield pa.record_batch({"block": [name], "content": [sink.getvalue().to_pybytes()]})
 
-    return rows.sortWithinPartitions(F.xxhash64(*rows.columns)).mapInArrow(compress, "block BIGINT, content BINARY")
+    return store(rows.mapInArrow(compress, "block BIGINT, content BINARY"))
 
 
 def _opened(content: pa.Scalar) -> pa.RecordBatch:
@@ -122,33 +116,37 @@ def _opened(content: pa.Scalar) -> pa.RecordBatch:
 def with_corpus_counts(
     rows: DataFrame,
     total_bytes: int,
-    count: Callable[[pa.RecordBatch], Iterable[Tally]],
+    counters: Sequence[Callable[[pa.RecordBatch], Tally]],
     finish: Callable[[pa.RecordBatch, Totals], pa.Table],
     schema: str,
     *,
     block_bytes: int = BATCH_BYTES,
     fan_in: int = 1024,
 ) -> DataFrame:
-    """Visit ``rows``, which have ``total_bytes`` of ``text``, in blocks twice, and return what the second visit gives.
+    """Cut ``rows``, which have ``total_bytes`` of ``text``, into blocks, and return what ``finish`` makes of each.
 
-    ``count(block)`` returns the block's tallies. ``finish(block, totals)`` gets the same block, and ``totals(n)`` is
-    the corpus-wide sum of each key of its ``n``-th tally. No result depends on ``block_bytes`` or ``fan_in``.
+    Each of the ``counters`` gives one tally of a block. In ``finish(block, totals)``, ``totals(n)`` is the corpus-wide
+    sum of each key of the block's ``n``-th tally. The tallies are summed one after another, so that the keys of only
+    one are on disk at a time. No result depends on ``block_bytes`` or ``fan_in``.
     """
     bits = max(math.ceil(math.log2(total_bytes / block_bytes + 1)), 1)
     depth = math.ceil(bits / math.log2(fan_in))
     levels = [math.ceil(bits * level / depth) for level in range(1, depth + 1)]
     tasks = max(shuffle_tasks(rows.sparkSession), total_bytes // (16 * BATCH_BYTES))
+    blocks = _blocks(rows, block_bytes)
 
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["block"].to_pylist(), batch["content"]):
-                for number, tally in enumerate(count(_opened(content))):
-                    yield _requests(name, number, tally, levels[0])
+    def answers_to(number: int) -> DataFrame:
+        def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for name, content in zip(batch["block"].to_pylist(), batch["content"]):
+                    yield _requests(name, counters[number](_opened(content)), levels[0])
+
+        return store(_totals(blocks.mapInArrow(ask, _ASKED_DDL), levels, tasks)).withColumn("tally", F.lit(number))
 
     def conclude(block: pa.Table, answered: pa.Table) -> pa.Table:
         numbers = answered["tally"].to_numpy()
         return finish(_opened(block["content"][0]), lambda number: _joined(answered.filter(numbers == number)))
 
-    blocks = _blocks(rows, block_bytes).repartition(tasks, "block")
-    answers = _totals(blocks.mapInArrow(ask, _ASKED_DDL), levels, tasks).repartition(tasks, "sender")
-    return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(conclude, schema)
+    answers = union_all(map(answers_to, range(len(counters)))).repartition(tasks, "sender")
+    paired = blocks.repartition(tasks, "block").groupBy("block").cogroup(answers.groupBy("sender"))
+    return paired.applyInArrow(conclude, schema)
