@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tests.builders import dicts, frame
 from tests.llm.texts import corpus, odd_corpus, odd_rows, random_words, unordered, words_of
-from tickloom.llm import joins
 from tickloom.llm.components import connected_components
-from tickloom.llm.corpus import keyed_documents, text_rows, without_rows
+from tickloom.llm.corpus import MAX_BROADCAST_BYTES, keyed_documents, text_rows, without_rows
 from tickloom.llm.tally import with_corpus_counts
 from tickloom.llm.words import Words, even_slices
+from tickloom.operators.relational import skew_join
 
 
 @settings(deadline=None, database=None)
@@ -73,7 +73,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "24")
     rows = session.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
-    joined = joins.skew_join(rows, session.range(20_000).selectExpr("id AS key", "-id AS value"), ["key"], "left")
+    joined = skew_join(rows, session.range(20_000).selectExpr("id AS key", "-id AS value"), ["key"], "left")
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(F.expr("value = -key"))).collect()
     assert (sum(row[1] for row in tasks), sum(row[2] for row in tasks)) == (30_000, 23_333)
     assert max(row[1] for row in tasks) < 4_000
@@ -86,9 +86,9 @@ def test_every_distinct_row_gets_its_own_key(spark):
     assert len({row["key"] for row in keyed} - {None}) == len(keyed) == len(expected)
 
 
-@pytest.mark.parametrize(("limit", "join"), [(joins.MAX_BROADCAST_BYTES, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+@pytest.mark.parametrize(("limit", "join"), [(MAX_BROADCAST_BYTES, "BroadcastHashJoin"), (0, "SortMergeJoin")])
 def test_verdicts_are_broadcast_only_below_the_size_limit(spark, monkeypatch, capsys, limit, join):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr("tickloom.llm.corpus.MAX_BROADCAST_BYTES", limit)
     docs = odd_corpus(spark)
     kept = without_rows(docs, text_rows(docs).where("length(text) < 100"))
     kept.explain()

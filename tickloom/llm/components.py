@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.joins import skew_join
+from tickloom.operators.relational import skew_join
 from tickloom.session import store
 
 MAX_LINKS_PER_TASK = 500_000

@@ -5,9 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.joins import broadcast_if_small, skew_join
 from tickloom.llm.words import ROW_BYTES
-from tickloom.operators.relational import lookup
+from tickloom.operators.relational import lookup, skew_join
 from tickloom.session import materialize, store
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -15,6 +14,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 # The columns by which a narrow result refers back to a row of documents.
 ROW_KEY = ("doc_id", "text_hash")
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+_COPIES_AT_ONCE = 100_000
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``documents`` of a data folder."""
@@ -32,6 +35,15 @@ def text_rows(docs: DataFrame, **others: Column) -> DataFrame:
     return docs.select(*(column.alias(name) for name, column in (columns | others).items()))
 
 
+def broadcast_if_small(table: DataFrame, row_bytes: int | str = 48) -> DataFrame:
+    """Mark a stored table for broadcast if its measured size allows, and for a sort-merge join otherwise.
+
+    ``row_bytes`` is the size of a row, as a number or an SQL expression.
+    """
+    size = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return table.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
+
+
 def refers_to(result: DataFrame, docs: DataFrame) -> Column:
     """The join condition between a stored result that has the ``ROW_KEY`` and the documents that it is about."""
     return result["doc_id"].eqNullSafe(docs["doc_id"]) & (result["text_hash"] == F.xxhash64(text_of(docs)))
@@ -43,10 +55,10 @@ def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(rejected, refers_to(rejected, docs), "left_anti")
 
 
-def one_row_per_copy(verdicts: DataFrame) -> DataFrame:
-    """Repeat each verdict ``copies`` times. Of a row that is ``kept``, only the first copy is."""
-    repeated = verdicts.withColumn("_copy", F.expr("explode(sequence(1, copies))"))
-    return repeated.withColumn("kept", F.expr("kept AND _copy = 1")).drop("copies", "_copy")
+def one_row_per_copy(rows: DataFrame) -> DataFrame:
+    """Repeat each row ``copies`` times, numbered from 1 in ``copy``. However many they are, no array gets large."""
+    firsts = rows.withColumn("copy", F.expr(f"explode(sequence(1, copies, {_COPIES_AT_ONCE}))"))
+    return firsts.withColumn("copy", F.expr(f"explode(sequence(copy, least(copy + {_COPIES_AT_ONCE - 1}, copies)))"))
 
 
 def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import ROW_KEY, one_row_per_copy, survivors, text_rows
-from tickloom.llm.joins import skew_join
-from tickloom.operators.relational import lookup
+from tickloom.operators.relational import lookup, skew_join
 from tickloom.session import store
 
 # Up to and including the next full stop or line break, and 512 characters at most.
@@ -80,8 +79,9 @@ def exact_duplicates(docs: DataFrame, sentences_per_chunk: int = 16, digest_bits
     """
     recipes = chunk_recipes(docs, sentences_per_chunk, digest_bits)
     groups = recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.sum("copies").alias("group_size"))
-    verdicts = skew_join(recipes, groups, ["recipe"]).withColumn("kept", F.expr("doc_id <=> keep_id"))
-    return one_row_per_copy(verdicts).select("doc_id", "keep_id", "group_size", "kept", "text_sha256", "text_hash")
+    return one_row_per_copy(skew_join(recipes, groups, ["recipe"])).selectExpr(
+        "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AND copy = 1 AS kept", "text_sha256", "text_hash"
+    )
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ class _Sequences:
 def _corpus_size(rows: DataFrame) -> tuple[int, int, int]:
     """Bytes of all texts, and the numbers of all and of distinct training tokens."""
 
-    def survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def report(words: list[np.ndarray], size: int = 0, tokens: int = 0) -> pa.RecordBatch:
             hashes = distinct(np.concatenate([np.zeros(0, np.uint64), *words])).view(np.int64)
             return pa.record_batch({"words": pa.array([hashes]), "bytes": [size], "tokens": [tokens]})
@@ -73,7 +73,7 @@ def _corpus_size(rows: DataFrame) -> tuple[int, int, int]:
                 seen = []
         yield report(seen)
 
-    reports = rows.mapInArrow(survey, "words ARRAY<BIGINT>, bytes BIGINT, tokens BIGINT")
+    reports = rows.mapInArrow(measure, "words ARRAY<BIGINT>, bytes BIGINT, tokens BIGINT")
     listed = reports.selectExpr("explode_outer(words) AS word", "bytes", "tokens")
     totals = listed.selectExpr("sum(bytes) AS bytes", "sum(tokens) AS tokens", "count(DISTINCT word) AS words")
     return tuple(total or 0 for total in store(totals).first())

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.components import connected_components
 from tickloom.llm.corpus import DistinctTexts, distinct_texts, one_row_per_copy, survivors
-from tickloom.llm.joins import skew_join
 from tickloom.llm.tally import Tally, Totals, with_corpus_counts
 from tickloom.llm.weighted_minhash import ROUNDING, Similarity, band_keys, shingle_counts, spanning_links
 from tickloom.llm.words import bounds_of, segment_sums
+from tickloom.operators.relational import skew_join
 from tickloom.session import store
 
 # A tile's capacity is counted in shingles, and every text counts as this many more for its share of the comparisons.
@@ -136,8 +136,9 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), tile
         F.sum("copies").alias("class_size"),
         F.expr("min_by(key, struct(doc_id IS NULL, doc_id, key)) AS keeper"),
     )
-    verdicts = skew_join(members, classes, ["component"]).withColumn("kept", F.expr("key = keeper"))
-    return one_row_per_copy(verdicts).select("doc_id", "class_id", "class_size", "kept", "text_hash")
+    return one_row_per_copy(skew_join(members, classes, ["component"])).selectExpr(
+        "doc_id", "class_id", "class_size", "key = keeper AND copy = 1 AS kept", "text_hash"
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.chaining import Aligner, Anchor, collinear_chains, essential_anchors, merge_anchors
-from tickloom.llm.corpus import ROW_KEY, WORD, DistinctTexts, distinct_texts
-from tickloom.llm.joins import broadcast_if_small, skew_join
+from tickloom.llm.corpus import ROW_KEY, WORD, DistinctTexts, broadcast_if_small, distinct_texts
 from tickloom.llm.splice import replace_spans
 from tickloom.llm.tally import Tally, Totals, with_corpus_counts
 from tickloom.llm.words import Words, bounds_of, distinct, small_batches, window_hashes
+from tickloom.operators.relational import skew_join
 from tickloom.session import store
 
 _PAGE_WORDS = 128

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.llm import max_plus
-from tickloom.llm.corpus import keyed_documents
+from tickloom.llm.corpus import keyed_documents, one_row_per_copy
 from tickloom.llm.models import SharedModel, tokenizer_file
 from tickloom.llm.piece_lattice import Lattice
 from tickloom.llm.piece_model import CELLS_AT_ONCE, PieceModel
@@ -137,7 +137,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, chunk_size: int = 16_38
     documents, is_long = keyed_documents(docs), F.octet_length("text") > chunk_size
     short = documents.where(~is_long).mapInArrow(encode, "doc_id BIGINT, copies BIGINT, ids ARRAY<INT>")
     encoded = short.union(_encode_in_chunks(documents.where(is_long), shared, chunk_size, fan_in))
-    return encoded.withColumn("copy", F.expr("explode(sequence(1, copies))")).select("doc_id", "ids")
+    return one_row_per_copy(encoded).select("doc_id", "ids")
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tickloom.llm.corpus import ROW_KEY, text_rows
-from tickloom.llm.joins import skew_join
+from tickloom.llm.corpus import ROW_KEY, one_row_per_copy, text_rows
 from tickloom.llm.splice import replace_spans
+from tickloom.operators.relational import skew_join
 from tickloom.session import store
 
 
@@ -148,9 +148,9 @@ def scan_secrets(
     judged = skew_join(places, ownership(sightings, example_owners, example_repositories), ["value_sha256"])
     finding = F.struct(*places.columns[1:], "n_owners", "n_repositories", "verdict")
     findings = judged.groupBy("document").agg(F.array_sort(F.collect_list(finding)).alias("findings"))
-    every_row = scanned.groupBy("document").count().join(findings.hint("merge"), "document", "left")
-    repeated = every_row.withColumn("copy", F.expr("explode(sequence(1, count))"))
-    return repeated.select("document.*", F.coalesce("findings", F.array()).alias("findings"))
+    distinct_rows = scanned.groupBy("document").agg(F.count("*").alias("copies"))
+    every_row = distinct_rows.join(findings.hint("merge"), "document", "left")
+    return one_row_per_copy(every_row).select("document.*", F.coalesce("findings", F.array()).alias("findings"))
 
 
 def redact_secrets(

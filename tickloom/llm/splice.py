@@ -4,8 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.corpus import ROW_KEY, refers_to
-from tickloom.llm.joins import broadcast_if_small
+from tickloom.llm.corpus import ROW_KEY, broadcast_if_small, refers_to
 from tickloom.session import store
 
 
