@@ -1,6 +1,5 @@
 """The stages together, and every job on an empty table."""
 
-import inspect
 import random
 
 import numpy as np
@@ -10,12 +9,10 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.builders import dicts
 from tests.llm.texts import corpus, document, odd_corpus, prose, unordered
-from tickloom.llm import jobs
+from tickloom.llm.jobs import JOBS
 from tickloom.llm.models import tokenizer_file
 from tickloom.session import store
 
-JOBS = [job for name, job in inspect.getmembers(jobs, inspect.isfunction) if name[0] != "_"]
-
 
 def test_the_decisions_of_every_stage_reach_the_next(spark):
     rng = random.Random(1)
@@ -44,7 +41,7 @@ def test_the_decisions_of_every_stage_reach_the_next(spark):
     assert text == planted[203].replace("q7Rk2mZp9x", "<SECRET>")
 
 
-@pytest.mark.parametrize("job", [corpus_pipeline.run, *(job for job in JOBS if job.__module__ == jobs.__name__)])
+@pytest.mark.parametrize("job", [corpus_pipeline.run, *JOBS.values()])
 def test_an_empty_table_gives_an_empty_result(spark, tmp_path, job):
     corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = job(spark, str(tmp_path))

@@ -1,5 +1,7 @@
 """Ready-made corpus jobs. Each takes ``(spark, data_dir)`` and applies one operator to the whole of ``documents``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,3 +105,20 @@ def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     model = pieces.load_model()
     decoded = pieces.decode_documents(pieces.encode_documents(read_documents(spark, data_dir), model), model)
     return decoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(text, 256) AS decoded_sha256")
+
+
+JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    job.__name__: job
+    for job in (
+        quality_verdicts,
+        exact_duplicates,
+        near_duplicates,
+        repeated_passages,
+        secret_findings,
+        document_licenses,
+        language_model_scores,
+        sentence_pieces,
+        packed_pieces,
+        sharded_documents,
+    )
+}
