@@ -36,9 +36,9 @@ def fill_windows(index: InvertedIndex, sizes: list[int], window: int, query_term
             text = seed = int(unused.argmax())
             scores = score = None
         else:
-            scores = index.scores(seed, query_terms) if scores is None else scores
-            text = int(np.where(unused, scores, -1).argmax())
-            score = float(scores[text])
+            scores = np.where(unused, index.scores(seed, query_terms), -1.0) if scores is None else scores
+            text = int(scores.argmax())
+            score, scores[text] = float(scores[text]), -1.0
         unused[text], start = False, 0
         while start < sizes[text]:
             if start:
