@@ -8,8 +8,9 @@ import pytest
 
 from tests.builders import dicts
 from tests.llm.texts import corpus, edited, odd_corpus, random_words, unordered, words_of
-from tickloom.llm.near_dedup import near_duplicates
-from tickloom.llm.weighted_minhash import weighted_samples
+from tickloom.llm.corpus import distinct_texts
+from tickloom.llm.near_dedup import candidate_groups, near_duplicates, weighted_vectors
+from tickloom.llm.weighted_minhash import Similarity, weighted_samples
 from tickloom.llm.words import mix
 
 
@@ -61,6 +62,14 @@ def test_classes_equal_those_from_all_pairs_at_any_tile_size(spark, families, ti
     ]
 
 
+def test_texts_that_only_share_a_template_are_never_gathered(spark):
+    rng = random.Random(3)
+    template = random_words(rng, 170)
+    docs = corpus(spark, (" ".join(template + [f"{n}-{i}" for i in range(30)]) for n in range(300)))
+    vectors = weighted_vectors(distinct_texts(docs), Similarity())
+    assert vectors.count() == 300 and candidate_groups(vectors, 0.8, 10_000).isEmpty()
+
+
 @pytest.mark.parametrize("size", [3, 700])
 def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says(size):
     rng, shingles = np.random.default_rng(2), mix(np.arange(1, size + 1, dtype=np.uint64) << np.uint64(20))

@@ -28,7 +28,7 @@ _VECTORS = (
 )
 
 
-def _vectors(corpus: DistinctTexts, similarity: Similarity) -> DataFrame:
+def weighted_vectors(corpus: DistinctTexts, similarity: Similarity) -> DataFrame:
     """The bands and weights of every text that can have a near duplicate.
 
     A shingle that no other text has can be in no overlap. So a text with too much of its weight in such shingles is
@@ -63,15 +63,22 @@ def _vectors(corpus: DistinctTexts, similarity: Similarity) -> DataFrame:
     return store(with_corpus_counts(corpus.texts, corpus.total_bytes, [count], finish, _VECTORS))
 
 
-def _candidate_groups(vectors: DataFrame, tile_shingles: int) -> DataFrame:
-    """``leader``, ``key``, ``slice`` and ``slices``: every two texts that share a band have a leader in common.
+def candidate_groups(vectors: DataFrame, threshold: float, tile_shingles: int) -> DataFrame:
+    """``leader``, ``key``, ``slice`` and ``slices``: two texts that share a band and may match have a leader in common.
 
     Each bucket is led by its most typical text, and the buckets of one leader are one group, so that a family which
     shares many bands is gathered about once. A group is cut into as many slices as it has tiles' worth of shingles.
+
+    A partner's private shingles add to the union and not to the overlap. A text that falls short even with the least
+    private weight in its bucket leaves it, which dissolves a mass of texts that only share a template.
     """
-    entries = vectors.selectExpr("explode(bands) AS band", "key", "load", "1 - shared_weight / total_weight AS oddness")
-    buckets = entries.groupBy("band").agg(F.expr("IF(count(*) > 1, min_by(key, (oddness, key)), NULL) AS leader"))
-    led = skew_join(entries, buckets.where("leader IS NOT NULL"), ["band"])
+    entries = vectors.selectExpr("explode(bands) AS band", "key", "load", "total_weight", "shared_weight")
+    buckets = entries.groupBy("band").agg(
+        F.expr("IF(count(*) > 1, min_by(key, (-shared_weight / total_weight, key)), NULL) AS leader"),
+        F.expr("min(total_weight - shared_weight) AS least_private"),
+    )
+    may_match = f"shared_weight >= {threshold - ROUNDING}D * (total_weight + least_private)"
+    led = skew_join(entries, buckets.where("leader IS NOT NULL"), ["band"]).where(may_match)
     members = store(led.select("leader", "key", "load").distinct())
     sizes = members.groupBy("leader").agg(F.expr(f"least(ceil(sum(load) / {tile_shingles}), count(*)) AS slices"))
     sliced = skew_join(members, sizes, ["leader"])
@@ -109,7 +116,7 @@ def _classes(vectors: DataFrame, threshold: float, tile_shingles: int) -> DataFr
     family. Then the strays, which did not reach their leader, visit the other slices of their group. So no candidate
     pair stays apart unexamined, and only the strays cost more than linear time.
     """
-    groups = _candidate_groups(vectors, tile_shingles)
+    groups = candidate_groups(vectors, threshold, tile_shingles)
     seats = groups.selectExpr("leader", "slice AS tile", "explode(array(key, leader)) AS key")
     links = _verify(seats.withColumn("component", F.col("key")), vectors, threshold)
     components = connected_components(links)
@@ -129,7 +136,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), tile
     result.
     """
     corpus = distinct_texts(docs)
-    components = _classes(_vectors(corpus, similarity), similarity.threshold, tile_shingles)
+    components = _classes(weighted_vectors(corpus, similarity), similarity.threshold, tile_shingles)
     members = store(_with_component(corpus.members, components, "representative"))
     classes = members.groupBy("component").agg(
         F.min("doc_id").alias("class_id"),
