@@ -133,7 +133,11 @@ def _chains(seeds: DataFrame, matching: Matching) -> DataFrame:
     firsts = seeds.groupBy("seed").agg(F.min(F.struct("key", "at")).alias("first"), F.max("key").alias("last"))
     firsts = firsts.where("first.key < last").selectExpr("seed", "first.key AS source", "first.at AS source_at")
     matches = skew_join(seeds, firsts, ["seed"]).where("key != source")
-    pairs = matches.groupBy("key", "source").agg(F.collect_list(F.array("at", "source_at", "length")).alias("anchors"))
+    # Matches of one diagonal that start within their own length overlap, so a long repeat is gathered as few anchors.
+    runs = matches.groupBy("key", "source", F.expr("at - source_at"), "length", F.expr("at DIV length")).agg(
+        F.expr("array(min(at), min(source_at), max(at) - min(at) + length) AS anchor")
+    )
+    pairs = runs.groupBy("key", "source").agg(F.collect_list("anchor").alias("anchors"))
     reach = "array_max(transform(anchors, a -> a[0] + a[2])) - array_min(transform(anchors, a -> a[0]))"
     promising = pairs.where(f"{reach} >= {matching.min_chain_words}")
     return store(promising.mapInArrow(chain, f"key BIGINT, source BIGINT, chain INT, anchors {_ANCHORS}"))
