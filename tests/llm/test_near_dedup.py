@@ -65,7 +65,7 @@ def test_classes_equal_those_from_all_pairs_at_any_tile_size(spark, families, ti
 def test_texts_that_only_share_a_template_are_never_gathered(spark):
     rng = random.Random(3)
     template = random_words(rng, 170)
-    docs = corpus(spark, (" ".join(template + [f"{n}-{i}" for i in range(30)]) for n in range(300)))
+    docs = corpus(spark, (" ".join(template + [f"{n}-{i}" for i in range(15)]) for n in range(300)))
     vectors = weighted_vectors(distinct_texts(docs), Similarity())
     assert vectors.count() == 300 and candidate_groups(vectors, 0.8, 10_000).isEmpty()
 
