@@ -147,11 +147,12 @@ def test_window_moments_stay_accurate_far_from_zero(spark, timeline, width):
         assert row["variance"] == pytest.approx(statistics.pvariance(values), rel=1e-6, abs=0)
 
 
-def test_extremes_around_sparse_anchors(spark):
+@pytest.mark.parametrize("timeline", [TINY_CHUNKS, BURSTS])
+def test_extremes_around_sparse_anchors(spark, timeline):
     ticks = random_ticks(9)
     anchors = greedy(ticks, lambda row: row["timestamp"] + 10)
     extremes = {"high": Extreme("max", "value", 75), "low": Extreme("min", "struct(value, seq)", -40)}
-    measured = extremes_around(frame(spark, TICKS, anchors), frame(spark, TICKS, ticks), TINY_CHUNKS, extremes, 10)
+    measured = extremes_around(frame(spark, TICKS, anchors), frame(spark, TICKS, ticks), timeline, extremes, 10)
     found = {row["seq"]: row for row in dicts(measured)}
     assert len(found) == len(anchors)
     for before, row, after in with_history(ticks):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.time import floor_to
+from tickloom.operators.relational import SALTS
 from tickloom.operators.timeline import Timeline
 
 
@@ -30,7 +31,8 @@ def extremes_around(
 
     Time is cut into bins of ``spacing``. A bin wholly inside or outside every span is joined as one summary row, and
     only a bin in which some span ends is joined tick by tick. As a bin holds one anchor at most, each tick meets a
-    fixed handful of anchors however long the spans are. Both inputs are read twice.
+    fixed handful of anchors however long the spans are. If the ticks have a burst, each bin is salted over several
+    tasks. Both inputs are read more than once.
     """
     keys, time, tie = timeline.keys, timeline.time, timeline.tie
     reaches = sorted({0, *(extreme.reach for extreme in extremes.values())})
@@ -55,9 +57,12 @@ def extremes_around(
         on_that_side = f"({time} {beyond} _time OR ({time} = _time AND {tie} {beyond} _tie))"
         return f"{on_that_side} AND abs({time} - _time) <= {abs(reach)}"
 
+    offered, on = single.unionByName(binned), ["_bin", *keys, "_by_tick"]
+    if timeline.checked(ticks).has_bursts:
+        offered = offered.withColumn("_salt", F.pmod(F.hash(tie), F.lit(SALTS)))
+        wanted, on = wanted.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))")), [*on, "_salt"]
     found = (
-        single.unionByName(binned)
-        .join(wanted.hint("shuffle_hash"), ["_bin", *keys, "_by_tick"])
+        offered.join(wanted.hint("shuffle_hash"), on)
         .groupBy("_tie", "_time", *keys)
         .agg(*(F.expr(f"{e.kind}(IF({in_span(e.reach)}, {name}, NULL)) AS {name}") for name, e in extremes.items()))
         .withColumnsRenamed({"_time": time, "_tie": tie})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.time import MINUTE_MS, floor_to
 from tickloom.schemas import INSTRUMENT, SERIES
-from tickloom.session import materialize, shuffle_tasks
+from tickloom.session import materialize, materialize_counted, shuffle_tasks
 
 CHUNK = "_chunk"
 POSITION = "_position"
@@ -58,7 +58,8 @@ class Timeline:
         if self.has_bursts is not None:
             return self
         sizes = self.chunked(rows).groupBy(CHUNK, *self.keys).agg(F.expr("count(*) AS _size"))
-        return replace(self, has_bursts=self._shows_burst(sizes))
+        has_large = not sizes.where(f"_size > {self.max_chunk_rows}").isEmpty()
+        return replace(self, has_bursts=has_large and self._holds_up_its_stage(sizes))
 
     def seeded(
         self, rows: DataFrame, seeds_of: Callable[[DataFrame], DataFrame], order: Sequence[Column | str] | None = None
@@ -70,17 +71,15 @@ class Timeline:
         """
         chunked = self.chunked(rows)
         if self.has_bursts is None:
-            seeds = materialize(seeds_of(chunked))
-            if not self._shows_burst(seeds):
+            seeds, counts = materialize_counted(seeds_of(chunked), large=f"_size > {self.max_chunk_rows}")
+            if not (counts["large"] and self._holds_up_its_stage(seeds)):
                 return chunked, seeds.drop("_size")
         if self.has_bursts is not False:
             ordered, by_position = in_sorted_order(rows, self.keys, order or self.order, self.even_chunk_rows)
             chunked = by_position.chunked(ordered).drop(POSITION)
         return chunked, seeds_of(chunked).drop("_size")
 
-    def _shows_burst(self, sizes: DataFrame) -> bool:
-        if sizes.where(f"_size > {self.max_chunk_rows}").isEmpty():
-            return False
+    def _holds_up_its_stage(self, sizes: DataFrame) -> bool:
         chunks = sizes.groupBy(CHUNK, *self.keys).agg(F.expr("sum(_size) AS _size"))
         largest, total = chunks.selectExpr("max(_size)", "sum(_size)").first()
         return largest > 2 * total / shuffle_tasks(sizes.sparkSession)
