@@ -1,5 +1,6 @@
 """Rules and reports on a few made-up rows that sit on their boundaries, with every expected value worked by hand."""
 
+import json
 import math
 
 import pytest
@@ -10,6 +11,7 @@ from tickloom.plans import features, ingest, trading
 from tickloom.research import buckets, exits, labels, signals, thresholds
 from tickloom.research.training import label_balance
 from tickloom.research.tuning import backtest_candidates
+from tickloom.schemas import FEEDS
 from tickloom.trading.performance import equity_curve, performance_ratios
 
 
@@ -218,7 +220,7 @@ def test_exit_reasons_are_counted_as_spelled(spark, tmp_path):
 
 
 def test_the_inventory_compares_ids_as_numbers_and_a_silence_must_exceed_its_timeout(spark, tmp_path):
-    for feed in ingest.FEEDS:
+    for feed in FEEDS:
         add_file(tmp_path, feed, [])
     sent = {"9": 0, "10": 60_000, "x": 180_000, "-1": 300_001}
     add_file(tmp_path, "trades", [trade(n, sent[each], trade_id=each) for n, each in enumerate(sent)])
@@ -232,3 +234,45 @@ def test_the_label_balance_counts_purged_samples_only_overall(spark):
     rows = spark.createDataFrame(samples, "split STRING, volatility_trigger INT")
     found = values(label_balance(rows), "scope row_count positive_ratio")
     assert found == [["all", 5, 0.6], ["test", 1, 0], ["train", 2, 0.5]]
+
+
+def test_acceleration_compares_the_last_ten_seconds_with_the_last_two_minutes(spark, tmp_path):
+    add_file(tmp_path, "orderbook", [book(1, 119_999), book(2, 120_000)])
+    add_file(tmp_path, "trades", [trade(n, time) for n, time in enumerate([1, 110_000, 110_001, 120_000])])
+    for feed in ("mark_price", "open_interest"):
+        add_file(tmp_path, feed, [])
+    found = values(features.taker_features(spark, str(tmp_path)), "seq swap_trade_count_10s trade_count_acceleration")
+    assert found == [[1, 1, None], [2, 2, (2 / 10) / (4 / 120)]]
+
+
+def test_the_journal_gives_a_fill_the_features_of_its_time(spark, tmp_path):
+    add_file(tmp_path, "orderbook", [book(1, 10, 100.0, 3.0, 102.0, 1.0)])
+    common = {"account_id": 1, "exchange_id": "basalt", "symbol": "BTC/USDT:USDT", "kind": "fill"}
+    for time, side in ((9, "buy"), (10, "sell")):
+        details = {"id": side, "side": side, "price": 5.0, "amount": 2.0}
+        add_file(tmp_path, "executor_events", [{**common, "event_id": time, "timestamp": time, "fill": details}])
+    assert values(trading.journal_write(spark, str(tmp_path)), "source_id tag qty mid_price_swap swap_obi_l1") == [
+        [1, "FEATURE", None, 101, 0.5],
+        [9, "TRADE_OPEN", 2, None, None],
+        [10, "TRADE_CLOSE", 2, 101, 0.5],
+    ]
+
+
+def test_a_round_trip_under_the_three_cost_models(spark, tmp_path):
+    lines = ['[TRADE_OPEN] {"ts": 1, "symbol": "BTC/USDT", "price": 100, "qty": 10}', close_line(5, exit_price=101)]
+    add_file(tmp_path, "journal_lines", ({"line_id": n, "account_id": 1, "line": text} for n, text in enumerate(lines)))
+    found = values(trading.trade_cost_models(spark, str(tmp_path)), "gross_bps cash_pnl_usd price_bps flat_bps")
+    assert found == [[100, 10 - 1.005 - 0.6, (100.9798 / 100.02 - 1) * 10_000, 94]]
+
+
+def test_open_interest_comes_from_its_own_channel_or_from_the_ticker(spark, tmp_path):
+    info = {"funding_rate": 0, "next_funding_rate_time": 9, "openInterest": "8"}
+    bodies = {
+        ("basalt", "open_interest"): {"timestamp": 1, "baseVolume": 5, "openInterestAmount": 6},
+        ("karst", "ticker"): {"timestamp": 2, "markPrice": 1, "indexPrice": 1, "baseVolume": 7, "info": info},
+    }
+    for n, ((venue, channel), body) in enumerate(bodies.items()):
+        sent = {**BTC, "payload_id": n, "exchange_id": venue, "channel": channel, "payload": json.dumps(body)}
+        add_file(tmp_path, "venue_payloads", [sent | {"local_timestamp": 3}])
+    found = ingest.normalize_derivatives(spark, str(tmp_path)).where("feed = 'open_interest'")
+    assert values(found, "timestamp base_volume open_interest_amount") == [[1, 5, 6], [2, 7, 8]]
