@@ -8,6 +8,7 @@ that it is stable with and minus infinity otherwise, and the only finite path is
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -18,11 +19,8 @@ UNKNOWN_PENALTY = 10.0
 
 _CHARACTER_BITS = 21
 _PIECE_BITS = 32
-
-
-def _lookup_table(entries: Mapping[int, float], missing: float) -> tuple[pd.Index, np.ndarray]:
-    """Keys and values such that ``values[keys.get_indexer(wanted)]`` is ``missing`` for an absent key."""
-    return pd.Index(np.fromiter(entries, np.int64)), np.array([*entries.values(), missing])
+_MEMO_BITS = 19
+_SCATTER = 0x2545F4914F6CDD1D
 
 
 @dataclass(frozen=True)
@@ -84,7 +82,8 @@ class Lattice:
                 symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
             if len(symbols) > 1:
                 del self.ids[piece]
-        self._joins, self._join_scores = _lookup_table(joins, -np.inf)
+        # An absent key has the index -1, which finds the last score.
+        self._joins, self._join_scores = pd.Index(np.fromiter(joins, np.int64)), np.array([*joins.values(), -np.inf])
 
     def _stable(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether BPE builds two adjacent pieces without ever merging across their border. Ties go leftmost."""
@@ -101,12 +100,27 @@ class Lattice:
             undecided, left, right = undecided[going], (left + left_first)[going], (right + ~left_first)[going]
         return stable
 
+    @cached_property
+    def _memo(self) -> tuple[np.ndarray, np.ndarray]:
+        """Recently judged pairs and their weights, each in the slot that its hash gives it."""
+        return np.full(2**_MEMO_BITS, -1), np.zeros(2**_MEMO_BITS, np.float32)
+
     def weights(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """What each piece adds to a path that ends in the ``previous`` one."""
         if not self._merges:
             return self._scores[pieces]
-        numbers, pairs = pd.factorize(previous.astype(np.int64) << _PIECE_BITS | pieces)
-        return np.where(self._stable(pairs >> _PIECE_BITS, pairs % 2**_PIECE_BITS), 0.0, -np.inf)[numbers]
+        pairs = previous.astype(np.int64) << _PIECE_BITS | pieces
+        slots = (pairs * _SCATTER) >> (64 - _MEMO_BITS)
+        known_pairs, known_weights = self._memo
+        weights, new = known_weights[slots], np.flatnonzero(known_pairs[slots] != pairs)
+        if len(new):
+            numbers, distinct = pd.factorize(pairs[new])
+            stable = self._stable(distinct >> _PIECE_BITS, distinct % 2**_PIECE_BITS)
+            weights[new] = np.where(stable, 0.0, -np.inf)[numbers]
+            known_pairs[slots[new]] = pairs[new]
+            stored = new[known_pairs[slots[new]] == pairs[new]]
+            known_weights[slots[stored]] = weights[stored]
+        return weights
 
     def forward(self, strings: Sequence[str], previous: np.ndarray | None = None) -> Paths:
         """The best paths through strings that follow the ``previous`` pieces. All advance a character at a time."""
@@ -122,11 +136,12 @@ class Lattice:
         fronts = heads[sizes > 0]
         origins = cells = nodes = np.zeros(0, np.int64)
         while len(fronts):
-            origins, cells = np.concatenate([origins, fronts]), np.concatenate([cells, fronts])
-            nodes = np.concatenate([nodes, np.full(len(fronts), -1)])
+            under_way, reachable = len(nodes), fronts[weights[fronts] > -np.inf]
+            origins, cells = np.concatenate([origins, reachable]), np.concatenate([cells, reachable])
+            nodes = np.concatenate([nodes, np.full(len(reachable), -1)])
             nodes, cells = self._trie.get_indexer(nodes << _CHARACTER_BITS | characters[cells]), cells + 1
             pieces = self._node_pieces[nodes]
-            single = pieces[-len(fronts) :]
+            single = pieces[under_way:]
             single[single < 0] = self.unknown
             arcs = np.flatnonzero(pieces >= 0)
             starts, ends, pieces = origins[arcs], cells[arcs], pieces[arcs]

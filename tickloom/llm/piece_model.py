@@ -11,7 +11,7 @@ from tickloom.llm.piece_lattice import Lattice
 from tickloom.llm.words import bounds_of, byte_strings, even_slices, utf8_bytes
 
 SPACE_MARK = "▁"
-CELLS_AT_ONCE = 500_000
+CELLS_AT_ONCE = 250_000
 
 
 class PieceModel:
@@ -32,6 +32,8 @@ class PieceModel:
             raise ValueError(f"{path} must have byte fallback, and no piece that spans two words")
         # A BPE model's scores are ranks, where a unigram model has log-probabilities.
         self.lattice = Lattice(ids, scores, library.unk_id(), merges=all(score.is_integer() for score in scores))
+        joined = {ord(character) for piece in ids if len(piece) > 1 for character in piece}
+        self._stands_alone = ~np.isin(np.arange(2**16), list(joined))
 
         surfaces = [piece.encode() if piece in ids else library.decode([n]).encode() for n, piece in enumerate(pieces)]
         for byte, number in enumerate(self._byte_ids):
@@ -56,10 +58,16 @@ class PieceModel:
         return pa.ListArray.from_arrays(bounds_of(sizes)[bounds].astype(np.int32), ids)
 
     def encode(self, normalised: Sequence[str]) -> pa.Array:
-        """The ids of normalised texts. No piece spans two words, so each distinct word is solved only once."""
+        """The ids of normalised texts. No piece spans two words, so each distinct word is solved only once.
+
+        In scripts without spaces, a word starts at every three-byte character that no longer piece contains.
+        """
         data, text_bounds = utf8_bytes(pa.array(normalised, pa.large_string()))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] != 0x20)
+        wide = np.flatnonzero(data >> 4 == 0xE)
+        first, second, third = (data[wide + step].astype(np.int64) for step in range(3))
+        is_cut[wide] = self._stands_alone[(first & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F]
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = byte_strings(data, cuts).dictionary_encode()

@@ -30,6 +30,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 _CHUNKS = pa.schema(
     {name: pa.int64() for name in ("key", "doc_id", "copies", "step", "left", "right")} | {"text": pa.string()}
 )
+_BATCH_BYTES = 2 * 2**20
+_LONG_WORD = 512
 _WORD_END = re.compile(r"[^ ] ")
 _WORD_END_REVERSED = re.compile(r" [^ ]")
 
@@ -40,8 +42,13 @@ def load_model(path: str | None = None) -> PieceModel:
 
 
 def _cut(document: dict, model: PieceModel, chunk_size: int) -> Iterator[dict]:
-    """Chunks of equal length, each with enough context to see every piece that crosses its borders."""
+    """Chunks of equal length, each with enough context to see every piece that crosses its borders.
+
+    The lattice takes a step per character of its longest word, so a text with an endless one is cut more finely.
+    """
     (text,), reach = model.normalise([document["text"]]), model.lattice.longest
+    if " " * _LONG_WORD in text or max(map(len, text.split(" "))) > _LONG_WORD:
+        chunk_size = min(chunk_size, max(_LONG_WORD, 4 * reach))
     borders = np.linspace(0, len(text), len(text) // chunk_size + 2).astype(int).tolist()
     for step, (left, right) in enumerate(zip(borders, borders[1:])):
         start = max(left - reach, 0)
@@ -84,7 +91,7 @@ def _transfer_matrices(chunks: list[dict], lattice: Lattice) -> list[list[np.nda
 
 def _chunks(documents: DataFrame, model: SharedModel[PieceModel], chunk_size: int, borders_only: bool) -> DataFrame:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _BATCH_BYTES):
             chunks = [chunk for document in batch.to_pylist() for chunk in _cut(document, model.value, chunk_size)]
             if borders_only:
                 chunks = [_without_interior(chunk, model.value.lattice.longest) for chunk in chunks]
@@ -95,13 +102,13 @@ def _chunks(documents: DataFrame, model: SharedModel[PieceModel], chunk_size: in
 
 def _encode_in_chunks(documents: DataFrame, model: SharedModel[PieceModel], chunk_size: int, fan_in: int) -> DataFrame:
     def transfer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _BATCH_BYTES):
             matrices = _transfer_matrices(batch.to_pylist(), model.value.lattice)
             column = pa.array(matrices, pa.list_(pa.list_(pa.float64())))
             yield batch.select(["key", "step"]).append_column("matrix", column)
 
     def backtrace(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _BATCH_BYTES):
             texts = []
             for chunk in batch.to_pylist():
                 start = _border_states(chunk, "left", model.value.lattice)[chunk["entry"]][0]
@@ -130,7 +137,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, chunk_size: int = 16_38
     shared = SharedModel(docs.sparkSession, model)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _BATCH_BYTES):
             ids = shared.value.encode(shared.value.normalise(batch["text"].to_pylist()))
             yield batch.select(["doc_id", "copies"]).append_column("ids", ids)
 
