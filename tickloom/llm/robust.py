@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.relational import first_per_key, lookup
@@ -19,6 +19,7 @@ from tickloom.session import materialize
 
 # Shells per unit of log(1 + squared distance): each is about 1.5% wide in distance.
 _SHELLS = 32
+_BINS_PER_NOISE = 4
 _NORMAL_IQR = 1.349
 _ESTIMATE_BYTES = 2_048
 _ESTIMATES_PER_TASK = 2_000
@@ -50,13 +51,23 @@ def with_distances(points: DataFrame, estimates: DataFrame, dimensions: int, how
     return joined.withColumn("squared_distance", F.expr(" + ".join(f"pow({term}, 2)" for term in whitened)))
 
 
+def _quartiles(points: DataFrame, noise: Sequence[float]) -> DataFrame:
+    """Per cohort, the three quartiles ``q{i}`` of each dimension, from a histogram that is finer than its noise."""
+    width = F.lit([spread / _BINS_PER_NOISE for spread in noise])[F.col("axis")]
+    values = points.selectExpr("cohort", "posexplode(point) AS (axis, value)")
+    bins = values.groupBy("cohort", "axis", (F.rint(F.col("value") / width) * width).alias("value")).count()
+    whole = Window.partitionBy("cohort", "axis")
+    shares = bins.withColumn("share", F.sum("count").over(whole.orderBy("value")) / F.sum("count").over(whole))
+    firsts = ", ".join(f"min(IF(axis = {{0}} AND share >= {share}, value, NULL))" for share in (0.25, 0.5, 0.75))
+    return shares.groupBy("cohort").agg(*(F.expr(f"array({firsts.format(i)}) AS q{i}") for i in range(len(noise))))
+
+
 def _starts(points: DataFrame, noise: Sequence[float]) -> DataFrame:
     """Two starts per cohort: its medians and quartile ranges, and one that weighs all points alike."""
     axes = range(len(noise))
-    quartiles = (F.expr(f"percentile_approx(point[{i}], array(0.25, 0.5, 0.75)) AS q{i}") for i in axes)
     scales = [f"1 / hypot((q{i}[2] - q{i}[0]) / {_NORMAL_IQR}, {noise[i]})" for i in axes]
     whitening = (f"IF(start = 'median', {scales[i]}, 0)" if i == j else "0D" for i in axes for j in axes)
-    starts = points.groupBy("cohort").agg(*quartiles).withColumn("start", F.expr("explode(array('median', 'mean'))"))
+    starts = _quartiles(points, noise).withColumn("start", F.expr("explode(array('median', 'mean'))"))
     return starts.selectExpr(
         "cohort",
         "start",
