@@ -16,7 +16,7 @@ from tests.builders import dicts
 from tests.compare import run_sql
 from tests.llm.texts import corpus, odd_corpus, odd_rows, prose, random_words, unordered
 from tickloom.llm import jobs
-from tickloom.llm.bm25 import CorpusStatistics, InvertedIndex, TermCounts
+from tickloom.llm.bm25 import InvertedIndex, TermCounts, corpus_statistics
 from tickloom.llm.byte_bpe import TokenizerFile
 from tickloom.llm.models import tokenizer_file
 from tickloom.llm.packing import assemble_sequences, pack_documents
@@ -69,7 +69,7 @@ def test_scores_are_bm25_with_the_statistics_of_the_whole_corpus(spark):
     rng = random.Random(1)
     lists = [rng.choices("red green blue cyan pink grey".split(), [9, 5, 3, 2, 1, 1], k=n % 9) for n in range(8, 48)]
     texts = [", ".join(words).title() for words in lists]
-    index = InvertedIndex(TermCounts.of(pa.array(texts[:15])), CorpusStatistics.of(corpus(spark, texts)))
+    index = InvertedIndex(TermCounts.of(pa.array(texts[:15])), corpus_statistics(corpus(spark, texts)))
 
     def score(words: list[str], term: str) -> float:
         df, tf = sum(term in other for other in lists), words.count(term)

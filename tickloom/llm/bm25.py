@@ -1,5 +1,6 @@
 """BM25 over hashed terms: statistics of the whole corpus, and an inverted index for one shard of it."""
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -9,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tickloom.llm.words import ROW_BYTES, Words, bounds_of, mix, ranges, small_batches
+from tickloom.session import shuffle_tasks
 
 # Terms are hashed to this many bits, so the table of their frequencies has a fixed size of 8 MB.
 TERM_BITS = 20
@@ -17,7 +19,6 @@ K1, B = 1.2, 0.75
 _TERMS = 2**TERM_BITS
 _TERM_BYTES = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _TABLE_PARTS = 16
-_SUMMING_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -66,17 +67,6 @@ class CorpusStatistics:
     total_terms: int
     total_bytes: int
 
-    @classmethod
-    def of(cls, texts: DataFrame) -> "CorpusStatistics":
-        """Count over every ``text``. Tasks' tables are summed in two steps, and the result has a fixed size."""
-        schema = "part BIGINT, counts BINARY"
-        parts = texts.select("text").mapInArrow(_count_terms, schema)
-        salted = parts.selectExpr("*", f"pmod(xxhash64(counts), {_SUMMING_TASKS}) AS salt")
-        partial = salted.groupBy("part", "salt").applyInArrow(_add_up, schema)
-        summed = sorted(partial.groupBy("part").applyInArrow(_add_up, schema).collect())
-        table = np.frombuffer(b"".join(counts for _, counts in summed) or bytes(8 * (_TERMS + 3)), np.int64)
-        return cls(table[:-3], *table[-3:].tolist())
-
     def weights(self, counted: TermCounts) -> np.ndarray:
         """What each entry adds to its text's BM25 score for a query that has the term."""
         frequencies = self.frequencies[counted.terms].astype(np.float32)
@@ -99,6 +89,18 @@ class CorpusStatistics:
         return np.where((first == never) | (counted.lengths == 0), -1, first % _TERMS)
 
 
+def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
+    """Count over every ``text``. Tasks' tables are summed in two steps, and the result has a fixed size."""
+    schema = "part BIGINT, counts BINARY"
+    parts = texts.select("text").mapInArrow(_count_terms, schema)
+    salts = math.isqrt(shuffle_tasks(texts.sparkSession))
+    salted = parts.selectExpr("*", f"pmod(xxhash64(counts), {salts}) AS salt")
+    partial = salted.groupBy("part", "salt").applyInArrow(_add_up, schema)
+    summed = sorted(partial.groupBy("part").applyInArrow(_add_up, schema).collect())
+    table = np.frombuffer(b"".join(counts for _, counts in summed) or bytes(8 * (_TERMS + 3)), np.int64)
+    return CorpusStatistics(table[:-3], *table[-3:].tolist())
+
+
 class InvertedIndex:
     """All terms of some texts, weighted by the statistics of the whole corpus."""
 

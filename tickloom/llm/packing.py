@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.bm25 import CorpusStatistics, InvertedIndex, TermCounts
+from tickloom.llm.bm25 import InvertedIndex, TermCounts, corpus_statistics
 from tickloom.llm.byte_bpe import TokenizerFile
 from tickloom.llm.corpus import text_rows
 from tickloom.llm.models import SharedModel, tokenizer_file
@@ -65,7 +65,7 @@ def pack_documents(
     left, take the lowest unused id. The tokenizer defaults to ``byte_bpe_50k.json`` in ``TOKENIZER_DIR``.
     """
     spark, rows = docs.sparkSession, text_rows(docs).drop("text_hash")
-    corpus = CorpusStatistics.of(rows)
+    corpus = corpus_statistics(rows)
     shards = max(-(-corpus.total_bytes // shard_bytes), 1)
     statistics = SharedModel(spark, corpus)
     tokenizer = SharedModel(spark, TokenizerFile.read(tokenizer_path or tokenizer_file("byte_bpe_50k.json")))
