@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.words import ROW_BYTES
+from tickloom.llm.words import BATCH_BYTES, ROW_BYTES
 from tickloom.operators.relational import lookup, skew_join
 from tickloom.session import materialize, store
 
@@ -17,6 +17,7 @@ ROW_KEY = ("doc_id", "text_hash")
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 _COPIES_AT_ONCE = 100_000
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,13 @@ def text_of(docs: DataFrame) -> Column:
 
 
 def text_rows(docs: DataFrame, **others: Column) -> DataFrame:
-    """Only ``doc_id``, the null-free ``text``, its ``text_hash`` and the named ``others``."""
+    """Only ``doc_id``, the null-free ``text``, its ``text_hash`` and the named ``others``.
+
+    Unless the session has its own limit, this also keeps its Arrow batches just under 16 MB. Texts would fill the
+    default 64 MB, which a task holds several times over, outside the heap.
+    """
+    if docs.sparkSession.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_ARROW_BATCH_SETTING, int(3.8 * BATCH_BYTES))
     columns = {"doc_id": docs["doc_id"].cast("long"), "text": text_of(docs), "text_hash": F.xxhash64(text_of(docs))}
     return docs.select(*(column.alias(name) for name, column in (columns | others).items()))
 
