@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tests.builders import dicts
 from tests.compare import run_sql
-from tests.llm.texts import corpus, odd_corpus, odd_rows, prose, random_words, unordered
+from tests.llm.texts import corpus, document, odd_corpus, odd_rows, prose, random_words, unordered
 from tickloom.llm import jobs
 from tickloom.llm.bm25 import InvertedIndex, TermCounts, corpus_statistics
 from tickloom.llm.byte_bpe import TokenizerFile
@@ -107,9 +107,11 @@ def test_key_terms_bring_a_topic_together_across_many_small_shards(spark):
     assert np.mean([(a["doc_id"] - b["doc_id"]) % 20 == 0 for s in sequences for a, b in itertools.pairwise(s)]) > 0.6
 
 
-def test_a_mass_of_copies_is_dealt_over_many_shards(spark):
+@pytest.mark.parametrize("doc_ids", [range(300), [0] * 300, [None] * 300], ids=["own ids", "one id", "no id"])
+def test_a_mass_of_copies_is_dealt_over_many_shards(spark, doc_ids):
     rng = random.Random(3)
-    texts = [prose(rng, 30)] * 300 + [prose(rng, 30) for _ in range(600)]
+    copied = prose(rng, 30)
+    texts = [document(doc_id, copied) for doc_id in doc_ids] + [prose(rng, 30) for _ in range(600)]
     pieces = dicts(pack_documents(corpus(spark, texts), shard_bytes=10_000).where("start = 0"))
     assert len(pieces) == 900 and max(Counter(piece["sequence_id"] >> 32 for piece in pieces).values()) < 100
 

@@ -80,21 +80,41 @@ def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return untouched.union(whole_rows.dropDuplicates(list(ROW_KEY)).select("row.*"))
 
 
-def keyed_documents(docs: DataFrame) -> DataFrame:
-    """One row per distinct id and text: a unique integer ``key``, ``doc_id``, ``text`` and the row's ``copies``.
-
-    The key is the id itself. Where that is null or shared, it is a hash above 2**62, so such documents rank last.
-    """
+def _split_by_id(docs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``doc_id`` and ``text`` of the rows that have an id to themselves, and of the others if there are any."""
     rows = text_rows(docs).drop("text_hash")
     unsound = materialize(rows.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select("doc_id"))
-    as_keyed = ("doc_id AS key", "doc_id", "text", "1L AS copies")
     if unsound.isEmpty():
-        return rows.selectExpr(*as_keyed)
+        return rows, None
     named = rows.where("doc_id IS NOT NULL")
     sound, shared = (lookup(named, unsound, ["doc_id"], how, materialized=True) for how in ("left_anti", "left_semi"))
-    others = shared.union(rows.where("doc_id IS NULL")).groupBy("doc_id", "text").count()
+    return sound, shared.union(rows.where("doc_id IS NULL"))
+
+
+def salted_documents(docs: DataFrame) -> DataFrame:
+    """Every row's ``doc_id`` and ``text``, with an evenly spread ``salt`` that differs even between repeated rows.
+
+    The salt comes from the id. Where that is null or shared, it comes from the row's place in the input, and is stored
+    so that a retried task sees the same one.
+    """
+    sound, others = _split_by_id(docs)
+    salted = sound.withColumn("salt", F.xxhash64("doc_id"))
+    if others is None:
+        return salted
+    return salted.union(store(others.withColumn("salt", F.xxhash64("doc_id", F.monotonically_increasing_id()))))
+
+
+def keyed_documents(docs: DataFrame) -> DataFrame:
+    """One row per distinct id and text: a unique integer ``key``, ``doc_id``, ``text`` and the row's ``copies``.
+
+    The key is the id itself. Where that is null or shared, it is a hash above 2**62, so such documents rank last.
+    """
+    sound, others = _split_by_id(docs)
+    keyed = sound.selectExpr("doc_id AS key", "doc_id", "text", "1L AS copies")
+    if others is None:
+        return keyed
     hashed_key = f"shiftrightunsigned(xxhash64(doc_id, text), 2) + {2**62}"
-    return sound.selectExpr(*as_keyed).union(store(others.selectExpr(f"{hashed_key} AS key", "*")))
+    return keyed.union(store(others.groupBy("doc_id", "text").count().selectExpr(f"{hashed_key} AS key", "*")))
 
 
 @dataclass(frozen=True)

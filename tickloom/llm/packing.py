@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.bm25 import InvertedIndex, TermCounts, corpus_statistics
 from tickloom.llm.byte_bpe import TokenizerFile
-from tickloom.llm.corpus import text_rows
+from tickloom.llm.corpus import salted_documents
 from tickloom.llm.models import SharedModel, tokenizer_file
 from tickloom.llm.words import BATCH_BYTES, ROW_BYTES, bounds_of, mix, small_batches
 from tickloom.session import shuffle_tasks
@@ -62,9 +62,10 @@ def pack_documents(
     ``doc_tokens``; ``sequence_id`` and the ``offset`` in it; the BM25 ``seed_score`` that earned it its place, null for
     the seed; and its ``token_ids`` as little-endian 32-bit integers. Every id of every row is in exactly one piece,
     repeated rows included, and a null or empty text is just ``end_id``. Ties, and seeds without a related neighbour
-    left, take the lowest unused id. The tokenizer defaults to ``byte_bpe_50k.json`` in ``TOKENIZER_DIR``.
+    left, take the lowest unused id. The shard of a row whose id is null or shared also depends on its place in the
+    input. The tokenizer defaults to ``byte_bpe_50k.json`` in ``TOKENIZER_DIR``.
     """
-    spark, rows = docs.sparkSession, text_rows(docs).drop("text_hash")
+    spark, rows = docs.sparkSession, salted_documents(docs)
     corpus = corpus_statistics(rows)
     shards = max(-(-corpus.total_bytes // shard_bytes), 1)
     statistics = SharedModel(spark, corpus)
@@ -101,7 +102,7 @@ def pack_documents(
         }
         return pa.table(columns)
 
-    sized = rows.selectExpr("*", f"octet_length(text) + {ROW_BYTES} AS bytes", "xxhash64(doc_id, text) AS salt")
+    sized = rows.selectExpr("*", f"octet_length(text) + {ROW_BYTES} AS bytes")
     routed = sized.mapInArrow(route, "doc_id BIGINT, text STRING, shard BIGINT")
     tasks = max(shuffle_tasks(spark), shards // _SHARDS_PER_TASK)
     return routed.repartition(tasks, "shard").groupBy("shard").applyInArrow(pack, _PIECES)
