@@ -70,6 +70,20 @@ def test_texts_that_only_share_a_template_are_never_gathered(spark):
     assert vectors.count() == 300 and candidate_groups(vectors, 0.8, 10_000).isEmpty()
 
 
+def test_remote_variants_are_not_gathered_with_the_text_that_they_vary(spark):
+    rng = random.Random(4)
+    base = random_words(rng, 300)
+
+    def variant(number: int, edits: int) -> str:
+        places = rng.sample(range(5, 295, 5), edits)
+        return " ".join(f"{number}-{place}" if place in places else word for place, word in enumerate(base))
+
+    texts = [variant(number, edits) for number, edits in enumerate([0, 1, 2] + [5] * 200)]
+    vectors = weighted_vectors(distinct_texts(corpus(spark, texts)), Similarity())
+    assert vectors.count() == 203 and classes_by_all_pairs(texts) == [0, 0, 0, *range(3, 203)]
+    assert {row["key"] for row in dicts(candidate_groups(vectors, 0.8, 10_000))} == {0, 1, 2}
+
+
 @pytest.mark.parametrize("size", [3, 700])
 def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says(size):
     rng, shingles = np.random.default_rng(2), mix(np.arange(1, size + 1, dtype=np.uint64) << np.uint64(20))

@@ -66,18 +66,23 @@ def weighted_vectors(corpus: DistinctTexts, similarity: Similarity) -> DataFrame
 def candidate_groups(vectors: DataFrame, threshold: float, tile_shingles: int) -> DataFrame:
     """``leader``, ``key``, ``slice`` and ``slices``: two texts that share a band and may match have a leader in common.
 
-    Each bucket is led by its most typical text, and the buckets of one leader are one group, so that a family which
-    shares many bands is gathered about once. A group is cut into as many slices as it has tiles' worth of shingles.
+    Each bucket is led by its most typical text, that with the commonest and so the lightest shingles. The buckets of
+    one leader are one group, so that a family which shares many bands is gathered about once. A group is cut into as
+    many slices as it has tiles' worth of shingles.
 
-    A partner's private shingles add to the union and not to the overlap. A text that falls short even with the least
-    private weight in its bucket leaves it, which dissolves a mass of texts that only share a template.
+    A text's overlap with a partner is at most its shared weight. The partner adds at least its private weight to the
+    union, and at least what it weighs beyond that overlap. A text that falls short even with the least of these in its
+    bucket leaves it, which dissolves a mass of texts that only share a template, and the remote variants of a family.
     """
     entries = vectors.selectExpr("explode(bands) AS band", "key", "load", "total_weight", "shared_weight")
+    typicality = f"(load - {_TEXT_OVERHEAD}) / total_weight"
     buckets = entries.groupBy("band").agg(
-        F.expr("IF(count(*) > 1, min_by(key, (-shared_weight / total_weight, key)), NULL) AS leader"),
+        F.expr(f"IF(count(*) > 1, min_by(key, (-{typicality}, key)), NULL) AS leader"),
         F.expr("min(total_weight - shared_weight) AS least_private"),
+        F.expr("min(total_weight) AS least_total"),
     )
-    may_match = f"shared_weight >= {threshold - ROUNDING}D * (total_weight + least_private)"
+    least_union = "total_weight + greatest(least_private, least_total - shared_weight)"
+    may_match = f"shared_weight >= {threshold - ROUNDING}D * ({least_union})"
     led = skew_join(entries, buckets.where("leader IS NOT NULL"), ["band"]).where(may_match)
     members = store(led.select("leader", "key", "load").distinct())
     sizes = members.groupBy("leader").agg(F.expr(f"least(ceil(sum(load) / {tile_shingles}), count(*)) AS slices"))
