@@ -49,11 +49,36 @@ CASES = {
         ["CC-BY-SA-3.0", "MIT"],
         "copyleft",
     ),
+    "two in a tag": (
+        "# SPDX-License-Identifier: Apache-2.0 AND GPL-3.0-only",
+        ["Apache-2.0", "GPL-3.0-only"],
+        "copyleft",
+    ),
+    "later versions of the second only": (
+        "SPDX-License-Identifier: (GPL-2.0-only OR MIT) AND LGPL-2.1-or-later",
+        ["GPL-2.0-only", "MIT", "LGPL-2.1-or-later"],
+        "copyleft",
+    ),
+    "two in a sentence": ("Released under the MIT License and CC BY-NC 4.0.", ["MIT", "CC-BY-NC-4.0"], "restricted"),
+    "one for each part": (
+        "The code is under the MIT License, and the data under the terms of CC BY-NC 4.0.",
+        ["MIT", "CC-BY-NC-4.0"],
+        "restricted",
+    ),
+    "a choice": (
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.",
+        ["Apache-2.0", "MIT"],
+        "permissive",
+    ),
+    "second without a version": ("Released under the MIT License and/or the GPL.", ["MIT"], "unknown"),
+    "both denied": ("This is not licensed under the MIT License or the GPL v3.", [], "none"),
+    "one denied": ("It is not licensed under the MIT License but under the GPL v3.", ["GPL-3.0-only"], "copyleft"),
     "reserved": (HOLDER, ["LicenseRef-All-Rights-Reserved"], "proprietary"),
     "denied": ("This is not licensed under the MIT License.", [], "none"),
     "unheard of": ("Licensed under the Teapot Public License.", [], "unknown"),
     "other version": ("Licensed under the Apache License, Version 2.5.", [], "unknown"),
     "mere mention": ("A driving license was found at MIT.", [], "none"),
+    "a name that is no licence": ("The site runs under Apache and BSD.", [], "none"),
     "at the very end": (prose(random.Random(1), 30_000) + "\nLicensed under Apache-2.0", ["Apache-2.0"], "permissive"),
 }
 

@@ -25,7 +25,18 @@ SYNONYMS = (
     (r"\b(version |v ?)(?=\d)", ""),
 )
 
-_UNDER = r"(\bunder (the terms (and conditions )?of )?(the |an? )?|^license )"
+_UNDER_THE = r"\bunder (the terms (and conditions )?of )?(either (of )?|both )?(the |an? )?"
+_UNDER = rf"({_UNDER_THE}|^license )"
+_DENIAL = r"\b(not|never|no longer) (be |been )?(licensed|released|distributed|available|published) under"
+# How the names of licences begin, among them some for which there is no rule.
+_NAME = r"(mit|expat|isc|(new |[23] clause )?bsd|apache|mpl|[al]?gpl|cc0?|epl|eupl|cddl|sspl|busl|gfdl|licenseref)\b"
+
+# One sentence can say several things. It turns from one to another at a CONTRAST, and a STATEMENT of terms names a
+# licence after every NEXT_NAME.
+CONTRAST = r" but (?=(\w+ ){0,3}under )"
+STATEMENT = rf"^(?!.*{_DENIAL}).*{_UNDER}"
+NEXT_NAME = rf" ((and |or ){{1,2}}(the |an? )?|(and |or ){{0,2}}{_UNDER_THE})(?={_NAME})"
+
 _GNU_VERSIONS = (("AGPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "2.0"), ("LGPL", "3.0"), ("GPL", "2.0"), ("GPL", "3.0"))
 _CC_TERMS = {
     "BY-NC-ND": "restricted",
@@ -45,7 +56,7 @@ def _version(number: str) -> str:
 
 # Identifier and pattern of each known sentence, in normalised form. A sentence takes the first that it contains.
 SENTENCES: dict[str, str] = {
-    "denial": r"\b(not|never|no longer) (be |been )?(licensed|released|distributed|available|published) under",
+    "denial": _DENIAL,
     "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": r"above copyright notice and this permission notice shall be included",
     "mit_as_is": r"software is provided as is without warranty of any kind",

@@ -13,7 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import text_rows, without_rows
-from tickloom.llm.license_rules import CATEGORIES, HARMLESS, LEGAL_WORDS, RULES, SENTENCES, SYNONYMS, Rule
+from tickloom.llm.license_rules import (
+    CATEGORIES,
+    CONTRAST,
+    HARMLESS,
+    LEGAL_WORDS,
+    NEXT_NAME,
+    RULES,
+    SENTENCES,
+    STATEMENT,
+    SYNONYMS,
+    Rule,
+)
 from tickloom.session import store
 
 # Notices wrap over lines and sit inside comments, so a lone line break ends no sentence.
@@ -47,6 +58,23 @@ def _identifier(sentence: Column, known: Mapping[str, str]) -> Column:
     return F.coalesce(*(F.when(sentence.rlike(pattern), name) for name, pattern in known.items()))
 
 
+def _clauses(sentence: Column) -> Column:
+    """A normalised sentence in parts that each name one licence at most. A denial covers all the names after it."""
+
+    def by_name(part: Column) -> Column:
+        marked = F.when(part.rlike(STATEMENT), F.regexp_replace(part, NEXT_NAME, "\nlicense "))
+        return F.split(marked.otherwise(part), "\n")
+
+    return F.flatten(F.transform(F.split(sentence, CONTRAST), by_name))
+
+
+def _identifiers(sentences: Column, known: Mapping[str, str]) -> Column:
+    """The identifiers of the known sentences in order, with one for each licence that a sentence names."""
+    recognised = F.filter(sentences, lambda sentence: _identifier(sentence, known).isNotNull())
+    clauses = F.flatten(F.transform(recognised, _clauses))
+    return F.array_compact(F.transform(clauses, lambda clause: _identifier(clause, known)))
+
+
 def _as_replacement(rule: Rule) -> tuple[str, str]:
     """The rule as a rewrite of a string like ``<first><second>`` that leaves ``[licence]`` in place of its match."""
     steps = (f"(<{re.escape(step.rstrip('?'))}>){'?' * step.endswith('?')}" for step in rule.sequence.split())
@@ -64,10 +92,10 @@ def scan_licenses(
     Returns one row per input row: ``doc_id``; ``licenses``, as SPDX names in order of appearance; the most
     restrictive ``category`` among them; the ``sentence_ids`` found; the ``unmatched_ids`` of licence sentences that
     complete no rule; and ``text_hash``. Other prose between a licence's sentences is skipped, and one said twice
-    running counts once. Unmatched sentences make the category at least ``unknown``. A null or empty text, like
-    one without any of the ``legal_words``, has empty lists and the category ``none``.
+    running counts once. All licences of a sentence count, even where it offers a choice between them. Unmatched
+    sentences make the category at least ``unknown``. A null or empty text, like one without any of the
+    ``legal_words``, has empty lists and the category ``none``.
     """
-    named = F.transform(legal_sentences(F.col("lowered"), legal_words), lambda legal: _identifier(legal, sentences))
     ranked = {rule.license: CATEGORIES.index(rule.category) for rule in rules}
     ranks = F.map_from_arrays(F.lit(list(ranked)), F.lit(list(ranked.values())))
     left_over = F.regexp_extract_all("matched", F.lit("<(.+?)>"))
@@ -79,7 +107,7 @@ def scan_licenses(
     return (
         text_rows(docs)
         .withColumn("lowered", F.lower("text"))
-        .withColumn("found", F.array_compact(named))
+        .withColumn("found", _identifiers(legal_sentences(F.col("lowered"), legal_words), sentences))
         .withColumn("sentence_ids", F.expr("filter(found, (id, i) -> NOT id <=> get(found, i - 1))"))
         .withColumn("matched", _rewrite(sequence, [_as_replacement(rule) for rule in rules]))
         .withColumn("licenses", F.array_distinct(F.regexp_extract_all("matched", F.lit(r"\[(.+?)\]"))))
