@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences: ``python corpus_pipeline.py DATA_DIR OUTPUT``.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py DATA_DIR OUTPUT [--progress FOLDER]``.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return
 documents with the columns that they were given. Each result is written as Parquet and read back, so a lost executor
@@ -7,6 +7,7 @@ costs at most a part of one stage. Nulls, repeated rows and empty tables are tre
 
 import argparse
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from tickloom.llm.packing import pack_documents
 from tickloom.llm.quality import drop_low_quality
 from tickloom.llm.secret_scan import redact_secrets, scan_secrets
 from tickloom.session import get_session, store
+from tickloom.sources.files import publish
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,11 +55,22 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all ``STAGES`` to the table ``documents`` in ``sf_dir``."""
+def _computed_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table in ``folder``, which is built first unless an earlier run finished it."""
+    publish(spark, folder, lambda draft: build().write.parquet(draft, compression="zstd"))
+    return spark.read.parquet(folder)
+
+
+def run(spark: SparkSession, sf_dir: str, progress: str | None = None) -> DataFrame:
+    """Apply all ``STAGES`` to the table ``documents`` in ``sf_dir``.
+
+    Given a shared folder ``progress``, each stage's result is kept there under its name, and a run that was stopped
+    goes on after the last finished stage. Such a folder belongs to one input: take a new one when that changes.
+    """
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        build = partial(stage, spark, docs, sf_dir)
+        docs = _computed_once(spark, f"{progress}/{name}", build) if progress else store(build())
     return docs
 
 
@@ -65,5 +78,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a corpus.")
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--progress", help="a folder for each stage's result, from which a stopped run goes on")
     options = parser.parse_args()
-    run(get_session(), options.data_dir).write.parquet(options.output)
+    run(get_session(), options.data_dir, options.progress).write.parquet(options.output)
