@@ -1,6 +1,7 @@
 """The stages together, and every job on an empty table."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -41,6 +42,24 @@ def test_the_decisions_of_every_stage_reach_the_next(spark):
     assert text == planted[203].replace("q7Rk2mZp9x", "<SECRET>")
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    corpus(spark, ["a", "b", "c"]).write.parquet(str(tmp_path / "documents.parquet"))
+    started = []
+
+    def run_keeping(**conditions: str):
+        def stage(name, _, docs, sf_dir):
+            started.append(name)
+            return docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(stage, name)) for name in conditions])
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "progress"))
+
+    with pytest.raises(Exception, match="stopped while writing"):
+        run_keeping(first="doc_id > 0", second="IF(doc_id = 2, raise_error('stopped while writing'), true)")
+    assert [row["text"] for row in dicts(run_keeping(first="doc_id > 0", second="doc_id < 2"))] == ["b"]
+    assert started == ["first", "second", "second"]
+
+
 @pytest.mark.parametrize("job", [corpus_pipeline.run, *JOBS.values()])
 def test_an_empty_table_gives_an_empty_result(spark, tmp_path, job):
     corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
