@@ -68,6 +68,16 @@ def test_scopes_and_slices_reach_the_scan(spark, data_dir, capsys):
     assert all(pushed in sliced for pushed in ("EqualTo(symbol,BTC/USDT)", "EqualTo(mkt_type,spot)", "LessThan(time"))
 
 
+@pytest.mark.parametrize("job", [trading.exit_reason_counts, trading.order_fill_match, trading.required_margin])
+def test_chosen_accounts_reach_the_scan_and_keep_their_rows(spark, data_dir, capsys, job):
+    whole = job(spark, data_dir).collect()
+    chosen = whole[0]["account_id"]
+    part = job(spark, data_dir, account_ids=[chosen])
+    assert f"EqualTo(account_id,{chosen})" in plan_of(part, capsys)
+    expected = [row for row in whole if row["account_id"] == chosen]
+    assert len(expected) < len(whole) and sorted(map(repr, part.collect())) == sorted(map(repr, expected))
+
+
 def test_entries_that_all_exit_at_one_quote_stay_spread_over_the_tasks(spark):
     path = spark.range(30_001).selectExpr("1 AS key", "id AS row_no", "IF(id = 30000, 2D, 1D) AS price")
     closed = first_touch(path.where("price = 1").drop("price"), path, ["key"], lambda quote: quote["price"] > 1)

@@ -37,6 +37,7 @@ _OPTIONS = {
     "batch_files": {"type": int, "help": "the most input files that one micro-batch takes"},
     "venues": {"nargs": "+", "help": "use only these venues"},
     "symbols": {"nargs": "+", "help": "use only these symbols"},
+    "account_ids": {"type": int, "nargs": "+", "help": "use only these accounts"},
     "lake": {"help": "the folder of the daily lake"},
     "overwrite": {"action": "store_true", "help": "replace the days that the lake has already"},
     "date": {"type": dt.date.fromisoformat, "help": "the one UTC day to use"},

@@ -1,4 +1,4 @@
-"""Jobs on what the trading bots recorded."""
+"""Jobs on what the trading bots recorded. Those that report per account take ``account_ids``, by default all."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,23 +7,23 @@ from tickloom.schemas import SWAP
 from tickloom.session import concurrently, materialize, workspace
 from tickloom.sources.feeds import open_feeds
 from tickloom.sources.logs import open_logs
-from tickloom.sources.scope import EVERYTHING, Scope
+from tickloom.sources.scope import EVERYTHING, AccountIds, Scope, of_accounts
 from tickloom.sources.store import Store
 from tickloom.trading import accounts, journal, orders, performance, reports, risk, screens
 
 _FLOOR_COLUMNS = ("snapshot_id", "account_id", "updated_at", "risk_date", "equity", "equity_floor", "status")
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Store(spark, data_dir).table("executor_events")
+def _events(spark: SparkSession, data_dir: str, account_ids: AccountIds = None) -> DataFrame:
+    return of_accounts(Store(spark, data_dir).table("executor_events"), account_ids)
 
 
-def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Store(spark, data_dir).table("account_snapshots")
+def _snapshots(spark: SparkSession, data_dir: str, account_ids: AccountIds = None) -> DataFrame:
+    return of_accounts(Store(spark, data_dir).table("account_snapshots"), account_ids)
 
 
-def _closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(journal.closed_trades(journal_scan(spark, data_dir)))
+def _closes(spark: SparkSession, data_dir: str, account_ids: AccountIds = None) -> DataFrame:
+    return materialize(journal.closed_trades(journal_scan(spark, data_dir, account_ids=account_ids)))
 
 
 def _record(spark: SparkSession, table: str, rows: DataFrame, output: str | None) -> DataFrame:
@@ -42,16 +42,20 @@ def record_fills(spark: SparkSession, data_dir: str, output: str | None = None)
     return _record(spark, "executor_fills", orders.fill_rows(_events(spark, data_dir)), output)
 
 
-def order_fill_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_fill_match(spark: SparkSession, data_dir: str, account_ids: AccountIds = None) -> DataFrame:
     """Each order's latest status, filled amount, average price and fees."""
-    return orders.order_fill_match(_events(spark, data_dir))
+    return orders.order_fill_match(_events(spark, data_dir, account_ids))
 
 
 def journal_scan(
-    spark: SparkSession, data_dir: str, start_ms: int | None = None, end_ms: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start_ms: int | None = None,
+    end_ms: int | None = None,
+    account_ids: AccountIds = None,
 ) -> DataFrame:
     """The bots' log lines, from a table or from log files, as typed open, close and feature records."""
-    return journal.scan_journal(open_logs(spark, data_dir), start_ms, end_ms)
+    return journal.scan_journal(open_logs(spark, data_dir, account_ids), start_ms, end_ms)
 
 
 def journal_write(
@@ -71,10 +75,11 @@ def journal_trade_report(
     start_ms: int | None = None,
     end_ms: int | None = None,
     output: str | None = None,
+    account_ids: AccountIds = None,
 ) -> DataFrame:
     """Each bot's trading results. Its exit reason counts and last ten closes go to the new folder ``output``."""
     output = workspace(spark, output)
-    trades = materialize(journal.trade_records(journal_scan(spark, data_dir, start_ms, end_ms)))
+    trades = materialize(journal.trade_records(journal_scan(spark, data_dir, start_ms, end_ms, account_ids)))
     concurrently(
         spark,
         lambda: reports.exit_reason_counts(trades).write.parquet(f"{output}/exit_reasons"),
@@ -83,29 +88,29 @@ def journal_trade_report(
     return reports.trade_report(trades)
 
 
-def exit_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def exit_reason_counts(spark: SparkSession, data_dir: str, account_ids: AccountIds = None) -> DataFrame:
     """Each bot's closed trades by exit reason."""
-    return reports.exit_reason_counts(journal_scan(spark, data_dir))
+    return reports.exit_reason_counts(journal_scan(spark, data_dir, account_ids=account_ids))
 
 
-def latest_closed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_closed_trades(spark: SparkSession, data_dir: str, account_ids: AccountIds = None) -> DataFrame:
     """Each bot's last ten closed trades."""
-    return reports.latest_closed_trades(journal_scan(spark, data_dir))
+    return reports.latest_closed_trades(journal_scan(spark, data_dir, account_ids=account_ids))
 
 
-def trade_cost_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_cost_models(spark: SparkSession, data_dir: str, account_ids: AccountIds = None) -> DataFrame:
     """Each logged round trip priced under the cash, price and flat cost models."""
-    return reports.priced_round_trips(journal_scan(spark, data_dir))
+    return reports.priced_round_trips(journal_scan(spark, data_dir, account_ids=account_ids))
 
 
-def daily_risk_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_risk_ledger(spark: SparkSession, data_dir: str, account_ids: AccountIds = None) -> DataFrame:
     """Each bot's running daily profit, stop-loss count and cooldown, rebuilt from its closed trades."""
-    return risk.daily_risk_ledger(_closes(spark, data_dir))
+    return risk.daily_risk_ledger(_closes(spark, data_dir, account_ids))
 
 
-def drawdown_breaker(spark: SparkSession, data_dir: str) -> DataFrame:
+def drawdown_breaker(spark: SparkSession, data_dir: str, account_ids: AccountIds = None) -> DataFrame:
     """Each bot's summed trade returns, flagged from where they first fall more than 3.5% below their peak."""
-    return risk.drawdown_breaker(_closes(spark, data_dir))
+    return risk.drawdown_breaker(_closes(spark, data_dir, account_ids))
 
 
 def _equity_curve(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
@@ -123,49 +128,52 @@ def performance_ratios(spark: SparkSession, data_dir: str, scope: Scope = EVERYT
     return performance.performance_ratios(_equity_curve(spark, data_dir, scope))
 
 
-def normalize_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_accounts(spark: SparkSession, data_dir: str, account_ids: AccountIds = None) -> DataFrame:
     """Polled account snapshots flattened into balances and one position per symbol."""
-    return accounts.flatten_snapshots(_snapshots(spark, data_dir))
+    return accounts.flatten_snapshots(_snapshots(spark, data_dir, account_ids))
 
 
-def required_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+def required_margin(spark: SparkSession, data_dir: str, account_ids: AccountIds = None) -> DataFrame:
     """The least margin that each snapshot's positions need under the leverage limits."""
-    margins = accounts.with_required_margin(_snapshots(spark, data_dir))
+    margins = accounts.with_required_margin(_snapshots(spark, data_dir, account_ids))
     return margins.drop("exchange_id", "can_trade", "balance", "positions")
 
 
-def signal_account_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_account_lookup(spark: SparkSession, data_dir: str, account_ids: AccountIds = None) -> DataFrame:
     """Each recorded signal with its account's latest balance and its position in that symbol."""
-    signals = accounts.recorded_signals(_events(spark, data_dir))
+    signals = accounts.recorded_signals(_events(spark, data_dir, account_ids))
     identities = signals.select("event_id", "account_id", "symbol", "timestamp")
-    return accounts.with_account_state(identities, _snapshots(spark, data_dir))
+    return accounts.with_account_state(identities, _snapshots(spark, data_dir, account_ids))
 
 
-def equity_floor_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def equity_floor_monitor(spark: SparkSession, data_dir: str, account_ids: AccountIds = None) -> DataFrame:
     """Every account snapshot checked against its daily and static equity floors; a breach is permanent."""
-    return risk.with_floor_status(_snapshots(spark, data_dir).drop("positions")).select(*_FLOOR_COLUMNS)
+    return risk.with_floor_status(_snapshots(spark, data_dir, account_ids).drop("positions")).select(*_FLOOR_COLUMNS)
 
 
-def soft_limit_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def soft_limit_monitor(spark: SparkSession, data_dir: str, account_ids: AccountIds = None) -> DataFrame:
     """The same check against the tighter in-house limits of 1% a day and 4% in all."""
-    snapshots = _snapshots(spark, data_dir).drop("positions")
+    snapshots = _snapshots(spark, data_dir, account_ids).drop("positions")
     return risk.with_floor_status(snapshots, risk.SOFT_FLOORS).select(*_FLOOR_COLUMNS)
 
 
-def _recorded_state(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+def _recorded_state(
+    spark: SparkSession, data_dir: str, account_ids: AccountIds
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     spreads, ledger = concurrently(
         spark,
         lambda: quote_table(open_feeds(spark, data_dir).table("orderbook"), "spread_bps"),
-        lambda: materialize(daily_risk_ledger(spark, data_dir)),
+        lambda: materialize(daily_risk_ledger(spark, data_dir, account_ids)),
     )
-    return accounts.recorded_signals(_events(spark, data_dir)), _snapshots(spark, data_dir), spreads, ledger
+    signals = accounts.recorded_signals(_events(spark, data_dir, account_ids))
+    return signals, _snapshots(spark, data_dir, account_ids), spreads, ledger
 
 
-def signal_risk_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_risk_screen(spark: SparkSession, data_dir: str, account_ids: AccountIds = None) -> DataFrame:
     """Every recorded signal judged against the market, position and daily loss state of its time."""
-    return screens.screen_signals(*_recorded_state(spark, data_dir))
+    return screens.screen_signals(*_recorded_state(spark, data_dir, account_ids))
 
 
-def account_risk_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_risk_screen(spark: SparkSession, data_dir: str, account_ids: AccountIds = None) -> DataFrame:
     """Every recorded signal judged against account-wide equity floors, leverage limits and market state."""
-    return screens.screen_signals_by_account(*_recorded_state(spark, data_dir))
+    return screens.screen_signals_by_account(*_recorded_state(spark, data_dir, account_ids))

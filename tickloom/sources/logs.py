@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators.timeline import POSITION, in_sorted_order
+from tickloom.sources.scope import AccountIds, of_accounts
 from tickloom.sources.store import Store
 
 
-def read_log_files(spark: SparkSession, root: str) -> DataFrame:
+def read_log_files(spark: SparkSession, root: str, account_ids: AccountIds = None) -> DataFrame:
     """Text files in folders ``account_id=…/exchange_id=…``, in the schema of the ``journal_lines`` table.
 
     An account's files are taken in the order of their names. Lines that cannot hold a record are left out.
     """
+    files = spark.read.schema("line STRING, account_id BIGINT, exchange_id STRING").text(root)
     lines = (
-        spark.read.schema("line STRING, account_id BIGINT, exchange_id STRING")
-        .text(root)
+        of_accounts(files, account_ids)
         .where("contains(line, '{')")
         .selectExpr("*", "_metadata.file_name", "_metadata.file_block_start", "monotonically_increasing_id() AS row_id")
     )
@@ -21,7 +22,9 @@ def read_log_files(spark: SparkSession, root: str) -> DataFrame:
     return ordered.selectExpr(f"{POSITION} AS line_id", "account_id", "exchange_id", "line")
 
 
-def open_logs(spark: SparkSession, location: str) -> DataFrame:
+def open_logs(spark: SparkSession, location: str, account_ids: AccountIds = None) -> DataFrame:
     """The ``journal_lines`` table at ``location`` if there is one, or else the log files below it."""
     store = Store(spark, location)
-    return store.table("journal_lines") if store.has("journal_lines") else read_log_files(spark, location)
+    if store.has("journal_lines"):
+        return of_accounts(store.table("journal_lines"), account_ids)
+    return read_log_files(spark, location, account_ids)

@@ -1,4 +1,4 @@
-"""Choosing a part of the market data: some instruments and days for a job, or one range of one series."""
+"""Choosing a part of the data: some instruments and days or some accounts for a job, or one range of one series."""
 
 import datetime as dt
 from collections.abc import Collection
@@ -47,6 +47,13 @@ class Scope:
 
 EVERYTHING = Scope()
 
+AccountIds = Collection[int] | None
+
+
+def of_accounts(rows: DataFrame, account_ids: AccountIds) -> DataFrame:
+    """The whole history of the chosen accounts, or of all if there is no choice. The comparison reaches the scan."""
+    return rows if account_ids is None else rows.where(F.col("account_id").isin(*account_ids))
+
 
 @dataclass(frozen=True)
 class Slice:
