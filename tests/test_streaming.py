@@ -203,10 +203,10 @@ def test_messages_after_a_far_future_one_stay_spread_out_and_are_not_carried(spa
     nothing = (f"double(NULL) AS {name}" for name in ("best_bid", "best_ask", "bid_volume", "ask_volume"))
     series = ("'basalt' AS exchange_id", "'BTC/USDT' AS symbol", "'trades_swap' AS feed")
     times = (f"IF(id = 0, {2 * MIDNIGHT}, id) AS timestamp", "id AS published_ms")
-    events = spark.range(200_000).selectExpr("id AS msg_id", *series, *times, *nothing, "1D AS value")
+    events = spark.range(1_000_000).selectExpr("id AS msg_id", *series, *times, *nothing, "1D AS value")
     measured = live.measure_lists(events)
-    assert max(row["count"] for row in measured.groupBy(F.spark_partition_id()).count().collect()) < 120_000
-    assert sorted(row["msg_id"] for row in dicts(live.still_held(measured))) == [0, 199_999]
+    assert max(row["count"] for row in measured.groupBy(F.spark_partition_id()).count().collect()) < 600_000
+    assert sorted(row["msg_id"] for row in dicts(live.still_held(measured))) == [0, 999_999]
 
 
 @pytest.mark.parametrize("cut", [in_three_deliveries, in_disorder, in_reverse])
