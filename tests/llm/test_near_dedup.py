@@ -1,7 +1,7 @@
 import itertools
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -9,7 +9,7 @@ import pytest
 from tests.builders import dicts
 from tests.llm.texts import corpus, edited, odd_corpus, random_words, unordered, words_of
 from tickloom.llm.corpus import distinct_texts
-from tickloom.llm.near_dedup import candidate_groups, near_duplicates, weighted_vectors
+from tickloom.llm.near_dedup import candidate_groups, near_duplicates, seats_for_strays, weighted_vectors
 from tickloom.llm.weighted_minhash import Similarity, weighted_samples
 from tickloom.llm.words import mix
 
@@ -84,6 +84,34 @@ def test_remote_variants_are_not_gathered_with_the_text_that_they_vary(spark):
     assert {row["key"] for row in dicts(candidate_groups(vectors, 0.8, 10_000))} == {0, 1, 2}
 
 
+def tiles_by_key(spark, members: list[tuple[float, float, bool]]) -> dict[int, set[int]]:
+    """Where one group is seated, ten to a slice. A member is its total weight, shared weight and whether it strays."""
+    schema = "key BIGINT, total_weight DOUBLE, shared_weight DOUBLE, is_stray BOOLEAN"
+    rows = spark.createDataFrame([(key, *member) for key, member in enumerate(members)], schema)
+    tiles = defaultdict(set)
+    for seat in dicts(seats_for_strays(rows.selectExpr("*", "0 AS leader", "key AS component", "1 AS load"), 0.8, 10)):
+        tiles[seat["key"]].add(seat["tile"])
+    return tiles
+
+
+def test_a_stray_shares_a_small_tile_with_every_member_that_it_may_match(spark):
+    rng = random.Random(5)
+    totals = [rng.uniform(80, 130) for _ in range(300)]
+    members = [(80.0, 80.0, True), (100.0, 100.0, False)]
+    members += [(total, total * rng.uniform(0.8, 1), rng.random() < 0.4) for total in totals]
+    tiles = tiles_by_key(spark, members)
+    for (guest, (total, shared, is_stray)), (host, (other, _, _)) in itertools.permutations(enumerate(members), 2):
+        if is_stray and shared >= 0.8 * (total + other - shared):
+            assert tiles[guest] & tiles[host]
+    assert max(Counter(itertools.chain.from_iterable(tiles.values())).values()) < 40
+
+
+def test_one_abridged_copy_does_not_make_the_remote_variants_meet_their_whole_family(spark):
+    abridged, close, remote = (85.0, 85.0, False), (102.0, 98.0, False), (110.0, 90.0, True)
+    tiles = tiles_by_key(spark, [abridged] + [close, remote] * 1_000)
+    assert set(tiles) == set(range(0, 2_001, 2)) and sum(map(len, tiles.values())) == 1_100
+
+
 @pytest.mark.parametrize("size", [3, 700])
 def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says(size):
     rng, shingles = np.random.default_rng(2), mix(np.arange(1, size + 1, dtype=np.uint64) << np.uint64(20))

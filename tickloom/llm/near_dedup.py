@@ -9,7 +9,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.components import connected_components
@@ -22,6 +22,8 @@ from tickloom.session import store
 
 # A tile's capacity is counted in shingles, and every text counts as this many more for its share of the comparisons.
 _TEXT_OVERHEAD = 500
+# Weights within this share of each other are one level, so that a group of any size has a few thousand levels at most.
+_WEIGHT_STEP = 0.004
 _VECTORS = (
     "key BIGINT, total_weight DOUBLE, shared_weight DOUBLE, load BIGINT, bands ARRAY<BIGINT>, "
     "shingles ARRAY<BIGINT>, weights ARRAY<DOUBLE>"
@@ -64,11 +66,11 @@ def weighted_vectors(corpus: DistinctTexts, similarity: Similarity) -> DataFrame
 
 
 def candidate_groups(vectors: DataFrame, threshold: float, tile_shingles: int) -> DataFrame:
-    """``leader``, ``key``, ``slice`` and ``slices``: two texts that share a band and may match have a leader in common.
+    """Each ``key`` and its weights by ``leader``: two texts that share a band and may match have a leader in common.
 
     Each bucket is led by its most typical text, that with the commonest and so the lightest shingles. The buckets of
     one leader are one group, so that a family which shares many bands is gathered about once. A group is cut into as
-    many slices as it has tiles' worth of shingles.
+    many ``slices`` as it has tiles' worth of shingles, and every member gets its ``slice``.
 
     A text's overlap with a partner is at most its shared weight. The partner adds at least its private weight to the
     union, and at least what it weighs beyond that overlap. A text that falls short even with the least of these in its
@@ -84,10 +86,10 @@ def candidate_groups(vectors: DataFrame, threshold: float, tile_shingles: int) -
     least_union = "total_weight + greatest(least_private, least_total - shared_weight)"
     may_match = f"shared_weight >= {threshold - ROUNDING}D * ({least_union})"
     led = skew_join(entries, buckets.where("leader IS NOT NULL"), ["band"]).where(may_match)
-    members = store(led.select("leader", "key", "load").distinct())
+    members = store(led.select("leader", "key", "load", "total_weight", "shared_weight").distinct())
     sizes = members.groupBy("leader").agg(F.expr(f"least(ceil(sum(load) / {tile_shingles}), count(*)) AS slices"))
     sliced = skew_join(members, sizes, ["leader"])
-    return store(sliced.selectExpr("leader", "key", "pmod(xxhash64(key), slices) AS slice", "slices"))
+    return store(sliced.selectExpr("*", "pmod(xxhash64(key), slices) AS slice"))
 
 
 def _verify(seats: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
@@ -103,23 +105,43 @@ def _with_component(rows: DataFrame, components: DataFrame, node: str, name: str
     return skew_join(rows, labels, [node], "left").withColumn(name, F.coalesce(name, node))
 
 
-def _seats_for_strays(groups: DataFrame, components: DataFrame) -> DataFrame:
-    """Deal the texts outside their leader's component into slice-sized parties, and seat each with every slice."""
-    placed = _with_component(store(_with_component(groups, components, "key")), components, "leader", "home")
-    placed = store(placed.withColumn("is_stray", F.expr("component != home")))
-    parties = placed.groupBy("leader").agg(F.expr("ceil(max(slices) * count_if(is_stray) / count(*)) AS parties"))
-    as_host = "sequence(slice * parties, (slice + 1) * parties - 1)"
-    as_guest = "IF(is_stray, sequence(pmod(xxhash64(key, leader), parties), slices * parties - 1, parties), array())"
-    unsettled = skew_join(placed, parties.where("parties > 0"), ["leader"])
-    return unsettled.selectExpr("leader", "key", "component", f"explode(concat({as_host}, {as_guest})) AS tile")
+def seats_for_strays(members: DataFrame, threshold: float, tile_shingles: int) -> DataFrame:
+    """Seats at which every member that ``is_stray`` meets all of its group that are light enough to match it.
+
+    Two texts that match weigh together at most ``1 + 1 / threshold`` times their overlap, which gives each stray a
+    heaviest possible partner. All members are cut into slices of hosts from the lightest up, and the strays into
+    parties of guests from the highest such limit down. A party visits only the slices below its limit. So the remote
+    variants of a family meet its few abridged copies, and not each other or the rest of it.
+    """
+    limit = f"shared_weight * {1 + 1 / (threshold - 2 * ROUNDING)}D - total_weight"
+    roles = members.selectExpr("*", f"stack(2, false, total_weight, true, {limit}) AS (is_guest, weight)")
+    level, load = f"floor(ln(weight) / {_WEIGHT_STEP}D) AS level", f"least(load, {tile_shingles}) AS load"
+    roles = roles.where("is_stray OR NOT is_guest").selectExpr("leader", "key", "component", "is_guest", level, load)
+
+    of_group = Window.partitionBy("leader")
+    levels = (
+        roles.groupBy("leader", "level")
+        .agg(F.expr("sum(IF(is_guest, 0, load)) AS hosts"), F.expr("sum(IF(is_guest, load, 0)) AS guests"))
+        .withColumn("hosts_up_to", F.sum("hosts").over(of_group.orderBy("level")))
+        .withColumn("guests_from", F.sum("guests").over(of_group.orderBy(F.desc("level"))))
+        .where("hosts_up_to > 0 AND guests_from > 0")
+    )
+    place = "IF(is_guest, guests_from - pmod(xxhash64(key), guests), hosts_up_to - pmod(xxhash64(key), hosts))"
+    visits = skew_join(roles, levels, ["leader", "level"]).selectExpr(
+        "*",
+        f"({place} - 1) DIV {tile_shingles} AS own",
+        f"explode(sequence(0, (IF(is_guest, hosts_up_to, guests_from) - 1) DIV {tile_shingles})) AS other",
+    )
+    tile = "IF(is_guest, shiftleft(other, 32) + own, shiftleft(own, 32) + other) AS tile"
+    return visits.selectExpr("leader", "key", "component", tile)
 
 
 def _classes(vectors: DataFrame, threshold: float, tile_shingles: int) -> DataFrame:
     """``node`` and ``component`` of the texts that are linked to another.
 
     First each slice is verified together with its leader, which settles every group of one slice and most of a large
-    family. Then the strays, which did not reach their leader, visit the other slices of their group. So no candidate
-    pair stays apart unexamined, and only the strays cost more than linear time.
+    family. Then the strays, which did not reach their leader, visit the rest of their group. So no candidate pair that
+    may match stays apart unexamined, and only the strays can cost more than linear time.
     """
     groups = candidate_groups(vectors, threshold, tile_shingles)
     seats = groups.selectExpr("leader", "slice AS tile", "explode(array(key, leader)) AS key")
@@ -128,7 +150,12 @@ def _classes(vectors: DataFrame, threshold: float, tile_shingles: int) -> DataFr
     large = groups.where("slices > 1")
     if large.isEmpty():
         return components
-    return connected_components(links.union(_verify(_seats_for_strays(large, components), vectors, threshold)))
+    placed = _with_component(store(_with_component(large, components, "key")), components, "leader", "home")
+    members = store(placed.withColumn("is_stray", F.expr("component != home")))
+    if members.where("is_stray").isEmpty():
+        return components
+    visits = seats_for_strays(members, threshold, tile_shingles)
+    return connected_components(links.union(_verify(visits, vectors, threshold)))
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = 300_000) -> DataFrame:
