@@ -71,6 +71,10 @@ CASES = {
         "permissive",
     ),
     "second without a version": ("Released under the MIT License and/or the GPL.", ["MIT"], "unknown"),
+    "second unheard of": ("Released under the MIT License and the Teapot Public License.", ["MIT"], "unknown"),
+    "second for sale": ("Available under the GPL v3 or under a commercial licence.", ["GPL-3.0-only"], "unknown"),
+    "second tag unheard of": ("SPDX-License-Identifier: MIT AND Teapot-1.0", ["MIT"], "unknown"),
+    "no second": ("Released under the MIT License, and a copy of the license is attached.", ["MIT"], "permissive"),
     "both denied": ("This is not licensed under the MIT License or the GPL v3.", [], "none"),
     "one denied": ("It is not licensed under the MIT License but under the GPL v3.", ["GPL-3.0-only"], "copyleft"),
     "reserved": (HOLDER, ["LicenseRef-All-Rights-Reserved"], "proprietary"),

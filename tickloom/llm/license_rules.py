@@ -30,12 +30,15 @@ _UNDER = rf"({_UNDER_THE}|^license )"
 _DENIAL = r"\b(not|never|no longer) (be |been )?(licensed|released|distributed|available|published) under"
 # How the names of licences begin, among them some for which there is no rule.
 _NAME = r"(mit|expat|isc|(new |[23] clause )?bsd|apache|mpl|[al]?gpl|cc0?|epl|eupl|cddl|sspl|busl|gfdl|licenseref)\b"
+# Any other name is known by its shape: a few words between an article and "license", or one word and a version.
+_TITLE = r"((?!(of|in|the|this|that|same|full|above|attached|included) )\S+ ){1,4}license\b"
+_BEFORE_OTHER_NAME = rf"(and |or ){{1,2}}((under (the terms of )?)?(the|an?) (?={_TITLE})|(?=[a-z]+ \d+\.\d))"
 
 # One sentence can say several things. It turns from one to another at a CONTRAST, and a STATEMENT of terms names a
 # licence after every NEXT_NAME.
 CONTRAST = r" but (?=(\w+ ){0,3}under )"
 STATEMENT = rf"^(?!.*{_DENIAL}).*{_UNDER}"
-NEXT_NAME = rf" ((and |or ){{1,2}}(the |an? )?|(and |or ){{0,2}}{_UNDER_THE})(?={_NAME})"
+NEXT_NAME = rf" ((and |or ){{1,2}}(the |an? )?|(and |or ){{0,2}}{_UNDER_THE})(?={_NAME})| {_BEFORE_OTHER_NAME}"
 
 _GNU_VERSIONS = (("AGPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "2.0"), ("LGPL", "3.0"), ("GPL", "2.0"), ("GPL", "3.0"))
 _CC_TERMS = {
