@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.builders import dicts, frame
 from tests.llm.texts import corpus, odd_corpus, odd_rows, random_words, unordered, words_of
 from tickloom.llm.components import connected_components
-from tickloom.llm.corpus import MAX_BROADCAST_BYTES, keyed_documents, text_rows, without_rows
+from tickloom.llm.corpus import MAX_BROADCAST_BYTES, keyed_documents, one_row_per_copy, text_rows, without_rows
 from tickloom.llm.tally import with_corpus_counts
 from tickloom.llm.words import Words, even_slices
 from tickloom.operators.relational import skew_join
@@ -95,3 +95,11 @@ def test_verdicts_are_broadcast_only_below_the_size_limit(spark, monkeypatch, ca
     assert join in capsys.readouterr().out and kept.columns == docs.columns
     expected = [row["doc_id"] for row in odd_rows() if len(row["text"] or "") >= 100]
     assert unordered(row["doc_id"] for row in dicts(kept)) == unordered(expected)
+
+
+def test_the_copies_of_one_row_are_numbered_once_each_by_many_tasks(spark):
+    rows = frame(spark, "doc_id BIGINT, copies BIGINT", [{"doc_id": 1, "copies": 500_001}, {"doc_id": 2, "copies": 1}])
+    copies = one_row_per_copy(rows, rows)
+    numbers = copies.groupBy("doc_id").agg(F.count("*"), F.count_distinct("copy"), F.min("copy"), F.max("copy"))
+    assert sorted(map(tuple, numbers.collect())) == [(1, 500_001, 500_001, 1, 500_001), (2, 1, 1, 1, 1)]
+    assert max(row["count"] for row in copies.groupBy(F.spark_partition_id()).count().collect()) < 300_000

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.words import BATCH_BYTES, ROW_BYTES
 from tickloom.operators.relational import lookup, skew_join
-from tickloom.session import materialize, store
+from tickloom.session import materialize, shuffle_tasks, store
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -16,7 +16,7 @@ ROW_KEY = ("doc_id", "text_hash")
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
-_COPIES_AT_ONCE = 100_000
+_COPIES_AT_ONCE = 10_000
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -62,9 +62,15 @@ def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(rejected, refers_to(rejected, docs), "left_anti")
 
 
-def one_row_per_copy(rows: DataFrame) -> DataFrame:
-    """Repeat each row ``copies`` times, numbered from 1 in ``copy``. However many they are, no array gets large."""
+def one_row_per_copy(rows: DataFrame, counted: DataFrame) -> DataFrame:
+    """Repeat each row ``copies`` times, numbered from 1 in ``copy``.
+
+    ``counted`` has the same ``copies`` and is cheap to read. If it shows a row with a great many, they are dealt over
+    all tasks in portions, at the price of a shuffle.
+    """
     firsts = rows.withColumn("copy", F.expr(f"explode(sequence(1, copies, {_COPIES_AT_ONCE}))"))
+    if not counted.where(F.col("copies") > _COPIES_AT_ONCE).isEmpty():
+        firsts = firsts.repartition(shuffle_tasks(rows.sparkSession), F.xxhash64(*firsts.columns))
     return firsts.withColumn("copy", F.expr(f"explode(sequence(copy, least(copy + {_COPIES_AT_ONCE - 1}, copies)))"))
 
 

@@ -79,7 +79,7 @@ def exact_duplicates(docs: DataFrame, sentences_per_chunk: int = 16, digest_bits
     """
     recipes = chunk_recipes(docs, sentences_per_chunk, digest_bits)
     groups = recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.sum("copies").alias("group_size"))
-    return one_row_per_copy(skew_join(recipes, groups, ["recipe"])).selectExpr(
+    return one_row_per_copy(skew_join(recipes, groups, ["recipe"]), recipes).selectExpr(
         "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AND copy = 1 AS kept", "text_sha256", "text_hash"
     )
 

@@ -175,7 +175,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), tile
         F.sum("copies").alias("class_size"),
         F.expr("min_by(key, struct(doc_id IS NULL, doc_id, key)) AS keeper"),
     )
-    return one_row_per_copy(skew_join(members, classes, ["component"])).selectExpr(
+    return one_row_per_copy(skew_join(members, classes, ["component"]), members).selectExpr(
         "doc_id", "class_id", "class_size", "key = keeper AND copy = 1 AS kept", "text_hash"
     )
 

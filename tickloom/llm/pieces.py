@@ -144,7 +144,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, chunk_size: int = 16_38
     documents, is_long = keyed_documents(docs), F.octet_length("text") > chunk_size
     short = documents.where(~is_long).mapInArrow(encode, "doc_id BIGINT, copies BIGINT, ids ARRAY<INT>")
     encoded = short.union(_encode_in_chunks(documents.where(is_long), shared, chunk_size, fan_in))
-    return one_row_per_copy(encoded).select("doc_id", "ids")
+    return one_row_per_copy(encoded, documents).select("doc_id", "ids")
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:

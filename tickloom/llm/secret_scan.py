@@ -149,8 +149,8 @@ def scan_secrets(
     finding = F.struct(*places.columns[1:], "n_owners", "n_repositories", "verdict")
     findings = judged.groupBy("document").agg(F.array_sort(F.collect_list(finding)).alias("findings"))
     distinct_rows = scanned.groupBy("document").agg(F.count("*").alias("copies"))
-    every_row = distinct_rows.join(findings.hint("merge"), "document", "left")
-    return one_row_per_copy(every_row).select("document.*", F.coalesce("findings", F.array()).alias("findings"))
+    every_row = one_row_per_copy(distinct_rows.join(findings.hint("merge"), "document", "left"), distinct_rows)
+    return every_row.select("document.*", F.coalesce("findings", F.array()).alias("findings"))
 
 
 def redact_secrets(
