@@ -34,7 +34,8 @@ def test_trailing_order_flow_needs_both_quotes_in_the_window(moving_quotes):
     assert [row["ofi_1s"] for row in dicts(trailing_order_flow(moving_quotes), "seq")] == [0, 9, 13, -2, -17, -10]
 
 
-def test_flows_that_cancel_are_exactly_zero_with_decimal_amounts(spark):
+@pytest.mark.parametrize("part_rows", [2, 7, 1_000])
+def test_flows_that_cancel_are_exactly_zero_with_decimal_amounts(spark, part_rows):
     rng, trades = random.Random(2), []
     for start in range(0, 50_000, 5_000):
         amount = round(rng.uniform(0.001, 5), 3)
@@ -43,7 +44,7 @@ def test_flows_that_cancel_are_exactly_zero_with_decimal_amounts(spark):
             trades.append(trade(len(trades), *fields))
     messages = frame(spark, "stream_messages", (message(row["seq"], "trades", row) for row in trades))
     stored = dicts(trailing_trade_flow(frame(spark, "trades", trades)), "seq")
-    replayed = dicts(live.measure_lists(live.live_events(valid_records(messages))), "msg_id")
+    replayed = dicts(live.measure_lists(live.live_events(valid_records(messages)), part_rows=part_rows), "msg_id")
     assert [row["flow_1s"] for row in stored[2::3] + replayed[2::3]] == [0] * 20
 
 

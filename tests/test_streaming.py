@@ -158,7 +158,7 @@ def test_live_features_continue_across_batches(deliver, stated, cut):
 def test_live_features_do_not_depend_on_chunk_sizes_or_other_symbols(spark, source, stated):
     add_file(source, "stream_messages", random_messages(4, 1_500))
     events = live.live_events(valid_records(Store(spark, str(source)).table("stream_messages")), ["BTC/USDT"])
-    found = live.live_features(live.measure_lists(events, chunk_rows=16, chunk_ms=2_000), chunk_rows=16)
+    found = live.live_features(live.measure_lists(events, chunk_rows=16, part_rows=20), chunk_rows=16)
     expected = expected_features(stated("valid_messages").to_pylist())
     assert dicts(found, "msg_id") == [row for row in expected if row["symbol"] == "BTC/USDT"]
 
@@ -209,6 +209,17 @@ def test_messages_after_a_far_future_one_stay_spread_out_and_are_not_carried(spa
     assert sorted(row["msg_id"] for row in dicts(live.still_held(measured))) == [0, 999_999]
 
 
+def test_a_feed_whose_clock_is_stuck_is_measured_by_many_tasks(spark):
+    nothing = (f"double(NULL) AS {name}" for name in ("best_bid", "best_ask", "bid_volume", "ask_volume"))
+    series = ("'basalt' AS exchange_id", "'BTC/USDT' AS symbol", "'trades_swap' AS feed")
+    # After the first two, every even message is late enough to count for two seconds but not for one.
+    times = ("CASE WHEN id = 0 THEN 0 WHEN id % 2 = 0 THEN 1000L ELSE 2500L END AS timestamp", "id AS published_ms")
+    events = spark.range(1_000_000).selectExpr("id AS msg_id", *series, *times, *nothing, "1D AS value")
+    ready = live.measure_lists(events).where("span_ms = 2500")
+    assert ready.where("flow_1s = (msg_id + 1) / 2 AND flow_2s = msg_id").count() == 500_000
+    assert max(row["count"] for row in ready.groupBy(F.spark_partition_id()).count().collect()) < 350_000
+
+
 @pytest.mark.parametrize("cut", [in_three_deliveries, in_disorder, in_reverse])
 def test_the_pause_between_signals_outlasts_a_restart(deliver, stated, cut):
     signals = deliver(streaming.stream_signals, *cut(random_messages(6, 2_400)), stop_at="last_signals")

@@ -3,39 +3,30 @@
 Per instrument, the consumer holds a list for each market's books and trades. A message is appended in the order of
 publication, even if late, and entries more than three seconds older than it are then dropped from the front. Call the
 highest timestamp that a list has seen its clock: the list is then exactly the messages that arrived while the clock was
-within three seconds of its present value. As the clock never falls, history can be cut into chunks by clock that are
-processed in parallel, and no instrument has to pass through a single task.
+within three seconds of its present value. As the clock never falls, history can be cut into parts that are processed in
+parallel, and no instrument has to pass through a single task.
 
 A message more than three seconds behind the clock is stale: its list is not ready after it, and it lies outside the
-windows of every later message that leaves the list ready. Stale messages bypass the chunks. So one far-future
-timestamp, which pins the clock, does not gather all that follows it in one chunk.
+windows of every later message that leaves the list ready. Stale messages bypass the parts. So one far-future
+timestamp, which pins the clock, makes no work of all that follows it.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.features.flow import TRAILING_WIDTHS_S
+from tickloom.features.live_windows import FEED, MIN_SPAN_MS, PART_ROWS, RETENTION_MS, with_windows
 from tickloom.functions import book
 from tickloom.functions.book import TOP_COLUMNS
-from tickloom.functions.time import MINUTE_MS, SECOND_MS
 from tickloom.functions.trades import signed
-from tickloom.operators.blocks import BLOCK
 from tickloom.operators.relational import lookup, union_all
-from tickloom.operators.rolling import ROUNDING_NOISE, with_overlap, without_overlap
 from tickloom.operators.running import highest, latest, running
 from tickloom.operators.timeline import CHUNK_ROWS, POSITION, Timeline, in_sorted_order
 from tickloom.schemas import INSTRUMENT, SPOT, SWAP
-from tickloom.session import materialize, ship_with_tasks
-
-ship_with_tasks(__name__)
-
-RETENTION_MS = 3_000
-MIN_SPAN_MS = 2_000
+from tickloom.session import materialize
 
 LISTS = ("orderbook_spot", "orderbook_swap", "trades_spot", "trades_swap")
 GAUGES = ("mark_price_swap", "open_interest_swap")
@@ -61,11 +52,8 @@ FEATURES = {
     **{f"{side}_trade_flow_{w}s": f"trades_{side}.flow_{w}s" for side in (SWAP, SPOT) for w in TRAILING_WIDTHS_S},
 }
 
-_FEED = (*INSTRUMENT, "feed")
 _IS_STALE = f"timestamp < clock - {RETENTION_MS}"
 
-Step = Callable[[np.ndarray | int, np.ndarray | int], np.ndarray]
-
 
 def live_events(records: DataFrame, symbols: Collection[str] | None = None) -> DataFrame:
     """Valid bus records in ``EVENT_SCHEMA``; books that are no quotes are ignored.
@@ -87,73 +75,22 @@ def live_events(records: DataFrame, symbols: Collection[str] | None = None) -> D
     )
 
 
-def _window_sums(
-    time: np.ndarray, clock: np.ndarray, ready: np.ndarray, width: int, opening: np.ndarray, step: Step
-) -> np.ndarray:
-    """For the windows of the ``ready`` messages, the ``opening`` of the first entry plus every ``step`` to the next.
+def measure_lists(events: DataFrame, chunk_rows: int = CHUNK_ROWS, part_rows: int = PART_ROWS) -> DataFrame:
+    """The distinct ``events``, each book or trade with the state in which it leaves its own list.
 
-    A window is a contiguous run of the list, less the late entries that are too old for it. Runs are summed as in
-    ``trailing_sums``, and each late entry is then spliced out of the windows it does not belong to.
+    No task holds more than ``part_rows`` messages at a time, whatever their timestamps.
     """
-    index, oldest = np.arange(len(time)), time - width
-    first = np.searchsorted(clock, np.maximum(oldest, clock - RETENTION_MS))
-    fractions, wholes = np.cumsum(np.modf(np.append(0.0, step(index[:-1], index[1:]))), axis=1)
-    sums, last_kept = opening[first] + (wholes - wholes[first]) + (fractions - fractions[first]), index.copy()
-    for late in np.flatnonzero(time < clock):
-        dropped_at = np.searchsorted(clock, clock[late] + RETENTION_MS, side="right")
-        held_by = ready[slice(*np.searchsorted(ready, [late + 1, dropped_at]))]
-        windows = held_by[(first[held_by] < late) & (oldest[held_by] > time[late])]
-        if len(windows):
-            before = np.where(oldest[windows] > time[late - 1], last_kept[windows], late - 1)
-            sums[windows] += step(before, late + 1) - step(before, late) - step(late, late + 1)
-            last_kept[windows] = before
-    return np.where(np.abs(sums) < ROUNDING_NOISE * np.maximum.accumulate(np.abs(fractions)), 0.0, sums)
-
-
-def _order_flow_step(books: pa.Table) -> Step:
-    """``functions.book.order_flow_step`` between any two entries."""
-    bid, ask, bid_volume, ask_volume = (books[name].to_numpy() for name in TOP_COLUMNS)
-
-    def step(old, new):
-        buying = (bid[new] >= bid[old]) * bid_volume[new] - (bid[new] <= bid[old]) * bid_volume[old]
-        selling = (ask[new] <= ask[old]) * ask_volume[new] - (ask[new] >= ask[old]) * ask_volume[old]
-        return buying - selling
-
-    return step
-
-
-def _measure_list(entries: pa.Table) -> pa.Table:
-    """Add, to each message of one chunk of one list, the time that the list then spans and, if enough, its flows."""
-    entries = entries.sort_by("msg_id")
-    time, clock, value = (entries[name].to_numpy() for name in ("timestamp", "clock", "value"))
-    spans = time - time[np.searchsorted(clock, clock - RETENTION_MS)]
-    entries, ready = entries.append_column("span_ms", pa.array(spans)), np.flatnonzero(spans >= MIN_SPAN_MS)
-    is_book = entries["best_bid"][0].is_valid
-    opening, step = (np.zeros(len(time)), _order_flow_step(entries)) if is_book else (value, lambda _, new: value[new])
-    for width in TRAILING_WIDTHS_S:
-        flow = _window_sums(time, clock, ready, width * SECOND_MS, opening, step)
-        entries = entries.append_column(f"flow_{width}s", pa.array(flow))
-    return entries
-
-
-def measure_lists(events: DataFrame, chunk_rows: int = CHUNK_ROWS, chunk_ms: int = MINUTE_MS) -> DataFrame:
-    """The distinct ``events``, each book or trade with the state in which it leaves its own list."""
     events, timeline = in_sorted_order(events.distinct(), INSTRUMENT, ["msg_id"], chunk_rows)
     listed = events.where(F.col("feed").isin(*LISTS))
-    by_clock = Timeline(_FEED, "clock", "msg_id", chunk_ms)
-    clocked = running(listed, replace(timeline, keys=_FEED), clock=highest("timestamp"))
-    chunks = with_overlap(clocked.where(f"NOT {_IS_STALE}"), by_clock, before=RETENTION_MS)
-    added = ", ".join(["span_ms BIGINT", *(f"flow_{width}s DOUBLE" for width in TRAILING_WIDTHS_S)])
-    schema = f"{chunks.schema.toNullable().toDDL()}, {added}"
-    measured = chunks.groupBy(BLOCK, *_FEED).applyInArrow(_measure_list, schema)
-    unmeasured = [clocked.where(_IS_STALE), events.where(F.col("feed").isin(*GAUGES))]
-    return materialize(union_all([without_overlap(measured, by_clock), *unmeasured]))
+    clocked = running(listed, replace(timeline, keys=FEED), clock=highest("timestamp"))
+    measured = with_windows(clocked.where(f"NOT {_IS_STALE}"), part_rows if listed.count() > part_rows else None)
+    return materialize(union_all([measured, clocked.where(_IS_STALE), events.where(F.col("feed").isin(*GAUGES))]))
 
 
 def still_held(measured: DataFrame) -> DataFrame:
     """The events that still matter to the consumer. Put in front of later ones, they restore its whole state."""
-    ends = measured.groupBy(*_FEED).agg(F.expr("max(clock) AS last_clock"), F.expr("max(msg_id) AS last_id"))
-    return lookup(measured, ends, _FEED).where(f"timestamp >= last_clock - {RETENTION_MS} OR msg_id = last_id")
+    ends = measured.groupBy(*FEED).agg(F.expr("max(clock) AS last_clock"), F.expr("max(msg_id) AS last_id"))
+    return lookup(measured, ends, FEED).where(f"timestamp >= last_clock - {RETENTION_MS} OR msg_id = last_id")
 
 
 def live_features(measured: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
