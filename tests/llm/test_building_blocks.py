@@ -57,13 +57,20 @@ def test_corpus_counts_do_not_depend_on_blocks_or_levels(spark, block_bytes, fan
     assert Counter(map(tuple, found.collect())) == {item: item[1] for item in expected.items()}
 
 
-@pytest.mark.parametrize("max_links_per_task", [10**6, 25])
-def test_components_of_a_long_path_a_star_and_pairs(spark, max_links_per_task):
+@pytest.mark.parametrize("links", [0, 3])
+def test_even_a_few_links_are_not_gathered_in_one_task(spark, monkeypatch, links):
+    rows = spark.range(links).selectExpr("2 * id AS a", "2 * id + 1 AS b")
+    monkeypatch.setattr(type(rows), "coalesce", lambda *_: pytest.fail("the links were gathered"))
+    sizes = Counter(row["component"] for row in connected_components(rows).collect())
+    assert list(sizes.values()) == [2] * links
+
+
+def test_components_of_a_long_path_a_star_and_pairs(spark):
     nodes = random.Random(2).sample(range(-500, 500), 130)
     groups = [nodes[:60], nodes[60:120], *(nodes[n : n + 2] for n in range(120, 130, 2))]
     links = [*zip(groups[0], groups[0][1:]), *((groups[1][0], leaf) for leaf in groups[1][1:]), *groups[2:]]
     rows = frame(spark, "a BIGINT, b BIGINT", ({"a": a, "b": b} for a, b in links))
-    found = connected_components(rows, max_links_per_task).groupBy("component").agg(F.collect_list("node")).collect()
+    found = connected_components(rows).groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted(sorted(members) for _, members in found) == sorted(map(sorted, groups))
     assert all(component in members for component, members in found)
 

@@ -1,46 +1,26 @@
 """Connected components by repeated local contraction (Lacki, Mirrokni and Wlodarczyk, 2018)."""
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.relational import skew_join
 from tickloom.session import store
 
-MAX_LINKS_PER_TASK = 500_000
-
-
-def _label_at_once(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook the higher end of every link to the lower one and shorten the paths, until the ends agree."""
-    pairs = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    nodes, ends = np.unique(np.hstack([np.zeros((2, 0), np.int64), *pairs]), return_inverse=True)
-    roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
-    while (ends[0] != ends[1]).any():
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-        ends = roots[ends]
-    yield pa.record_batch({"node": nodes, "component": nodes[roots]})
 
-
-def connected_components(links: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK, depth: int = 0) -> DataFrame:
+def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
     """``node`` and ``component``, stored, for every end of the stored links ``a``–``b``. A member names its component.
 
     Every node joins the neighbour that a hash puts first, which shrinks the graph geometrically whatever its shape.
-    That is repeated until the links left over are few enough for one task.
+    That is repeated until no link is left.
     """
-    if links.count() <= max_links_per_task:
-        return store(links.coalesce(1).mapInArrow(_label_at_once, "node BIGINT, component BIGINT"))
-
     sides = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
     merged = store(sides.groupBy("node").agg(F.min_by("neighbour", F.xxhash64("neighbour", F.lit(depth))).alias("hub")))
     for end in ("a", "b"):
         moved = skew_join(links, merged.withColumnRenamed("node", end), [end])
         links = store(moved.withColumn(end, F.col("hub")).select("a", "b").distinct())
     remaining = store(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    of_hubs = connected_components(remaining, max_links_per_task, depth + 1).withColumnRenamed("node", "hub")
+    if remaining.isEmpty():
+        return merged.withColumnRenamed("hub", "component")
+    of_hubs = connected_components(remaining, depth + 1).withColumnRenamed("node", "hub")
     labelled = skew_join(merged, of_hubs, ["hub"], "left")
     return store(labelled.selectExpr("node", "coalesce(component, hub) AS component"))
