@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.builders import dicts
 from tests.llm.texts import corpus, document, odd_corpus, prose, unordered
+from tests.llm.vectors import embedding_table
 from tickloom.llm.jobs import JOBS
 from tickloom.llm.models import tokenizer_file
 from tickloom.session import store
@@ -63,5 +64,7 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, mo
 @pytest.mark.parametrize("job", [corpus_pipeline.run, *JOBS.values()])
 def test_an_empty_table_gives_an_empty_result(spark, tmp_path, job):
     corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    embedding_table(spark, []).write.parquet(str(tmp_path / "embeddings.parquet"))
     result = job(spark, str(tmp_path))
-    assert "doc_id" in result.columns and result.collect() == []
+    identifier = {"hard_negatives": "anchor_id", "whitened_embeddings": "vec_id"}.get(job.__name__, "doc_id")
+    assert identifier in result.columns and result.collect() == []

@@ -8,7 +8,8 @@ Operators take a DataFrame of documents with an integer ``doc_id`` and a ``text`
 - Other columns are ignored, whatever their names, and functions that return documents hand them back untouched.
 - An empty table gives an empty result with the usual columns.
 
-Nothing else in the library imports this package.
+Two operators, ``negatives`` and ``whitening``, take embeddings instead. Nothing else in the library
+imports this package.
 """
 
 from tickloom.session import ship_with_tasks

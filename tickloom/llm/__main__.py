@@ -9,7 +9,7 @@ parser = argparse.ArgumentParser(prog="tickloom.llm", description="Text-corpus j
 commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
 for name, job in JOBS.items():
     command = commands.add_parser(name, help=job.__doc__.splitlines()[0])
-    command.add_argument("data_dir", help="the folder that holds documents.parquet")
+    command.add_argument("data_dir", help="the folder that holds documents.parquet or embeddings.parquet")
     command.add_argument("output", help="a new folder for the result")
 options = parser.parse_args()
 

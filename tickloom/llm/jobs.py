@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs. Each takes ``(spark, data_dir)`` and applies one operator to the whole of ``documents``."""
+"""Ready-made corpus jobs. Each takes ``(spark, data_dir)`` and applies one operator to a whole table."""
 
 from collections.abc import Callable
 
@@ -9,16 +9,20 @@ from tickloom.llm import (
     exact_dedup,
     language_model,
     licenses,
+    line_dedup,
     near_dedup,
+    negatives,
     packing,
     passages,
     pieces,
     quality,
     secret_scan,
     sharding,
+    whitening,
 )
-from tickloom.llm.corpus import read_documents
-from tickloom.session import workspace
+from tickloom.llm.corpus import read_documents, text_rows
+from tickloom.llm.embeddings import QUANTIZATION_SCALE, read_embeddings, sound_vectors
+from tickloom.session import store, workspace
 
 EXACT_DUPLICATES_SQL = """
 SELECT doc_id, max(doc_id) OVER same_text AS keep_id, count(*) OVER same_text AS group_size,
@@ -28,6 +32,27 @@ FROM documents
 WINDOW same_text AS (PARTITION BY coalesce(text, ''))
 """
 
+REPEATED_LINES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+), lines AS (
+    SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS position FROM split
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS line_key
+    FROM lines
+), common AS (
+    SELECT line_key, max(doc_id) AS keeper FROM keyed
+    WHERE length(line_key) >= 20
+    GROUP BY line_key HAVING count(DISTINCT doc_id) >= 3
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (doc_id <> keeper) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (keeper IS NULL OR doc_id = keeper), ''))
+           AS kept_sha256
+FROM keyed LEFT JOIN common USING (line_key)
+GROUP BY doc_id
+"""
+
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and whether it is the one that stays."""
@@ -107,6 +132,43 @@ def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(text, 256) AS decoded_sha256")
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document has and loses as boilerplate, and the SHA-256 of the text that is left."""
+    docs = text_rows(read_documents(spark, data_dir))
+    bitmaps = line_dedup.keep_bitmaps(docs)
+    counted = docs.selectExpr("*", r"1L + octet_length(text) - octet_length(replace(text, '\n')) AS n_lines")
+    cleaned = line_dedup.apply_bitmaps(counted, bitmaps, count_as="n_dropped")
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, anchor_every: int = 100) -> DataFrame:
+    """Training triples for every hundredth embedding: its best positives, and the hardest negatives of each."""
+    return negatives.mine_hard_negatives(read_embeddings(spark, data_dir), lambda vec_id: vec_id % anchor_every == 0)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """The leading whitened components of each quantized embedding, with the share of the variance that each explains.
+
+    ``n`` counts the distinct vectors. ``deviation`` is the row's squared distance from their mean, times ``n`` squared
+    to make it a whole number; it is null if that does not fit 64 bits.
+    """
+    rows = store(sound_vectors(read_embeddings(spark, data_dir), QUANTIZATION_SCALE))
+    fit = whitening.fit_whitening(rows, components)
+    sums = f"CAST(array({', '.join(f'{total:.0f}' for total in fit.sums)}) AS ARRAY<BIGINT>)"
+    offsets = f"zip_with({fit.padded()}, {sums}, (x, total) -> try_subtract(try_multiply(x, {fit.count}), total))"
+    deviation = f"aggregate({offsets}, 0L, (squares, x) -> try_add(squares, try_multiply(x, x))) AS deviation"
+    projected = fit.apply(rows.selectExpr("*", deviation), "components")
+    return projected.selectExpr("vec_id", "deviation", "posexplode(components) AS (axis, whitened)").select(
+        "vec_id",
+        F.expr("axis + 1 AS component"),
+        F.expr(f"{fit.count}L AS n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(fit.explained.tolist()).cast("array<double>"), "axis").alias("explained"),
+        F.lit(fit.identity_error).alias("identity_error"),
+    )
+
+
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     job.__name__: job
     for job in (
@@ -114,11 +176,14 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         exact_duplicates,
         near_duplicates,
         repeated_passages,
+        repeated_lines,
         secret_findings,
         document_licenses,
         language_model_scores,
         sentence_pieces,
         packed_pieces,
         sharded_documents,
+        hard_negatives,
+        whitened_embeddings,
     )
 }

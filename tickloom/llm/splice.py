@@ -1,13 +1,26 @@
 """Edit spans of the documents' texts."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import ROW_KEY, broadcast_if_small, refers_to
 from tickloom.session import store
 
 
+def with_new_text(docs: DataFrame, joined: DataFrame, new_text: Column, **added: Column) -> DataFrame:
+    """Out of a join, the columns of ``docs`` and those ``added``, with ``new_text`` wherever that is not null."""
+    row = F.col("row").withField("text", F.coalesce("new_text", "row.text"))
+    if "n_chars" in docs.columns:
+        length = F.length("new_text").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.coalesce(length, "row.n_chars"))
+    whole = F.struct(docs["*"])
+    for name, column in added.items():
+        whole = whole.withField(name, column)
+    edited = joined.select(whole.alias("row"), new_text.alias("new_text"))
+    return edited.select(row.alias("row")).select("row.*")
+
+
 def replace_spans(docs: DataFrame, spans: DataFrame, replacement: str) -> DataFrame:
     """Put ``replacement`` in place of spans of the texts, and bring ``n_chars`` up to date where there is one.
 
@@ -31,9 +44,4 @@ def replace_spans(docs: DataFrame, spans: DataFrame, replacement: str) -> DataFr
     spans = broadcast_if_small(store(spans.select(*ROW_KEY, "spans")), "64 + 32 * size(spans)")
     joined = docs.join(spans, refers_to(spans, docs), "left")
     new_text = spliced(F.when(spans["spans"].isNotNull(), docs["text"].cast("string")), spans["spans"])
-    row = F.col("row").withField("text", F.coalesce("new_text", "row.text"))
-    if "n_chars" in docs.columns:
-        length = F.length("new_text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.coalesce(length, "row.n_chars"))
-    edited = joined.select(F.struct(docs["*"]).alias("row"), new_text.alias("new_text"))
-    return edited.select(row.alias("row")).select("row.*")
+    return with_new_text(docs, joined, new_text)
