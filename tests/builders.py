@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 import random
 import uuid
 from collections import defaultdict
@@ -31,11 +32,14 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
-def add_file(root: Path, table: str, rows: Iterable[dict]) -> None:
-    """Add one Parquet file to a table, as a collector would."""
+def add_file(root: Path, table: str, rows: Iterable[dict], modified: int | None = None) -> None:
+    """Add one Parquet file to a table, as a collector would. Streams take files by the time they were ``modified``."""
     folder = root / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{uuid.uuid4().hex}.parquet")
+    file = folder / f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(arrow_table(table, rows), file)
+    if modified is not None:
+        os.utime(file, (modified, modified))
 
 
 def dicts(rows: DataFrame, *order: str) -> list[dict]:

@@ -4,7 +4,7 @@ import itertools
 import json
 import random
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from tests.builders import MIDNIGHT, book, feed_row, message, trade
 
@@ -55,11 +55,11 @@ def _describe(held: dict[str, list[dict]]) -> dict:
     return features
 
 
-def expected_features(valid_messages: Iterable[dict]) -> list[dict]:
-    """From the rows of the ``valid_messages`` statement, the features after each, with its ``published_ms``."""
-    instruments, rows = defaultdict(lambda: defaultdict(list)), []
+def _consume(valid_messages: Iterable[dict]) -> Iterator[tuple[dict, dict[str, list[dict]]]]:
+    """Each record that counts, and its instrument's lists after it."""
+    instruments = defaultdict(lambda: defaultdict(list))
     for row in sorted(valid_messages, key=lambda row: row["msg_id"]):
-        record, feed = json.loads(row["doc"]), row["target_table"]
+        record, feed = json.loads(row["doc"]) | row, row["target_table"]
         if feed.startswith(("funding", "liquidations")) or (feed.startswith("orderbook") and min(_top(record)) <= 0):
             continue
         record["timestamp"] = int(record["timestamp"])
@@ -67,10 +67,23 @@ def expected_features(valid_messages: Iterable[dict]) -> list[dict]:
         held[feed].append(record)
         while held[feed][0]["timestamp"] < record["timestamp"] - 3_000:
             del held[feed][0]
-        if all(held[name] and held[name][-1]["timestamp"] - held[name][0]["timestamp"] >= 2_000 for name in LISTS):
-            identity = {name: record[name] for name in ("exchange_id", "symbol")}
-            rows.append({"msg_id": row["msg_id"], **identity, "published_ms": row["published_ms"], **_describe(held)})
-    return rows
+        yield record, held
+
+
+def expected_features(valid_messages: Iterable[dict]) -> list[dict]:
+    """From the rows of the ``valid_messages`` statement, the features after each, with its ``published_ms``."""
+    return [
+        {**{name: record[name] for name in ("msg_id", "exchange_id", "symbol", "published_ms")}, **_describe(held)}
+        for record, held in _consume(valid_messages)
+        if all(held[name] and held[name][-1]["timestamp"] - held[name][0]["timestamp"] >= 2_000 for name in LISTS)
+    ]
+
+
+def expected_entries(valid_messages: Iterable[dict]) -> dict[int, int]:
+    """The id of every entry that is held at the end, and its place in its list."""
+    final = {record["symbol"]: held for record, held in _consume(valid_messages)}
+    lists = (entries for held in final.values() for entries in held.values())
+    return {entry["msg_id"]: place for entries in lists for place, entry in enumerate(entries)}
 
 
 def expected_signal_ids(features: Iterable[dict]) -> list[int]:

@@ -16,14 +16,13 @@ from tickloom.features import live
 from tickloom.functions.time import DAY_MS, HOUR_MS
 from tickloom.ingest.messages import valid_records
 from tickloom.plans import features, sql, streaming
-from tickloom.sources import batch_tables
-from tickloom.sources.batch_tables import AppendTable, SnapshotTable, UpsertTable
+from tickloom.sources.batch_tables import AppendTable, SnapshotTable
 from tickloom.sources.ingested import IngestedStore
 from tickloom.sources.store import Store
 from tickloom.streaming.bars import maintain_trade_bars, trade_bar_table
 from tickloom.streaming.collector import Collector
 from tickloom.streaming.equity_floor import thinned_readings
-from tickloom.streaming.loader import load_report, without_nearby_copies
+from tickloom.streaming.loader import load_report
 from tickloom.streaming.runner import StreamRun
 
 
@@ -39,8 +38,8 @@ def deliver(spark, tmp_path, source, monkeypatch):
     def run(job, *deliveries: dict[str, list[dict]], stop_at: str = ""):
         write = AppendTable.write
 
-        def write_then_stop(table, rows, batch_id):
-            write(table, rows, batch_id)
+        def write_then_stop(table, *batch):
+            write(table, *batch)
             if stop_at in table.root:
                 raise InterruptedError("stopped on purpose")
 
@@ -155,6 +154,15 @@ def test_live_features_continue_across_batches(deliver, stated, cut):
     assert dicts(journal, "msg_id") == expected
 
 
+def test_backlogs_and_steady_batches_may_take_turns(deliver, stated, monkeypatch):
+    monkeypatch.setattr("tickloom.streaming.windows.PART_ROWS", 400)
+    bus = random_messages(6, 2_400)
+    parts = [bus[:900], bus[900:1_000:2], bus[1_000:1_200], bus[900:]]
+    signals = deliver(streaming.stream_signals, *({"stream_messages": part} for part in parts), stop_at="windows")
+    expected = expected_signal_ids(expected_features(stated("valid_messages").to_pylist()))
+    assert [row["msg_id"] for row in dicts(signals, "msg_id")] == expected
+
+
 def test_live_features_do_not_depend_on_chunk_sizes_or_other_symbols(spark, source, stated):
     add_file(source, "stream_messages", random_messages(4, 1_500))
     events = live.live_events(valid_records(Store(spark, str(source)).table("stream_messages")), ["BTC/USDT"])
@@ -275,11 +283,7 @@ def test_the_collector_numbers_its_messages_for_the_live_jobs(spark, tmp_path, d
     assert len(expected) > 100 and dicts(journal, "msg_id") == expected
 
 
-def test_a_flood_of_one_message_or_one_account_shrinks_before_the_shuffle(spark):
-    messages = spark.range(90_000).selectExpr("IF(id % 3 = 0, 0, id) AS msg_id", "string(id) AS data")
-    left = without_nearby_copies(messages)
-    assert left.where("msg_id = 0").count() < 20 and left.select("msg_id").distinct().count() == 60_001
-
+def test_a_flood_of_one_account_shrinks_before_the_shuffle(spark):
     balance = "named_struct('wallet_balance', 1E5, 'margin_balance', 1E5 + hash(id) % 5000) AS balance"
     snapshots = spark.range(90_000).selectExpr("id AS snapshot_id", "1L AS account_id", "id AS updated_at", balance)
     assert thinned_readings(snapshots).count() < 300
@@ -301,20 +305,6 @@ def test_a_live_stream_picks_up_files_that_arrive_later(spark, tmp_path, source)
     assert [row["trade_count"] for row in dicts(trade_bar_table(spark, output).read())] == [2]
 
 
-def test_compaction_keeps_a_table_complete_and_leaves_unchanged_partitions_alone(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batch_tables, "COMPACT_EVERY", 2)
-    table, expected = UpsertTable(spark, str(tmp_path), "key INT, value INT", ("key",), "key DIV 3"), {}
-    assert table.read().count() == 0
-    for batch_id, changes in enumerate([{1: 1, 2: 1}, {2: 2}, {3: 3}, {}, {3: None}, {1: 4}, {}]):
-        table.write(
-            frame(spark, table.schema, ({"key": key, "value": value} for key, value in changes.items())), batch_id
-        )
-        expected |= changes
-        assert [(row["key"], row["value"]) for row in dicts(table.read(), "key")] == sorted(expected.items())
-    compacted = sorted(f"{path.parent.name}/{path.name}" for path in tmp_path.glob("compacted/*/part=*"))
-    assert compacted == ["batch=1/part=0", "batch=3/part=1", "batch=5/part=0", "batch=5/part=1"]
-
-
 def test_lost_state_is_an_error_rather_than_a_fresh_start(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), "value INT")
     assert table.before(0).count() == table.read().count() == 0

@@ -33,6 +33,7 @@ _OPTIONS = {
     "output": {"required": True, "help": "the folder that the job writes to"},
     "model": {"required": True, "help": "the folder of the saved model, which is fitted first if there is none"},
     "progress": {"help": "the folder in which a stream keeps its progress and state"},
+    "state": {"help": "the output of compact_live_state, from which a first start goes on"},
     "live": {"action": "store_true", "help": "keep following the input instead of stopping once caught up"},
     "batch_files": {"type": int, "help": "the most input files that one micro-batch takes"},
     "venues": {"nargs": "+", "help": "use only these venues"},

@@ -14,15 +14,17 @@ timestamp, which pins the clock, makes no work of all that follows it.
 from collections.abc import Collection
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.features.flow import TRAILING_WIDTHS_S
-from tickloom.features.live_windows import FEED, MIN_SPAN_MS, PART_ROWS, RETENTION_MS, with_windows
+from tickloom.features.live_windows import FEED, MIN_SPAN_MS, PART_ROWS, RETENTION_MS, instrument_kernel, with_windows
 from tickloom.functions import book
 from tickloom.functions.book import TOP_COLUMNS
 from tickloom.functions.trades import signed
-from tickloom.operators.relational import lookup, union_all
+from tickloom.operators.relational import union_all, with_group_values
 from tickloom.operators.running import highest, latest, running
 from tickloom.operators.timeline import CHUNK_ROWS, POSITION, Timeline, in_sorted_order
 from tickloom.schemas import INSTRUMENT, SPOT, SWAP
@@ -54,24 +56,50 @@ FEATURES = {
 
 _IS_STALE = f"timestamp < clock - {RETENTION_MS}"
 
+# What the features need to know of each feed's last message.
+_MEASURES = {"span_ms": pa.int64(), **{f"flow_{width}s": pa.float64() for width in TRAILING_WIDTHS_S}}
+_QUOTE = {"timestamp": pa.int64(), **dict.fromkeys(["best_bid", "best_ask", "micro_price", "obi_l1"], pa.float64())}
+_CARRIED = {
+    feed: {"value": pa.float64()} | (_MEASURES if feed in LISTS else {}) | (_QUOTE if "orderbook" in feed else {})
+    for feed in LIVE_TABLES
+}
+_STATES = pa.schema(
+    {"msg_id": pa.int64(), **dict.fromkeys(INSTRUMENT, pa.string()), "published_ms": pa.int64()}
+    | {feed: pa.struct(fields) for feed, fields in _CARRIED.items()}
+)
+
+
+def _is_event(symbols: Collection[str] | None) -> Column:
+    is_live = F.col("target_table").isin(*LIVE_TABLES) & (F.isnull("bid_prices") | book.is_quote())
+    return is_live if symbols is None else is_live & F.col("symbol").isin(*symbols)
+
+
+def _event_values() -> list[Column | str]:
+    value = F.coalesce(signed("price * amount"), "mark_price", "open_interest_amount", book.imbalance(5))
+    return ["timestamp", F.expr("unix_millis(published_at) AS published_ms"), *TOP_COLUMNS, value.alias("value")]
+
 
 def live_events(records: DataFrame, symbols: Collection[str] | None = None) -> DataFrame:
     """Valid bus records in ``EVENT_SCHEMA``; books that are no quotes are ignored.
 
     ``value`` is a book's five-level imbalance, a trade's signed turnover, or the mark price or open interest.
     """
-    records = records.where(F.col("target_table").isin(*LIVE_TABLES)).withColumns(book.top_of_book())
-    if symbols is not None:
-        records = records.where(F.col("symbol").isin(*symbols))
-    value = F.coalesce(signed("price * amount"), "mark_price", "open_interest_amount", book.imbalance(5))
-    return records.where(F.isnull("bid_prices") | book.is_quote()).select(
+    events = records.withColumns(book.top_of_book()).where(_is_event(symbols))
+    return events.select("msg_id", *INSTRUMENT, F.expr("target_table AS feed"), *_event_values())
+
+
+def consumed(decoded: DataFrame, symbols: Collection[str] | None = None) -> DataFrame:
+    """Every decoded message in ``EVENT_SCHEMA``, with its ``main_value``: the best bid, the price or the reading.
+
+    Only valid ones name an instrument, and only ``live_events`` a ``feed``.
+    """
+    is_valid = F.col("status") == "ok"
+    return decoded.withColumns(book.top_of_book()).select(
         "msg_id",
-        *INSTRUMENT,
-        F.expr("target_table AS feed"),
-        "timestamp",
-        F.expr("unix_millis(published_at) AS published_ms"),
-        *TOP_COLUMNS,
-        value.alias("value"),
+        *(F.when(is_valid, F.col(name)).alias(name) for name in INSTRUMENT),
+        F.when(is_valid & _is_event(symbols), F.col("target_table")).alias("feed"),
+        *_event_values(),
+        F.expr("coalesce(best_bid, price, mark_price, open_interest_amount) AS main_value"),
     )
 
 
@@ -87,32 +115,48 @@ def measure_lists(events: DataFrame, chunk_rows: int = CHUNK_ROWS, part_rows: in
     return materialize(union_all([measured, clocked.where(_IS_STALE), events.where(F.col("feed").isin(*GAUGES))]))
 
 
-def still_held(measured: DataFrame) -> DataFrame:
-    """The events that still matter to the consumer. Put in front of later ones, they restore its whole state."""
-    ends = measured.groupBy(*FEED).agg(F.expr("max(clock) AS last_clock"), F.expr("max(msg_id) AS last_id"))
-    return lookup(measured, ends, FEED).where(f"timestamp >= last_clock - {RETENTION_MS} OR msg_id = last_id")
+def still_held(events: DataFrame, small_lists: bool = False) -> DataFrame:
+    """The events that still matter to the consumer. Put in front of later ones, they restore its whole state.
+
+    What is held of a whole is held of any part of it too. So this may be applied piece by piece, in any order.
+    """
+    ends = with_group_values(events, FEED, small_lists, last_clock="max(timestamp)", last_id="max(msg_id)")
+    return ends.where(f"feed IN {LISTS} AND timestamp >= last_clock - {RETENTION_MS} OR msg_id = last_id")
+
+
+def list_entries(events: DataFrame, small_lists: bool = False) -> DataFrame:
+    """All that is in each feed's list after the ``events``: those from the first within three seconds of its clock."""
+    clocked = with_group_values(events, FEED, small_lists, clock="max(timestamp)")
+    headed = with_group_values(clocked, FEED, small_lists, head=f"min(IF({_IS_STALE}, NULL, msg_id))")
+    return headed.where("msg_id >= head").selectExpr(*events.columns)
+
+
+def _with_quote_terms(events: DataFrame) -> DataFrame:
+    imbalance = F.expr("(bid_volume - ask_volume) / (bid_volume + ask_volume)")
+    return events.withColumns({"micro_price": book.micro_price(epsilon=0.0), "obi_l1": imbalance})
+
+
+def _features_of(states: DataFrame) -> DataFrame:
+    return states.where(" AND ".join(f"{feed}.span_ms >= {MIN_SPAN_MS}" for feed in LISTS)).selectExpr(
+        "msg_id",
+        *INSTRUMENT,
+        "published_ms",
+        "greatest(orderbook_spot.timestamp, orderbook_swap.timestamp) AS feature_ts",
+        *(f"{value} AS {name}" for name, value in FEATURES.items()),
+    )
 
 
 def live_features(measured: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """The ``FEATURES`` after each message, as long as all four lists span at least two seconds."""
-    flows = [f"flow_{width}s" for width in TRAILING_WIDTHS_S]
-    quote = ["timestamp", "span_ms", "best_bid", "best_ask", "micro_price", "obi_l1", "value", *flows]
-    carried = {feed: quote if feed.startswith("orderbook") else ["span_ms", "value", *flows] for feed in LIVE_TABLES}
-    measured = measured.withColumns(
-        {
-            "micro_price": book.micro_price(epsilon=0.0),
-            "obi_l1": F.expr("(bid_volume - ask_volume) / (bid_volume + ask_volume)"),
-        }
-    )
-    state = {feed: latest(f"IF(feed = '{feed}', struct({', '.join(kept)}), NULL)") for feed, kept in carried.items()}
-    return (
-        running(measured, Timeline(INSTRUMENT, POSITION, None, chunk_rows, has_bursts=False), **state)
-        .where(" AND ".join(f"{feed}.span_ms >= {MIN_SPAN_MS}" for feed in LISTS))
-        .selectExpr(
-            "msg_id",
-            *INSTRUMENT,
-            "published_ms",
-            "greatest(orderbook_spot.timestamp, orderbook_swap.timestamp) AS feature_ts",
-            *(f"{value} AS {name}" for name, value in FEATURES.items()),
-        )
-    )
+    state = {feed: latest(f"IF(feed = '{feed}', struct({', '.join(kept)}), NULL)") for feed, kept in _CARRIED.items()}
+    timeline = Timeline(INSTRUMENT, POSITION, None, chunk_rows, has_bursts=False)
+    return _features_of(running(_with_quote_terms(measured), timeline, **state))
+
+
+def steady_features(events: DataFrame) -> DataFrame:
+    """The same features in a single shuffle, for at most ``PART_ROWS`` of ``events`` per instrument.
+
+    Those that an instrument ``was_held`` from before, and any with a lower id, only fill the lists and give no row.
+    """
+    grouped = _with_quote_terms(events).groupBy(*INSTRUMENT)
+    return _features_of(grouped.applyInArrow(instrument_kernel(_STATES), from_arrow_schema(_STATES)))

@@ -6,10 +6,11 @@ thus fits in a row for each of those milliseconds, however many messages it has.
 parts, and each part then continues from its own history.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,6 +107,40 @@ def _measure_part(entries: pa.Table, history: pa.Table) -> pa.Table:
     return entries
 
 
+def _last_entries(events: pa.Table, feed: str, fields: Sequence[str]) -> pa.Array:
+    """After each of an instrument's ``events``, the ``fields`` of one feed's last entry; null if that is stale."""
+    is_own = pc.equal(events["feed"], feed).to_numpy()
+    own, places = events.filter(is_own), np.cumsum(is_own) - 1
+    last = pa.array(places, mask=places < 0)
+    if "span_ms" in fields:
+        time = own["timestamp"].to_numpy()
+        clock = np.maximum.accumulate(time)
+        fresh = time >= clock - RETENTION_MS
+        own = _measure_part(own.append_column("clock", pa.array(clock)).filter(fresh), _NO_HISTORY)
+        last = pa.array(np.cumsum(fresh) - 1, mask=~fresh).take(last)
+    return pa.StructArray.from_arrays([own[name].combine_chunks() for name in fields], fields).take(last)
+
+
+def instrument_kernel(schema: pa.Schema) -> Callable[[pa.Table], pa.Table]:
+    """Measures all events of an instrument in one piece, giving a row for each after the last that ``was_held``.
+
+    The structs of ``schema`` are named after feeds and take each one's last entry. Those with a span are the lists.
+    """
+    feeds = {column.name: column.type.names for column in schema if pa.types.is_struct(column.type)}
+    lists = {feed for feed, fields in feeds.items() if "span_ms" in fields}
+
+    def states_after(events: pa.Table) -> pa.Table:
+        if not lists.issubset(events["feed"].unique().to_pylist()):
+            return schema.empty_table()
+        held = events.filter(events["was_held"])["msg_id"].to_numpy()
+        ids, firsts = np.unique(events["msg_id"].to_numpy(), return_index=True)
+        events = events.take(firsts)
+        columns = [_last_entries(events, name, feeds[name]) if name in feeds else events[name] for name in schema.names]
+        return pa.table(columns, schema=schema).slice(ids.searchsorted(held.max(), "right") if len(held) else 0)
+
+    return states_after
+
+
 def _summarise_part(entries: pa.Table) -> pa.Table:
     """A row for each time ``since`` which a window can reach into this part from a later one, or out of it.
 

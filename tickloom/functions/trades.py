@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # SQL for a trade id as a number; null unless it is 1 to 18 ASCII digits.
 NUMERIC_ID = "IF(trade_id RLIKE r'\\A[0-9]{1,18}\\z', try_cast(trade_id AS BIGINT), NULL)"
+# SQL for the integer by which trades are sorted and searched: that number, or a negative hash of any other id.
+TRADE_KEY = f"coalesce({NUMERIC_ID}, xxhash64(trade_id) | shiftleft(1L, 63))"
 
 
 def is_valid_trade() -> Column:

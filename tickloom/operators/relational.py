@@ -3,12 +3,13 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tickloom.session import materialize_counted, shuffle_tasks
+from tickloom.session import materialize_counted, materialize_observed, shuffle_tasks
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_LITERALS = 10_000
 SALTS = 32
 
 _ID_BYTES = 32
@@ -77,6 +78,41 @@ def lookup(
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def with_group_values(rows: DataFrame, keys: Sequence[str], small_groups: bool, **aggregates: str) -> DataFrame:
+    """Add SQL ``aggregates`` of each row's group. Only groups known to be small are gathered; else rows are reread."""
+    if small_groups:
+        group = f"OVER (PARTITION BY {', '.join(keys)})"
+        return rows.selectExpr("*", *(f"{value} {group} AS {name}" for name, value in aggregates.items()))
+    values = rows.groupBy(*keys).agg(*(F.expr(f"{value} AS {name}") for name, value in aggregates.items()))
+    return lookup(rows, values, keys)
+
+
+def few_rows(rows: DataFrame) -> list[Row] | None:
+    """The rows if they are few enough to be written into a filter as literals, or else None."""
+    found = rows.head(MAX_LITERALS + 1)
+    return found if len(found) <= MAX_LITERALS else None
+
+
+def is_among(value: str, integers: Iterable[int]) -> str:
+    """SQL for whether ``value`` is one of the ``integers``. Text reaches the JVM far faster than as many columns."""
+    listed = ", ".join(map(str, integers))
+    return f"{value} IN ({listed})" if listed else "false"
+
+
+def having(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose integer ``key`` is among those ``wanted``, read so that Parquet can skip the others.
+
+    A few keys reach the scan as a list, which suits Bloom filters, and more of them as their range.
+    """
+    keys = wanted.select(key).where(f"{key} IS NOT NULL").distinct()
+    if (listed := few_rows(keys)) is not None:
+        return rows.where(is_among(key, (value for (value,) in listed)))
+    keys, found = materialize_observed(keys, size="count(*)", low=f"min({key})", high=f"max({key})")
+    in_range = rows.where(f"{key} BETWEEN {found['low']} AND {found['high']}")
+    is_small = found["size"] * _ID_BYTES <= MAX_BROADCAST_BYTES
+    return in_range.join(keys.hint("broadcast" if is_small else "merge"), key, "left_semi").select(*rows.columns)
+
+
 def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key. ``rows`` is read more than once, so it should be stored.
 

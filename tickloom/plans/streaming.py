@@ -7,13 +7,16 @@ inside ``output``; running it again with the same folders continues where it lef
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.schemas import INSTRUMENT
 from tickloom.session import workspace
+from tickloom.sources.bus import Bus
 from tickloom.sources.ingested import IngestedStore
 from tickloom.sources.store import Store
 from tickloom.streaming import bars, dedup, equity_floor, health, loader
 from tickloom.streaming import live as live_jobs
 from tickloom.streaming.collector import Collector
 from tickloom.streaming.runner import StreamRun
+from tickloom.streaming.saved_lists import SavedLists
 
 BATCH_FILES = 1_000
 
@@ -65,8 +68,7 @@ def stream_dedup_trades(
 ) -> DataFrame:
     """Each trade on the bus once, although messages are redelivered and trades published again."""
     output, run = _locations(spark, output, progress, live)
-    messages = Store(spark, data_dir).stream("stream_messages", batch_files)
-    dedup.dedup_trades(messages, output, run).awaitTermination()
+    dedup.dedup_trades(Bus(spark, data_dir, batch_files).stream(live), output, run).awaitTermination()
     return dedup.FirstCopies(spark, output).read()
 
 
@@ -97,7 +99,7 @@ def stream_price_bars(
     output, run = _locations(spark, output, progress, live)
     books = Store(spark, data_dir).stream("orderbook", batch_files)
     bars.maintain_price_bars(books, output, run).awaitTermination()
-    return bars.price_bar_table(spark, output).read()
+    return bars.price_bar_table(spark, output).read().drop("last_quote")
 
 
 def stream_collector_health(
@@ -127,7 +129,7 @@ def stream_equity_floor(
     output, run = _locations(spark, output, progress, live)
     snapshots = Store(spark, data_dir).stream("account_snapshots", batch_files)
     equity_floor.watch_equity_floors(snapshots, output, run).awaitTermination()
-    return equity_floor.account_table(spark, output).read()
+    return equity_floor.account_table(spark, output).read().drop("days", "version")
 
 
 def stream_live_features(
@@ -138,11 +140,16 @@ def stream_live_features(
     live: bool = False,
     batch_files: int = BATCH_FILES,
     symbols: list[str] | None = None,
+    state: str | None = None,
 ) -> DataFrame:
-    """Twenty features after every bus message, from three seconds of each feed, for all or only some ``symbols``."""
+    """Twenty features after every bus message, from three seconds of each feed, for all or only some ``symbols``.
+
+    Given the ``state`` that ``compact_live_state`` saved, a first start goes on from there and skips all messages up to
+    its highest id.
+    """
     output, run = _locations(spark, output, progress, live)
-    messages = Store(spark, data_dir).stream("stream_messages", batch_files)
-    live_jobs.journal_features(messages, output, run, symbols).awaitTermination()
+    origin = SavedLists(spark, state).entries.read() if state else None
+    live_jobs.journal_features(Bus(spark, data_dir, batch_files), output, run, symbols, origin).awaitTermination()
     return live_jobs.feature_table(spark, output).read()
 
 
@@ -156,8 +163,7 @@ def stream_latest_state(
 ) -> DataFrame:
     """The latest live features of each instrument, and whether they are fresh."""
     output, run = _locations(spark, output, progress, live)
-    messages = Store(spark, data_dir).stream("stream_messages", batch_files)
-    live_jobs.track_latest_state(messages, output, run).awaitTermination()
+    live_jobs.track_latest_state(Bus(spark, data_dir, batch_files), output, run).awaitTermination()
     return live_jobs.state_table(spark, output).read()
 
 
@@ -171,6 +177,21 @@ def stream_signals(
 ) -> DataFrame:
     """Long entry signals on fresh data, at most one per instrument every three seconds."""
     output, run = _locations(spark, output, progress, live)
-    messages = Store(spark, data_dir).stream("stream_messages", batch_files)
-    live_jobs.emit_signals(messages, output, run).awaitTermination()
+    live_jobs.emit_signals(Bus(spark, data_dir, batch_files), output, run).awaitTermination()
     return live_jobs.signal_table(spark, output).read()
+
+
+def compact_live_state(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    progress: str | None = None,
+    live: bool = False,
+    batch_files: int = BATCH_FILES,
+) -> DataFrame:
+    """Save the three seconds per feed that the live jobs hold, so that they can restart from that alone."""
+    output, run = _locations(spark, output, progress, live)
+    saved = SavedLists(spark, output)
+    saved.follow(Bus(spark, data_dir, batch_files), run).awaitTermination()
+    entries = saved.numbered().withColumnRenamed("feed", "target_table")
+    return entries.select("msg_id", *INSTRUMENT, "target_table", "entry_no", "timestamp", "main_value")

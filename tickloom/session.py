@@ -92,11 +92,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_observed(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
+    """``materialize``, and on the way work out the named SQL ``aggregates``. Without rows, any may be None."""
+    seen = Observation()
+    observed = rows.observe(seen, *(F.expr(f"{value} AS {name}") for name, value in aggregates.items()))
+    return materialize(observed), dict.fromkeys(aggregates) | seen.get
+
+
 def materialize_counted(rows: DataFrame, /, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
     """``materialize``, and on the way count the rows that meet each of the named SQL ``conditions``."""
-    counts = Observation()
-    observed = rows.observe(counts, *(F.count_if(F.expr(test)).alias(name) for name, test in conditions.items()))
-    return materialize(observed), {name: counts.get.get(name) or 0 for name in conditions}
+    rows, counts = materialize_observed(rows, **{name: f"count_if({test})" for name, test in conditions.items()})
+    return rows, {name: count or 0 for name, count in counts.items()}
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -116,10 +122,13 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan ahead of costly parsing. One that is split finely enough is left alone."""
+def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of a scan ahead of costly parsing. One that is split finely enough is left alone.
+
+    A stream is judged by a scan of the same files, which it is ``like``.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores // 2 else rows
+    return rows.repartition(cores) if (rows if like is None else like).rdd.getNumPartitions() < cores // 2 else rows
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

@@ -2,20 +2,27 @@
 
 Each batch becomes the folder ``batch=N``, published atomically. When Spark replays a batch after a stop, tables that
 have that folder keep it and the others catch up, so several tables written by one stream stay consistent. A table
-belongs to one stream and its progress folder. Nothing is ever rewritten or removed.
+belongs to one stream and its progress folder. Nothing is ever rewritten, and a table frees only
+folders that it wrote itself since the job started.
 """
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+import itertools
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.relational import first_per_key, lookup, union_all
+from tickloom.operators.relational import having, lookup, union_all
 from tickloom.sources import files
-from tickloom.sources.store import conform, empty_table
+from tickloom.sources.store import bloom_filter, conform, empty_table
 
-COMPACT_EVERY = 50
+MERGE_EVERY = 16
+
+# The largest merge takes in 65,536 batches, which a live stream writes in two days or so.
+_TIERS = 5
+# The rename publishes a folder, so it needs no marker file.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 @dataclass(frozen=True)
@@ -25,24 +32,35 @@ class AppendTable:
     spark: SparkSession
     root: str
     schema: str
+    _own: files.OwnFolders = field(default_factory=files.OwnFolders, init=False, compare=False)
 
-    def _folder(self, batch_id: int) -> str:
+    def folder(self, batch_id: int) -> str:
+        """Where a batch is kept."""
         return f"{self.root}/batch={batch_id}"
 
-    def write(self, rows: DataFrame, batch_id: int) -> bool:
+    def write(self, rows: DataFrame, batch_id: int, options: Mapping[str, str] | None = None) -> bool:
         """Store the batch. If it has been stored before, return false without computing ``rows``."""
-        return files.publish(self.spark, self._folder(batch_id), conform(rows, self.schema).write.parquet)
+        writer = conform(rows, self.schema).write.options(**{**_WRITE_OPTIONS, **(options or {})})
+        return self._own.publish(self.spark, self.folder(batch_id), writer.parquet)
+
+    def free(self, is_spent: Callable[[int], bool]) -> None:
+        """Remove the batches that this object wrote and whose id ``is_spent``."""
+        self._own.remove(self.spark, lambda folder: is_spent(int(folder.rsplit("=", 1)[1])))
+
+    def batch_ids(self) -> list[int]:
+        """The batches that are there, in order."""
+        return files.numbered_children(self.spark, self.root)
 
     def last_batch(self) -> int:
         """The id of the newest batch, or -1 before the first."""
-        return max((int(name.removeprefix("batch=")) for name in files.children(self.spark, self.root)), default=-1)
+        return max(self.batch_ids(), default=-1)
 
     def batches(self, batch_ids: Iterable[int]) -> DataFrame:
         """The rows of some batches, with their id in column ``batch``.
 
         Nothing comes before batch 0. Any other batch that is missing is an error, so lost state cannot pass for none.
         """
-        return self.load([self._folder(batch_id) for batch_id in batch_ids if batch_id >= 0])
+        return self.load([self.folder(batch_id) for batch_id in batch_ids if batch_id >= 0])
 
     def history(self) -> DataFrame:
         """The rows of all batches, with their id in column ``batch``."""
@@ -99,63 +117,56 @@ class RevisedTable(AppendTable):
         return lookup(rows, cuts, on, "left").where(f"_cut IS NULL OR {self.order} < _cut").select(*rows.columns[:-1])
 
 
-@dataclass(frozen=True)
-class UpsertTable:
-    """Every batch holds the new values of the keys it changed, so a write costs no more than the batch.
+def tier_folders(batches: int) -> list[range]:
+    """Per tier, the folders of a ``MergedTable`` that together hold its first so many ``batches``."""
+    ends = [batches // MERGE_EVERY**tier for tier in range(_TIERS)]
+    return [*(range(end - end % MERGE_EVERY, end) for end in ends[:-1]), range(ends[-1])]
 
-    Every ``COMPACT_EVERY`` batches, the changes are merged into the partitions that they touch, which bounds what a
-    reader has to merge; older changes may then be expired. ``partition`` is SQL for a coarse integer function of the
-    keys, such as their hour. The folder ``index`` tells which batch holds each partition's current version.
-    """
 
-    spark: SparkSession
-    root: str
-    schema: str
-    keys: tuple[str, ...]
-    partition: str = "0"
+class MergedTable:
+    """Every batch adds partial results, which ``merge`` combines in any grouping. A write costs what the batch does.
 
-    @property
-    def _changes(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.root}/changes", self.schema)
-
-    @property
-    def _compacted(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.root}/compacted", self.schema)
+    Each ``MERGE_EVERY`` folders of a tier are merged into one of the next, so a reader opens a few dozen however old
+    the table is, and which they are follows from the batch id alone. Merged folders are sorted by the integer column
+    ``key`` and have Bloom filters on it, so that a search for some keys skips nearly all of them.
+    """
 
-    @property
-    def _index(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.root}/index", "part BIGINT, version BIGINT")
+    def __init__(self, spark: SparkSession, root: str, schema: str, key: str, merge: Callable[[DataFrame], DataFrame]):
+        self.schema, self._key, self._merge = schema, key, merge
+        self._tiers = [AppendTable(spark, f"{root}/tier={tier}", schema) for tier in range(_TIERS)]
 
-    def _versions_before(self, batch_id: int) -> dict[int, int]:
-        return dict(self._index.before(batch_id).collect()) if batch_id > 0 else {}
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch. What is merged away stays for another ``MERGE_EVERY`` batches, for replays and slow readers."""
+        self._tiers[0].write(rows, batch_id)
+        done = batch_id + 1
+        for lower, upper in itertools.pairwise(self._tiers):
+            if done % MERGE_EVERY:
+                break
+            merged = self._merge(lower.batches(range(done - MERGE_EVERY, done)).drop("batch")).orderBy(self._key)
+            done //= MERGE_EVERY
+            upper.write(merged, done - 1, bloom_filter(self._key))
+        for tier, needed in zip(self._tiers, tier_folders(max(batch_id - MERGE_EVERY, 0))):
+            tier.free(lambda number, first=needed.start: number < first)
+
+    def _load(self, numbers: Sequence[range]) -> DataFrame:
+        folders = [tier.folder(number) for tier, own in zip(self._tiers, numbers) for number in own]
+        spark = self._tiers[0].spark
+        return spark.read.schema(self.schema).parquet(*folders) if folders else empty_table(spark, self.schema)
 
-    def _merge(self, changes: DataFrame, versions: Mapping[int, int]) -> DataFrame:
-        folders = [f"{self._compacted.root}/batch={version}/part={part}" for part, version in versions.items()]
-        rows = changes.unionByName(self._compacted.load(folders).drop("part"))
-        return first_per_key(rows, self.keys, ["-batch"]).drop("batch")
+    def before(self, batch_id: int) -> DataFrame:
+        """The partial results that a batch finds, also when it is being replayed."""
+        return self._load(tier_folders(batch_id))
 
-    def _compact(self, batch_ids: range) -> None:
-        changes, versions, last = self._changes.batches(batch_ids), self._versions_before(batch_ids[0]), batch_ids[-1]
-        touched = {part: last for (part,) in changes.selectExpr(self.partition).distinct().collect()}
-        merged = self._merge(changes, {part: versions[part] for part in touched.keys() & versions.keys()})
-        writer = merged.withColumn("part", F.expr(self.partition)).write.partitionBy("part")
-        files.publish(self.spark, f"{self._compacted.root}/batch={last}", writer.parquet)
-        self._index.write(self.spark.createDataFrame(list((versions | touched).items()), self._index.schema), last)
+    def search(self, wanted: DataFrame, batch_id: int) -> DataFrame:
+        """Those of the partial results ``before`` a batch whose key is ``wanted``."""
+        return having(self.before(batch_id), wanted, self._key) if batch_id else self.before(0)
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Upsert ``rows``, which hold each key at most once."""
-        if batch_id and batch_id % COMPACT_EVERY == 0:
-            self._compact(range(batch_id - COMPACT_EVERY, batch_id))
-        if not self._changes.write(rows, batch_id):
-            # A replayed batch must still be computed, or the stream's own state would not advance past it.
-            rows.write.format("noop").mode("append").save()
-
-    def after(self, batch_id: int) -> DataFrame:
-        """One row per key, as of the end of a batch."""
-        first_change = batch_id - batch_id % COMPACT_EVERY
-        changes = self._changes.batches(range(first_change, batch_id + 1))
-        return self._merge(changes, self._versions_before(first_change)) if batch_id > 0 else changes.drop("batch")
+    def partials(self) -> DataFrame:
+        """The partial results of all batches. The merges that the last one set off may not have ended yet."""
+        last = self._tiers[0].last_batch()
+        recent, *merged = tier_folders(max(last, 0))
+        return self._load([range(recent.start, last + 1), *merged])
 
     def read(self) -> DataFrame:
-        """One current row per key."""
-        return self.after(self._changes.last_batch())
+        """The whole table."""
+        return self._merge(self.partials())

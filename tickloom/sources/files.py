@@ -41,6 +41,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def numbered_children(spark: SparkSession, folder: str) -> list[int]:
+    """In order, the numbers of the ``children``, which are named like ``batch=7``."""
+    return sorted(int(name.partition("=")[2]) for name in children(spark, folder))
+
+
 def as_pattern(path: str) -> str:
     """A glob that matches exactly ``path``. File streams accept folders and globs, but not the name of a file."""
     return re.sub(r"([^/]+)$", r"{\1}", path)
@@ -70,6 +75,26 @@ def publish(spark: SparkSession, folder: str, write: Callable[[str], None]) -> b
     return True
 
 
+class OwnFolders:
+    """Publishes folders and remembers which it made. Those, and no others, it can remove again."""
+
+    def __init__(self):
+        self._made: set[str] = set()
+
+    def publish(self, spark: SparkSession, folder: str, write: Callable[[str], None]) -> bool:
+        """As the function ``publish``."""
+        if is_new := publish(spark, folder, write):
+            self._made.add(folder)
+        return is_new
+
+    def remove(self, spark: SparkSession, is_spent: Callable[[str], bool]) -> None:
+        """Delete those of its folders that are of no further use."""
+        for folder in list(filter(is_spent, self._made)):
+            file_system, resolved = _resolve(spark, folder)
+            file_system.delete(resolved, True)
+            self._made.remove(folder)
+
+
 def publish_partitions(
     spark: SparkSession, table: str, depth: int, write: Callable[[str], None], *, replace: bool = False
 ) -> None:

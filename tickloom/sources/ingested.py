@@ -1,6 +1,7 @@
 """The typed tables that the store loader fills from the message bus, one per feed and market."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,14 @@ class IngestedStore:
     spark: SparkSession
     root: str
 
+    @cached_property
+    def _records(self) -> dict[str, AppendTable]:
+        schemas = {name: f"msg_id BIGINT, {ddl(fields)}" for name, fields in RECORD_FIELDS.items()}
+        return {name: AppendTable(self.spark, f"{self.root}/{name}", schema) for name, schema in schemas.items()}
+
     def records(self, target_table: str) -> AppendTable:
         """The accepted records of one feed and market."""
-        return AppendTable(
-            self.spark, f"{self.root}/{target_table}", f"msg_id BIGINT, {ddl(RECORD_FIELDS[target_table])}"
-        )
+        return self._records[target_table]
 
     @property
     def quarantine(self) -> AppendTable:

@@ -1,9 +1,11 @@
 """The raw tables: one Parquet file or folder ``{name}.parquet`` each, always read with a declared schema."""
 
 from dataclasses import dataclass
+from functools import cache
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickloom.operators.relational import union_all
 from tickloom.schemas import TABLES
@@ -27,10 +29,20 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).selectExpr(f"inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>))").limit(0)
 
 
+@cache
+def _casts(schema: str) -> list[str]:
+    return [f"CAST({own.name} AS {own.dataType.simpleString()}) AS {own.name}" for own in StructType.fromDDL(schema)]
+
+
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and with its types."""
-    columns = empty_table(rows.sparkSession, schema).dtypes
-    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns))
+    return rows.selectExpr(*_casts(schema))
+
+
+def bloom_filter(column: str) -> dict[str, str]:
+    """Parquet options for Bloom filters on ``column`` that stay selective when asked for a thousand values at once."""
+    settings = {f"enabled#{column}": "true", f"fpp#{column}": 1e-5, "adaptive.enabled": "true", "max.bytes": 2**23}
+    return {f"parquet.bloom.filter.{name}": str(value) for name, value in settings.items()}
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, max_files_per_batch: int | None = None) -> DataFrame:

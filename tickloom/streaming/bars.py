@@ -1,41 +1,57 @@
 """Bars that are kept up to date from a stream, and corrected whenever a late row arrives.
 
-The aggregations are those of the batch jobs. Spark pre-aggregates each micro-batch and keys its state by bar, so even
-one very busy series spreads over all tasks.
+The stream itself has no state. Each micro-batch is aggregated into partial bars, as the batch jobs would, and the table
+merges those of one bar. So a row that is days late costs what any other does, and past bars cost nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.features.bars import last_price_bars, trade_flow
+from tickloom.features.bars import FLOW_COLUMNS, trade_flow
 from tickloom.features.quotes import quotes
-from tickloom.functions.time import HOUR_MS
+from tickloom.functions.time import SECOND_MS, bar_end
 from tickloom.schemas import SERIES
-from tickloom.sources.batch_tables import UpsertTable
+from tickloom.sources.batch_tables import MergedTable
 from tickloom.streaming.runner import StreamRun
 
-_BAR = ("bar_end", *SERIES)
-_HOUR = f"bar_end DIV {HOUR_MS}"
+_BAR = (*SERIES, "bar_end")
 _BAR_SCHEMA = "exchange_id STRING, symbol STRING, mkt_type STRING, bar_end BIGINT"
 
 
-def trade_bar_table(spark: SparkSession, root: str) -> UpsertTable:
+def _merge_flows(bars: DataFrame) -> DataFrame:
+    return bars.groupBy(*_BAR).agg(*(F.expr(f"sum({name}) AS {name}") for name in FLOW_COLUMNS))
+
+
+def _merge_prices(bars: DataFrame) -> DataFrame:
+    return bars.groupBy(*_BAR).agg(
+        F.expr("max_by(last_mid, last_quote) AS last_mid"),
+        F.expr("sum(quote_count) AS quote_count"),
+        F.expr("max(last_quote) AS last_quote"),
+    )
+
+
+def trade_bar_table(spark: SparkSession, root: str) -> MergedTable:
     """The output of ``maintain_trade_bars``."""
     schema = f"{_BAR_SCHEMA}, signed_turnover DOUBLE, signed_amount DOUBLE, turnover DOUBLE, trade_count BIGINT"
-    return UpsertTable(spark, root, schema, _BAR, _HOUR)
+    return MergedTable(spark, root, schema, "bar_end", _merge_flows)
 
 
-def price_bar_table(spark: SparkSession, root: str) -> UpsertTable:
-    """The output of ``maintain_price_bars``."""
-    return UpsertTable(spark, root, f"{_BAR_SCHEMA}, last_mid DOUBLE, quote_count BIGINT", _BAR, _HOUR)
+def price_bar_table(spark: SparkSession, root: str) -> MergedTable:
+    """The output of ``maintain_price_bars``. ``last_quote`` tells which quote a bar's price is from."""
+    schema = f"{_BAR_SCHEMA}, last_mid DOUBLE, quote_count BIGINT, last_quote STRUCT<timestamp BIGINT, seq BIGINT>"
+    return MergedTable(spark, root, schema, "bar_end", _merge_prices)
 
 
 def maintain_trade_bars(trades: DataFrame, output: str, run: StreamRun, width_s: int = 10) -> StreamingQuery:
-    """Keep one current row per trade flow bar."""
-    return run.start(trade_flow(trades, width_s), trade_bar_table(trades.sparkSession, output).write, "update")
+    """Keep a table that reads as one current row per trade flow bar."""
+    table = trade_bar_table(trades.sparkSession, output)
+    return run.start(trades, lambda batch, batch_id: table.write(trade_flow(batch, width_s), batch_id))
 
 
 def maintain_price_bars(books: DataFrame, output: str, run: StreamRun, width_s: int = 1) -> StreamingQuery:
-    """Keep one current row per last-price bar."""
-    bars = last_price_bars(quotes(books, "mid_price"), width_s)
-    return run.start(bars, price_bar_table(books.sparkSession, output).write, "update")
+    """Keep a table that reads as one current row per last-price bar."""
+    table = price_bar_table(books.sparkSession, output)
+    placed = quotes(books, "mid_price").withColumn("bar_end", bar_end("timestamp", width_s * SECOND_MS))
+    bars = placed.selectExpr(*_BAR, "mid_price AS last_mid", "1L AS quote_count", "(timestamp, seq) AS last_quote")
+    return run.start(bars, lambda batch, batch_id: table.write(_merge_prices(batch), batch_id))

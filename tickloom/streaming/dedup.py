@@ -1,33 +1,39 @@
-"""Pass each trade on the bus through once, although messages are redelivered and trades published again."""
+"""Pass each trade on the bus through once, although messages are redelivered and trades published again.
+
+Trades are recognised in two tiers. The state is one row per series with its highest trade id, and since venues count
+upwards, that shows nearly every trade to be new. The others are searched in the stored ids of all trades passed on so
+far, whose sort order and Bloom filters rule out almost every file. So a copy is recognised however late it comes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions.trades import TRADE_KEY
 from tickloom.ingest.messages import valid_records
 from tickloom.operators.relational import first_per_key, lookup
 from tickloom.schemas import SERIES
-from tickloom.session import materialize, materialize_counted
-from tickloom.sources.batch_tables import AppendTable
+from tickloom.session import concurrently, materialize
+from tickloom.sources.batch_tables import AppendTable, MergedTable, SnapshotTable
 from tickloom.streaming.runner import StreamRun
 
 _TRADE = ("trade_id", *SERIES)
+_SERIES_SCHEMA = "exchange_id STRING, symbol STRING, mkt_type STRING"
 
 
 class FirstCopies:
     """The output of ``dedup_trades``: first copies, appended, and corrections for a lower id that came after them."""
 
     def __init__(self, spark: SparkSession, root: str):
-        schema = """msg_id BIGINT, exchange_id STRING, symbol STRING, mkt_type STRING, trade_id STRING,
+        schema = f"""msg_id BIGINT, {_SERIES_SCHEMA}, trade_id STRING,
             timestamp BIGINT, side STRING, price DOUBLE, amount DOUBLE"""
         self._firsts = AppendTable(spark, f"{root}/first_copies", schema)
         self._corrections = AppendTable(spark, f"{root}/corrections", schema)
 
     def write(self, copies: DataFrame, batch_id: int) -> None:
-        """Store one batch of ``copies``, each marked whether it ``corrects`` an earlier one."""
-        copies, counts = materialize_counted(copies, corrections="corrects")
+        """Store one batch of materialized ``copies``, each marked whether it ``corrects`` an earlier one."""
         self._firsts.write(copies.where("NOT corrects"), batch_id)
-        if counts["corrections"]:
+        if not copies.where("corrects").isEmpty():
             self._corrections.write(copies.where("corrects"), batch_id)
 
     def read(self) -> DataFrame:
@@ -38,18 +44,34 @@ class FirstCopies:
         return corrected.unionByName(lookup(self._firsts.read(), corrected, _TRADE, "left_anti", materialized=True))
 
 
+def _least_ids(copies: DataFrame) -> DataFrame:
+    return copies.groupBy("trade_key", *_TRADE).agg(F.expr("min(msg_id) AS msg_id"))
+
+
 def dedup_trades(messages: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
     """Write the copy with the lowest ``msg_id`` of each trade; ``dropDuplicates`` would keep an arbitrary one."""
-    # A stream fixes current_timestamp() per micro-batch, replays included, so it tells which batch a copy came in.
-    first_copies = (
-        valid_records(messages, ["trades_spot", "trades_swap"])
-        .withColumn("arrived", F.current_timestamp())
-        .groupBy(*_TRADE)
-        .agg(
-            F.expr("min(struct(msg_id, arrived, timestamp, side, price, amount)) AS copy"),
-            F.expr("min(arrived) AS first_arrived"),
+    spark = messages.sparkSession
+    first_copies = FirstCopies(spark, output)
+    frontier = SnapshotTable(spark, f"{run.progress}/frontier", f"{_SERIES_SCHEMA}, highest_key BIGINT")
+    passed_schema = f"trade_key BIGINT, trade_id STRING, {_SERIES_SCHEMA}, msg_id BIGINT"
+    passed = MergedTable(spark, f"{output}/trade_ids", passed_schema, "trade_key", _least_ids)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        copies = materialize(first_per_key(batch, _TRADE, ["msg_id"]).withColumn("trade_key", F.expr(TRADE_KEY)))
+        highest, fresh = frontier.before(batch_id), copies.withColumn("corrects", F.lit(False))
+        if batch_id:
+            doubtful = lookup(copies, highest, SERIES, materialized=True).where("trade_key <= highest_key")
+            known = _least_ids(passed.search(doubtful, batch_id)).withColumnRenamed("msg_id", "known_id")
+            judged = copies.join(known, ["trade_key", *_TRADE], "left").where("(msg_id >= known_id) IS NOT TRUE")
+            fresh = materialize(judged.withColumn("corrects", F.isnotnull("known_id")))
+        reached = highest.unionByName(copies.selectExpr(*SERIES, "trade_key AS highest_key")).groupBy(*SERIES)
+        concurrently(
+            spark,
+            lambda: first_copies.write(fresh, batch_id),
+            lambda: passed.write(fresh, batch_id),
+            lambda: frontier.write(reached.agg(F.expr("max(highest_key) AS highest_key")), batch_id),
         )
-        .where("copy.arrived = current_timestamp()")
-        .selectExpr(*_TRADE, "copy.*", "first_arrived < copy.arrived AS corrects")
-    )
-    return run.start(first_copies, FirstCopies(messages.sparkSession, output).write, "update")
+        frontier.free(lambda version: version < batch_id - 1)
+
+    trades = valid_records(messages, ["trades_spot", "trades_swap"])
+    return run.start(trades.select("msg_id", *_TRADE, "timestamp", "side", "price", "amount"), write)

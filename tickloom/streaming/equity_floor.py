@@ -1,21 +1,19 @@
 """Watch every account's equity floor live, agreeing with the batch monitor however late a snapshot is.
 
 A late snapshot can become its day's first and so move that day's floor, in either direction. Whatever the floor, the
-first snapshot at or below it is lower than all before it. So the state of an account's day is just its record lows,
-of which the day's first snapshot is one, and its last snapshot.
+first snapshot at or below it is lower than all before it. So all that matters of an account's day is its record lows,
+of which the day's first snapshot is one, and its last snapshot. They are kept as rows of a table sorted by day, not as
+stream state: a batch reads only the days and accounts that it touches, and a closed day costs nothing until then.
 """
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tickloom.operators.relational import first_per_key, union_all
-from tickloom.session import materialize, ship_with_tasks
-from tickloom.sources.batch_tables import UpsertTable
+from tickloom.operators.relational import first_per_key, lookup, union_all
+from tickloom.session import concurrently, materialize, ship_with_tasks
+from tickloom.sources.batch_tables import MergedTable
 from tickloom.streaming.runner import StreamRun
 from tickloom.trading.risk import HARD_FLOORS, FloorRule
 
@@ -24,13 +22,19 @@ ship_with_tasks(__name__)
 _ACCOUNT_DAY = ("account_id", "risk_date")
 _READING = {"updated_at": "BIGINT", "snapshot_id": "BIGINT", "equity": "DOUBLE", "wallet": "DOUBLE", "valid": "BOOLEAN"}
 _READING_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _READING.items())
+_DAY_KEY = "shiftleft(bigint(coalesce(unix_date(risk_date), 0)), 32) + pmod(account_id, shiftleft(1L, 32)) AS day_key"
+
 
+def account_table(spark: SparkSession, root: str) -> MergedTable:
+    """The output of ``watch_equity_floors``. Of an account's ``days`` it has only the last and those with a breach."""
+    day = f"STRUCT<risk_date DATE, last STRUCT<{_READING_SCHEMA}>, floor DOUBLE, breached_at BIGINT>"
+    schema = f"""account_id BIGINT, snapshot_id BIGINT, updated_at BIGINT, equity_floor DOUBLE, status STRING,
+        breached_at BIGINT, days ARRAY<{day}>, version BIGINT"""
 
-def account_table(spark: SparkSession, root: str) -> UpsertTable:
-    """The output of ``watch_equity_floors``."""
-    schema = """account_id BIGINT, snapshot_id BIGINT, updated_at BIGINT, equity_floor DOUBLE, status STRING,
-        breached_at BIGINT"""
-    return UpsertTable(spark, root, schema, ("account_id",))
+    def newest(accounts: DataFrame) -> DataFrame:
+        return first_per_key(accounts, ["account_id"], ["-version"])
+
+    return MergedTable(spark, root, schema, "account_id", newest)
 
 
 def _lows_and_last(readings: pd.DataFrame) -> pd.DataFrame:
@@ -42,70 +46,62 @@ def _lows_and_last(readings: pd.DataFrame) -> pd.DataFrame:
     return ordered[(equity < lowest_before) | ~days.duplicated(keep="last")]
 
 
+def _thinned(readings: DataFrame) -> DataFrame:
+    return readings.mapInPandas(lambda parts: map(_lows_and_last, parts), readings.schema)
+
+
 def thinned_readings(snapshots: DataFrame, rule: FloorRule = HARD_FLOORS) -> DataFrame:
     """The readings that can matter, chosen where they are read so that a busy account's day is not shuffled whole."""
-    readings = rule.readings(snapshots).select(*_ACCOUNT_DAY, *_READING)
-    return readings.mapInPandas(lambda parts: map(_lows_and_last, parts), readings.schema)
+    return _thinned(rule.readings(snapshots).selectExpr(_DAY_KEY, *_ACCOUNT_DAY, *_READING))
 
 
-def _keep_record_lows(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge new readings into the day's state, a part at a time, and emit what is left of them all."""
-    kept = [pd.DataFrame(dict(zip([*_ACCOUNT_DAY, *_READING], [*key, *state.get])))] if state.exists else []
-    for part in arrivals:
-        kept = [_lows_and_last(pd.concat([*kept, part]))]
-    state.update(tuple(kept[0][name].tolist() for name in _READING))
-    yield kept[0]
+def _judged_days(readings: DataFrame, rule: FloorRule) -> DataFrame:
+    """Per account and day: its ``last`` reading, its ``floor``, and when that was first reached."""
+    opening = F.expr("min_by(wallet, struct(updated_at, snapshot_id)) FILTER (WHERE valid)")
+    floors = readings.groupBy("day_key", "account_id").agg(rule.floor(opening).alias("floor"))
+    by_day = lookup(readings, floors, ["day_key", "account_id"]).groupBy(*_ACCOUNT_DAY, "floor")
+    return by_day.agg(
+        F.expr(f"max(struct({', '.join(_READING)})) AS last"),
+        F.expr("min(updated_at) FILTER (WHERE valid AND equity <= floor) AS breached_at"),
+    )
+
+
+def _standings(changed: DataFrame, known: DataFrame, rule: FloorRule) -> DataFrame:
+    """The rows of the ``known`` accounts, and of new ones, once their ``changed`` days are taken in."""
+    versions = union_all([known.selectExpr("account_id", "inline(days)", "true AS is_old"), changed])
+    accounts = (
+        first_per_key(versions, _ACCOUNT_DAY, ["is_old IS TRUE"])
+        .groupBy("account_id")
+        .agg(F.expr("sort_array(collect_list(struct(risk_date, last, floor, breached_at))) AS days"))
+        .withColumn("days", F.expr("filter(days, (day, i) -> day.breached_at IS NOT NULL OR i = size(days) - 1)"))
+        .selectExpr("*", "element_at(days, -1) AS today", "array_min(days.breached_at) AS breached_at")
+    )
+    floor, breached = "IF(today.last.valid, today.floor, NULL) AS equity_floor", "breached_at IS NOT NULL AS breached"
+    return accounts.selectExpr("*", "today.last.*", floor, breached).withColumn("status", rule.status())
 
 
 def watch_equity_floors(
     snapshots: DataFrame, output: str, run: StreamRun, rule: FloorRule = HARD_FLOORS
 ) -> StreamingQuery:
     """Keep one row per account: the status of its last snapshot, and when it first breached its floor."""
-    spark = snapshots.sparkSession
-    day = f"STRUCT<risk_date DATE, last STRUCT<{_READING_SCHEMA}>, floor DOUBLE, breached_at BIGINT>"
-    # Of an account's days only the last and those with a breach are kept, so this does not grow with its history.
-    standings = UpsertTable(
-        spark, f"{run.progress}/account_days", f"account_id BIGINT, days ARRAY<{day}>", ("account_id",)
-    )
+    spark, schema = snapshots.sparkSession, f"day_key BIGINT, account_id BIGINT, risk_date DATE, {_READING_SCHEMA}"
     accounts = account_table(spark, output)
 
-    def write(readings: DataFrame, batch_id: int) -> None:
-        changed = materialize(
-            readings.groupBy(*_ACCOUNT_DAY)
-            .agg(F.expr(f"sort_array(collect_list(struct({', '.join(_READING)}))) AS readings"))
-            .selectExpr("*", "element_at(readings, -1) AS last", "filter(readings, reading -> reading.valid) AS lows")
-            .withColumn("floor", rule.floor(F.expr("get(lows, 0).wallet")))
-            .withColumn("breached_at", F.expr("get(filter(lows, low -> low.equity <= floor), 0).updated_at"))
-            .drop("readings", "lows")
-        )
-        known = standings.after(batch_id - 1).join(changed.select("account_id"), "account_id", "left_semi")
-        versions = union_all([known.selectExpr("account_id", "inline(days)", "true AS is_old"), changed])
-        current = materialize(
-            first_per_key(versions, _ACCOUNT_DAY, ["is_old IS TRUE"])
-            .groupBy("account_id")
-            .agg(F.expr("sort_array(collect_list(struct(risk_date, last, floor, breached_at))) AS days"))
-            .withColumn("days", F.expr("filter(days, (day, i) -> day.breached_at IS NOT NULL OR i = size(days) - 1)"))
+    def merge_lows(readings: DataFrame) -> DataFrame:
+        return _thinned(readings.orderBy("day_key", "updated_at", "snapshot_id"))
+
+    lows = MergedTable(spark, f"{run.progress}/account_days", schema, "day_key", merge_lows)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = materialize(batch)
+        searches = (lambda table=table: table.search(fresh, batch_id) for table in (lows, accounts))
+        earlier, versions = concurrently(spark, *searches)
+        known = first_per_key(versions, ["account_id"], ["-version"])
+        standings = _standings(_judged_days(fresh.unionByName(earlier), rule), known, rule)
+        concurrently(
+            spark,
+            lambda: lows.write(fresh, batch_id),
+            lambda: accounts.write(standings.withColumn("version", F.lit(batch_id)), batch_id),
         )
-        standings.write(current, batch_id)
-        verdicts = current.selectExpr(
-            "account_id", "element_at(days, -1) AS today", "array_min(days.breached_at) AS breached_at"
-        ).selectExpr(
-            "*",
-            "today.last.*",
-            "IF(today.last.valid, today.floor, NULL) AS equity_floor",
-            "breached_at IS NOT NULL AS breached",
-        )
-        accounts.write(verdicts.withColumn("status", rule.status()), batch_id)
-
-    record_lows = (
-        thinned_readings(snapshots, rule)
-        .groupBy(*_ACCOUNT_DAY)
-        .applyInPandasWithState(
-            _keep_record_lows,
-            f"account_id BIGINT, risk_date DATE, {_READING_SCHEMA}",
-            ", ".join(f"{name} ARRAY<{kind}>" for name, kind in _READING.items()),
-            "update",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-    return run.start(record_lows, write, "update")
+
+    return run.start(thinned_readings(snapshots, rule), write)

@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.features import live
-from tickloom.ingest.messages import valid_records
 from tickloom.operators.chain import min_gap_sample
 from tickloom.operators.relational import first_per_key, union_all
 from tickloom.operators.running import highest, running
 from tickloom.operators.timeline import Timeline, in_sorted_order
 from tickloom.research.signals import EdgeRule, edge_entries
 from tickloom.schemas import INSTRUMENT
-from tickloom.session import concurrently, materialize, spread
+from tickloom.session import concurrently, materialize
 from tickloom.sources.batch_tables import RevisedTable, SnapshotTable
+from tickloom.sources.bus import Bus
+from tickloom.sources.store import conform
 from tickloom.streaming.runner import StreamRun
-from tickloom.streaming.windows import LiveWindows
+from tickloom.streaming.windows import LiveWindows, Step
 
 MAX_FEATURE_AGE_MS = 3_000
 SIGNAL_PAUSE_MS = 3_000
@@ -50,69 +51,66 @@ def signal_table(spark: SparkSession, root: str) -> RevisedTable:
 
 
 def journal_features(
-    messages: DataFrame, output: str, run: StreamRun, symbols: Collection[str] | None = None
+    bus: Bus, output: str, run: StreamRun, symbols: Collection[str] | None = None, origin: DataFrame | None = None
 ) -> StreamingQuery:
-    """Append the features after every message, for all instruments or those with one of ``symbols``."""
-    journal = feature_table(messages.sparkSession, output)
+    """Append the features after every message, for all or some ``symbols``, from the start or from an ``origin``."""
+    journal = feature_table(bus.spark, output)
+    return LiveWindows(bus, run, symbols, origin).start(lambda step: step.rewind.publish(step.features, journal))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        events = live.live_events(valid_records(spread(batch), live.LIVE_TABLES), symbols)
-        features, rewind = LiveWindows(batch.sparkSession, run.progress).advance(events, batch_id)
-        rewind.publish(features, journal)
 
-    return run.start(messages, write)
-
-
-def track_latest_state(messages: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
+def track_latest_state(bus: Bus, output: str, run: StreamRun) -> StreamingQuery:
     """Keep one row per instrument that has sent anything valid: its newest features, and whether they are fresh.
 
     The present is the latest time of publication on the bus, so that replaying old messages gives the same answer.
     """
-    state = state_table(messages.sparkSession, output)
-    clock = SnapshotTable(messages.sparkSession, f"{run.progress}/clock", "published_at TIMESTAMP")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        times = clock.before(batch_id).unionByName(batch.select("published_at"))
-        clock.write(times.agg(F.expr("max(published_at) AS published_at")), batch_id)
-        now = clock.before(batch_id + 1).selectExpr("unix_millis(published_at)").first()[0]
-
-        records = materialize(valid_records(spread(batch)))
-        features, rewind = LiveWindows(batch.sparkSession, run.progress).advance(live.live_events(records), batch_id)
-        candidates = union_all([rewind.carried(state), records.select(*INSTRUMENT).distinct(), features])
-        newest = first_per_key(candidates, INSTRUMENT, ["msg_id IS NULL", "-msg_id"])
-        is_fresh = (F.lit(now) - F.col("feature_ts") <= MAX_FEATURE_AGE_MS).eqNullSafe(True)
-        state.write(newest.withColumn("is_fresh", is_fresh), batch_id)
+    windows = LiveWindows(bus, run)
+    state = windows.snapshots(output, state_table(bus.spark, output).schema)
+    clock = windows.snapshots(f"{run.progress}/clock", "now BIGINT")
+
+    def publish(step: Step) -> None:
+        times = [step.published_ms, *(now for (now,) in clock.before(step.batch_id).collect())]
+        now = F.lit(max((time for time in times if time is not None), default=None))
+        candidates = union_all([step.features, step.rewind.carried(state.before), step.messages.select(*INSTRUMENT)])
+        newest = first_per_key(candidates.where("symbol IS NOT NULL"), INSTRUMENT, ["msg_id IS NULL", "~msg_id"])
+        is_fresh = (now - F.col("feature_ts") <= MAX_FEATURE_AGE_MS).eqNullSafe(True)
+        concurrently(
+            bus.spark,
+            lambda: state.write(newest.withColumn("is_fresh", is_fresh), step.batch_id),
+            lambda: clock.write(bus.spark.range(1, numPartitions=1).withColumn("now", now), step.batch_id),
+        )
 
-    return run.start(messages, write)
+    return windows.start(publish)
 
 
-def emit_signals(messages: DataFrame, output: str, run: StreamRun, rule: EdgeRule = EdgeRule()) -> StreamingQuery:
+def emit_signals(bus: Bus, output: str, run: StreamRun, rule: EdgeRule = EdgeRule()) -> StreamingQuery:
     """Append a long entry signal whenever fresh features satisfy ``rule``, pausing each instrument after a signal."""
-    signals = signal_table(messages.sparkSession, output)
-    last_signals = SnapshotTable(messages.sparkSession, f"{run.progress}/last_signals", signals.schema)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        events = live.live_events(valid_records(spread(batch), live.LIVE_TABLES))
-        features, rewind = LiveWindows(batch.sparkSession, run.progress).advance(events, batch_id)
-        fresh = features.where(f"published_ms - feature_ts <= {MAX_FEATURE_AGE_MS}")
-        candidates = edge_entries(fresh, rule).withColumns(
-            {
-                "signal_ts": F.col("published_ms"),
-                "side": F.lit("long"),
-                "action": F.lit("open"),
-                "reason": F.format_string(" ".join(f"{name}=%.4f" for name in _SIGNAL_INPUTS), *_SIGNAL_INPUTS),
-            }
-        )
-        earlier = rewind.carried(last_signals)
-        candidates = materialize(candidates.selectExpr(*earlier.columns, "true AS is_new"))
-        emitted = materialize(throttle(union_all([earlier, candidates])))
+    windows, signals = LiveWindows(bus, run), signal_table(bus.spark, output)
+    last_signals = windows.snapshots(f"{run.progress}/last_signals", signals.schema)
+    pattern = " ".join(f"{name}=%.4f" for name in _SIGNAL_INPUTS)
+    reason = f"format_string('{pattern}', {', '.join(_SIGNAL_INPUTS)})"
+    described = ("published_ms AS signal_ts", "'long' AS side", "'open' AS action", f"{reason} AS reason")
+
+    def publish(step: Step) -> None:
+        fresh = step.features.where(f"published_ms - feature_ts <= {MAX_FEATURE_AGE_MS}")
+        entries = conform(edge_entries(fresh, rule).selectExpr("*", *described), signals.schema)
+        candidates = union_all([entries.selectExpr("*", "true AS is_new"), step.rewind.carried(last_signals.before)])
+        emitted = materialize(_throttle_steady(candidates) if step.is_steady else throttle(materialize(candidates)))
         concurrently(
-            events.sparkSession,
-            lambda: rewind.publish(emitted.where("is_new"), signals),
-            lambda: last_signals.write(first_per_key(emitted, INSTRUMENT, ["-msg_id"]), batch_id),
+            bus.spark,
+            lambda: step.rewind.publish(emitted.where("is_new"), signals),
+            lambda: last_signals.write(first_per_key(emitted, INSTRUMENT, ["~msg_id"]), step.batch_id),
         )
 
-    return run.start(messages, write)
+    return windows.start(publish)
+
+
+def _throttle_steady(signals: DataFrame, pause_ms: int = SIGNAL_PAUSE_MS) -> DataFrame:
+    """``throttle`` in one shuffle, for signals that are few per instrument."""
+    in_order = f"sort_array(collect_list(struct(msg_id, struct({', '.join(signals.columns)}) AS row))).row"
+    listed = signals.groupBy(*INSTRUMENT).agg(F.expr(f"{in_order} AS rows"))
+    waits = f"row.signal_ts < element_at(kept, -1).signal_ts + {pause_ms}"
+    step = f"(kept, row) -> IF({waits}, kept, concat(kept, array(row)))"
+    return listed.selectExpr(f"inline(aggregate(slice(rows, 2, size(rows)), slice(rows, 1, 1), {step}))")
 
 
 def throttle(signals: DataFrame, pause_ms: int = SIGNAL_PAUSE_MS) -> DataFrame:

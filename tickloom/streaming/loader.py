@@ -1,10 +1,7 @@
 """The store loader: every bus message ends up exactly once in its typed table or in quarantine."""
 
-from collections.abc import Iterable, Iterator
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,11 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.ingest.messages import decode_messages
 from tickloom.operators.relational import union_all
 from tickloom.schemas import INSTRUMENT, RECORD_FIELDS
-from tickloom.session import concurrently, materialize_counted, ship_with_tasks
+from tickloom.session import concurrently, materialize_counted
 from tickloom.sources.ingested import IngestedStore
 from tickloom.streaming.runner import StreamRun
-
-ship_with_tasks(__name__)
+from tickloom.streaming.seen_ids import SeenIds
 
 _OUTCOME = ("target_table", "exchange_id", "status")
 
@@ -31,29 +27,23 @@ _MAIN_VALUES = {
 }
 
 
-def without_nearby_copies(messages: DataFrame) -> DataFrame:
-    """Drop the copies of a message that a task reads together, so that a flood of one id is never shuffled."""
-
-    def firsts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["msg_id"].dictionary_encode(null_encoding="encode").indices
-            yield batch.take(np.unique(ids, return_index=True)[1])
-
-    return messages.mapInArrow(firsts, messages.schema)
-
-
 def load_store(messages: DataFrame, store: IngestedStore, run: StreamRun) -> StreamingQuery:
-    """Validate and store ``messages``, however late. The state is the set of ids seen, which catches redeliveries."""
+    """Validate and store ``messages``, however late. Ranges of the ids seen catch redeliveries of any age.
+
+    Copies within a batch collapse where they are read, so a flood of one id is never shuffled.
+    """
+    seen = SeenIds(messages.sparkSession, f"{run.progress}/seen_ids")
 
     def flush(batch: DataFrame, batch_id: int) -> None:
         belongs = {name: f"status = 'ok' AND target_table = '{name}'" for name in RECORD_FIELDS}
-        decoded, counts = materialize_counted(decode_messages(batch), **belongs)
+        fresh = seen.unseen(batch, batch_id).dropDuplicates(["msg_id"])
+        decoded, counts = materialize_counted(decode_messages(fresh), rejected="status <> 'ok'", **belongs)
         writes = [(store.records(name), decoded.where(belongs[name])) for name in RECORD_FIELDS if counts[name]]
-        writes.append((store.quarantine, decoded.where("status <> 'ok'")))
-        writes.append((store.report, decoded.groupBy(*_OUTCOME).agg(F.expr("count(*) AS row_count"))))
+        writes += [(store.quarantine, decoded.where("status <> 'ok'"))] if counts["rejected"] else []
+        writes += [(store.report, decoded.groupBy(*_OUTCOME).agg(F.expr("count(*) AS row_count"))), (seen, decoded)]
         concurrently(batch.sparkSession, *(partial(table.write, rows, batch_id) for table, rows in writes))
 
-    return run.start(without_nearby_copies(messages).dropDuplicates(["msg_id"]), flush)
+    return run.start(messages, flush)
 
 
 def stored_records(store: IngestedStore) -> DataFrame:

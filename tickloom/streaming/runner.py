@@ -4,15 +4,16 @@ import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.session import defaulting_to
+from tickloom.sources import files
 
 LIVE_INTERVAL = "3 seconds"
 
-# Used for our streams unless the session has its own values. No row is dropped for being late, so state only grows and
-# belongs on disk; and sessions have very few keys, so they must be merged before the shuffle.
+# Used for our streams unless the session has its own values. Sessions are never closed, since a late row may join
+# two, so they belong on disk; and they have very few keys, so they must be merged before the shuffle.
 _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,6 +31,10 @@ class StreamRun:
     progress: str
     live: bool = False
 
+    def has_started(self, spark: SparkSession) -> bool:
+        """Whether a stream has run with this progress folder before."""
+        return files.exists(spark, f"{self.progress}/query")
+
     def start(
         self, rows: DataFrame, write: Callable[[DataFrame, int], None], output_mode: str = "append"
     ) -> StreamingQuery:

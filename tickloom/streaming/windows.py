@@ -1,24 +1,50 @@
 """The live features' windows, carried from one micro-batch to the next in whatever order the messages arrive.
 
-Keyed stream state would send a busy instrument's whole micro-batch through one task. Instead the few seconds that the
-features need are kept in a small table and put in front of each micro-batch, and the chunked batch operators run on the
-two together. That way the whole cluster can work off a backlog of any size.
+The few seconds that the features need are kept in a small table and put in front of each micro-batch. A steady batch
+then takes one shuffle by instrument. A backlog, which keyed stream state would send through one task per instrument,
+goes to the chunked batch operators instead, so that the whole cluster works it off.
 
-Every new message is also logged in compact form. One whose id is not above its instrument's highest is looked up
-there: if found it is a redelivery, and if not it is late. A late message rewinds its instrument to the windows of a
-batch before it and replays the log from there. So the cost of a micro-batch follows its size and its lateness.
+No history of messages is kept. One whose id is not above the highest so far is looked up in the ranges of ids seen: if
+it is there it is a redelivery, which changes nothing, and otherwise it is a straggler. A straggler behind its own
+instrument rewinds that to the windows of an earlier batch, and the messages since then are read from the bus again.
 """
 
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.features import live
+from tickloom.features.live_windows import FEED, PART_ROWS
+from tickloom.ingest.messages import decode_messages
 from tickloom.operators.relational import lookup, union_all
 from tickloom.schemas import INSTRUMENT
-from tickloom.session import concurrently, materialize, materialize_counted
+from tickloom.session import concurrently, materialize, materialize_counted, materialize_observed
 from tickloom.sources.batch_tables import AppendTable, RevisedTable, SnapshotTable
+from tickloom.sources.bus import Bus
+from tickloom.sources.store import conform
+from tickloom.streaming.runner import StreamRun
+from tickloom.streaming.seen_ids import SeenIds
+
+_MILESTONES_PER_SCALE = 4
+_LEAST_ID = -(2**63)
+
+
+def milestones(batch_id: int) -> list[int]:
+    """The batches from before which one may resume, newest first: the last few, and ever fewer of the older ones."""
+    scales = [_MILESTONES_PER_SCALE**power for power in range(batch_id.bit_length() + 1)]
+    starts = {max(batch_id // scale - back, 0) * scale for scale in scales for back in range(_MILESTONES_PER_SCALE)}
+    return sorted(starts, reverse=True)
+
+
+def is_steady(events: DataFrame, at_most: int | None = None) -> bool:
+    """Whether every instrument's events are few enough for one task. Knowing that there are ``at_most`` may tell."""
+    if at_most is not None and at_most <= PART_ROWS:
+        return True
+    return events.groupBy(*INSTRUMENT).count().where(f"count > {PART_ROWS}").isEmpty()
 
 
 @dataclass(frozen=True)
@@ -36,12 +62,12 @@ class Rewind:
         """The rows of the rewound instruments, or with ``left_anti`` those of the others."""
         return lookup(rows, self.starts.select(*INSTRUMENT), INSTRUMENT, how, materialized=True)
 
-    def carried(self, table: SnapshotTable) -> DataFrame:
-        """Each instrument's rows as they were at the point from which it resumes."""
-        latest = table.before(self.batch_id)
+    def carried(self, before: Callable[[int], DataFrame]) -> DataFrame:
+        """Each instrument's rows of a table as it was ``before`` the batch from which the instrument resumes."""
+        latest = before(self.batch_id)
         if self.starts is None:
             return latest
-        return self.select(latest, "left_anti").unionByName(self.select(table.before(self.since)))
+        return self.select(latest, "left_anti").unionByName(self.select(before(self.since)))
 
     def publish(self, rows: DataFrame, table: RevisedTable) -> None:
         """Write the batch's results. From its first late message on, they replace a rewound instrument's old ones."""
@@ -52,6 +78,22 @@ class Rewind:
         table.write(rows, self.batch_id)
 
 
+@dataclass(frozen=True)
+class Step:
+    """What a micro-batch brought: its ``messages`` as consumed, and when the latest of them was published.
+
+    ``features`` are those of all messages after the point from which the batch resumed. If it ``is_steady``, each
+    instrument's are few enough for one task.
+    """
+
+    batch_id: int
+    messages: DataFrame
+    published_ms: int | None
+    features: DataFrame
+    is_steady: bool
+    rewind: Rewind
+
+
 def _marked(rows: DataFrame, held: DataFrame) -> DataFrame:
     """Add ``is_ahead``: whether a row comes after everything that its instrument's ``held`` events stand for."""
     seen = held.groupBy(*INSTRUMENT).agg(F.expr("max(msg_id) AS _seen"))
@@ -59,47 +101,112 @@ def _marked(rows: DataFrame, held: DataFrame) -> DataFrame:
 
 
 class LiveWindows:
-    """The windows and the log in a stream's ``progress`` folder. Both are needed as far back as a message may lag."""
-
-    def __init__(self, spark: SparkSession, progress: str):
-        self._spark = spark
-        self._held = SnapshotTable(spark, f"{progress}/windows", live.EVENT_SCHEMA)
-        self._log = AppendTable(spark, f"{progress}/events", live.EVENT_SCHEMA)
-
-    def _rewind(self, late: DataFrame, batch_id: int) -> tuple[Rewind, list[DataFrame]]:
-        """Look ever further back until the redeliveries are weeded out and what is left lies ahead of the windows.
-
-        Returns the rewind, and unless it is empty the late events and the logged ones to be replayed with them.
-        """
-        since = batch_id - 1
-        while True:
-            logged = self._log.batches(range(since, batch_id)).drop("batch")
-            late, counts = materialize_counted(late.join(logged, "msg_id", "left_anti"), rows="true")
-            if not counts["rows"]:
-                return Rewind(batch_id, batch_id), []
-            starts = materialize(late.groupBy(*INSTRUMENT).agg(F.min("msg_id").alias("msg_id")))
+    """Follows a bus, for all instruments or those with one of ``symbols``, with its state in the progress folder.
+
+    Given the saved lists of an ``origin``, it goes on from those and skips all messages up to their highest id. The
+    bus must hold its messages for as long as one may lag behind them.
+    """
+
+    def __init__(
+        self, bus: Bus, run: StreamRun, symbols: Collection[str] | None = None, origin: DataFrame | None = None
+    ):
+        self._bus, self._run, self._symbols, self._snapshots = bus, run, symbols, []
+        self._held = self.snapshots(f"{run.progress}/windows", live.EVENT_SCHEMA)
+        self._seen = SeenIds(bus.spark, f"{run.progress}/seen_ids")
+        least_ids = "exchange_id STRING, symbol STRING, msg_id BIGINT"
+        self._stragglers = AppendTable(bus.spark, f"{run.progress}/stragglers", least_ids)
+        # The origin is copied at the first start, so that a restart goes on from the same one.
+        self._origin = AppendTable(bus.spark, f"{run.progress}/origin", live.EVENT_SCHEMA)
+        if origin is not None and not run.has_started(bus.spark):
+            self._origin.write(origin, 0)
+        self._has_origin = self._origin.last_batch() == 0
+        self._extent = lru_cache(maxsize=2)(self._measure_extent)
+
+    def snapshots(self, root: str, schema: str) -> SnapshotTable:
+        """A table that is rewound together with the windows. Its versions are kept only at the ``milestones``."""
+        self._snapshots.append(SnapshotTable(self._bus.spark, root, schema))
+        return self._snapshots[-1]
+
+    def start(self, publish: Callable[[Step], None]) -> StreamingQuery:
+        """Hand every micro-batch to ``publish``, which may see the last one again after a stop."""
+        messages = self._consumed(self._bus.stream(self._run.live, after=self._extent(0)[1]))
+        return self._run.start(messages, lambda batch, batch_id: self._advance(batch, batch_id, publish))
+
+    def _consumed(self, messages: DataFrame) -> DataFrame:
+        return live.consumed(decode_messages(messages), self._symbols).drop("main_value")
+
+    def _held_before(self, batch_id: int) -> DataFrame:
+        return self._held.before(batch_id) if batch_id else self._origin.read()
+
+    def _measure_extent(self, batch_id: int) -> tuple[int, int | None]:
+        """How many events are held before a batch, and the highest id of any event until then."""
+        if not (batch_id or self._has_origin):
+            return 0, None
+        return tuple(self._held_before(batch_id).selectExpr("count(*)", "max(msg_id)").first())
+
+    def _rewind(self, behind: DataFrame, span: range, batch_id: int) -> Rewind:
+        """Weed out the redeliveries, and look back for windows that all stragglers since then lie ahead of."""
+        unseen = self._seen.test(behind, span, batch_id).where("NOT is_seen")
+        unseen, counts = materialize_counted(unseen, rows="true")
+        if not counts["rows"]:
+            return Rewind(batch_id, batch_id)
+        stragglers = lookup(behind, unseen, ["msg_id"], "left_semi", table_rows=counts["rows"])
+        self._stragglers.write(stragglers.groupBy(*INSTRUMENT).agg(F.expr("min(msg_id) AS msg_id")), batch_id)
+        late = _marked(self._stragglers_since(batch_id), self._held_before(batch_id)).where("NOT is_ahead")
+        starts, counts = materialize_counted(late.drop("is_ahead"), rows="true")
+        if not counts["rows"]:
+            return Rewind(batch_id, batch_id)
+        for since in milestones(batch_id)[1:-1]:
             rewind = Rewind(batch_id, since, starts)
-            redone = [late, rewind.select(logged)]
-            if since == 0 or _marked(union_all(redone), self._held.before(since)).where("NOT is_ahead").isEmpty():
-                return rewind, redone
-            since = max(batch_id - 4 * (batch_id - since), 0)
-
-    def advance(self, events: DataFrame, batch_id: int) -> tuple[DataFrame, Rewind]:
-        """Take in one micro-batch. Returns the features of all messages after the point that it resumed from."""
-        new, redone, rewind = events, [], Rewind(batch_id, batch_id)
-        if batch_id:
-            marked = _marked(events.distinct(), self._held.before(batch_id))
-            marked, counts = materialize_counted(marked, behind="NOT is_ahead")
-            new = marked.where("is_ahead").drop("is_ahead")
-            if counts["behind"]:
-                rewind, redone = self._rewind(marked.where("NOT is_ahead").drop("is_ahead"), batch_id)
-
-        held = rewind.carried(self._held)
-        measured = live.measure_lists(union_all([held, new, *redone]))
-        concurrently(
-            self._spark,
-            lambda: self._held.write(live.still_held(measured), batch_id),
-            lambda: self._log.write(union_all([new, *redone[:1]]) if batch_id else measured, batch_id),
-        )
-        features = live.live_features(measured)
-        return _marked(features, held).where("is_ahead").drop("is_ahead") if batch_id else features, rewind
+            ahead = _marked(rewind.select(self._stragglers_since(since)), self._held_before(since))
+            if ahead.where("NOT is_ahead").isEmpty():
+                return rewind
+        return Rewind(batch_id, 0, starts)
+
+    def _stragglers_since(self, batch_id: int) -> DataFrame:
+        return self._stragglers.batches(each for each in self._stragglers.batch_ids() if each >= batch_id).drop("batch")
+
+    def _replayed(self, rewind: Rewind) -> DataFrame:
+        """The events that the rewound instruments have had since, without any that the stream has yet to deliver."""
+        straggling = rewind.select(self._stragglers_since(rewind.since)).agg(F.min("msg_id")).first()[0]
+        highest_then, highest = (self._extent(batch_id)[1] for batch_id in (rewind.since, rewind.batch_id))
+        span = range(_LEAST_ID if highest_then is None else min(highest_then + 1, straggling), highest + 1)
+        messages = materialize(self._consumed(self._bus.replay(span)))
+        delivered = self._seen.test(messages, span, rewind.batch_id).where("is_seen")
+        delivered, counts = materialize_counted(delivered, rows="true")
+        if counts["rows"] != self._seen.count(span, rewind.batch_id):
+            raise RuntimeError(f"a late message needs the messages from id {span[0]} on, which the bus no longer has")
+        events = rewind.select(messages.where("feed IS NOT NULL"))
+        return materialize(lookup(events, delivered, ["msg_id"], "left_semi", table_rows=counts["rows"]))
+
+    def _advance(self, batch: DataFrame, batch_id: int, publish: Callable[[Step], None]) -> None:
+        held_rows, highest = self._extent(batch_id)
+        is_behind = "false" if highest is None else f"feed IS NOT NULL AND msg_id <= {highest}"
+        ends = {end: f"{end}(IF({is_behind}, msg_id, NULL))" for end in ("min", "max")}
+        messages, found = materialize_observed(batch, events="count(feed)", published_ms="max(published_ms)", **ends)
+        new, rewind = messages.where("feed IS NOT NULL"), Rewind(batch_id, batch_id)
+        size = held_rows + (found["events"] or 0)
+        if found["min"] is not None:
+            rewind = self._rewind(messages.where(is_behind), range(found["min"], found["max"] + 1), batch_id)
+        if rewind.starts is not None:
+            new, size = new.unionByName(self._replayed(rewind)), None
+
+        held = rewind.carried(self._held_before)
+        events = union_all([new.selectExpr("*", "false AS was_held"), held.selectExpr("*", "true AS was_held")])
+        if steady := is_steady(events, size):
+            features = live.steady_features(events)
+            kept = live.still_held(events, small_lists=True).dropDuplicates(["msg_id", *FEED])
+        else:
+            measured = live.measure_lists(conform(events, live.EVENT_SCHEMA))
+            features = _marked(live.live_features(measured), held).where("is_ahead").drop("is_ahead")
+            kept = live.still_held(measured)
+
+        def carry_on() -> None:
+            self._held.write(kept, batch_id)
+            self._extent(batch_id + 1)
+
+        step = Step(batch_id, messages, found["published_ms"], features, steady, rewind)
+        concurrently(batch.sparkSession, lambda: publish(step), carry_on, lambda: self._seen.write(messages, batch_id))
+        needed = {batch_id, *(since - 1 for since in milestones(batch_id))}
+        for table in self._snapshots:
+            table.free(lambda version: version not in needed)
