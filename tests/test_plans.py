@@ -15,7 +15,8 @@ from tickloom.operators.rolling import rolling_rows, window_extremes, window_mom
 from tickloom.operators.running import number_rows
 from tickloom.operators.timeline import Timeline
 from tickloom.plans import features, ingest, research, trading
-from tickloom.session import shared_folder
+from tickloom.session import shared_folder, store, store_result
+from tickloom.sources import files
 from tickloom.sources.scope import Scope
 from tickloom.sources.store import Store
 
@@ -113,6 +114,13 @@ def test_json_is_parsed_once_per_row(spark, data_dir, capsys):
         assert plan_of(job(spark, data_dir), capsys).count("parseJson") == 1
 
 
+def test_a_stored_result_frees_its_own_steps_but_not_its_input(spark):
+    given, steps = store(spark.range(5)), []
+    result = store_result(lambda: steps.append(store_result(lambda: given.where("id > 0"))) or steps[0].where("id < 4"))
+    assert (given.count(), result.count()) == (5, 3)
+    assert not any(files.exists(spark, path) for path in steps[0].inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"

@@ -55,7 +55,7 @@ def test_the_lake_serves_all_days_one_day_or_the_last_that_exist(spark, tmp_path
 
 def test_days_that_were_not_chosen_are_never_opened(spark, tmp_path, three_days):
     Lake(spark, str(tmp_path)).write("trades", three_days)
-    [oldest] = tmp_path.glob(f"feed=trades/*/*/symbol=BTC*/lake_date={DAY}/*.parquet")
+    [oldest] = tmp_path.glob(f"feed=trades/*/*/*/symbol=BTC*/lake_date={DAY}/*.parquet")
     oldest.write_bytes(b"deliberately not Parquet")
     assert seqs(Lake(spark, str(tmp_path), days=2).table("trades")) == [2, 3, 4, 5]
 
@@ -114,8 +114,28 @@ def test_existing_days_are_skipped_unless_overwritten(spark, tmp_path, three_day
     assert seqs(lake.table("trades")) == [1, 2, 3, 4, 5, 11]
     lake.write("trades", later, overwrite=True)
     assert seqs(lake.table("trades")) == [2, 3, 4, 5, 10, 11]
-    set_aside = [pq.ParquetFile(path).read()["seq"].to_pylist() for path in tmp_path.glob("_replaced-*/**/*.parquet")]
-    assert sorted(set_aside) == [[1], [11]]
+    replaced = [pq.ParquetFile(row["path"].removeprefix("file:")) for row in dicts(lake.superseded("trades"))]
+    assert sorted(file.read()["seq"].to_pylist() for file in replaced) == [[1], [11]]
+
+
+def test_more_days_than_can_be_named_are_still_read_in_their_current_version(spark, tmp_path, three_days, monkeypatch):
+    monkeypatch.setattr("tickloom.operators.relational.MAX_LITERALS", 1)
+    Lake(spark, str(tmp_path)).write("trades", three_days)
+    Lake(spark, str(tmp_path)).write("trades", frame(spark, "trades", [trade(9, MIDNIGHT)]), refresh=True)
+    assert seqs(Lake(spark, str(tmp_path)).table("trades")) == [2, 3, 4, 5, 9]
+    assert seqs(Lake(spark, str(tmp_path), days=1).table("trades")) == [3, 4, 5]
+
+
+def test_a_commit_that_was_cut_short_is_neither_read_nor_skipped(spark, tmp_path, three_days):
+    lake = Lake(spark, str(tmp_path))
+    lake.write("trades", three_days.where("seq > 1"))
+    day = f"version=1/exchange_id=basalt/mkt_type=swap/symbol=BTC%2FUSDT/lake_date={DAY}"
+    for folder in (tmp_path / "feed=trades" / name for name in (day, "_marks/version=1")):
+        folder.mkdir(parents=True)
+        (folder / "part-0.parquet").write_bytes(b"deliberately half a file")
+    assert seqs(lake.table("trades")) == [2, 3, 4, 5]
+    assert lake.write("trades", three_days).count() == 1
+    assert seqs(lake.table("trades")) == [1, 2, 3, 4, 5]
 
 
 def test_a_failed_export_leaves_no_day_that_a_rerun_would_skip(spark, tmp_path, three_days):
@@ -132,7 +152,7 @@ def test_a_failed_export_leaves_no_day_that_a_rerun_would_skip(spark, tmp_path,
 def test_a_large_day_is_spread_over_files_that_are_each_sorted(spark, tmp_path):
     trades = frame(spark, "trades", (trade(seq, MIDNIGHT + seq * 7919 % 1_000) for seq in range(1_000)))
     Lake(spark, str(tmp_path), rows_per_file=100).write("trades", trades)
-    times = [pq.ParquetFile(path).read()["timestamp"].to_pylist() for path in data_files(tmp_path)]
+    times = [pq.ParquetFile(path).read()["timestamp"].to_pylist() for path in tmp_path.rglob("lake_date=*/*.parquet")]
     assert len(times) > 1 and sum(map(len, times)) == 1_000
     assert all(part == sorted(part) for part in times)
 

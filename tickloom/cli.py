@@ -39,6 +39,9 @@ _OPTIONS = {
     "venues": {"nargs": "+", "help": "use only these venues"},
     "symbols": {"nargs": "+", "help": "use only these symbols"},
     "account_ids": {"type": int, "nargs": "+", "help": "use only these accounts"},
+    "bus": {"help": "the folder of the message bus"},
+    "store": {"help": "the folder of the loader's tables"},
+    "loaded": {"help": "the output of a stream_ingest that runs elsewhere"},
     "lake": {"help": "the folder of the daily lake"},
     "overwrite": {"action": "store_true", "help": "replace the days that the lake has already"},
     "date": {"type": dt.date.fromisoformat, "help": "the one UTC day to use"},
@@ -58,6 +61,7 @@ _REPORTS = {
     "journal_trade_report": ("exit_reasons", "latest_closes"),
     "volatility_classifier": ("label_balance", "metrics"),
     "stream_ingest": ("report",),
+    "capture_to_lake": ("report",),
 }
 
 

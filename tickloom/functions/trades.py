@@ -1,12 +1,19 @@
 """Formulas on a trade's ``side``, ``price`` and ``amount``, and the spellings of its symbol."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # SQL for a trade id as a number; null unless it is 1 to 18 ASCII digits.
 NUMERIC_ID = "IF(trade_id RLIKE r'\\A[0-9]{1,18}\\z', try_cast(trade_id AS BIGINT), NULL)"
-# SQL for the integer by which trades are sorted and searched: that number, or a negative hash of any other id.
-TRADE_KEY = f"coalesce({NUMERIC_ID}, xxhash64(trade_id) | shiftleft(1L, 63))"
+
+
+def with_trade_key(trades: DataFrame) -> DataFrame:
+    """Add ``trade_key``, by which trades are searched: their id as a number, or a negative hash of any other id.
+
+    Trades that were stored with it keep that column, so that a filter on it reaches the scan.
+    """
+    key = f"coalesce({NUMERIC_ID}, xxhash64(trade_id) | shiftleft(1L, 63)) AS trade_key"
+    return trades if "trade_key" in trades.columns else trades.selectExpr("*", key)
 
 
 def is_valid_trade() -> Column:

@@ -2,7 +2,7 @@
 
 import datetime as dt
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from operator import or_
 
@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from tickloom.features.quotes import with_book_metrics
 from tickloom.functions.time import DAY_MS, day_start_ms, utc_day, within_day
 from tickloom.functions.trades import is_valid_trade
-from tickloom.ingest.repair import Repair
+from tickloom.ingest.archive_index import ArchiveIndex
+from tickloom.ingest.repair import ArchivedDay, Repair
 from tickloom.operators.relational import union_all
 from tickloom.schemas import FEEDS, SERIES
 from tickloom.session import concurrently
 from tickloom.sources.lake import PARTITION, PARTITION_SCHEMA, Lake
+from tickloom.sources.scope import EVERYTHING, Part
 from tickloom.sources.store import Tables, empty_table
 from tickloom.venues import DEFAULT_DIALECT, DIALECTS, Dialect, per_dialect
 
@@ -37,11 +39,15 @@ _REFINEMENTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 
 @dataclass(frozen=True)
-class ClosingDay:
-    """The day to close: the ``requested`` one if it is over, or else the newest whose archives each venue has out."""
+class ClosingDay(Part):
+    """The day to close: the ``requested`` one if it is over, or else the newest whose archives each venue has out.
+
+    As a part of a feed it is the rows of that day, or with ``and_earlier`` all up to its end.
+    """
 
     today: dt.date
     requested: dt.date | None = None
+    and_earlier: bool = False
 
     def at(self, dialect: Dialect) -> dt.date:
         """The day for one venue."""
@@ -59,32 +65,29 @@ class ClosingDay:
         """The day of each row's venue."""
         return F.expr(per_dialect(lambda dialect: f"DATE '{self.at(dialect)}'"))
 
-    def select(self, rows: DataFrame, *, and_earlier: bool = False) -> DataFrame:
+    def select(self, rows: DataFrame) -> DataFrame:
         """The rows of a feed on their venue's day. The plain time ranges let the scan skip the other days."""
-        if and_earlier:
+        if self.and_earlier:
             end = day_start_ms(self.dates[-1]) + DAY_MS
             return rows.where((F.col("timestamp") < end) & (utc_day("timestamp") <= self.date))
         on_any_day = reduce(or_, (within_day("timestamp", date) for date in self.dates))
         return rows.where(on_any_day & (utc_day("timestamp") == self.date))
 
 
-def export_feed(
-    tables: Tables, lake: Lake, feed: str, *, day: ClosingDay | None = None, catch_up: bool = False, **how: bool
-) -> DataFrame:
-    """Write a feed to the lake: all of it, one ``day``, or with ``catch_up`` everything up to that day.
+def export_feed(tables: Tables, lake: Lake, feed: str, part: Part = EVERYTHING, **how: bool) -> DataFrame:
+    """Write a feed to the lake: all of it, or a ``part`` that consists of whole days.
 
     Books gain their metrics and invalid trades are dropped. ``how`` goes to ``Lake.write``, whose list of the written
     partitions is returned with their ``feed``.
     """
-    rows = day.select(tables.table(feed), and_earlier=catch_up) if day else tables.table(feed)
+    rows = tables.table(feed, part)
     rows = _REFINEMENTS[feed](rows) if feed in _REFINEMENTS else rows
-    written = lake.write(feed, rows, dates=day.dates if day and not catch_up else None, **how)
-    return written.withColumn("feed", F.lit(feed))
+    return lake.write(feed, rows, **how).withColumn("feed", F.lit(feed))
 
 
-def consolidate(tables: Tables, lake: Lake, *, day: ClosingDay | None = None, **how: bool) -> DataFrame:
+def consolidate(tables: Tables, lake: Lake, part: Part = EVERYTHING, **how: bool) -> DataFrame:
     """``export_feed`` for every stored feed. Unless told otherwise, days that the lake has already are skipped."""
-    exports = (partial(export_feed, tables, lake, feed, day=day, **how) for feed in FEEDS if tables.has(feed))
+    exports = (partial(export_feed, tables, lake, feed, part, **how) for feed in FEEDS if tables.has(feed))
     return union_all([empty_table(lake.spark, f"feed STRING, {PARTITION_SCHEMA}"), *concurrently(lake.spark, *exports)])
 
 
@@ -111,29 +114,27 @@ def export_finished_days(tables: Tables, lake: Lake, day: ClosingDay, catch_up:
 
     Returns the inventory of the partitions written, with ``run_no`` 1 for the first step and 2 for the second.
     """
-    runs = [consolidate(tables, lake, day=day).withColumn("run_no", F.lit(1))]
+    runs = [consolidate(tables, lake, day).withColumn("run_no", F.lit(1))]
     if catch_up:
-        runs.append(consolidate(tables, lake, day=day, catch_up=True).withColumn("run_no", F.lit(2)))
+        runs.append(consolidate(tables, lake, replace(day, and_earlier=True)).withColumn("run_no", F.lit(2)))
     written = union_all(runs)
     dates = written.agg(F.collect_set("lake_date")).first()[0]
     return written.join(lake_inventory(lake).where(F.col("lake_date").isin(dates)), ["feed", *PARTITION])
 
 
-def close_day(repair: Repair, lake: Lake, day: ClosingDay) -> DataFrame:
+def close_day(repair: Repair, lake: Lake, day: ClosingDay, index: ArchiveIndex) -> DataFrame:
     """Repair the day, export it, and report its partitions with the number of rows that came from repairs.
 
     Both stages skip what is done, so after a stop the same call finishes the work. A partition of the day that was
     exported before, unfinished or unrepaired, is replaced.
     """
     archived_on_day = F.col("archive_date").isin(day.dates) & (F.col("archive_date") == day.date)
-    concurrently(lake.spark, partial(repair.trades, archived_on_day), partial(repair.mark_prices, archived_on_day))
-    consolidate(repair.store, lake, day=day, refresh=True)
+    archived = ArchivedDay(archived_on_day, day, index)
+    concurrently(lake.spark, partial(repair.trades, archived), partial(repair.mark_prices, archived))
+    consolidate(repair.store, lake, day, refresh=True)
 
     row = ["seq", "timestamp", *SERIES]
-    closed = union_all(
-        lake.table(feed).where(F.col("lake_date") == day.date).selectExpr(f"'{feed}' AS feed", *row, "lake_date")
-        for feed in FEEDS
-    )
+    closed = union_all(lake.table(feed, day).selectExpr(f"'{feed}' AS feed", *row, "lake_date") for feed in FEEDS)
     patched = union_all(
         repair.patches(feed).where(archived_on_day).selectExpr(f"'{feed}' AS feed", *row, "true AS patched")
         for feed in ("trades", "mark_price")

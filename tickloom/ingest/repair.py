@@ -11,15 +11,24 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.trades import with_trade_key
+from tickloom.ingest.archive_index import IDENTITIES, ArchiveIndex
 from tickloom.ingest.archives import official_mark_prices, official_trades
-from tickloom.operators.relational import first_per_key, lookup, union_all
+from tickloom.operators.relational import first_per_key, having, lookup
 from tickloom.schemas import INSTRUMENT, SERIES, TABLES
 from tickloom.session import materialize
 from tickloom.sources import files
-from tickloom.sources.lake import with_empty_names
+from tickloom.sources.day_store import DayStore
+from tickloom.sources.days import with_empty_names
+from tickloom.sources.scope import EVERYTHING, Part
 from tickloom.sources.store import Store, empty_table, table_or_empty
 
 _PATCH_PARTITION = ("archive_date", "symbol")
+# Whether a stored day's mark admits any key from ``low`` to ``high``.
+_MAY_HOLD = {
+    "trades": "IF(is_text, text_ids > 0, low <= max_trade_id AND high >= min_trade_id)",
+    "mark_price": "low <= last_timestamp AND high >= first_timestamp",
+}
 
 
 def missing_rows(official: DataFrame, stored: DataFrame, keys: tuple[str, ...], identity: str) -> DataFrame:
@@ -34,38 +43,76 @@ def missing_rows(official: DataFrame, stored: DataFrame, keys: tuple[str, ...],
     return official.join(present.hint("merge"), [identity, *keys], "left_anti")
 
 
+def _keyed(rows: DataFrame) -> DataFrame:
+    return with_trade_key(rows) if "trade_id" in rows.columns else rows
+
+
+@dataclass(frozen=True, eq=False)
+class _Holding(Part):
+    """The stored rows that may be the same as some of a table's materialized ``official`` ones."""
+
+    table: str
+    official: DataFrame
+
+    is_whole_days = False
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        return having(_keyed(rows), self.official, IDENTITIES[self.table][0]).select(*rows.columns)
+
+    def narrow(self, marks: DataFrame) -> DataFrame:
+        key, series = IDENTITIES[self.table][0], [name for name in SERIES if name in IDENTITIES[self.table]]
+        ranges = self.official.groupBy(*series, F.expr(f"{key} < 0 AS is_text"))
+        ranges = ranges.agg(F.expr(f"min({key}) AS low"), F.expr(f"max({key}) AS high"))
+        return marks.join(ranges, series).where(_MAY_HOLD[self.table])
+
+
+@dataclass(frozen=True)
+class ArchivedDay:
+    """One day to repair: its condition on archive lines, where its rows are usually stored, and the archives' index."""
+
+    of_lines: Column
+    stored: Part
+    index: ArchiveIndex
+
+
 @dataclass(frozen=True)
 class Repair:
-    """Repairs of ``store`` from ``archive_lines``, staged under ``{patch_root}/{table}/run=…/{date}/{symbol}``."""
+    """Repairs of ``store`` from ``archive_lines``, staged under ``{patch_root}/{table}/run=…/{date}/{symbol}``.
 
-    store: Store
+    Given a ``day``, a repair adds only the rows whose first line is of that day, and parses no other lines. It opens
+    the day's own stored rows, and of other days only those whose bounds admit a row that is still unaccounted for.
+    """
+
+    store: Store | DayStore
     archive_lines: DataFrame
     patch_root: str
 
-    def trades(self, scope: Column | None = None) -> DataFrame:
-        """Add and return the official trades whose id the series lacks, each as its first line has it.
-
-        ``scope`` keeps those whose first line meets a condition, such as lying in one day's archive. Only those lines
-        are parsed; the others are merely searched for the few missing ids, in case one of them comes earlier.
-        """
-        lines, trade = self.archive_lines, ["trade_id", *SERIES]
-        official = first_per_key(official_trades(lines if scope is None else lines.where(scope)), trade, ["line_id"])
-        missing = missing_rows(materialize(official), table_or_empty(self.store, "trades"), SERIES, "trade_id")
-        if scope is not None:
-            missing = materialize(missing)
-            last_line = missing.agg(F.max("line_id")).first()[0]
-            others = lines.where(~scope.eqNullSafe(True) & (F.col("line_id") < last_line))
-            rivals = official_trades(others, missing).withColumn("elsewhere", F.lit(True))
-            missing = first_per_key(union_all([missing, rivals]), trade, ["line_id"]).where("elsewhere IS NULL")
+    def trades(self, day: ArchivedDay | None = None) -> DataFrame:
+        """Add and return the official trades whose id the series lacks, each as its first line has it."""
+        official = materialize(first_per_key(official_trades(self._lines(day)), ["trade_id", *SERIES], ["line_id"]))
+        stored = table_or_empty(self.store, "trades", day.stored if day else EVERYTHING)
+        missing = missing_rows(official, stored, SERIES, "trade_id")
+        if day:
+            missing = self._missing_everywhere("trades", missing, day)
         return self._add("trades", missing.selectExpr(*official.columns, "bigint(NULL) AS trade_sequence"), "trade_id")
 
-    def mark_prices(self, scope: Column | None = None) -> DataFrame:
+    def mark_prices(self, day: ArchivedDay | None = None) -> DataFrame:
         """Add and return the candle closes at whose exact millisecond the instrument has no mark price."""
-        official = official_mark_prices(self.archive_lines)
-        official = materialize(official if scope is None else official.where(scope))
-        missing = missing_rows(official, table_or_empty(self.store, "mark_price"), INSTRUMENT, "timestamp")
+        official = official_mark_prices(self._lines(day))
+        if day:
+            return self._add("mark_price", self._missing_everywhere("mark_price", official, day), "timestamp")
+        missing = missing_rows(materialize(official), table_or_empty(self.store, "mark_price"), INSTRUMENT, "timestamp")
         return self._add("mark_price", missing, "timestamp")
 
+    def _lines(self, day: ArchivedDay | None) -> DataFrame:
+        return self.archive_lines.where(day.of_lines) if day else self.archive_lines
+
+    def _missing_everywhere(self, table: str, official: DataFrame, day: ArchivedDay) -> DataFrame:
+        """Those of a day's ``official`` rows that are neither stored on any day nor archived earlier on another."""
+        official, identity = materialize(_keyed(official)), list(IDENTITIES[table])
+        present = _keyed(table_or_empty(self.store, table, _Holding(table, official))).select(*identity).distinct()
+        return day.index.first_recorded(table, official, day.of_lines).join(present, identity, "left_anti")
+
     def patches(self, table: str) -> DataFrame:
         """The rows that all repairs so far have staged for a table."""
         return self._staged(table, f"{self.patch_root}/{table}")
@@ -78,7 +125,7 @@ class Repair:
     def _add(self, table: str, missing: DataFrame, identity: str) -> DataFrame:
         # Repaired rows count down from below every seq in use, which a loader that keeps counting up can never reach.
         # Parquet's statistics let the scan skip every file without a negative one.
-        lowest_seq = table_or_empty(self.store, table).where("seq < 0").agg(F.min("seq")).first()[0] or 0
+        lowest_seq = self.store.bounds(table).where("min_seq < 0").agg(F.min("min_seq")).first()[0] or 0
         patch = (
             missing.hint("rebalance", *_PATCH_PARTITION)
             .sortWithinPartitions(*_PATCH_PARTITION, F.desc("line_id"), F.desc(identity))

@@ -1,6 +1,6 @@
 """Ready-made jobs. Each takes ``(spark, data_dir)`` and returns its result as a DataFrame.
 
-``data_dir`` holds the input tables. For market data it may also be a daily lake or the store loader's output, and
+``data_dir`` holds the input tables. For market data it may also be a lake, a compacted store or the loader's output.
 ``scope`` limits a job to some venues, symbols or days. Jobs that write do so under ``output``, by default a new folder
 inside ``spark.checkpoint.dir``. Those that maintain tables resume when given the same ``output`` again. No job changes
 ``data_dir``.

@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.time import utc_day
 from tickloom.ingest import archives, audit, payloads
+from tickloom.ingest.archive_index import ArchiveIndex
 from tickloom.ingest.consolidate import ClosingDay, close_day, consolidate, export_finished_days, lake_inventory
 from tickloom.ingest.messages import decode_messages, encode_payloads
 from tickloom.ingest.repair import Repair
 from tickloom.operators.relational import first_per_key, top_k, union_all
 from tickloom.schemas import FEEDS, SERIES
 from tickloom.session import materialize, spread, workspace
+from tickloom.sources.day_store import DayStore
 from tickloom.sources.feeds import open_feeds
 from tickloom.sources.lake import Lake
 from tickloom.sources.scope import EVERYTHING, Scope, Slice
 from tickloom.sources.store import Store, Tables
-from tickloom.sources.zip_archives import open_archives
+from tickloom.sources.zip_archives import Dates, open_archives
 
 # What ``table_slice`` reads unless told otherwise: a day of the busiest swap, and a range of its spot market's ids.
 DEFAULT_SLICES = (
@@ -94,11 +96,12 @@ def table_slice(
 ) -> DataFrame:
     """Stored rows of one series over a time or trade id range, unchanged, for each of the ``slices``.
 
-    By default all columns are read but the receive time and the venue's trade counter.
+    By default all columns are read but the receive time and the venue's trade counter. In a lake or a compacted store,
+    only the days whose bounds overlap a slice are opened, and its range reaches their files.
     """
-    rows = open_feeds(spark, data_dir).table(table)
-    columns = columns or rows.drop("local_timestamp", "trade_sequence").columns
-    return union_all(each.select(rows).select(F.lit(each.kind).alias("range_kind"), *columns) for each in slices)
+    feeds = open_feeds(spark, data_dir)
+    rows = union_all(feeds.table(table, each).select(F.lit(each.kind).alias("range_kind"), "*") for each in slices)
+    return rows.select("range_kind", *columns) if columns else rows.drop("local_timestamp", "trade_sequence")
 
 
 def dedup_trades(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
@@ -108,9 +111,18 @@ def dedup_trades(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING)
     return first_per_key(trades, ["trade_id", *SERIES], ["timestamp", "seq"], count_as="copies")
 
 
-def _repair_of_working_copy(spark: SparkSession, data_dir: str, output: str, venues: Names, symbols: Names) -> Repair:
-    store = Store(spark, f"{output}/store", base=open_feeds(spark, data_dir))
-    return Repair(store, open_archives(spark, data_dir, Scope(venues, symbols)), f"{output}/patches")
+def _store_to_repair(spark: SparkSession, data_dir: str, output: str) -> Store | DayStore:
+    """The compacted store at ``output`` if there is one, or else a working copy there of the feeds in ``data_dir``."""
+    if DayStore.is_at(spark, output):
+        return DayStore(spark, output)
+    return Store(spark, f"{output}/store", base=open_feeds(spark, data_dir))
+
+
+def _repair_of_working_copy(
+    spark: SparkSession, data_dir: str, output: str, venues: Names, symbols: Names, dates: Dates = None
+) -> Repair:
+    lines = open_archives(spark, data_dir, Scope(venues, symbols), dates)
+    return Repair(_store_to_repair(spark, data_dir, output), lines, f"{output}/patches")
 
 
 def trade_gap_repair(
@@ -146,7 +158,7 @@ def daily_consolidate(
 
 
 def _newest_trading_day(tables: Tables) -> dt.date:
-    newest = tables.table("trades").agg(F.max("timestamp").alias("timestamp"))
+    newest = tables.bounds("trades").agg(F.max("last_timestamp").alias("timestamp"))
     return newest.select(utc_day("timestamp")).first()[0] or dt.datetime.now(dt.UTC).date()
 
 
@@ -185,12 +197,15 @@ def nightly_close(
     """Repair one day in a working copy of the store under ``output``, export it to the ``lake``, and list it.
 
     The day is ``date``, or else the last one whose archives are out. ``today`` defaults to the newest trade's day,
-    which takes a scan of all trade times; a scheduler should pass it.
+    which on plain raw tables takes a scan of all trade times. If ``output`` is a compacted store, that itself is
+    repaired. An index of the archives is kept there too, so that later nights parse only new files and their own day.
     """
     output = workspace(spark, output)
-    repair = _repair_of_working_copy(spark, data_dir, output, venues, symbols)
-    day = ClosingDay(today or _newest_trading_day(repair.store), date)
-    closed = close_day(repair, Lake(spark, lake or f"{output}/lake"), day)
+    day = ClosingDay(today or _newest_trading_day(_store_to_repair(spark, data_dir, output)), date)
+    index = ArchiveIndex(spark, f"{output}/archive_index")
+    index.catch_up(data_dir)
+    repair = _repair_of_working_copy(spark, data_dir, output, venues, symbols, day.dates)
+    closed = close_day(repair, Lake(spark, lake or f"{output}/lake"), day, index)
     return closed.select("feed", *SERIES, "lake_date", "row_count", "patched_rows", "first_timestamp", "last_timestamp")
 
 

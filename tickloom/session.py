@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 from urllib.parse import urlparse
 
@@ -16,6 +17,8 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.sources.files import OwnFolders
+
 T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -41,6 +44,7 @@ SESSION_DEFAULTS = {
 }
 
 _folder_lock = threading.Lock()
+_steps: ContextVar[OwnFolders | None] = ContextVar("stored steps", default=None)
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -111,12 +115,25 @@ def store(rows: DataFrame) -> DataFrame:
     The shuffle files that led to it are of no further use, so Spark is told to free them at once.
     """
     spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    folder = (_steps.get() or OwnFolders()).new_name(shared_folder(spark))
     with defaulting_to(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def store_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """``store`` what ``build`` returns, and then free the tables that it stored on the way."""
+    steps = OwnFolders()
+    outer = _steps.set(steps)
+    try:
+        rows = build()
+    finally:
+        _steps.reset(outer)
+    result = store(rows)
+    steps.remove(result.sparkSession, lambda _: True)
+    return result
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many tasks the session uses after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

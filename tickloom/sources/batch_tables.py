@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.relational import having, lookup, union_all
+from tickloom.session import materialize
 from tickloom.sources import files
 from tickloom.sources.store import bloom_filter, conform, empty_table
 
@@ -135,16 +136,25 @@ class MergedTable:
         self.schema, self._key, self._merge = schema, key, merge
         self._tiers = [AppendTable(spark, f"{root}/tier={tier}", schema) for tier in range(_TIERS)]
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch. What is merged away stays for another ``MERGE_EVERY`` batches, for replays and slow readers."""
-        self._tiers[0].write(rows, batch_id)
+    def _write_sorted(self, tier: AppendTable, rows: DataFrame, number: int) -> None:
+        tier.write(materialize(rows).orderBy(self._key), number, bloom_filter(self._key))
+
+    def write(self, rows: DataFrame, batch_id: int, searchable: bool = False) -> None:
+        """Add a batch; a large one is worth making ``searchable`` like a merged folder.
+
+        What is merged away stays for another ``MERGE_EVERY`` batches, for replays and slow readers.
+        """
+        if searchable:
+            self._write_sorted(self._tiers[0], rows, batch_id)
+        else:
+            self._tiers[0].write(rows, batch_id)
         done = batch_id + 1
         for lower, upper in itertools.pairwise(self._tiers):
             if done % MERGE_EVERY:
                 break
-            merged = self._merge(lower.batches(range(done - MERGE_EVERY, done)).drop("batch")).orderBy(self._key)
+            merged = self._merge(lower.batches(range(done - MERGE_EVERY, done)).drop("batch"))
             done //= MERGE_EVERY
-            upper.write(merged, done - 1, bloom_filter(self._key))
+            self._write_sorted(upper, merged, done - 1)
         for tier, needed in zip(self._tiers, tier_folders(max(batch_id - MERGE_EVERY, 0))):
             tier.free(lambda number, first=needed.start: number < first)
 
@@ -157,9 +167,10 @@ class MergedTable:
         """The partial results that a batch finds, also when it is being replayed."""
         return self._load(tier_folders(batch_id))
 
-    def search(self, wanted: DataFrame, batch_id: int) -> DataFrame:
-        """Those of the partial results ``before`` a batch whose key is ``wanted``."""
-        return having(self.before(batch_id), wanted, self._key) if batch_id else self.before(0)
+    def search(self, wanted: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """The partial results whose key is ``wanted``, of all batches or of those ``before`` one."""
+        rows = self.partials() if batch_id is None else self.before(batch_id)
+        return rows if batch_id == 0 else having(rows, wanted, self._key)
 
     def partials(self) -> DataFrame:
         """The partial results of all batches. The merges that the last one set off may not have ended yet."""

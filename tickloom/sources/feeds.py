@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.schemas import RECORD_FIELDS
 from tickloom.sources import files
+from tickloom.sources.day_store import DayStore
 from tickloom.sources.ingested import IngestedStore
-from tickloom.sources.lake import Lake, is_lake
-from tickloom.sources.scope import EVERYTHING, Scope
+from tickloom.sources.lake import Lake
+from tickloom.sources.scope import EVERYTHING, Part, Scope
 from tickloom.sources.store import Store, Tables
 
 
@@ -24,14 +25,21 @@ class ScopedFeeds:
         """Whether the underlying table exists."""
         return self.tables.has(name)
 
-    def table(self, name: str) -> DataFrame:
-        """The feed's rows in scope."""
-        return self.scope.select(self.tables.table(name))
+    def table(self, name: str, part: Part = EVERYTHING) -> DataFrame:
+        """The feed's rows in scope, or those of a ``part`` of it."""
+        if part == EVERYTHING:
+            return self.tables.table(name, self.scope)
+        return self.scope.select(self.tables.table(name, part))
+
+    def bounds(self, name: str) -> DataFrame:
+        """Those of the whole feed, whatever the scope."""
+        return self.tables.bounds(name)
 
 
 def open_feeds(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> Tables:
-    """The feeds in a daily lake, a loader's store or a folder of raw tables. A lake picks its days by their folders."""
-    if is_lake(spark, root):
-        return ScopedFeeds(spark, Lake(spark, root, scope.days, scope.date), Scope(scope.venues, scope.symbols))
+    """The feeds in a daily lake, a compacted store, a loader's output or a folder of raw tables."""
+    for layout in (Lake, DayStore):
+        if layout.is_at(spark, root):
+            return ScopedFeeds(spark, layout(spark, root), scope)
     from_loader = not RECORD_FIELDS.keys().isdisjoint(files.children(spark, root))
     return ScopedFeeds(spark, Store(spark, root, base=IngestedStore(spark, root) if from_loader else None), scope)

@@ -1,18 +1,14 @@
 """Folder operations on whichever file system a path names, through Spark's own Hadoop client."""
 
-import itertools
 import re
 import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
 # The fixed columns of Spark's ``binaryFile`` source, which reads a file's content only if that column is used.
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
-_PARALLEL_RENAMES = 32
-
 
 def _resolve(spark: SparkSession, path: str):
     context = spark.sparkContext
@@ -58,10 +54,6 @@ def _move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not rename {source} to {destination}")
 
 
-def _hidden_sibling(folder: str, purpose: str) -> str:
-    return f"{folder.rsplit('/', 1)[0]}/_{purpose}-{uuid.uuid4().hex}"
-
-
 def publish(spark: SparkSession, folder: str, write: Callable[[str], None]) -> bool:
     """Create ``folder`` whole or not at all. If it exists already, leave it alone and return false.
 
@@ -69,18 +61,23 @@ def publish(spark: SparkSession, folder: str, write: Callable[[str], None]) -> b
     """
     if exists(spark, folder):
         return False
-    draft = _hidden_sibling(folder, "draft")
+    draft = f"{folder.rsplit('/', 1)[0]}/_draft-{uuid.uuid4().hex}"
     write(draft)
     _move(spark, draft, folder)
     return True
 
 
 class OwnFolders:
-    """Publishes folders and remembers which it made. Those, and no others, it can remove again."""
+    """Makes folders and remembers them. Those, and no others, it can remove again."""
 
     def __init__(self):
         self._made: set[str] = set()
 
+    def new_name(self, parent: str) -> str:
+        """A folder in ``parent`` that cannot exist yet, for the caller to fill."""
+        self._made.add(folder := f"{parent}/table-{uuid.uuid4().hex}")
+        return folder
+
     def publish(self, spark: SparkSession, folder: str, write: Callable[[str], None]) -> bool:
         """As the function ``publish``."""
         if is_new := publish(spark, folder, write):
@@ -93,34 +90,3 @@ class OwnFolders:
             file_system, resolved = _resolve(spark, folder)
             file_system.delete(resolved, True)
             self._made.remove(folder)
-
-
-def publish_partitions(
-    spark: SparkSession, table: str, depth: int, write: Callable[[str], None], *, replace: bool = False
-) -> None:
-    """Like ``publish``, for each of the partitions that ``write`` puts ``depth`` folders deep.
-
-    With ``replace``, a partition that exists gives way, and is kept in a hidden ``_replaced-…`` sibling of the table.
-    No data is copied, and the folders of each level are renamed side by side.
-    """
-    draft, replaced = _hidden_sibling(table, "draft"), _hidden_sibling(table, "replaced")
-
-    def merge(branch: str) -> list[str]:
-        """Move a folder into place if it can go as a whole, or else return its subfolders."""
-        levels = branch.count("/")
-        if levels and not exists(spark, table + branch):
-            _move(spark, draft + branch, table + branch)
-        elif levels < depth:
-            return [f"{branch}/{name}" for name in children(spark, draft + branch)]
-        elif replace:
-            _move(spark, table + branch, replaced + branch)
-            _move(spark, draft + branch, table + branch)
-        return []
-
-    write(draft)
-    branches = [""]
-    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-        while branches:
-            branches = list(itertools.chain.from_iterable(pool.map(merge, branches)))
-    file_system, own_draft = _resolve(spark, draft)
-    file_system.delete(own_draft, True)

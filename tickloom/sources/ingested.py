@@ -1,5 +1,6 @@
 """The typed tables that the store loader fills from the message bus, one per feed and market."""
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,7 +11,8 @@ from tickloom.operators.relational import union_all
 from tickloom.schemas import RECORD_FIELDS, TABLES, ddl
 from tickloom.sources import files
 from tickloom.sources.batch_tables import AppendTable
-from tickloom.sources.store import conform, empty_table
+from tickloom.sources.scope import EVERYTHING, Part
+from tickloom.sources.store import ROW_BOUNDS, conform, empty_table
 
 
 @dataclass(frozen=True)
@@ -41,20 +43,30 @@ class IngestedStore:
         schema = "target_table STRING, exchange_id STRING, status STRING, row_count BIGINT"
         return AppendTable(self.spark, f"{self.root}/report", schema)
 
-    def _markets(self, feed: str) -> list[str]:
-        stored = set(files.children(self.spark, self.root)) & set(RECORD_FIELDS)
-        return sorted(name.removeprefix(f"{feed}_") for name in stored if name.startswith(f"{feed}_"))
+    def markets(self, feed: str) -> dict[str, AppendTable]:
+        """The tables of a feed by their market."""
+        prefix = f"{feed}_"
+        return {name.removeprefix(prefix): table for name, table in self._records.items() if name.startswith(prefix)}
 
     def has(self, name: str) -> bool:
         """Whether any market of the feed has been stored."""
-        return bool(self._markets(name))
-
-    def table(self, name: str) -> DataFrame:
-        """Both markets of a feed, in the raw table's schema."""
-        nothing = empty_table(self.spark, TABLES[name])
-        markets = []
-        for market in self._markets(name):
-            rows = self.records(f"{name}_{market}").read().withColumnRenamed("msg_id", "seq")
+        return any(files.exists(self.spark, table.root) for table in self.markets(name).values())
+
+    def batches(self, feed: str, chosen: Mapping[str, Iterable[int]] | None = None) -> DataFrame:
+        """All batches of a feed, or those ``chosen`` per market, in the raw table's schema and with their ``batch``."""
+        schema = f"{TABLES[feed]}, batch BIGINT"
+        nothing, markets = empty_table(self.spark, schema), []
+        for market, table in self.markets(feed).items():
+            rows = table.history() if chosen is None else table.batches(chosen[market])
+            rows = rows.withColumns({"seq": F.col("msg_id"), "mkt_type": F.lit(market)})
             absent = {column: F.lit(None) for column in nothing.columns if column not in rows.columns}
-            markets.append(conform(rows.withColumns({**absent, "mkt_type": F.lit(market)}), TABLES[name]))
+            markets.append(conform(rows.withColumns(absent), schema))
         return union_all([nothing, *markets])
+
+    def table(self, name: str, part: Part = EVERYTHING) -> DataFrame:
+        """Both markets of a feed, or a ``part`` of them."""
+        return part.select(self.batches(name).drop("batch"))
+
+    def bounds(self, name: str) -> DataFrame:
+        """See ``Tables``."""
+        return self.table(name).selectExpr(*ROW_BOUNDS)

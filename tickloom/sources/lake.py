@@ -1,140 +1,57 @@
-"""The daily lake: time-sorted Parquet files in one folder per feed, venue, market, symbol and UTC day."""
+"""The daily lake that research reads: the feeds by series and UTC day, with book metrics worked out beforehand."""
 
 import datetime as dt
-from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tickloom.functions.book import TOP_COLUMNS
-from tickloom.functions.time import utc_day
-from tickloom.operators.relational import lookup, top_k
 from tickloom.operators.running import number_rows
 from tickloom.operators.timeline import BY_SERIES
-from tickloom.schemas import SERIES, TABLES
-from tickloom.session import materialize_counted, shuffle_tasks
-from tickloom.sources import files
-from tickloom.sources.store import empty_table
+from tickloom.schemas import TABLES
+from tickloom.sources.days import DayFolders
+from tickloom.sources.scope import Part, Scope
 
 PARTITION = ("exchange_id", "mkt_type", "symbol", "lake_date")
 PARTITION_SCHEMA = "exchange_id STRING, mkt_type STRING, symbol STRING, lake_date DATE"
 BOOK_METRICS = ("micro_price", "spread", "mid_price", "sim_buy_price_avg", "buy_impact_bps", *TOP_COLUMNS)
 
-_FEED_PREFIX = "feed="
-_SERIES_BUCKETS = 4_096
-
-
-def lake_schema(feed: str) -> str:
-    """The raw table's columns, plus what the lake adds."""
-    metrics = [f"{name} DOUBLE" for name in BOOK_METRICS] if feed == "orderbook" else []
-    return ", ".join([TABLES[feed], *metrics, "lake_date DATE"])
-
-
-def is_lake(spark: SparkSession, root: str) -> bool:
-    """Whether ``root`` holds any feed in the lake's layout."""
-    return any(name.startswith(_FEED_PREFIX) for name in files.children(spark, root))
-
-
-def with_empty_names(rows: DataFrame) -> DataFrame:
-    """Undo Spark's habit of reading an empty partition value as null; the names of a series never are."""
-    return rows.fillna("", list(SERIES))
-
-
-def most_recent(partitions: DataFrame, days: int) -> DataFrame:
-    """Each series' last ``days`` days that exist; they need not be adjacent or the same for all series."""
-    return top_k(partitions, SERIES, [F.desc("lake_date")], days, "_age").drop("_age")
-
-
-def _contents(rows: DataFrame) -> DataFrame:
-    """Per partition, its number of rows and a checksum of which they are."""
-    return rows.groupBy(*PARTITION).agg(F.expr("count(*) AS _rows"), F.expr("bit_xor(xxhash64(seq)) AS _checksum"))
-
 
 @dataclass(frozen=True)
-class Lake:
+class Lake(DayFolders):
     """The lake under ``root``. Reads cover one ``date``, or each series' last ``days`` days, or with neither all."""
 
-    spark: SparkSession
-    root: str
     days: int = 0
     date: dt.date | None = None
-    rows_per_file: int = 500_000
 
-    def path(self, feed: str) -> str:
-        """The folder of one feed."""
-        return f"{self.root}/{_FEED_PREFIX}{feed}"
+    FEED_PREFIX = "feed="
+    DAY = "lake_date"
 
-    def has(self, name: str) -> bool:
-        """Whether any day of the feed has been written."""
-        return bool(files.children(self.spark, self.path(name)))
+    def schema(self, feed: str) -> str:
+        """The raw table's columns, plus what the lake adds."""
+        metrics = [f"{name} DOUBLE" for name in BOOK_METRICS] if feed == "orderbook" else []
+        return ", ".join([TABLES[feed], *metrics, "lake_date DATE"])
 
     def partitions(self, feed: str) -> DataFrame:
-        """The series and days that exist, found from file names alone."""
-        if not self.has(feed):
-            return empty_table(self.spark, PARTITION_SCHEMA)
-        listing = self.spark.read.format("binaryFile").schema(f"{files.BINARY_FILE_SCHEMA}, {PARTITION_SCHEMA}")
-        return with_empty_names(listing.load(self.path(feed))).select(*PARTITION).distinct()
-
-    def table(self, name: str) -> DataFrame:
-        """The chosen days of a feed, or no rows if there are none. The folders of other days are pruned."""
-        nothing = empty_table(self.spark, lake_schema(name))
-        if not self.has(name):
-            return nothing
-        rows = with_empty_names(self.spark.read.schema(lake_schema(name)).parquet(self.path(name)))
-        rows = rows.select(*nothing.columns)
-        if self.date:
-            return rows.where(F.col("lake_date") == self.date)
-        return self._recent(name, rows) if self.days else rows
+        """The series and days that exist."""
+        return self.marks(feed).select(*PARTITION)
 
-    def _recent(self, feed: str, rows: DataFrame) -> DataFrame:
-        """Only literals prune folders, so the first chosen day is listed for a fixed number of buckets of series."""
-        chosen, counts = materialize_counted(most_recent(self.partitions(feed), self.days), rows="true")
-        bucket = F.pmod(F.xxhash64(*SERIES), F.lit(_SERIES_BUCKETS)).cast("int")
-        first_days = dict(chosen.groupBy(bucket).agg(F.unix_date(F.min("lake_date"))).collect())
-        listed = ",".join(str(first_days.get(number, 0)) for number in range(_SERIES_BUCKETS))
-        pruned = rows.where(F.unix_date("lake_date") >= F.split(F.lit(listed), ",").cast("array<int>")[bucket])
-        return lookup(pruned, chosen, PARTITION, "left_semi", table_rows=counts["rows"]).select(*rows.columns)
+    def table(self, name: str, part: Part | None = None) -> DataFrame:
+        """The chosen days of a feed, or else the given ``part`` of it."""
+        return super().table(name, part or Scope(date=self.date, days=self.days))
 
     def numbered(self, feed: str) -> DataFrame:
         """The chosen days of a feed, with each series' rows numbered from 0 in time order in ``row_no``."""
         return number_rows(self.table(feed), BY_SERIES)
 
-    def write(
-        self,
-        feed: str,
-        rows: DataFrame,
-        *,
-        overwrite: bool = False,
-        refresh: bool = False,
-        dates: Collection[dt.date] | None = None,
-    ) -> DataFrame:
-        """Add the series-days in ``rows``, and return the partitions that were written.
+    def write(self, feed: str, rows: DataFrame, *, overwrite: bool = False, refresh: bool = False) -> DataFrame:
+        """Add the series-days in ``rows``, all at once or not at all, and return the partitions that were written.
 
         Those that exist already are skipped, or replaced with ``overwrite``, or with ``refresh`` replaced if their
-        rows are not the same. Naming the ``dates`` that ``rows`` covers spares looking at the rest of the lake. Each
-        day is moved into place as a whole, and a replaced one is set aside rather than deleted. A large day is spread
-        over several files, each sorted by time.
+        rows are not the same. That is decided from the marks, without opening the lake's files.
         """
-        rows = rows.withColumn("lake_date", utc_day("timestamp"))
-        planned = _contents(rows)
-        if not overwrite and self.has(feed):
-            present = Lake(self.spark, self.root).table(feed) if refresh else self.partitions(feed)
-            present = present if dates is None else present.where(F.col("lake_date").isin(*dates))
-            present = _contents(present) if refresh else present
-            planned = planned.join(present, present.columns, "left_anti")
-        planned, counts = materialize_counted(planned, rows="true")
-        file_no = F.expr(f"pmod(xxhash64(seq), ceil(_rows / {self.rows_per_file}))")
-        # An explicit task count keeps Spark from merging small days into one task that then creates all their files.
-        writer = (
-            lookup(rows, planned, PARTITION, table_rows=counts["rows"])
-            .repartition(shuffle_tasks(self.spark), *PARTITION, file_no)
-            .select(*empty_table(self.spark, lake_schema(feed)).columns)
-            .sortWithinPartitions(*PARTITION, "timestamp", "seq")
-            .write.partitionBy(*PARTITION)
-            .option("compression", "zstd")
-        )
-        if counts["rows"]:
-            replace = overwrite or refresh
-            files.publish_partitions(self.spark, self.path(feed), len(PARTITION), writer.parquet, replace=replace)
-        return planned.select(*PARTITION)
+        planned = self._described(rows)
+        if not overwrite:
+            same = ["_partition", "row_count", "checksum"] if refresh else ["_partition"]
+            planned = self._named(planned).join(self._named(self.marks(feed)), same, "left_anti").drop("_partition")
+        return self._commit(feed, rows, planned).select(*PARTITION)

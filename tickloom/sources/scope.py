@@ -1,6 +1,7 @@
 """Choosing a part of the data: some instruments and days or some accounts for a job, or one range of one series."""
 
 import datetime as dt
+from abc import ABC, abstractmethod
 from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Literal
@@ -9,14 +10,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.time import utc_day, within_day
-from tickloom.functions.trades import NUMERIC_ID
-from tickloom.operators.relational import lookup
+from tickloom.functions.trades import with_trade_key
+from tickloom.operators.relational import lookup, top_k
 from tickloom.schemas import SERIES
-from tickloom.sources.lake import PARTITION, most_recent
+
+
+class Part(ABC):
+    """A part of a feed. Where feeds are kept by series and day, it tells from their marks which days to open.
+
+    Unless a subclass says otherwise, it ``is_whole_days``: it takes all rows of a series' day or none.
+    """
+
+    is_whole_days = True
+
+    @abstractmethod
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The part's rows among these."""
+
+    def narrow(self, marks: DataFrame) -> DataFrame:
+        """The marks of the days that may hold any of its rows."""
+        return self.select(marks.withColumn("timestamp", F.col("first_timestamp")))
 
 
 @dataclass(frozen=True)
-class Scope:
+class Scope(Part):
     """Some ``venues`` and ``symbols``, on one UTC ``date`` or else on each series' last ``days`` days that have rows.
 
     What is left out is not limited. All but ``days`` are plain comparisons, which reach the scan.
@@ -39,9 +56,9 @@ class Scope:
         if self.date:
             return rows.where(within_day("timestamp", self.date))
         if self.days:
-            dated = rows.withColumn("lake_date", utc_day("timestamp"))
-            chosen = most_recent(dated.select(*PARTITION).distinct(), self.days)
-            return lookup(dated, chosen, PARTITION, "left_semi").select(*rows.columns)
+            dated, day = rows.withColumn("_day", utc_day("timestamp")), [*SERIES, "_day"]
+            chosen = top_k(dated.select(*day).distinct(), SERIES, [F.desc("_day")], self.days, "_age")
+            return lookup(dated, chosen, day, "left_semi").select(*rows.columns)
         return rows
 
 
@@ -56,7 +73,7 @@ def of_accounts(rows: DataFrame, account_ids: AccountIds) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Slice:
+class Slice(Part):
     """One series from ``start`` to ``end``: by ``time`` with the end excluded, or by numeric trade ``id`` with it."""
 
     exchange_id: str
@@ -66,14 +83,26 @@ class Slice:
     start: int
     end: int
 
+    is_whole_days = False
+
     def __post_init__(self):
         if self.kind not in ("time", "id"):
             raise ValueError(f"a slice goes by time or by id, not by {self.kind}")
 
-    def select(self, rows: DataFrame) -> DataFrame:
-        """The matching rows of a feed, unchanged. A trade id that is not a number lies in no range."""
+    def _overlapping(self, rows: DataFrame, least: str, greatest: str) -> DataFrame:
         for name in SERIES:
             rows = rows.where(F.col(name) == getattr(self, name))
         if self.kind == "id":
-            return rows.where(F.expr(NUMERIC_ID).between(self.start, self.end))
-        return rows.where((F.col("timestamp") >= self.start) & (F.col("timestamp") < self.end))
+            return rows.where(f"{greatest} >= {max(self.start, 0)} AND {least} <= {self.end}")
+        return rows.where(f"{greatest} >= {self.start} AND {least} < {self.end}")
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The matching rows of a feed, unchanged. A trade id that is not a number lies in no range."""
+        if self.kind == "id":
+            return self._overlapping(with_trade_key(rows), "trade_key", "trade_key").select(*rows.columns)
+        return self._overlapping(rows, "timestamp", "timestamp")
+
+    def narrow(self, marks: DataFrame) -> DataFrame:
+        """The marks of the series' days whose bounds overlap the range."""
+        bounds = ("min_trade_id", "max_trade_id") if self.kind == "id" else ("first_timestamp", "last_timestamp")
+        return self._overlapping(marks, *bounds)

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from tickloom.operators.relational import union_all
 from tickloom.schemas import TABLES
 from tickloom.sources import files
+from tickloom.sources.scope import EVERYTHING, Part
+
+ROW_BOUNDS = ("seq AS min_seq", "timestamp AS last_timestamp")
 
 
 class Tables(Protocol):
@@ -20,8 +23,11 @@ class Tables(Protocol):
     def has(self, name: str) -> bool:
         """Whether anything has been stored under ``name``."""
 
-    def table(self, name: str) -> DataFrame:
-        """All rows of the table."""
+    def table(self, name: str, part: Part = EVERYTHING) -> DataFrame:
+        """All rows of the table, or a ``part`` of a feed."""
+
+    def bounds(self, name: str) -> DataFrame:
+        """Rows whose least ``min_seq`` and greatest ``last_timestamp`` are the feed's, as few as are at hand."""
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -41,15 +47,14 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
 
 def bloom_filter(column: str) -> dict[str, str]:
     """Parquet options for Bloom filters on ``column`` that stay selective when asked for a thousand values at once."""
-    settings = {f"enabled#{column}": "true", f"fpp#{column}": 1e-5, "adaptive.enabled": "true", "max.bytes": 2**23}
-    return {f"parquet.bloom.filter.{name}": str(value) for name, value in settings.items()}
+    settings = {f"enabled#{column}": "true", f"fpp#{column}": "1e-5"}
+    sized_to_fit = {"adaptive.enabled": "true", "max.bytes": str(2**23), f"candidates.number#{column}": "13"}
+    return {f"parquet.bloom.filter.{name}": value for name, value in (settings | sized_to_fit).items()}
 
 
-def read_stream(spark: SparkSession, path: str, schema: str, max_files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: str, **options: str | int) -> DataFrame:
     """Follow the Parquet files at ``path``, oldest first, including those in ``batch=N`` folders."""
-    reader = spark.readStream.schema(f"{schema}, batch BIGINT")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = spark.readStream.schema(f"{schema}, batch BIGINT").options(**options)
     return reader.parquet(files.as_pattern(path) if files.is_file(spark, path) else path).drop("batch")
 
 
@@ -76,16 +81,26 @@ class Store:
     def _inherits(self, name: str) -> bool:
         return self.base is not None and self.base.has(name)
 
-    def table(self, name: str) -> DataFrame:
-        """All rows of the table, which must exist."""
-        layers = [self.base.table(name)] if self._inherits(name) else []
-        if not layers or files.exists(self.spark, self.path(name)):
-            layers.append(self.spark.read.schema(TABLES[name]).parquet(self.path(name)).drop("batch"))
-        return union_all(layers)
+    def _own_rows(self, name: str) -> DataFrame:
+        return self.spark.read.schema(TABLES[name]).parquet(self.path(name)).drop("batch")
+
+    def table(self, name: str, part: Part = EVERYTHING) -> DataFrame:
+        """All rows of the table, which must exist, or a ``part`` of a feed."""
+        if not self._inherits(name):
+            return part.select(self._own_rows(name))
+        inherited = self.base.table(name, part)
+        has_own = files.exists(self.spark, self.path(name))
+        return part.select(union_all([inherited, self._own_rows(name)])) if has_own else inherited
+
+    def bounds(self, name: str) -> DataFrame:
+        """See ``Tables``."""
+        own = table_or_empty(Store(self.spark, self.root), name).selectExpr(*ROW_BOUNDS)
+        return own.union(self.base.bounds(name)) if self._inherits(name) else own
 
-    def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, max_files_per_batch: int | None = None, **options: str) -> DataFrame:
         """This store's own rows of the table as a stream."""
-        return read_stream(self.spark, self.path(name), TABLES[name], max_files_per_batch)
+        limit = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
+        return read_stream(self.spark, self.path(name), TABLES[name], **limit, **options)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table; columns that are not part of it are dropped."""
@@ -96,6 +111,6 @@ class Store:
         self.append(name, rows.join(table_or_empty(self, name).select(key), key, "left_anti"))
 
 
-def table_or_empty(tables: Tables, name: str) -> DataFrame:
+def table_or_empty(tables: Tables, name: str, part: Part = EVERYTHING) -> DataFrame:
     """The table, or no rows if nothing has been stored in it yet."""
-    return tables.table(name) if tables.has(name) else empty_table(tables.spark, TABLES[name])
+    return tables.table(name, part) if tables.has(name) else empty_table(tables.spark, TABLES[name])

@@ -1,87 +1,107 @@
 """Zipped daily files, as the venues publish them."""
 
-import io
+import datetime as dt
 import itertools
-import zipfile
-from collections.abc import Iterator
-from contextlib import contextmanager
-from urllib.parse import quote
+from collections.abc import Collection, Iterable, Iterator
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.running import number_rows
-from tickloom.operators.timeline import in_sorted_order
+from tickloom.operators.relational import lookup
 from tickloom.schemas import TABLES
-from tickloom.session import materialize, ship_with_tasks, shuffle_tasks
+from tickloom.session import ship_with_tasks, shuffle_tasks, store
+from tickloom.sources import zip_stream
 from tickloom.sources.files import BINARY_FILE_SCHEMA
 from tickloom.sources.scope import EVERYTHING, Scope
 from tickloom.sources.store import Store, conform, empty_table
+from tickloom.sources.zip_stream import unzip_lines
 
 ship_with_tasks(__name__)
+ship_with_tasks(zip_stream.__name__)
 
 # Archives lie in folders named like "exchange_id=basalt/mkt_type=spot/symbol=BTC%2FUSDT/kind=trades/archive_date=...".
 FOLDER_SCHEMA = "exchange_id STRING, mkt_type STRING, symbol STRING, kind STRING, archive_date DATE"
 
-_LINES_PER_PART = 20_000
-_MEMBER_SCHEMA = f"{FOLDER_SCHEMA}, path STRING, file_name STRING, member_no BIGINT"
-# Hadoop's names for file systems that Arrow knows by another.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+Dates = Collection[dt.date] | None
 
+_ZIP_ID = "xxhash64(_metadata.file_path) AS zip_id"
+_ONLY_ZIPS = {"pathGlobFilter": "*.zip"}
+_PARTS = "zip_id BIGINT, member_no BIGINT, file_name STRING, lines_before BIGINT, lines ARRAY<STRING>"
+# How many bits of a line's id number the files of a day, and the lines of a file.
+_FILE_BITS, _LINE_BITS = 17, 30
 
-@contextmanager
-def _opened(path: str) -> Iterator[zipfile.ZipFile]:
-    scheme, location = path.split(":", 1)
-    file_system, inner = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(location, safe='/:@')}")
-    with file_system.open_input_file(inner) as source, zipfile.ZipFile(source) as archive:
-        yield archive
 
-
-def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rejoin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the line feeds back between the fragments of each file split, giving numbered pieces of the file."""
+    numbers = itertools.count()
     for batch in batches:
-        for index, path in enumerate(batch["path"].to_pylist()):
-            with _opened(path) as archive:
-                names = pa.array(archive.namelist(), pa.string())
-            members = batch.take(pa.repeat(index, len(names))).append_column("file_name", names)
-            yield members.append_column("member_no", pa.array(range(len(names)), pa.int64()))
+        splits = np.column_stack([batch["zip_id"], batch["split"]])
+        heads = [0, *np.flatnonzero((splits[1:] != splits[:-1]).any(axis=1)) + 1, len(batch)]
+        for head, end in itertools.pairwise(heads):
+            content = b"\n".join([*batch["fragment"][head:end].to_pylist(), b""])
+            piece = batch[head : head + 1].drop_columns("fragment").append_column("piece_no", [next(numbers)])
+            yield piece.append_column("content", [content])
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pieces = (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch)))
+    for zip_id, own in itertools.groupby(pieces, itemgetter("zip_id")):
+        for member_no, name, before, lines in unzip_lines(piece["content"] for piece in own):
+            place = {"zip_id": [zip_id], "member_no": [member_no], "file_name": [name], "lines_before": [before]}
+            yield pa.record_batch(place | {"lines": pa.array([lines], pa.list_(pa.string()))})
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for member in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
-        with _opened(member["path"][0].as_py()) as archive:
-            packed = archive.open(archive.infolist()[member["member_no"][0].as_py()])
-            lines = (line.removesuffix("\n") for line in io.TextIOWrapper(packed, "utf-8-sig", "replace"))
-            for part_no, part in enumerate(iter(lambda: list(itertools.islice(lines, _LINES_PER_PART)), [])):
-                yield member.append_column("part_no", pa.array([part_no])).append_column("lines", pa.array([part]))
+def _chosen(rows: DataFrame, scope: Scope, dates: Dates) -> DataFrame:
+    return scope.instruments(rows if dates is None else rows.where(F.col("archive_date").isin(*dates)))
 
 
-def read_zip_archives(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
-    """The lines of the zip files under ``root`` for the instruments in ``scope``, as the ``archive_lines`` table.
+def read_zip_archives(spark: SparkSession, root: str, scope: Scope = EVERYTHING, dates: Dates = None) -> DataFrame:
+    """The lines of the zips under ``root``, for the instruments in ``scope`` and all or some ``dates``.
 
-    ``line_id`` follows archive date, file name and line number. A compressed file cannot be split, so one task streams
-    it from its path, through Arrow's file systems, and deals its lines out to all tasks for parsing. A damaged zip
-    fails the job rather than passing for a day with fewer trades.
+    Spark's text source does the reading: it cuts any bytes at line feeds without changing them, so a zip may be of any
+    size and on any file system that the session can reach. One task then unpacks each zip, as a compressed file cannot
+    be split, and the lines are stored for all tasks to parse. A damaged zip fails the job rather than passing for a day
+    with fewer trades. ``line_id`` follows archive date, file name and line number, whichever dates are read.
     """
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
-    if reader.load(root).isEmpty():
+    reader = spark.read.options(**_ONLY_ZIPS)
+    if reader.format("binaryFile").load(root).isEmpty():
         return empty_table(spark, TABLES["archive_lines"])
-    zips = scope.instruments(reader.schema(f"{BINARY_FILE_SCHEMA}, {FOLDER_SCHEMA}").load(root))
-    members = zips.select(*empty_table(spark, FOLDER_SCHEMA).columns, "path").mapInArrow(_list_members, _MEMBER_SCHEMA)
-    listed = materialize(members.withColumn("shelf", F.lit(0)))
-    ordered, timeline = in_sorted_order(listed, ["shelf"], ["archive_date", "file_name", "path", "member_no"])
-    numbered = number_rows(ordered, timeline, "file_no").select(*members.columns, "file_no")
-    schema, tasks = f"{_MEMBER_SCHEMA}, file_no BIGINT, part_no BIGINT, lines ARRAY<STRING>", shuffle_tasks(spark)
-    parts = numbered.repartition(tasks, "file_no").mapInArrow(_unpack, schema).repartition(tasks, "file_no", "part_no")
-    lines = parts.selectExpr("*", "posexplode(lines) AS (place, line)")
-    lines = lines.withColumn("line_no", F.expr(f"part_no * {_LINES_PER_PART} + place + 1"))
-    return conform(lines.withColumn("line_id", F.expr("shiftleft(file_no, 32) + line_no")), TABLES["archive_lines"])
-
-
-def open_archives(spark: SparkSession, location: str, scope: Scope = EVERYTHING) -> DataFrame:
-    """All days of the instruments in ``scope``: from the table ``archive_lines``, or else the zips in ``archives``."""
-    store = Store(spark, location)
-    if store.has("archive_lines"):
-        return scope.instruments(store.table("archive_lines"))
-    return read_zip_archives(spark, f"{location}/archives", scope)
+    listing = _chosen(reader.schema(f"{BINARY_FILE_SCHEMA}, {FOLDER_SCHEMA}").load(root), scope, dates)
+    zips = listing.selectExpr(_ZIP_ID, "path", *empty_table(spark, FOLDER_SCHEMA).columns)
+
+    text = _chosen(reader.schema(f"value STRING, {FOLDER_SCHEMA}").text(root, lineSep="\n"), scope, dates)
+    fragments = text.selectExpr(_ZIP_ID, "_metadata.file_block_start AS split", "binary(value) AS fragment")
+    pieces = fragments.mapInArrow(_rejoin, "zip_id BIGINT, split BIGINT, piece_no BIGINT, content BINARY")
+    in_order = pieces.repartition(shuffle_tasks(spark), "zip_id").sortWithinPartitions("zip_id", "split", "piece_no")
+    parts = store(in_order.mapInArrow(_unpack, _PARTS))
+
+    members = parts.select("zip_id", "member_no", "file_name").distinct().join(zips, "zip_id")
+    file_no = "row_number() OVER (PARTITION BY archive_date ORDER BY file_name, path, member_no)"
+    numbered = members.selectExpr("* EXCEPT (path, file_name)", f"{file_no} AS file_no")
+    placed = lookup(parts, numbered, ["zip_id", "member_no"])
+    lines = placed.selectExpr("*", "posexplode(lines) AS (place, line)")
+    lines = lines.withColumn("line_no", F.expr("lines_before + place + 1"))
+    line_id = f"""IF(file_no < {2**_FILE_BITS} AND line_no < {2**_LINE_BITS},
+        (unix_date(archive_date) * {2**_FILE_BITS}L + file_no) * {2**_LINE_BITS} + line_no,
+        raise_error('a day has too many files, or a file too many lines'))"""
+    return conform(lines.withColumn("line_id", F.expr(line_id)), TABLES["archive_lines"])
+
+
+def open_archives(spark: SparkSession, location: str, scope: Scope = EVERYTHING, dates: Dates = None) -> DataFrame:
+    """All or some ``dates`` of the instruments in ``scope``: from the table ``archive_lines`` or else ``archives``."""
+    tables = Store(spark, location)
+    if tables.has("archive_lines"):
+        return _chosen(tables.table("archive_lines"), scope, dates)
+    return read_zip_archives(spark, f"{location}/archives", scope, dates)
+
+
+def arriving_dates(spark: SparkSession, location: str) -> DataFrame:
+    """A stream with the ``archive_date`` of whatever is added to the archives, however old its files claim to be."""
+    tables, any_age = Store(spark, location), {"maxFileAge": "36500d"}
+    if tables.has("archive_lines"):
+        return tables.stream("archive_lines", **any_age).select("archive_date")
+    reader = spark.readStream.format("binaryFile").schema(f"{BINARY_FILE_SCHEMA}, {FOLDER_SCHEMA}")
+    return reader.load(f"{location}/archives", **_ONLY_ZIPS, **any_age).select("archive_date")

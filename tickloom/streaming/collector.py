@@ -15,7 +15,6 @@ from tickloom.session import concurrently, materialize, spread
 from tickloom.sources.batch_tables import AppendTable, SnapshotTable
 from tickloom.streaming.runner import StreamRun
 
-_NEXT_ID = "next_id BIGINT"
 _ORDER = ("local_timestamp", "payload_id", "messages")
 
 
@@ -37,16 +36,21 @@ class Collector:
         """Rejected payloads, unchanged, with the reason."""
         return AppendTable(self.spark, f"{self.output}/rejected_payloads.parquet", TABLES["rejected_payloads"])
 
+    @property
+    def totals(self) -> SnapshotTable:
+        """How many payloads have been read and rejected so far, and how many messages published."""
+        return SnapshotTable(self.spark, f"{self.output}/totals", "payloads BIGINT, rejected BIGINT, messages BIGINT")
+
     def start(self, payloads: DataFrame, run: StreamRun) -> StreamingQuery:
         """Publish every record of every sound payload, repeated and late ones too.
 
         Messages are numbered from 0 without gaps as they are published: batch by batch, and by time of receipt within.
         """
-        return run.start(payloads, partial(self._publish, SnapshotTable(self.spark, f"{run.progress}/ids", _NEXT_ID)))
+        return run.start(payloads, partial(self._publish, self.totals))
 
-    def _publish(self, counter: SnapshotTable, payloads: DataFrame, batch_id: int) -> None:
+    def _publish(self, totals: SnapshotTable, payloads: DataFrame, batch_id: int) -> None:
         encoded = materialize(encode_payloads(spread(payloads)))
-        first_id = counter.before(batch_id).first()[0] if batch_id else 0
+        read, refused, first_id = totals.before(batch_id).first() if batch_id else (0, 0, 0)
         # The order follows from the payloads alone, so a replay gives the same ids.
         sound = encoded.where("array_size(messages) > 0").selectExpr("0 AS bus", *_ORDER)
         ordered, timeline = in_sorted_order(sound, ["bus"], _ORDER)
@@ -57,10 +61,15 @@ class Collector:
             "payload_id",
             "message.*",
         )
-        next_id = ordered.selectExpr(f"{first_id} + coalesce(sum(array_size(messages)), 0) AS next_id")
+        so_far = encoded.selectExpr(
+            f"{read} + count(*) AS payloads",
+            f"{refused} + count(reject_reason) AS rejected",
+            f"{first_id} + coalesce(sum(array_size(messages)), 0) AS messages",
+        )
         concurrently(
             payloads.sparkSession,
             lambda: self.messages.write(messages, batch_id),
             lambda: self.quarantine.write(rejected(encoded), batch_id),
-            lambda: counter.write(next_id, batch_id),
+            lambda: totals.write(so_far, batch_id),
         )
+        totals.free(lambda version: version < batch_id - 1)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.trades import TRADE_KEY
+from tickloom.functions.trades import with_trade_key
 from tickloom.ingest.messages import valid_records
 from tickloom.operators.relational import first_per_key, lookup
 from tickloom.schemas import SERIES
@@ -57,7 +57,7 @@ def dedup_trades(messages: DataFrame, output: str, run: StreamRun) -> StreamingQ
     passed = MergedTable(spark, f"{output}/trade_ids", passed_schema, "trade_key", _least_ids)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        copies = materialize(first_per_key(batch, _TRADE, ["msg_id"]).withColumn("trade_key", F.expr(TRADE_KEY)))
+        copies = materialize(with_trade_key(first_per_key(batch, _TRADE, ["msg_id"])))
         highest, fresh = frontier.before(batch_id), copies.withColumn("corrects", F.lit(False))
         if batch_id:
             doubtful = lookup(copies, highest, SERIES, materialized=True).where("trade_key <= highest_key")
