@@ -241,7 +241,8 @@ def test_a_nightly_close_completes_a_day_that_was_exported_unfinished(spark, tmp
     closed = dicts(ingest.nightly_close(spark, str(raw), str(tmp_path / "out"), str(lake)), "symbol")
     assert [(row["row_count"], row["patched_rows"]) for row in closed] == [(4, 2), (1, 0)]
     assert sorted(row["trade_id"] for row in dicts(Lake(spark, str(lake)).table("trades"))) == list("123567")
-    assert len(before.items() & data_files(lake).items()) == 2
+    marks = dicts(Lake(spark, str(lake)).marks("trades"), "symbol", "lake_date")
+    assert [row["version"] for row in marks] == [0, 1, 0] and before.items() <= data_files(lake).items()
 
 
 def test_finished_days_are_exported_once_and_the_present_one_never(spark, tmp_path):
