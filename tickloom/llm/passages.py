@@ -1,18 +1,17 @@
 """Find passages that a document repeats, word for word or with edits, from an earlier document.
 
-1. Seeds are short word n-grams, thinned to minimizers. Corpus-wide counts leave those that two documents share.
-2. Each shared seed is joined to its first occurrence alone, so a passage in many documents gives a star of matches and
-   never all pairs.
+1. Seeds are all word n-grams so short that no passage can lack one. Each is joined to its first occurrence in the
+   corpus, so a line or a passage in many documents gives a star of matches and never all pairs.
+2. Where a text's seeds lead to several documents that each hold only a part of it, longer seeds made of those parts
+   are joined in the same way. They lead to the first document that has the parts together.
 3. The matches between two documents are chained in order, with a cost for gaps.
-4. The words around each chain are fetched and aligned, which finds the passage's true ends and verifies it.
-5. That settles most passages cheaply. For the rest, every n-gram so short that no passage can lack one is a seed. Each
-   that no passage covers yet goes from holder to holder, until one shares a passage with it or none is left. Those
-   matches are chained and aligned too, however short the chain.
+4. The words around each chain, however short, are fetched and aligned. That finds the passage's ends and verifies it.
 """
 
+import math
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -23,15 +22,14 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.chaining import Aligner, Anchor, collinear_chains, essential_anchors, merge_anchors
 from tickloom.llm.corpus import ROW_KEY, WORD, DistinctTexts, broadcast_if_small, distinct_texts
+from tickloom.llm.seeds import anchors_and_long_seeds
 from tickloom.llm.splice import replace_spans
 from tickloom.llm.surroundings import Surroundings
-from tickloom.llm.tally import Tally, Totals, with_corpus_counts
-from tickloom.llm.words import Words, bounds_of, distinct, small_batches, utf8_bytes, window_hashes
+from tickloom.llm.words import small_batches
 from tickloom.operators.relational import skew_join
-from tickloom.session import shuffle_tasks, store
+from tickloom.session import shuffle_tasks, store, store_result
 
 _PAGE_WORDS = 128
-_TILE_ROWS = 8192
 _ANCHORS = "ARRAY<ARRAY<INT>>"
 _SPANS = ("start", "end", "source_start", "source_end", "n_words", "edits")
 
@@ -41,222 +39,56 @@ class Matching:
     """What counts as a repeated passage, and how it is looked for.
 
     A passage has ``min_words`` or more, and at most ``1 - min_identity`` edits per word, and it starts and ends
-    with a word of its source. An alignment stops growing once its score is ``max_drop`` below its best.
-
-    The first search takes the least of every ``seed_window`` neighbouring n-grams of ``seed_words`` as a seed, and
-    aligns the chains that span ``min_chain_words``. What it passes over is left to the second search, whose seeds
-    follow from ``min_words`` and ``min_identity`` alone.
+    with a word of its source. The length of the seeds follows from those two. A chain pays ``gap_cost`` for each word
+    that it skips, and an alignment stops growing once its score is ``max_drop`` below its best.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 7
-    seed_window: int = 6
-    min_chain_words: int = 25
     gap_cost: float = 0.1
     max_drop: float = 30.0
 
-    def __post_init__(self):
-        if max(self.seed_words + self.seed_window - 1, self.min_chain_words) > self.min_words:
-            raise ValueError("a passage of min_words must be long enough for a seed window and for a chain")
-
-
-class _Seeds:
-    """A block's minimizers: for each word, ``chosen`` is where the least n-gram of the window from there starts."""
-
-    def __init__(self, block: pa.RecordBatch, matching: Matching):
-        self.words = Words.of(pc.utf8_lower(block["text"]))
-        self.word_hashes, self.remaining, self.owners = self.words.hashes(), self.words.remaining(), self.words.owners()
-        hashes = window_hashes(self.word_hashes, matching.seed_words)
-        # The order is by the low bits, which leaves the leading ones evenly spread.
-        ranks = (hashes.view(np.int64) & 0x7FFFFFFF) << 32 | np.arange(len(hashes))
-        for _ in range(matching.seed_window - 1):
-            ranks[:-1] = np.minimum(ranks[:-1], ranks[1:])
-        self.chosen = ranks & 0xFFFFFFFF
-        is_seed = np.zeros(len(hashes), bool)
-        is_seed[self.chosen[self.remaining >= matching.seed_words + matching.seed_window - 1]] = True
-        self.positions = np.flatnonzero(is_seed)
-        self.hashes, self.numbers = np.unique(hashes[self.positions], return_inverse=True)
-
-    def holders(self) -> np.ndarray:
-        """For each distinct seed, how many of the block's texts have it."""
-        return np.bincount(distinct(self.numbers << 32 | self.owners[self.positions]) >> 32)
-
+    @cached_property
+    def near(self) -> Surroundings:
+        """The bounds that follow from this definition."""
+        return Surroundings(self.min_words, self.min_identity)
 
-def _shared_seeds(corpus: DistinctTexts, matching: Matching) -> DataFrame:
-    """``seed``, ``key``, ``at`` and ``length`` of the seeds that more than one text may have.
 
-    The short seeds of a passage may first occur in many different texts, none of which has all of it. So wherever all
-    seeds within ``min_words`` are shared, those words as a whole are a seed too. Thus no exact repeat is missed.
-    """
-    windows_inside = matching.min_words - matching.seed_words - matching.seed_window + 2
-
-    def count(block: pa.RecordBatch) -> Tally:
-        seeds = _Seeds(block, matching)
-        return seeds.hashes, seeds.holders()
-
-    def finish(block: pa.RecordBatch, totals: Totals) -> pa.Table:
-        seeds = _Seeds(block, matching)
-        is_shared = totals(0)[seeds.numbers] > 1
-        short = seeds.positions[is_shared]
-        private = np.ones(len(seeds.chosen), bool)
-        private[short] = False
-        private_before = bounds_of(private[seeds.chosen])
-        long = np.flatnonzero(seeds.remaining >= matching.min_words)
-        long = long[private_before[long + windows_inside] == private_before[long]]
-        hashes = [seeds.hashes[seeds.numbers[is_shared]], window_hashes(seeds.word_hashes, matching.min_words)[long]]
-        positions = np.concatenate([short, long])
-        owners = seeds.owners[positions]
-        columns = {
-            "seed": np.concatenate(hashes).view(np.int64),
-            "key": block["key"].take(owners),
-            "at": (positions - seeds.words.bounds[owners]).astype(np.int32),
-            "length": np.repeat(np.int32([matching.seed_words, matching.min_words]), [len(short), len(long)]),
-        }
-        return pa.table(columns)
-
-    schema = "seed BIGINT, key BIGINT, at INT, length INT"
-    return store(with_corpus_counts(corpus.texts, corpus.total_bytes, [count], finish, schema))
+def _matches(corpus: DistinctTexts, matching: Matching) -> DataFrame:
+    """``key``, ``source`` and the ``anchors`` that the seeds of both kinds give between the two."""
+    found = store_result(lambda: anchors_and_long_seeds(corpus, matching.near))
+    seeds = found.where("seed IS NOT NULL").drop("source")
+    firsts = seeds.groupBy("seed").agg(
+        F.expr("min(key) AS source"), F.expr("min_by(source_at, key) AS source_at"), F.expr("max(key) AS last")
+    )
+    joined = skew_join(seeds.drop("source_at"), firsts.where("source < last"), ["seed"]).where("key != source")
+    # Matches of one diagonal that start within their own length overlap, so a long repeat is gathered as few anchors.
+    runs = joined.groupBy("key", "source", F.expr("at - source_at"), "length", F.expr("at DIV length")).agg(
+        F.expr("array(min(at), min(source_at), max(at) - min(at) + length) AS anchor")
+    )
+    direct = found.where("seed IS NULL").selectExpr("key", "source", "array(at, source_at, length) AS anchor")
+    anchors = direct.union(runs.select(*direct.columns)).repartition(shuffle_tasks(found.sparkSession), "key", "source")
+    return anchors.groupBy("key", "source").agg(F.collect_list("anchor").alias("anchors"))
 
 
 def _chains(pairs: DataFrame, matching: Matching) -> DataFrame:
-    """``key``, ``source``, a number ``chain`` and the ``anchors`` of every chain that is worth aligning."""
+    """``key``, ``source``, a number ``chain`` and the ``anchors`` of every chain."""
 
     def chain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, numbers, chains = [], [], []
             for row, matches in enumerate(batch["anchors"]):
                 merged = merge_anchors(matches.values.flatten().to_numpy().reshape(-1, 3))
-                anchors = essential_anchors(merged, matching.min_words)
-                for number, found in enumerate(collinear_chains(anchors, matching.gap_cost, matching.seed_words - 1)):
-                    if found[-1].end - found[0].at >= matching.min_chain_words:
-                        rows.append(row)
-                        numbers.append(number)
-                        chains.append(found)
+                anchors, overlap = essential_anchors(merged, matching.min_words), matching.near.seed_words - 1
+                for number, found in enumerate(collinear_chains(anchors, matching.gap_cost, overlap)):
+                    rows.append(row)
+                    numbers.append(number)
+                    chains.append(found)
             pairs = batch.select(["key", "source"]).take(pa.array(rows, pa.int64()))
             numbered = pairs.append_column("chain", pa.array(numbers, pa.int32()))
             yield numbered.append_column("anchors", pa.array(chains, pa.list_(pa.list_(pa.int32()))))
 
-    return store(pairs.mapInArrow(chain, f"key BIGINT, source BIGINT, chain INT, anchors {_ANCHORS}"))
-
-
-def _first_holders(seeds: DataFrame, matching: Matching) -> DataFrame:
-    """``key``, ``source`` and ``anchors`` of the promising pairs, when each seed meets its first occurrence."""
-    firsts = seeds.groupBy("seed").agg(F.min(F.struct("key", "at")).alias("first"), F.max("key").alias("last"))
-    firsts = firsts.where("first.key < last").selectExpr("seed", "first.key AS source", "first.at AS source_at")
-    matches = skew_join(seeds, firsts, ["seed"]).where("key != source")
-    # Matches of one diagonal that start within their own length overlap, so a long repeat is gathered as few anchors.
-    runs = matches.groupBy("key", "source", F.expr("at - source_at"), "length", F.expr("at DIV length")).agg(
-        F.expr("array(min(at), min(source_at), max(at) - min(at) + length) AS anchor")
-    )
-    pairs = runs.groupBy("key", "source").agg(F.collect_list("anchor").alias("anchors"))
-    reach = "array_max(transform(anchors, a -> a[0] + a[2])) - array_min(transform(anchors, a -> a[0]))"
-    return pairs.where(f"{reach} >= {matching.min_chain_words}")
-
-
-def _short_seeds(corpus: DistinctTexts, near: Surroundings) -> DataFrame:
-    """``seed``, ``key``, ``at`` and a code of the word ``before`` it, for every n-gram that may be in a passage."""
-
-    def grams(block: pa.RecordBatch) -> tuple:
-        words = Words.of(pc.utf8_lower(block["text"]))
-        hashes, positions = words.hashes(), np.flatnonzero(words.remaining() >= near.seed_words)
-        seeds, numbers = np.unique(window_hashes(hashes, near.seed_words)[positions], return_inverse=True)
-        return words, hashes, positions, words.owners()[positions], seeds, numbers
-
-    def count(block: pa.RecordBatch) -> Tally:
-        *_, owners, seeds, numbers = grams(block)
-        return seeds, np.bincount(distinct(numbers << 32 | owners) >> 32)
-
-    def finish(block: pa.RecordBatch, totals: Totals) -> pa.Table:
-        words, hashes, positions, owners, seeds, numbers = grams(block)
-        shared = np.flatnonzero(totals(0)[numbers] > 1)
-        kept = shared[near.crowded(owners[shared] << 32 | positions[shared])]
-        columns = {
-            "seed": seeds[numbers[kept]].view(np.int64),
-            "key": block["key"].take(owners[kept]),
-            "at": (positions[kept] - words.bounds[owners[kept]]).astype(np.int32),
-            "before": hashes[positions[kept] - 1].astype(np.int32),
-        }
-        return pa.table(columns)
-
-    schema = "seed BIGINT, key BIGINT, at INT, before INT"
-    return store(with_corpus_counts(corpus.texts, corpus.total_bytes, [count], finish, schema))
-
-
-def _open_seeds(seeds: DataFrame, found: DataFrame, seed_words: int) -> DataFrame:
-    """All occurrences of the seeds that some text has outside its ``found`` passages, and an earlier text has too.
-
-    Such an occurrence ``asks``, and it ``leads`` if the seed before it does not. A seed that always follows the same
-    word, and never leads, has nothing to add to the one before it.
-    """
-
-    def covered(at: str) -> str:
-        inside = f"s.first_word <= {at} AND {at} + {seed_words} <= s.first_word + s.n_words"
-        return f"coalesce(exists(spans, s -> {inside}), false)"
-
-    spans = store(found.groupBy("key").agg(F.collect_set(F.struct("first_word", "n_words")).alias("spans")))
-    placed = seeds.join(broadcast_if_small(spans, "64 + 32 * size(spans)"), "key", "left")
-    roles = f"NOT {covered('at')} AS asks", f"at = 0 OR {covered('at - 1')} AS leads"
-    marked = placed.selectExpr(*seeds.columns, *roles)
-    summaries = marked.groupBy("seed").agg(
-        F.expr("min(key) < max(IF(asks, key, NULL)) AS is_open"),
-        F.expr("min(before) < max(before) OR bool_or(at = 0 OR asks AND leads) AS starts_runs"),
-        F.expr(f"int(ceil(count_if(asks) / {_TILE_ROWS})) AS asker_slices"),
-        F.expr(f"int(ceil(count(*) / {_TILE_ROWS})) AS holder_slices"),
-    )
-    wanted = store(summaries.where("is_open AND starts_runs").drop("is_open", "starts_runs"))
-    return store(skew_join(marked.drop("before"), wanted, ["seed"]))
-
-
-def _later_holders(seeds: DataFrame, corpus: DistinctTexts, near: Surroundings) -> DataFrame:
-    """``key``, ``source`` and an ``anchor`` for each asking seed that lies in a passage from any earlier holder.
-
-    The askers and holders of a frequent seed are cut into slices, which meet in tiles of bounded size.
-    """
-    fields = [name for name in seeds.columns if name != "key"]
-
-    def surround(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            words, places = Words.of(pc.utf8_lower(batch["text"])), batch["places"].flatten()
-            hashes = np.split(words.hashes(), words.bounds[1:-1])
-            all_owners = np.repeat(np.arange(len(batch)), batch["places"].value_lengths())
-            for first in range(0, len(places), _TILE_ROWS):
-                part, owners = places[first : first + _TILE_ROWS], all_owners[first : first + _TILE_ROWS]
-                texts, heads = np.unique(owners, return_index=True)
-                by_text = zip(texts, np.split(part.field("at").to_numpy(), heads[1:]))
-                codes = [row.tobytes() for text, at in by_text for row in near.around(hashes[text], at)]
-                columns = [batch["key"].take(owners), *part.flatten(), pa.array(codes, pa.binary())]
-                yield pa.record_batch(columns, names=["key", *fields, "codes"])
-
-    def match(tiles: pa.Table) -> pa.Table:
-        tiles = tiles.sort_by([(name, "ascending") for name in ("seed", "tile", "key", "at")])
-        names = ("seed", "tile", "key", "at", "asks", "holds", "leads")
-        seed, tile, keys, at, *roles = (tiles[name].to_numpy() for name in names)
-        rows = utf8_bytes(tiles["codes"])[0].view(np.uint32).reshape(-1, near.width)
-        heads = [0, *(np.flatnonzero((seed[1:] != seed[:-1]) | (tile[1:] != tile[:-1])) + 1), len(rows)]
-        found = [
-            (head + row, head + source, length)
-            for head, end in zip(heads, heads[1:])
-            for row, source, length in near.first_sources(*(column[head:end] for column in (rows, keys, *roles)))
-        ]
-        own, other, lengths = np.array(found, np.int64).reshape(-1, 3).T
-        anchors = pa.array(np.column_stack([at[own], at[other], lengths]).tolist(), pa.list_(pa.int32()))
-        return pa.table({"key": keys[own], "source": keys[other], "anchor": anchors})
-
-    orders = store(seeds.groupBy("key").agg(F.collect_list(F.struct(*fields)).alias("places")))
-    texts = corpus.documents.select("key", "text").join(broadcast_if_small(orders, "64 + 64 * size(places)"), "key")
-    surrounded = texts.mapInArrow(surround, seeds.selectExpr("key", *fields, "binary(NULL) AS codes").schema)
-    row, column = "pmod(xxhash64(key, at), asker_slices)", "pmod(xxhash64(key, at), holder_slices)"
-    visited = f"transform(sequence(0, holder_slices - 1), n -> {row} * holder_slices + n)"
-    hosted = f"transform(sequence(0, asker_slices - 1), n -> n * holder_slices + {column})"
-    seats = surrounded.selectExpr("*", f"explode(IF(asks, array_union({visited}, {hosted}), {hosted})) AS tile")
-    roles = f"asks AND tile DIV holder_slices = {row} AS asks", f"tile % holder_slices = {column} AS holds"
-    tasks = shuffle_tasks(seeds.sparkSession)
-    bundles = max(seeds.count() // _TILE_ROWS, tasks) * 4
-    bundle = f"pmod(xxhash64(seed, tile), {bundles}) AS bundle"
-    seated = seats.selectExpr("seed", "tile", "key", "at", "leads", "codes", *roles, bundle)
-    tiles = seated.repartition(max(tasks, bundles // 32), "bundle").groupBy("bundle")
-    return store(tiles.applyInArrow(match, "key BIGINT, source BIGINT, anchor ARRAY<INT>"))
+    return pairs.mapInArrow(chain, f"key BIGINT, source BIGINT, chain INT, anchors {_ANCHORS}")
 
 
 def _cut_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -300,58 +132,44 @@ class _Excerpt:
         self.first_word = pages[0]["page"] * _PAGE_WORDS
         self.words = pc.utf8_lower(pa.scalar(self._text, pa.string())).as_buffer().to_pybytes().split()
 
-    @cached_property
-    def _places(self) -> list[re.Match]:
-        return list(re.finditer(WORD, self._text))
+    def _before(self, word: int) -> bytes:
+        text = self._text.encode()
+        return text[: len(text) - sum(map(len, text.split(None, word)[word:]))]
 
     def span(self, start: int, end: int) -> tuple[int, int]:
         """The code points of the whole text that a range of the excerpt's words covers."""
-        return self._offset + self._places[start].start(), self._offset + self._places[end - 1].end()
+        return self._offset + len(self._before(start).decode()), self._offset + len(self._before(end).rstrip().decode())
 
 
-def _aligned(chain: dict, matching: Matching, near: Surroundings | None) -> Iterator[tuple]:
-    """``key``, ``source``, the ``_SPANS`` and the ``first_word`` of the passages along one chain."""
+def _aligned(chain: dict, matching: Matching) -> Iterator[tuple]:
+    """``key``, ``source`` and the ``_SPANS`` of the passages along one chain."""
     own, source = _Excerpt(chain, "key"), _Excerpt(chain, "source")
     anchors = [Anchor(at - own.first_word, there - source.first_word, size) for at, there, size in chain["anchors"]]
+    if len(anchors) == 1 and not matching.near.may_hold_passage(own.words, source.words, anchors[0]):
+        return
     aligner = Aligner(own.words, source.words, matching.min_identity, matching.max_drop)
     found = [passage for passage in aligner.align(anchors) if passage.end - passage.start >= matching.min_words]
-    for anchor in anchors if near else ():
+    for anchor in anchors:
         if not any(passage.start <= anchor.at and anchor.end <= passage.end for passage in found):
-            found += filter(None, [near.passage_through(own.words, source.words, anchor)])
+            found += filter(None, [matching.near.passage_through(own.words, source.words, anchor)])
     for start, end, source_start, source_end, edits in found:
         spans = (*own.span(start, end), *source.span(source_start, source_end))
-        yield chain["key"], chain["source"], *spans, end - start, edits, own.first_word + start
+        yield chain["key"], chain["source"], *spans, end - start, edits
 
 
-def _passages(
-    chains: DataFrame, corpus: DistinctTexts, matching: Matching, near: Surroundings | None = None
-) -> DataFrame:
-    """The passages along the chains, stored. Given ``near``, each anchor that they leave out is searched exactly."""
-    names = ["key", "source", *_SPANS, "first_word"]
+def _passages(corpus: DistinctTexts, matching: Matching) -> DataFrame:
+    """The passages along all chains."""
+    names = ["key", "source", *_SPANS]
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = (batch.slice(row, 1).to_pylist()[0] for row in range(len(batch)))
-            found = np.array([passage for chain in rows for passage in _aligned(chain, matching, near)], np.int64)
+            found = np.array([passage for chain in rows for passage in _aligned(chain, matching)], np.int64)
             yield pa.record_batch(list(found.reshape(-1, len(names)).T), names=names)
 
-    excerpts = _with_excerpts(chains, corpus, near.margin if near else matching.min_words)
-    return store(excerpts.mapInArrow(align, ", ".join(f"{name} BIGINT" for name in names)))
-
-
-def _all_passages(corpus: DistinctTexts, matching: Matching) -> DataFrame:
-    """What the stars of minimizers find, and then what the seeds that this leaves uncovered find."""
-    chains = _chains(_first_holders(_shared_seeds(corpus, matching), matching), matching)
-    found = _passages(chains, corpus, matching)
-
-    near, pair = Surroundings(matching.min_words, matching.min_identity), ["key", "source"]
-    matches = _later_holders(_open_seeds(_short_seeds(corpus, near), found, near.seed_words), corpus, near)
-    # With a pair's earlier anchors, a passage that was found in part becomes one row.
-    earlier = chains.join(matches.hint("merge"), pair, "left_semi").selectExpr(*pair, "explode(anchors) AS anchor")
-    pairs = matches.union(earlier).groupBy(*pair).agg(F.collect_list("anchor").alias("anchors"))
-    # Covered words bring no new anchors, so here a gap is no sign that the texts differ. The alignment decides.
-    unthinned = replace(matching, seed_words=near.seed_words, seed_window=1, min_chain_words=0, gap_cost=0.0)
-    return found.union(_passages(_chains(pairs, unthinned), corpus, matching, near)).drop("first_word")
+    chains = store_result(lambda: _chains(_matches(corpus, matching), matching))
+    excerpts = _with_excerpts(chains, corpus, math.ceil(matching.min_words / matching.min_identity))
+    return excerpts.mapInArrow(align, ", ".join(f"{name} BIGINT" for name in names))
 
 
 def _whole_copies(corpus: DistinctTexts, min_words: int) -> DataFrame:
@@ -369,13 +187,16 @@ def repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataF
     Returns ``doc_id`` and ``source_doc_id``; ``start``, ``end``, ``source_start`` and ``source_end`` in code points,
     the end excluded; ``n_words``; the ``edits`` of its alignment; ``identity``, which is one less the edits per word;
     and the document's ``text_hash``. Words are compared in lower case. Every exact repeat of ``min_words`` is
-    covered by passages. Every edited one is found too, wherever its edits lie and whoever else quotes it, though ends
-    that are themselves below ``min_identity`` may be left off. A passage inside another one of the same document is
-    left out, and a first occurrence appears only as a source. Repeats within one document, or within a repeated row,
-    do not count, and null, empty and short texts have no passages.
+    covered by passages. An edited one is found wherever its edits lie, if its source is the first to have its seeds or
+    the first to have them together; ends that are themselves below ``min_identity`` may be left off. It is missed if
+    all of its seeds first occur in one earlier, shorter quote.
+
+    A passage inside another one of the same document is left out; of equal ones, that with the fewest edits and then
+    the lowest source stays. A first occurrence appears only as a source. Repeats within one document, or within a
+    repeated row, do not count, and null, empty and short texts have no passages.
     """
     corpus = distinct_texts(docs)
-    aligned = _all_passages(corpus, matching)
+    aligned = store_result(lambda: _passages(corpus, matching))
     longest_first = Window.partitionBy("key").orderBy("start", F.desc("end"), "edits", "source", "source_start")
     covered = F.max("end").over(longest_first.rowsBetween(Window.unboundedPreceding, -1))
     outermost = aligned.withColumn("covered", covered).where("covered IS NULL OR covered < end").drop("covered")

@@ -12,12 +12,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tickloom.llm.chaining import Alignment, Anchor
-from tickloom.llm.words import distinct, even_slices, ranges, window_hashes
 
-_FIRST_ROUND = 32
-_LARGEST_ROUND = 2048
-_PAIRS_AT_ONCE = 2048
-_HITS_AT_ONCE = 2**20
 # Words have odd codes, so these stand for the lack of a word and equal nothing on the other side.
 _NO_WORD, _NO_OWN_WORD = 0, 2
 
@@ -26,26 +21,22 @@ class Surroundings:
     """The bounds that follow from the definition of a passage, and the search that relies on them."""
 
     def __init__(self, min_words: int, min_identity: float):
-        self._min_words, self._edit_cost = min_words, round(1 / max(1 - min_identity, 1e-9), 9)
+        self.min_words, self.edit_cost = min_words, round(1 / max(1 - min_identity, 1e-9), 9)
         longest = max(int(2 * (min_words - 1) / min_identity + 1e-9), min_words)
-        self._edits = {size: int(size / self._edit_cost) for size in range(min_words, longest + 1)}
+        self._edits = {size: int(size / self.edit_cost) for size in range(min_words, longest + 1)}
         self._most_edits = self._edits[longest]
         # However the edits are spread, they leave this many equal words in a row.
         self.seed_words = max(min(size // (edits + 1) for size, edits in self._edits.items()), 1)
         self._reach = longest - self.seed_words
         self.margin = self._reach + self._most_edits
         self.width = 2 * self.margin + self.seed_words
-        self._gram_words = max(self.seed_words - 1, 1)
-        self._least_grams = self._surviving(self._gram_words)
-
-    def _surviving(self, words: int) -> int:
-        """How many n-grams of so many ``words`` every passage shares with its source."""
-        return max(min(size + 1 - words * (edits + 1) for size, edits in self._edits.items()), 1)
+        # Every passage shares this many seeds with its source.
+        self.least_seeds = max(min(size + 1 - self.seed_words * (edits + 1) for size, edits in self._edits.items()), 1)
 
     def crowded(self, places: np.ndarray) -> np.ndarray:
         """Which of the shared seeds at these ascending places have as many others near them as a passage needs."""
-        per_word = 1 - self.seed_words / self._edit_cost
-        least = self._surviving(self.seed_words)
+        per_word = 1 - self.seed_words / self.edit_cost
+        least = self.least_seeds
         marks = np.zeros(len(places) + 1, np.int64)
         for count in range(least, min(least + math.ceil(per_word * (self.margin + self.seed_words)), len(places)) + 1):
             spans = places[count - 1 :] - places[: len(places) - count + 1] + self.seed_words
@@ -85,17 +76,28 @@ class Surroundings:
     def _scores(self, own: np.ndarray, theirs: np.ndarray) -> np.ndarray:
         """What each number of words of a margin adds to each pair's score."""
         edits = np.array([ending.min(axis=0) for ending in self._endings(own, theirs)])
-        return np.where(edits > self._most_edits, -np.inf, np.arange(len(edits))[:, None] - self._edit_cost * edits)
+        return np.where(edits > self._most_edits, -np.inf, np.arange(len(edits))[:, None] - self.edit_cost * edits)
+
+    def may_hold_passage(self, words: Sequence, source: Sequence, anchor: Anchor) -> bool:
+        """A quick bound, by which every word that the source's margin lacks costs an edit, and no other does."""
+
+        def gains(own: Sequence, theirs: Sequence) -> np.ndarray:
+            lacking = np.cumsum([False, *map(set(own).difference(theirs).__contains__, own)])
+            return np.arange(len(lacking)) - self.edit_cost * lacking
 
-    def _are_passages(self, own: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-        """For each pair of rows, whether a passage runs through its seed."""
-        back, on = map(self._scores, self._sides(own), self._sides(theirs))
-        from_there = np.maximum.accumulate(np.vstack([on, np.full(len(own), -np.inf)])[::-1])[::-1]
-        lacking = np.clip(self._min_words - self.seed_words - np.arange(len(back)), 0, len(on))
-        return (back + from_there[lacking]).max(axis=0) + self.seed_words >= 0
+        def before(text: Sequence, at: int) -> Sequence:
+            return text[max(at - self.margin, 0) : at][::-1]
+
+        back = gains(before(words, anchor.at), before(source, anchor.source_at))
+        on = gains(*(text[end : end + self.margin] for text, end in ((words, anchor.end), (source, anchor.source_end))))
+        from_there = np.maximum.accumulate(np.append(on, -np.inf)[::-1])[::-1]
+        needed = np.clip(self.min_words - anchor.length - np.arange(len(back)), 0, len(on))
+        return (back + from_there[needed]).max() + anchor.length >= 0
 
     def passage_through(self, words: Sequence, source: Sequence, anchor: Anchor) -> Alignment | None:
         """The best-scoring passage that holds the anchor, even if only ends that lower its score make it one."""
+        if not self.may_hold_passage(words, source, anchor):
+            return None
         numbers: dict = {}
 
         def margins(text: Sequence, at: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +109,7 @@ class Surroundings:
 
         sides = list(zip(margins(words, anchor.at), margins(source, anchor.source_at)))
         scores = np.add.outer(*(self._scores(*side)[:, 0] for side in sides)) + anchor.length
-        scores[np.indices(scores.shape).sum(axis=0) + anchor.length < self._min_words] = -np.inf
+        scores[np.indices(scores.shape).sum(axis=0) + anchor.length < self.min_words] = -np.inf
         if scores.max() < 0:
             return None
         back, on = divmod(int(scores.argmax()), scores.shape[1])
@@ -115,49 +117,3 @@ class Surroundings:
         back_shift, shift = (int(ending.argmin()) - self._most_edits for ending in endings)
         source_span = anchor.source_at - back - back_shift, anchor.source_end + on + shift
         return Alignment(anchor.at - back, anchor.end + on, *source_span, sum(int(ending.min()) for ending in endings))
-
-    def _grams(self, rows: np.ndarray) -> np.ndarray:
-        """Each short n-gram of the rows, as 31 bits of its hash above the number of its row."""
-        hashes = window_hashes(rows.ravel().astype(np.uint64), self._gram_words).reshape(rows.shape)
-        return ((hashes >> np.uint64(33)).view(np.int64) << 32 | np.arange(len(rows))[:, None])[rows != _NO_WORD]
-
-    def _possible_pairs(self, own: np.ndarray, theirs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """In order and in portions, the pairs of row numbers that share as many short n-grams as a passage must."""
-        asked, held = self._grams(own), distinct(self._grams(theirs))
-        grams, numbers = np.unique(asked >> 32, return_inverse=True)
-        starts, ends = (np.searchsorted(held >> 32, grams, side)[numbers] for side in ("left", "right"))
-        met = ends > starts
-        askers, holders, starts, sizes = asked[met] % 2**32, held % 2**32, starts[met], (ends - starts)[met]
-        for part in even_slices(np.bincount(askers, sizes, len(own)).astype(np.int64) + len(theirs), _HITS_AT_ONCE):
-            entries = slice(*np.searchsorted(askers, [part.start, part.stop]))
-            hits = np.repeat((askers[entries] - part.start) * len(theirs), sizes[entries])
-            hits += holders[ranges(starts[entries], sizes[entries])]
-            rows, others = np.divmod(np.flatnonzero(np.bincount(hits) >= self._least_grams), len(theirs))
-            yield rows + part.start, others
-
-    def first_sources(
-        self, rows: np.ndarray, keys: np.ndarray, asks: np.ndarray, holds: np.ndarray, leads: np.ndarray
-    ) -> Iterator[tuple[int, int, int]]:
-        """Each asking row, the first holder of a lower key with which it has a passage, and their equal words in a row.
-
-        The rows are occurrences of one seed, sorted by key. Holders take their turn in growing rounds, and a row stops
-        asking once it has a source. Unless a row ``leads`` a run of asking seeds, a holder with the same word before
-        the seed is left to the seed that starts at that word.
-        """
-        waiting, holders, size = asks.copy(), np.flatnonzero(holds), _FIRST_ROUND
-        before = rows[:, self.margin - 1]
-        while len(holders) and len(askers := np.flatnonzero(waiting & (keys > keys[holders[0]]))):
-            turn, holders, size = holders[:size], holders[size:], min(8 * size, _LARGEST_ROUND)
-            for asking, holding in self._possible_pairs(rows[askers], rows[turn]):
-                own, other = askers[asking], turn[holding]
-                untried = (keys[other] < keys[own]) & (leads[own] | (before[own] != before[other]))
-                pairs = np.stack([own, other])[:, untried]
-                while pairs.size:
-                    (own, other), pairs = pairs[:, :_PAIRS_AT_ONCE], pairs[:, _PAIRS_AT_ONCE:]
-                    found = self._are_passages(rows[own], rows[other])
-                    served, firsts = np.unique(own[found], return_index=True)
-                    for row, source in zip(served, other[found][firsts]):
-                        equal = ((rows[row] == rows[source]) & (rows[row] != _NO_WORD))[self.margin :]
-                        yield row, source, np.append(equal, False).argmin()
-                    waiting[served] = False
-                    pairs = pairs[:, waiting[pairs[0]]] if len(served) else pairs

@@ -10,6 +10,7 @@ over several levels, which keeps the rows long and spreads even a key that every
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,18 +33,32 @@ _ASKED_DDL = "sender BIGINT, prefix BIGINT, keys BINARY, counts BINARY"
 _ANSWERED_DDL = "sender BIGINT, prefix BIGINT, counts BINARY"
 
 
+@dataclass(frozen=True)
+class Combining:
+    """What is done with the counts of one key. Instead of a number, a count may be an array of some other ``shape``.
+
+    ``merge`` is given the place of each count's key and the counts. ``reply`` is given the totals that a block gets
+    back and its own counts, and may leave out what the block knows anyway.
+    """
+
+    merge: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.bincount
+    reply: Callable[[np.ndarray, np.ndarray], np.ndarray] = lambda totals, own: totals
+    shape: tuple[int, ...] = ()
+
+
 def _pack(values: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """Compress integers a byte position at a time, so that bytes which are mostly zero cost next to nothing."""
-    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(len(values), -1).T)
     stream = compressor.compressobj(size=planes.size)
     blocks = (stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes)
     return b"".join(blocks) + stream.flush()
 
 
-def _unpack(column: pa.ChunkedArray) -> list[np.ndarray]:
+def _unpack(column: pa.ChunkedArray, shape: tuple[int, ...] = ()) -> list[np.ndarray]:
     decompressor = zstandard.ZstdDecompressor()
     planes = (np.frombuffer(decompressor.decompress(packed), np.uint8) for packed in column.to_pylist())
-    return [np.ascontiguousarray(plane.reshape(8, -1).T).view("<u8").ravel() for plane in planes]
+    rows = (np.ascontiguousarray(plane.reshape(8 * math.prod(shape), -1).T) for plane in planes)
+    return [own.view("<i8").reshape(-1, *shape) for own in rows]
 
 
 def _requests(sender: int, tally: Tally, prefix_bits: int) -> pa.RecordBatch:
@@ -57,42 +72,44 @@ def _requests(sender: int, tally: Tally, prefix_bits: int) -> pa.RecordBatch:
     return pa.record_batch([*columns, [_pack(counts[part], compressor) for part in parts]], _ASKED)
 
 
-def _merge(asked: pa.Table) -> tuple[Tally, list[np.ndarray]]:
-    """The sum of the requests, and for each request the places of its keys in that sum."""
-    keys = [np.cumsum(gaps) for gaps in _unpack(asked["keys"])]
+def _merge(asked: pa.Table, how: Combining) -> tuple[Tally, list[np.ndarray], list[np.ndarray]]:
+    """The sum of the requests, and for each request the places of its keys in that sum and its own counts."""
+    keys = [np.cumsum(gaps.view(np.uint64)) for gaps in _unpack(asked["keys"])]
     distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
-    counts = np.bincount(places, np.concatenate(_unpack(asked["counts"]))).astype(np.int64)
-    return (distinct, counts), np.split(places, bounds_of([len(own) for own in keys])[1:-1])
+    own_counts = _unpack(asked["counts"], how.shape)
+    counts = how.merge(places, np.concatenate(own_counts)).astype(np.int64, copy=False)
+    return (distinct, counts), np.split(places, bounds_of([len(own) for own in keys])[1:-1]), own_counts
 
 
-def _joined(answered: pa.Table) -> np.ndarray:
+def _joined(answered: pa.Table, how: Combining) -> np.ndarray:
     """The counts of one tally, put together again from the answers to its ranges."""
-    return np.concatenate([np.zeros(0, np.uint64), *_unpack(answered.sort_by("prefix")["counts"])]).astype(np.int64)
+    parts = _unpack(answered.sort_by("prefix")["counts"], how.shape)
+    return np.concatenate([np.zeros((0, *how.shape), np.int64), *parts])
 
 
-def _answers(asked: pa.Table, relayed: pa.Table | None) -> pa.Table:
+def _answers(asked: pa.Table, relayed: pa.Table | None, how: Combining) -> pa.Table:
     """Answer the requests with their own sum, or with the answer that came back for that sum."""
-    (_, counts), places = _merge(asked)
-    totals, compressor = counts if relayed is None else _joined(relayed), zstandard.ZstdCompressor(level=1)
-    packed = pa.array([_pack(totals[own], compressor) for own in places], pa.binary())
-    return asked.select(["sender", "prefix"]).append_column("counts", packed)
+    (_, counts), places, own_counts = _merge(asked, how)
+    totals, compressor = counts if relayed is None else _joined(relayed, how), zstandard.ZstdCompressor(level=1)
+    packed = [_pack(how.reply(totals.take(at, axis=0), own), compressor) for at, own in zip(places, own_counts)]
+    return asked.select(["sender", "prefix"]).append_column("counts", pa.array(packed, pa.binary()))
 
 
-def _totals(asked: DataFrame, levels: Sequence[int], tasks: int) -> DataFrame:
+def _totals(asked: DataFrame, levels: Sequence[int], tasks: int, how: Combining) -> DataFrame:
     """Answer requests for ranges of ``levels[0]`` leading bits, relaying them through the finer levels after it."""
     if len(levels) == 1:
         ranges = asked.repartition(tasks, "prefix").groupBy("prefix")
-        return ranges.applyInArrow(lambda requests: _answers(requests, None), _ANSWERED_DDL)
+        return ranges.applyInArrow(lambda requests: _answers(requests, None, how), _ANSWERED_DDL)
 
     def relay(key: tuple[pa.Scalar, ...], requests: pa.Table) -> pa.Table:
-        return pa.table(_requests(key[0].as_py(), _merge(requests)[0], levels[1]))
+        return pa.table(_requests(key[0].as_py(), _merge(requests, how)[0], levels[1]))
 
     routed = asked.withColumn("relay", F.pmod(F.xxhash64("sender"), F.lit(2 ** (levels[-1] - levels[0]))))
     groups = routed.repartition(tasks, "relay", "prefix").groupBy("relay", "prefix")
-    relayed = _totals(groups.applyInArrow(relay, _ASKED_DDL), levels[1:], tasks)
+    relayed = _totals(groups.applyInArrow(relay, _ASKED_DDL), levels[1:], tasks, Combining(how.merge, shape=how.shape))
     returning = relayed.withColumn("parent", F.shiftright("prefix", levels[1] - levels[0]))
     paired = groups.cogroup(returning.repartition(tasks, "sender", "parent").groupBy("sender", "parent"))
-    return paired.applyInArrow(_answers, _ANSWERED_DDL)
+    return paired.applyInArrow(lambda requests, answered: _answers(requests, answered, how), _ANSWERED_DDL)
 
 
 def _blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
@@ -122,6 +139,7 @@ def with_corpus_counts(
     *,
     block_bytes: int = BATCH_BYTES,
     fan_in: int = 1024,
+    how: Combining = Combining(),
 ) -> DataFrame:
     """Cut ``rows``, which have ``total_bytes`` of ``text``, into blocks, and return what ``finish`` makes of each.
 
@@ -141,11 +159,12 @@ def with_corpus_counts(
                 for name, content in zip(batch["block"].to_pylist(), batch["content"]):
                     yield _requests(name, counters[number](_opened(content)), levels[0])
 
-        return store(_totals(blocks.mapInArrow(ask, _ASKED_DDL), levels, tasks)).withColumn("tally", F.lit(number))
+        totals = _totals(blocks.mapInArrow(ask, _ASKED_DDL), levels, tasks, how)
+        return store(totals).withColumn("tally", F.lit(number))
 
     def conclude(block: pa.Table, answered: pa.Table) -> pa.Table:
         numbers = answered["tally"].to_numpy()
-        return finish(_opened(block["content"][0]), lambda number: _joined(answered.filter(numbers == number)))
+        return finish(_opened(block["content"][0]), lambda number: _joined(answered.filter(numbers == number), how))
 
     answers = union_all(map(answers_to, range(len(counters)))).repartition(tasks, "sender")
     paired = blocks.repartition(tasks, "block").groupBy("block").cogroup(answers.groupBy("sender"))
