@@ -1,6 +1,6 @@
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -9,7 +9,7 @@ from tests.builders import dicts, frame
 from tests.compare import run_sql
 from tests.llm.texts import corpus, document, odd_corpus, odd_rows, prose, random_words, unordered, words_of
 from tickloom.llm import jobs
-from tickloom.llm.quality import BASE_STATISTICS, judge_quality, text_statistics
+from tickloom.llm.quality import BASE_STATISTICS, COORDINATES, judge_quality, text_statistics
 from tickloom.llm.robust import chi2_quantile, fit_mcd
 
 BASE = ("doc_id", *BASE_STATISTICS, "base_failed")
@@ -34,8 +34,48 @@ def test_statistics_and_the_edges_of_the_base_rules(spark):
     assert [row[-1] for row in found[:4]] == [True, False, False, True]
 
 
-def test_the_job_agrees_with_labels_that_it_never_saw(full_spark, data_dir):
-    found = {row["doc_id"]: row for row in dicts(jobs.quality_verdicts(full_spark, data_dir))}
+def fitted_plainly(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Center and covariance by concentration steps that sort all points, from the medians and from the mean."""
+    noise, fits = np.diag(np.square(list(COORDINATES.values()))), []
+    low, median, high = np.quantile(points, [0.25, 0.5, 0.75], axis=0, method="inverted_cdf")
+    spreads = np.diag(np.square((high - low) / 1.349)), 1.2965 * np.cov(points, rowvar=False, bias=True)
+    for center, covariance in zip((median, points.mean(axis=0)), (spread + noise for spread in spreads)):
+        for _ in range(20):
+            nearest = points[np.argsort(distances(points, center, covariance))]
+            weights = np.clip(0.75 * len(points) - np.arange(len(points)), 0, 1) / (0.75 * len(points))
+            center = weights @ nearest
+            covariance = 1.2965 * (nearest - center).T * weights @ (nearest - center) + noise
+        fits.append((center, covariance))
+    return min(fits, key=lambda fit: np.linalg.det(fit[1]))
+
+
+def distances(points: np.ndarray, center: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+    return np.sqrt(((points - center) @ np.linalg.inv(covariance) * (points - center)).sum(axis=-1))
+
+
+@pytest.fixture(scope="module")
+def found(full_spark, data_dir) -> dict[int, dict]:
+    point = f"IF(base_failed, NULL, array({', '.join(COORDINATES)})) AS point"
+    return {row["doc_id"]: row for row in dicts(jobs.quality_verdicts(full_spark, data_dir).selectExpr("*", point))}
+
+
+def test_every_verdict_on_the_sample_is_that_of_a_plain_fit_to_its_own_cohort(found, data_dir):
+    rows = run_sql("SELECT doc_id, text, lang, source FROM documents", data_dir).to_pylist()
+    rows = [row | found[row["doc_id"]] for row in rows if not found[row["doc_id"]]["base_failed"]]
+    members = defaultdict(dict)
+    for row in rows:
+        for depth in range(3):
+            members[(row["lang"], row["source"])[:depth]][row["text"]] = row["point"]
+    fits = {}
+    for cohort in sorted(members, key=len):
+        own, trust = fitted_plainly(np.array(list(members[cohort].values()))), 1 / (1 + 256 / len(members[cohort]) ** 2)
+        fits[cohort] = [trust * part + (1 - trust) * wider for part, wider in zip(own, fits.get(cohort[:-1], own))]
+    expected = np.array([distances(np.array(row["point"]), *fits[row["lang"], row["source"]]) for row in rows])
+    assert np.quantile(np.abs([row["distance"] for row in rows] / expected - 1), 0.9) < 0.05
+    assert [row["kept"] for row in rows] == (expected**2 <= 42.70).tolist()
+
+
+def test_the_job_agrees_with_labels_that_it_never_saw(found, data_dir):
     rows = run_sql("FROM documents LEFT JOIN labels USING (doc_id)", data_dir).to_pylist()
     assert [tuple(found[row["doc_id"]][name] for name in BASE) for row in rows] == list(map(counted_plainly, rows))
     judged = [(row["quality"], found[row["doc_id"]]["kept"]) for row in rows if not found[row["doc_id"]]["base_failed"]]
@@ -83,13 +123,22 @@ def test_texts_are_judged_against_their_own_source_despite_a_mass_of_copies(spar
         (plain(), "en", None, False),
         *((plain(), "fr", f"blog{n}", True) for n in range(60)),
         (table(), "fr", "tiny", False),
-        (table(), "rare", "tiny", True),
+        (plain(), "rare", "tiny", True),
+        (plain().upper(), "rare", "tiny", False),
+        (plain().upper(), None, "alone", False),
     ]
     docs = corpus(spark, (document(n, *case[:3]) for n, case in enumerate(cases)))
     assert [row["kept"] for row in dicts(judge_quality(docs), "doc_id")] == [case[3] for case in cases]
 
 
-def test_odd_rows_too_few_for_an_estimate_face_only_the_base_rules(spark):
-    found = judge_quality(odd_corpus(spark)).select(*BASE, "kept", "distance").collect()
-    expected = [(*base, not base[-1], None) for base in map(counted_plainly, odd_rows())]
-    assert unordered(map(tuple, found)) == unordered(expected)
+def test_odd_rows_and_a_cohort_of_tied_points_are_fitted(spark):
+    words = prose(random.Random(4), 80).split(" ")
+    tied = [document(100 + n, " ".join(words[n:] + words[:n]), None, "tied") for n in range(40)]
+    docs = odd_corpus(spark).unionByName(corpus(spark, tied), allowMissingColumns=True)
+    rows = dicts(judge_quality(docs))
+    expected = map(counted_plainly, odd_rows() + tied)
+    assert unordered(tuple(row[name] for name in BASE) for row in rows) == unordered(expected)
+    assert all((row["distance"] is None) == row["base_failed"] for row in rows)
+    assert len({row["distance"] for row in rows if "tied" in row["cohort"]}) == 1
+    # Among texts of under a hundred words, one of 30,000 is an outlier.
+    assert all(row["kept"] == (not row["base_failed"] and row["doc_id"] != -7) for row in rows)

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import text_rows, without_rows
-from tickloom.llm.robust import chi2_quantile, fit_mcd, with_distances
+from tickloom.llm.robust import chi2_quantile, fit_mcd, shrink, with_distances
 from tickloom.llm.words import Words, distinct, segment_sums, small_batches, utf8_bytes
-from tickloom.operators.relational import lookup
 from tickloom.session import store
 
 MIN_WORDS = 50
@@ -38,8 +37,6 @@ COORDINATES = {
     "asin(sqrt(n_repeat_words / n_words))": 0.15,
 }
 
-_COHORT_BYTES = 512
-
 
 def _pair_codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Small integers that are equal exactly where both inputs are."""
@@ -111,39 +108,35 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def judge_quality(
-    docs: DataFrame, support: float = 0.75, false_alarms: float = 1e-6, min_cohort: int = 50
+    docs: DataFrame, support: float = 0.75, false_alarms: float = 1e-6, even_size: float = 2.0 * len(COORDINATES)
 ) -> DataFrame:
     """One row per input row: ``doc_id``, the statistics, ``base_failed``, ``kept``, ``distance`` and ``cohort``.
 
-    A text is kept if it passes the base rules and lies within the distance that normal data exceed with probability
-    ``false_alarms``. Estimates cover all texts that pass the base rules and rest on the ``support`` share of them.
-    Identical texts count once per cohort, so a mass of copies cannot pass for the norm.
+    A text is kept if it passes the base rules and lies at or within the distance that normal data exceed with
+    probability ``false_alarms``. Estimates cover all texts that pass the base rules and rest on the ``support`` share
+    of them. Identical texts count once per cohort, so a mass of copies cannot pass for the norm.
 
-    The cohort is the language and source, or the whole language where the source has fewer than ``min_cohort``
-    texts in it. A rarer language has no estimate and only the base rules apply: its ``distance`` is null, like that of
-    a text that fails them. Null is a language or a source like any other. Null and empty texts fail the base rules,
-    and repeated rows get the same verdict.
+    Every pair of language and source is a cohort with its own estimate, however small. That is drawn towards the
+    language's, and the language's towards the corpus's: by half at ``even_size`` texts, and ever less with more. Null
+    is a language or a source like any other. Null and empty texts fail the base rules, and have no ``distance``. Texts
+    of a cohort whose statistics tie, as those of repeated rows do, get the same verdict.
     """
     point = f"IF(base_failed, NULL, array({', '.join(COORDINATES)})) AS point"
-    cohorts = ("to_json(struct(lang, source)) AS cohort", "to_json(struct(lang, true AS pooled)) AS pooled")
-    measured = store(text_statistics(docs)).selectExpr("*", point, *cohorts)
+    lineage = "array('corpus', to_json(array(lang)), to_json(struct(lang, source))) AS lineage"
+    measured = store(text_statistics(docs)).selectExpr("*", point, lineage)
 
     texts = measured.where("NOT base_failed")
-    sizes = store(texts.groupBy("cohort", "pooled").agg((F.count_distinct("text_hash") >= min_cohort).alias("large")))
-    rows = lookup(measured, sizes.drop("pooled"), ["cohort"], "left", row_bytes=_COHORT_BYTES, materialized=True)
-    languages = texts.groupBy("pooled").agg(F.count_distinct("text_hash").alias("size")).where(f"size >= {min_cohort}")
-    pools = languages.select("pooled").intersect(sizes.where("NOT large").select("pooled").distinct())
-    pooled = lookup(texts, pools, ["pooled"], "left_semi").select("pooled", "text_hash", "point")
-    members = rows.where("large AND NOT base_failed").select("cohort", "text_hash", "point").union(pooled)
-    estimates = fit_mcd(store(members.distinct().drop("text_hash")), list(COORDINATES.values()), support)
-
-    placed = rows.withColumn("cohort", F.expr("IF(large, cohort, pooled)"))
+    members = texts.selectExpr("explode(lineage) AS cohort", "text_hash", "point").distinct().drop("text_hash")
+    fitted = fit_mcd(store(members), list(COORDINATES.values()), support)
+    estimates = shrink(fitted, texts.select("lineage").distinct(), even_size)
+
+    placed = measured.withColumn("cohort", F.element_at("lineage", -1))
     limit = chi2_quantile(1 - false_alarms, len(COORDINATES))
     return with_distances(placed, estimates, len(COORDINATES), "left").selectExpr(
         "doc_id",
         *BASE_STATISTICS,
         "base_failed",
-        f"NOT base_failed AND coalesce(squared_distance <= {limit}D, true) AS kept",
+        f"NOT base_failed AND squared_distance <= {limit}D AS kept",
         "sqrt(squared_distance) AS distance",
         "cohort",
         *STATISTICS[len(BASE_STATISTICS) :],

@@ -74,6 +74,8 @@ def _starts(points: DataFrame, noise: Sequence[float]) -> DataFrame:
         f"array({', '.join(f'q{i}[1]' for i in axes)}) AS center",
         f"array({', '.join(whitening)}) AS whitening",
         "double('inf') AS log_det",
+        "double('inf') AS gain",
+        "0D AS size",
     )
 
 
@@ -89,15 +91,14 @@ def _inner_estimate(shells: np.ndarray, support: float, consistency: float, nois
     return center, np.linalg.inv(factor).ravel(), 2 * np.log(np.diag(factor)).sum()
 
 
-def fit_mcd(
-    points: DataFrame, noise: Sequence[float], support: float = 0.75, tolerance: float = 0.01, max_steps: int = 30
-) -> DataFrame:
-    """Per ``cohort`` of stored ``point`` arrays: its ``center``, ``whitening`` matrix and ``log_det``, materialized.
+def fit_mcd(points: DataFrame, noise: Sequence[float], support: float = 0.75, tolerance: float = 0.01) -> DataFrame:
+    """Per ``cohort`` of stored ``point`` arrays: its ``size``, ``center``, ``whitening`` and ``log_det``, materialized.
 
     ``support`` is the share of the points that an estimate rests on. ``noise`` gives each dimension's least standard
-    deviation, which keeps the covariance regular where most points agree exactly. The covariance is scaled to be
-    consistent for normal data; ``whitening`` is the inverse of its Cholesky factor, row by row. Steps go on until no
-    log determinant falls by ``tolerance``, and the start that got lowest wins.
+    deviation, which keeps the covariance regular where most points agree exactly, or are fewer than the dimensions.
+    The covariance is scaled to be consistent for normal data; ``whitening`` is the inverse of its Cholesky factor, row
+    by row. Points that tie at the edge of the support count alike, each in part. Every start takes steps until its log
+    determinant no longer falls by ``tolerance``, which must happen as the noise bounds it. The lowest wins.
     """
     dimensions = len(noise)
     consistency = support / chi2_cdf(chi2_quantile(support, dimensions), dimensions + 2)
@@ -111,17 +112,46 @@ def fit_mcd(
 
     estimates = materialize(_starts(points, noise))
     tasks = estimates.count() // _ESTIMATES_PER_TASK + 1
-    for _ in range(max_steps):
-        estimates = materialize(
-            with_distances(points, estimates, dimensions)
+    while not (moving := estimates.where(F.col("gain") >= tolerance)).isEmpty():
+        stepped = (
+            with_distances(points, moving, dimensions)
             .groupBy("cohort", "start", "log_det", F.expr(f"floor({_SHELLS} * log1p(squared_distance)) AS shell"))
             .agg(F.expr(f"array({sums}) AS moments"))
             .groupBy("cohort", "start", "log_det")
-            .agg(F.expr("sort_array(collect_list(struct(shell, moments))).moments AS shells"))
-            .coalesce(tasks)
+            .agg(
+                F.expr("sort_array(collect_list(struct(shell, moments))).moments AS shells"),
+                F.expr("sum(moments[0]) AS size"),
+            )
             .withColumn("next", concentrate("shells"))
-            .selectExpr("cohort", "start", "next.*", "log_det - next.log_det AS gain")
+            .selectExpr("cohort", "start", "size", "next.*", "log_det - next.log_det AS gain")
         )
-        if estimates.where(F.col("gain") >= tolerance).isEmpty():
-            break
+        estimates = materialize(stepped.unionByName(estimates.where(F.col("gain") < tolerance)).coalesce(tasks))
     return materialize(first_per_key(estimates, ["cohort"], ["log_det", "start"]).drop("start", "gain").coalesce(tasks))
+
+
+def _blended(lineage: Sequence[dict], even_size: float) -> tuple[np.ndarray, np.ndarray]:
+    center = covariance = 0.0
+    for level, estimate in enumerate(lineage):
+        trust = 1 / (1 + (even_size / estimate["size"]) ** 2) if level else 1.0
+        factor = np.linalg.inv(np.reshape(estimate["whitening"], (len(estimate["center"]), -1)))
+        center = trust * np.asarray(estimate["center"]) + (1 - trust) * center
+        covariance = trust * factor @ factor.T + (1 - trust) * covariance
+    return center, np.linalg.inv(np.linalg.cholesky(covariance)).ravel()
+
+
+def shrink(estimates: DataFrame, lineages: DataFrame, even_size: float) -> DataFrame:
+    """Draw each cohort's estimate towards that of the wider cohort around it, itself drawn towards the next.
+
+    A ``lineage`` lists cohorts from the widest to the narrowest, which is the one returned, materialized. An estimate
+    from ``even_size`` points counts as much as the wider one, and its odds grow with the square of its size.
+    """
+
+    @F.pandas_udf("center ARRAY<DOUBLE>, whitening ARRAY<DOUBLE>")
+    def blend(ancestries: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_blended(lineage, even_size) for lineage in ancestries], columns=["center", "whitening"])
+
+    ancestors = lineages.selectExpr("element_at(lineage, -1) AS narrowest", "posexplode(lineage) AS (level, cohort)")
+    found = lookup(ancestors, estimates, ["cohort"], row_bytes=_ESTIMATE_BYTES, materialized=True)
+    in_order = F.expr("sort_array(collect_list(struct(level, size, center, whitening))) AS lineage")
+    gathered = found.groupBy("narrowest").agg(in_order).withColumn("blended", blend("lineage"))
+    return materialize(gathered.selectExpr("narrowest AS cohort", "blended.*"))
