@@ -1,4 +1,7 @@
+import itertools
 import random
+import re
+from pathlib import Path
 
 import pytest
 
@@ -6,7 +9,7 @@ from tests.builders import dicts
 from tests.compare import run_sql
 from tests.llm.texts import corpus, odd_corpus, odd_rows, prose
 from tickloom.llm import jobs
-from tickloom.llm.license_rules import LEGAL_WORDS, RULES, SENTENCES
+from tickloom.llm.license_rules import LEGAL_WORDS, RULES, SENTENCES, SYNONYMS
 from tickloom.llm.licenses import keep_licensed, scan_licenses
 
 # The holders in these notices are made up for the test.
@@ -31,7 +34,25 @@ LESSER = """# This library is free software; you can redistribute it and/or modi
 # This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
 # warranty of MERCHANTABILITY. See the GNU Lesser General Public License for more details."""
 
+ANY_GPL = "GPL-1.0-or-later"
+
 CASES = {
+    "no version": ("This program is released under the GNU General Public License.", [ANY_GPL], "copyleft"),
+    "affero": (
+        "Distributed under the terms of the GNU Affero General Public License.",
+        ["AGPL-3.0-or-later"],
+        "copyleft",
+    ),
+    "version first": (
+        "You can modify it under the terms of version 2 of the GNU General Public License as published by the FSF.",
+        ["GPL-2.0-only"],
+        "copyleft",
+    ),
+    "covered": ("These files are covered by the GNU GPL.", [ANY_GPL], "copyleft"),
+    "old version": ("This text is available under CC BY-NC 2.0.", ["CC-BY-NC-2.0"], "restricted"),
+    "terms without a version": ("Released under CC BY-NC-ND.", ["LicenseRef-CC-BY-NC-ND"], "restricted"),
+    "a name alone": ("Photo by Nobody. CC-BY-NC", [], "unknown"),
+    "no grant": ("Drivers under 18 need a license.", [], "none"),
     "three clauses": (HOLDER + GRANT + SOURCE + BINARY + ENDORSE, ["BSD-3-Clause"], "permissive"),
     "two clauses": (HOLDER + GRANT + SOURCE + BINARY, ["BSD-2-Clause"], "permissive"),
     "clauses out of order": (GRANT + BINARY + SOURCE, [], "unknown"),
@@ -70,7 +91,7 @@ CASES = {
         ["Apache-2.0", "MIT"],
         "permissive",
     ),
-    "second without a version": ("Released under the MIT License and/or the GPL.", ["MIT"], "unknown"),
+    "second without a version": ("Released under the MIT License and/or the GPL.", ["MIT", ANY_GPL], "copyleft"),
     "second unheard of": ("Released under the MIT License and the Teapot Public License.", ["MIT"], "unknown"),
     "second for sale": ("Available under the GPL v3 or under a commercial licence.", ["GPL-3.0-only"], "unknown"),
     "second tag unheard of": ("SPDX-License-Identifier: MIT AND Teapot-1.0", ["MIT"], "unknown"),
@@ -98,8 +119,62 @@ def test_notice(scanned, name):
     assert bool(scanned[name]["unmatched_ids"]) == (CASES[name][2] == "unknown")
 
 
+def test_the_full_texts_that_the_system_ships(spark):
+    names = {
+        "Apache-2.0": ("Apache-2.0", "permissive"),
+        "Artistic": ("Artistic-1.0-Perl", "copyleft"),
+        "BSD": ("BSD-3-Clause", "permissive"),
+        "CC0-1.0": ("CC0-1.0", "public_domain"),
+        **{name: (name, "copyleft") for name in ("MPL-1.1", "MPL-2.0")},
+        **{name: (f"{name}-only", "copyleft") for name in ("GFDL-1.2", "GFDL-1.3", "LGPL-2.1")},
+        **{name: (f"{name}.0-only", "copyleft") for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+    }
+    paths = [path for name in names if (path := Path("/usr/share/common-licenses", name)).exists()]
+    if not paths:
+        pytest.skip("this system ships no licence texts")
+    rows = dicts(scan_licenses(corpus(spark, (path.read_text() for path in paths))), "doc_id")
+    found = [(*row["licenses"], row["category"], *row["unmatched_ids"]) for row in rows]
+    assert found == [names[path.name] for path in paths]
+
+
+def matched_plainly(sentences: list[str]) -> list[str]:
+    """The licences of a list of sentences that each name one at most, by walking along their identifiers."""
+    ids = []
+    for sentence in sentences:
+        sentence = " ".join(re.findall(r"\w+(?:\.\d+)?", sentence.lower()))
+        for pattern, replacement in SYNONYMS:
+            sentence = re.sub(pattern, replacement.replace("$", "\\"), sentence)
+        ids += [name for name, pattern in SENTENCES.items() if re.search(pattern, sentence.strip())][:1]
+    items = [name for name, _ in itertools.groupby(ids)]
+    for rule, start in itertools.product(RULES, range(len(items))):
+        end = start
+        for step in rule.sequence.split():
+            if items[end : end + 1] == [step.rstrip("?")]:
+                end += 1
+            elif not step.endswith("?"):
+                break
+        else:
+            items[start:end] = [rule]
+    return list(dict.fromkeys(item.license for item in items if not isinstance(item, str)))
+
+
+def test_shuffled_and_edited_notices_give_what_a_plain_matcher_finds(spark):
+    rng = random.Random(2)
+    notices = [["All rights reserved.", GRANT, SOURCE[3:], BINARY[3:], ENDORSE[3:]], MIT[3:-4].split("\n *\n")] * 3
+    notices += [[CASES[name][0]] for name in ("no version", "version first", "old version", "no grant", "unheard of")]
+    cases = []
+    for _ in range(200):
+        sentences = [each.strip() for notice in rng.sample(notices, 2) for each in notice if rng.random() < 0.9]
+        sentences.insert(rng.randint(0, len(sentences)), "Some other prose.")
+        sentences.insert(rng.randrange(len(sentences)), sentences.pop(rng.randrange(len(sentences))))
+        edits = (str, str, str, str.upper, lambda text: text.replace(" the ", "\n the "), lambda text: text[9:])
+        cases.append([rng.choice(edits)(sentence) for sentence in sentences])
+    found = [row["licenses"] for row in dicts(scan_licenses(corpus(spark, map("\n\n".join, cases))), "doc_id")]
+    assert found == list(map(matched_plainly, cases)) and len(set(map(tuple, found))) > 15
+
+
 def test_rules_use_known_sentences_and_no_sentence_escapes_the_first_look():
-    assert {step.rstrip("?") for rule in RULES for step in rule.sequence.split()} <= SENTENCES.keys()
+    assert {step.rstrip("?") for rule in RULES for step in rule.sequence.split()} <= {*SENTENCES, "..."}
     assert [name for name, pattern in SENTENCES.items() if not any(word in pattern for word in LEGAL_WORDS)] == []
 
 
@@ -121,3 +196,4 @@ def test_odd_rows_state_no_licence_and_pass_the_filter(spark):
     assert [(row["licenses"], row["category"]) for row in dicts(scan_licenses(docs))] == [([], "none")] * 12
     kept = keep_licensed(docs.unionByName(corpus(spark, [MIT, LESSER, HOLDER]), allowMissingColumns=True))
     assert kept.columns == docs.columns and kept.count() == len(odd_rows()) + 1
+    assert keep_licensed(docs.limit(0)).collect() == []

@@ -6,7 +6,10 @@ from dataclasses import dataclass
 CATEGORIES = ("none", "public_domain", "permissive", "copyleft", "unknown", "restricted", "proprietary")
 
 # Every known sentence has one of these in it, so a text or a sentence without any needs no closer look.
-LEGAL_WORDS = tuple("licen copyright © reserved permi distribut warrant software domain under terms gpl".split())
+LEGAL_WORDS = (
+    *"licen copyright © reserved permi distribut warrant software domain under terms gpl".split(),
+    *("cc0", "cc by", "cc-by", "creative commons", "exhibit a"),
+)
 
 # Spellings that mean the same, rewritten in this order once a sentence is in lower case and free of punctuation.
 SYNONYMS = (
@@ -15,6 +18,7 @@ SYNONYMS = (
     (r"(gnu )?(lesser|library) general public license", "lgpl"),
     (r"(gnu )?general public license", "gpl"),
     (r"gnu (?=[al]?gpl)", ""),
+    (r"(gnu )?free documentation license", "gfdl"),
     (r"mozilla public license", "mpl"),
     (r"creative commons", "cc"),
     (r"cc attribution", "cc by"),
@@ -23,10 +27,12 @@ SYNONYMS = (
     (r"no ?deriv(ative)?s", "nd"),
     (r"(?<=gpl)v?(?=\d)", " "),
     (r"\b(version |v ?)(?=\d)", ""),
+    (r"\b([\d.]{1,4}) (or later )?of the ([al]?gpl|gfdl|mpl|apache license)\b", "$3 $1 $2"),
+    (r"  +", " "),
 )
 
 _UNDER_THE = r"\bunder (the terms (and conditions )?of )?(either (of )?|both )?(the |an? )?"
-_UNDER = rf"({_UNDER_THE}|^license )"
+_UNDER = rf"({_UNDER_THE}|\b(covered by|governed by|subject to)( the terms of)? (the |an? )?|^license )"
 _DENIAL = r"\b(not|never|no longer) (be |been )?(licensed|released|distributed|available|published) under"
 # How the names of licences begin, among them some for which there is no rule.
 _NAME = r"(mit|expat|isc|(new |[23] clause )?bsd|apache|mpl|[al]?gpl|cc0?|epl|eupl|cddl|sspl|busl|gfdl|licenseref)\b"
@@ -49,7 +55,48 @@ _CC_TERMS = {
     "BY-SA": "copyleft",
     "BY": "permissive",
 }
-_CC_VERSIONS = ("4.0", "3.0")
+_CC_VERSIONS = ("4.0", "3.0", "2.5", "2.0", "1.0")
+# What a name without a version amounts to. The GNU licences then let the reader choose any version.
+_UNVERSIONED = {
+    "agpl": ("AGPL-3.0-or-later", "copyleft"),
+    "lgpl": ("LGPL-2.0-or-later", "copyleft"),
+    "gpl": ("GPL-1.0-or-later", "copyleft"),
+    "gfdl": ("GFDL-1.1-or-later", "copyleft"),
+    "mpl": ("LicenseRef-MPL", "copyleft"),
+    **{f"cc-{terms.lower()}": (f"LicenseRef-CC-{terms}", category) for terms, category in _CC_TERMS.items()},
+}
+_GRANTED = r"\b(released|(re)?distributed?|available|published|provided|offered|shared|used|covered|governed)\b.{0,60}?"
+_SOME_LICENSE = r".{0,80}\b(license|[al]?gpl|mpl|gfdl|cc)\b"
+
+# The full text of a licence speaks of other licences and quotes sample notices. It is known by its title, and reaches
+# to the first of its closing sentences that is there: that of its appendix, or else that of its terms.
+_CLOSINGS = {
+    "end_of_terms": r"^end of terms and conditions$",
+    "gnu_disclaimer": r"hereby disclaims all copyright interest in the (program|library)",
+    "gpl_end": r"use the lgpl instead of this license",
+    "lgpl_end": r"whether future versions of the lgpl shall apply",
+    "gfdl_end": r"to permit their use in free software",
+    "mpl1_end": r"text of this exhibit a may differ slightly",
+    "mpl2_end": r"incompatible with secondary licenses as defined by the mpl",
+    "artistic_end": r"package is provided as is and without any express or implied warranties",
+    "cc0_end": r"has no duty or obligation with respect to this cc0",
+}
+_FULL_TEXTS = {
+    "Apache-2.0": ("permissive", r"^apache license 2\.0 january 2004", "apache_see end_of_terms"),
+    "GPL-1.0-only": ("copyleft", r"^gpl 1 february 1989", "gnu_disclaimer end_of_terms"),
+    "GPL-2.0-only": ("copyleft", r"^gpl 2 june 1991", "gpl_end end_of_terms"),
+    "GPL-3.0-only": ("copyleft", r"^gpl 3 29 june 2007", "gpl_end end_of_terms"),
+    "AGPL-3.0-only": ("copyleft", r"^agpl 3 19 november 2007", "gnu_copy end_of_terms"),
+    "LGPL-2.0-only": ("copyleft", r"^lgpl 2 june 1991", "gnu_disclaimer end_of_terms"),
+    "LGPL-2.1-only": ("copyleft", r"^lgpl 2\.1 february 1999", "gnu_disclaimer end_of_terms"),
+    "LGPL-3.0-only": ("copyleft", r"^lgpl 3 29 june 2007", "lgpl_end"),
+    "GFDL-1.2-only": ("copyleft", r"^gfdl (license )?1\.2 november 2002", "gfdl_end"),
+    "GFDL-1.3-only": ("copyleft", r"^gfdl (license )?1\.3 3 november 2008", "gfdl_end"),
+    "MPL-1.1": ("copyleft", r"^mpl (license )?1\.1$", "mpl1_end"),
+    "MPL-2.0": ("copyleft", r"^mpl (license )?2\.0$", "mpl2_end"),
+    "Artistic-1.0-Perl": ("copyleft", r"^the artistic license$", "artistic_end"),
+    "CC0-1.0": ("public_domain", r"^cc0 1\.0 universal$", "cc0_end"),
+}
 
 
 def _version(number: str) -> str:
@@ -59,6 +106,8 @@ def _version(number: str) -> str:
 
 # Identifier and pattern of each known sentence, in normalised form. A sentence takes the first that it contains.
 SENTENCES: dict[str, str] = {
+    **{f"{name.lower()}_title": title for name, (_, title, _) in _FULL_TEXTS.items()},
+    **_CLOSINGS,
     "denial": _DENIAL,
     "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": r"above copyright notice and this permission notice shall be included",
@@ -86,7 +135,7 @@ SENTENCES: dict[str, str] = {
     "bsd3_name": rf"{_UNDER}(bsd 3 clause|3 clause bsd|new bsd)",
     "bsd2_name": rf"{_UNDER}(bsd 2 clause|2 clause bsd|simplified bsd)",
     "apache_name": rf"{_UNDER}apache (software )?(license )?{_version('2.0')}",
-    "mpl_name": rf"({_UNDER}|subject to the terms of the )mpl {_version('2.0')}",
+    "mpl_name": rf"{_UNDER}mpl {_version('2.0')}",
     "cc0_name": rf"{_UNDER}(cc )?(cc0|cc zero)",
     **{
         f"{family}-{number}{suffix}".lower(): (
@@ -101,16 +150,18 @@ SENTENCES: dict[str, str] = {
         for terms in _CC_TERMS
         for number in _CC_VERSIONS
     },
+    **{f"{name}_any": rf"{_UNDER}{name.replace('-', ' ')}\b(?! (nc\b|nd\b|sa\b|\d))" for name in _UNVERSIONED},
     "dedication": r"(released|placed|dedicated) (in|into|to) the public domain",
     "reserved": r"all rights reserved",
     "copyright": r"^copyright (c )?\d{4}",
-    "unknown": r"\blicensed under\b|\bunder .{0,80}\blicense\b|^license \w",
+    "bare_name": r"(^|\b(is|are) )([al]?gpl|cc by( nc| nd| sa)*)( [\d.]+)?( international| licensed?)*$",
+    "unknown": rf"\blicensed under\b|({_GRANTED} under|\b(is|are) under (the|an?))\b{_SOME_LICENSE}|^license \w",
 }
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A licence and its sentence identifiers in order, separated by spaces. A final ``?`` makes one optional."""
+    """A licence and its sentence identifiers in order. A final ``?`` makes one optional; ``...`` stands for any."""
 
     license: str
     category: str
@@ -122,8 +173,15 @@ def _grant(license: str, category: str, sequence: str) -> Rule:
     return Rule(license, category, f"reserved? copyright? {sequence}")
 
 
+_GNU_TAIL = "gnu_no_warranty? gnu_no_fitness? gnu_see? gnu_copy?"
+
 # Tried in this order. A rule uses up the sentences that it matches, so longer forms come before their prefixes.
 RULES: tuple[Rule, ...] = (
+    *(
+        _grant(name, category, f"{name.lower()}_title {rest}")
+        for name, (category, _, closings) in _FULL_TEXTS.items()
+        for rest in (*(f"... {closing}" for closing in closings.split()), "")
+    ),
     _grant("BSD-4-Clause", "permissive", "bsd_grant bsd_source bsd_binary bsd_advertising bsd_endorse bsd_as_is?"),
     _grant("BSD-3-Clause", "permissive", "bsd_grant bsd_source bsd_binary bsd_endorse bsd_as_is?"),
     _grant("BSD-2-Clause", "permissive", "bsd_grant bsd_source bsd_binary bsd_as_is?"),
@@ -136,11 +194,7 @@ RULES: tuple[Rule, ...] = (
     _grant("Apache-2.0", "permissive", "apache_name apache_comply? apache_copy? apache_as_is? apache_see?"),
     _grant("MPL-2.0", "copyleft", "mpl_name mpl_copy?"),
     *(
-        _grant(
-            f"{family}-{number}-{scope}",
-            "copyleft",
-            f"{family.lower()}-{number}{suffix} gnu_no_warranty? gnu_no_fitness? gnu_see? gnu_copy?",
-        )
+        _grant(f"{family}-{number}-{scope}", "copyleft", f"{family.lower()}-{number}{suffix} {_GNU_TAIL}")
         for family, number in _GNU_VERSIONS
         for suffix, scope in (("_later", "or-later"), ("_only", "only"))
     ),
@@ -149,6 +203,7 @@ RULES: tuple[Rule, ...] = (
         for terms, category in _CC_TERMS.items()
         for number in _CC_VERSIONS
     ),
+    *(_grant(license, category, f"{name}_any {_GNU_TAIL}") for name, (license, category) in _UNVERSIONED.items()),
     _grant("CC0-1.0", "public_domain", "cc0_name"),
     _grant("Unlicense", "public_domain", "unlicense_grant mit_as_is?"),
     _grant("LicenseRef-Public-Domain", "public_domain", "dedication"),

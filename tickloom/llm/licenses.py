@@ -77,8 +77,11 @@ def _identifiers(sentences: Column, known: Mapping[str, str]) -> Column:
 
 def _as_replacement(rule: Rule) -> tuple[str, str]:
     """The rule as a rewrite of a string like ``<first><second>`` that leaves ``[licence]`` in place of its match."""
-    steps = (f"(<{re.escape(step.rstrip('?'))}>){'?' * step.endswith('?')}" for step in rule.sequence.split())
-    return "".join(steps), f"[{rule.license}]"
+
+    def pattern(step: str) -> str:
+        return r"[^\[]*?" if step == "..." else f"(<{re.escape(step.rstrip('?'))}>){'?' * step.endswith('?')}"
+
+    return "".join(map(pattern, rule.sequence.split())), f"[{rule.license}]"
 
 
 def scan_licenses(
