@@ -17,7 +17,7 @@ from tickloom.llm.near_dedup import drop_near_duplicates
 from tickloom.llm.packing import pack_documents
 from tickloom.llm.quality import drop_low_quality
 from tickloom.llm.secret_scan import redact_secrets, scan_secrets
-from tickloom.session import get_session, store
+from tickloom.session import get_session, store_result
 from tickloom.sources.files import publish
 
 
@@ -37,8 +37,11 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, and mask each credential in it that is not a widely copied example."""
-    return redact_secrets(docs, scan_secrets(docs))
+    """Keep every document, and mask each credential in it that is not a widely copied example.
+
+    Deduplication has removed the very copies that mark an example, so owners are also counted in the raw documents.
+    """
+    return redact_secrets(docs, scan_secrets(docs, witnesses=read_documents(spark, sf_dir)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,7 +73,7 @@ def run(spark: SparkSession, sf_dir: str, progress: str | None = None) -> DataFr
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         build = partial(stage, spark, docs, sf_dir)
-        docs = _computed_once(spark, f"{progress}/{name}", build) if progress else store(build())
+        docs = _computed_once(spark, f"{progress}/{name}", build) if progress else store_result(build)
     return docs
 
 

@@ -16,7 +16,7 @@ from tickloom.llm.models import tokenizer_file
 from tickloom.session import store
 
 
-def test_the_decisions_of_every_stage_reach_the_next(spark):
+def test_the_decisions_of_every_stage_reach_the_next(spark, tmp_path):
     rng = random.Random(1)
     clean = {n: prose(rng, rng.randrange(200, 400)) for n in range(100, 170)}
     # The password is made up for the test.
@@ -29,9 +29,10 @@ def test_the_decisions_of_every_stage_reach_the_next(spark):
     added = corpus(spark, (document(*item) for item in (clean | planted).items()))
     docs = odd_corpus(spark).unionByName(added, allowMissingColumns=True)
     expected, columns = [row["doc_id"] for row in dicts(docs)], docs.columns
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
     dropped = {"quality_rules": [1, 2, 3, 6, None, 8, 200], "exact_dedup": [5, None, 100], "near_dedup": [202]}
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        docs = store(stage(spark, docs, ""))
+        docs = store(stage(spark, docs, str(tmp_path)))
         for doc_id in dropped.get(name, []):
             expected.remove(doc_id)
         assert docs.columns == columns and unordered(row["doc_id"] for row in dicts(docs)) == unordered(expected)

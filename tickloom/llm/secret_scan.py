@@ -8,7 +8,7 @@ import hashlib
 import math
 import re
 from collections import Counter
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,25 +23,50 @@ from tickloom.llm.splice import replace_spans
 from tickloom.operators.relational import skew_join
 from tickloom.session import store
 
+_QUOTED_REST = {quote: re.compile(rf"(?:\\.|[^{quote}\\\n])*+(?={quote})") for quote in "\"'"}
+_BARE_REST = re.compile(r"""(?:[^\s"'&;,<>(){}\[\]]|&(?!\w+=))*+""")
+_CODE = re.compile(r"[A-Za-z_][\w.]*+[(\[]|[A-Za-z_]++(?:\.[A-Za-z_]++)++(?![^\s;,)])")
+_CREDENTIAL_WORD = re.compile(r"(?i)key|secret|token|passw|pwd|auth(?!or\b)|credential|bearer|session")
+_CONTEXT_CHARS = 40
+
+
+def _as_matched(match: re.Match) -> int | None:
+    return match.end("value")
+
+
+def _whole_literal(match: re.Match) -> int | None:
+    """An assigned value goes on to its closing quote or to the end of its word. A call or an attribute is code."""
+    text, (start, end) = match.string, match.span("value")
+    if text[start - 1] in _QUOTED_REST:
+        return (_QUOTED_REST[text[start - 1]].match(text, end) or _BARE_REST.match(text, end)).end()
+    return None if _CODE.match(text, start) else _BARE_REST.match(text, end).end()
+
+
+def _if_labelled(match: re.Match) -> int | None:
+    """Digits are a commit, a checksum or a number, unless a word shortly before them calls them a credential."""
+    is_labelled = _CREDENTIAL_WORD.search(match.string, max(match.start() - _CONTEXT_CHARS, 0), match.start())
+    return match.end("value") if is_labelled else None
+
 
 @dataclass(frozen=True)
 class Detector:
-    """A pattern, valid in RE2 and in Python, whose group ``value`` must be long and random enough."""
+    """A pattern, valid in RE2 and in Python, whose group ``value`` must be long and random enough.
+
+    ``secret_end`` looks at the text around a match, and tells where the secret really ends, or None if it is none.
+    """
 
     kind: str
     pattern: str
     min_length: int = 0
     min_entropy: float = 0.0
+    secret_end: Callable[[re.Match], int | None] = _as_matched
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*"""
 BASE_DETECTORS = (
-    Detector(
-        "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(?P<value>[A-Za-z0-9+/_.=-]+)""",
-        min_length=8,
-    ),
+    Detector("assign", _ASSIGNMENT + r"""["']?(?P<value>[A-Za-z0-9+/_.=-]+)""", 8, secret_end=_whole_literal),
     Detector("access", r"(?P<value>AKIA[A-Z0-9]{12,})"),
-    Detector("hex", r"(?P<value>[0-9a-f]{32,})"),
+    Detector("hex", r"(?P<value>[0-9a-f]{32,})", secret_end=_if_labelled),
 )
 # The published token formats of common services, then shapes that belong to no service.
 DETECTORS = (
@@ -50,7 +75,8 @@ DETECTORS = (
     Detector("jwt", r"\b(?P<value>eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,})"),
     Detector("bearer", r"Bearer (?P<value>[\w.~+/-]{20,}=*)"),
     Detector("url_password", r"://[^\s:/@]+:(?P<value>[^\s/@]{4,})@"),
-    Detector("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?P<value>[\w+/=\s\\]+)-----END [A-Z ]*KEY-----"),
+    Detector("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY( BLOCK)?-----(?P<value>(?:[\w+/=\s\\:,.]|-\w)+)-----END"),
+    Detector("quoted", _ASSIGNMENT + r"""["'](?P<value>[\w+/.=-]{0,7}[!#$%&*?@^~][^\s"'{(]*)["']""", 8),
     Detector("random", r"(?P<value>[A-Za-z0-9+/]{32,}=*)", min_entropy=4.5),
 )
 
@@ -67,6 +93,7 @@ _CANDIDATES = pa.list_(
             "value_end": pa.int64(),
             "value_sha256": pa.string(),
             "looks_live": pa.bool_(),
+            "harmless": pa.bool_(),
         }
     )
 )
@@ -83,13 +110,13 @@ def _candidates(texts: pa.Array, detectors: Sequence[Detector]) -> pa.Array:
     for number, detector in enumerate(detectors):
         for row in np.flatnonzero(pc.match_substring_regex(texts, detector.pattern)):
             for match in re.finditer(detector.pattern, texts[row].as_py(), re.ASCII):
-                value = match["value"]
-                entropy = _entropy(value)
-                if len(value) >= detector.min_length and entropy >= detector.min_entropy:
+                if len(match["value"]) >= detector.min_length and _entropy(match["value"]) >= detector.min_entropy:
+                    start, end = match.start("value"), detector.secret_end(match)
+                    value = match.string[start : end or match.end("value")]
                     digest = hashlib.sha256(value.encode()).hexdigest()
-                    looks_live = entropy >= _LIVE_ENTROPY and not re.search(_PLACEHOLDER, value)
-                    place = (match.start(), number, detector.kind, match.end(), *match.span("value"))
-                    found[row].append((*place, digest, looks_live))
+                    looks_live = _entropy(value) >= _LIVE_ENTROPY and not re.search(_PLACEHOLDER, value)
+                    place = (match.start(), number, detector.kind, match.end(), start, start + len(value))
+                    found[row].append((*place, digest, looks_live, end is None))
     return pa.array(found, _CANDIDATES)
 
 
@@ -120,6 +147,7 @@ def scan_secrets(
     example_owners: int = 5,
     example_repositories: int = 10,
     detectors: Sequence[Detector] = DETECTORS,
+    witnesses: DataFrame | None = None,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``text_hash`` and its ``findings``, by start and then by detector.
 
@@ -127,26 +155,33 @@ def scan_secrets(
     in it, in code points with the end excluded; ``value_sha256``; the corpus-wide ``n_owners`` and
     ``n_repositories`` of that value; and a ``verdict``:
 
+    - ``harmless``: the text around it shows it to be code, a checksum or a number.
     - ``example``: at least ``example_owners`` owners have it, in at least ``example_repositories`` repositories.
     - ``placeholder``: it is not widely copied, but too regular or too telling to have been generated.
     - ``live``: it looks generated, and one owner has it. With a few owners it is ``shared``.
 
     ``owner`` and ``repository`` name columns. Null is one owner, or one repository of its owner, so neither nulls nor
-    repeated rows can make a credential pass for an example. A null or empty text has no findings.
+    repeated rows can make a credential pass for an example. A null or empty text has no findings. Owners are also
+    counted among the documents ``witnesses``, such as the corpus as it was before its copies were removed.
     """
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.drop_columns("text").append_column("candidates", _candidates(batch["text"], detectors))
 
-    rows = text_rows(docs, owner=docs[owner].cast("string"), repository=docs[repository].cast("string"))
-    schema = rows.drop("text").schema.add("candidates", from_arrow_type(_CANDIDATES))
-    scanned = store(rows.mapInArrow(scan, schema)).withColumn("document", F.struct(*ROW_KEY))
-    sightings = scanned.selectExpr("document", "owner", "repository", "inline(candidates)")
+    def with_candidates(table: DataFrame) -> DataFrame:
+        rows = text_rows(table, owner=table[owner].cast("string"), repository=table[repository].cast("string"))
+        return store(rows.mapInArrow(scan, rows.drop("text").schema.add("candidates", from_arrow_type(_CANDIDATES))))
+
+    own = with_candidates(docs)
+    everyone = own if witnesses is None else own.union(with_candidates(witnesses))
+    sightings = everyone.selectExpr("owner", "repository", "inline(candidates)")
 
-    places = store(sightings.drop("owner", "repository", "looks_live").distinct())
+    scanned = own.withColumn("document", F.struct(*ROW_KEY))
+    places = store(scanned.selectExpr("document", "inline(candidates)").drop("looks_live").distinct())
     judged = skew_join(places, ownership(sightings, example_owners, example_repositories), ["value_sha256"])
-    finding = F.struct(*places.columns[1:], "n_owners", "n_repositories", "verdict")
+    verdict = F.expr("IF(harmless, 'harmless', verdict) AS verdict")
+    finding = F.struct(*places.drop("document", "harmless").columns, "n_owners", "n_repositories", verdict)
     findings = judged.groupBy("document").agg(F.array_sort(F.collect_list(finding)).alias("findings"))
     distinct_rows = scanned.groupBy("document").agg(F.count("*").alias("copies"))
     every_row = one_row_per_copy(distinct_rows.join(findings.hint("merge"), "document", "left"), distinct_rows)
@@ -161,7 +196,7 @@ def redact_secrets(
 ) -> DataFrame:
     """All documents, with ``mask`` in place of the values to which their ``scan`` gave one of the ``verdicts``.
 
-    By default only widely copied examples stay, because a weak password is still a password.
+    By default only harmless matches and widely copied examples stay, because a weak password is still a password.
     """
     chosen = F.filter("findings", lambda finding: finding["verdict"].isin(*verdicts))
     spans = F.transform(
