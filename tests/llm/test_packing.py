@@ -77,7 +77,34 @@ def test_scores_are_bm25_with_the_statistics_of_the_whole_corpus(spark):
         return math.log(1 + (len(lists) - df + 0.5) / (df + 0.5)) * tf * 2.2 / (tf + damping)
 
     expected = [sum(score(words, term) for term in set(lists[0])) for words in lists[1:15]]
-    assert index.scores(0, 32)[1:].tolist() == pytest.approx(expected, rel=1e-4)
+    assert index.scores(0)[1:].tolist() == pytest.approx(expected, rel=1e-4)
+
+
+def test_every_shard_is_packed_as_a_plain_greedy_search_with_all_terms_would(spark):
+    rng = random.Random(4)
+    bags = [Counter(random_words(rng, rng.randrange(5, 90))) for _ in range(150)]
+    holders, mean = Counter(term for bag in bags for term in bag), np.mean([bag.total() for bag in bags])
+
+    def score(seed: int, other: int) -> float:
+        damping = 1.2 * (0.25 + 0.75 * bags[other].total() / mean)
+        shared = ((holders[term], tf) for term, tf in bags[other].items() if term in bags[seed])
+        return sum(math.log(151 / (df + 0.5)) * tf * 2.2 / (tf + damping) for df, tf in shared)
+
+    pieces = dicts(pack_documents(corpus(spark, (" ".join(bag.elements()) for bag in bags)), shard_bytes=12_000))
+    shards = {piece["doc_id"]: piece["sequence_id"] >> 32 for piece in pieces}
+    assert len(set(shards.values())) > 3
+    for seed, *neighbours in sequences_of(pieces, 1024):
+        shards.pop(seed["doc_id"], None)
+        unused = sorted(doc_id for doc_id, shard in shards.items() if shard == seed["sequence_id"] >> 32)
+        best = sorted(unused, key=lambda other: -score(seed["doc_id"], other))[: len(neighbours)]
+        assert [piece["doc_id"] for piece in neighbours] == best
+        shards = {doc_id: shard for doc_id, shard in shards.items() if doc_id not in best}
+    assert not shards
+
+
+def test_a_word_too_long_for_the_quick_tokenizer_gets_the_same_ids(quick_tokenizer, ids_of):
+    text = f"before {'ab1' * 170_000} after"
+    assert quick_tokenizer.encode_all(pa.array([text])).to_pylist() == [ids_of(text)[:-1]]
 
 
 def topical_sequences(spark, **options) -> list[list[dict]]:

@@ -19,6 +19,7 @@ K1, B = 1.2, 0.75
 _TERMS = 2**TERM_BITS
 _TERM_BYTES = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _TABLE_PARTS = 16
+_COMMON_ONE_IN = 16
 
 
 @dataclass(frozen=True)
@@ -102,20 +103,29 @@ def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
 
 
 class InvertedIndex:
-    """All terms of some texts, weighted by the statistics of the whole corpus."""
+    """All terms of some texts, weighted by the statistics of the whole corpus.
+
+    The postings of a common term are a row with a weight for every text, which is far quicker to add up than a list.
+    """
 
     def __init__(self, counted: TermCounts, statistics: CorpusStatistics):
-        self._counted, self._weights = counted, statistics.weights(counted)
-        by_term = np.sort(counted.terms << 32 | np.arange(len(counted.terms))) % 2**32
-        self._posted_texts, self._posted_weights = counted.owners[by_term], self._weights[by_term]
-        self._sizes = np.bincount(counted.terms)
+        self._counted, weights, texts = counted, statistics.weights(counted), len(counted.lengths)
+        self._sizes, self._rows = np.bincount(counted.terms, minlength=_TERMS), np.full(_TERMS, -1, np.int32)
+        common = np.flatnonzero(self._sizes > texts // _COMMON_ONE_IN)
+        self._sizes[common], self._rows[common] = 0, np.arange(len(common))
+        dense = self._rows[counted.terms] >= 0
+        listed, self._common = np.flatnonzero(~dense), np.zeros((len(common), texts), np.float32)
+        self._common[self._rows[counted.terms[dense]], counted.owners[dense]] = weights[dense]
+        by_term = np.sort(counted.terms[listed] << 32 | listed) % 2**32
+        self._posted_texts, self._posted_weights = counted.owners[by_term], weights[by_term]
         self._starts = bounds_of(self._sizes)
 
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Every text's BM25 score for the heaviest ``query_terms`` that text ``seed`` shares with any other."""
-        own = slice(self._counted.bounds[seed], self._counted.bounds[seed + 1])
-        terms = self._counted.terms[own]
-        shared = self._sizes[terms] > 1
-        query = terms[shared][np.argsort(-self._weights[own][shared], kind="stable")[:query_terms]]
-        postings = ranges(self._starts[query], self._sizes[query])
-        return np.bincount(self._posted_texts[postings], self._posted_weights[postings], len(self._counted.lengths))
+    def search(self, query: np.ndarray) -> np.ndarray:
+        """Every text's BM25 score for the distinct terms of a ``query``."""
+        postings, rows = ranges(self._starts[query], self._sizes[query]), self._rows[query]
+        listed = np.bincount(self._posted_texts[postings], self._posted_weights[postings], len(self._counted.lengths))
+        return listed + self._common[rows[rows >= 0]].sum(axis=0)
+
+    def scores(self, seed: int) -> np.ndarray:
+        """``search`` for all terms of the text ``seed``."""
+        return self.search(self._counted.terms[self._counted.bounds[seed] : self._counted.bounds[seed + 1]])

@@ -1,7 +1,7 @@
 """Pack documents into training windows so that each window holds lexically related texts.
 
 Documents are dealt into shards of bounded size by a key term, drawn by BM25 weight, which tends to bring related ones
-together from all over the corpus. Each shard is an inverted index. A seed document asks it for unused neighbours, and
+together from all over the corpus. Each shard is an inverted index. All terms of a seed ask it for unused neighbours, and
 those fill the seed's window, best first. The one that overflows is cut, and its rest seeds the next window, so only a
 shard's last window has any padding. The texts are shuffled once.
 """
@@ -27,7 +27,7 @@ _PIECES = (
 _SHARDS_PER_TASK = 16
 
 
-def fill_windows(index: InvertedIndex, sizes: list[int], window: int, query_terms: int) -> Iterator[tuple]:
+def fill_windows(index: InvertedIndex, sizes: list[int], window: int) -> Iterator[tuple]:
     """Pieces as text number, start, length, window number, offset and score, which is None for a window's seed."""
     unused, filled = np.ones(len(sizes), bool), 0
     seed = scores = None
@@ -36,7 +36,7 @@ def fill_windows(index: InvertedIndex, sizes: list[int], window: int, query_term
             text = seed = int(unused.argmax())
             scores = score = None
         else:
-            scores = np.where(unused, index.scores(seed, query_terms), -1.0) if scores is None else scores
+            scores = np.where(unused, index.scores(seed), -1.0) if scores is None else scores
             text = int(scores.argmax())
             score, scores[text] = float(scores[text]), -1.0
         unused[text], start = False, 0
@@ -53,7 +53,6 @@ def pack_documents(
     tokenizer_path: str | None = None,
     window: int = 1024,
     end_id: int = 0,
-    query_terms: int = 32,
     shard_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Cut every document's token ids, followed by ``end_id``, into pieces that fill sequences of ``window`` tokens.
@@ -88,7 +87,7 @@ def pack_documents(
         ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id).astype("<u4", copy=False)
         sizes = np.diff(encoded.offsets).astype(np.int64) + 1
         index = InvertedIndex(TermCounts.of(shard["text"]), statistics.value)
-        *places, scores = zip(*fill_windows(index, sizes.tolist(), window, query_terms))
+        *places, scores = zip(*fill_windows(index, sizes.tolist(), window))
         texts, starts, lengths, windows, offsets = np.array(places)
         columns = {
             "doc_id": shard["doc_id"].take(texts),
