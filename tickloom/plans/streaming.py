@@ -148,7 +148,7 @@ def stream_live_features(
     its highest id.
     """
     output, run = _locations(spark, output, progress, live)
-    origin = SavedLists(spark, state).entries.read() if state else None
+    origin = SavedLists(spark, state).origin() if state and not run.has_started(spark) else None
     live_jobs.journal_features(Bus(spark, data_dir, batch_files), output, run, symbols, origin).awaitTermination()
     return live_jobs.feature_table(spark, output).read()
 

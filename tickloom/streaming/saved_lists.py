@@ -48,6 +48,12 @@ class SavedLists:
         self.entries = SnapshotTable(spark, f"{root}/entries", f"{live.EVENT_SCHEMA}, main_value DOUBLE")
         self.report = MergedTable(spark, f"{root}/report", _REPORT, "batch_id", lambda rows: rows)
 
+    def origin(self) -> DataFrame:
+        """The newest state, for a job to go on from. It must exist: a wrong path is not a fresh start."""
+        if self.entries.last_batch() < 0:
+            raise FileNotFoundError(f"no state has been saved in {self.entries.root}")
+        return self.entries.read()
+
     def numbered(self) -> DataFrame:
         """The newest state, with each list's entries numbered from 0 in ``entry_no``."""
         return number_rows(*in_sorted_order(self.entries.read(), FEED, ["msg_id"]), "entry_no").drop(POSITION)
