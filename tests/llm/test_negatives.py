@@ -83,7 +83,9 @@ def test_odd_rows(spark):
     assert mined(spark, rows[41:], 2) == mined(spark, rows[1:2], 2) == []
 
 
-def test_vectors_whose_scores_would_wrap_around_are_refused(spark):
+def test_huge_scores_are_exact_and_those_that_would_wrap_around_are_refused(spark):
+    rows = [(n, [1e7, (9 - n) / 256, *[0.5] * 60], n // 2) for n in range(4)]
+    assert mined(spark, rows, 4) == mined_plainly(rows, 4) != []
     with pytest.raises(ValueError, match="64 bits"):
         mined(spark, [(0, [1e9], 0), (1, [-1e9], 0)], 2)
 

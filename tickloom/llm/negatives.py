@@ -103,11 +103,10 @@ class _Grid:
     @classmethod
     def over(cls, rows: DataFrame, block_bytes: int) -> "_Grid":
         """The coarsest grid that gives every core a cell, and whose blocks stay near ``block_bytes``."""
-        reach = "greatest(double(array_max(vector)), -double(array_min(vector)), 1)"
-        measures = "count(*)", "count_if(is_anchor)", "max(size(vector))", f"max({reach} * int(is_anchor))"
-        measured = rows.selectExpr(*measures, f"max({reach})").first()
-        count, anchors, dimensions, anchor_reach, candidate_reach = (value or 0 for value in measured)
-        if dimensions * anchor_reach * candidate_reach >= 2**63:
+        normed = rows.selectExpr("*", "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x)) AS norm")
+        measures = "count(*)", "count_if(is_anchor)", "max(size(vector))", "max(norm * int(is_anchor)) * max(norm)"
+        count, anchors, dimensions, highest_score = (value or 0 for value in normed.selectExpr(*measures).first())
+        if highest_score >= 0.999 * 2**63:
             raise ValueError("scores of these vectors may not fit 64 bits; normalise them or choose a smaller scale")
         block_rows = max(block_bytes // (8 * (dimensions + _ROW_OVERHEAD)), 1)
         anchor_blocks, cores = anchors // block_rows + 1, rows.sparkSession.sparkContext.defaultParallelism
