@@ -1,3 +1,4 @@
+import hashlib
 from collections import Counter
 
 import pytest
@@ -16,6 +17,20 @@ def test_shards_take_turns_at_their_favourite_free_slot(monkeypatch):
     assert "".join(fill_table(["c", "a", "b"], 7)) == "babacca"
 
 
+@pytest.mark.parametrize(("count", "slots"), [(1, 2), (7, 7), (5, 101), (12, 257)])
+def test_the_table_is_that_of_searching_every_whole_preference_list_at_each_turn(count, slots):
+    names, owners = shard_names(count), {}
+    for turn in range(slots):
+        digest = hashlib.sha256(names[turn % count].encode()).hexdigest()
+        order = [(int(digest[:16], 16) + n * (int(digest[16:32], 16) % (slots - 1) + 1)) % slots for n in range(slots)]
+        owners[min(set(order) - owners.keys(), key=order.index)] = names[turn % count]
+    assert fill_table(names, slots) == [owners[slot] for slot in range(slots)]
+
+
+def test_an_empty_table_has_an_empty_manifest(spark):
+    assert shard_manifest(assign_shards(odd_corpus(spark).limit(0), shard_names(2), slots=7)).collect() == []
+
+
 def test_slots_are_shared_evenly_and_few_move_when_a_shard_is_added():
     before, after = fill_table(shard_names(50)), fill_table(shard_names(51))
     assert set(Counter(before).values()) == {1_310, 1_311}

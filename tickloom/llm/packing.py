@@ -1,9 +1,9 @@
 """Pack documents into training windows so that each window holds lexically related texts.
 
 Documents are dealt into shards of bounded size by a key term, drawn by BM25 weight, which tends to bring related ones
-together from all over the corpus. Each shard is an inverted index. All terms of a seed ask it for unused neighbours, and
-those fill the seed's window, best first. The one that overflows is cut, and its rest seeds the next window, so only a
-shard's last window has any padding. The texts are shuffled once.
+together from all over the corpus. Each shard is an inverted index. A seed asks it for unused neighbours with all its
+terms, and those fill the seed's window, best first. The one that overflows is cut, and its rest seeds the next window,
+so only a shard's last window has any padding. The texts are shuffled once.
 """
 
 from collections.abc import Iterable, Iterator
