@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import MIDNIGHT, add_file, book, dicts, feed_row, frame, message, trade
+from tests.builders import MIDNIGHT, add_file, book, dicts, feed_row, message, trade
 from tests.compare import assert_same_rows, run_sql
 from tests.live_model import expected_features, expected_signal_ids, random_messages
 from tickloom.features import live

@@ -5,7 +5,8 @@ WITH records AS (
     UNION ALL
     SELECT 'trades', exchange_id, symbol, mkt_type, timestamp, amount, price > 0 AND amount > 0 FROM normalize_trades
     UNION ALL
-    SELECT feed, exchange_id, symbol, mkt_type, timestamp, coalesce(mark_price, open_interest_amount, funding_rate), true
+    SELECT feed, exchange_id, symbol, mkt_type, timestamp, coalesce(mark_price, open_interest_amount, funding_rate),
+           true
     FROM normalize_derivatives WHERE mkt_type = 'swap'
     UNION ALL
     SELECT 'liquidations', l.exchange_id, l.symbol, mkt_type, timestamp, amount, true

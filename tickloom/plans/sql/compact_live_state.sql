@@ -7,7 +7,8 @@ WITH events AS (
            OR main_value > 0 AND (doc ->> '$.ask_prices[0]')::DOUBLE > 0
               AND (doc ->> '$.bid_volumes[0]')::DOUBLE > 0 AND (doc ->> '$.ask_volumes[0]')::DOUBLE > 0)
 ), aged AS (
-    SELECT *, max(timestamp) OVER (PARTITION BY exchange_id, symbol, target_table ORDER BY msg_id DESC) - timestamp AS age
+    SELECT *, max(timestamp) OVER (PARTITION BY exchange_id, symbol, target_table ORDER BY msg_id DESC)
+              - timestamp AS age
     FROM events
 ), kept AS (
     FROM aged QUALIFY min(age) OVER (PARTITION BY exchange_id, symbol, target_table ORDER BY msg_id) <= 3000
