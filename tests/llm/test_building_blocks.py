@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import dicts, frame
 from tests.llm.texts import corpus, odd_corpus, odd_rows, random_words, unordered, words_of
+from tickloom.llm import components
 from tickloom.llm.components import connected_components
 from tickloom.llm.corpus import MAX_BROADCAST_BYTES, keyed_documents, one_row_per_copy, text_rows, without_rows
 from tickloom.llm.tally import with_corpus_counts
@@ -75,6 +76,15 @@ def test_components_of_a_long_path_a_star_and_pairs(spark):
     assert all(component in members for component, members in found)
 
 
+def test_stars_that_share_a_leaf_collapse_in_two_levels(spark, monkeypatch):
+    links = spark.range(10, 5_000).selectExpr("id % 10 AS a", "explode(array(id, 5000L)) AS b")
+    depths = []
+    monkeypatch.setattr(
+        components, "connected_components", lambda *given: depths.append(given[1]) or connected_components(*given)
+    )
+    assert connected_components(links).groupBy("component").count().collect() == [(0, 5_001)] and depths == [1]
+
+
 def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")

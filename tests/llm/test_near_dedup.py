@@ -8,6 +8,7 @@ import pytest
 
 from tests.builders import dicts
 from tests.llm.texts import corpus, edited, odd_corpus, random_words, unordered, words_of
+from tickloom.llm import near_dedup
 from tickloom.llm.corpus import distinct_texts
 from tickloom.llm.near_dedup import candidate_groups, near_duplicates, seats_for_strays, weighted_vectors
 from tickloom.llm.weighted_minhash import Similarity, weighted_samples
@@ -84,6 +85,22 @@ def test_remote_variants_are_not_gathered_with_the_text_that_they_vary(spark):
     assert {row["key"] for row in dicts(candidate_groups(vectors, 0.8, 10_000))} == {0, 1, 2}
 
 
+def test_branches_with_shared_edits_take_few_seats_and_a_lone_bridge_still_joins_them(spark, monkeypatch):
+    base = random_words(random.Random(6), 300)
+
+    def variant(branch: int, edits: int, ending: int) -> str:
+        places = range(10 + 6 * branch, 290, 30)[:edits]
+        return " ".join([*(f"{branch}-{at}" if at in places else word for at, word in enumerate(base)), str(ending)])
+
+    texts = [variant(n % 4, 8 * (n % 4 > 0), n) for n in range(600)] + [variant(3, 4, 600)]
+    assert classes_by_all_pairs(texts[:12] + texts[-1:]) == [0, 1, 2, 0] * 3 + [0]
+    seats, verify = [], near_dedup._verify
+    monkeypatch.setattr(near_dedup, "_verify", lambda *given: seats.append(given[0].distinct()) or verify(*given))
+    found = dicts(near_duplicates(corpus(spark, texts), tile_shingles=8_000), "doc_id")
+    assert [row["class_id"] for row in found] == [0, 1, 2, 0] * 150 + [0]
+    assert sum(taken.count() for taken in seats) < 10 * len(texts)
+
+
 def tiles_by_key(spark, members: list[tuple[float, float, bool]]) -> dict[int, set[int]]:
     """Where one group is seated, ten to a slice. A member is its total weight, shared weight and whether it strays."""
     schema = "key BIGINT, total_weight DOUBLE, shared_weight DOUBLE, is_stray BOOLEAN"

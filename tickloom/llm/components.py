@@ -6,21 +6,31 @@ from pyspark.sql import functions as F
 from tickloom.operators.relational import skew_join
 from tickloom.session import store
 
+# A contraction leaves stars around the nodes that come first, and only the same order collapses those at once.
+_LEVELS_PER_ORDER = 3
+
 
 def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
     """``node`` and ``component``, stored, for every end of the stored links ``a``–``b``. A member names its component.
 
-    Every node joins the neighbour that a hash puts first, which shrinks the graph geometrically whatever its shape.
-    That is repeated until no link is left.
+    Every node joins the first of itself and its neighbours, until no link is left. The first levels go by id, which
+    settles stars around their least member. Later ones go by a hash, which shrinks any graph geometrically.
     """
-    sides = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-    merged = store(sides.groupBy("node").agg(F.min_by("neighbour", F.xxhash64("neighbour", F.lit(depth))).alias("hub")))
-    for end in ("a", "b"):
-        moved = skew_join(links, merged.withColumnRenamed("node", end), [end])
-        links = store(moved.withColumn(end, F.col("hub")).select("a", "b").distinct())
-    remaining = store(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    order = depth // _LEVELS_PER_ORDER
+    rank = F.xxhash64("neighbour", F.lit(order)) if order else F.col("neighbour")
+    ends = links.selectExpr("a", "b", "stack(2, a, b) AS node")
+    neighbours = ends.selectExpr("node", "stack(2, a, b) AS neighbour")
+    hubs = store(neighbours.groupBy("node").agg(F.min_by("neighbour", rank).alias("hub")))
+
+    moved = skew_join(ends, hubs, ["node"]).groupBy("a", "b").agg(F.min("hub").alias("low"), F.max("hub").alias("high"))
+    remaining = store(moved.where("low < high").selectExpr("low AS a", "high AS b").distinct())
     if remaining.isEmpty():
-        return merged.withColumnRenamed("hub", "component")
+        return hubs.withColumnRenamed("hub", "component")
     of_hubs = connected_components(remaining, depth + 1).withColumnRenamed("node", "hub")
-    labelled = skew_join(merged, of_hubs, ["hub"], "left")
+    labelled = skew_join(hubs, of_hubs, ["hub"], "left")
     return store(labelled.selectExpr("node", "coalesce(component, hub) AS component"))
+
+
+def with_links(components: DataFrame, links: DataFrame) -> DataFrame:
+    """What the ``connected_components`` become when further stored ``links`` are added."""
+    return components if links.isEmpty() else connected_components(links.union(components.select("component", "node")))

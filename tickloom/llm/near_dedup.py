@@ -7,12 +7,14 @@
 4. The classes are the connected components of the links.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.components import connected_components
+from tickloom.llm.components import connected_components, with_links
 from tickloom.llm.corpus import DistinctTexts, distinct_texts, one_row_per_copy, survivors
 from tickloom.llm.tally import Tally, Totals, with_corpus_counts
 from tickloom.llm.weighted_minhash import ROUNDING, Similarity, band_keys, shingle_counts, spanning_links
@@ -24,6 +26,8 @@ from tickloom.session import store
 _TEXT_OVERHEAD = 500
 # Weights within this share of each other are one level, so that a group of any size has a few thousand levels at most.
 _WEIGHT_STEP = 0.004
+# What it costs to give the strays leaders of their own, in passes over the members of the large groups.
+_PASSES_PER_REGROUPING = 4
 _VECTORS = (
     "key BIGINT, total_weight DOUBLE, shared_weight DOUBLE, load BIGINT, bands ARRAY<BIGINT>, "
     "shingles ARRAY<BIGINT>, weights ARRAY<DOUBLE>"
@@ -93,39 +97,84 @@ def candidate_groups(vectors: DataFrame, threshold: float, tile_shingles: int) -
 
 
 def _verify(seats: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """The links found when every ``key`` takes its seats, each in a ``tile`` of a ``leader``, with a ``component``."""
-    by_key = seats.groupBy("key").agg(F.collect_set(F.struct("leader", "tile", "component")).alias("seats"))
-    seated = vectors.drop("load").join(by_key.hint("merge"), "key").selectExpr("*", "inline(seats)").drop("seats")
-    tiles = seated.groupBy("leader", "tile")
+    """The links found when every ``key`` takes its seats, each in a ``tile`` of a ``leader``, with a ``component``.
+
+    The vector of a text with very many seats, as the leader of a huge family has, is copied by many tasks.
+    """
+    tiles = skew_join(store(seats.distinct()), vectors.drop("load"), ["key"]).groupBy("leader", "tile")
     return store(tiles.applyInArrow(lambda tile: spanning_links(tile, threshold), "a BIGINT, b BIGINT"))
 
 
+def _seats_with_leaders(groups: DataFrame) -> DataFrame:
+    """Seats at which each slice of the ``candidate_groups`` meets its leader."""
+    seats = groups.selectExpr("leader", "slice AS tile", "explode(array(key, leader)) AS key")
+    return seats.withColumn("component", F.col("key"))
+
+
 def _with_component(rows: DataFrame, components: DataFrame, node: str, name: str = "component") -> DataFrame:
     labels = components.select(F.col("node").alias(node), F.col("component").alias(name))
     return skew_join(rows, labels, [node], "left").withColumn(name, F.coalesce(name, node))
 
 
-def seats_for_strays(members: DataFrame, threshold: float, tile_shingles: int) -> DataFrame:
-    """Seats at which every member that ``is_stray`` meets all of its group that are light enough to match it.
+def _large_groups(groups: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of groups of several slices, with their ``component``. One that is not its leader's ``is_stray``."""
+    members = store(_with_component(groups.where("slices > 1"), components, "key"))
+    placed = _with_component(members, components, "leader", "home")
+    return store(placed.selectExpr("*", "component != home AS is_stray"))
 
-    Two texts that match weigh together at most ``1 + 1 / threshold`` times their overlap, which gives each stray a
-    heaviest possible partner. All members are cut into slices of hosts from the lightest up, and the strays into
-    parties of guests from the highest such limit down. A party visits only the slices below its limit. So the remote
-    variants of a family meet its few abridged copies, and not each other or the rest of it.
+
+def _with_outward_weights(members: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Lower each stray's ``shared_weight`` to that of the shingles which a member of another component has too.
+
+    Only such a member is still worth meeting, so edits that a component has to itself count as private ones.
     """
+    texts = members.groupBy("key", "component").agg(F.bool_or("is_stray").alias("is_stray"))
+    entries = vectors.join(texts.hint("merge"), "key").selectExpr(
+        *texts.columns, "inline(arrays_zip(shingles, weights)) AS (shingle, weight)"
+    )
+    shingles = entries.groupBy("shingle").agg(F.expr("min(component) < max(component) AS is_outward"))
+    of_strays = skew_join(store(entries.where("is_stray").select("key", "shingle", "weight")), shingles, ["shingle"])
+    outward = of_strays.groupBy("key").agg(F.expr("sum(IF(is_outward, weight, 0D)) AS outward_weight"))
+    weighed = members.join(outward.hint("merge"), "key", "left")
+    return store(weighed.withColumn("shared_weight", F.coalesce("outward_weight", "shared_weight")))
+
+
+def _roles(members: DataFrame, threshold: float, tile_shingles: int) -> DataFrame:
+    """Every member as a host at the ``level`` of its weight, and every stray as a guest at that of its limit."""
     limit = f"shared_weight * {1 + 1 / (threshold - 2 * ROUNDING)}D - total_weight"
     roles = members.selectExpr("*", f"stack(2, false, total_weight, true, {limit}) AS (is_guest, weight)")
     level, load = f"floor(ln(weight) / {_WEIGHT_STEP}D) AS level", f"least(load, {tile_shingles}) AS load"
-    roles = roles.where("is_stray OR NOT is_guest").selectExpr("leader", "key", "component", "is_guest", level, load)
+    taken = roles.where("weight > 0 AND (is_stray OR NOT is_guest)")
+    return taken.selectExpr("leader", "key", "component", "is_guest", level, load)
+
 
+def _levels(roles: DataFrame) -> DataFrame:
+    """Per group and level, the load of its ``hosts`` and ``guests``, and of ``hosts_up_to`` and ``guests_from`` it."""
     of_group = Window.partitionBy("leader")
-    levels = (
+    return (
         roles.groupBy("leader", "level")
         .agg(F.expr("sum(IF(is_guest, 0, load)) AS hosts"), F.expr("sum(IF(is_guest, load, 0)) AS guests"))
         .withColumn("hosts_up_to", F.sum("hosts").over(of_group.orderBy("level")))
         .withColumn("guests_from", F.sum("guests").over(of_group.orderBy(F.desc("level"))))
-        .where("hosts_up_to > 0 AND guests_from > 0")
     )
+
+
+def _passes_for_strays(members: DataFrame, threshold: float, tile_shingles: int) -> float:
+    """What the ``seats_for_strays`` cost, in passes over all members, worked out without listing them."""
+    passes = f"sum(double(guests) * hosts_up_to) / {tile_shingles} / sum(hosts)"
+    return _levels(_roles(members, threshold, tile_shingles)).selectExpr(passes).first()[0] or 0.0
+
+
+def seats_for_strays(members: DataFrame, threshold: float, tile_shingles: int) -> DataFrame:
+    """Seats at which every member that ``is_stray`` meets all of its group that are light enough to match it.
+
+    Two texts that match weigh together at most ``1 + 1 / threshold`` times their overlap, which gives each stray a
+    heaviest possible partner. All members are cut into slices of hosts from the lightest up, and the strays into
+    parties of guests from the highest such limit down. A party visits only the slices below its limit. So the remote
+    variants of a family meet its few abridged copies, and not each other or the rest of it.
+    """
+    roles = _roles(members, threshold, tile_shingles)
+    levels = _levels(roles).where("hosts_up_to > 0 AND guests_from > 0")
     place = "IF(is_guest, guests_from - pmod(xxhash64(key), guests), hosts_up_to - pmod(xxhash64(key), hosts))"
     visits = skew_join(roles, levels, ["leader", "level"]).selectExpr(
         "*",
@@ -140,22 +189,28 @@ def _classes(vectors: DataFrame, threshold: float, tile_shingles: int) -> DataFr
     """``node`` and ``component`` of the texts that are linked to another.
 
     First each slice is verified together with its leader, which settles every group of one slice and most of a large
-    family. Then the strays, which did not reach their leader, visit the rest of their group. So no candidate pair that
-    may match stays apart unexamined, and only the strays can cost more than linear time.
+    family. Last the strays, which did not reach their leader, visit the rest of their group. So no candidate pair that
+    may match stays apart unexamined, and only those visits can cost more than linear time.
+
+    Strays that share their edits would make very many. So in between they get leaders of their own, for as long as
+    that halves the visits and costs less than they do. It changes no class.
     """
-    groups = candidate_groups(vectors, threshold, tile_shingles)
-    seats = groups.selectExpr("leader", "slice AS tile", "explode(array(key, leader)) AS key")
-    links = _verify(seats.withColumn("component", F.col("key")), vectors, threshold)
-    components = connected_components(links)
-    large = groups.where("slices > 1")
-    if large.isEmpty():
+    first_groups = groups = candidate_groups(vectors, threshold, tile_shingles)
+    components = connected_components(_verify(_seats_with_leaders(groups), vectors, threshold))
+    if groups.where("slices > 1").isEmpty():
         return components
-    placed = _with_component(store(_with_component(large, components, "key")), components, "leader", "home")
-    members = store(placed.withColumn("is_stray", F.expr("component != home")))
-    if members.where("is_stray").isEmpty():
+    members = unsettled = _large_groups(groups, components)
+    passes, passes_before = _passes_for_strays(members, threshold, tile_shingles), math.inf
+    while _PASSES_PER_REGROUPING < passes <= passes_before / 2:
+        strays = vectors.drop("shingles", "weights").join(unsettled.where("is_stray").hint("merge"), "key", "left_semi")
+        groups = candidate_groups(store(strays), threshold, tile_shingles)
+        components = with_links(components, _verify(_seats_with_leaders(groups), vectors, threshold))
+        unsettled = _large_groups(groups, components)
+        members = _with_outward_weights(_large_groups(first_groups, components), vectors)
+        passes, passes_before = _passes_for_strays(members, threshold, tile_shingles), passes
+    if not passes:
         return components
-    visits = seats_for_strays(members, threshold, tile_shingles)
-    return connected_components(links.union(_verify(visits, vectors, threshold)))
+    return with_links(components, _verify(seats_for_strays(members, threshold, tile_shingles), vectors, threshold))
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = 300_000) -> DataFrame:

@@ -91,14 +91,15 @@ def spanning_links(vectors: pa.Table, threshold: float) -> pa.Table:
     """Enough links ``a``–``b`` to connect every two vectors that share a band and are similar enough.
 
     Vectors that start in one ``component``, or get there on the way, are not compared. Nor are those whose shared
-    weight cannot reach the threshold; the rest are verified by their exact weighted Jaccard similarity.
+    weight cannot reach the threshold; the rest are verified by their exact weighted Jaccard similarity. Components
+    that merge are returned as a star around the least of them.
     """
     keys, total, shared = (vectors[name].to_numpy() for name in ("key", "total_weight", "shared_weight"))
-    components = vectors["component"].to_numpy().copy()
+    started_in = vectors["component"].to_numpy()
     bands = pc.list_flatten(vectors["bands"]).to_numpy().reshape(len(keys), -1)
     sizes, weights = pc.list_value_length(vectors["weights"]).to_numpy(), pc.list_flatten(vectors["weights"]).to_numpy()
     distinct, shingles = np.unique(pc.list_flatten(vectors["shingles"]).to_numpy(), return_inverse=True)
-    bounds, dense, links = bounds_of(sizes), np.zeros(len(distinct)), []
+    bounds, dense, components = bounds_of(sizes), np.zeros(len(distinct)), started_in.copy()
 
     def is_similar(overlap: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
         return overlap >= (threshold - ROUNDING) * (total[row] + total[others] - overlap)
@@ -113,8 +114,8 @@ def spanning_links(vectors: pa.Table, threshold: float) -> pa.Table:
         dense[shingles[own]] = weights[own]
         overlaps = np.add.reduceat(np.minimum(dense[shingles[theirs]], weights[theirs]), bounds_of(sizes[others])[:-1])
         dense[shingles[own]] = 0
-        similar = others[is_similar(overlaps, row, others)]
-        reached, firsts = np.unique(components[similar], return_index=True)
-        links += [(keys[other], keys[row]) for other in similar[firsts]]
-        components[np.isin(components, reached)] = components[row]
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
+        reached = components[np.append(others[is_similar(overlaps, row, others)], row)]
+        components[np.isin(components, reached)] = reached.min()
+    moved = components != started_in
+    absorbed, firsts = np.unique(started_in[moved], return_index=True)
+    return pa.table({"a": components[moved][firsts], "b": absorbed})
