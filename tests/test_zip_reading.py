@@ -2,7 +2,10 @@
 
 import io
 import random
+import struct
 import zipfile
+import zlib
+from functools import reduce
 
 import pytest
 from hypothesis import given, settings
@@ -43,6 +46,22 @@ def test_any_zip_in_pieces_of_any_size(members, layout, wide, size):
     assert found == [(f"é{n}.csv", at, line.rstrip("\n")) for n, own in enumerate(texts) for at, line in enumerate(own)]
 
 
+def test_a_flood_of_one_line_is_unpacked_in_small_parts_and_the_next_member_follows():
+    parts = list(unzip_lines([zipped([b"1,2.5,3\n" * 2_000_000, b"last"])]))
+    sizes = [len(lines) for number, _, _, lines in parts if number == 0]
+    assert sum(sizes) == 2_000_000 and max(sizes) < 150_000 and parts[-1] == (1, "é1.csv", 0, ["last"])
+
+
+def test_a_member_may_hold_over_two_gigabytes():
+    chunk, chunks, packer = (b"7" * 4_095 + b"\n") * 256, 2_100, zlib.compressobj(wbits=-zlib.MAX_WBITS)
+    block = packer.compress(chunk) + packer.flush(zlib.Z_FULL_FLUSH)
+    crc = reduce(lambda so_far, _: zlib.crc32(chunk, so_far), range(chunks), 0)
+    content = block * chunks + packer.flush()
+    sizes = len(content), len(chunk) * chunks
+    header = struct.pack("<4s4xH4xIII4x", b"PK\x03\x04", zipfile.ZIP_DEFLATED, crc, *sizes)
+    assert sum(len(lines) for *_, lines in unzip_lines([header, content, zipped([])])) == 256 * chunks
+
+
 def test_damage_is_an_error():
     # The zips are deliberately damaged for the test.
     packed = zipped([b"some trades\n" * 9], zipfile.ZIP_STORED)

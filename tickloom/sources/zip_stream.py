@@ -14,6 +14,8 @@ _HEADER = "<2xHH4xII4xHH"
 _WIDE_SIZES, _TOO_LARGE = 1, 0xFFFFFFFF
 
 _STEP_BYTES = 2**17
+# Repeated lines inflate up to a thousandfold, so what one step puts out needs a bound of its own.
+_INFLATED_BYTES = 2**20
 
 
 class _Source:
@@ -41,8 +43,8 @@ class _Source:
     def inflated(self) -> Iterator[bytes]:
         inflater = zlib.decompressobj(-zlib.MAX_WBITS)
         while not inflater.eof:
-            yield inflater.decompress(self.up_to(_STEP_BYTES))
-        self._at -= len(inflater.unused_data)
+            yield inflater.decompress(self.up_to(_STEP_BYTES), _INFLATED_BYTES)
+            self._at -= len(inflater.unused_data if inflater.eof else inflater.unconsumed_tail)
 
 
 def _wide_sizes(extra: bytes) -> bytes | None:
