@@ -13,7 +13,7 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,6 +47,30 @@ def is_steady(events: DataFrame, at_most: int | None = None) -> bool:
     return events.groupBy(*INSTRUMENT).count().where(f"count > {PART_ROWS}").isEmpty()
 
 
+class Stragglers:
+    """Each instrument's least id among the messages that came out of order, from each of the ``milestones`` on.
+
+    That is a few dozen rows per instrument however disordered the bus is. Only a batch that has such messages writes a
+    new version, and all but the last two are freed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._versions = SnapshotTable(spark, root, "exchange_id STRING, symbol STRING, since BIGINT, msg_id BIGINT")
+
+    def write(self, messages: DataFrame, batch_id: int) -> None:
+        """Add a batch's stragglers. Those of a batch that is no milestone any more count for the one before it."""
+        previous = max((version for version in self._versions.batch_ids() if version < batch_id), default=-1)
+        new = messages.selectExpr(*INSTRUMENT, "msg_id", f"{batch_id}L AS since")
+        milestone = F.coalesce(*(F.when(F.col("since") >= start, start) for start in milestones(batch_id)))
+        spans = union_all([self._versions.batches([previous]), new]).groupBy(*INSTRUMENT, milestone.alias("since"))
+        self._versions.write(spans.agg(F.expr("min(msg_id) AS msg_id")), batch_id)
+        self._versions.free(lambda version: version < previous)
+
+    def since(self, milestone: int) -> DataFrame:
+        """Rows that include each instrument's least straggling ``msg_id`` from this batch on."""
+        return self._versions.read().where(f"since >= {milestone}").drop("since")
+
+
 @dataclass(frozen=True)
 class Rewind:
     """Where a batch resumes: most instruments after the batch before it, and those in ``starts`` before ``since``.
@@ -113,8 +137,7 @@ class LiveWindows:
         self._bus, self._run, self._symbols, self._snapshots = bus, run, symbols, []
         self._held = self.snapshots(f"{run.progress}/windows", live.EVENT_SCHEMA)
         self._seen = SeenIds(bus.spark, f"{run.progress}/seen_ids")
-        least_ids = "exchange_id STRING, symbol STRING, msg_id BIGINT"
-        self._stragglers = AppendTable(bus.spark, f"{run.progress}/stragglers", least_ids)
+        self._stragglers = Stragglers(bus.spark, f"{run.progress}/stragglers")
         # The origin is copied at the first start, so that a restart goes on from the same one.
         self._origin = AppendTable(bus.spark, f"{run.progress}/origin", live.EVENT_SCHEMA)
         if origin is not None and not run.has_started(bus.spark):
@@ -151,24 +174,21 @@ class LiveWindows:
         if not counts["rows"]:
             return Rewind(batch_id, batch_id)
         stragglers = lookup(behind, unseen, ["msg_id"], "left_semi", table_rows=counts["rows"])
-        self._stragglers.write(stragglers.groupBy(*INSTRUMENT).agg(F.expr("min(msg_id) AS msg_id")), batch_id)
-        late = _marked(self._stragglers_since(batch_id), self._held_before(batch_id)).where("NOT is_ahead")
+        self._stragglers.write(stragglers, batch_id)
+        late = _marked(self._stragglers.since(batch_id), self._held_before(batch_id)).where("NOT is_ahead")
         starts, counts = materialize_counted(late.drop("is_ahead"), rows="true")
         if not counts["rows"]:
             return Rewind(batch_id, batch_id)
         for since in milestones(batch_id)[1:-1]:
             rewind = Rewind(batch_id, since, starts)
-            ahead = _marked(rewind.select(self._stragglers_since(since)), self._held_before(since))
+            ahead = _marked(rewind.select(self._stragglers.since(since)), self._held_before(since))
             if ahead.where("NOT is_ahead").isEmpty():
                 return rewind
         return Rewind(batch_id, 0, starts)
 
-    def _stragglers_since(self, batch_id: int) -> DataFrame:
-        return self._stragglers.batches(each for each in self._stragglers.batch_ids() if each >= batch_id).drop("batch")
-
     def _replayed(self, rewind: Rewind) -> DataFrame:
         """The events that the rewound instruments have had since, without any that the stream has yet to deliver."""
-        straggling = rewind.select(self._stragglers_since(rewind.since)).agg(F.min("msg_id")).first()[0]
+        straggling = rewind.select(self._stragglers.since(rewind.since)).agg(F.min("msg_id")).first()[0]
         highest_then, highest = (self._extent(batch_id)[1] for batch_id in (rewind.since, rewind.batch_id))
         span = range(_LEAST_ID if highest_then is None else min(highest_then + 1, straggling), highest + 1)
         messages = materialize(self._consumed(self._bus.replay(span)))
