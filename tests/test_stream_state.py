@@ -21,7 +21,7 @@ from tickloom.streaming import bars, dedup, equity_floor, live, loader
 from tickloom.streaming.runner import StreamRun
 from tickloom.streaming.saved_lists import SavedLists
 from tickloom.streaming.seen_ids import SeenIds
-from tickloom.streaming.windows import milestones
+from tickloom.streaming.windows import Stragglers, milestones
 
 
 @pytest.fixture
@@ -139,6 +139,21 @@ def test_trades_are_recognised_days_later_from_one_row_of_state_per_series(spark
     assert_same_rows(dedup.FirstCopies(spark, output).read().toArrow(), expected)
 
 
+def test_what_trade_dedup_keeps_levels_off_over_a_hundred_batches(spark, tmp_path, run):
+    def sent(msg_id: int, trade_id: int, hour: int) -> dict:
+        return message(msg_id, "trades", trade(0, MIDNIGHT + hour * HOUR_MS, trade_id=str(trade_id)))
+
+    for hour in range(99):
+        add_file(tmp_path, "stream_messages", [sent(n, n, hour) for n in range(10 * hour + 10, 10 * hour + 20)], hour)
+    add_file(tmp_path, "stream_messages", [sent(5_000, 10, 99), sent(1, 11, 99)], 99)
+    output = tmp_path / "out"
+    assert finished(dedup.dedup_trades(Bus(spark, str(tmp_path), 1).stream(live=True), str(output), run)) >= 99
+    assert rows_per_batch(tmp_path / "progress/frontier") == {"batch=98": 1, "batch=99": 1}
+    assert len(list(output.glob("trade_ids/tier=*/batch=*"))) < 2 * batch_tables.MERGE_EVERY
+    expected = run_sql(sql.statement("stream_dedup_trades"), tmp_path)
+    assert_same_rows(dedup.FirstCopies(spark, str(output)).read().toArrow(), expected)
+
+
 def test_bars_need_no_state_and_are_merged_as_they_age(spark, tmp_path, run, merging_often):
     for day in range(4):
         add_file(tmp_path, "trades", [trade(day, MIDNIGHT + day * DAY_MS), trade(10 + day, MIDNIGHT)])
@@ -179,6 +194,18 @@ def test_live_windows_stay_few_and_an_old_redelivery_rereads_nothing(spark, tmp_
     assert sorted(kept) == [f"batch={n}" for n in range(3, 9)] and max(kept.values()) < 80
 
 
+def test_stragglers_of_any_age_are_known_from_two_small_folders(spark, tmp_path):
+    stragglers, late_ids = Stragglers(spark, str(tmp_path)), {1: 50, 2: 10, 3: 60, 17: 30, 18: 70, 20: 80, 65: 90}
+    for batch_id, msg_id in late_ids.items():
+        rows = spark.range(msg_id, msg_id + 3).selectExpr("'opal' AS exchange_id", "'A/B' AS symbol", "id AS msg_id")
+        stragglers.write(rows, batch_id)
+        stragglers.write(rows, batch_id)
+    assert rows_per_batch(tmp_path) == {"batch=20": 4, "batch=65": 3}
+    for since in milestones(65):
+        expected = min(msg_id for batch_id, msg_id in late_ids.items() if batch_id >= since)
+        assert min(row["msg_id"] for row in dicts(stragglers.since(since))) == expected
+
+
 def test_a_rewind_that_the_bus_can_no_longer_serve_is_an_error(spark, tmp_path, monkeypatch):
     replay, sent = Bus.replay, random_messages(3, 100)
     monkeypatch.setattr(Bus, "replay", lambda *given: replay(*given).where("msg_id > 0"))
