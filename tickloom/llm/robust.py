@@ -51,6 +51,15 @@ def with_distances(points: DataFrame, estimates: DataFrame, dimensions: int, how
     return joined.withColumn("squared_distance", F.expr(" + ".join(f"pow({term}, 2)" for term in whitened)))
 
 
+def _tasks_for(estimates: DataFrame) -> int:
+    """How many tasks a step over the materialized ``estimates`` is worth.
+
+    Rows are narrowed to that many ahead of a Python function, never after it: a task would then start the function
+    for every partition that it reads, and hold the buffers of them all until it ends.
+    """
+    return estimates.count() // _ESTIMATES_PER_TASK + 1
+
+
 def _quartiles(points: DataFrame, noise: Sequence[float]) -> DataFrame:
     """Per cohort, the three quartiles ``q{i}`` of each dimension, from a histogram that is finer than its noise."""
     width = F.lit([spread / _BINS_PER_NOISE for spread in noise])[F.col("axis")]
@@ -111,7 +120,7 @@ def fit_mcd(points: DataFrame, noise: Sequence[float], support: float = 0.75, to
         return pd.DataFrame(estimates, columns=["center", "whitening", "log_det"])
 
     estimates = materialize(_starts(points, noise))
-    tasks = estimates.count() // _ESTIMATES_PER_TASK + 1
+    tasks = _tasks_for(estimates)
     while not (moving := estimates.where(F.col("gain") >= tolerance)).isEmpty():
         stepped = (
             with_distances(points, moving, dimensions)
@@ -122,6 +131,7 @@ def fit_mcd(points: DataFrame, noise: Sequence[float], support: float = 0.75, to
                 F.expr("sort_array(collect_list(struct(shell, moments))).moments AS shells"),
                 F.expr("sum(moments[0]) AS size"),
             )
+            .coalesce(tasks)
             .withColumn("next", concentrate("shells"))
             .selectExpr("cohort", "start", "size", "next.*", "log_det - next.log_det AS gain")
         )
@@ -153,5 +163,5 @@ def shrink(estimates: DataFrame, lineages: DataFrame, even_size: float) -> DataF
     ancestors = lineages.selectExpr("element_at(lineage, -1) AS narrowest", "posexplode(lineage) AS (level, cohort)")
     found = lookup(ancestors, estimates, ["cohort"], row_bytes=_ESTIMATE_BYTES, materialized=True)
     in_order = F.expr("sort_array(collect_list(struct(level, size, center, whitening))) AS lineage")
-    gathered = found.groupBy("narrowest").agg(in_order).withColumn("blended", blend("lineage"))
-    return materialize(gathered.selectExpr("narrowest AS cohort", "blended.*"))
+    gathered = found.groupBy("narrowest").agg(in_order).coalesce(_tasks_for(estimates))
+    return materialize(gathered.withColumn("blended", blend("lineage")).selectExpr("narrowest AS cohort", "blended.*"))
