@@ -48,6 +48,13 @@ def fill_windows(index: InvertedIndex, sizes: list[int], window: int) -> Iterato
             start, filled = start + length, filled + length
 
 
+def _token_ids(tokenizer: TokenizerFile, texts: pa.ChunkedArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts end to end, each text's followed by ``end_id``, and how many each has."""
+    encoded = tokenizer.encode_all(texts)
+    ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id).astype("<u4", copy=False)
+    return ids, np.diff(encoded.offsets).astype(np.int64) + 1
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str | None = None,
@@ -83,9 +90,10 @@ def pack_documents(
 
     def pack(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        encoded = tokenizer.value.encode_all(shard["text"])
-        ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id).astype("<u4", copy=False)
-        sizes = np.diff(encoded.offsets).astype(np.int64) + 1
+        # Arrow keeps what it has freed, even in a worker's earlier tasks, and NumPy cannot use that memory.
+        pa.default_memory_pool().release_unused()
+        ids, sizes = _token_ids(tokenizer.value, shard["text"], end_id)
+        pa.default_memory_pool().release_unused()
         index = InvertedIndex(TermCounts.of(shard["text"]), statistics.value)
         *places, scores = zip(*fill_windows(index, sizes.tolist(), window))
         texts, starts, lengths, windows, offsets = np.array(places)
