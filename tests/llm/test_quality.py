@@ -11,6 +11,7 @@ from tests.llm.texts import corpus, document, odd_corpus, odd_rows, prose, rando
 from tickloom.llm import jobs
 from tickloom.llm.quality import BASE_STATISTICS, COORDINATES, judge_quality, text_statistics
 from tickloom.llm.robust import chi2_quantile, fit_mcd
+from tickloom.session import materialize
 
 BASE = ("doc_id", *BASE_STATISTICS, "base_failed")
 
@@ -131,6 +132,18 @@ def test_texts_are_judged_against_their_own_source_despite_a_mass_of_copies(spar
     assert [row["kept"] for row in dicts(judge_quality(docs), "doc_id")] == [case[3] for case in cases]
 
 
+def test_estimates_are_narrowed_to_few_tasks_before_they_reach_python(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr("tickloom.llm.robust.materialize", explained)
+    rng = random.Random(5)
+    judge_quality(corpus(spark, (prose(rng, 80) for _ in range(20))))
+    steps = re.findall(r"ArrowEvalPython \[(\w+).*?(Coalesce|Exchange)", capsys.readouterr().out, re.DOTALL)
+    assert set(steps) == {("concentrate", "Coalesce"), ("blend", "Coalesce")}
+
+
 def test_odd_rows_and_a_cohort_of_tied_points_are_fitted(spark):
     words = prose(random.Random(4), 80).split(" ")
     tied = [document(100 + n, " ".join(words[n:] + words[:n]), None, "tied") for n in range(40)]
