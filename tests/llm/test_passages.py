@@ -10,7 +10,7 @@ import pytest
 from tests.builders import dicts
 from tests.compare import run_sql
 from tests.llm.texts import corpus, edited, odd_corpus, odd_rows, random_words, unordered, words_of
-from tickloom.llm import jobs
+from tickloom.llm import jobs, tally
 from tickloom.llm.chaining import Aligner, Alignment, Anchor, collinear_chains, merge_anchors
 from tickloom.llm.corpus import distinct_texts
 from tickloom.llm.passages import remove_passages, repeated_passages
@@ -211,6 +211,23 @@ def test_a_common_line_gives_one_anchor_per_holder(spark):
     assert found.groupBy("source", "length").count().collect() == [(0, 30, 2_999)]
 
 
+def test_relayed_seeds_take_turns_on_the_disk(spark, monkeypatch):
+    texts = distinct_texts(corpus(spark, embedded([numbered(f"text{n % 25}", 60) for n in range(50)])))
+    near, answer, sizes = Surroundings(50, 0.8), tally._totals, []
+    expected = dicts(anchors_and_long_seeds(texts, near))
+
+    def measured(asked, levels, *others):
+        if len(levels) == 2:
+            sizes.append(asked.selectExpr("sum(length(keys) + length(counts))").first()[0])
+        return answer(asked, levels, *others)
+
+    monkeypatch.setattr(tally, "_totals", measured)
+    relayed = partial(with_corpus_counts, block_bytes=400, fan_in=16)
+    monkeypatch.setattr("tickloom.llm.seeds.with_corpus_counts", relayed)
+    assert unordered(dicts(anchors_and_long_seeds(texts, near))) == unordered(expected)
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_two_very_long_texts_share_an_edited_passage(spark):
     passage = numbered("word", 200)
     texts = [numbered("a", 40_000) + passage, numbered("b", 9_000) + replaced(passage, [70]) + numbered("c", 30_000)]
