@@ -103,6 +103,26 @@ def test_a_seed_finds_its_first_source_as_a_full_table_of_edits_does():
     assert found == expected and 10 < len(expected) < 50
 
 
+@pytest.mark.parametrize(("min_words", "min_identity"), [(50, 0.8), (23, 0.9), (12, 0.7), (30, 1.0)])
+def test_the_quick_bounds_reject_no_seed_that_lies_in_a_passage(min_words, min_identity):
+    rng, near = random.Random(6), Surroundings(min_words, min_identity)
+    seed, edits = [500] * near.seed_words, round(min_words * (1 - min_identity) / 4)
+    families = [[rng.choices(range(400), k=size) for size in (back, min_words - back)] for back in (3, min_words - 3)]
+    sides = [[edited(rng, side, min(edits, len(side) // 3)) for side in rng.choice(families)] for _ in range(30)]
+    texts, numbers = [[*back, *seed, *on] for back, on in sides], {}
+    codes, at = np.zeros(32 * near.width, np.uint32), near.width * np.arange(1, 31)
+    for place, (back, _), text in zip(at, sides, texts):
+        codes[place - len(back) :][: len(text)] = [2 * numbers.setdefault(word, len(numbers)) + 1 for word in text]
+    own, pairs = np.where(codes, codes, 2), list(itertools.product(range(30), repeat=2))
+    anchors = (Anchor(len(sides[a][0]), len(sides[b][0]), len(seed)) for a, b in pairs)
+    expected = np.array([bool(near.passage_through(texts[a], texts[b], c)) for (a, b), c in zip(pairs, anchors)])
+
+    here, there = at[np.array(pairs).T]
+    assert (near.align(own, codes, here, there, np.full(len(here), len(seed))) == expected).all()
+    for possible in (near.may_align(own, codes, there, here), near.screen(own, codes, at, at).ravel()):
+        assert expected.sum() > 100 and possible[expected].all()
+
+
 def test_planted_passages_are_found_to_the_word_and_cut_out(spark):
     rng = random.Random(1)
     passage, mosaic = random_words(rng, 300), random_words(rng, 50)
@@ -152,6 +172,19 @@ def test_an_edited_copy_is_found_though_earlier_texts_quote_all_its_parts(spark,
     assert_sound_and_complete(texts, found)
 
 
+@pytest.mark.parametrize("sheet_bytes", [2**25, 4_000], ids=["one sheet", "many sheets"])
+def test_a_passage_is_found_though_all_its_seeds_first_occur_elsewhere(spark, monkeypatch, sheet_bytes):
+    monkeypatch.setattr("tickloom.llm.holders.SHEET_BYTES", sheet_bytes)
+    quoted, strewn, parted = numbered("quoted", 60), numbered("strewn", 54), numbered("parted", 75)
+    quotes = [quoted[:30], parted[:30], parted[45:]] * 20 + [strewn[at : at + 4] for at in range(51)]
+    copies = [replaced(quoted, range(30, 59, 4)), replaced(strewn, range(4, 54, 5)), replaced(parted, range(30, 45))]
+    texts = embedded([*quotes, quoted, strewn, parted, *copies])
+    found = dicts(repeated_passages(corpus(spark, texts)), "doc_id")
+    links = [(row["doc_id"], row["source_doc_id"], row["n_words"], row["edits"]) for row in found]
+    assert links == [(114, 111, 50, 5), (115, 112, 54, 10), (116, 113, 75, 15)]
+    assert_sound_and_complete(texts, found)
+
+
 def test_copies_are_found_however_their_edits_are_spread(spark):
     shapes = [(size, range(step - 2, size - 1, step)) for size in (50, 64, 100, 700) for step in (5, 6, 7, 8, 12)]
     shapes += [(50, range(10, 50, 4)), (50, range(1, 21, 2)), (75, range(30, 45)), (122, range(49, 73))]
