@@ -58,9 +58,9 @@ def with_steps(quotes: DataFrame, widths_s: Sequence[int] = BAR_WIDTHS_S, timeli
     """
     blocked = quotes.withColumn(BLOCK, bar_end("timestamp", math.lcm(*widths_s, 60) * SECOND_MS))
     repriced = F.expr("NOT (best_bid <=> previous_best_bid AND best_ask <=> previous_best_ask)")
+    blocks = Blocks(timeline.checked(quotes))
     return (
-        Blocks(timeline.checked(quotes))
-        .neighbours(blocked, ["timestamp", *TOP_COLUMNS], "previous_")
+        blocks.neighbours(blocks.gathered(blocked), ["timestamp", *TOP_COLUMNS], "previous_")
         .withColumns({"step": order_flow_step(old="previous_"), "repriced": repriced})
         .drop(*(f"previous_{name}" for name in TOP_COLUMNS))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.operators.asof import Feed, asof_join
+from tickloom.operators.relational import gathered
 from tickloom.operators.running import Accumulator, latest, running
 from tickloom.operators.timeline import POSITION, Timeline, in_sorted_order
 from tickloom.session import materialize
@@ -29,6 +30,10 @@ class Blocks:
         """The columns that identify a block."""
         return (BLOCK, *self.timeline.keys)
 
+    def gathered(self, rows: DataFrame, copies: int = 1) -> DataFrame:
+        """Make that one shuffle, into tasks of bounded size. ``rows`` has so many ``copies`` of the timeline's rows."""
+        return rows if self.timeline.has_bursts else gathered(rows, self.keys, copies * self.timeline.row_count)
+
     def _ordered_by(self, *order: Column | str) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*order)
 
