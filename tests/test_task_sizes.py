@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.features import bars
+from tickloom.features import bars, volatility
+from tickloom.operators import rolling
+from tickloom.operators.running import number_rows
+from tickloom.operators.timeline import BY_INSTRUMENT
 
 TASK_ROWS = 500
 
@@ -37,3 +40,16 @@ def assert_split(monkeypatch) -> Callable:
 
 def test_order_flow_bars_are_split_by_row_count(spark, assert_split):
     assert_split(lambda: bars.order_flow_bars(bars.with_steps(ticks(spark))))
+
+
+def test_window_moments_are_split_by_row_count(spark, assert_split):
+    assert_split(lambda: rolling.window_moments(ticks(spark), BY_INSTRUMENT, "best_bid", 3_600_000))
+
+
+def test_running_aggregates_are_split_by_row_count(spark, assert_split):
+    assert_split(lambda: number_rows(ticks(spark), BY_INSTRUMENT))
+
+
+def test_hour_statistics_are_split_by_row_count(spark, assert_split):
+    quotes = ticks(spark).withColumn("symbol", F.expr("string(seq DIV 120)"))
+    assert_split(lambda: volatility.rolling_hour_stats(quotes))

@@ -15,7 +15,7 @@ from tickloom.operators.rolling import rolling_rows, trailing_sums, window_momen
 from tickloom.operators.running import latest, number_rows, running
 from tickloom.operators.timeline import BY_INSTRUMENT, BY_SERIES, ROW_NO, Timeline
 from tickloom.schemas import INSTRUMENT, SERIES
-from tickloom.session import materialize
+from tickloom.session import materialize, materialize_counted
 
 HORIZONS_MIN = (1, 5, 15, 60)
 MIN_COVERAGE = 0.98
@@ -110,8 +110,10 @@ def rolling_hour_stats(quotes: DataFrame, zscore_rows: int = 100) -> DataFrame:
         recent = rows.rowsBetween(1 - zscore_rows, 0)
         return {"cv_mean": F.avg("cv_1h").over(recent), "cv_std": F.stddev_pop("cv_1h").over(recent)}
 
-    numbered = number_rows(materialize(moments), BY_INSTRUMENT)
-    return rolling_rows(numbered, INSTRUMENT, recent_variation, before=zscore_rows - 1).selectExpr(
+    moments, counts = materialize_counted(moments, rows="true")
+    numbered = number_rows(moments, BY_INSTRUMENT)
+    compared = rolling_rows(numbered, INSTRUMENT, recent_variation, before=zscore_rows - 1, row_count=counts["rows"])
+    return compared.selectExpr(
         *moments.columns,
         f"IF({ROW_NO} >= {zscore_rows - 1} AND cv_std >= 1e-9, (cv_1h - cv_mean) / cv_std, NULL) AS cv_zscore",
     )

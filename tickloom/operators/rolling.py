@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.time import floor_to
 from tickloom.operators.blocks import BLOCK, Blocks
-from tickloom.operators.relational import union_all
+from tickloom.operators.relational import gathered, union_all
 from tickloom.operators.running import earliest, highest, lowest, total
 from tickloom.operators.timeline import CHUNK_ROWS, ROW_NO, Timeline
 
@@ -40,15 +40,17 @@ def rolling_rows(
     before: int = 0,
     after: int = 0,
     chunk_rows: int = CHUNK_ROWS,
+    row_count: int = 0,
 ) -> DataFrame:
     """Add window ``columns`` that look at most ``before`` rows back and ``after`` rows ahead.
 
     ``rows`` is numbered per key in ``row_no``, which makes all blocks equally large. ``columns`` is given the ordered
-    window to apply ``lag``, ``lead`` or a row frame to.
+    window to apply ``lag``, ``lead`` or a row frame to. A known ``row_count`` keeps the tasks' size bounded.
     """
     timeline = Timeline(tuple(keys), ROW_NO, None, chunk_rows)
     in_order = Window.partitionBy(BLOCK, *keys).orderBy(ROW_NO)
-    return without_overlap(with_overlap(rows, timeline, before, after).withColumns(dict(columns(in_order))), timeline)
+    overlapping = gathered(with_overlap(rows, timeline, before, after), [BLOCK, *keys], row_count)
+    return without_overlap(overlapping.withColumns(dict(columns(in_order))), timeline)
 
 
 def trailing_sums(
@@ -147,6 +149,7 @@ def window_moments(rows: DataFrame, timeline: Timeline, value: str, width: int)
             summaries.selectExpr("*", f"{BLOCK} AS _shifted", f"IF({BLOCK} = _start, -2, -1) AS _layer"),
         ]
     )
+    points = blocks.gathered(points, copies=2)
     order = ["_shifted", "_layer", "_start", *timeline.order[1:]]
     points = blocks.running(points, order, {"_centre": earliest("_opening")}).selectExpr("*", "-_shifted AS _reversed")
 
