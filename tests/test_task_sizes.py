@@ -1,15 +1,17 @@
 """More rows must give more tasks, not larger ones, and the same results."""
 
 from collections.abc import Callable
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.features import bars, volatility
-from tickloom.operators import rolling
+from tickloom.operators import relational, rolling
 from tickloom.operators.running import number_rows
 from tickloom.operators.timeline import BY_INSTRUMENT
+from tickloom.plans import research
 
 TASK_ROWS = 500
 
@@ -53,3 +55,12 @@ def test_running_aggregates_are_split_by_row_count(spark, assert_split):
 def test_hour_statistics_are_split_by_row_count(spark, assert_split):
     quotes = ticks(spark).withColumn("symbol", F.expr("string(seq DIV 120)"))
     assert_split(lambda: volatility.rolling_hour_stats(quotes))
+
+
+def test_the_regime_study_takes_more_tasks_for_the_same_thresholds(spark, monkeypatch):
+    quotes = ticks(spark, 3_000)
+    monkeypatch.setattr(research, "_swap_quotes", lambda *_: quotes)
+    expected = research.volatility_regime_study(spark, "").collect()
+    monkeypatch.setattr(relational, "tasks_for", tasks_for := Mock(return_value=16))
+    assert research.volatility_regime_study(spark, "").collect() == expected != []
+    assert [call.args[1] for call in tasks_for.call_args_list] == [6_000, 3_000, 3_000]
