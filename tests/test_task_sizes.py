@@ -12,6 +12,7 @@ from tickloom.operators import relational, rolling
 from tickloom.operators.running import number_rows
 from tickloom.operators.timeline import BY_INSTRUMENT
 from tickloom.plans import research
+from tickloom.streaming import health
 
 TASK_ROWS = 500
 
@@ -64,3 +65,9 @@ def test_the_regime_study_takes_more_tasks_for_the_same_thresholds(spark, monkey
     monkeypatch.setattr(relational, "tasks_for", tasks_for := Mock(return_value=16))
     assert research.volatility_regime_study(spark, "").collect() == expected != []
     assert [call.args[1] for call in tasks_for.call_args_list] == [6_000, 3_000, 3_000]
+
+
+def test_messages_are_condensed_before_they_are_sorted_into_stretches(spark):
+    received = ticks(spark, 9_000).withColumn("local_timestamp", F.expr("seq + IF(seq < 4000, 0, 120000)"))
+    found = health.condensed(received.coalesce(1), 120_000).select("local_timestamp", "messages").collect()
+    assert sorted(found) == [(0, 4_000), (3_999, 0), (124_000, 5_000), (128_999, 0)]

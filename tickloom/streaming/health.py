@@ -1,11 +1,13 @@
 """The uptime of each venue connection, as stretches in which it kept delivering."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions.time import floor_to
 from tickloom.ingest.audit import UNHEALTHY_AFTER_MS
 from tickloom.operators.relational import union_all
 from tickloom.session import materialize
@@ -22,6 +24,28 @@ def stretch_table(spark: SparkSession, root: str) -> SnapshotTable:
     return SnapshotTable(spark, root, schema)
 
 
+def condensed(received: DataFrame, max_silence_ms: int) -> DataFrame:
+    """Few rows that give the same stretches, each standing for so many ``messages``.
+
+    Spark sorts all the rows of a task to find its sessions. A span of ``max_silence_ms`` cannot hold a longer silence,
+    so its first and its last time are enough.
+    """
+    measures = [("local_timestamp", "min"), ("local_timestamp", "max"), ([], "count_all")]
+
+    def spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.table(batch).group_by([*_CONNECTION, "span"], use_threads=False).aggregate(measures)
+            yield from found.rename_columns([*_CONNECTION, "span", "first", "last", "size"]).to_batches()
+
+    placed = received.select(*_CONNECTION, "local_timestamp", floor_to("local_timestamp", max_silence_ms + 1))
+    schema = "exchange_id STRING, mkt_type STRING, span BIGINT, first BIGINT, last BIGINT, size BIGINT"
+    return (
+        placed.toDF(*_CONNECTION, "local_timestamp", "span")
+        .mapInArrow(spans, schema)
+        .selectExpr(*_CONNECTION, "stack(2, first, size, last, 0L) AS (local_timestamp, messages)")
+    )
+
+
 def follow_connections(
     feeds: Sequence[DataFrame], output: str, run: StreamRun, max_silence_ms: int = UNHEALTHY_AFTER_MS
 ) -> StreamingQuery:
@@ -32,13 +56,14 @@ def follow_connections(
     """
     table = stretch_table(feeds[0].sparkSession, output)
     stretch = F.session_window(F.timestamp_millis("local_timestamp"), f"{max_silence_ms} milliseconds")
+    received = union_all(feed.selectExpr(*_CONNECTION, "bigint(local_timestamp) AS local_timestamp") for feed in feeds)
     stretches = (
-        union_all(feed.select(*_CONNECTION, "local_timestamp") for feed in feeds)
+        condensed(received, max_silence_ms)
         .groupBy(*_CONNECTION, stretch)
         .agg(
             F.expr("min(local_timestamp) AS first_received"),
             F.expr("max(local_timestamp) AS last_received"),
-            F.expr("count(*) AS message_count"),
+            F.expr("sum(messages) AS message_count"),
         )
     )
 
