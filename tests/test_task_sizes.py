@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.features import bars, volatility
 from tickloom.operators import relational, rolling
+from tickloom.operators.ranks import mean_ranks
 from tickloom.operators.running import number_rows
 from tickloom.operators.timeline import BY_INSTRUMENT
 from tickloom.plans import research
@@ -71,3 +72,8 @@ def test_messages_are_condensed_before_they_are_sorted_into_stretches(spark):
     received = ticks(spark, 9_000).withColumn("local_timestamp", F.expr("seq + IF(seq < 4000, 0, 120000)"))
     found = health.condensed(received.coalesce(1), 120_000).select("local_timestamp", "messages").collect()
     assert sorted(found) == [(0, 4_000), (3_999, 0), (124_000, 5_000), (128_999, 0)]
+
+
+def test_ranks_return_to_slabs_of_whole_rows(spark, assert_split):
+    rows = ticks(spark, 4_000).selectExpr("seq", "side", "price", "nullif(amount, 2D) AS amount", "sin(seq) AS wave")
+    assert_split(lambda: mean_ranks(rows, ["side"], {"price": "a", "amount": "b", "wave": "c"}, max_join_ties=200))

@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.relational import lookup
+from tickloom.operators.relational import lookup, tasks_for, union_all
 from tickloom.operators.running import running, total
 from tickloom.operators.timeline import in_sorted_order
 from tickloom.session import materialize
@@ -23,36 +23,52 @@ def mean_ranks(
     """Replace columns by their ascending rank within the key, divided by the key's number of rows.
 
     ``ranks`` maps each column to the name of its rank. Equal values share the mean of their ranks; a null has none but
-    counts in the divisor. The other columns must identify a row. ``rows`` is read twice.
+    counts in the divisor. The other columns must identify a row. ``rows`` is read three times.
+
+    The rows are cut into slabs of bounded size and only ever move whole. Just their distinct values are sorted, and
+    each rank returns once to every slab that has its value.
     """
     others = [name for name in rows.columns if name not in ranks]
     column = [*keys, "_column"]
-    cells = rows.selectExpr(*others, f"posexplode(array({', '.join(ranks)})) AS (_column, _value)")
-
-    counts = cells.groupBy(*column, "_value").agg(F.expr("count(*) AS _ties"))
+    tasks = tasks_for(rows.sparkSession, rows.count() * len(ranks))
+    values = f"array({', '.join(ranks)})"
+    in_ranges = rows.repartitionByRange(tasks, *dict.fromkeys([*keys, *others]))
+    slabs = materialize(in_ranges.withColumn("_slab", F.spark_partition_id()))
+
+    counts = (
+        slabs.selectExpr(*keys, "_slab", f"posexplode({values}) AS (_column, _value)")
+        .groupBy("_value", *column)
+        .agg(F.expr("count(*) AS _ties"), F.expr("collect_set(_slab) AS _slabs"))
+    )
     distinct, timeline = in_sorted_order(counts, column, [F.asc_nulls_last("_value")])
     sizes = distinct.groupBy(*column).agg(F.expr("sum(_ties) AS _rows"))
     ranked = materialize(
-        lookup(running(distinct, timeline, _reached=total("_ties")), sizes, column).selectExpr(
-            *column, "_value", "_ties", "(_reached - (_ties - 1) / 2) / _rows AS _rank"
-        )
+        lookup(running(distinct, timeline, _reached=total("_ties")), sizes, column)
+        .where("_value IS NOT NULL")
+        .selectExpr(*column, "_value", "_ties", "_slabs", "(_reached - (_ties - 1) / 2) / _rows AS _rank")
     )
 
-    # Values that very many rows share are few. They are looked up apart, and their rows scattered for the main join.
+    # Values that very many rows share are few, and most slabs of their key have them. They are looked up apart.
     frequent = ranked.where(f"_ties > {max_join_ties}").selectExpr(*column, "_value", "_rank AS _frequent_rank")
-    rare = ranked.where(f"_ties <= {max_join_ties}").selectExpr(*column, "_value", "0L AS _scatter", "_rank")
-    scatter = f"IF(_value IS NULL OR _frequent_rank IS NOT NULL, xxhash64({', '.join(others)}), 0L) AS _scatter"
+    rare = ranked.where(f"_ties <= {max_join_ties}").selectExpr(*column, "_value", "_rank", "explode(_slabs) AS _slab")
+    cells = (
+        union_all([slabs, rare])
+        .repartitionById(tasks, "_slab")
+        .selectExpr("*", f"posexplode(IF(_rank IS NULL, {values}, array(_value))) AS (_place, _cell)")
+        .selectExpr("_slab", *others, "coalesce(_column, _place) AS _column", "_cell AS _value", "_rank AS _sent")
+        .withColumn("_rank", F.max("_sent").over(Window.partitionBy("_value", *column, "_slab")))
+        .where("_sent IS NULL")
+    )
     return (
         lookup(cells, frequent, [*column, "_value"], "left")
-        .selectExpr("*", scatter)
-        .join(rare.hint("merge"), ["_value", "_scatter", *column], "left")
-        .groupBy(*others)
+        .groupBy(*others, "_slab")
         .agg(
             *(
                 F.expr(f"max(IF(_column = {index}, coalesce(_frequent_rank, _rank), NULL)) AS {name}")
                 for index, name in enumerate(ranks.values())
             )
         )
+        .drop("_slab")
     )
 
 
