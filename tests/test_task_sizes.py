@@ -77,3 +77,7 @@ def test_messages_are_condensed_before_they_are_sorted_into_stretches(spark):
 def test_ranks_return_to_slabs_of_whole_rows(spark, assert_split):
     rows = ticks(spark, 4_000).selectExpr("seq", "side", "price", "nullif(amount, 2D) AS amount", "sin(seq) AS wave")
     assert_split(lambda: mean_ranks(rows, ["side"], {"price": "a", "amount": "b", "wave": "c"}, max_join_ties=200))
+
+
+def test_window_extremes_are_split_by_row_count(spark, assert_split):
+    assert_split(lambda: rolling.window_extremes(ticks(spark), BY_INSTRUMENT, "mid_price", 300_000))

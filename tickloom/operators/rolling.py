@@ -104,7 +104,8 @@ def window_extremes(rows: DataFrame, timeline: Timeline, value: str, width: int)
     the row's own block plus part of a neighbouring one. Laying the neighbours over the block, shifted by ``width``,
     turns those parts into running extremes too: one sweep in each direction finds them all.
     """
-    blocks, swept = Blocks(timeline.checked(rows)), _in_layers(rows, timeline.time, width, (-1, 0, 1), width)
+    blocks = Blocks(timeline.checked(rows))
+    swept = blocks.gathered(_in_layers(rows, timeline.time, width, (-1, 0, 1), width), copies=3)
     extremes = {"min": (lowest, "least"), "max": (highest, "greatest")}
     order = ["_shifted", "_layer", *timeline.order[1:]]
     sweeps = [
