@@ -81,3 +81,7 @@ def test_ranks_return_to_slabs_of_whole_rows(spark, assert_split):
 
 def test_window_extremes_are_split_by_row_count(spark, assert_split):
     assert_split(lambda: rolling.window_extremes(ticks(spark), BY_INSTRUMENT, "mid_price", 300_000))
+
+
+def test_trade_flow_bars_are_split_by_row_count(spark, assert_split):
+    assert_split(lambda: bars.trade_flow_bars(ticks(spark)))

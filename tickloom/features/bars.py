@@ -12,12 +12,14 @@ from tickloom.functions.time import SECOND_MS, bar_end
 from tickloom.functions.trades import signed
 from tickloom.operators.asof import Feed
 from tickloom.operators.blocks import BLOCK, Blocks
+from tickloom.operators.relational import gathered
 from tickloom.operators.timeline import BY_SERIES, Timeline
 from tickloom.schemas import SERIES
 
 BAR_WIDTHS_S = (1, 2, 10, 30, 60, 120)
 FLOW_COLUMNS = ("signed_turnover", "signed_amount", "turnover", "trade_count")
 
+_FEW_WIDTHS = 2
 _WIDTH_MS = f"width_s * {SECOND_MS}L"
 
 
@@ -26,11 +28,19 @@ def _summed(rows: DataFrame, end: Column, columns: Sequence[str], *keys: str) ->
     return rows.groupBy(*keys, end.alias("bar_end")).agg(*sums)
 
 
-def _at_widths(rows: DataFrame, widths_s: Sequence[int], columns: Sequence[str], *keys: str) -> DataFrame:
-    """The rows once per ``width_s``. Beyond two, it pays to sum ``columns`` into the finest common bars first."""
-    if len(widths_s) > 2:
-        finest = _summed(rows, bar_end("timestamp", math.gcd(*widths_s) * SECOND_MS), columns, *keys)
-        rows = finest.withColumnRenamed("bar_end", "timestamp")
+def _block_of(widths_s: Sequence[int]) -> Column:
+    return bar_end("timestamp", math.lcm(*widths_s, 60) * SECOND_MS)
+
+
+def _presummed(rows: DataFrame, widths_s: Sequence[int], columns: Sequence[str], *keys: str) -> DataFrame:
+    """Beyond two widths, it pays to sum ``columns`` into the finest common bars first."""
+    if len(widths_s) <= _FEW_WIDTHS:
+        return rows
+    finest = _summed(rows, bar_end("timestamp", math.gcd(*widths_s) * SECOND_MS), columns, *keys)
+    return finest.withColumnRenamed("bar_end", "timestamp")
+
+
+def _at_widths(rows: DataFrame, widths_s: Sequence[int]) -> DataFrame:
     return rows.selectExpr("*", f"explode(array({', '.join(map(str, widths_s))})) AS width_s")
 
 
@@ -45,9 +55,16 @@ def trade_flow(trades: DataFrame, width_s: int) -> DataFrame:
 
 
 def trade_flow_bars(trades: DataFrame, widths_s: Sequence[int] = BAR_WIDTHS_S) -> DataFrame:
-    """``trade_flow`` at several widths, from one pass over the trades."""
-    terms = _at_widths(_trade_terms(trades), widths_s, FLOW_COLUMNS, *SERIES)
-    return _summed(terms, bar_end("timestamp", _WIDTH_MS), FLOW_COLUMNS, *SERIES, "width_s")
+    """``trade_flow`` at several widths, from one pass over the trades.
+
+    The finest bars are gathered in blocks that no wider one crosses, so that they move once and not once per width.
+    """
+    terms, keys = _presummed(_trade_terms(trades), widths_s, FLOW_COLUMNS, *SERIES), SERIES
+    if len(widths_s) > _FEW_WIDTHS:
+        keys = (BLOCK, *SERIES)
+        terms = gathered(terms.withColumn(BLOCK, _block_of(widths_s)), keys, trades.count())
+    rows = _at_widths(terms, widths_s)
+    return _summed(rows, bar_end("timestamp", _WIDTH_MS), FLOW_COLUMNS, *keys, "width_s").drop(BLOCK)
 
 
 def with_steps(quotes: DataFrame, widths_s: Sequence[int] = BAR_WIDTHS_S, timeline: Timeline = BY_SERIES) -> DataFrame:
@@ -56,7 +73,7 @@ def with_steps(quotes: DataFrame, widths_s: Sequence[int] = BAR_WIDTHS_S, timeli
     No bar of these widths crosses a common multiple of them, so quotes are compared only within blocks that long,
     rounded up to whole minutes. The first quote of a block has no step, and counts as repriced.
     """
-    blocked = quotes.withColumn(BLOCK, bar_end("timestamp", math.lcm(*widths_s, 60) * SECOND_MS))
+    blocked = quotes.withColumn(BLOCK, _block_of(widths_s))
     repriced = F.expr("NOT (best_bid <=> previous_best_bid AND best_ask <=> previous_best_ask)")
     blocks = Blocks(timeline.checked(quotes))
     return (
@@ -77,7 +94,8 @@ def order_flow_bars(steps: DataFrame, widths_s: Sequence[int] = BAR_WIDTHS_S) ->
         terms[f"ofi_{width}"] = F.when(same_bar, F.col("step")).otherwise(0.0)
     own_term = F.expr(f"CASE width_s {' '.join(f'WHEN {width} THEN ofi_{width}' for width in widths_s)} END")
     # Grouping by block as well lets Spark reuse the shuffle that ordered the quotes.
-    rows = _at_widths(steps.withColumns(terms), widths_s, list(terms), BLOCK, *SERIES).withColumn("ofi", own_term)
+    finest = _presummed(steps.withColumns(terms), widths_s, list(terms), BLOCK, *SERIES)
+    rows = _at_widths(finest, widths_s).withColumn("ofi", own_term)
     return _summed(rows, bar_end("timestamp", _WIDTH_MS), ["ofi", "quote_count"], BLOCK, *SERIES, "width_s").drop(BLOCK)
 
 
