@@ -13,6 +13,7 @@ from tickloom.operators.ranks import mean_ranks
 from tickloom.operators.running import number_rows
 from tickloom.operators.timeline import BY_INSTRUMENT
 from tickloom.plans import research
+from tickloom.research import labels
 from tickloom.streaming import health
 
 TASK_ROWS = 500
@@ -85,3 +86,7 @@ def test_window_extremes_are_split_by_row_count(spark, assert_split):
 
 def test_trade_flow_bars_are_split_by_row_count(spark, assert_split):
     assert_split(lambda: bars.trade_flow_bars(ticks(spark)))
+
+
+def test_range_and_move_labels_are_split_by_row_count(spark, assert_split):
+    assert_split(lambda: labels.with_move_labels(ticks(spark)))
