@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.features import bars, volatility
 from tickloom.operators import relational, rolling
+from tickloom.operators.asof import Feed, asof_join
 from tickloom.operators.ranks import mean_ranks
 from tickloom.operators.running import number_rows
 from tickloom.operators.timeline import BY_INSTRUMENT
@@ -90,3 +91,8 @@ def test_trade_flow_bars_are_split_by_row_count(spark, assert_split):
 
 def test_range_and_move_labels_are_split_by_row_count(spark, assert_split):
     assert_split(lambda: labels.with_move_labels(ticks(spark)))
+
+
+def test_the_asof_join_is_split_by_row_count(spark, assert_split):
+    buys = Feed("bought_at", ticks(spark).where("side = 'buy'"), "price")
+    assert_split(lambda: asof_join(ticks(spark), [buys], BY_INSTRUMENT, numbered=True))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.time import floor_to
-from tickloom.operators.relational import SALTS
+from tickloom.operators.relational import SALTS, gathered
 from tickloom.operators.timeline import Timeline
 
 
@@ -58,9 +58,11 @@ def extremes_around(
         return f"{on_that_side} AND abs({time} - _time) <= {abs(reach)}"
 
     offered, on = single.unionByName(binned), ["_bin", *keys, "_by_tick"]
-    if timeline.checked(ticks).has_bursts:
+    timeline = timeline.checked(ticks)
+    if timeline.has_bursts:
         offered = offered.withColumn("_salt", F.pmod(F.hash(tie), F.lit(SALTS)))
         wanted, on = wanted.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))")), [*on, "_salt"]
+    offered, wanted = (gathered(side, on, timeline.row_count) for side in (offered, wanted))
     found = (
         offered.join(wanted.hint("shuffle_hash"), on)
         .groupBy("_tie", "_time", *keys)
