@@ -96,3 +96,18 @@ def test_range_and_move_labels_are_split_by_row_count(spark, assert_split):
 def test_the_asof_join_is_split_by_row_count(spark, assert_split):
     buys = Feed("bought_at", ticks(spark).where("side = 'buy'"), "price")
     assert_split(lambda: asof_join(ticks(spark), [buys], BY_INSTRUMENT, numbered=True))
+
+
+def test_the_volatility_feed_reads_its_quotes_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda price: reads.add(1) or price, "double")
+    volatility.volatility_feed(ticks(spark, 300).withColumn("mid_price", counted("mid_price")))
+    assert reads.value == 300
+
+
+def test_window_extremes_shuffle_other_columns_with_one_copy_only(spark, capsys):
+    found = rolling.window_extremes(ticks(spark, 300), BY_INSTRUMENT, "mid_price", 300_000)
+    assert sorted(found.select(ticks(spark).columns).collect()) == ticks(spark, 300).collect()
+    found.explain("formatted")
+    shuffled = capsys.readouterr().out.split(") Exchange\n")[1].splitlines()[0]
+    assert "mid_price" in shuffled and "bid_volume" not in shuffled

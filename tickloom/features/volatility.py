@@ -53,13 +53,16 @@ def volatility_feed(quotes: DataFrame, minutes: Sequence[int] = HORIZONS_MIN, co
     A window in which fewer than ``coverage`` of the seconds have a return gives null, as it would understate the risk.
     """
     longest = max(minutes) * MINUTE_MS
-    timeline = Timeline(INSTRUMENT, "bar_end", None, 4 * longest, has_bursts=False)
     bars = last_price_bars(quotes).select(*INSTRUMENT, "bar_end", "last_mid")
+    bars, counts = materialize_counted(bars, rows="true")
+    timeline = Timeline(INSTRUMENT, "bar_end", None, 4 * longest, has_bursts=False, row_count=counts["rows"])
     returns = running(bars, timeline, include_current=False, previous=latest("last_mid")).selectExpr(
         *INSTRUMENT, "bar_end", "pow(ln(last_mid / previous), 2) AS squared", "int(previous IS NOT NULL) AS known"
     )
     reaches = {f"{m}m": m * MINUTE_MS - 1 for m in minutes}
-    sums = trailing_sums(with_overlap(returns, timeline, longest), Blocks(timeline), ["squared", "known"], reaches)
+    blocks = Blocks(timeline)
+    overlapping = blocks.gathered(with_overlap(returns, timeline, longest))
+    sums = trailing_sums(overlapping, blocks, ["squared", "known"], reaches)
     needed = {m: math.ceil(m * MINUTE_MS // SECOND_MS * coverage) for m in minutes}
     columns = {
         f"realized_vol_bps_{m}m": F.expr(f"IF(known_{m}m >= {needed[m]}, sqrt(squared_{m}m) * 10000, NULL)")

@@ -105,7 +105,12 @@ def window_extremes(rows: DataFrame, timeline: Timeline, value: str, width: int)
     turns those parts into running extremes too: one sweep in each direction finds them all.
     """
     blocks = Blocks(timeline.checked(rows))
-    swept = blocks.gathered(_in_layers(rows, timeline.time, width, (-1, 0, 1), width), copies=3)
+    layers = _in_layers(rows, timeline.time, width, (-1, 0, 1), width)
+    # The shifted copies only lend their value, so the other columns travel with the row itself.
+    others = [name for name in rows.columns if name not in (*timeline.keys, *timeline.order, value)]
+    if others:
+        layers = layers.selectExpr("*", f"IF(_layer = 0, struct({', '.join(others)}), NULL) AS _own").drop(*others)
+    swept = blocks.gathered(layers, copies=3)
     extremes = {"min": (lowest, "least"), "max": (highest, "greatest")}
     order = ["_shifted", "_layer", *timeline.order[1:]]
     sweeps = [
@@ -124,7 +129,8 @@ def window_extremes(rows: DataFrame, timeline: Timeline, value: str, width: int)
         for side in ("past", "future")
         for kind, (_, combine) in extremes.items()
     )
-    return swept.where("_layer = 0").selectExpr(*rows.columns, *combined)
+    own = (f"_own.{name}" if name in others else name for name in rows.columns)
+    return swept.where("_layer = 0").selectExpr(*own, *combined)
 
 
 def window_moments(rows: DataFrame, timeline: Timeline, value: str, width: int) -> DataFrame:
