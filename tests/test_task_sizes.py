@@ -12,7 +12,7 @@ from tickloom.operators import relational, rolling
 from tickloom.operators.asof import Feed, asof_join
 from tickloom.operators.ranks import mean_ranks
 from tickloom.operators.running import number_rows
-from tickloom.operators.timeline import BY_INSTRUMENT
+from tickloom.operators.timeline import BY_INSTRUMENT, Timeline
 from tickloom.plans import research
 from tickloom.research import labels
 from tickloom.streaming import health
@@ -111,3 +111,16 @@ def test_window_extremes_shuffle_other_columns_with_one_copy_only(spark, capsys)
     found.explain("formatted")
     shuffled = capsys.readouterr().out.split(") Exchange\n")[1].splitlines()[0]
     assert "mid_price" in shuffled and "bid_volume" not in shuffled
+
+
+def test_the_asof_join_finds_its_seeds_by_hashing_whatever_the_times_and_ties(spark, capsys):
+    edge, schema = 2**31, "key INT, timestamp BIGINT, seq BIGINT, value DOUBLE"
+    positions = [(-1, 7), (edge - 1, 2**40), (edge, -1), (edge, 2**32 - 1), (edge, 2**32), (edge + 1, -5)]
+    updates = [(key, *at, None if n % 2 else float(n)) for key in range(6) for n, at in enumerate(positions[: key + 1])]
+    left = spark.createDataFrame([(key, 10**12, 0, 0.0) for key in range(6)], schema)
+    feed = Feed("match", spark.createDataFrame(updates, schema), ["seq", "value"])
+    found = asof_join(left, [feed], Timeline(("key",), has_bursts=False))
+    expected = [(key, seq, None if key % 2 else float(key)) for key, (_, seq) in enumerate(positions)]
+    assert sorted(found.select("key", "match.*").collect()) == expected
+    found.explain()
+    assert any("HashAggregate" in line and "partial_max_by" in line for line in capsys.readouterr().out.splitlines())
