@@ -14,7 +14,7 @@ from tickloom.operators.ranks import mean_ranks
 from tickloom.operators.running import number_rows
 from tickloom.operators.timeline import BY_INSTRUMENT, Timeline
 from tickloom.plans import research
-from tickloom.research import labels
+from tickloom.research import labels, thresholds
 from tickloom.streaming import health
 
 TASK_ROWS = 500
@@ -124,3 +124,11 @@ def test_the_asof_join_finds_its_seeds_by_hashing_whatever_the_times_and_ties(sp
     assert sorted(found.select("key", "match.*").collect()) == expected
     found.explain()
     assert any("HashAggregate" in line and "partial_max_by" in line for line in capsys.readouterr().out.splitlines())
+
+
+def test_the_rows_of_many_tasks_share_a_sketch(spark, capsys):
+    rows = spark.range(0, 6_400, 1, 64).selectExpr("'a' AS exchange_id", "string(id % 2) AS symbol", "id / 1 AS flow")
+    found = thresholds.approx_raw_thresholds(rows, ["flow"], [50])
+    assert sorted(row[1:] for row in found.collect()) == [("0", "flow", 50, 3200, 3198), ("1", "flow", 50, 3200, 3199)]
+    found.explain()
+    assert "Exchange" in capsys.readouterr().out.split("partial_percentile_approx")[-1]
