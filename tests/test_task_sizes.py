@@ -2,7 +2,9 @@
 
 from collections.abc import Callable
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from tickloom.operators.ranks import mean_ranks
 from tickloom.operators.running import number_rows
 from tickloom.operators.timeline import BY_INSTRUMENT, Timeline
 from tickloom.plans import research
-from tickloom.research import labels, thresholds
+from tickloom.research import labels, thresholds, training
 from tickloom.streaming import health
 
 TASK_ROWS = 500
@@ -132,3 +134,10 @@ def test_the_rows_of_many_tasks_share_a_sketch(spark, capsys):
     assert sorted(row[1:] for row in found.collect()) == [("0", "flow", 50, 3200, 3198), ("1", "flow", 50, 3200, 3199)]
     found.explain()
     assert "Exchange" in capsys.readouterr().out.split("partial_percentile_approx")[-1]
+
+
+def test_complete_rows_build_dictionaries_for_names_only(spark):
+    complete = training.complete_rows(quotes := ticks(spark, 300).select("symbol", "mid_price").coalesce(1))
+    assert complete.collect() == quotes.collect()
+    stored = pq.read_metadata(urlparse(complete.inputFiles()[0]).path).row_group(0)
+    assert [stored.column(n).has_dictionary_page for n in range(2)] == [True, False]

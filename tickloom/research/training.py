@@ -20,8 +20,12 @@ TEST = "test"
 
 
 def complete_rows(features: DataFrame) -> DataFrame:
-    """The taker ``features`` without any null. They are stored by column, as most readers want only a few."""
-    return store(without_nulls(features))
+    """The taker ``features`` without any null. They are stored by column, as most readers want only a few.
+
+    Measurements repeat in runs, if at all. Compression finds those without a dictionary, which is slow to build.
+    """
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in features.dtypes if kind != "string"}
+    return store(without_nulls(features), plain)
 
 
 def training_set(features: DataFrame) -> DataFrame:
