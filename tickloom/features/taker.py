@@ -11,7 +11,7 @@ from tickloom.functions.book import EPSILON, TOP_COLUMNS
 from tickloom.operators.asof import Feed, asof_join
 from tickloom.operators.timeline import BY_INSTRUMENT, BY_SERIES
 from tickloom.schemas import SPOT, SWAP
-from tickloom.session import concurrently, materialize, materialize_each
+from tickloom.session import concurrently, materialize
 from tickloom.sources.store import Tables
 
 FLOW_WIDTHS_S = (10, 30, 60, 120)
@@ -27,27 +27,24 @@ def taker_features(
     """
     books = tables.table("orderbook")
     tops = quotes(books, *TOP_COLUMNS, "mid_price", "micro_price", "obi_l1", "obi_l5")
-    steps, flow_bars = materialize_each(
+    steps, flow_bars = concurrently(
         tables.spark,
-        lambda: with_steps(tops, widths_s, BY_SERIES.checked(books)).drop("bid_volume", "ask_volume"),
+        lambda: materialize(with_steps(tops, widths_s, BY_SERIES.checked(books)).drop("bid_volume", "ask_volume")),
         lambda: trade_flow_bars(market(tables.table("trades"), SWAP), widths_s),
     )
     swap = market(steps, SWAP)
-    ofi_bars, volatility = concurrently(
-        tables.spark, lambda: materialize(order_flow_bars(swap, widths_s)), lambda: volatility_feed(swap, minutes)
-    )
     feeds = [
         Feed("spot", market(steps, SPOT), ["mid_price", "obi_l1", "obi_l5"]),
         Feed("mark", tables.table("mark_price"), ["mark_price"]),
         Feed("interest", tables.table("open_interest"), ["open_interest_amount"]),
         bar_feed("trades", flow_bars, ["signed_turnover", "turnover", "trade_count"], widths_s),
-        bar_feed("ofi", ofi_bars, "ofi", widths_s),
+        bar_feed("ofi", order_flow_bars(swap, widths_s), "ofi", widths_s),
         past_price_feed(swap.where("repriced"), minutes),
-        volatility,
+        volatility_feed(swap, minutes),
     ]
     short, long = min(widths_s), max(widths_s)
     own = swap.select(*INSTRUMENT_ROW, "best_bid", "best_ask", "mid_price", "micro_price", "obi_l1", "obi_l5")
-    return asof_join(own, feeds, BY_INSTRUMENT).selectExpr(
+    return asof_join(own, feeds, BY_INSTRUMENT, dense=True).selectExpr(
         *INSTRUMENT_ROW,
         "volatility.*",
         *return_columns(minutes),
