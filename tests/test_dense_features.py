@@ -7,6 +7,8 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.features.bars import trade_flow_bars
+from tickloom.features.study import short_horizon_features
 from tickloom.features.taker import taker_features
 from tickloom.operators import asof
 
@@ -43,3 +45,16 @@ def assert_packed(spark, monkeypatch) -> Callable:
 
 def test_taker_features_are_joined_in_packs(assert_packed):
     assert_packed(taker_features)
+
+
+def test_study_features_are_joined_in_packs(assert_packed):
+    assert_packed(short_horizon_features)
+
+
+def test_the_short_bars_of_a_minute_share_a_task(spark, monkeypatch):
+    expected = sorted(trade_flow_bars(feed_rows(spark), (1, 2)).collect())
+    monkeypatch.setattr("tickloom.operators.relational.TASK_ROWS", 100)
+    found = trade_flow_bars(feed_rows(spark), (1, 2)).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:-1] for row in found) == expected
+    placed = {(row["mkt_type"], -row["bar_end"] // 60_000, row["task"]) for row in found}
+    assert len(placed) == len({place[:2] for place in placed}) and len({task for *_, task in placed}) > 3

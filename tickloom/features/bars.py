@@ -57,12 +57,15 @@ def trade_flow(trades: DataFrame, width_s: int) -> DataFrame:
 def trade_flow_bars(trades: DataFrame, widths_s: Sequence[int] = BAR_WIDTHS_S) -> DataFrame:
     """``trade_flow`` at several widths, from one pass over the trades.
 
-    The finest bars are gathered in blocks that no wider one crosses, so that they move once and not once per width.
+    The finest bars, or for few widths the trades, are gathered in blocks that no bar crosses. So they move once and
+    not once per width, and neighbouring bars end up in the same task.
     """
-    terms, keys = _presummed(_trade_terms(trades), widths_s, FLOW_COLUMNS, *SERIES), SERIES
+    keys = (BLOCK, *SERIES)
+    terms = _presummed(_trade_terms(trades), widths_s, FLOW_COLUMNS, *SERIES).withColumn(BLOCK, _block_of(widths_s))
     if len(widths_s) > _FEW_WIDTHS:
-        keys = (BLOCK, *SERIES)
-        terms = gathered(terms.withColumn(BLOCK, _block_of(widths_s)), keys, trades.count())
+        terms = gathered(terms, keys, trades.count())
+    else:
+        terms = Blocks(BY_SERIES.checked(trades)).gathered(terms)
     rows = _at_widths(terms, widths_s)
     return _summed(rows, bar_end("timestamp", _WIDTH_MS), FLOW_COLUMNS, *keys, "width_s").drop(BLOCK)
 

@@ -6,10 +6,11 @@ from tickloom.features.bars import bar_feed, order_flow_bars, trade_flow_bars, w
 from tickloom.features.quotes import INSTRUMENT_ROW, market, quotes
 from tickloom.functions.book import TOP_COLUMNS
 from tickloom.operators.asof import Feed, asof_join
+from tickloom.operators.blocks import Blocks
 from tickloom.operators.relational import without_nulls
 from tickloom.operators.timeline import BY_INSTRUMENT, BY_SERIES, ROW_NO
 from tickloom.schemas import INSTRUMENT, SPOT, SWAP
-from tickloom.session import materialize, materialize_each
+from tickloom.session import concurrently, materialize
 from tickloom.sources.store import Tables
 
 _WIDTHS_S = (1, 2)
@@ -21,20 +22,21 @@ def short_horizon_features(tables: Tables) -> DataFrame:
     books = tables.table("orderbook")
     tops = quotes(books, *TOP_COLUMNS, "mid_price", *_IMBALANCES)
     flow_columns = [*INSTRUMENT, "bar_end", "signed_turnover", "mkt_type || width_s AS kind"]
-    steps, flow_bars = materialize_each(
+    timeline, flow_bars = concurrently(
         tables.spark,
-        lambda: with_steps(tops, _WIDTHS_S, BY_SERIES.checked(books)).drop(*TOP_COLUMNS),
+        lambda: BY_SERIES.checked(books),
         lambda: trade_flow_bars(tables.table("trades"), _WIDTHS_S).selectExpr(*flow_columns),
     )
+    steps = materialize(with_steps(tops, _WIDTHS_S, timeline).drop(*TOP_COLUMNS))
     swap = market(steps, SWAP)
     flows = {f"{side}{width}": f"{side}_trade_flow_{width}s" for side in (SWAP, SPOT) for width in _WIDTHS_S}
     feeds = [
         Feed("spot", market(steps, SPOT), _IMBALANCES),
-        bar_feed("ofi", materialize(order_flow_bars(swap, _WIDTHS_S)), "ofi", _WIDTHS_S),
+        bar_feed("ofi", order_flow_bars(Blocks(timeline).gathered(swap), _WIDTHS_S), "ofi", _WIDTHS_S),
         Feed("flow", flow_bars, "signed_turnover", time="bar_end", tie=None, split_by="kind", variants=list(flows)),
     ]
     own = swap.select(*INSTRUMENT_ROW, "mid_price", *_IMBALANCES)
-    return asof_join(own, feeds, BY_INSTRUMENT, numbered=True).selectExpr(
+    return asof_join(own, feeds, BY_INSTRUMENT, numbered=True, dense=True).selectExpr(
         *INSTRUMENT_ROW,
         ROW_NO,
         "mid_price",
