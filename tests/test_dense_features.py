@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.features.bars import trade_flow_bars
+from tickloom.features.flow import pressure_features
+from tickloom.features.maker import maker_features
 from tickloom.features.study import short_horizon_features
 from tickloom.features.taker import taker_features
 from tickloom.operators import asof
@@ -58,3 +60,8 @@ def test_the_short_bars_of_a_minute_share_a_task(spark, monkeypatch):
     assert sorted(row[:-1] for row in found) == expected
     placed = {(row["mkt_type"], -row["bar_end"] // 60_000, row["task"]) for row in found}
     assert len(placed) == len({place[:2] for place in placed}) and len({task for *_, task in placed}) > 3
+
+
+@pytest.mark.parametrize("features", [pressure_features, maker_features])
+def test_the_features_of_the_entry_rules_are_joined_in_packs(assert_packed, features):
+    assert_packed(features)

@@ -16,7 +16,7 @@ from tickloom.operators.blocks import Blocks
 from tickloom.operators.rolling import trailing_sums, with_overlap
 from tickloom.operators.timeline import BY_INSTRUMENT, BY_SERIES, ROW_NO, Timeline
 from tickloom.schemas import SPOT, SWAP
-from tickloom.session import materialize_each
+from tickloom.session import concurrently, materialize
 from tickloom.sources.store import Tables
 
 TRAILING_WIDTHS_S = (1, 2)
@@ -51,14 +51,14 @@ def pressure_features(tables: Tables) -> DataFrame:
     """Per swap quote, numbered, what the live strategy looks at: both books' imbalance and one second of swap flow."""
     snapshots = tables.table("orderbook")
     tops = quotes(snapshots, *TOP_COLUMNS, "obi_l1")
-    books, trades = materialize_each(
+    books, trades = concurrently(
         tables.spark,
-        lambda: trailing_order_flow(tops, [1], BY_SERIES.checked(snapshots)),
+        lambda: materialize(trailing_order_flow(tops, [1], BY_SERIES.checked(snapshots))),
         lambda: trailing_trade_flow(market(tables.table("trades"), SWAP), [1]),
     )
     feeds = [Feed("spot_obi_l1", market(books, SPOT), "obi_l1"), Feed("swap_trade_flow_1s", trades, "flow_1s")]
     own = market(books, SWAP).select(*INSTRUMENT_ROW, "best_bid", "best_ask", "obi_l1", "ofi_1s")
-    return asof_join(own, feeds, BY_INSTRUMENT, numbered=True).selectExpr(
+    return asof_join(own, feeds, BY_INSTRUMENT, numbered=True, dense=True).selectExpr(
         *INSTRUMENT_ROW,
         ROW_NO,
         "best_bid",

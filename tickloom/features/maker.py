@@ -49,7 +49,7 @@ def maker_features(tables: Tables, rule: MomentumRule = MomentumRule()) -> DataF
         Feed("swap_trade", market(trades, SWAP), ["size"], tolerance_ms=FRESH_MS),
         Feed("mark", tables.table("mark_price"), ["mark_price"], tolerance_ms=FRESH_MS),
     ]
-    aligned = asof_join(market(quotes, SWAP), feeds, BY_INSTRUMENT).selectExpr(
+    aligned = asof_join(market(quotes, SWAP).drop("mkt_type"), feeds, BY_INSTRUMENT, dense=True).selectExpr(
         *INSTRUMENT_ROW,
         *own,
         "obi_l5 AS swap_obi_l5",
