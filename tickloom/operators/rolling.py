@@ -7,6 +7,8 @@ windows here are put together from growing frames only, so their cost per row do
 import math
 from collections.abc import Callable, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -15,10 +17,15 @@ from tickloom.operators.blocks import BLOCK, Blocks
 from tickloom.operators.relational import gathered, union_all
 from tickloom.operators.running import earliest, highest, lowest, total
 from tickloom.operators.timeline import CHUNK_ROWS, ROW_NO, Timeline
+from tickloom.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Running sums that differ by less than this share of the numbers involved differ only by rounding.
 ROUNDING_NOISE = 1e-14
 
+_FEW_FRAMES = 2
+
 
 def with_overlap(rows: DataFrame, timeline: Timeline, before: int = 0, after: int = 0) -> DataFrame:
     """Put each row in its own ``BLOCK`` and in every one whose rows look ``before`` back or ``after`` ahead to it."""
@@ -53,6 +60,29 @@ def rolling_rows(
     return without_overlap(overlapping.withColumns(dict(columns(in_order))), timeline)
 
 
+def _block_sums(
+    block: pa.Table, order: Sequence[str], values: Sequence[str], widths: Mapping[str, int], include_current: bool
+) -> pa.Table:
+    """``trailing_sums`` for the rows of one block. All widths share the running sums."""
+    block = block.take(np.lexsort([block[name].fill_null(-(2**63)).to_numpy() for name in reversed(order)]))
+    times, ends = block[order[0]].to_numpy(), np.arange(len(block)) + include_current
+    terms = {value: np.append(0, block[value].fill_null(0).to_numpy()) for value in values}
+    starts = {label: times.searchsorted(times - width) for label, width in widths.items()}
+    sums = {}
+    with np.errstate(invalid="ignore", over="ignore"):
+        for value, term in terms.items():
+            rounded = np.rint(term) if term.dtype.kind == "f" else term
+            whole, fraction = rounded.cumsum(), (term - rounded).cumsum()
+            noise = ROUNDING_NOISE * (abs(fraction) + np.maximum.accumulate(abs(term - rounded)))[ends]
+            for label, start in starts.items():
+                amount = (whole[ends] - whole[start]) + (fraction[ends] - fraction[start])
+                sums[value, label] = np.where(abs(amount) < noise, 0, amount)
+    for label in widths:
+        for value in values:
+            block = block.append_column(f"{value}_{label}", pa.array(sums[value, label]))
+    return block
+
+
 def trailing_sums(
     overlapping: DataFrame,
     blocks: Blocks,
@@ -66,9 +96,23 @@ def trailing_sums(
     The rows come from ``with_overlap``, and its copies are dropped. Each sum is the difference of two running sums.
     Whole parts add up exactly, so they are summed apart from fractions, and a large value does not blur the windows
     after it. Values that cancel give exactly 0, as rules test the sign of these sums.
+
+    A window adds up the block anew for every width, so for many widths a block is summed as arrays instead.
     """
     timeline, types = blocks.timeline, dict(overlapping.dtypes)
     fractional = [value for value in values if types[value] == "double"]
+    fits_arrays = {types[value] for value in values} <= {"int", "bigint", "double"}
+    fits_arrays &= {types[name] for name in timeline.order} == {"bigint"}
+    if len(widths) > _FEW_FRAMES and fits_arrays and not timeline.has_bursts:
+        order, schema = timeline.order, overlapping.schema.toNullable()
+        for label in widths:
+            for value in values:
+                schema.add(f"{value}_{label}", "double" if value in fractional else "long")
+        summed = overlapping.groupBy(*blocks.keys).applyInArrow(
+            lambda block: _block_sums(block, order, values, widths, include_current), schema
+        )
+        return without_overlap(summed, timeline)
+
     parts = {f"_whole_{value}": f"rint({value})" if value in fractional else value for value in values}
     parts |= {f"_fraction_{value}": f"{value} - rint({value})" for value in fractional}
     so_far = {part: total(term) for part, term in parts.items()}
