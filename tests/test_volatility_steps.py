@@ -3,8 +3,11 @@
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.test_task_sizes import ticks
+from tickloom.features import volatility
 from tickloom.operators import rolling
 from tickloom.operators.blocks import Blocks
+from tickloom.operators.running import latest, running
 from tickloom.operators.timeline import Timeline
 
 
@@ -34,3 +37,15 @@ def test_many_trailing_sums_need_no_window_and_equal_those_of_one(spark, capsys,
     monkeypatch.setattr(rolling, "_FEW_FRAMES", len(widths))
     assert "Window" in plan_of(expected := sums(), capsys) and found.dtypes == expected.dtypes
     assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_the_latest_value_by_time_alone_is_found_by_hashing(spark, capsys):
+    bars = spark.range(-5, 6).selectExpr("id % 1 AS key", "id * 40 AS bar_end", "nullif(id, 2) / 1 AS price")
+    timeline = Timeline(("key",), "bar_end", None, 100, has_bursts=False)
+    found = running(bars, timeline, include_current=False, previous=latest("price"))
+    assert [row["previous"] for row in found.orderBy("bar_end").collect()] == [None, -5, -4, -3, -2, -1, 0, 1, 1, 3, 4]
+    assert "SortAggregate" not in plan_of(found, capsys)
+
+
+def test_the_volatility_feed_stores_its_bars_but_not_its_sums(spark, capsys):
+    assert "FlatMapGroupsInArrow" in plan_of(volatility.volatility_feed(ticks(spark, 300)).rows, capsys)

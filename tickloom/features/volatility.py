@@ -15,7 +15,7 @@ from tickloom.operators.rolling import rolling_rows, trailing_sums, window_momen
 from tickloom.operators.running import latest, number_rows, running
 from tickloom.operators.timeline import BY_INSTRUMENT, BY_SERIES, ROW_NO, Timeline
 from tickloom.schemas import INSTRUMENT, SERIES
-from tickloom.session import materialize, materialize_counted
+from tickloom.session import materialize_counted
 
 HORIZONS_MIN = (1, 5, 15, 60)
 MIN_COVERAGE = 0.98
@@ -68,13 +68,14 @@ def volatility_feed(quotes: DataFrame, minutes: Sequence[int] = HORIZONS_MIN, co
         f"realized_vol_bps_{m}m": F.expr(f"IF(known_{m}m >= {needed[m]}, sqrt(squared_{m}m) * 10000, NULL)")
         for m in minutes
     }
-    rows = materialize(sums.withColumns(columns).select(*INSTRUMENT, "bar_end", *columns))
+    rows = sums.withColumns(columns).select(*INSTRUMENT, "bar_end", *columns)
     return Feed("volatility", rows, list(columns), time="bar_end", tie=None)
 
 
 def realized_volatility(quotes: DataFrame, minutes: Sequence[int] = HORIZONS_MIN) -> DataFrame:
     """Per quote of one market, the realized volatility as of the last second that has ended."""
-    return asof_join(quotes, [volatility_feed(quotes, minutes)], BY_INSTRUMENT).select(*INSTRUMENT_ROW, "volatility.*")
+    joined = asof_join(quotes.select(*INSTRUMENT_ROW), [volatility_feed(quotes, minutes)], BY_INSTRUMENT, dense=True)
+    return joined.select(*INSTRUMENT_ROW, "volatility.*")
 
 
 def rolling_sigma(quotes: DataFrame, length: int = 100, gamma: float = 0.1, kappa: float = 1.5) -> DataFrame:
